@@ -4,3 +4,22 @@ Each takes a session and ``data_dir``, the folder of input tables, and returns a
 that store tables or reports also take ``output_dir``; without it they write to a new folder
 below ``spark.checkpoint.dir``.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = ("batch", "extracts", "catalogue", "linking", "quality", "warehouse", "kpis", "profiles", "streams", "models")
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name: the public functions of these modules that return a DataFrame."""
+    found = {}
+    for module in (import_module(f"{__name__}.{area}") for area in AREAS):
+        for name, member in vars(module).items():
+            is_own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and member.__annotations__.get("return") is DataFrame:
+                found[name] = member
+    return found
