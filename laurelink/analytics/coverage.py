@@ -104,7 +104,9 @@ def funnels(mart: Mart) -> DataFrame:
         mart.tracks.groupBy("artist_id", "is_recognized")
         .count()
         .selectExpr(
-            "nvl(sum(count), 0) AS track_rows", "count(*) AS artists", "count_if(is_recognized = 1) AS recognized_artists"
+            "nvl(sum(count), 0) AS track_rows",
+            "count(*) AS artists",
+            "count_if(is_recognized = 1) AS recognized_artists",
         ),
     )
     cells = ", ".join(f"'{funnel}', {step}, '{stage}', {count}" for (funnel, step, stage), count in steps.items())

@@ -26,7 +26,9 @@ CHART_DATA_SCHEMA = "dashboard string, chart string, dataset string, row_no int,
 
 
 def _artist_popularity_by_genre(mart: Mart) -> DataFrame:
-    return popularity.artist_means(mart).join(mart.genre_profiles.withColumnRenamed("dominant_genre", "genre"), "artist_id")
+    return popularity.artist_means(mart).join(
+        mart.genre_profiles.withColumnRenamed("dominant_genre", "genre"), "artist_id"
+    )
 
 
 DATASETS: dict[str, Callable[[Mart], DataFrame]] = {

@@ -49,5 +49,5 @@ def export_kpis(star: Star, store: TableStore) -> dict[str, int]:
 
     summary = concurrently(store.root.spark, {name: partial(export, name) for name in KPIS})
     change.folder.write_json("summary.json", summary)
-    change.commit(reports=change.folder.path)
+    change.commit()
     return {name: entry["row_count"] for name, entry in summary.items()}

@@ -187,5 +187,7 @@ def estimated_quartiles(mart: Mart, rank_error: float = 0.001) -> DataFrame:
             sketch.alias("q"),
             F.max("mean_popularity").alias("max_popularity"),
         )
-        .selectExpr(*GROUP, "n_artists", "min_popularity", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75", "max_popularity")
+        .selectExpr(
+            *GROUP, "n_artists", "min_popularity", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75", "max_popularity"
+        )
     )

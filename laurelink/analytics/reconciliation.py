@@ -7,9 +7,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurelink.analytics.export import KPIS
+from laurelink.analytics.mart import StarMart
 from laurelink.functions import names
 from laurelink.functions.numbers import rounded_ratio
 from laurelink.session import concurrently
+from laurelink.sources.store import Snapshot
 from laurelink.warehouse import batch_log
 from laurelink.warehouse.star import Star
 
@@ -44,7 +47,9 @@ def _fraction(part: str, whole: str = "true") -> str:
 def _blocked_artists(star: Star) -> DataFrame:
     recognized = star.fact_track_artist.where("is_recognized = 1").select("artist_sk")
     honoured = star.bridge_award_artist.select("artist_sk").union(recognized).distinct()
-    keys = star.dim_artist.join(honoured, "artist_sk", "left_semi").select(names.match_key(F.col("artist_key")).alias("key"))
+    keys = star.dim_artist.join(honoured, "artist_sk", "left_semi").select(
+        names.match_key(F.col("artist_key")).alias("key")
+    )
     return keys.agg(F.count_if(names.is_blocked(F.col("key"))).alias("blocked_artists"))
 
 
@@ -112,13 +117,17 @@ def judge(figures: Mapping[str, Any], log: DataFrame) -> list[Finding]:
     return findings
 
 
-def published_mean(popularity_kpi: DataFrame) -> float | None:
-    """The mean popularity that the KPI gives for all songs of recognized artists."""
+def published_mean(star: Star, exports: Snapshot) -> float | None:
+    """The mean popularity of recognized artists' songs in the exported KPI or, without one, a fresh one."""
+    name = "kpi_popularity_by_recognition"
+    popularity_kpi = exports.read(name) if name in exports.tables else KPIS[name](StarMart(star))
     cohort = popularity_kpi.where("recognition = 'core' AND basis = 'all' AND is_recognized = 1")
     return cohort.agg(F.max("mean_popularity")).first()[0]
 
 
-def judge_further(figures: Mapping[str, Any], kpi_mean: float | None, golden_counts: Mapping[str, int]) -> list[Finding]:
+def judge_further(
+    figures: Mapping[str, Any], kpi_mean: float | None, golden_counts: Mapping[str, int]
+) -> list[Finding]:
     """Compare the KPI with a recount, and figures such as ``matched_awards`` with those of a run known to be right."""
     if unknown := set(golden_counts) - set(figures):
         raise ValueError(f"no such figures: {', '.join(sorted(unknown))}; choose from {', '.join(sorted(figures))}")
@@ -126,10 +135,14 @@ def judge_further(figures: Mapping[str, Any], kpi_mean: float | None, golden_cou
     return [_compared("kpi_mean_popularity", kpi_mean, figures["recognized_mean"]), *golden]
 
 
-def report(findings: list[Finding]) -> dict[str, Any]:
+def report(findings: list[Finding], exports: Snapshot, match_precision: Any) -> dict[str, Any]:
+    """The findings with their totals and, for information, the headline statistics and the match audit."""
     totals = Counter(finding.status for finding in findings)
+    quoted = [name for name in ("recognition_stats", "kpi_dedupe_impact") if name in exports.tables]
     return {
         "failed": totals[FAIL] > 0,
         "totals": {status: totals[status] for status in (PASS, WARN, FAIL)},
         "checks": [finding._asdict() for finding in findings],
+        "match_precision": match_precision or "AUDIT PENDING",
+        **{name: [row.asDict() for row in exports.read(name).collect()] for name in quoted},
     }

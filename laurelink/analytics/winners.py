@@ -70,7 +70,14 @@ def _careers(awards: DataFrame, *keys: str) -> DataFrame:
 def _leaders(mart: Mart, links: DataFrame, ranks: int, *keys: str) -> DataFrame:
     leaders = top_ranks(_careers(links, "artist_id", *keys), "awards", ranks, "award_rank")
     return leaders.join(mart.artists, "artist_id").select(
-        "artist_key", *keys, "display_name", "awards", "first_award_year", "last_award_year", "track_count", "award_rank"
+        "artist_key",
+        *keys,
+        "display_name",
+        "awards",
+        "first_award_year",
+        "last_award_year",
+        "track_count",
+        "award_rank",
     )
 
 

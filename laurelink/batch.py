@@ -22,6 +22,7 @@ from laurelink.quality.regression import current_regression
 from laurelink.session import concurrently
 from laurelink.sources.extracts import award_extract, catalogue_extract
 from laurelink.sources.files import Folder
+from laurelink.sources.scratch import scratch_scope
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import Sources
 from laurelink.warehouse.load import Warehouse
@@ -78,7 +79,9 @@ class Batch:
         self._task("kpis", self._export, "load", skip=options.skip_load or options.skip_kpis)
 
         outcomes = [self._outcomes[task] for task in TASKS]
-        self._output.add_report("runs", {"batch_id": options.batch_id, "tasks": [entry._asdict() for entry in outcomes]})
+        self._output.add_report(
+            "runs", {"batch_id": options.batch_id, "tasks": [entry._asdict() for entry in outcomes]}
+        )
         return outcomes
 
     def _task(self, name: str, work: Callable[[], int], *needs: str, skip: bool = False) -> None:
@@ -88,7 +91,8 @@ class Batch:
             outcome = Outcome(name, UPSTREAM_FAILED)
         else:
             try:
-                outcome = Outcome(name, SUCCESS, work())
+                with scratch_scope(self._output.spark):
+                    outcome = Outcome(name, SUCCESS, work())
             except DataError as error:
                 outcome = Outcome(name, FAILED, error=str(error))
         logger.log(logging.ERROR if outcome.error else logging.INFO, "%s: %s", name, outcome.error or outcome.state)
@@ -96,7 +100,9 @@ class Batch:
 
     def _take_in_catalogue(self) -> None:
         self._task("read_catalogue", lambda: self._read("catalogue", catalogue_extract(self._sources.listings)))
-        self._task("validate_catalogue", lambda: self._validate(gates.raw_catalogue(self._raw["catalogue"])), "read_catalogue")
+        self._task(
+            "validate_catalogue", lambda: self._validate(gates.raw_catalogue(self._raw["catalogue"])), "read_catalogue"
+        )
 
     def _take_in_awards(self) -> None:
         self._task("read_awards", lambda: self._read("awards", award_extract(self._sources.awards, AWARD_ID)))

@@ -18,4 +18,4 @@ class ConstraintError(DataError):
 
 
 class ReconciliationError(DataError):
-    """The rows that were stored do not match the rows that were accepted."""
+    """What was stored does not agree with what it was made from."""

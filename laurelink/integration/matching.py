@@ -60,7 +60,9 @@ def resolve_credits(texts: DataFrame, index: DataFrame, *identity: str) -> DataF
     credit = F.col("credit")
     whole_then_pieces = F.concat(F.array(credit), F.array_remove("pieces", credit))
     attempts = (
-        texts.select(*identity, credit, names.artist_key(credit).alias("own_key"), credits.split_credit(credit).alias("pieces"))
+        texts.select(
+            *identity, credit, names.artist_key(credit).alias("own_key"), credits.split_credit(credit).alias("pieces")
+        )
         .select(*identity, "own_key", F.size("pieces").alias("n_pieces"), F.posexplode_outer(whole_then_pieces))
         .select(*identity, "own_key", "n_pieces", "pos", names.match_key(F.col("col")).alias("match_key"))
     )

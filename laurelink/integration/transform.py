@@ -56,6 +56,7 @@ def transform(sources: Sources, store: TableStore, fuzzy: bool = False) -> Trans
             "metrics": lambda: change.replace("metrics", metrics.integration_metrics(prepared)),
             "balance": balance.first,
             "distribution": lambda: _records(metrics.match_distribution(prepared.awards)),
+            "songs": metrics.song_confirmation(prepared.awards).first,
             "decades": lambda: sorted(_records(by_decade), key=lambda record: record["decade"]),
         },
     )
@@ -68,9 +69,10 @@ def transform(sources: Sources, store: TableStore, fuzzy: bool = False) -> Trans
         "fuzzy_matching": fuzzy,
         "match_distribution": found["distribution"],
         "match_rate_by_decade": found["decades"],
+        "song_awards": found["songs"].asDict(),
     }
     change.folder.write_json("integration_metrics.json", report)
     decisions = [{"decision": text, "measure": name, "rows": counts[name]} for name, text in DECISIONS.items()]
     change.folder.write_json("summary.json", {"decisions": decisions, "row_balance": counts.asDict()})
-    change.commit(reports=change.folder.path)
+    change.commit()
     return Transformed(prepared, found["metrics"], literal_table(spark, [counts], balance.schema), report)

@@ -14,7 +14,9 @@ from laurelink.quality.audit import is_correct
 TRAITS = {
     "is_full_name": ("nvl(contains(matched_artist, ' '), false)", 2),
     "method": (f"if(match_method IN {MATCH_METHODS}, match_method, 'unknown')", 15),
-    "is_verbatim": ("nvl(contains(lower(concat_ws('|', artist_credit, workers, nominee)), lower(matched_artist)), false)", 60),
+    "is_verbatim": (
+        "nvl(contains(lower(concat_ws('|', artist_credit, workers, nominee)), lower(matched_artist)), false)", 60
+    ),
 }
 
 
@@ -26,7 +28,8 @@ def score_matches(audits: DataFrame, is_withheld: Column) -> DataFrame:
     matches = audits.select("sheet_row", role.alias("role"), correct.alias("is_correct"), *traits)
 
     groups = matches.groupBy(*TRAITS).agg(
-        F.expr("count_if(role = 'training') AS labels"), F.expr("count_if(role = 'training' AND is_correct) AS approvals")
+        F.expr("count_if(role = 'training') AS labels"),
+        F.expr("count_if(role = 'training' AND is_correct) AS approvals"),
     )
     levels = [((), 2), *[(list(TRAITS)[: depth + 1], weight) for depth, (_, weight) in enumerate(TRAITS.values())]]
     rate = F.lit(0.5)

@@ -37,4 +37,6 @@ class Moments:
         sizes = np.array([row[1] for row in found], dtype=np.int64)
         scatter = np.zeros((width, width))
         scatter[upper] = scatter.T[upper] = sizes @ np.reshape([row[3] for row in found], (len(found), len(upper[0])))
-        return cls([row[0] for row in found], sizes, np.reshape([row[2] for row in found], (len(found), width)), scatter)
+        return cls(
+            [row[0] for row in found], sizes, np.reshape([row[2] for row in found], (len(found), width)), scatter
+        )

@@ -114,7 +114,9 @@ class GroupGraph:
         edges = union_all(
             [
                 self._pairs.selectExpr(f"{member} AS node", "concat('member ', neighbour) AS neighbour", "1 AS length"),
-                self._large.selectExpr(f"stack(2, {member}, {hub}, 1, {hub}, {member}, 0) AS (node, neighbour, length)"),
+                self._large.selectExpr(
+                    f"stack(2, {member}, {hub}, 1, {hub}, {member}, 0) AS (node, neighbour, length)"
+                ),
             ]
         )
         name_start = len("member ") + 1

@@ -46,13 +46,13 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: int, block_side:
         [left.select("text", F.lit(True).alias("is_left")), right.select("text", F.lit(False).alias("is_left"))]
     )
     texts = _spread(sides).groupBy("text").agg(F.max("is_left").alias("is_left"), (~F.min("is_left")).alias("is_right"))
-    return _verified(_candidates(texts, threshold, block_side), threshold)
+    return _verified(candidate_pairs(texts, threshold, block_side), threshold)
 
 
 def similar_pairs_within(texts: DataFrame, threshold: int, block_side: int = BLOCK_SIDE) -> DataFrame:
     """Like ``similar_pairs`` for one set of texts; ``left_text`` is the lesser of each pair."""
     both_sides = _spread(texts.select("text")).distinct().selectExpr("text", "true AS is_left", "true AS is_right")
-    return _verified(_candidates(both_sides, threshold, block_side).where("left_text < right_text"), threshold)
+    return _verified(candidate_pairs(both_sides, threshold, block_side).where("left_text < right_text"), threshold)
 
 
 def _spread(texts: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def _spread(texts: DataFrame) -> DataFrame:
     return texts.distinct().repartition(shuffle_partitions(texts.sparkSession), "text")
 
 
-def _candidates(texts: DataFrame, threshold: int, block_side: int) -> DataFrame:
+def candidate_pairs(texts: DataFrame, threshold: int, block_side: int) -> DataFrame:
+    """Pairs of a ``text`` marked ``is_left`` and one marked ``is_right``, with every similar pair among them."""
     if not MIN_THRESHOLD <= threshold <= 100:
         raise ValueError(f"the threshold must lie between {MIN_THRESHOLD} and 100, not {threshold}")
     texts = texts.withColumn("bucket", F.lit(0))

@@ -31,7 +31,9 @@ def run_batch(
     """
     sources = Sources(
         read_catalogue_csv(spark, catalogue_csv) if catalogue_csv else read_table(spark, data_dir, "track_listings"),
-        read_award_database(spark, awards_jdbc_url) if awards_jdbc_url else read_table(spark, data_dir, "award_records"),
+        read_award_database(spark, awards_jdbc_url)
+        if awards_jdbc_url
+        else read_table(spark, data_dir, "award_records"),
         read_table(spark, data_dir, "genre_families"),
         read_table(spark, data_dir, "category_rules"),
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laurelink.sources.award_files import import_awards
-from laurelink.sources.catalogue_files import extract_deliveries, file_contracts
+from laurelink.sources.award_files import award_file_verdicts, import_awards
+from laurelink.sources.catalogue_files import extract_deliveries, file_contracts, typed_records, unreadable
 from laurelink.sources.extracts import award_extract, with_winner_text
-from laurelink.sources.scratch import output_folder
+from laurelink.sources.scratch import output_folder, stage
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import read_table
 
@@ -24,6 +24,17 @@ def extract_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None
     return extract_deliveries(read_table(spark, data_dir, "catalogue_csv"), store)
 
 
+def list_unreadable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every record of an accepted catalogue file that cannot be read, and why, for its sender to correct."""
+    lines = read_table(spark, data_dir, "catalogue_csv")
+    return unreadable(typed_records(lines, stage(file_contracts(lines))))
+
+
+def check_award_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every delivered award file why an import would reject it, if so."""
+    return award_file_verdicts(read_table(spark, data_dir, "award_csv"))
+
+
 def import_award_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the delivered award files into the numbered source table and reconcile the counts."""
     store = TableStore(output_folder(spark, output_dir) / "award_source")

@@ -53,7 +53,9 @@ def resolve_credit_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every distinct credit, contributor and nominee text to catalogue artists."""
     parsed = matching.parse_credits(use_all_cores(_awards(spark, data_dir), AWARD_ID))
     texts = parsed.select(F.explode(F.array("artist", "nominee", "worker_credit")).alias("credit"))
-    return matching.resolve_credits(texts.where(has_text(F.col("credit"))).distinct(), _index(spark, data_dir), "credit")
+    return matching.resolve_credits(
+        texts.where(has_text(F.col("credit"))).distinct(), _index(spark, data_dir), "credit"
+    )
 
 
 def match_awards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         "award_bk": (read_table(spark, data_dir, "award_records"), [award_business_key()]),
     }
     return union_all(
-        columns.duplicates(table, key).selectExpr(f"'{name}' AS candidate", "*") for name, (table, key) in candidates.items()
+        columns.duplicates(table, key).selectExpr(f"'{name}' AS candidate", "*")
+        for name, (table, key) in candidates.items()
     )
 
 

@@ -4,9 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurelink.analytics import popularity, reconciliation
-from laurelink.analytics.mart import StarMart
-from laurelink.errors import ConstraintError
+from laurelink.analytics import reconciliation
+from laurelink.errors import ConstraintError, ReconciliationError
 from laurelink.integration import tracks
 from laurelink.integration.awards import CategoryRules, with_decade
 from laurelink.integration.metrics import integration_metrics
@@ -15,9 +14,10 @@ from laurelink.operators.groups import union_all
 from laurelink.session import concurrently, literal_table
 from laurelink.sources.files import Folder, file_report
 from laurelink.sources.scratch import output_folder, stage
+from laurelink.sources.store import TableStore
 from laurelink.sources.tables import Sources, read_table
 from laurelink.warehouse import batch_log, constraints, star, views
-from laurelink.warehouse.load import TABLES, Warehouse
+from laurelink.warehouse.load import LOG_TABLE, TABLES, Warehouse, inventory
 from laurelink.warehouse.star import DEFAULT_BATCH_ID, Star
 
 
@@ -36,7 +36,7 @@ def stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Star tables that are cheap to read repeatedly, and the batch log that goes with them."""
     if warehouse_dir:
         tables = Warehouse(Folder(spark, warehouse_dir)).tables()
-        return Star(**{name: tables[name] for name in star.STAR_TABLES}), tables["batch_log"]
+        return Star(**{name: tables[name] for name in star.STAR_TABLES}), tables[LOG_TABLE]
     return star_tables(spark, data_dir).staged(), read_table(spark, data_dir, "batch_log")
 
 
@@ -73,7 +73,9 @@ def small_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
             "category_clean AS clean_label",
             "category_family AS family",
         ),
-        genres.selectExpr("'dim_genre' AS dimension", "track_genre AS member", "genre_sk AS sk", "genre_family AS family"),
+        genres.selectExpr(
+            "'dim_genre' AS dimension", "track_genre AS member", "genre_sk AS sk", "genre_family AS family"
+        ),
         years.selectExpr("'dim_year' AS dimension", "string(year) AS member", "bigint(year_sk) AS sk", "decade"),
     ]
     return union_all(members)
@@ -99,7 +101,8 @@ def fact_award(
     built = _integration(spark, data_dir)
     songs, awards = built.songs, built.linked_awards
     keys = concurrently(
-        spark, {"artist_key": lambda: star.artist_keys(songs, awards), "category": lambda: star.dim_award_category(awards)}
+        spark,
+        {"artist_key": lambda: star.artist_keys(songs, awards), "category": lambda: star.dim_award_category(awards)},
     )
     file_report(star.unresolved_keys(awards, keys), output_folder(spark, output_dir), "unresolved_award_keys")
     return star.fact_award(built.awards, keys["artist_key"], keys["category"], batch_id)
@@ -125,6 +128,12 @@ def view_award(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     return views.register(star_tables(spark, data_dir, warehouse_dir), views.AWARD_VIEW)
 
 
+def warehouse_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List the layer, grain and row count of every warehouse table."""
+    tables, log = stored_tables(spark, data_dir, warehouse_dir)
+    return inventory({**tables.tables(), LOG_TABLE: log})
+
+
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that would break each constraint of the warehouse, without loading it."""
     return constraints.star_violations(star_tables(spark, data_dir).staged())
@@ -171,20 +180,27 @@ def reconcile_warehouse(
     output_dir: str | None = None,
     warehouse_dir: str | None = None,
     golden_counts: Mapping[str, int] | None = None,
+    enforce: bool = False,
 ) -> DataFrame:
-    """Audit the star schema and return the standing checks.
+    """Audit the star schema and return the standing checks; with ``enforce``, fail if the report does.
 
     The filed report also compares the popularity KPI with a recount, and any ``golden_counts``.
+    It quotes the exported statistics and the match audit, where ``output_dir`` holds them.
     """
+    output = output_folder(spark, output_dir)
     tables, log = stored_tables(spark, data_dir, warehouse_dir)
-    figures, published_mean = concurrently(
+    exports = TableStore(output / "kpis").snapshot()
+    figures, kpi_mean = concurrently(
         spark,
         {
             "figures": lambda: reconciliation.measure(tables, read_table(spark, data_dir, "genre_families")),
-            "kpi": lambda: reconciliation.published_mean(popularity.by_recognition(StarMart(tables))),
+            "kpi": lambda: reconciliation.published_mean(tables, exports),
         },
     ).values()
     findings = reconciliation.judge(figures, log)
-    further = reconciliation.judge_further(figures, published_mean, golden_counts or {})
-    output_folder(spark, output_dir).add_report("reconciliation", reconciliation.report(findings + further))
+    further = reconciliation.judge_further(figures, kpi_mean, golden_counts or {})
+    report = reconciliation.report(findings + further, exports, output.latest_report("match_precision"))
+    output.add_report("reconciliation", report)
+    if enforce and report["failed"]:
+        raise ReconciliationError(f"the warehouse fails {report['totals'][reconciliation.FAIL]} checks")
     return literal_table(spark, findings, reconciliation.FINDING_SCHEMA)

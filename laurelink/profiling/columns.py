@@ -74,7 +74,8 @@ def estimated_cardinality(table: DataFrame) -> DataFrame:
     """
     values = [_value(*column) for column in table.dtypes]
     cells = ", ".join(
-        f"struct(count({value}) AS non_null, hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS}) AS sketch)"
+        f"struct(count({value}) AS non_null, "
+        f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS}) AS sketch)"
         for value in values
     )
     measures = (
@@ -83,7 +84,9 @@ def estimated_cardinality(table: DataFrame) -> DataFrame:
         .agg(F.expr(f"array({cells}) AS cells"))
         .selectExpr("posexplode(cells) AS (column_no, cell)")
         .groupBy("column_no")
-        .agg(F.expr("sum(cell.non_null) AS non_null"), F.expr("hll_sketch_estimate(hll_union_agg(cell.sketch)) AS seen"))
+        .agg(
+            F.expr("sum(cell.non_null) AS non_null"), F.expr("hll_sketch_estimate(hll_union_agg(cell.sketch)) AS seen")
+        )
     )
     profile = _for_every_column(table, measures).fillna(0)
     return profile.selectExpr("column_name", "non_null", "least(seen, non_null) AS distinct_estimate")
@@ -111,7 +114,9 @@ def numeric_summary(table: DataFrame) -> DataFrame:
     """Count, range, mean, exact median and sample standard deviation of every column, all numeric."""
     numbers = ", ".join(f"double({_value(*column)})" for column in table.dtypes)
     histogram = (
-        table.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)").dropna().groupBy("column_no", "value").count()
+        table.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)").dropna().groupBy(
+            "column_no", "value"
+        ).count()
     )
     ranked = running_total(histogram, ["column_no"], "value", "count")
     means = ranked.groupBy("column_no").agg(F.expr("sum(value * count) / sum(count) AS mean"))

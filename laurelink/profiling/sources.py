@@ -102,7 +102,9 @@ def dictionary_coverage(sources: Sources) -> DataFrame:
     """How many distinct genres and categories, and how many rows, the two dictionaries can place."""
     genres = sources.listings.groupBy(F.col("track_genre").alias("genre")).count()
     labels = CategoryRules.from_table(sources.category_rules).classify(sources.awards.groupBy("category").count())
-    covered = _coverage("genre", genres.join(sources.genre_families, "genre", "left"), "genre", "family IS NOT NULL").union(
+    covered = _coverage(
+        "genre", genres.join(sources.genre_families, "genre", "left"), "genre", "family IS NOT NULL"
+    ).union(
         _coverage("category", labels, "category_clean", f"category_family <> '{OTHER_FAMILY}'")
     )
     return covered.withColumns(
@@ -124,7 +126,12 @@ def numeric_file_columns(lines: DataFrame) -> DataFrame:
         .where("field <> ''")
         .withColumn("number", number)
         .groupBy("file_name", "place")
-        .agg(F.count("*").alias("n_values"), F.count("number").alias("n_numeric"), F.min("number").alias("low"), F.max("number").alias("high"))
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count("number").alias("n_numeric"),
+            F.min("number").alias("low"),
+            F.max("number").alias("high"),
+        )
     )
     columns = files.selectExpr("file_name", "posexplode(header) AS (place, column_name)")
     return (

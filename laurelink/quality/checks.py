@@ -209,10 +209,14 @@ def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(results)
 
 
-def unexpected_rows(rows: DataFrame, checks: Sequence[RowCheck], order: Sequence[str], size: int = SAMPLE_SIZE) -> DataFrame:
+def unexpected_rows(
+    rows: DataFrame, checks: Sequence[RowCheck], order: Sequence[str], size: int = SAMPLE_SIZE
+) -> DataFrame:
     """The first rows that break each check, with ``check_id``, the offending ``value`` as text and ``sample_no``."""
     breaches = [
-        F.when(check.is_unexpected(), F.expr(f"struct('{check.check_id}' AS check_id, string({check.column}) AS value)"))
+        F.when(
+            check.is_unexpected(), F.expr(f"struct('{check.check_id}' AS check_id, string({check.column}) AS value)")
+        )
         for check in checks
     ]
     offending = rows.select("*", F.inline(F.array(*breaches))).where("check_id IS NOT NULL")
@@ -228,6 +232,8 @@ def unexpected_samples(rows: DataFrame, checks: Sequence[Check], row_id: Sequenc
             repeated = top_rows(check.key_counts(rows).where("count > 1"), check.columns, SAMPLE_SIZE, "sample_no")
             found.append((repeated.withColumn("check_id", F.lit(check.check_id)), [*check.columns, "count"]))
     return union_all(
-        table.select("check_id", "sample_no", F.to_json(F.struct(*shown), {"ignoreNullFields": "false"}).alias("sample"))
+        table.select(
+            "check_id", "sample_no", F.to_json(F.struct(*shown), {"ignoreNullFields": "false"}).alias("sample")
+        )
         for table, shown in found
     )

@@ -31,6 +31,14 @@ RowBand = tuple[int, int | None]
 FULL_CATALOGUE_ROWS = (100_000, 10_000_000)
 ANY_ROWS = (1, None)
 
+# The rules that each analytical question relies on; a check's rule is its id up to an underscore.
+QUESTION_RULES = {
+    "popularity": "S1 S2 S3 S4 S7 G5 G10 G11 G12 G13 G14 P1 P2 P3 P5 P9 P10 P11 P12 P13 P14 P15".split(),
+    "genres": "S1 S2 S6 S7 G5 G6 G8 G11 G12 G13 G14 P2 P5 P9 P11 P14 P16 P17".split(),
+    "decades": "S1 S2 S5 S7 G1 G3 G5 G6 G12 G13 G14 P4 P6 P8 P11".split(),
+    "rankings": "G1 G2 G3 G4 G6 G7 G9 G12 G13 G14 P6 P7".split(),
+}
+
 _GATED_FEATURES = ("danceability", "energy", "valence")
 
 LISTING_CHECKS: tuple[RowCheck, ...] = (
@@ -43,6 +51,11 @@ LISTING_CHECKS: tuple[RowCheck, ...] = (
 )
 
 
+def affected_questions(check: Check) -> list[str]:
+    """The analytical questions whose answers are in doubt when the check fails."""
+    return [question for question, ids in QUESTION_RULES.items() if check.check_id.partition("_")[0] in ids]
+
+
 def _past_year(check_id: str) -> Between:
     return Between(check_id, "year", FIRST_AWARD_YEAR, datetime.now(UTC).year)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -40,7 +41,9 @@ def concurrently(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]])
     Every job runs to its end; the first failure, in the given order, is then raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
     return {name: future.result() for name, future in futures.items()}
 
 

@@ -19,7 +19,9 @@ FILE_COLUMNS = tuple(name for name in AWARDS.names if name not in ("source_row_n
 
 def _checked_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The typed records, each with the first constraint it breaks as ``problem``."""
-    records = split_records(lines, files.select("file_name", "header", column_positions(FILE_COLUMNS).alias("positions")))
+    records = split_records(
+        lines, files.select("file_name", "header", column_positions(FILE_COLUMNS).alias("positions"))
+    )
     texts = [null_if_empty(field_at(place)).alias(name) for place, name in enumerate(FILE_COLUMNS)]
     year = F.when(F.col("year").rlike(r"^[0-9]+\z"), F.col("year").try_cast("int"))
     problem = F.coalesce(
@@ -45,6 +47,12 @@ def _file_verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def award_file_verdicts(lines: DataFrame) -> DataFrame:
+    """What an import would make of each file, without storing anything."""
+    files = stage(file_headers(lines))
+    return _file_verdicts(files, _checked_records(lines, files))
+
+
 def import_awards(lines: DataFrame, store: TableStore) -> DataFrame:
     """Replace the store's ``awards`` by the records of all sound files, and return them.
 
@@ -77,5 +85,5 @@ def import_awards(lines: DataFrame, store: TableStore) -> DataFrame:
     change.folder.write_json("reconciliation.json", counts.asDict())
     if counts.rows_stored != counts.records_accepted:
         raise ReconciliationError(f"{counts.records_accepted} records were accepted but {counts.rows_stored} stored")
-    change.commit(reports=change.folder.path)
+    change.commit()
     return stored

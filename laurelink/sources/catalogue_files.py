@@ -38,7 +38,9 @@ def file_contracts(lines: DataFrame) -> DataFrame:
 def typed_records(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     """The records of accepted files with the listing columns typed; ``problem`` is null for good ones."""
     positions = column_positions([*REQUIRED_LISTING_COLUMNS, F.col("index_column")])
-    records = split_records(lines, contracts.where("accepted").select("file_name", "header", positions.alias("positions")))
+    records = split_records(
+        lines, contracts.where("accepted").select("file_name", "header", positions.alias("positions"))
+    )
     typed = [typed_field(field_at(place), column.dataType).alias(column.name) for place, column in enumerate(LISTINGS)]
     misfits = [
         F.when(F.col(f"listing.{column.name}").isNull() & (field_at(place) != ""), f"unreadable {column.name}")
@@ -46,7 +48,12 @@ def typed_records(lines: DataFrame, contracts: DataFrame) -> DataFrame:
         if column.dataType.typeName() != "string"
     ]
     return records.withColumn("listing", pinned(F.struct(*typed))).select(
-        "file_name", "line_no", "line_text", "received_at", F.coalesce("problem", *misfits).alias("problem"), "listing.*"
+        "file_name",
+        "line_no",
+        "line_text",
+        "received_at",
+        F.coalesce("problem", *misfits).alias("problem"),
+        "listing.*",
     )
 
 
@@ -69,6 +76,10 @@ def with_row_index(records: DataFrame, lines: DataFrame, contracts: DataFrame) -
     return indexed.selectExpr(*records.columns)
 
 
+def unreadable(records: DataFrame) -> DataFrame:
+    return records.where("problem IS NOT NULL").select("file_name", "line_no", "problem", "line_text")
+
+
 def extract_deliveries(lines: DataFrame, store: TableStore) -> DataFrame:
     """Store the raw ``catalogue`` extract and return it.
 
@@ -79,7 +90,7 @@ def extract_deliveries(lines: DataFrame, store: TableStore) -> DataFrame:
     good = with_duration_minutes(with_row_index(records.where("problem IS NULL"), lines, contracts))
     tables = {
         "catalogue": good.selectExpr("file_name", "line_no", *CATALOGUE_EXTRACT),
-        "unreadable_records": records.where("problem IS NOT NULL").select("file_name", "line_no", "problem", "line_text"),
+        "unreadable_records": unreadable(records),
         "refused_files": contracts.where("NOT accepted").select("file_name", "missing_columns", "records"),
     }
     change = store.begin()

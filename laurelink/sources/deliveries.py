@@ -23,7 +23,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.count(record_no).alias("records"), F.min(record_no).alias("first_line"), F.max(record_no).alias("last_line")
     )
     headers = first_per_group(lines.where("line_no = 0"), ["file_name"], ["line_id"], columns=["line_text"])
-    return extents.join(headers.select("file_name", split_record(F.col("line_text")).alias("header")), "file_name", "left")
+    return extents.join(
+        headers.select("file_name", split_record(F.col("line_text")).alias("header")), "file_name", "left"
+    )
 
 
 def column_positions(names: Sequence[str | Column]) -> Column:

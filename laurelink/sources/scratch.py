@@ -1,7 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from laurelink.session import concurrently
 from laurelink.sources.files import Folder, NewFolder, unique_name
 
-_scratch_roots: dict[str, str] = {}
+_application_roots: dict[str, str] = {}
+_scope_root: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -30,13 +33,28 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """An unused place in the shared folder; what is put there is removed when the application ends."""
-    parent = shared_folder(spark) / "scratch"
-    if parent.path not in _scratch_roots:
-        root = NewFolder(parent)
-        root.remove_on_exit()
-        _scratch_roots[parent.path] = root.path
-    return Folder(spark, _scratch_roots[parent.path]) / unique_name()
+    """An unused place in the shared folder, removed when the enclosing scope or else the application ends."""
+    root = _scope_root.get()
+    if root is None:
+        parent = shared_folder(spark) / "scratch"
+        if parent.path not in _application_roots:
+            created = NewFolder(parent)
+            created.remove_on_exit()
+            _application_roots[parent.path] = created.path
+        root = _application_roots[parent.path]
+    return Folder(spark, root) / unique_name()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so that a long-lived application does not pile it up."""
+    folder = NewFolder(shared_folder(spark) / "scratch")
+    token = _scope_root.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_root.reset(token)
+        folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -55,6 +55,10 @@ class Snapshot:
             raise KeyError(f"{self.root.path} holds no table {name!r}")
         return self.tables[name].read(self.root)
 
+    def report(self, name: str) -> Any:
+        """A JSON file that was written with the tables of this commit."""
+        return (self.root / self.properties["change"]).read_json(name)
+
 
 class Change:
     """Tables that are being written and that become visible together on ``commit``."""
@@ -93,7 +97,8 @@ class Change:
     def commit(self, **properties: Any) -> Snapshot:
         """Publish the written tables; the others and earlier properties carry over."""
         root = self.base.root
-        snapshot = Snapshot(root, self.base.version + 1, self._tables, {**self.base.properties, **properties})
+        properties = {**self.base.properties, **properties, "change": f"data/{self.folder.name}"}
+        snapshot = Snapshot(root, self.base.version + 1, self._tables, properties)
         manifest = {
             "tables": {name: asdict(table) for name, table in snapshot.tables.items()},
             "properties": snapshot.properties,

@@ -70,7 +70,9 @@ class MergeDeliveries(StreamJob):
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
         recency = ["received_at", "file_name", -F.col("line_no")]
-        return first_per_group(rows, LISTING_GRAIN, recency, descending=True, totals={"was_listed": F.max("was_listed")})
+        return first_per_group(
+            rows, LISTING_GRAIN, recency, descending=True, totals={"was_listed": F.max("was_listed")}
+        )
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         contracts = stage(file_contracts(batch))

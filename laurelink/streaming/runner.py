@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from laurelink.session import literal_table
-from laurelink.sources.scratch import scratch_folder
+from laurelink.sources.scratch import scratch_folder, scratch_scope
 from laurelink.sources.store import Change, TableStore
 
 # A table is merged into one part when it has this many, which limits the work of its readers.
@@ -55,7 +55,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The maintained table as of the last commit."""
 
-    def start(self, landing_dir: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(
+        self, landing_dir: str, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Resume where the store left off: every ``interval``, or else until what has landed is drained."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if files_per_batch:
@@ -70,11 +72,9 @@ class StreamJob(ABC):
         )
 
     def drain(self, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Process all that has landed and return the result, which exists even if nothing has."""
+        """Process all that has landed, stop, and return the result."""
         self.start(landing_dir, files_per_batch=files_per_batch).awaitTermination()
-        if "stream_batch" not in self.store.snapshot().properties:
-            self.commit_batch(self.prepare(literal_table(self.spark, [], self.schema)), -1)
-        return self.result()
+        return self._final_result()
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:
         committed = self.store.snapshot().properties.get("stream_batch")
@@ -83,7 +83,8 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
             return
         change = self.store.begin()
-        self.apply(batch, change)
+        with scratch_scope(self.spark):
+            self.apply(batch, change)
         change.commit(stream_batch=number)
 
     def replay(self, table: DataFrame, unit: str, waves: int = 3) -> DataFrame:
@@ -95,9 +96,13 @@ class StreamJob(ABC):
         pending, landing = folder / "pending", folder / "landing"
         table.withColumn("wave", F.pmod(F.xxhash64(unit), F.lit(waves))).write.partitionBy("wave").parquet(pending.path)
         landing.create()
-        for wave in pending.names()[:-1]:
-            pending.move(wave, landing, wave)
-            self.start(landing.path).awaitTermination()
         for wave in pending.names():
             pending.move(wave, landing, wave)
-        return self.drain(landing.path)
+            self.start(landing.path).awaitTermination()
+        return self._final_result()
+
+    def _final_result(self) -> DataFrame:
+        if "stream_batch" not in self.store.snapshot().properties:
+            # Nothing has landed yet. An empty batch creates the tables.
+            self.commit_batch(self.prepare(literal_table(self.spark, [], self.schema)), -1)
+        return self.result()

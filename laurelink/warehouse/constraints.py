@@ -32,7 +32,9 @@ def _track_violations(star: Star) -> DataFrame:
         "artist_sk": _targets(star.dim_artist, "artist_sk", "artist_found"),
         "genre_sk": _targets(star.dim_genre, "genre_sk", "genre_found"),
     }
-    rows = lookup(star.fact_track_artist, targets, ["track_id", "genre_sk"]).withColumn("flags", _are_binary(TRACK_FLAGS))
+    rows = lookup(star.fact_track_artist, targets, ["track_id", "genre_sk"]).withColumn(
+        "flags", _are_binary(TRACK_FLAGS)
+    )
     checks = [
         NotNull("track_id_filled", "track_id"),
         NotNull("popularity_filled", "popularity"),

@@ -35,7 +35,9 @@ TABLES = {
 def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The layer, grain and row count of each of the given warehouse tables."""
     return union_all(
-        tables[name].selectExpr(f"'{name}' AS table_name", f"'{layer}' AS layer", f"'{grain}' AS grain", "count(*) AS row_count")
+        tables[name].selectExpr(
+            f"'{name}' AS table_name", f"'{layer}' AS layer", f"'{grain}' AS grain", "count(*) AS row_count"
+        )
         for name, (layer, grain) in TABLES.items()
         if name in tables
     )

@@ -86,12 +86,16 @@ def dim_year(awards: DataFrame) -> DataFrame:
 
 def dim_award_category(awards: DataFrame) -> DataFrame:
     attributes = ("category", "category_clean", "category_family")
-    return number_rows(awards.select(*attributes).distinct(), ["category"], "category_sk").select("category_sk", *attributes)
+    return number_rows(awards.select(*attributes).distinct(), ["category"], "category_sk").select(
+        "category_sk", *attributes
+    )
 
 
 def fact_track_artist(tracks: DataFrame, artists: DataFrame, genres: DataFrame, batch_id: str) -> DataFrame:
     """One row per listing and performer. Rows that break the grain stay, for the constraints to refuse."""
-    keys = {"artist_key": artists.select("artist_key", "artist_sk"), "track_genre": genres.select("track_genre", "genre_sk")}
+    keys = {
+        "artist_key": artists.select("artist_key", "artist_sk"), "track_genre": genres.select("track_genre", "genre_sk")
+    }
     return (
         lookup(tracks, keys, [LISTING_ID])
         .selectExpr("track_id", "artist_sk", "genre_sk", "popularity", *AUDIO_FEATURES, "song_key", *TRACK_FLAGS)
@@ -101,7 +105,10 @@ def fact_track_artist(tracks: DataFrame, artists: DataFrame, genres: DataFrame,
 
 def fact_award(awards: DataFrame, artists: DataFrame, categories: DataFrame, batch_id: str) -> DataFrame:
     """One row per award, matched or not."""
-    keys = {"artist_key": artists.select("artist_key", "artist_sk"), "category": categories.select("category", "category_sk")}
+    keys = {
+        "artist_key": artists.select("artist_key", "artist_sk"),
+        "category": categories.select("category", "category_sk"),
+    }
     return (
         lookup(awards, keys, [AWARD_ID])
         .selectExpr(

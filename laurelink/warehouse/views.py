@@ -14,7 +14,9 @@ NO_ARTIST = "Unmatched / No Artist"
 
 def track_view(star: Star) -> DataFrame:
     """The track facts that have a genre, with their genre and artist."""
-    dimensions = {"genre_sk": star.dim_genre, "artist_sk": star.dim_artist.select("artist_sk", "artist_key", "display_name")}
+    dimensions = {
+        "genre_sk": star.dim_genre, "artist_sk": star.dim_artist.select("artist_sk", "artist_key", "display_name")
+    }
     return lookup(star.fact_track_artist.dropna(subset="genre_sk"), dimensions, ["track_id", "genre_sk"]).selectExpr(
         "track_id",
         "artist_sk",

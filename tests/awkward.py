@@ -185,7 +185,9 @@ def _listings():
         listing("d", ";́;."),
         listing("", "Elm", track_name="", track_genre="", popularity=None),
         listing(None, "Elm", track_name=None, track_genre=None),
-        listing("e", "Elm", track_name="???", track_genre="Riff ", popularity=None, energy=nan, loudness=nan, tempo=nan),
+        listing(
+            "e", "Elm", track_name="???", track_genre="Riff ", popularity=None, energy=nan, loudness=nan, tempo=nan
+        ),
         listing("f", "Owls", popularity=150, duration_ms=0, loudness=0.5, tempo=0.0, valence=-0.0, time_signature=0),
         listing("g", "Owls", popularity=-3, duration_ms=3_600_001, track_genre="horn", valence=0.0, energy=1.5),
         listing("h", "Silent Type", popularity=None, duration_ms=None, danceability=None, track_genre=None),
@@ -198,7 +200,9 @@ def _listings():
         *[listing("hot", "Ash", popularity=n % 3, duration_ms=600_001) for n in range(60)],
     ]
     for n in range(160):
-        sound = {name: round(draw.random(), 3) for name in "danceability energy valence acousticness speechiness".split()}
+        sound = {
+            name: round(draw.random(), 3) for name in "danceability energy valence acousticness speechiness".split()
+        }
         genre, popularity = draw.choice(["riff", "fuzz", "riff", "horn"]), draw.choice([0, *range(20, 27)])
         rows.append(listing(f"{n}x", f"Player {n % 80}", track_genre=genre, popularity=popularity, **sound))
     return rows
@@ -224,7 +228,11 @@ def _awards():
 
 def _catalogue_files():
     header = list(REQUIRED_LISTING_COLUMNS)
-    good = [listing("a", "New Ash", track_name='Say "N/A",\r\nor \\'), listing("new", "NULL", album_name=""), listing("n1", " ")]
+    good = [
+        listing("a", "New Ash", track_name='Say "N/A",\r\nor \\'),
+        listing("new", "NULL", album_name=""),
+        listing("n1", " "),
+    ]
     unreadable = [
         listing("x", "A", popularity="high"),
         listing("x", "A", popularity=" 5"),
@@ -239,7 +247,9 @@ def _catalogue_files():
         'x,A"B' + "," * 18,
         'x,"A' + "," * 18,
     ]
-    spelled = listing("y", "A", popularity="+07", energy=".5", tempo="1.2E2", loudness="-3.", explicit="tRuE", duration_ms=None)
+    spelled = listing(
+        "y", "A", popularity="+07", energy=".5", tempo="1.2E2", loudness="-3.", explicit="tRuE", duration_ms=None
+    )
     indexed = [row | {"": 5 + n, "Unnamed: 0": "x", "source_row_index": n or None} for n, row in enumerate(good)]
     return [
         *delivery("plain.csv", header, [*unreadable, spelled, *good, listing("new", "Second Line")]),
@@ -256,7 +266,11 @@ def _catalogue_files():
 
 
 def _award_files():
-    good = [award("A, B", winner=" TRUE "), award("", year="01958", winner="yes", workers='say "x"\n'), award("N/A", year=2100)]
+    good = [
+        award("A, B", winner=" TRUE "),
+        award("", year="01958", winner="yes", workers='say "x"\n'),
+        award("N/A", year=2100),
+    ]
     defects = [{"year": 1857}, {"year": "+1999"}, {"year": None}, {"title": ""}, {"category": None}, {"winner": " "}]
     return [
         *delivery("b.csv", FILE_COLUMNS, [*good, *good], step=2),
@@ -267,7 +281,11 @@ def _award_files():
         *delivery("no year.csv", FILE_COLUMNS[1:], good),
         *delivery("short.csv", FILE_COLUMNS, [*good, "1999,x"]),
         *delivery("quote.csv", FILE_COLUMNS, [*good, '1999,"x"y,,,c,,,,,true']),
-        *[line for n, bad in enumerate(defects) for line in delivery(f"bad{n}.csv", FILE_COLUMNS, [*good, award("A", **bad)])],
+        *[
+            line
+            for n, bad in enumerate(defects)
+            for line in delivery(f"bad{n}.csv", FILE_COLUMNS, [*good, award("A", **bad)])
+        ],
     ]
 
 
@@ -293,6 +311,8 @@ def tables():
         "match_audits": [
             {"match_method": method, "label": label, "year": year, "matched_artist": name}
             for method, name in (("exact", "Zoe Marl"), ("split", "Ash"), ("fuzzy", None), (None, ""), ("Exact", "Elm"))
-            for label, year in zip(labels[: len(method or "any") + 2], (2000, 2001, None, 2003, 2004, 2005, None), strict=False)
+            for label, year in zip(
+                labels[: len(method or "any") + 2], (2000, 2001, None, 2003, 2004, 2005, None), strict=False
+            )
         ],
     }

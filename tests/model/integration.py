@@ -144,7 +144,9 @@ class IntegrationModel:
     @cached_property
     def build_name_index(self):
         keys = [{"key": key, "match": b.match_key(key)} for key in self.performers if not b.blocked(key)]
-        return [(match, min(b.column(rows, "key")), len(rows)) for match, rows in b.groups(keys, "match").items() if match]
+        return [
+            (match, min(b.column(rows, "key")), len(rows)) for match, rows in b.groups(keys, "match").items() if match
+        ]
 
     @cached_property
     def index(self):
@@ -201,9 +203,13 @@ class IntegrationModel:
     @cached_property
     def fuzzy_match_awards(self):
         ranked = sorted((score, key, credit) for credit, key, score, _ in self.propose_match_candidates if score >= 95)
-        best = {credit: {"artist_key": key, "matched_keys": [key], "similarity": score} for score, key, credit in ranked}
+        best = {
+            credit: {"artist_key": key, "matched_keys": [key], "similarity": score} for score, key, credit in ranked
+        }
         return [
-            row | best[row["artist_key"]] | {"match_method": "fuzzy", "credit_artist_count": row["credit_artist_count"] or 1}
+            row
+            | best[row["artist_key"]]
+            | {"match_method": "fuzzy", "credit_artist_count": row["credit_artist_count"] or 1}
             if row["match_method"] == "none" and row["artist_key"] in best
             else row
             for row in self.match_awards
@@ -317,11 +323,15 @@ class IntegrationModel:
     def transform_and_integrate(self):
         tracks, awards, kept = self.prepare_tracks, self.prepare_awards, self.dedupe_listings
         credited = sum(b.column(kept, "copies"))
-        dropped = (len(self.listings) - credited, credited - len(kept), len(kept) - b.distinct(tracks, "source_row_index"))
+        dropped = (
+            len(self.listings) - credited, credited - len(kept), len(kept) - b.distinct(tracks, "source_row_index")
+        )
         flagged_tracks = [sum(b.column(tracks, name)) for name in ("is_primary_song", "is_recognized")]
         flagged_awards = [sum(b.column(awards, name)) for name in ("winner_flag", "is_matched")]
         catalogue = (*dropped, len(tracks), *flagged_tracks, len(self.performers))
-        return [(len(self.listings), len(self.awards), *catalogue, len(awards), *flagged_awards, len(self.prepare_bridge))]
+        return [
+            (len(self.listings), len(self.awards), *catalogue, len(awards), *flagged_awards, len(self.prepare_bridge))
+        ]
 
     @cached_property
     def keys(self):
@@ -330,7 +340,9 @@ class IntegrationModel:
             "track_genre": b.column(self.explode_track_artists, "track_genre"),
             "category": self.categories,
         }
-        return {name: {member: sk for sk, member in enumerate(sorted(set(found)), 1)} for name, found in members.items()}
+        return {
+            name: {member: sk for sk, member in enumerate(sorted(set(found)), 1)} for name, found in members.items()
+        }
 
     @cached_property
     def shown_names(self):
@@ -360,7 +372,11 @@ class IntegrationModel:
 
     def _with_artist(self, row):
         key = row["artist_key"]
-        return row | {"artist_sk": self.keys["artist_key"].get(key), "display_name": self.shown_names.get(key), "batch_id": "manual"}
+        return row | {
+            "artist_sk": self.keys["artist_key"].get(key),
+            "display_name": self.shown_names.get(key),
+            "batch_id": "manual",
+        }
 
     @cached_property
     def fact_track_artist(self):

@@ -17,6 +17,7 @@ LISTING_TYPES = {field.name: field.dataType.simpleString() for field in LISTINGS
 REQUIRED = set(LISTING_TYPES) - {"source_row_index"}
 FEATURES = ("danceability", "energy", "valence")
 METHODS = ("exact", "split", "workers", "nominee")
+STAGES = "raw_catalogue raw_awards prepared_tracks prepared_awards prepared_bridge integration_metrics".split()
 THIS_YEAR = datetime.now(UTC).year
 
 
@@ -44,7 +45,9 @@ def judge(rows, check_id, name, holds=None, share="100", severity="critical"):
     marks = [value is not None for value in values] if holds is None else [holds(v) for v in values if v is not None]
     bad = marks.count(False)
     success = 100 * (len(marks) - bad) >= Fraction(share) * len(marks)
-    return Result(check_id, severity, len(rows), len(rows) - len(marks), bad, 100 * bad / len(marks) if marks else None, success)
+    return Result(
+        check_id, severity, len(rows), len(rows) - len(marks), bad, 100 * bad / len(marks) if marks else None, success
+    )
 
 
 def repeated(rows, *names):
@@ -166,13 +169,16 @@ class QualityModel(IntegrationModel):
         rows = []
         for _, (header, records) in sorted(self._files("award_csv").items()):
             read = [
-                line | {name: (fields[header.index(name)] or None) if fields and name in header else None for name in names}
+                line
+                | {name: (fields[header.index(name)] or None) if fields and name in header else None for name in names}
                 for line, fields in records
             ]
             years = [int(row["year"]) if re.fullmatch("[0-9]+", row["year"] or "") else 0 for row in read]
             filled = all(row["title"] and row["category"] and not b.blank(row["winner"]) for row in read)
             if filled and all(map(within(1958, 2100), years)):
-                rows += [row | {"year": int(row["year"]), "winner": row["winner"].strip().lower() == "true"} for row in read]
+                rows += [
+                    row | {"year": int(row["year"]), "winner": row["winner"].strip().lower() == "true"} for row in read
+                ]
         return [row | {"source_row_number": number} for number, row in enumerate(rows, 1)]
 
     @cached_property
@@ -265,16 +271,20 @@ class QualityModel(IntegrationModel):
             ("P16", "warning", "genre_tie_share_pct", 0, 15),
             ("P17", "warning", "tier_c_share_pct", 0, 17.1),
         ]
-        return [(check, severity, metrics[name], low <= metrics[name] <= high) for check, severity, name, low, high in rules]
+        return [
+            (check, severity, metrics[name], low <= metrics[name] <= high) for check, severity, name, low, high in rules
+        ]
 
     @cached_property
     def gate_verdicts(self):
         rows = []
-        for stage in "raw_catalogue raw_awards prepared_tracks prepared_awards prepared_bridge integration_metrics".split():
+        for stage in STAGES:
             results = getattr(self, f"gate_{stage}")
             critical, warnings = failed(results, "critical"), failed(results, "warning")
             worst = "critical" if critical else "warning" if warnings else None
-            rows.append((stage, len(results), sum(result[-1] for result in results), critical, warnings, worst, bool(critical)))
+            rows.append(
+                (stage, len(results), sum(result[-1] for result in results), critical, warnings, worst, bool(critical))
+            )
         return rows
 
     @cached_property
@@ -330,7 +340,10 @@ class QualityModel(IntegrationModel):
         matched = sum(b.column(self.fact_award, "is_matched"))
         return [
             compared("bridged_awards", b.distinct(self.prepare_bridge, "source_row_number"), matched),
-            *[compared(name, 0, 0) for name in "unbridged repeated_primaries blocked_artists tier_conflicts count_drift".split()],
+            *[
+                compared(name, 0, 0)
+                for name in "unbridged repeated_primaries blocked_artists tier_conflicts count_drift".split()
+            ],
             compared("mapped_genres", len(self.keys["track_genre"].keys() & self.families), len(self.families)),
             *[
                 compared(name, len(getattr(self, name)), logged_count(self.commits[-1], name) if self.commits else None)
@@ -356,7 +369,9 @@ class QualityModel(IntegrationModel):
         logged = set(merged)
         for attempt in sorted(self.table("load_attempts"), key=lambda row: (row["finished_at"], row["attempt_id"])):
             if attempt["status"] == "success":
-                merged[attempt["batch_id"]] = attempt | {"outcome": "updated" if attempt["batch_id"] in logged else "inserted"}
+                merged[attempt["batch_id"]] = attempt | {
+                    "outcome": "updated" if attempt["batch_id"] in logged else "inserted"
+                }
         return list(merged.values())
 
     @cached_property
@@ -365,13 +380,17 @@ class QualityModel(IntegrationModel):
         for batch in self.commits:
             notes = json_object(batch["notes"])
             rate = notes.get("match_rate_pct", notes.get("award_match_rate_pct"))
-            rates.append((False, batch["batch_id"], (rate / 100 if rate > 1 else rate) if type(rate) in (int, float) else None))
+            rates.append(
+                (False, batch["batch_id"], (rate / 100 if rate > 1 else rate) if type(rate) in (int, float) else None)
+            )
         rates.append((True, "manual", self.integration_metrics[0]["match_rate_pct"] / 100))
         rows, previous = [], None
         for is_current, batch_id, rate in rates:
             drop = None if None in (rate, previous) else previous - rate
             low, dropped = rate is not None and rate < 0.4, drop is not None and drop > 0.02
-            rows.append((is_current, batch_id, rate, previous, drop, low, dropped, "warning" if low or dropped else "pass"))
+            rows.append(
+                (is_current, batch_id, rate, previous, drop, low, dropped, "warning" if low or dropped else "pass")
+            )
             previous = rate
         return rows
 
@@ -384,7 +403,9 @@ class QualityModel(IntegrationModel):
             n, k, figures = len(labels), labels.count("y"), [0, 0, 0]
             if n:
                 root = z * (z * z + 4 * k * (1 - k / n)) ** 0.5
-                bounds = [round(min(max((2 * k + z * z + sign * root) / (2 * (n + z * z)), 0), 1), 4) for sign in (-1, 1)]
+                bounds = [
+                    round(min(max((2 * k + z * z + sign * root) / (2 * (n + z * z)), 0), 1), 4) for sign in (-1, 1)
+                ]
                 figures = [float(round(Fraction(k, n), 4)), *bounds]
             rows.append((method, n, k, *figures, "COMPLETED" if labelled else "AUDIT PENDING"))
         return rows
@@ -402,7 +423,9 @@ class QualityModel(IntegrationModel):
         timed = []
         for row in self.prepare_awards:
             moment = b.instant(row["updated_at"]) or row["loaded_at"]
-            timed.append(row | {"day": moment.astimezone(UTC).date(), "late": row["loaded_at"] - moment > timedelta(days=1)})
+            timed.append(
+                row | {"day": moment.astimezone(UTC).date(), "late": row["loaded_at"] - moment > timedelta(days=1)}
+            )
         rows = []
         for day, awards in b.groups(timed, "day").items():
             matched = sum(b.column(awards, "is_matched"))
@@ -414,7 +437,9 @@ class QualityModel(IntegrationModel):
         standing = {(row["track_id"], row["track_genre"]): row for row in self.dedupe_listings}
         merged = {key: row | {"file_name": None, "outcome": "kept"} for key, row in standing.items()}
         admitted = {file for file, verdict, *_ in self.gate_deliveries if verdict in ("passed", "warned")}
-        for row in sorted(self.extract_catalogue, key=lambda row: (row["received_at"], row["file_name"], -row["line_no"])):
+        for row in sorted(
+            self.extract_catalogue, key=lambda row: (row["received_at"], row["file_name"], -row["line_no"])
+        ):
             if row["file_name"] in admitted and not b.blank(row["artists"]):
                 key = row["track_id"], row["track_genre"]
                 merged[key] = row | {"outcome": "updated" if key in standing else "inserted"}

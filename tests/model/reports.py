@@ -22,7 +22,10 @@ def _mean(rows, name, decimals):
 
 
 def _ranked(groups, ranks):
-    careers = {key: (b.distinct(rows, "year", "category"), min(b.column(rows, "year")), max(b.column(rows, "year"))) for key, rows in groups.items()}
+    careers = {
+        key: (b.distinct(rows, "year", "category"), min(b.column(rows, "year")), max(b.column(rows, "year")))
+        for key, rows in groups.items()
+    }
     levels = sorted({career[0] for career in careers.values()}, reverse=True)[:ranks]
     return [(key, career, levels.index(career[0]) + 1) for key, career in careers.items() if career[0] in levels]
 
@@ -31,7 +34,11 @@ class Model(QualityModel):
     @cached_property
     def kpi_integration_coverage(self):
         awards = self.prepare_awards
-        counts = [_total(awards, "is_matched_strict"), _total(awards, "is_matched"), len(awards) - len(b.column(awards, "artist_key"))]
+        counts = [
+            _total(awards, "is_matched_strict"),
+            _total(awards, "is_matched"),
+            len(awards) - len(b.column(awards, "artist_key")),
+        ]
         return [(len(awards), *counts, *[b.report_pct(count, len(awards)) for count in counts])]
 
     @cached_property
@@ -104,7 +111,12 @@ class Model(QualityModel):
     @cached_property
     def kpi_artist_popularity(self):
         return [
-            rows[0] | {"display_name": self.shown_names[key], "mean_popularity": _mean(rows, "popularity", 2), "primary_tracks": len(rows)}
+            rows[0]
+            | {
+                "display_name": self.shown_names[key],
+                "mean_popularity": _mean(rows, "popularity", 2),
+                "primary_tracks": len(rows),
+            }
             for (*_, key), rows in b.groups(self.cohort_songs, "recognition", "basis", "artist_key").items()
         ]
 
@@ -112,7 +124,9 @@ class Model(QualityModel):
     def samples(self):
         """The recognized and the other artists' mean popularity in each cohort."""
         return {
-            cohort: [np.array(b.column(b.groups(rows, "is_recognized").get(side, []), "mean_popularity")) for side in (1, 0)]
+            cohort: [
+                np.array(b.column(b.groups(rows, "is_recognized").get(side, []), "mean_popularity")) for side in (1, 0)
+            ]
             for cohort, rows in b.groups(self.kpi_artist_popularity, "recognition", "basis").items()
         }
 
@@ -127,7 +141,9 @@ class Model(QualityModel):
                 correction = 1 - sum(t**3 - t for t in ties.values()) / (size**3 - size)
                 p = min(math.erfc((abs(u - pairs / 2) - 0.5) / math.sqrt(pairs * (size + 1) * correction / 6)), 1)
             delta = 2 * u / pairs - 1 if pairs else 0
-            found.append((*cohort, len(first), len(second), *medians, medians[0] - medians[1], u, delta, p * (p >= 1e-300)))
+            found.append(
+                (*cohort, len(first), len(second), *medians, medians[0] - medians[1], u, delta, p * (p >= 1e-300))
+            )
         return found
 
     @cached_property
@@ -135,15 +151,26 @@ class Model(QualityModel):
         exact = {row["artist_key"] for row in self.prepare_bridge if row["match_method"] == "exact"}
         found = []
         for family, songs in b.groups(self.primaries, "genre_family").items():
-            artists = [rows[0] | {"mean": b.mean(b.column(rows, "popularity"))} for rows in b.groups(songs, "artist_key").values()]
+            artists = [
+                rows[0] | {"mean": b.mean(b.column(rows, "popularity"))}
+                for rows in b.groups(songs, "artist_key").values()
+            ]
             sides = [[row for row in artists if row["is_recognized"] == side] for side in (1, 0)]
             exactly = [row for row in artists if row["artist_key"] in exact]
             recognized, other, exact_mean = (b.mean(b.column(side, "mean")) for side in (*sides, exactly))
             gap, exact_gap = (None if None in (mean, other) else mean - other for mean in (recognized, exact_mean))
             if len(sides[0]) >= 30:
-                found.append((family, *map(len, sides), *[b.half_up(x, 2) for x in (recognized, other, gap, exact_mean, exact_gap)]))
+                found.append(
+                    (
+                        family,
+                        *map(len, sides),
+                        *[b.half_up(x, 2) for x in (recognized, other, gap, exact_mean, exact_gap)],
+                    )
+                )
         weighted = [Fraction(repr(row[5])) * row[1] for row in found if row[5] is not None]
-        return [(*row, b.half_up(sum(weighted) / sum(row[1] for row in found), 2) if weighted else None) for row in found]
+        return [
+            (*row, b.half_up(sum(weighted) / sum(row[1] for row in found), 2) if weighted else None) for row in found
+        ]
 
     @cached_property
     def kpi_dedupe_impact(self):
@@ -166,7 +193,13 @@ class Model(QualityModel):
         families = b.groups(self._profiled(self.prepare_bridge), "family")
         awards = {family: b.distinct(rows, "year", "category") for family, rows in families.items()}
         return [
-            (family, count, sizes[family], b.report_pct(count, sum(awards.values())), b.report_pct(count, sizes[family]))
+            (
+                family,
+                count,
+                sizes[family],
+                b.report_pct(count, sum(awards.values())),
+                b.report_pct(count, sizes[family]),
+            )
             for family, count in awards.items()
         ]
 
@@ -178,26 +211,38 @@ class Model(QualityModel):
     @cached_property
     def kpi_top_performers(self):
         won = b.groups([row for row in self.prepare_bridge if row["recognition_tier"] != "C"], "artist_key")
-        return [(key, self.shown_names[key], *career, len(self.performers[key]), rank) for key, career, rank in _ranked(won, 10)]
+        return [
+            (key, self.shown_names[key], *career, len(self.performers[key]), rank)
+            for key, career, rank in _ranked(won, 10)
+        ]
 
     @cached_property
     def kpi_top_artists_by_tier(self):
         return [
             (key, tier, self.shown_names[key], *career, len(self.performers[key]), rank)
-            for (key, tier), career, rank in _ranked(b.groups(self.prepare_bridge, "artist_key", "recognition_tier"), 20)
+            for (key, tier), career, rank in _ranked(
+                b.groups(self.prepare_bridge, "artist_key", "recognition_tier"), 20
+            )
         ]
 
     @cached_property
     def top_awarded_missing_artists(self):
         credits = b.groups([row for row in self.match_awards if row["match_method"] == "none"], "artist_key")
-        missing = {key: rows for key, rows in credits.items() if key and not b.blocked(key) and key not in self.performers}
+        missing = {
+            key: rows for key, rows in credits.items() if key and not b.blocked(key) and key not in self.performers
+        }
         return [(key, *career, rank) for key, career, rank in _ranked(missing, 20)]
 
     @cached_property
     def awards_breakdown(self):
         unknown = (None, "Other / Unclassified")
         cells = Counter(
-            (row["decade"], row["category_family"], self.profiles.get(row["artist_key"], unknown)[1], row["match_method"])
+            (
+                row["decade"],
+                row["category_family"],
+                self.profiles.get(row["artist_key"], unknown)[1],
+                row["match_method"],
+            )
             for row in self.prepare_awards
         )
         return [(*cell, count) for cell, count in cells.items()]
@@ -231,7 +276,9 @@ class Model(QualityModel):
         bridge, tracks = self.prepare_bridge, self.prepare_tracks
         recognized = b.distinct([row for row in tracks if row["is_recognized"]], "artist_key")
         funnels = {
-            "awards": [len(self.awards), b.distinct(bridge, "source_row_number"), len(bridge), b.distinct(bridge, "artist_key")],
+            "awards": [
+                len(self.awards), b.distinct(bridge, "source_row_number"), len(bridge), b.distinct(bridge, "artist_key")
+            ],
             "tracks": [len(tracks), len(self.primaries), len(self.performers), recognized],
         }
         return [
@@ -255,7 +302,12 @@ class Model(QualityModel):
             ("validate_awards", ["read_awards"], blocked[1], len(self.awards)),
             ("transform", ["validate_catalogue", "validate_awards"], False, len(self.prepare_tracks)),
             ("validate_prepared", ["transform"], any(blocked[2:]), len(self.prepare_tracks)),
-            ("load", ["validate_prepared"], not self.load_star_schema[0][-1], sum(row[3] for row in self.load_star_schema[:7])),
+            (
+                "load",
+                ["validate_prepared"],
+                not self.load_star_schema[0][-1],
+                sum(row[3] for row in self.load_star_schema[:7]),
+            ),
             ("kpis", ["load"], False, sum(size for _, size in self.export_kpis)),
         ]
         states = {}
@@ -267,12 +319,25 @@ class Model(QualityModel):
     @cached_property
     def profile_sources(self):
         found = []
-        for source, rows, schema in (("track_listings", self.listings, LISTINGS), ("award_records", self.awards, AWARDS)):
+        for source, rows, schema in (
+            ("track_listings", self.listings, LISTINGS), ("award_records", self.awards, AWARDS)
+        ):
             for field in schema:
                 values = b.column(rows, field.name)
                 nulls, blanks = len(rows) - len(values), sum(isinstance(v, str) and b.blank(v) for v in values)
                 shares = [b.metric_pct(count, len(rows)) for count in (nulls, nulls + blanks)]
-                found.append((source, field.name, field.dataType.simpleString(), len(values), nulls, blanks, len(set(values)), *shares))
+                found.append(
+                    (
+                        source,
+                        field.name,
+                        field.dataType.simpleString(),
+                        len(values),
+                        nulls,
+                        blanks,
+                        len(set(values)),
+                        *shares,
+                    )
+                )
         return found
 
     @cached_property
@@ -281,13 +346,17 @@ class Model(QualityModel):
         found = []
         for year in range(min(years, default=1), max(years, default=0) + 1):
             rows = years.get(year, [])
-            readable = [sum(b.instant(row[name]) is not None for row in rows) for name in ("published_at", "updated_at")]
+            readable = [
+                sum(b.instant(row[name]) is not None for row in rows) for name in ("published_at", "updated_at")
+            ]
             found.append((year, len(rows), not rows, *readable))
         return found
 
     @cached_property
     def profile_source_overlap(self):
-        listed = {b.artist_key(name) for text in b.column(self.listings, "artists") for name in text.split(";")} - {None}
+        listed = {
+            b.artist_key(name) for text in b.column(self.listings, "artists") for name in text.split(";")
+        } - {None}
         credits = [b.artist_key(row["artist"]) for row in self.awards if row["artist"]]
         credited, matched, size = set(credits) - {None}, sum(key in listed for key in credits), len(self.awards)
         rows = (size, size - len(credits), matched, len(credits) - matched)

@@ -37,7 +37,8 @@ _ROW_IDS = ("source_row_index", "source_row_number", "line_id", "sheet_row", "at
 
 DICTIONARIES = {
     "genre_families": [
-        {"genre": genre, "family": family} for genre, family in (("riff", "Guitar"), ("fuzz", "Guitar"), ("horn", "Brass"))
+        {"genre": genre, "family": family}
+        for genre, family in (("riff", "Guitar"), ("fuzz", "Guitar"), ("horn", "Brass"))
     ],
     "category_rules": [
         {"rule_no": 1, "pass_no": 2, "family": "Chart", "pattern": r"song|record|album|artist|shuffle\s*&\s*stomp"},
@@ -49,7 +50,9 @@ DICTIONARIES = {
 
 
 def listing(track_id, artists, **changes):
-    features = dict.fromkeys("danceability energy valence acousticness speechiness liveness instrumentalness".split(), 0.5)
+    features = dict.fromkeys(
+        "danceability energy valence acousticness speechiness liveness instrumentalness".split(), 0.5
+    )
     texts = {"album_name": "Album", "track_name": f"Song {track_id}", "track_genre": "riff"}
     numbers = {"popularity": 40, "duration_ms": 180_000, "loudness": -6.0, "tempo": 120.0, "key": 1, "mode": 1}
     row = {"track_id": track_id, "artists": artists, "explicit": False, "time_signature": 4}

@@ -14,16 +14,19 @@ from tests.tables import SCHEMAS
 JOBS, STATEMENTS = jobs(), sql.statements()
 EXACT_JOBS = [name for name in JOBS if hasattr(Model, name) or name in STATEMENTS]
 
-# Their results are open to chance or design; other test modules check what they promise.
+# Their results are open to chance, design or wording; other test modules check what they promise.
 OPEN_JOBS = {
     "approx_cohort_quartiles",
     "approx_source_profile",
     "bootstrap_median_gap",
+    "check_award_files",
     "learn_genre_family",
     "learn_match_verdict",
     "learn_recognition_effect",
+    "list_unreadable_records",
     "refresh_dashboard_charts",
     "sample_match_audit",
+    "warehouse_inventory",
 }
 
 
