@@ -182,7 +182,7 @@ def refresh(star: Star, log: DataFrame, filters: Mapping[str, Any] | None = None
     selected = {**DEFAULT_FILTERS, **(filters or {})}
     if unknown := set(selected).difference(*(dashboard.filter_columns for dashboard in DASHBOARDS.values())):
         raise ValueError(f"no dashboard filters on {', '.join(sorted(unknown))}")
-    mart = StarMart(star)
+    mart = StarMart(star).for_many_readers()
     builders = {
         **DATASETS,
         "inventory": lambda _: inventory({**star.tables(), LOG_TABLE: log}),

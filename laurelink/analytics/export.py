@@ -39,7 +39,7 @@ def export_kpis(star: Star, store: TableStore) -> dict[str, int]:
 
     ``summary.json`` beside them lists the location, row count and first rows of every export.
     """
-    mart, change = StarMart(star), store.begin()
+    mart, change = StarMart(star).for_many_readers(), store.begin()
 
     def export(name: str) -> dict[str, Any]:
         written = change.replace(name, KPIS[name](mart), "csv")

@@ -14,6 +14,7 @@ from laurelink.integration.awards import with_recognition
 from laurelink.integration.prepared import Integration
 from laurelink.integration.tracks import catalogue_artists, primary_songs
 from laurelink.operators.lookup import lookup
+from laurelink.sources.scratch import stage
 from laurelink.warehouse.star import Star
 
 
@@ -62,11 +63,11 @@ class SourceMart:
 
     @cached_property
     def tracks(self) -> DataFrame:
-        return with_artist_id(with_recognition(self._integration.songs, self._integration.award_artists))
+        return with_artist_id(with_recognition(self._integration.performers, self._integration.award_artists))
 
     @cached_property
     def artists(self) -> DataFrame:
-        return with_artist_id(catalogue_artists(self._integration.songs))
+        return with_artist_id(catalogue_artists(self._integration.performers))
 
     @cached_property
     def genre_profiles(self) -> DataFrame:
@@ -83,10 +84,17 @@ class StarMart:
     def __init__(self, star: Star):
         self._star = star
 
+    def for_many_readers(self) -> "StarMart":
+        """Resolve the joins of the award tables once, instead of in every KPI."""
+        self.awards = stage(self.awards)
+        self.award_artists = stage(self.award_artists)
+        return self
+
     @cached_property
     def awards(self) -> DataFrame:
+        facts = self._star.fact_award.drop("award_bk", "title", "nominee", "artist_credit", "workers", "batch_id")
         dimensions = {"year_sk": self._star.dim_year, "category_sk": self._star.dim_award_category}
-        return lookup(self._star.fact_award, dimensions, ["award_sk"]).withColumnRenamed("artist_sk", "artist_id")
+        return lookup(facts, dimensions, ["award_sk"]).withColumnRenamed("artist_sk", "artist_id")
 
     @cached_property
     def award_artists(self) -> DataFrame:

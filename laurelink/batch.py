@@ -26,7 +26,7 @@ from laurelink.sources.scratch import scratch_scope
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import Sources
 from laurelink.warehouse.load import Warehouse
-from laurelink.warehouse.star import DEFAULT_BATCH_ID, STAR_TABLES, build_star
+from laurelink.warehouse.star import DEFAULT_BATCH_ID, STAR_TABLES, StarBuilder
 
 logger = logging.getLogger(__name__)
 
@@ -134,7 +134,7 @@ class Batch:
 
     def _load(self) -> int:
         result, batch_id = self._transformed, self._options.batch_id
-        load = self._warehouse.load(build_star(result.prepared, batch_id), batch_id, result.report)
+        load = self._warehouse.load(StarBuilder(result.prepared, batch_id).star(), batch_id, result.report)
         return sum(load.rows_after[name] for name in STAR_TABLES)
 
     def _export(self) -> int:

@@ -41,12 +41,19 @@ def with_decade(awards: DataFrame) -> DataFrame:
     return awards.withColumn("decade", decade(F.col("year")))
 
 
-def with_award_details(matches: DataFrame, awards: DataFrame) -> DataFrame:
-    """Put each award's own columns, and the flags that follow from them, beside its match."""
+def linked(matches: DataFrame, awards: DataFrame, rules: CategoryRules) -> DataFrame:
+    """Put each award's own columns and category family beside its match, and grade the recognition it gives."""
     details = awards.select(AWARD_ID, "year", "title", "category", "nominee", "artist", "workers", "winner")
-    return with_decade(matches.join(details, AWARD_ID, "left")).withColumns(
+    tier = (
+        F.when(F.col("match_method") == "none", "none")
+        .when(categories.is_craft_category(F.col("category"), F.col("category_family")), "C")
+        .when(F.col("artist_source") == "workers", "B")
+        .otherwise("A")
+    )
+    return rules.classify(with_decade(matches.join(details, AWARD_ID, "left"))).withColumns(
         {
             "award_bk": award_business_key(),
+            "recognition_tier": tier,
             "winner_flag": F.expr("if(winner, 1, 0)"),
             "is_matched": F.expr("if(match_method <> 'none', 1, 0)"),
             "is_matched_strict": F.expr("if(match_method = 'exact', 1, 0)"),
@@ -54,17 +61,6 @@ def with_award_details(matches: DataFrame, awards: DataFrame) -> DataFrame:
     )
 
 
-def with_recognition_tier(matched: DataFrame, rules: CategoryRules) -> DataFrame:
-    """Classify each award's category and grade how directly the award honours its artists."""
-    tier = (
-        F.when(F.col("is_matched") == 0, "none")
-        .when(categories.is_craft_category(F.col("category"), F.col("category_family")), "C")
-        .when(F.col("artist_source") == "workers", "B")
-        .otherwise("A")
-    )
-    return rules.classify(matched).withColumn("recognition_tier", tier)
-
-
 def award_artists(matched: DataFrame) -> DataFrame:
     """The bridge: one row per award and matched artist, with the award's columns."""
     members = matched.drop("artist_key").selectExpr("*", "posexplode(matched_keys) AS (offset, artist_key)")

@@ -51,23 +51,31 @@ def parse_credits(awards: DataFrame) -> DataFrame:
     )
 
 
-def resolve_credits(texts: DataFrame, index: DataFrame, *identity: str) -> DataFrame:
-    """Look up each ``credit`` as a whole and, only if that fails, piece by piece.
+def credit_attempts(texts: DataFrame, *identity: str) -> DataFrame:
+    """The ``match_key`` values to look up for each ``credit``: that of the whole at ``pos`` 0, then its pieces'.
 
-    The ``identity`` columns tell the rows apart and are returned with ``method``, ``artist_key``,
-    ``matched_keys`` and ``n_pieces``. An unmatched credit keeps its own key.
+    The ``identity`` columns tell the credits apart and are passed on.
     """
     credit = F.col("credit")
+    own_key, pieces = names.artist_key(credit).alias("own_key"), credits.split_credit(credit).alias("pieces")
     whole_then_pieces = F.concat(F.array(credit), F.array_remove("pieces", credit))
-    attempts = (
-        texts.select(
-            *identity, credit, names.artist_key(credit).alias("own_key"), credits.split_credit(credit).alias("pieces")
-        )
+    return (
+        texts.select("*", own_key, pieces)
         .select(*identity, "own_key", F.size("pieces").alias("n_pieces"), F.posexplode_outer(whole_then_pieces))
-        .select(*identity, "own_key", "n_pieces", "pos", names.match_key(F.col("col")).alias("match_key"))
+        .withColumn("match_key", names.match_key(F.col("col")))
+        .drop("col")
     )
+
+
+def resolve_credits(attempts: DataFrame, index: DataFrame) -> DataFrame:
+    """One row per credit with ``method``, ``artist_key``, ``matched_keys`` and ``n_pieces``.
+
+    A hit for the whole credit beats those for its pieces, so a group is not mistaken for its
+    members. An unmatched credit keeps its own key.
+    """
+    identity = attempts.drop("own_key", "n_pieces", "pos", "match_key").columns
     hits = (
-        lookup(attempts, {"match_key": index.select("match_key", "artist_key")}, spread_by=identity)
+        lookup(attempts, {"match_key": index.select("match_key", "artist_key")}, identity, costly_rows=True)
         .groupBy(*identity, "own_key", "n_pieces")
         .agg(F.expr("sort_array(collect_list(struct(pos, artist_key)) FILTER (WHERE artist_key IS NOT NULL)) AS hits"))
     )
@@ -104,11 +112,20 @@ def _chosen_credits(parsed: DataFrame) -> DataFrame:
     )
 
 
+def award_attempts(awards: DataFrame) -> DataFrame:
+    """The ``credit_attempts`` of every award: all of the matching that needs no catalogue."""
+    texts = use_all_cores(awards.select(AWARD_ID, "category", "nominee", "artist", "workers"), AWARD_ID)
+    return credit_attempts(_chosen_credits(parse_credits(texts)), AWARD_ID, "artist_source", "is_aggregate_credit")
+
+
 def match_awards(awards: DataFrame, index: DataFrame) -> DataFrame:
     """One row per award: the catalogue artists it names and how they were found."""
-    texts = use_all_cores(awards.select(AWARD_ID, "category", "nominee", "artist", "workers"), AWARD_ID)
-    chosen = _chosen_credits(parse_credits(texts))
-    return resolve_credits(chosen, index, AWARD_ID, "artist_source", "is_aggregate_credit").selectExpr(
+    return resolve_awards(award_attempts(awards), index)
+
+
+def resolve_awards(attempts: DataFrame, index: DataFrame) -> DataFrame:
+    """The second half of ``match_awards``, for ``award_attempts`` that were made ahead."""
+    return resolve_credits(attempts, index).selectExpr(
         AWARD_ID,
         "if(method = 'none' OR artist_source = 'credit', method, artist_source) AS match_method",
         "artist_source",

@@ -8,7 +8,7 @@ from laurelink.functions.numbers import metric_pct, total
 from laurelink.functions.text import has_text
 from laurelink.integration.awards import RECOGNITION_TIERS
 from laurelink.integration.matching import MATCH_METHODS
-from laurelink.integration.prepared import Prepared
+from laurelink.integration.prepared import Integration, Prepared
 from laurelink.integration.tracks import LISTING_GRAIN
 from laurelink.operators.groups import side_by_side
 from laurelink.sources.tables import missing_as_null
@@ -69,9 +69,9 @@ def match_distribution(awards: DataFrame) -> DataFrame:
     return counted.select("breakdown", "value", "award_rows", share.alias("share_pct"))
 
 
-def integration_metrics(prepared: Prepared) -> DataFrame:
+def integration_metrics(prepared: Integration | Prepared) -> DataFrame:
     """The one-row record that the metrics gate judges and the batch log keeps."""
-    tracks, awards = prepared.tracks, prepared.awards
+    tracks, awards = prepared.performers, prepared.linked_awards
     grains = tracks.groupBy(*LISTING_GRAIN, "artist_key").count()
     return side_by_side(
         grains.agg(total("count").alias("track_rows"), total(F.col("count") - 1).alias("duplicate_grain_rows")),
@@ -88,7 +88,7 @@ def integration_metrics(prepared: Prepared) -> DataFrame:
         prepared.bridge.selectExpr("count(DISTINCT artist_key) AS matched_artist_keys"),
         name_conflicts(tracks, awards).selectExpr("count(*) AS name_conflicts"),
         prepared.genre_profiles.agg(_share("genre_tie").alias("genre_tie_share_pct")),
-        song_confirmation(awards).selectExpr("confirmation_rate_pct AS song_confirmation_rate_pct"),
+        song_confirmation(prepared.awards).selectExpr("confirmation_rate_pct AS song_confirmation_rate_pct"),
     ).select(
         "track_rows",
         "duplicate_grain_rows",

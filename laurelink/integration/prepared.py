@@ -1,6 +1,6 @@
 """How the steps of the integration fit together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from laurelink.integration import awards, matching, tracks
 from laurelink.integration.near_names import with_fuzzy_matches
+from laurelink.session import concurrently
 from laurelink.sources.scratch import stage, stage_all
 from laurelink.sources.tables import AUDIO_FEATURES, Sources
 
@@ -50,63 +51,74 @@ AWARD_COLUMNS = (
 AWARD_TEXTS = ("title", "nominee", "artist", "workers")
 BRIDGE_COLUMNS = (matching.AWARD_ID, "artist_key", "artist_position", "award_bk", "match_method", "recognition_tier")
 
+# The listing columns, beyond identity and artists, that are needed to know ever more of the catalogue.
+FOR_ARTISTS = ()
+FOR_SONGS = ("track_name", "popularity")
+FOR_SOUND = (*FOR_SONGS, *AUDIO_FEATURES)
+FOR_PREPARED_TRACKS = (*FOR_SOUND, "duration_ms", "loudness", "tempo")
+
 
 def catalogue_index(listings: DataFrame) -> DataFrame:
     """The name index straight from raw listings, for jobs that need nothing else of the catalogue."""
     return matching.name_index(tracks.explode_performers(tracks.first_listings(listings)))
 
 
-def matched_awards(award_records: DataFrame, index: DataFrame, fuzzy: bool = False) -> DataFrame:
-    """Every award with its match."""
-    if fuzzy:
-        index = stage(index)
-        matches = with_fuzzy_matches(stage(matching.match_awards(award_records, index)), index)
-    else:
-        matches = matching.match_awards(award_records, index)
-    return awards.with_award_details(matches, award_records)
-
-
-def link_awards(sources: Sources, index: DataFrame | None = None, fuzzy: bool = False) -> DataFrame:
-    """Every award with its match, category family and recognition tier."""
-    matched = matched_awards(sources.awards, catalogue_index(sources.listings) if index is None else index, fuzzy)
-    return awards.with_recognition_tier(matched, awards.CategoryRules.from_table(sources.category_rules))
+def link_awards(sources: Sources) -> DataFrame:
+    """``Integration.linked_awards`` as one lazy plan, for jobs that read it a single time."""
+    matches = matching.match_awards(sources.awards, catalogue_index(sources.listings))
+    return awards.linked(matches, sources.awards, awards.CategoryRules.from_table(sources.category_rules))
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """The written result of the integration, from which gates, metrics and the warehouse read."""
+    """The written result of an ``Integration``, offering the same tables to gates, metrics and the warehouse."""
 
     tracks: DataFrame
     awards: DataFrame
     bridge: DataFrame
 
+    @property
+    def performers(self) -> DataFrame:
+        return self.tracks
+
+    @property
+    def linked_awards(self) -> DataFrame:
+        return self.awards
+
+    @cached_property
+    def award_artists(self) -> DataFrame:
+        return self.bridge.join(self.awards.select(matching.AWARD_ID, "year", "category"), matching.AWARD_ID)
+
     @cached_property
     def genre_profiles(self) -> DataFrame:
         return tracks.genre_profiles(self.tracks.where("is_primary_song = 1"))
 
 
 class Integration:
-    """The tables that follow from the sources, each built when it is first asked for.
+    """The tables that follow from the sources.
 
-    Text is parsed once: ``songs`` and ``linked_awards`` are staged, and all else derives from them.
+    Text is parsed once, into two staged tables from which all others derive when asked for:
+    ``performers`` has one row per kept listing and performer, and ``linked_awards`` has every
+    award with its match, category family and recognition tier. Only ``listing_columns`` of the
+    catalogue are read and carried along.
     """
 
-    def __init__(self, sources: Sources, fuzzy: bool = False):
-        self.sources = sources
-        self.fuzzy = fuzzy
-
-    @cached_property
-    def songs(self) -> DataFrame:
-        """One row per kept listing and performer, with keys, measures and quality flags."""
-        measures = ("popularity", *AUDIO_FEATURES)
-        flag_inputs = ("duration_ms", "loudness", "tempo")
-        listings = tracks.first_listings(self.sources.listings, "track_name", *measures, *flag_inputs)
-        flagged = tracks.with_genre_family(tracks.with_quality_flags(listings), self.sources.genre_families)
-        return stage(tracks.explode_songs(flagged.drop("copies", *flag_inputs)))
-
-    @cached_property
-    def linked_awards(self) -> DataFrame:
-        return stage(link_awards(self.sources, matching.name_index(self.songs), self.fuzzy))
+    def __init__(self, sources: Sources, listing_columns: Sequence[str] = FOR_PREPARED_TRACKS, fuzzy: bool = False):
+        self.performers, attempts, rules = concurrently(
+            sources.listings.sparkSession,
+            {
+                "performers": lambda: stage(_performers(sources, listing_columns)),
+                "attempts": lambda: stage(matching.award_attempts(sources.awards)),
+                "rules": lambda: awards.CategoryRules.from_table(sources.category_rules),
+            },
+        ).values()
+        index = matching.name_index(self.performers)
+        if fuzzy:
+            index = stage(index)
+            matches = with_fuzzy_matches(stage(matching.resolve_awards(attempts, index)), index)
+        else:
+            matches = matching.resolve_awards(attempts, index)
+        self.linked_awards = stage(awards.linked(matches, sources.awards, rules))
 
     @cached_property
     def award_artists(self) -> DataFrame:
@@ -114,17 +126,18 @@ class Integration:
 
     @cached_property
     def genre_profiles(self) -> DataFrame:
-        return tracks.genre_profiles(tracks.primary_songs(self.songs, "track_genre", "genre_family", "popularity"))
+        return tracks.genre_profiles(tracks.primary_songs(self.performers, "track_genre", "genre_family", "popularity"))
 
     @cached_property
     def tracks(self) -> DataFrame:
-        recognized = awards.with_recognition(self.songs, self.award_artists)
-        primaries = tracks.primary_songs(self.songs, *tracks.PERFORMER_ID)
-        return tracks.with_primary_flag(recognized, primaries).select(*TRACK_COLUMNS)
+        recognized = awards.with_recognition(self.performers, self.award_artists)
+        flagged = tracks.with_primary_flag(recognized, tracks.primary_songs(self.performers, *tracks.PERFORMER_ID))
+        return flagged.selectExpr(*[name for name in TRACK_COLUMNS if name in flagged.columns])
 
     @cached_property
     def awards(self) -> DataFrame:
-        return awards.with_catalogue_evidence(self.linked_awards, self.songs).select(*AWARD_COLUMNS, *AWARD_TEXTS)
+        confirmed = awards.with_catalogue_evidence(self.linked_awards, self.performers)
+        return confirmed.selectExpr(*AWARD_COLUMNS, *AWARD_TEXTS)
 
     @cached_property
     def bridge(self) -> DataFrame:
@@ -133,3 +146,11 @@ class Integration:
     def prepare(self, write: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] = stage_all) -> Prepared:
         """Write the three prepared tables, by default to scratch."""
         return Prepared(**write({"tracks": self.tracks, "awards": self.awards, "bridge": self.bridge}))
+
+
+def _performers(sources: Sources, listing_columns: Sequence[str]) -> DataFrame:
+    listings = tracks.first_listings(sources.listings, *listing_columns)
+    flagged = tracks.with_genre_family(tracks.with_quality_flags(listings), sources.genre_families)
+    explode = tracks.explode_songs if "track_name" in listing_columns else tracks.explode_performers
+    performers = explode(flagged)
+    return performers.selectExpr(*[name for name in performers.columns if name in (*TRACK_COLUMNS, "title_key")])

@@ -20,11 +20,12 @@ SONG_GRAIN = ("song_key", "artist_key")
 
 MAX_PLAUSIBLE_DURATION_MS = 600_000
 
+# Each flag's measure, and when it is raised.
 QUALITY_FLAGS = {
-    "is_zero_popularity": "popularity = 0",
-    "is_outlier_duration": f"duration_ms = 0 OR duration_ms > {MAX_PLAUSIBLE_DURATION_MS}",
-    "is_outlier_loudness": "loudness > 0 AND NOT isnan(loudness)",
-    "is_outlier_tempo": "tempo <= 0",
+    "is_zero_popularity": ("popularity", "popularity = 0"),
+    "is_outlier_duration": ("duration_ms", f"duration_ms = 0 OR duration_ms > {MAX_PLAUSIBLE_DURATION_MS}"),
+    "is_outlier_loudness": ("loudness", "loudness > 0 AND NOT isnan(loudness)"),
+    "is_outlier_tempo": ("tempo", "tempo <= 0"),
 }
 
 
@@ -47,7 +48,10 @@ def with_genre_family(listings: DataFrame, genre_families: DataFrame, default: s
 
 
 def with_quality_flags(listings: DataFrame) -> DataFrame:
-    return listings.withColumns({name: F.expr(f"if({rule}, 1, 0)") for name, rule in QUALITY_FLAGS.items()})
+    """Add the flags of those measures that the listings hold; a missing value raises none."""
+    held = listings.columns
+    flags = [f"if({rule}, 1, 0) AS {name}" for name, (measure, rule) in QUALITY_FLAGS.items() if measure in held]
+    return listings.selectExpr("*", *flags)
 
 
 def explode_performers(listings: DataFrame) -> DataFrame:

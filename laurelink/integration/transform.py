@@ -44,7 +44,7 @@ def transform(sources: Sources, store: TableStore, fuzzy: bool = False) -> Trans
     """
     spark = store.root.spark
     change = store.begin()
-    prepared = Integration(sources, fuzzy).prepare(change.replace_all)
+    prepared = Integration(sources, fuzzy=fuzzy).prepare(change.replace_all)
 
     balance = metrics.row_balance(sources.listings, sources.awards, prepared)
     by_decade = prepared.awards.groupBy("decade").agg(

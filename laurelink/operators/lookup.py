@@ -12,19 +12,28 @@ from laurelink.sources.scratch import stage
 HOT_SHARE = 0.005
 
 
-def lookup(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], spread_by: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    tables: Mapping[str | tuple[str, ...], DataFrame],
+    spread_by: Sequence[str],
+    costly_rows: bool = False,
+) -> DataFrame:
     """Left-join tables that have at most one row per key, given as ``{key columns: table}``.
 
     A table within the session's broadcast threshold is broadcast. A larger one is joined by
     shuffle, with the rows of frequent keys, null included, spread over all partitions by
-    ``spread_by``: columns that vary within a key, such as a row id.
+    ``spread_by``: columns that vary within a key, such as a row id. Finding those keys takes a
+    pass over the rows, before which ``costly_rows`` are staged.
     """
-    joined = rows
+    joins = []
     for key, table in tables.items():
         keys = [key] if isinstance(key, str) else list(key)
-        if not fits_broadcast(table) and not is_stored(table):
-            # The estimate for a derived table is pessimistic; a written one has a true size.
-            table = stage(table)
+        joins.append((keys, table if fits_broadcast(table) else _smallest_form(table, rows.select(keys).distinct())))
+    if costly_rows and not is_stored(rows) and not all(fits_broadcast(table) for _, table in joins):
+        rows = stage(rows)
+
+    joined = rows
+    for keys, table in joins:
         if fits_broadcast(table):
             joined = joined.join(table, keys, "left")
         else:
@@ -32,6 +41,13 @@ def lookup(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], s
     return joined
 
 
+def _smallest_form(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """A table that looks too large, cut down to the wanted keys if those are few, and with its true size known."""
+    if fits_broadcast(wanted_keys):
+        table = table.join(wanted_keys, wanted_keys.columns, "left_semi")
+    return table if is_stored(table) else stage(table)
+
+
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the frequent keys, found in one pass without a shuffle. Salting a rare key does no harm."""
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])

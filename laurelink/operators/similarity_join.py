@@ -22,7 +22,7 @@ from laurelink.functions.evaluation import pinned
 from laurelink.functions.similarity import similarity
 from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
-from laurelink.operators.sizing import shuffle_partitions
+from laurelink.operators.sizing import use_all_cores
 from laurelink.sources.scratch import stage
 
 MIN_THRESHOLD = 80
@@ -45,26 +45,21 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: int, block_side:
     sides = union_all(
         [left.select("text", F.lit(True).alias("is_left")), right.select("text", F.lit(False).alias("is_left"))]
     )
-    texts = _spread(sides).groupBy("text").agg(F.max("is_left").alias("is_left"), (~F.min("is_left")).alias("is_right"))
+    texts = sides.groupBy("text").agg(F.max("is_left").alias("is_left"), (~F.min("is_left")).alias("is_right"))
     return _verified(candidate_pairs(texts, threshold, block_side), threshold)
 
 
 def similar_pairs_within(texts: DataFrame, threshold: int, block_side: int = BLOCK_SIDE) -> DataFrame:
     """Like ``similar_pairs`` for one set of texts; ``left_text`` is the lesser of each pair."""
-    both_sides = _spread(texts.select("text")).distinct().selectExpr("text", "true AS is_left", "true AS is_right")
+    both_sides = texts.select("text").distinct().selectExpr("text", "true AS is_left", "true AS is_right")
     return _verified(candidate_pairs(both_sides, threshold, block_side).where("left_text < right_text"), threshold)
 
 
-def _spread(texts: DataFrame) -> DataFrame:
-    # A text grows into dozens of rows, so its partitions must not be merged for being small.
-    return texts.distinct().repartition(shuffle_partitions(texts.sparkSession), "text")
-
-
 def candidate_pairs(texts: DataFrame, threshold: int, block_side: int) -> DataFrame:
     """Pairs of a ``text`` marked ``is_left`` and one marked ``is_right``, with every similar pair among them."""
     if not MIN_THRESHOLD <= threshold <= 100:
         raise ValueError(f"the threshold must lie between {MIN_THRESHOLD} and 100, not {threshold}")
-    texts = texts.withColumn("bucket", F.lit(0))
+    texts = use_all_cores(texts, "text").withColumn("bucket", F.lit(0))
     entries = union_all([_mask_buckets(texts, threshold, seed=0), _chunk_buckets(texts, threshold)])
     pairs = []
     for split in range(1, MAX_SPLITS + 1):

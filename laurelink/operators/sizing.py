@@ -30,9 +30,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def use_all_cores(source: DataFrame, row_id: str) -> DataFrame:
-    """Spread a source over all cores if it is too small to be read in that many splits.
+    """Spread a table over all cores if it is too small to come in that many partitions by itself.
 
-    Worth it ahead of text parsing, which costs far more per row than the shuffle does.
+    Worth it ahead of text processing, which costs far more per row than the shuffle does.
     """
     spark = source.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ With ``warehouse_dir`` a job reads the loaded star schema. Without it, it derive
 sources just what its question needs.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +13,18 @@ from laurelink.analytics import collaborations, coverage, dashboards, export, po
 from laurelink.analytics.charts import ChartRequest
 from laurelink.analytics.mart import Mart, SourceMart, StarMart, with_artist_id
 from laurelink.integration.awards import CategoryRules, with_decade
-from laurelink.integration.prepared import Integration, link_awards
-from laurelink.plans.warehouse import star_tables, stored_tables
+from laurelink.integration.prepared import FOR_ARTISTS, FOR_SONGS, FOR_SOUND, Integration, link_awards
+from laurelink.plans.warehouse import loaded_star, stored_tables
 from laurelink.session import literal_table
 from laurelink.sources.scratch import output_folder
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import Sources, read_table
 
 
-def _mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Mart:
+def _mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, columns: Sequence[str] = FOR_SONGS) -> Mart:
     if warehouse_dir:
-        return StarMart(star_tables(spark, data_dir, warehouse_dir))
-    return SourceMart(Integration(Sources.read(spark, data_dir)))
+        return StarMart(loaded_star(spark, warehouse_dir))
+    return SourceMart(Integration(Sources.read(spark, data_dir), columns))
 
 
 def _awards(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
@@ -69,7 +69,7 @@ def kpi_awards_by_family_decade(spark: SparkSession, data_dir: str, warehouse_di
 
 def kpi_popularity_by_recognition(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare the popularity and sound of songs by recognized artists and by all others."""
-    return popularity.by_recognition(_mart(spark, data_dir, warehouse_dir))
+    return popularity.by_recognition(_mart(spark, data_dir, warehouse_dir, FOR_SOUND))
 
 
 def kpi_artist_popularity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -119,29 +119,29 @@ def kpi_genre_category_heatmap(spark: SparkSession, data_dir: str, warehouse_dir
 
 def kpi_decade_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Trace award volume, coverage and the sound of the awarded artists over the decades."""
-    return winners.decade_profile(_mart(spark, data_dir, warehouse_dir))
+    return winners.decade_profile(_mart(spark, data_dir, warehouse_dir, FOR_SOUND))
 
 
 def kpi_top_performers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the catalogue artists by their performing awards, keeping ties."""
-    return winners.top_performers(_mart(spark, data_dir, warehouse_dir))
+    return winners.top_performers(_mart(spark, data_dir, warehouse_dir, FOR_ARTISTS))
 
 
 def kpi_top_artists_by_tier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the artists by their awards in each tier, craft awards included."""
-    return winners.top_artists_by_tier(_mart(spark, data_dir, warehouse_dir))
+    return winners.top_artists_by_tier(_mart(spark, data_dir, warehouse_dir, FOR_ARTISTS))
 
 
 def top_awarded_missing_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose gaps in the catalogue: the most awarded credits that match none of its artists."""
-    built = Integration(Sources.read(spark, data_dir))
-    return winners.top_missing_artists(built.linked_awards, built.songs)
+    built = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
+    return winners.top_missing_artists(built.linked_awards, built.performers)
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the collaborations that separate each artist from a recognized one."""
-    built = Integration(Sources.read(spark, data_dir))
-    return collaborations.collaboration_distance(built.songs, built.award_artists)
+    built = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
+    return collaborations.collaboration_distance(built.performers, built.award_artists)
 
 
 def awards_breakdown(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -171,7 +171,7 @@ def dashboard_chart_query(
     chart = request if isinstance(request, ChartRequest) else ChartRequest(**request)
     if chart.dataset not in dashboards.DATASETS:
         raise ValueError(f"unknown dataset {chart.dataset}; choose from {', '.join(sorted(dashboards.DATASETS))}")
-    dataset = dashboards.DATASETS[chart.dataset](_mart(spark, data_dir, warehouse_dir))
+    dataset = dashboards.DATASETS[chart.dataset](_mart(spark, data_dir, warehouse_dir, FOR_SOUND))
     return chart.answer(dashboards.with_filter_aliases(dataset))
 
 

@@ -10,6 +10,8 @@ from laurelink.integration.matching import AWARD_ID
 from laurelink.integration.prepared import (
     AWARD_COLUMNS,
     BRIDGE_COLUMNS,
+    FOR_ARTISTS,
+    FOR_SONGS,
     Integration,
     catalogue_index,
     link_awards,
@@ -53,9 +55,8 @@ def resolve_credit_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every distinct credit, contributor and nominee text to catalogue artists."""
     parsed = matching.parse_credits(use_all_cores(_awards(spark, data_dir), AWARD_ID))
     texts = parsed.select(F.explode(F.array("artist", "nominee", "worker_credit")).alias("credit"))
-    return matching.resolve_credits(
-        texts.where(has_text(F.col("credit"))).distinct(), _index(spark, data_dir), "credit"
-    )
+    attempts = matching.credit_attempts(texts.where(has_text(F.col("credit"))).distinct(), "credit")
+    return matching.resolve_credits(attempts, _index(spark, data_dir))
 
 
 def match_awards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def propose_match_candidates(
 
 def prepare_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the prepared award table: every award with its match, family, tier and song confirmation."""
-    return Integration(Sources.read(spark, data_dir)).awards.select(*AWARD_COLUMNS)
+    return Integration(Sources.read(spark, data_dir), FOR_SONGS).awards.select(*AWARD_COLUMNS)
 
 
 def prepare_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,8 @@ def prepare_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the artist keys under which differently written names were merged."""
-    integration = Integration(Sources.read(spark, data_dir))
-    return metrics.name_conflicts(integration.songs, integration.linked_awards)
+    integration = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
+    return metrics.name_conflicts(integration.performers, integration.linked_awards)
 
 
 def match_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +102,12 @@ def match_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bound match precision from below by the song awards whose title the artist really recorded."""
-    return metrics.song_confirmation(Integration(Sources.read(spark, data_dir)).awards)
+    return metrics.song_confirmation(Integration(Sources.read(spark, data_dir), FOR_SONGS).awards)
 
 
 def integration_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the integrity and coverage of the integration in one row."""
-    return metrics.integration_metrics(Integration(Sources.read(spark, data_dir)).prepare())
+    return metrics.integration_metrics(Integration(Sources.read(spark, data_dir), FOR_SONGS))
 
 
 def transform_and_integrate(

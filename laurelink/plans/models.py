@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelink.analytics.mart import SourceMart
-from laurelink.integration.prepared import Integration
+from laurelink.integration.prepared import FOR_SOUND, Integration
 from laurelink.integration.tracks import LISTING_ID, with_genre_family
 from laurelink.learning.genre_family import FamilyModel
 from laurelink.learning.match_verdict import score_matches
@@ -29,4 +29,4 @@ def learn_genre_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_recognition_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the popularity gap of recognized artists with genre family and sound held constant."""
-    return recognition_effect(SourceMart(Integration(Sources.read(spark, data_dir))))
+    return recognition_effect(SourceMart(Integration(Sources.read(spark, data_dir), FOR_SOUND)))

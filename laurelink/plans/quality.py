@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from laurelink.integration import metrics
 from laurelink.integration.awards import award_artists
 from laurelink.integration.matching import match_awards
-from laurelink.integration.prepared import BRIDGE_COLUMNS, Integration, catalogue_index, link_awards
+from laurelink.integration.prepared import (
+    BRIDGE_COLUMNS,
+    FOR_ARTISTS,
+    FOR_SONGS,
+    FOR_SOUND,
+    Integration,
+    catalogue_index,
+    link_awards,
+)
 from laurelink.integration.tracks import LISTING_ID, catalogue_artists
 from laurelink.quality import audit, gates, regression, rules
 from laurelink.quality.checks import unexpected_rows
@@ -42,7 +50,9 @@ def gate_raw_awards(spark: SparkSession, data_dir: str, output_dir: str | None =
 def gate_prepared_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate the checks on the prepared tracks."""
     sources = Sources.read(spark, data_dir)
-    return _results(gates.prepared_tracks(stage(Integration(sources).tracks), sources.genre_families), output_dir)
+    return _results(
+        gates.prepared_tracks(stage(Integration(sources, FOR_SOUND).tracks), sources.genre_families), output_dir
+    )
 
 
 def gate_prepared_awards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +71,7 @@ def gate_integration_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, track_rows: rules.RowBand = rules.ANY_ROWS
 ) -> DataFrame:
     """Hold the integration metrics against their thresholds."""
-    measured = metrics.integration_metrics(Integration(Sources.read(spark, data_dir)).prepare())
+    measured = metrics.integration_metrics(Integration(Sources.read(spark, data_dir), FOR_SONGS))
     observed = measured.first()
     gate = gates.integration_metrics(literal_table(spark, [observed], measured.schema), track_rows)
     verdict = gate.run(output_folder(spark, output_dir) / "evidence")
@@ -86,7 +96,7 @@ def gate_verdicts(
     sources = Sources.read(spark, data_dir)
     available = [gates.raw_catalogue(sources.listings), gates.raw_awards(sources.awards)]
     if set(stages) - {gate.stage for gate in available}:
-        prepared = Integration(sources).prepare()
+        prepared = Integration(sources, FOR_SOUND).prepare()
         available += gates.prepared_gates(sources, prepared, stage(metrics.integration_metrics(prepared)), track_rows)
     chosen = [gate for gate in available if gate.stage in stages]
     verdicts = gates.run_all(chosen, output_folder(spark, output_dir) / "evidence")
@@ -124,9 +134,9 @@ def sample_match_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 40, seed: int = 42
 ) -> DataFrame:
     """Draw a reproducible sample of matches per method and write it as a sheet to be judged by hand."""
-    integration = Integration(Sources.read(spark, data_dir))
+    integration = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
     sample = stage(audit.sample_matches(integration.award_artists, size, seed))
-    sampled_songs = integration.songs.join(sample, "artist_key", "left_semi")
+    sampled_songs = integration.performers.join(sample, "artist_key", "left_semi")
     matched_names = catalogue_artists(sampled_songs).selectExpr("artist_key", "display_name AS matched_artist")
     sheet = sample.join(matched_names, "artist_key").select(*sample.columns[:-1], "matched_artist", "label")
     one_file = sheet.repartition(1).sortWithinPartitions("match_method", "sample_no")

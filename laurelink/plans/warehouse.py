@@ -1,6 +1,6 @@
 """Jobs that build, load and audit the star schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from laurelink.errors import ConstraintError, ReconciliationError
 from laurelink.integration import tracks
 from laurelink.integration.awards import CategoryRules, with_decade
 from laurelink.integration.metrics import integration_metrics
-from laurelink.integration.prepared import Integration
+from laurelink.integration.prepared import FOR_ARTISTS, FOR_SONGS, FOR_SOUND, Integration
 from laurelink.operators.groups import union_all
 from laurelink.session import concurrently, literal_table
 from laurelink.sources.files import Folder, file_report
@@ -18,26 +18,23 @@ from laurelink.sources.store import TableStore
 from laurelink.sources.tables import Sources, read_table
 from laurelink.warehouse import batch_log, constraints, star, views
 from laurelink.warehouse.load import LOG_TABLE, TABLES, Warehouse, inventory
-from laurelink.warehouse.star import DEFAULT_BATCH_ID, Star
+from laurelink.warehouse.star import DEFAULT_BATCH_ID, Star, StarBuilder
 
 
-def _integration(spark: SparkSession, data_dir: str) -> Integration:
-    return Integration(Sources.read(spark, data_dir))
+def _integration(spark: SparkSession, data_dir: str, listing_columns: Sequence[str] = FOR_SOUND) -> Integration:
+    return Integration(Sources.read(spark, data_dir), listing_columns)
 
 
-def star_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Star:
-    """The star tables of a loaded warehouse or, without one, built from the sources."""
-    if warehouse_dir:
-        return Warehouse(Folder(spark, warehouse_dir)).star()
-    return star.build_star(_integration(spark, data_dir).prepare())
+def loaded_star(spark: SparkSession, warehouse_dir: str) -> Star:
+    return Warehouse(Folder(spark, warehouse_dir)).star()
 
 
 def stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> tuple[Star, DataFrame]:
-    """Star tables that are cheap to read repeatedly, and the batch log that goes with them."""
+    """The star tables and log of a loaded warehouse or, without one, a scratch star built from the sources."""
     if warehouse_dir:
         tables = Warehouse(Folder(spark, warehouse_dir)).tables()
         return Star(**{name: tables[name] for name in star.STAR_TABLES}), tables[LOG_TABLE]
-    return star_tables(spark, data_dir).staged(), read_table(spark, data_dir, "batch_log")
+    return StarBuilder(_integration(spark, data_dir)).star().staged(), read_table(spark, data_dir, "batch_log")
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, output: Folder) -> Warehouse:
@@ -47,9 +44,7 @@ def open_warehouse(spark: SparkSession, data_dir: str, output: Folder) -> Wareho
 
 def dim_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the artist dimension from both sources, with gap-free keys, counts and genre profile."""
-    built = _integration(spark, data_dir)
-    keys = star.artist_keys(built.songs, built.linked_awards)
-    return star.dim_artist(keys, built.songs, built.linked_awards, built.award_artists, built.genre_profiles)
+    return StarBuilder(_integration(spark, data_dir, FOR_SONGS)).dim_artist
 
 
 def small_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,47 +80,45 @@ def fact_track_artist(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
 ) -> DataFrame:
     """Build the track fact with its artist and genre keys, and report keys that cannot be resolved."""
-    built = _integration(spark, data_dir)
-    songs, awards = built.songs, built.linked_awards
-    keys = concurrently(
-        spark, {"artist_key": lambda: star.artist_keys(songs, awards), "track_genre": lambda: star.dim_genre(songs)}
-    )
-    file_report(star.unresolved_keys(songs, keys), output_folder(spark, output_dir), "unresolved_track_keys")
-    return star.fact_track_artist(built.tracks, keys["artist_key"], keys["track_genre"], batch_id)
+    integration = _integration(spark, data_dir)
+    builder = StarBuilder(integration, batch_id)
+    unresolved = builder.unresolved_keys(integration.performers, "artist_key", "track_genre")
+    file_report(unresolved, output_folder(spark, output_dir), "unresolved_track_keys")
+    return builder.fact_track_artist
 
 
 def fact_award(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
 ) -> DataFrame:
     """Build the award fact with its year, category and artist keys, and report keys that cannot be resolved."""
-    built = _integration(spark, data_dir)
-    songs, awards = built.songs, built.linked_awards
-    keys = concurrently(
-        spark,
-        {"artist_key": lambda: star.artist_keys(songs, awards), "category": lambda: star.dim_award_category(awards)},
-    )
-    file_report(star.unresolved_keys(awards, keys), output_folder(spark, output_dir), "unresolved_award_keys")
-    return star.fact_award(built.awards, keys["artist_key"], keys["category"], batch_id)
+    integration = _integration(spark, data_dir, FOR_SONGS)
+    builder = StarBuilder(integration, batch_id)
+    unresolved = builder.unresolved_keys(integration.linked_awards, "artist_key", "category")
+    file_report(unresolved, output_folder(spark, output_dir), "unresolved_award_keys")
+    return builder.fact_award
 
 
 def bridge_award_artist(spark: SparkSession, data_dir: str, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
     """Build the bridge on surrogate keys; an unresolved key or a repeated pair is an error."""
-    built = _integration(spark, data_dir)
-    artists = star.artist_keys(built.songs, built.linked_awards)
-    bridge = stage(star.bridge_award_artist(built.bridge, artists, batch_id))
-    awards = built.linked_awards.selectExpr(star.AWARD_KEY)
-    constraints.require_none(constraints.bridge_violations(bridge, awards, artists))
+    integration = _integration(spark, data_dir, FOR_ARTISTS)
+    builder = StarBuilder(integration, batch_id)
+    bridge, awards = stage(builder.bridge_award_artist), integration.linked_awards.selectExpr(star.AWARD_KEY)
+    constraints.require_none(constraints.bridge_violations(bridge, awards, builder.artist_keys))
     return bridge
 
 
 def view_track_artist(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Offer the track fact with its genre and artist as the SQL view ``view_track_artist``."""
-    return views.register(star_tables(spark, data_dir, warehouse_dir), views.TRACK_VIEW)
+    if warehouse_dir:
+        return views.register(loaded_star(spark, warehouse_dir), views.TRACK_VIEW)
+    return views.register(StarBuilder(_integration(spark, data_dir)), views.TRACK_VIEW)
 
 
 def view_award(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Offer the award fact with its year, category and artist as the SQL view ``view_award``."""
-    return views.register(star_tables(spark, data_dir, warehouse_dir), views.AWARD_VIEW)
+    if warehouse_dir:
+        return views.register(loaded_star(spark, warehouse_dir), views.AWARD_VIEW)
+    return views.register(StarBuilder(_integration(spark, data_dir, FOR_SONGS)), views.AWARD_VIEW)
 
 
 def warehouse_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -136,20 +129,21 @@ def warehouse_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that would break each constraint of the warehouse, without loading it."""
-    return constraints.star_violations(star_tables(spark, data_dir).staged())
+    tables, _ = stored_tables(spark, data_dir)
+    return constraints.star_violations(tables)
 
 
 def load_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
 ) -> DataFrame:
     """Replace all star tables and log the batch in one commit; a violated constraint leaves everything as it was."""
-    prepared = _integration(spark, data_dir).prepare()
+    integration = _integration(spark, data_dir)
     warehouse, tables, metrics = concurrently(
         spark,
         {
             "warehouse": lambda: open_warehouse(spark, data_dir, output_folder(spark, output_dir)),
-            "star": lambda: star.build_star(prepared, batch_id),
-            "metrics": lambda: integration_metrics(prepared).first().asDict(),
+            "star": lambda: StarBuilder(integration, batch_id).star(),
+            "metrics": lambda: integration_metrics(integration).first().asDict(),
         },
     ).values()
     try:

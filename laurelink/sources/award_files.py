@@ -22,7 +22,7 @@ def _checked_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     records = split_records(
         lines, files.select("file_name", "header", column_positions(FILE_COLUMNS).alias("positions"))
     )
-    texts = [null_if_empty(field_at(place)).alias(name) for place, name in enumerate(FILE_COLUMNS)]
+    texts = [null_if_empty(F.expr(field_at(place))).alias(name) for place, name in enumerate(FILE_COLUMNS)]
     year = F.when(F.col("year").rlike(r"^[0-9]+\z"), F.col("year").try_cast("int"))
     problem = F.coalesce(
         "problem",

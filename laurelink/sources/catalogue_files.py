@@ -41,19 +41,19 @@ def typed_records(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     records = split_records(
         lines, contracts.where("accepted").select("file_name", "header", positions.alias("positions"))
     )
-    typed = [typed_field(field_at(place), column.dataType).alias(column.name) for place, column in enumerate(LISTINGS)]
+    typed = [
+        typed_field(F.expr(field_at(place)), column.dataType).alias(column.name)
+        for place, column in enumerate(LISTINGS)
+    ]
     misfits = [
-        F.when(F.col(f"listing.{column.name}").isNull() & (field_at(place) != ""), f"unreadable {column.name}")
+        F.expr(f"if(`{column.name}` IS NULL AND {field_at(place)} <> '', 'unreadable {column.name}', NULL)")
         for place, column in enumerate(LISTINGS)
         if column.dataType.typeName() != "string"
     ]
-    return records.withColumn("listing", pinned(F.struct(*typed))).select(
-        "file_name",
-        "line_no",
-        "line_text",
-        "received_at",
-        F.coalesce("problem", *misfits).alias("problem"),
-        "listing.*",
+    return (
+        records.select("*", *typed)
+        .withColumn("problem", pinned(F.coalesce("problem", *misfits)))
+        .selectExpr("file_name", "line_no", "line_text", "received_at", "problem", *LISTINGS.names)
     )
 
 

@@ -48,6 +48,6 @@ def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def field_at(place: int) -> Column:
-    """A record's field for the ``place``-th entry of its file's ``positions``; null if the file lacks it."""
-    return F.expr(f"get(fields, positions[{place}])")
+def field_at(place: int) -> str:
+    """SQL for a record's field at the ``place``-th of its file's ``positions``; null if the file lacks it."""
+    return f"get(fields, positions[{place}])"

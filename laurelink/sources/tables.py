@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import (
@@ -17,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from laurelink.errors import SourceContractError
+from laurelink.session import concurrently
 
 
 def _schema(**columns: type[DataType]) -> StructType:
@@ -127,4 +129,4 @@ class Sources:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Sources":
         names = ("track_listings", "award_records", "genre_families", "category_rules")
-        return cls(*[read_table(spark, data_dir, name) for name in names])
+        return cls(*concurrently(spark, {name: partial(read_table, spark, data_dir, name) for name in names}).values())

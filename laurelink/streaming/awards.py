@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.functions.times import MICROS_PER_DAY, parse_instant, utc_day
-from laurelink.integration.awards import CategoryRules, with_recognition_tier
+from laurelink.integration.awards import CategoryRules, linked
 from laurelink.integration.matching import AWARD_ID, match_awards
-from laurelink.integration.prepared import catalogue_index, matched_awards
+from laurelink.integration.prepared import catalogue_index
 from laurelink.quality.rules import MIN_MATCH_RATE_PCT
 from laurelink.sources.scratch import stage
 from laurelink.sources.store import Change, TableStore
@@ -25,7 +25,7 @@ class MatchAwards(StreamJob):
         self._rules = CategoryRules.from_table(category_rules)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        linked = with_recognition_tier(matched_awards(batch, self._index), self._rules).select(
+        matched = linked(match_awards(batch, self._index), batch, self._rules).select(
             AWARD_ID,
             "award_bk",
             "artist_key",
@@ -35,7 +35,7 @@ class MatchAwards(StreamJob):
             "category_family",
             "recognition_tier",
         )
-        change.append("matched_awards", linked)
+        change.append("matched_awards", matched)
 
     def result(self) -> DataFrame:
         return self.store.snapshot().read("matched_awards")

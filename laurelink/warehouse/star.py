@@ -1,13 +1,14 @@
 """Four dimensions, two facts and the bridge between awards and artists."""
 
 from dataclasses import dataclass, fields
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.functions.text import has_text
 from laurelink.integration.matching import AWARD_ID
-from laurelink.integration.prepared import Prepared
+from laurelink.integration.prepared import Integration, Prepared
 from laurelink.integration.tracks import LISTING_ID, catalogue_artists
 from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
@@ -24,6 +25,8 @@ AWARD_KEY = f"{AWARD_ID} AS award_sk"
 TRACK_FLAGS = ("is_recognized", "is_recognized_strict", "is_zero_popularity", "is_primary_song")
 AWARD_FLAGS = ("winner_flag", "is_matched", "is_matched_strict", "is_song_confirmed")
 
+_SURROGATES = {"artist_key": "artist_sk", "track_genre": "genre_sk", "category": "category_sk"}
+
 
 @dataclass(frozen=True)
 class Star:
@@ -52,32 +55,9 @@ def artist_keys(performers: DataFrame, awards: DataFrame) -> DataFrame:
     return number_rows(keys, ["artist_key"], "artist_sk")
 
 
-def dim_artist(
-    keys: DataFrame, performers: DataFrame, awards: DataFrame, award_artists: DataFrame, genre_profiles: DataFrame
-) -> DataFrame:
-    """The attributes of every artist. The catalogue's spelling of a name beats that of an award credit."""
-    credited = awards.where(has_text(F.col("artist"))).groupBy("artist_key").agg(F.min("artist").alias("credit"))
-    won = award_artists.groupBy("artist_key").agg(F.count_distinct(F.struct("year", "category")).alias("award_count"))
-    artists = keys
-    for attributes in (catalogue_artists(performers), credited, won, genre_profiles):
-        artists = artists.join(attributes, "artist_key", "left")
-    return artists.selectExpr(
-        "artist_sk",
-        "artist_key",
-        "coalesce(display_name, credit, artist_key) AS display_name",
-        "track_count IS NOT NULL AS in_catalogue",
-        "nvl(award_count, 0) AS award_count",
-        "nvl(track_count, 0) AS track_count",
-        "dominant_genre",
-        "dominant_genre_family",
-        "n_genres",
-        "nvl(genre_tie, false) AS genre_tie",
-    )
-
-
 def dim_genre(performers: DataFrame) -> DataFrame:
     genres = performers.select("track_genre", "genre_family").dropna(subset="track_genre").distinct()
-    return number_rows(genres, ["track_genre"], "genre_sk").select("genre_sk", "track_genre", "genre_family")
+    return number_rows(genres, ["track_genre"], "genre_sk").select("genre_sk", *genres.columns)
 
 
 def dim_year(awards: DataFrame) -> DataFrame:
@@ -85,33 +65,88 @@ def dim_year(awards: DataFrame) -> DataFrame:
 
 
 def dim_award_category(awards: DataFrame) -> DataFrame:
-    attributes = ("category", "category_clean", "category_family")
-    return number_rows(awards.select(*attributes).distinct(), ["category"], "category_sk").select(
-        "category_sk", *attributes
-    )
-
-
-def fact_track_artist(tracks: DataFrame, artists: DataFrame, genres: DataFrame, batch_id: str) -> DataFrame:
-    """One row per listing and performer. Rows that break the grain stay, for the constraints to refuse."""
-    keys = {
-        "artist_key": artists.select("artist_key", "artist_sk"), "track_genre": genres.select("track_genre", "genre_sk")
-    }
-    return (
-        lookup(tracks, keys, [LISTING_ID])
-        .selectExpr("track_id", "artist_sk", "genre_sk", "popularity", *AUDIO_FEATURES, "song_key", *TRACK_FLAGS)
-        .withColumn("batch_id", F.lit(batch_id))
-    )
-
-
-def fact_award(awards: DataFrame, artists: DataFrame, categories: DataFrame, batch_id: str) -> DataFrame:
-    """One row per award, matched or not."""
-    keys = {
-        "artist_key": artists.select("artist_key", "artist_sk"),
-        "category": categories.select("category", "category_sk"),
-    }
-    return (
-        lookup(awards, keys, [AWARD_ID])
-        .selectExpr(
+    categories = awards.select("category", "category_clean", "category_family").distinct()
+    return number_rows(categories, ["category"], "category_sk").select("category_sk", *categories.columns)
+
+
+class StarBuilder:
+    """Assigns the surrogate keys, then describes each star table when it is asked for."""
+
+    def __init__(self, integrated: Integration | Prepared, batch_id: str = DEFAULT_BATCH_ID):
+        self._integrated, self._batch_id = integrated, batch_id
+        performers, awards = integrated.performers, integrated.linked_awards
+        self._members = concurrently(
+            performers.sparkSession,
+            {
+                "artist_key": lambda: artist_keys(performers, awards),
+                "track_genre": lambda: dim_genre(performers),
+                "category": lambda: dim_award_category(awards),
+            },
+        )
+        self.artist_keys, self.dim_genre, self.dim_award_category = self._members.values()
+        self.dim_year = dim_year(awards)
+
+    def star(self) -> Star:
+        described = {name: partial(getattr, self, name) for name in STAR_TABLES}
+        return Star(**concurrently(self.dim_year.sparkSession, described))
+
+    def _resolved(self, rows: DataFrame, row_id: str, *keys: str) -> DataFrame:
+        surrogates = {key: self._members[key].select(key, _SURROGATES[key]) for key in keys}
+        return lookup(rows, surrogates, [row_id]).withColumn("batch_id", F.lit(self._batch_id))
+
+    def unresolved_keys(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Per key column: the rows without a value, and the rows and members that its dimension lacks."""
+        return union_all(
+            rows.groupBy(key)
+            .count()
+            .join(self._members[key], key, "left_anti")
+            .selectExpr(
+                f"'{key}' AS key_column",
+                f"nvl(sum(count) FILTER (WHERE {key} IS NULL), 0) AS rows_without_value",
+                f"nvl(sum(count) FILTER (WHERE {key} IS NOT NULL), 0) AS unresolved_rows",
+                f"count({key}) AS unresolved_members",
+                f"min({key}) AS first_unresolved_member",
+            )
+            for key in keys
+        )
+
+    @cached_property
+    def dim_artist(self) -> DataFrame:
+        """The attributes of every artist. The catalogue's spelling of a name beats that of an award credit."""
+        tables = self._integrated
+        credited = tables.linked_awards.where(has_text(F.col("artist")))
+        artists = self.artist_keys
+        for attributes in (
+            catalogue_artists(tables.performers),
+            credited.groupBy("artist_key").agg(F.min("artist").alias("credit")),
+            tables.award_artists.groupBy("artist_key").agg(F.count_distinct("year", "category").alias("award_count")),
+            tables.genre_profiles,
+        ):
+            artists = artists.join(attributes, "artist_key", "left")
+        return artists.selectExpr(
+            "artist_sk",
+            "artist_key",
+            "coalesce(display_name, credit, artist_key) AS display_name",
+            "track_count IS NOT NULL AS in_catalogue",
+            "nvl(award_count, 0) AS award_count",
+            "nvl(track_count, 0) AS track_count",
+            "dominant_genre",
+            "dominant_genre_family",
+            "n_genres",
+            "nvl(genre_tie, false) AS genre_tie",
+        )
+
+    @cached_property
+    def fact_track_artist(self) -> DataFrame:
+        """One row per listing and performer. Rows that break the grain stay, for the constraints to refuse."""
+        return self._resolved(self._integrated.tracks, LISTING_ID, "artist_key", "track_genre").selectExpr(
+            "track_id", "artist_sk", "genre_sk", "popularity", *AUDIO_FEATURES, "song_key", *TRACK_FLAGS, "batch_id"
+        )
+
+    @cached_property
+    def fact_award(self) -> DataFrame:
+        """One row per award, matched or not."""
+        return self._resolved(self._integrated.awards, AWARD_ID, "artist_key", "category").selectExpr(
             AWARD_ID,
             AWARD_KEY,
             "award_bk",
@@ -125,55 +160,11 @@ def fact_award(awards: DataFrame, artists: DataFrame, categories: DataFrame, bat
             *AWARD_FLAGS,
             "match_method",
             "recognition_tier",
+            "batch_id",
         )
-        .withColumn("batch_id", F.lit(batch_id))
-    )
-
-
-def bridge_award_artist(bridge: DataFrame, artists: DataFrame, batch_id: str) -> DataFrame:
-    return (
-        lookup(bridge, {"artist_key": artists.select("artist_key", "artist_sk")}, [AWARD_ID])
-        .selectExpr(AWARD_ID, "artist_sk", AWARD_KEY, "artist_position", "match_method", "recognition_tier")
-        .withColumn("batch_id", F.lit(batch_id))
-    )
-
-
-def unresolved_keys(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Per key column: the rows without a value, and the rows and members that its dimension lacks."""
-    return union_all(
-        rows.groupBy(key)
-        .count()
-        .join(dimension, key, "left_anti")
-        .selectExpr(
-            f"'{key}' AS key_column",
-            f"nvl(sum(count) FILTER (WHERE {key} IS NULL), 0) AS rows_without_value",
-            f"nvl(sum(count) FILTER (WHERE {key} IS NOT NULL), 0) AS unresolved_rows",
-            f"count({key}) AS unresolved_members",
-            f"min({key}) AS first_unresolved_member",
+
+    @cached_property
+    def bridge_award_artist(self) -> DataFrame:
+        return self._resolved(self._integrated.bridge, AWARD_ID, "artist_key").selectExpr(
+            AWARD_ID, "artist_sk", AWARD_KEY, "artist_position", "match_method", "recognition_tier", "batch_id"
         )
-        for key, dimension in dimensions.items()
-    )
-
-
-def build_star(prepared: Prepared, batch_id: str = DEFAULT_BATCH_ID) -> Star:
-    """Assign the surrogate keys and describe all seven tables; they are computed when written."""
-    tracks, awards, bridge = prepared.tracks, prepared.awards, prepared.bridge
-    keyed = concurrently(
-        tracks.sparkSession,
-        {
-            "artists": lambda: artist_keys(tracks, awards),
-            "genres": lambda: dim_genre(tracks),
-            "categories": lambda: dim_award_category(awards),
-        },
-    )
-    artists, genres, categories = keyed.values()
-    award_artists = bridge.join(awards.select(AWARD_ID, "year", "category"), AWARD_ID)
-    return Star(
-        dim_artist=dim_artist(artists, tracks, awards, award_artists, prepared.genre_profiles),
-        dim_genre=genres,
-        dim_year=dim_year(awards),
-        dim_award_category=categories,
-        fact_track_artist=fact_track_artist(tracks, artists, genres, batch_id),
-        fact_award=fact_award(awards, artists, categories, batch_id),
-        bridge_award_artist=bridge_award_artist(bridge, artists, batch_id),
-    )

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from laurelink.operators.lookup import lookup
 from laurelink.sources.tables import AUDIO_FEATURES
-from laurelink.warehouse.star import AWARD_FLAGS, TRACK_FLAGS, Star
+from laurelink.warehouse.star import AWARD_FLAGS, TRACK_FLAGS, Star, StarBuilder
 
 TRACK_VIEW = "view_track_artist"
 AWARD_VIEW = "view_award"
 NO_ARTIST = "Unmatched / No Artist"
 
 
-def track_view(star: Star) -> DataFrame:
+def track_view(star: Star | StarBuilder) -> DataFrame:
     """The track facts that have a genre, with their genre and artist."""
     dimensions = {
         "genre_sk": star.dim_genre, "artist_sk": star.dim_artist.select("artist_sk", "artist_key", "display_name")
@@ -33,7 +33,7 @@ def track_view(star: Star) -> DataFrame:
     )
 
 
-def award_view(star: Star) -> DataFrame:
+def award_view(star: Star | StarBuilder) -> DataFrame:
     """All award facts, also those without an artist, with their year, category and artist."""
     dimensions = {
         "year_sk": star.dim_year,
@@ -58,7 +58,7 @@ def award_view(star: Star) -> DataFrame:
     )
 
 
-def register(star: Star, name: str) -> DataFrame:
+def register(star: Star | StarBuilder, name: str) -> DataFrame:
     """Make ``TRACK_VIEW`` or ``AWARD_VIEW`` available to SQL under its name, and return it."""
     view = {TRACK_VIEW: track_view, AWARD_VIEW: award_view}[name](star)
     view.createOrReplaceTempView(name)
