@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurelink.operators.groups import top_rows
+from laurelink.operators.groups import sort_terms, top_rows
 
 
 @dataclass(frozen=True)
@@ -39,8 +39,5 @@ class ChartRequest:
             rows = dataset.groupBy(*self.columns).agg(*[F.expr(sql).alias(name) for name, sql in self.metrics.items()])
         else:
             rows = dataset.select(*self.columns)
-        order = [
-            F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
-            for name in (*self.order, *rows.columns)
-        ]
+        order = sort_terms([*self.order, *rows.columns])
         return top_rows(rows, order, self.row_limit, "row_no").select("row_no", *rows.columns)

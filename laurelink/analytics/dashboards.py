@@ -32,7 +32,7 @@ def _artist_popularity_by_genre(mart: Mart) -> DataFrame:
 
 
 DATASETS: dict[str, Callable[[Mart], DataFrame]] = {
-    **KPIS,
+    **{name: kpi.compute for name, kpi in KPIS.items()},
     "artist_means": popularity.artist_means,
     "artist_popularity_by_genre": _artist_popularity_by_genre,
     "awards_breakdown": coverage.breakdown,

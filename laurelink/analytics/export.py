@@ -1,6 +1,7 @@
 """The catalogue of KPIs and their export as CSV."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -8,41 +9,56 @@ from pyspark.sql import DataFrame
 
 from laurelink.analytics import coverage, popularity, winners
 from laurelink.analytics.mart import Mart, StarMart
+from laurelink.operators.groups import sort_terms
 from laurelink.session import concurrently
 from laurelink.sources.store import TableStore
 from laurelink.warehouse.star import Star
 
 PREVIEW_ROWS = 5
 
-KPIS: dict[str, Callable[[Mart], DataFrame]] = {
-    "recognition_stats": lambda mart: popularity.recognition_stats(popularity.artist_histogram(mart)),
-    "kpi_popularity_by_recognition": popularity.by_recognition,
-    "kpi_artist_popularity": popularity.by_artist,
-    "kpi_within_genre_gap": popularity.within_genre_gap,
-    "kpi_dedupe_impact": popularity.dedupe_impact,
-    "kpi_awards_by_dominant_genre": winners.by_dominant_genre,
-    "kpi_genre_category_heatmap": winners.genre_category_heatmap,
-    "kpi_decade_profile": winners.decade_profile,
-    "kpi_top_performers": winners.top_performers,
-    "kpi_top_artists_by_tier": winners.top_artists_by_tier,
-    "kpi_integration_coverage": lambda mart: coverage.overall(mart.awards),
-    "kpi_coverage_by_method": lambda mart: coverage.by_method(mart.awards),
-    "kpi_coverage_by_tier": lambda mart: coverage.by_tier(mart.awards),
-    "kpi_coverage_by_decade": lambda mart: coverage.by_decade(mart.awards),
-    "kpi_awards_per_year": lambda mart: coverage.trend(mart.awards, "year"),
-    "kpi_awards_by_family_decade": lambda mart: coverage.by_family_and_decade(mart.awards),
+
+@dataclass(frozen=True)
+class Kpi:
+    """How a KPI is computed, and the order in which people read it."""
+
+    compute: Callable[[Mart], DataFrame]
+    order: Sequence[str]
+
+
+KPIS = {
+    "recognition_stats": Kpi(popularity.recognition_stats, popularity.COHORT),
+    "kpi_popularity_by_recognition": Kpi(popularity.by_recognition, (*popularity.COHORT, "-is_recognized")),
+    "kpi_artist_popularity": Kpi(popularity.by_artist, (*popularity.COHORT, "artist_key")),
+    "kpi_within_genre_gap": Kpi(popularity.within_genre_gap, ("-gap", "genre_family")),
+    "kpi_dedupe_impact": Kpi(popularity.dedupe_impact, ("dedupe_status", "-is_recognized")),
+    "kpi_awards_by_dominant_genre": Kpi(winners.by_dominant_genre, ("-awards", "dominant_genre_family")),
+    "kpi_genre_category_heatmap": Kpi(winners.genre_category_heatmap, ("dominant_genre_family", "category_family")),
+    "kpi_decade_profile": Kpi(winners.decade_profile, ("decade",)),
+    "kpi_top_performers": Kpi(winners.top_performers, ("award_rank", "artist_key")),
+    "kpi_top_artists_by_tier": Kpi(winners.top_artists_by_tier, ("award_rank", "artist_key", "recognition_tier")),
+    "kpi_integration_coverage": Kpi(lambda mart: coverage.overall(mart.awards), ("award_rows",)),
+    "kpi_coverage_by_method": Kpi(lambda mart: coverage.by_method(mart.awards), ("-award_rows", "match_method")),
+    "kpi_coverage_by_tier": Kpi(lambda mart: coverage.by_tier(mart.awards), ("recognition_tier", "match_method")),
+    "kpi_coverage_by_decade": Kpi(lambda mart: coverage.by_decade(mart.awards), ("decade",)),
+    "kpi_awards_per_year": Kpi(lambda mart: coverage.trend(mart.awards, "year"), ("year",)),
+    "kpi_awards_by_family_decade": Kpi(
+        lambda mart: coverage.by_family_and_decade(mart.awards), ("decade", "category_family")
+    ),
 }
 
 
 def export_kpis(star: Star, store: TableStore) -> dict[str, int]:
     """Replace all exports together and return the rows read back from each.
 
-    ``summary.json`` beside them lists the location, row count and first rows of every export.
+    An export is one sorted file, or several if it is large. ``summary.json`` beside them lists
+    the location, row count and first rows of each.
     """
     mart, change = StarMart(star).for_many_readers(), store.begin()
 
     def export(name: str) -> dict[str, Any]:
-        written = change.replace(name, KPIS[name](mart), "csv")
+        kpi = KPIS[name]
+        files = kpi.compute(mart).hint("rebalance").sortWithinPartitions(*sort_terms(kpi.order))
+        written = change.replace(name, files, "csv")
         preview = [row.asDict() for row in written.take(PREVIEW_ROWS)]
         rows = written.count() if len(preview) == PREVIEW_ROWS else len(preview)
         return {"location": (change.folder / name).path, "row_count": rows, "preview": preview}

@@ -150,7 +150,7 @@ def dedupe_impact(mart: Mart) -> DataFrame:
     )
 
 
-def artist_histogram(mart: Mart) -> DataFrame:
+def _artist_histogram(mart: Mart) -> DataFrame:
     """Per cohort, how many recognized and other artists have each mean popularity.
 
     The means have two decimals, so on a scale of 0 to 100 a cohort has at most 10,001 rows.
@@ -158,7 +158,12 @@ def artist_histogram(mart: Mart) -> DataFrame:
     return two_samples.joint_histogram(artist_means(mart), COHORT, "mean_popularity", F.col("is_recognized") == 1)
 
 
-def rank_test(histogram: DataFrame) -> DataFrame:
+def rank_test(mart: Mart) -> DataFrame:
+    """Medians, Mann-Whitney test and Cliff's delta of the artists' mean popularity in each cohort."""
+    return _tested(_artist_histogram(mart))
+
+
+def _tested(histogram: DataFrame) -> DataFrame:
     names = {
         f"{measure}_{sample}": f"{measure}_{group}"
         for measure in ("n", "median")
@@ -167,11 +172,12 @@ def rank_test(histogram: DataFrame) -> DataFrame:
     return two_samples.rank_test(histogram, COHORT).withColumnsRenamed(names)
 
 
-def recognition_stats(histogram: DataFrame, resamples: int = 2000, seed: int = 42) -> DataFrame:
+def recognition_stats(mart: Mart, resamples: int = 2000, seed: int = 42) -> DataFrame:
     """``rank_test`` with the 95% bootstrap interval of the median gap beside it."""
+    histogram = _artist_histogram(mart)
     intervals = two_samples.median_gap_interval(histogram, COHORT, resamples, seed)
     bounds = {bound: round_mean(F.coalesce(bound, "median_gap"), 2) for bound in ("ci_lower", "ci_upper")}
-    return rank_test(histogram).join(intervals, list(COHORT)).withColumns(bounds)
+    return _tested(histogram).join(intervals, list(COHORT)).withColumns(bounds)
 
 
 def estimated_quartiles(mart: Mart, rank_error: float = 0.001) -> DataFrame:

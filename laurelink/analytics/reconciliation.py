@@ -120,7 +120,7 @@ def judge(figures: Mapping[str, Any], log: DataFrame) -> list[Finding]:
 def published_mean(star: Star, exports: Snapshot) -> float | None:
     """The mean popularity of recognized artists' songs in the exported KPI or, without one, a fresh one."""
     name = "kpi_popularity_by_recognition"
-    popularity_kpi = exports.read(name) if name in exports.tables else KPIS[name](StarMart(star))
+    popularity_kpi = exports.read(name) if name in exports.tables else KPIS[name].compute(StarMart(star))
     cohort = popularity_kpi.where("recognition = 'core' AND basis = 'all' AND is_recognized = 1")
     return cohort.agg(F.max("mean_popularity")).first()[0]
 

@@ -93,9 +93,9 @@ def top_missing_artists(awards: DataFrame, performers: DataFrame, ranks: int = 2
     """The most awarded credits that the catalogue lacks, placeholders aside."""
     careers = _careers(awards.where("match_method = 'none' AND artist_key IS NOT NULL"), "artist_key")
     missing = (
-        careers.join(performers.select("artist_key").distinct(), "artist_key", "left_anti")
+        careers.join(performers.selectExpr("artist_key", "true AS is_listed").distinct(), "artist_key", "left")
         .withColumn("is_blocked", names.is_blocked(names.match_key(F.col("artist_key"))))
-        .where("NOT is_blocked")
-        .drop("is_blocked")
+        .where("is_listed IS NULL AND NOT is_blocked")
+        .select(careers.columns)
     )
     return top_ranks(stage(missing), "awards", ranks, "award_rank")

@@ -10,7 +10,7 @@ from laurelink.functions.credits import award_business_key
 from laurelink.functions.numbers import decade
 from laurelink.integration.matching import AWARD_ID
 from laurelink.integration.tracks import LISTING_ID
-from laurelink.operators.lookup import lookup
+from laurelink.operators.lookup import common_keys, lookup
 from laurelink.sources.tables import dictionary_rows
 
 # A: credited performer. B: performer named among the contributors. C: craft award.
@@ -72,7 +72,7 @@ def with_catalogue_evidence(matched: DataFrame, songs: DataFrame) -> DataFrame:
     listings = songs.groupBy("artist_key").agg(F.count_distinct(LISTING_ID).alias("track_count"))
     titled = matched.withColumn("title_key", F.when(F.col("is_matched") == 1, names.match_key(F.col("nominee"))))
     song = ["artist_key", "title_key"]
-    confirmed = titled.select(song).dropna().distinct().join(songs.select(song).distinct(), song, "left_semi")
+    confirmed = common_keys(songs.select(song), titled.select(song))
     tables = {"artist_key": listings, tuple(song): confirmed.withColumn("is_song_confirmed", F.lit(1))}
     return lookup(titled, tables, [AWARD_ID]).fillna(0, ["track_count", "is_song_confirmed"]).drop("title_key")
 

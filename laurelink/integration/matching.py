@@ -51,41 +51,47 @@ def parse_credits(awards: DataFrame) -> DataFrame:
     )
 
 
-def credit_attempts(texts: DataFrame, *identity: str) -> DataFrame:
+def credit_attempts(texts: DataFrame, credit_id: str, *carried: str) -> DataFrame:
     """The ``match_key`` values to look up for each ``credit``: that of the whole at ``pos`` 0, then its pieces'.
 
-    The ``identity`` columns tell the credits apart and are passed on.
+    What is known of the credit itself, the ``carried`` columns included, travels on its first row only.
     """
     credit = F.col("credit")
     own_key, pieces = names.artist_key(credit).alias("own_key"), credits.split_credit(credit).alias("pieces")
+    known = F.struct(*carried, "own_key", F.size("pieces").alias("n_pieces"))
     whole_then_pieces = F.concat(F.array(credit), F.array_remove("pieces", credit))
     return (
         texts.select("*", own_key, pieces)
-        .select(*identity, "own_key", F.size("pieces").alias("n_pieces"), F.posexplode_outer(whole_then_pieces))
-        .withColumn("match_key", names.match_key(F.col("col")))
-        .drop("col")
+        .select(credit_id, known.alias("known"), F.posexplode_outer(whole_then_pieces))
+        .select(
+            credit_id,
+            F.expr("if(pos > 0, NULL, known) AS known"),
+            "pos",
+            names.match_key(F.col("col")).alias("match_key"),
+        )
     )
 
 
-def resolve_credits(attempts: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per credit with ``method``, ``artist_key``, ``matched_keys`` and ``n_pieces``.
+def resolve_credits(attempts: DataFrame, index: DataFrame, credit_id: str) -> DataFrame:
+    """One row per credit with its carried columns, ``method``, ``artist_key``, ``matched_keys`` and ``n_pieces``.
 
     A hit for the whole credit beats those for its pieces, so a group is not mistaken for its
     members. An unmatched credit keeps its own key.
     """
-    identity = attempts.drop("own_key", "n_pieces", "pos", "match_key").columns
-    hits = (
-        lookup(attempts, {"match_key": index.select("match_key", "artist_key")}, identity, costly_rows=True)
-        .groupBy(*identity, "own_key", "n_pieces")
-        .agg(F.expr("sort_array(collect_list(struct(pos, artist_key)) FILTER (WHERE artist_key IS NOT NULL)) AS hits"))
-    )
-    method = "CASE WHEN size(hits) = 0 THEN 'none' WHEN hits[0].pos = 0 THEN 'exact' ELSE 'split' END"
-    return hits.withColumn("method", F.expr(method)).selectExpr(
-        *identity,
-        "method",
-        "coalesce(get(hits, 0).artist_key, own_key) AS artist_key",
-        "if(method = 'exact', slice(hits.artist_key, 1, 1), array_distinct(hits.artist_key)) AS matched_keys",
-        "if(method = 'exact', 1, n_pieces) AS n_pieces",
+    hits = "sort_array(collect_list(struct(pos, artist_key)) FILTER (WHERE artist_key IS NOT NULL)) AS hits"
+    method = "CASE WHEN size(hits) = 0 THEN 'none' WHEN hits[0].pos = 0 THEN 'exact' ELSE 'split' END AS method"
+    outcome = {
+        "artist_key": "coalesce(get(hits, 0).artist_key, own_key)",
+        "matched_keys": "if(method = 'exact', slice(hits.artist_key, 1, 1), array_distinct(hits.artist_key))",
+        "n_pieces": "if(method = 'exact', 1, n_pieces)",
+    }
+    return (
+        lookup(attempts, {"match_key": index.select("match_key", "artist_key")}, [credit_id], costly_rows=True)
+        .groupBy(credit_id)
+        .agg(F.any_value("known", True).alias("known"), F.expr(hits))
+        .selectExpr(credit_id, "known.*", "hits", method)
+        .withColumns({name: F.expr(sql) for name, sql in outcome.items()})
+        .drop("own_key", "hits")
     )
 
 
@@ -125,7 +131,7 @@ def match_awards(awards: DataFrame, index: DataFrame) -> DataFrame:
 
 def resolve_awards(attempts: DataFrame, index: DataFrame) -> DataFrame:
     """The second half of ``match_awards``, for ``award_attempts`` that were made ahead."""
-    return resolve_credits(attempts, index).selectExpr(
+    return resolve_credits(attempts, index, AWARD_ID).selectExpr(
         AWARD_ID,
         "if(method = 'none' OR artist_source = 'credit', method, artist_source) AS match_method",
         "artist_source",

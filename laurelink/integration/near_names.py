@@ -18,25 +18,23 @@ def _with_text(keys: DataFrame) -> DataFrame:
     return keys.select("artist_key", sorted_words(F.col("match_key")).alias("text"))
 
 
-def similar_artists(matches: DataFrame, index: DataFrame, threshold: int) -> DataFrame:
-    """Every unmatched ``credit_key`` and indexed ``artist_key`` whose ``similarity`` reaches the threshold."""
-    unmatched = stage(_with_text(matchable_keys(matches.where("match_method = 'none'"))))
+def _unmatched_credits(matches: DataFrame) -> DataFrame:
+    return stage(_with_text(matchable_keys(matches.where("match_method = 'none'"))).toDF("credit_key", "text"))
+
+
+def _similar_artists(credits: DataFrame, index: DataFrame, threshold: int) -> DataFrame:
+    """Every credit ``text`` and indexed ``artist_key`` whose ``similarity`` reaches the threshold."""
     artists = _with_text(index)
-    return (
-        stage(similar_pairs(unmatched, artists, threshold))
-        .join(unmatched.toDF("credit_key", "left_text"), "left_text")
-        .join(artists.toDF("artist_key", "right_text"), "right_text")
-        .select("credit_key", "artist_key", "similarity")
-    )
+    pairs = similar_pairs(credits, artists, threshold).join(artists.toDF("artist_key", "right_text"), "right_text")
+    return pairs.selectExpr("left_text AS text", "artist_key", "similarity")
 
 
 def with_fuzzy_matches(matches: DataFrame, index: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """Link still unmatched awards to the most similar catalogue name; the greatest key wins a tie."""
-    best = (
-        similar_artists(matches, index, threshold)
-        .groupBy("credit_key")
-        .agg(F.max(F.struct("similarity", "artist_key")).alias("best"))
-    )
+    credits = _unmatched_credits(matches)
+    most_similar = F.max(F.struct("similarity", "artist_key")).alias("best")
+    best_by_text = _similar_artists(credits, index, threshold).groupBy("text").agg(most_similar)
+    best = lookup(credits, {"text": best_by_text}, ["credit_key"]).where("best IS NOT NULL").drop("text")
     open_credits = matches.withColumn("credit_key", F.expr("if(match_method = 'none', artist_key, NULL)"))
     return lookup(open_credits, {"credit_key": best}, spread_by=[AWARD_ID]).selectExpr(
         AWARD_ID,
@@ -53,7 +51,9 @@ def with_fuzzy_matches(matches: DataFrame, index: DataFrame, threshold: int = MA
 def review_candidates(matches: DataFrame, index: DataFrame, threshold: int = REVIEW_THRESHOLD) -> DataFrame:
     """Likely artists for unmatched credits, with the number of awards that a decision would settle."""
     waiting = matches.where("match_method = 'none'").groupBy("artist_key").count().toDF("credit_key", "award_rows")
-    return similar_artists(matches, index, threshold).join(waiting, "credit_key")
+    credits = _unmatched_credits(matches)
+    proposals = _similar_artists(credits, index, threshold).join(credits, "text").join(waiting, "credit_key")
+    return proposals.select("credit_key", "artist_key", "similarity", "award_rows")
 
 
 def alias_clusters(performers: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from laurelink.integration import awards, matching, tracks
 from laurelink.integration.near_names import with_fuzzy_matches
+from laurelink.operators.sizing import use_all_cores
 from laurelink.session import concurrently
 from laurelink.sources.scratch import stage, stage_all
 from laurelink.sources.tables import AUDIO_FEATURES, Sources
@@ -108,7 +109,7 @@ class Integration:
             sources.listings.sparkSession,
             {
                 "performers": lambda: stage(_performers(sources, listing_columns)),
-                "attempts": lambda: stage(matching.award_attempts(sources.awards)),
+                "attempts": lambda: use_all_cores(stage(matching.award_attempts(sources.awards)), matching.AWARD_ID),
                 "rules": lambda: awards.CategoryRules.from_table(sources.category_rules),
             },
         ).values()

@@ -37,6 +37,11 @@ def nulls_last(*values: Column) -> list[Column]:
     return [term for value in values for term in (value.isNull(), value)]
 
 
+def sort_terms(names: Iterable[str]) -> list[Column]:
+    """Sort by the named columns, descending where a name starts with '-', nulls last."""
+    return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, number: str
 ) -> DataFrame:

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from laurelink.operators.sizing import fits_broadcast, is_stored, shuffle_partitions
 from laurelink.sources.scratch import stage
 
-# A key is salted from this share of the rows on; at most 1 / HOT_SHARE keys are.
+Key = tuple[str, ...]
+
+# A key is salted from this share of the rows on; at most 1 / HOT_SHARE keys are. Lesser skew is
+# left to adaptive execution, which splits oversized partitions of the salted join.
 HOT_SHARE = 0.005
 
+# Salts per shuffle partition; several, so that they hash evenly onto the partitions.
+SALTS_PER_PARTITION = 4
+
 
 def lookup(
-    rows: DataFrame,
-    tables: Mapping[str | tuple[str, ...], DataFrame],
-    spread_by: Sequence[str],
-    costly_rows: bool = False,
+    rows: DataFrame, tables: Mapping[str | Key, DataFrame], spread_by: Sequence[str], costly_rows: bool = False
 ) -> DataFrame:
     """Left-join tables that have at most one row per key, given as ``{key columns: table}``.
 
@@ -25,40 +28,51 @@ def lookup(
     ``spread_by``: columns that vary within a key, such as a row id. Finding those keys takes a
     pass over the rows, before which ``costly_rows`` are staged.
     """
-    joins = []
-    for key, table in tables.items():
-        keys = [key] if isinstance(key, str) else list(key)
-        joins.append((keys, table if fits_broadcast(table) else _smallest_form(table, rows.select(keys).distinct())))
-    if costly_rows and not is_stored(rows) and not all(fits_broadcast(table) for _, table in joins):
-        rows = stage(rows)
-
-    joined = rows
-    for keys, table in joins:
-        if fits_broadcast(table):
-            joined = joined.join(table, keys, "left")
-        else:
-            joined = _salted_join(joined, table, keys, _is_hot(rows, keys), spread_by)
-    return joined
+    small, large = {}, {}
+    for columns, table in tables.items():
+        key = (columns,) if isinstance(columns, str) else columns
+        if not fits_broadcast(table):
+            table = _smallest_form(table, rows.select(*key).distinct())
+        (small if fits_broadcast(table) else large)[key] = table
+
+    if large:
+        if costly_rows and not is_stored(rows):
+            rows = stage(rows)
+        for key, is_hot in _hot_keys(rows, list(large)).items():
+            rows = _salted_join(rows, large[key], key, is_hot, spread_by)
+    for key, table in small.items():
+        rows = rows.join(F.broadcast(table), list(key), "left")
+    return rows
+
+
+def common_keys(many: DataFrame, fewer: DataFrame) -> DataFrame:
+    """The distinct rows without nulls that two tables of the same key columns share."""
+    key, wanted = fewer.columns, fewer.distinct()
+    if fits_broadcast(wanted):
+        return many.join(F.broadcast(wanted), key, "left_semi").distinct()
+    return many.distinct().join(wanted, key)
 
 
 def _smallest_form(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     """A table that looks too large, cut down to the wanted keys if those are few, and with its true size known."""
     if fits_broadcast(wanted_keys):
-        table = table.join(wanted_keys, wanted_keys.columns, "left_semi")
+        table = table.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
     return table if is_stored(table) else stage(table)
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the frequent keys, found in one pass without a shuffle. Salting a rare key does no harm."""
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    frequent = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
-    return key_hash.isin(frequent)
+def _hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
+    """For each key a test for its frequent values, all found in one pass. Taking a rare value for hot does no harm."""
+    hashes = ["xxhash64({})".format(", ".join(f"string({name})" for name in key)) for key in keys]
+    hashed = rows.selectExpr(*[f"{key_hash} AS hash_{place}" for place, key_hash in enumerate(hashes)])
+    frequent = hashed.freqItems(hashed.columns, HOT_SHARE).first()
+    return {
+        key: F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in values)})" if values else "false")
+        for key, key_hash, values in zip(keys, hashes, frequent, strict=True)
+    }
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, spread_by: Sequence[str]
-) -> DataFrame:
-    salts = 4 * shuffle_partitions(rows.sparkSession)
+def _salted_join(rows: DataFrame, table: DataFrame, key: Key, is_hot: Column, spread_by: Sequence[str]) -> DataFrame:
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+    return salted.join(copies, [*key, "salt"], "left").drop("salt")

@@ -21,8 +21,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def is_stored(table: DataFrame) -> bool:
-    """Whether reading the table computes nothing."""
-    return _optimized_plan(table).children().isEmpty()
+    """Whether reading the table computes nothing; it may redistribute the rows."""
+    plan = _optimized_plan(table)
+    if plan.nodeName().startswith("Repartition"):
+        plan = plan.child()
+    return plan.children().isEmpty()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

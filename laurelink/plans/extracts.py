@@ -1,44 +1,52 @@
-"""Jobs that bring source data in."""
+"""Jobs that bring source data in.
+
+With ``files_dir``, deliveries are read from the CSV files in that folder instead of from their table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelink.sources.award_files import award_file_verdicts, import_awards
 from laurelink.sources.catalogue_files import extract_deliveries, file_contracts, typed_records, unreadable
+from laurelink.sources.deliveries import delivered_lines
 from laurelink.sources.extracts import award_extract, with_winner_text
 from laurelink.sources.scratch import output_folder, stage
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import read_table
 
 
-def check_file_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_file_contracts(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Check the header of every delivered catalogue file, naming its missing and surplus columns."""
-    return file_contracts(read_table(spark, data_dir, "catalogue_csv")).select(
+    return file_contracts(delivered_lines(spark, data_dir, "catalogue_csv", files_dir)).select(
         "file_name", "accepted", "missing_columns", "dropped_columns", "index_column", "records"
     )
 
 
-def extract_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_catalogue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Read the delivered catalogue files into the typed raw extract, reporting what cannot be read."""
     store = TableStore(output_folder(spark, output_dir) / "delivered_catalogue")
-    return extract_deliveries(read_table(spark, data_dir, "catalogue_csv"), store)
+    return extract_deliveries(delivered_lines(spark, data_dir, "catalogue_csv", files_dir), store)
 
 
-def list_unreadable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_unreadable_records(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """List every record of an accepted catalogue file that cannot be read, and why, for its sender to correct."""
-    lines = read_table(spark, data_dir, "catalogue_csv")
+    lines = delivered_lines(spark, data_dir, "catalogue_csv", files_dir)
     return unreadable(typed_records(lines, stage(file_contracts(lines))))
 
 
-def check_award_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_award_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Tell for every delivered award file why an import would reject it, if so."""
-    return award_file_verdicts(read_table(spark, data_dir, "award_csv"))
+    return award_file_verdicts(delivered_lines(spark, data_dir, "award_csv", files_dir))
 
 
-def import_award_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_award_source(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Import the delivered award files into the numbered source table and reconcile the counts."""
     store = TableStore(output_folder(spark, output_dir) / "award_source")
-    return import_awards(read_table(spark, data_dir, "award_csv"), store)
+    return import_awards(delivered_lines(spark, data_dir, "award_csv", files_dir), store)
 
 
 def extract_awards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

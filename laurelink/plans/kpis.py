@@ -89,15 +89,14 @@ def kpi_dedupe_impact(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def recognition_rank_test(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Test whether recognized artists are more popular: medians, Mann-Whitney test and Cliff's delta."""
-    return popularity.rank_test(popularity.artist_histogram(_mart(spark, data_dir, warehouse_dir)))
+    return popularity.rank_test(_mart(spark, data_dir, warehouse_dir))
 
 
 def bootstrap_median_gap(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, resamples: int = 2000, seed: int = 42
 ) -> DataFrame:
     """Give a 95% bootstrap interval for the gap in median popularity between recognized and other artists."""
-    histogram = popularity.artist_histogram(_mart(spark, data_dir, warehouse_dir))
-    return popularity.recognition_stats(histogram, resamples, seed).select(
+    return popularity.recognition_stats(_mart(spark, data_dir, warehouse_dir), resamples, seed).select(
         *popularity.COHORT, "n_recognized", "n_other", "median_gap", "ci_lower", "ci_upper"
     )
 

@@ -55,8 +55,10 @@ def resolve_credit_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every distinct credit, contributor and nominee text to catalogue artists."""
     parsed = matching.parse_credits(use_all_cores(_awards(spark, data_dir), AWARD_ID))
     texts = parsed.select(F.explode(F.array("artist", "nominee", "worker_credit")).alias("credit"))
-    attempts = matching.credit_attempts(texts.where(has_text(F.col("credit"))).distinct(), "credit")
-    return matching.resolve_credits(attempts, _index(spark, data_dir))
+    distinct_texts = texts.where(has_text(F.col("credit"))).distinct().withColumn("digest", F.sha2("credit", 256))
+    attempts = matching.credit_attempts(use_all_cores(distinct_texts, "digest"), "digest", "credit")
+    resolved = matching.resolve_credits(attempts, _index(spark, data_dir), "digest")
+    return resolved.select("credit", "method", "artist_key", "matched_keys", "n_pieces")
 
 
 def match_awards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from laurelink.functions.credits import award_business_key
 from laurelink.integration.tracks import LISTING_GRAIN, LISTING_ID
 from laurelink.operators.groups import union_all
 from laurelink.profiling import columns, sources
+from laurelink.sources.deliveries import delivered_lines
 from laurelink.sources.files import file_report
 from laurelink.sources.scratch import output_folder
 from laurelink.sources.tables import Sources, read_table
@@ -83,6 +84,6 @@ def profile_dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame
     return sources.dictionary_coverage(Sources.read(spark, data_dir))
 
 
-def detect_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_numeric_columns(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Decide for every column of every delivered file whether it can become numeric without loss."""
-    return sources.numeric_file_columns(read_table(spark, data_dir, "catalogue_csv"))
+    return sources.numeric_file_columns(delivered_lines(spark, data_dir, "catalogue_csv", files_dir))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laurelink.integration import metrics
 from laurelink.integration.awards import award_artists
@@ -23,6 +24,7 @@ from laurelink.quality.deliveries import file_verdicts
 from laurelink.quality.gates import Gate
 from laurelink.session import literal_table
 from laurelink.sources.catalogue_files import file_contracts, typed_records
+from laurelink.sources.deliveries import delivered_lines
 from laurelink.sources.files import file_report
 from laurelink.sources.scratch import output_folder, stage
 from laurelink.sources.store import TableStore
@@ -113,9 +115,11 @@ def gate_unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gate_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gate_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Gate every delivered catalogue file on its own; the evidence has one JSON line per file."""
-    lines = read_table(spark, data_dir, "catalogue_csv")
+    lines = delivered_lines(spark, data_dir, "catalogue_csv", files_dir)
     contracts = stage(file_contracts(lines))
     verdicts = file_verdicts(contracts, typed_records(lines, contracts).where("problem IS NULL"))
     store = TableStore(output_folder(spark, output_dir) / "evidence" / "deliveries")
@@ -136,7 +140,7 @@ def sample_match_audit(
     """Draw a reproducible sample of matches per method and write it as a sheet to be judged by hand."""
     integration = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
     sample = stage(audit.sample_matches(integration.award_artists, size, seed))
-    sampled_songs = integration.performers.join(sample, "artist_key", "left_semi")
+    sampled_songs = integration.performers.join(F.broadcast(sample), "artist_key", "left_semi")
     matched_names = catalogue_artists(sampled_songs).selectExpr("artist_key", "display_name AS matched_artist")
     sheet = sample.join(matched_names, "artist_key").select(*sample.columns[:-1], "matched_artist", "label")
     one_file = sheet.repartition(1).sortWithinPartitions("match_method", "sample_no")

@@ -6,14 +6,59 @@ and joined to the records, so a huge file is parsed by as many tasks as it has s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelink.functions.csv_fields import split_record
 from laurelink.functions.evaluation import pinned
 from laurelink.operators.groups import first_per_group
 from laurelink.operators.lookup import lookup
+from laurelink.operators.ordering import number_rows, running_total
 from laurelink.operators.sizing import use_all_cores
+from laurelink.sources.tables import read_table
+
+# A quote that is still open after this many lines is taken for a stray one.
+MAX_RECORD_LINES = 10_000
+
+
+def delivered_lines(spark: SparkSession, data_dir: str, table: str, files_dir: str | None) -> DataFrame:
+    """The records of the CSV files in ``files_dir`` or, without one, those that the input table holds."""
+    return read_delivered_files(spark, files_dir) if files_dir else read_table(spark, data_dir, table)
+
+
+def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Cut the CSV files of a folder into records, as a table of ``DELIVERED_LINES``.
+
+    Spark's own reader gives a file with line breaks in its fields to a single task. Here the
+    files are split anywhere: a line starts a record if an even number of quotes precedes it.
+    The lines of a record whose quote never closes are kept as records of their own, and empty
+    lines between records are skipped.
+    """
+    physical = spark.read.text(path, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "_metadata.file_modification_time AS received_at",
+        "value",
+        """length(value) - length(replace(value, '"')) AS quotes""",
+    )
+    quoted = running_total(physical, ["file_name"], "place", "quotes").withColumn("starts", 1 - F.col("before") % 2)
+    started = running_total(quoted.drop("before", "overall"), ["file_name"], "place", "starts")
+    lines = started.withColumn("record", F.expr("before + starts"))
+
+    record = ("file_name", "record")
+    unclosed = lines.groupBy(*record).agg(F.expr(f"sum(quotes) % 2 = 1 OR count(*) > {MAX_RECORD_LINES} AS unclosed"))
+    joined = r"array_join(sort_array(collect_list(struct(place, value))).value, '\n')"
+    records = (
+        lookup(lines, {record: unclosed.where("unclosed")}, ["place"])
+        .groupBy(*record, "received_at", F.expr("if(unclosed, place, NULL) AS single"))
+        .agg(F.regexp_replace(F.expr(joined), r"\r\z", "").alias("line_text"))
+        .where("line_text <> ''")
+    )
+    numbered = number_rows(records, [*record, "single"], "line_id")
+    headers = numbered.groupBy("file_name").agg(F.min("line_id").alias("header_id"))
+    return lookup(numbered, {"file_name": headers}, ["line_id"]).selectExpr(
+        "line_id", "file_name", "line_id - header_id AS line_no", "line_text", "received_at"
+    )
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -47,13 +47,12 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     index = "source_row_index" if "source_row_index" in header else next(iter(unnamed), None)
     types = {field.name: field.dataType for field in LISTINGS} | {index: LongType()}
     rows = read_csv(spark, path, StructType([StructField(name, types.get(name, StringType())) for name in header]))
-    require_columns(rows, REQUIRED_LISTING_COLUMNS, path)
     if index is None:
         placed = rows.selectExpr("*", "_metadata.file_path AS file", "monotonically_increasing_id() AS place")
         rows = number_rows(placed, ["file", "place"], "number").withColumn("source_row_index", F.col("number") - 1)
     else:
         rows = rows.withColumnRenamed(index, "source_row_index")
-    return rows.select(*LISTINGS.names)
+    return rows.select(*[name for name in LISTINGS.names if name in rows.columns])
 
 
 def read_award_database(

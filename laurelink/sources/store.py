@@ -8,7 +8,7 @@ interrupted run wrote is never seen, and nothing that was published is changed o
     <root>/versions/0000000001.json
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -83,11 +83,13 @@ class Change:
         writes = {name: partial(self.replace, name, rows, file_format) for name, rows in tables.items()}
         return concurrently(self.folder.spark, writes)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without touching its files, and return the new rows as read back."""
+    def append(self, name: str, rows: DataFrame, superseded: Collection[str] = ()) -> DataFrame:
+        """Add rows to a table as a new part, in place of any ``superseded`` parts, and return them as read back."""
+        stored = self._tables.get(name)
+        kept = [folder for folder in stored.folders if folder not in superseded] if stored else []
         written = self.replace(name, rows)
-        if name in self.base.tables:
-            self._tables[name].folders[:0] = self.base.tables[name].folders
+        added = self._tables[name]
+        self._tables[name] = StoredTable([*kept, *added.folders], added.file_format, added.schema)
         return written
 
     def discard(self) -> None:

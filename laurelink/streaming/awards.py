@@ -35,7 +35,7 @@ class MatchAwards(StreamJob):
             "category_family",
             "recognition_tier",
         )
-        change.append("matched_awards", matched)
+        upsert(change, "matched_awards", matched)
 
     def result(self) -> DataFrame:
         return self.store.snapshot().read("matched_awards")

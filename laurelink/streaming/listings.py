@@ -77,7 +77,8 @@ class MergeDeliveries(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         contracts = stage(file_contracts(batch))
         good = stage(typed_records(batch, contracts).where("problem IS NULL").drop("problem", "line_text"))
-        verdicts = change.append("verdicts", file_verdicts(contracts, good))
+        verdicts = stage(file_verdicts(contracts, good))
+        upsert(change, "verdicts", verdicts)
         admitted = (
             lookup(good, {"file_name": verdicts.select("file_name", "verdict")}, ["line_no"])
             .where(F.expr(IS_ADMITTED) & has_text(F.col("artists")))

@@ -5,7 +5,8 @@ after a failure is recognized by that number and skipped.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -17,21 +18,34 @@ from laurelink.session import literal_table
 from laurelink.sources.scratch import scratch_folder, scratch_scope
 from laurelink.sources.store import Change, TableStore
 
-# A table is merged into one part when it has this many, which limits the work of its readers.
+# When a table has this many parts some are merged, which limits the work of its readers.
 MAX_TABLE_PARTS = 16
 
 
-def upsert(change: Change, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+def upsert(
+    change: Change, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
     """Merge rows into a table, at a cost that follows the new rows instead of the table.
 
     They are stored as one more part; ``merge``, applied to all parts, gives the table. It must
-    accept its own output and must not care how the rows were divided.
+    accept its own output and must not care how the rows were divided. By default rows are appended.
     """
-    stored = change.base.tables.get(name)
+    stored, root, superseded = change.base.tables.get(name), change.base.root, []
     if stored and len(stored.folders) >= MAX_TABLE_PARTS:
-        change.replace(name, merge(change.base.read(name).unionByName(rows)))
-    else:
-        change.append(name, merge(rows))
+        superseded = _parts_of_like_size({folder: (root / folder).size() for folder in stored.folders})
+        rows = replace(stored, folders=superseded).read(root).unionByName(rows)
+    change.append(name, merge(rows), superseded)
+
+
+def _parts_of_like_size(sizes: Mapping[str, int]) -> list[str]:
+    """The smallest parts, up to one that outweighs them together; so a large part is seldom rewritten."""
+    chosen, held = [], 0
+    for folder in sorted(sizes, key=sizes.get):
+        if len(chosen) >= 2 and sizes[folder] > held:
+            break
+        chosen.append(folder)
+        held += sizes[folder]
+    return chosen
 
 
 class StreamJob(ABC):

@@ -92,7 +92,7 @@ class StarBuilder:
 
     def _resolved(self, rows: DataFrame, row_id: str, *keys: str) -> DataFrame:
         surrogates = {key: self._members[key].select(key, _SURROGATES[key]) for key in keys}
-        return lookup(rows, surrogates, [row_id]).withColumn("batch_id", F.lit(self._batch_id))
+        return lookup(rows, surrogates, [row_id], costly_rows=True).withColumn("batch_id", F.lit(self._batch_id))
 
     def unresolved_keys(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Per key column: the rows without a value, and the rows and members that its dimension lacks."""
@@ -114,11 +114,11 @@ class StarBuilder:
     def dim_artist(self) -> DataFrame:
         """The attributes of every artist. The catalogue's spelling of a name beats that of an award credit."""
         tables = self._integrated
-        credited = tables.linked_awards.where(has_text(F.col("artist")))
+        credit = F.min_by("artist", F.struct(~has_text(F.col("artist")), "artist")).alias("credit")
         artists = self.artist_keys
         for attributes in (
             catalogue_artists(tables.performers),
-            credited.groupBy("artist_key").agg(F.min("artist").alias("credit")),
+            tables.linked_awards.where("artist <> ''").groupBy("artist_key").agg(credit),
             tables.award_artists.groupBy("artist_key").agg(F.count_distinct("year", "category").alias("award_count")),
             tables.genre_profiles,
         ):

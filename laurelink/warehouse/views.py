@@ -17,7 +17,8 @@ def track_view(star: Star | StarBuilder) -> DataFrame:
     dimensions = {
         "genre_sk": star.dim_genre, "artist_sk": star.dim_artist.select("artist_sk", "artist_key", "display_name")
     }
-    return lookup(star.fact_track_artist.dropna(subset="genre_sk"), dimensions, ["track_id", "genre_sk"]).selectExpr(
+    flat = lookup(star.fact_track_artist, dimensions, ["track_id", "genre_sk"], costly_rows=True)
+    return flat.dropna(subset="genre_sk").selectExpr(
         "track_id",
         "artist_sk",
         "genre_sk",
@@ -40,7 +41,7 @@ def award_view(star: Star | StarBuilder) -> DataFrame:
         "category_sk": star.dim_award_category,
         "artist_sk": star.dim_artist.select("artist_sk", "artist_key", "display_name"),
     }
-    return lookup(star.fact_award, dimensions, ["award_sk"]).select(
+    return lookup(star.fact_award, dimensions, ["award_sk"], costly_rows=True).select(
         "source_row_number",
         "award_bk",
         "artist_sk",

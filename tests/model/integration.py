@@ -346,8 +346,9 @@ class IntegrationModel:
 
     @cached_property
     def shown_names(self):
-        credits = b.groups([row for row in self.match_awards if not b.blank(row["artist"])], "artist_key")
-        names = {key: min(b.column(credits.get(key, []), "artist"), default=key) for key in self.keys["artist_key"]}
+        names = {key: key for key in self.keys["artist_key"]}
+        for key, rows in b.groups([row for row in self.match_awards if row["artist"]], "artist_key").items():
+            names[key] = key and min(b.column(rows, "artist"), key=lambda text: (b.blank(text), text))
         for key, rows in self.performers.items():
             names[key] = min((-uses, name) for name, uses in Counter(b.column(rows, "display_name")).items())[1]
         return names

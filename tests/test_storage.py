@@ -8,7 +8,14 @@ import pytest
 from laurelink.errors import SourceContractError
 from laurelink.plans import catalogue, extracts, warehouse
 from laurelink.session import concurrently
-from laurelink.sources.extracts import REQUIRED_LISTING_COLUMNS, award_extract, read_award_database, read_catalogue_csv
+from laurelink.sources.deliveries import read_delivered_files
+from laurelink.sources.extracts import (
+    REQUIRED_LISTING_COLUMNS,
+    award_extract,
+    catalogue_extract,
+    read_award_database,
+    read_catalogue_csv,
+)
 from laurelink.sources.scratch import scratch_scope, shared_folder, stage
 from laurelink.sources.store import ConcurrentCommitError, TableStore
 from laurelink.sources.tables import MAX_DICTIONARY_ROWS, dictionary_rows, read_table
@@ -78,12 +85,38 @@ def test_catalogue_csv_keeps_values_and_row_order(spark, tmp_path, index):
     assert_same_rows(rows_of(read_catalogue_csv(spark, str(tmp_path / "catalogue.csv"))), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_files_are_cut_into_records_across_splits(spark, tmp_path, line_end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    notes = ["plain", 'say "x"', "two\nlines", 'a\r\n\n"b"\r', "", "é\U00020000"]
+    files = {
+        "big file.csv": [csv_record([n, notes[n % 6], notes[n % 5]]) for n in range(200)],
+        "stray quote.csv": ["a,b", '1,2"', "3,4", "5,6"],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_bytes((line_end.join(records) + line_end * 2).encode())
+
+    lines = read_delivered_files(session, str(tmp_path)).collect()
+    assert len({line.line_id for line in lines}) == len(lines)
+    expected = [(name, number, text) for name, records in files.items() for number, text in enumerate(records)]
+    assert sorted((line.file_name, line.line_no, line.line_text) for line in lines) == expected
+
+
+def test_award_files_on_disk_import_like_their_table(spark, data_dir, model, tmp_path):
+    for line in sorted(model("sf0.001").table("award_csv"), key=lambda line: line["line_no"]):
+        with open(tmp_path / line["file_name"], "ab") as file:
+            file.write(line["line_text"].encode() + b"\n")
+    imported = extracts.import_award_source(spark, data_dir("empty"), files_dir=str(tmp_path))
+    assert_same_rows(rows_of(imported), model("sf0.001").import_award_source)
+
+
 def test_missing_columns_are_all_named(spark, data_dir, tmp_path):
     with pytest.raises(SourceContractError, match="nominee, year"):
         award_extract(read_table(spark, data_dir("awkward"), "award_records").drop("year", "nominee", "img"))
     (tmp_path / "short.csv").write_text(",".join(REQUIRED_LISTING_COLUMNS[2:]) + "\n")
     with pytest.raises(SourceContractError, match="artists, track_id"):
-        read_catalogue_csv(spark, str(tmp_path / "short.csv"))
+        catalogue_extract(read_catalogue_csv(spark, str(tmp_path / "short.csv")))
 
 
 def test_a_database_is_read_in_ranges_of_its_key():

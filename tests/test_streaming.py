@@ -59,6 +59,20 @@ def test_an_earlier_row_arriving_last_wins_across_compactions(output, land, monk
     assert len(job.store.snapshot().tables["listings"].folders) <= 2
 
 
+def test_compaction_leaves_a_large_part_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_TABLE_PARTS", 3)
+    store = TableStore(output)
+    store.publish("numbers", spark.range(100_000))
+    (large,) = store.snapshot().tables["numbers"].folders
+    for _ in range(6):
+        change = store.begin()
+        runner.upsert(change, "numbers", spark.range(1, numPartitions=1))
+        change.commit()
+    parts = store.snapshot().tables["numbers"].folders
+    assert large in parts and len(parts) <= 3
+    assert store.snapshot().read("numbers").count() == 100_006
+
+
 def test_a_tolerance_is_judged_on_all_rows_so_far(spark, output, land):
     def duration_check(landing):
         return streams.stream_raw_gate(spark, "unused", output.path, landing).where("check_id = 'S4'").first().success
