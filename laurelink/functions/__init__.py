@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions. All but the similarity score run inside the JVM."""

@@ -1,27 +1,36 @@
 """Similarity of match keys, regardless of word order."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Match keys hold only letters, numbers and spaces, so this character matches nothing in them.
-_FILLER = "#"
-
 
 def sorted_words(key: Column) -> Column:
     return F.array_join(F.sort_array(F.split(key, " ")), " ")
 
 
 def common_subsequence_length(left: Column, right: Column) -> Column:
-    """The length of the longest common subsequence, by way of the built-in edit distance.
+    """The length of the longest common subsequence, for which Spark has no function.
 
-    With enough filler around each character of ``right``, every unmatched character of ``left``
-    can replace a filler at the price that inserting the filler would cost anyway. The distance
-    is then the padded length minus the matches. No more characters stay unmatched than the
-    plain edit distance, so that much filler is enough.
+    Bit-parallel (Crochemore et al., 2001): one integer holds a whole row of the usual table, so
+    even very long texts are cheap. The functions are local so that they travel with the job.
     """
-    filler = F.repeat(F.lit(_FILLER), F.levenshtein(left, right))
-    padded = F.concat(filler, F.regexp_replace(right, "(?s).", F.concat(F.lit("$0"), filler)))
-    return F.length(padded) - F.levenshtein(left, padded)
+
+    def length(first: str, second: str) -> int:
+        places: dict[str, int] = {}
+        for place, letter in enumerate(first):
+            places[letter] = places.get(letter, 0) | 1 << place
+        row = full = (1 << len(first)) - 1
+        for letter in second:
+            matches = row & places.get(letter, 0)
+            row = (row + matches) | (row - matches)
+        return len(first) - (row & full).bit_count()
+
+    @F.arrow_udf("int")
+    def lengths(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return pa.array(map(length, firsts.to_pylist(), seconds.to_pylist()), pa.int32())
+
+    return lengths(left, right)
 
 
 def similarity(left: Column, right: Column) -> Column:

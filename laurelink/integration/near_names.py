@@ -7,7 +7,7 @@ from laurelink.functions.similarity import sorted_words
 from laurelink.integration.matching import AWARD_ID, matchable_keys
 from laurelink.operators.graph import connected_components
 from laurelink.operators.lookup import lookup
-from laurelink.operators.similarity_join import similar_pairs, similar_pairs_within
+from laurelink.operators.similarity_join import SimilarityJoin
 from laurelink.sources.scratch import stage
 
 MATCH_THRESHOLD = 95
@@ -25,8 +25,9 @@ def _unmatched_credits(matches: DataFrame) -> DataFrame:
 def _similar_artists(credits: DataFrame, index: DataFrame, threshold: int) -> DataFrame:
     """Every credit ``text`` and indexed ``artist_key`` whose ``similarity`` reaches the threshold."""
     artists = _with_text(index)
-    pairs = similar_pairs(credits, artists, threshold).join(artists.toDF("artist_key", "right_text"), "right_text")
-    return pairs.selectExpr("left_text AS text", "artist_key", "similarity")
+    pairs = SimilarityJoin(threshold).between(credits, artists)
+    named = pairs.join(artists.toDF("artist_key", "right_text"), "right_text")
+    return named.selectExpr("left_text AS text", "artist_key", "similarity")
 
 
 def with_fuzzy_matches(matches: DataFrame, index: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
@@ -62,7 +63,7 @@ def alias_clusters(performers: DataFrame, threshold: int = MATCH_THRESHOLD) -> D
     Keys with the same words are one node of the graph, so they never pair up with each other.
     """
     keys = stage(_with_text(matchable_keys(performers)))
-    links = similar_pairs_within(keys, threshold).select("left_text", "right_text")
+    links = SimilarityJoin(threshold).within(keys).select("left_text", "right_text")
     components = connected_components(links).toDF("text", "component")
     members = lookup(keys, {"text": components}, ["artist_key"]).selectExpr(
         "artist_key", "coalesce(component, text) AS component"

@@ -15,6 +15,8 @@ many names share, like 'orchestra', does not put them into one bucket.
   resists that is compared in blocks. No pair is ever given up.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from laurelink.functions.evaluation import pinned
 from laurelink.functions.similarity import similarity
 from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
-from laurelink.operators.sizing import use_all_cores
+from laurelink.operators.sizing import shuffle_partitions, use_all_cores
 from laurelink.sources.scratch import stage
 
 MIN_THRESHOLD = 80
@@ -30,140 +32,157 @@ MAX_MASK_BITS = 7
 MAX_ALPHABET_PARTS = 4
 MAX_SPLITS = 3
 
-# Texts per side of one block; a bucket is crowded if it holds more pairs than a block.
-BLOCK_SIDE = 500
-
-# Above this length a pair is costlier to compare than to shuffle, so repeats are removed first.
-_LONG_TEXT = 100
+# Up to this length the built-in edit distance is a cheap way to rule a pair out.
+SHORT_TEXT = 100
 
+_LEAST_CHUNKED_BUDGET = MAX_ALPHABET_PARTS * MAX_MASK_BITS
 
-def similar_pairs(left: DataFrame, right: DataFrame, threshold: int, block_side: int = BLOCK_SIDE) -> DataFrame:
-    """Every ``(left_text, right_text, similarity)`` that reaches the threshold, each pair once.
+# One bit per letter, set if it occurs an odd number of times. Each left-over character flips one.
+_PARITY = "aggregate(split(text, ''), 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter) % 64))"
 
-    Both inputs have a column ``text`` of non-empty match keys.
-    """
-    sides = union_all(
-        [left.select("text", F.lit(True).alias("is_left")), right.select("text", F.lit(False).alias("is_left"))]
-    )
-    texts = sides.groupBy("text").agg(F.max("is_left").alias("is_left"), (~F.min("is_left")).alias("is_right"))
-    return _verified(candidate_pairs(texts, threshold, block_side), threshold)
-
-
-def similar_pairs_within(texts: DataFrame, threshold: int, block_side: int = BLOCK_SIDE) -> DataFrame:
-    """Like ``similar_pairs`` for one set of texts; ``left_text`` is the lesser of each pair."""
-    both_sides = texts.select("text").distinct().selectExpr("text", "true AS is_left", "true AS is_right")
-    return _verified(candidate_pairs(both_sides, threshold, block_side).where("left_text < right_text"), threshold)
-
-
-def candidate_pairs(texts: DataFrame, threshold: int, block_side: int) -> DataFrame:
-    """Pairs of a ``text`` marked ``is_left`` and one marked ``is_right``, with every similar pair among them."""
-    if not MIN_THRESHOLD <= threshold <= 100:
-        raise ValueError(f"the threshold must lie between {MIN_THRESHOLD} and 100, not {threshold}")
-    texts = use_all_cores(texts, "text").withColumn("bucket", F.lit(0))
-    entries = union_all([_mask_buckets(texts, threshold, seed=0), _chunk_buckets(texts, threshold)])
-    pairs = []
-    for split in range(1, MAX_SPLITS + 1):
-        entries = stage(entries)
-        crowded = stage(_crowded_buckets(entries, block_side))
-        if crowded.isEmpty():
-            pairs.append(_pairs_in_buckets(entries))
-            break
-        sized = lookup(entries, {"bucket": crowded}, spread_by=["text"])
-        split_again = F.col("left_blocks").isNotNull() & F.col("is_masked") & F.lit(split < MAX_SPLITS)
-        pairs.append(_pairs_in_blocks(sized.where(~split_again)))
-        entries = _mask_buckets(sized.where(split_again), threshold, seed=split)
-    return union_all(pairs)
-
-
-def _budget(length: Column, threshold: int) -> Column:
-    """The most characters that can be left over between a text of this length and a longer one."""
-    return F.floor(length * (2 * (100 - threshold)) / threshold).cast("int")
-
-
-def _alphabet_parts(length: Column, threshold: int) -> Column:
-    """Into how many parts the alphabet is dealt for pairs whose shorter text has this length."""
-    return (_budget(length, threshold) / MAX_MASK_BITS).cast("int") + 1
-
-
-def _mask_buckets(texts: DataFrame, threshold: int, seed: int) -> DataFrame:
-    """Divide each text's bucket by what every mask leaves of the text."""
-    length = F.length("text").cast("long")
-    budget = _budget(length, threshold)
-    fewest_parts = _alphabet_parts(F.ceil(length * threshold / (200 - threshold)), threshold)
-    most_parts = F.least(_alphabet_parts(length, threshold), F.lit(MAX_ALPHABET_PARTS))
-    parts, part, mask = F.col("parts"), F.col("part"), F.col("mask")
-
-    letter_bits = F.transform(F.split("text", ""), lambda letter: F.hash(letter, F.lit(seed)))
-    in_part = F.filter(letter_bits, lambda bits: F.pmod(F.shiftright(bits, MAX_MASK_BITS), parts) == part)
-    masks = F.pow(2, F.least(F.floor(budget / parts) + 1, F.lit(MAX_MASK_BITS))).cast("int") - 1
-    remainder = F.filter("letters", lambda bits: F.bit_count(bits.bitwiseAND(mask)) % 2 == 1)
-    bucket = F.xxhash64("bucket", parts, part, mask, F.when(budget > 0, remainder).otherwise(F.col("letters")))
-    return (
-        texts.where(fewest_parts <= MAX_ALPHABET_PARTS)
-        .withColumn("parts", F.explode(F.sequence(fewest_parts, most_parts)))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("letters", in_part)
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), masks)))
-        .select(bucket.alias("bucket"), "text", "is_left", "is_right", F.lit(True).alias("is_masked"))
-    )
-
-
-def _chunk_buckets(texts: DataFrame, threshold: int) -> DataFrame:
-    """Buckets for very long texts: of ``budget + 1`` chunks of one text, the other holds at least one."""
-    least_budget = MAX_ALPHABET_PARTS * MAX_MASK_BITS
-    width = least_budget * threshold // max(2 * (100 - threshold) * (least_budget + 1), 1)
-    length, start = F.length("text").cast("long"), F.col("start")
-    return (
-        texts.where(_budget(length, threshold) >= least_budget)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), (length - width).cast("int"))))
-        .select(
-            F.xxhash64(F.substring("text", start + 1, width)).alias("bucket"),
-            "text",
-            (F.col("is_left") & (start % width == 0)).alias("is_left"),
-            "is_right",
-            F.lit(False).alias("is_masked"),
-        )
-        .where("is_left OR is_right")
-    )
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """Finds all pairs of non-empty match keys, in a column ``text``, whose similarity reaches the threshold.
 
-def _crowded_buckets(entries: DataFrame, block_side: int) -> DataFrame:
-    return (
-        entries.groupBy("bucket")
-        .agg((F.count_if("is_left") / block_side).alias("lefts"), (F.count_if("is_right") / block_side).alias("rights"))
-        .where("lefts * rights > 1")
-        .selectExpr("bucket", "int(ceil(lefts)) AS left_blocks", "int(ceil(rights)) AS right_blocks")
-    )
-
+    ``pairs_per_entry`` says how many pairs can be ruled out for the price of putting a text into
+    one more bucket; ``block_side`` is the number of texts per side that one task compares at once.
+    """
 
-def _side(entries: DataFrame, side: str, *columns: Column) -> DataFrame:
-    return entries.where(f"is_{side}").select("bucket", F.col("text").alias(f"{side}_text"), *columns)
+    threshold: int
+    pairs_per_entry: float = 50
+    block_side: int = 1000
+
+    def __post_init__(self):
+        if not MIN_THRESHOLD <= self.threshold <= 100:
+            raise ValueError(f"the threshold must lie between {MIN_THRESHOLD} and 100, not {self.threshold}")
+
+    def between(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Every similar ``left_text`` and ``right_text``, once, with their ``similarity``."""
+        sides = left.selectExpr("text", "true AS is_left").union(right.selectExpr("text", "false"))
+        texts = sides.groupBy("text").agg(F.expr("any(is_left) AS is_left"), F.expr("any(NOT is_left) AS is_right"))
+        return self._verified(self.candidates(texts))
+
+    def within(self, texts: DataFrame) -> DataFrame:
+        """Like ``between`` for one set of texts; ``left_text`` is the lesser of each pair."""
+        both_sides = texts.select("text").distinct().selectExpr("text", "true AS is_left", "true AS is_right")
+        return self._verified(self.candidates(both_sides).where("left_text < right_text"))
+
+    def candidates(self, texts: DataFrame) -> DataFrame:
+        """The pairs that share a bucket, of distinct texts marked ``is_left`` and ``is_right``."""
+        described = texts.selectExpr("*", "bigint(length(text)) AS size", f"{_PARITY} AS parity", "0L AS bucket")
+        pairs, unsettled = [], described
+        for split in range(MAX_SPLITS + 1):
+            entries = stage(self._mask_entries(use_all_cores(unsettled, "text", "bucket"), seed=split))
+            crowded = stage(self._crowded_buckets(entries, may_split=split < MAX_SPLITS))
+            sized = lookup(entries, {"bucket": crowded}, spread_by=["text"])
+            pairs.append(_pairs_in_blocks(sized.where("split_again IS NOT TRUE")))
+            if crowded.where("split_again").isEmpty():
+                break
+            unsettled = stage(sized.where("split_again").select(described.columns))
+
+        longest = described.where(self._budget(F.col("size")) >= _LEAST_CHUNKED_BUDGET)
+        if not longest.isEmpty():
+            pairs.append(self._pairs_sharing_a_chunk(longest))
+        return union_all(pairs)
+
+    def _budget(self, size: Column) -> Column:
+        """The most characters that can be left over between a text of this size and a longer one."""
+        return F.floor(size * (2 * (100 - self.threshold)) / self.threshold).cast("int")
+
+    def _alphabet_parts(self, size: Column) -> Column:
+        """Into how many parts the alphabet is dealt for pairs whose shorter text has this size."""
+        return (self._budget(size) / MAX_MASK_BITS).cast("int") + 1
+
+    def _mask_entries(self, texts: DataFrame, seed: int) -> DataFrame:
+        """Divide each text's bucket by what every mask leaves of the text; ``fan_out`` counts its new buckets."""
+        size, parts, part, mask = map(F.col, ("size", "parts", "part", "mask"))
+        budget, shortest_partner = self._budget(size), F.ceil(size * self.threshold / (200 - self.threshold))
+        fewest_parts = self._alphabet_parts(shortest_partner)
+        most_parts = F.least(self._alphabet_parts(size), F.lit(MAX_ALPHABET_PARTS))
+
+        letter_bits = F.transform(F.split("text", ""), lambda letter: F.hash(letter, F.lit(seed)))
+        in_part = F.filter(letter_bits, lambda bits: F.pmod(F.shiftright(bits, MAX_MASK_BITS), parts) == part)
+        masks = F.pow(2, F.least(F.floor(budget / parts) + 1, F.lit(MAX_MASK_BITS))).cast("int") - 1
+        remainder = F.filter("letters", lambda bits: F.bit_count(bits.bitwiseAND(mask)) % 2 == 1)
+        bucket = F.xxhash64("bucket", parts, part, mask, F.when(budget > 0, remainder).otherwise(F.col("letters")))
+        return (
+            texts.where(fewest_parts <= MAX_ALPHABET_PARTS)
+            .withColumn("parts", F.explode(F.sequence(fewest_parts, most_parts)))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumn("letters", in_part)
+            .withColumn("mask", F.explode(F.sequence(F.lit(1), masks)))
+            .withColumns({"bucket": bucket, "fan_out": masks * parts})
+            .select(*texts.columns, "fan_out")
+        )
 
+    def _pairs_sharing_a_chunk(self, texts: DataFrame) -> DataFrame:
+        """Pair very long texts: of ``budget + 1`` chunks of one text, the other holds at least one.
+
+        A digest stands in for each text until the pairs are known.
+        """
+        width = _LEAST_CHUNKED_BUDGET * self.threshold // (2 * (100 - self.threshold) * (_LEAST_CHUNKED_BUDGET + 1))
+        chunks = {"left": f"(.{{{width}}})", "right": f"(?=(.{{{width}}}))"}
+        digest = "sha2(text, 256)"
+        entries = stage(
+            union_all(
+                texts.where(f"is_{side}")
+                .selectExpr(f"{digest} AS text", "size", "parity", f"regexp_extract_all(text, '{pattern}') AS chunks")
+                .selectExpr("text", "size", "parity", "explode(array_distinct(chunks)) AS bucket", "0 AS fan_out")
+                .withColumns({f"is_{name}": F.lit(name == side) for name in chunks})
+                for side, pattern in chunks.items()
+            )
+        )
+        sized = lookup(entries, {"bucket": self._crowded_buckets(entries, may_split=False)}, spread_by=["text"])
+        digests = {f"{side}_text": f"{side}_digest" for side in chunks}
+        originals = {key: texts.selectExpr(f"{digest} AS {key}", f"text AS {name}") for name, key in digests.items()}
+        pairs = _pairs_in_blocks(sized).distinct().withColumnsRenamed(digests)
+        return lookup(pairs, originals, list(originals), costly_rows=True).drop(*originals)
+
+    def _crowded_buckets(self, entries: DataFrame, may_split: bool) -> DataFrame:
+        """The buckets that are cheaper to split again than to compare, or too large for one block."""
+        totals = ("count_if(is_left) AS lefts", "count_if(is_right) AS rights", "sum(fan_out) AS new_entries")
+        return (
+            entries.groupBy("bucket")
+            .agg(*map(F.expr, totals))
+            .selectExpr(
+                "bucket",
+                f"{may_split} AND double(lefts) * rights > new_entries * {self.pairs_per_entry} AS split_again",
+                f"int(ceil(lefts / {self.block_side})) AS left_blocks",
+                f"int(ceil(rights / {self.block_side})) AS right_blocks",
+            )
+            .where("split_again OR bigint(left_blocks) * right_blocks > 1")
+        )
 
-def _pairs_in_buckets(entries: DataFrame) -> DataFrame:
-    return _side(entries, "left").join(_side(entries, "right"), "bucket").select("left_text", "right_text")
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        """Rule pairs out by ever costlier tests, and score those that remain."""
+        left_over = f"int((left_size + right_size) * {100 - self.threshold} DIV 100)"
+        may_be_similar = (
+            f"bit_count(left_parity ^ right_parity) <= {left_over} AND abs(left_size - right_size) <= {left_over} "
+            f"AND (left_size > {SHORT_TEXT} OR levenshtein(left_text, right_text, {left_over}) >= 0)"
+        )
+        return (
+            candidates.where(may_be_similar)
+            .select("left_text", "right_text")
+            .distinct()
+            .withColumn("similarity", pinned(similarity(F.col("left_text"), F.col("right_text"))))
+            .where(F.col("similarity") >= self.threshold)
+        )
 
 
 def _pairs_in_blocks(entries: DataFrame) -> DataFrame:
-    """Pair the texts of each bucket, laying a crowded one out as a grid whose cells go to different tasks."""
+    """Pair the texts of each bucket, laying a large one out as a grid whose cells go to different tasks."""
+    cell = ["bucket", "left_block", "right_block"]
 
     def in_grid(side: str, other: str) -> DataFrame:
-        own_blocks, other_blocks = (F.coalesce(f"{name}_blocks", F.lit(1)) for name in (side, other))
-        own = F.pmod(F.hash("text"), own_blocks).alias(f"{side}_block")
-        return _side(entries, side, own, F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"))
-
-    pairs = in_grid("left", "right").join(in_grid("right", "left"), ["bucket", "left_block", "right_block"])
-    return pairs.select("left_text", "right_text")
-
-
-def _verified(candidates: DataFrame, threshold: int) -> DataFrame:
-    left_over = f"int((length(left_text) + length(right_text)) * {100 - threshold}L DIV 100)"
-    is_near = f"levenshtein(left_text, right_text, {left_over}) >= 0"
-    score = F.when(F.expr(is_near), similarity(F.col("left_text"), F.col("right_text")))
-    return (
-        candidates.where(f"abs(length(left_text) - length(right_text)) <= {left_over}")
-        .where(f"length(left_text) > {_LONG_TEXT} OR {is_near}")
-        .distinct()
-        .withColumn("similarity", pinned(score))
-        .where(F.col("similarity") >= threshold)
-    )
+        placed = entries.where(f"is_{side}").selectExpr(
+            "bucket",
+            *[f"{name} AS {side}_{name}" for name in ("text", "size", "parity")],
+            f"pmod(hash(text), nvl({side}_blocks, 1)) AS {side}_block",
+            f"explode(sequence(0, nvl({other}_blocks, 1) - 1)) AS {other}_block",
+        )
+        # The work lies in the pairs, so partitions must not be merged for holding few bytes.
+        return placed.repartition(shuffle_partitions(entries.sparkSession), *cell)
+
+    # Entries repeat their texts and compress so well that their size on disk would invite a broadcast.
+    return in_grid("left", "right").hint("merge").join(in_grid("right", "left"), cell).drop(*cell)

@@ -32,13 +32,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
-def use_all_cores(source: DataFrame, row_id: str) -> DataFrame:
+def use_all_cores(table: DataFrame, *row_id: str) -> DataFrame:
     """Spread a table over all cores if it is too small to come in that many partitions by itself.
 
     Worth it ahead of text processing, which costs far more per row than the shuffle does.
     """
-    spark = source.sparkSession
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(source) < cores * _settings(spark).filesMaxPartitionBytes():
-        return source.repartition(cores, row_id)
-    return source
+    if estimated_bytes(table) < cores * _settings(spark).filesMaxPartitionBytes():
+        return table.repartition(cores, *row_id)
+    return table

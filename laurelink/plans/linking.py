@@ -18,6 +18,7 @@ from laurelink.integration.prepared import (
 )
 from laurelink.integration.transform import transform
 from laurelink.operators.sizing import use_all_cores
+from laurelink.session import concurrently
 from laurelink.sources.scratch import output_folder, stage
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import Sources, read_table
@@ -31,6 +32,18 @@ def _index(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_index(read_table(spark, data_dir, "track_listings"))
 
 
+def _matches_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both staged, as the search for similar names reads them repeatedly."""
+    index, attempts = concurrently(
+        spark,
+        {
+            "index": lambda: stage(_index(spark, data_dir)),
+            "attempts": lambda: stage(matching.award_attempts(_awards(spark, data_dir))),
+        },
+    ).values()
+    return stage(matching.resolve_awards(attempts, index)), index
+
+
 def classify_award_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every award category label and sort it into a family."""
     labels = _awards(spark, data_dir).groupBy("category").agg(F.count("*").alias("award_rows"))
@@ -68,17 +81,14 @@ def match_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_match_awards(spark: SparkSession, data_dir: str, threshold: int = near_names.MATCH_THRESHOLD) -> DataFrame:
     """Match the awards, then link those still open to the most similar catalogue name."""
-    index = stage(_index(spark, data_dir))
-    matches = stage(matching.match_awards(_awards(spark, data_dir), index))
-    return near_names.with_fuzzy_matches(matches, index, threshold).drop("is_aggregate_credit")
+    return near_names.with_fuzzy_matches(*_matches_and_index(spark, data_dir), threshold).drop("is_aggregate_credit")
 
 
 def propose_match_candidates(
     spark: SparkSession, data_dir: str, threshold: int = near_names.REVIEW_THRESHOLD
 ) -> DataFrame:
     """List, for a person to decide, all catalogue artists that resemble an unmatched credit."""
-    index = stage(_index(spark, data_dir))
-    return near_names.review_candidates(stage(matching.match_awards(_awards(spark, data_dir), index)), index, threshold)
+    return near_names.review_candidates(*_matches_and_index(spark, data_dir), threshold)
 
 
 def prepare_awards(spark: SparkSession, data_dir: str) -> DataFrame:

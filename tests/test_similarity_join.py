@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from laurelink.operators.similarity_join import candidate_pairs, similar_pairs, similar_pairs_within
+from laurelink.operators.similarity_join import SimilarityJoin
 from laurelink.session import literal_table
 from tests.model.basics import similarity
 
@@ -38,29 +38,30 @@ def _all_pairs(left, right, threshold):
 def test_no_pair_is_missed_at_any_length(spark, threshold):
     texts = _families([*range(1, 45), *range(45, 140, 9), 200, 265, 290], threshold)
     left, right = texts[::2] + texts[1::6], texts[1::2]
-    found = similar_pairs(_table(spark, left * 2), _table(spark, right), threshold).collect()
+    found = SimilarityJoin(threshold).between(_table(spark, left * 2), _table(spark, right)).collect()
     assert sorted(found) == _all_pairs(left, right, threshold) != []
 
 
 def test_the_threshold_itself_qualifies(spark):
     texts = ["abcdefghijklmnopqrst", "abcdefghijXlmnopqrst", "bcdefghijklmnopqrst", "bcdefghijYlmnopqrst"]
-    found = similar_pairs_within(_table(spark, texts), 95).collect()
+    found = SimilarityJoin(95).within(_table(spark, texts)).collect()
     assert sorted(row.similarity for row in found) == [95, 200 * 19 / 39]
 
 
 def test_crowded_buckets_are_split_without_losing_pairs(shuffling_spark):
     texts = [f"radio orchestra number {n:03d}" for n in range(120)] + _families([300], 1)
-    found = similar_pairs_within(_table(shuffling_spark, texts), 95, block_side=3).collect()
+    found = SimilarityJoin(95, pairs_per_entry=0.5, block_side=3).within(_table(shuffling_spark, texts)).collect()
     assert sorted(found) == [pair for pair in _all_pairs(texts, texts, 95) if pair[0] < pair[1]]
 
 
 def test_a_shared_word_does_not_pair_everything(spark):
     draw = random.Random(2)
     texts = _table(spark, {"choir festival " + "".join(draw.choices(LETTERS[:21], k=9)) for _ in range(6000)})
-    candidates = candidate_pairs(texts.selectExpr("text", "true AS is_left", "true AS is_right"), 95, block_side=30)
+    sides = texts.selectExpr("text", "true AS is_left", "true AS is_right")
+    candidates = SimilarityJoin(95, pairs_per_entry=4).candidates(sides)
     assert candidates.where("left_text < right_text").count() < 0.01 * 6000**2 / 2
 
 
-def test_a_loose_threshold_is_refused(spark):
+def test_a_loose_threshold_is_refused():
     with pytest.raises(ValueError, match="threshold"):
-        similar_pairs_within(_table(spark, ["a"]), 50)
+        SimilarityJoin(50)
