@@ -27,15 +27,14 @@ def collaboration_distance(performers: DataFrame, award_artists: DataFrame) -> D
     )
     graph = GroupGraph(line_ups)
     recognized = award_artists.where(IS_PERFORMING_TIER).selectExpr("artist_key AS member").distinct()
-    found = concurrently(
-        performers.sparkSession,
-        {"counts": lambda: stage(graph.neighbour_counts()), "distances": lambda: graph.distances(recognized)},
+    counts, distances = concurrently(
+        performers.sparkSession, lambda: stage(graph.neighbour_counts()), lambda: graph.distances(recognized)
     )
     return (
         _without_placeholders(performers.select("artist_key").distinct())
         .toDF("member")
-        .join(found["counts"], "member", "left")
-        .join(found["distances"], "member", "left")
+        .join(counts, "member", "left")
+        .join(distances, "member", "left")
         .selectExpr(
             "member AS artist_key", "nvl(neighbours, 0) AS n_collaborators", "distance", "source AS nearest_recognized"
         )

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from laurelink.analytics import coverage, popularity
 from laurelink.analytics.charts import ChartRequest
 from laurelink.analytics.export import KPIS
 from laurelink.analytics.mart import Mart, StarMart
-from laurelink.session import concurrently, literal_table
+from laurelink.session import literal_table, map_concurrently
 from laurelink.sources.scratch import stage
 from laurelink.sources.tables import AUDIO_FEATURES
 from laurelink.warehouse.batch_log import recent_batches
@@ -207,5 +206,5 @@ def refresh(star: Star, log: DataFrame, filters: Mapping[str, Any] | None = None
         return rows
 
     spark = log.sparkSession
-    answered = concurrently(spark, {source: partial(chart_rows, source) for source in readers})
+    answered = map_concurrently(spark, chart_rows, readers)
     return literal_table(spark, sorted(row for rows in answered.values() for row in rows), CHART_DATA_SCHEMA)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from laurelink.analytics import coverage, popularity, winners
 from laurelink.analytics.mart import Mart, StarMart
 from laurelink.operators.groups import sort_terms
-from laurelink.session import concurrently
+from laurelink.session import map_concurrently
 from laurelink.sources.store import TableStore
 from laurelink.warehouse.star import Star
 
@@ -63,7 +62,7 @@ def export_kpis(star: Star, store: TableStore) -> dict[str, int]:
         rows = written.count() if len(preview) == PREVIEW_ROWS else len(preview)
         return {"location": (change.folder / name).path, "row_count": rows, "preview": preview}
 
-    summary = concurrently(store.root.spark, {name: partial(export, name) for name in KPIS})
+    summary = map_concurrently(store.root.spark, export, KPIS)
     change.folder.write_json("summary.json", summary)
     change.commit()
     return {name: entry["row_count"] for name, entry in summary.items()}

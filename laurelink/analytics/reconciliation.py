@@ -95,8 +95,8 @@ def measure(star: Star, genre_families: DataFrame) -> dict[str, Any]:
         star.dim_genre.selectExpr("count_if(genre_family <> 'Other') AS mapped_genres"),
         genre_families.selectExpr("count(*) AS dictionary_genres"),
     ]
-    rows = concurrently(tracks.sparkSession, {place: figure.first for place, figure in enumerate(figures)})
-    return {name: value for row in rows.values() for name, value in row.asDict().items()}
+    rows = concurrently(tracks.sparkSession, *[figure.first for figure in figures])
+    return {name: value for row in rows for name, value in row.asDict().items()}
 
 
 def judge(figures: Mapping[str, Any], log: DataFrame) -> list[Finding]:

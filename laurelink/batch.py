@@ -72,7 +72,7 @@ class Batch:
 
     def run(self) -> list[Outcome]:
         options = self._options
-        concurrently(self._output.spark, {"catalogue": self._take_in_catalogue, "awards": self._take_in_awards})
+        concurrently(self._output.spark, self._take_in_catalogue, self._take_in_awards)
         self._task("transform", self._transform, "validate_catalogue", "validate_awards")
         self._task("validate_prepared", self._validate_prepared, "transform")
         self._task("load", self._load, "validate_prepared", skip=options.skip_load)

@@ -107,12 +107,10 @@ class Integration:
     def __init__(self, sources: Sources, listing_columns: Sequence[str] = FOR_PREPARED_TRACKS, fuzzy: bool = False):
         self.performers, attempts, rules = concurrently(
             sources.listings.sparkSession,
-            {
-                "performers": lambda: stage(_performers(sources, listing_columns)),
-                "attempts": lambda: use_all_cores(stage(matching.award_attempts(sources.awards)), matching.AWARD_ID),
-                "rules": lambda: awards.CategoryRules.from_table(sources.category_rules),
-            },
-        ).values()
+            lambda: stage(_performers(sources, listing_columns)),
+            lambda: use_all_cores(stage(matching.award_attempts(sources.awards)), matching.AWARD_ID),
+            lambda: awards.CategoryRules.from_table(sources.category_rules),
+        )
         index = matching.name_index(self.performers)
         if fuzzy:
             index = stage(index)

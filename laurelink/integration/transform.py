@@ -50,29 +50,26 @@ def transform(sources: Sources, store: TableStore, fuzzy: bool = False) -> Trans
     by_decade = prepared.awards.groupBy("decade").agg(
         F.count("*").alias("award_rows"), F.sum("is_matched").alias("matched_rows"), metrics.match_rate_pct()
     )
-    found = concurrently(
+    measured, counts, distribution, songs, decades = concurrently(
         spark,
-        {
-            "metrics": lambda: change.replace("metrics", metrics.integration_metrics(prepared)),
-            "balance": balance.first,
-            "distribution": lambda: _records(metrics.match_distribution(prepared.awards)),
-            "songs": metrics.song_confirmation(prepared.awards).first,
-            "decades": lambda: sorted(_records(by_decade), key=lambda record: record["decade"]),
-        },
+        lambda: change.replace("metrics", metrics.integration_metrics(prepared)),
+        balance.first,
+        lambda: _records(metrics.match_distribution(prepared.awards)),
+        metrics.song_confirmation(prepared.awards).first,
+        lambda: sorted(_records(by_decade), key=lambda record: record["decade"]),
     )
-    counts = found["balance"]
     if counts.award_rows != counts.raw_awards:
         raise ReconciliationError(f"{counts.raw_awards} awards were read but {counts.award_rows} prepared")
 
     report = {
-        **found["metrics"].first().asDict(),
+        **measured.first().asDict(),
         "fuzzy_matching": fuzzy,
-        "match_distribution": found["distribution"],
-        "match_rate_by_decade": found["decades"],
-        "song_awards": found["songs"].asDict(),
+        "match_distribution": distribution,
+        "match_rate_by_decade": decades,
+        "song_awards": songs.asDict(),
     }
     change.folder.write_json("integration_metrics.json", report)
     decisions = [{"decision": text, "measure": name, "rows": counts[name]} for name, text in DECISIONS.items()]
     change.folder.write_json("summary.json", {"decisions": decisions, "row_balance": counts.asDict()})
     change.commit()
-    return Transformed(prepared, found["metrics"], literal_table(spark, [counts], balance.schema), report)
+    return Transformed(prepared, measured, literal_table(spark, [counts], balance.schema), report)

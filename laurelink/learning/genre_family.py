@@ -14,6 +14,9 @@ FEATURES = (*AUDIO_FEATURES, "liveness", "instrumentalness", "loudness", "tempo"
 # Weight of the identity in the correlation matrix; keeps constant or duplicated features harmless.
 SHRINKAGE = 0.01
 
+# No feature comes near this size; a value that does counts as missing instead of swamping all others.
+_ABSURD = 1e6
+
 # Parameters are cut to this many digits, so the order in which Spark added rows leaves no trace.
 _DIGITS = 9
 
@@ -23,7 +26,7 @@ def _number(value: float) -> str:
 
 
 def _filled(fill_values: list[float]) -> list[str]:
-    return [f"nvl({finite(name)}, {_number(fill)})" for name, fill in zip(FEATURES, fill_values, strict=True)]
+    return [f"nvl({finite(name, _ABSURD)}, {_number(fill)})" for name, fill in zip(FEATURES, fill_values, strict=True)]
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class FamilyModel:
 
     @classmethod
     def fit(cls, training: DataFrame, label: str) -> "FamilyModel":
-        fill_values = list(training.selectExpr(*[f"nvl(avg({finite(name)}), 0)" for name in FEATURES]).first())
+        fill_values = list(training.selectExpr(*[f"nvl(avg({finite(name, _ABSURD)}), 0)" for name in FEATURES]).first())
         complete = training.selectExpr(label, *_filled(fill_values)).toDF(label, *FEATURES)
         moments = Moments.within(complete, label, FEATURES)
 

@@ -1,5 +1,6 @@
 """Means and scatter within groups: all that linear models need to know of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from laurelink.sources.tables import dictionary_rows
 
 
-def finite(name: str) -> str:
-    """SQL for the column's value, with NaN and infinities as null."""
-    return f"if(abs(double({name})) < double('Infinity'), double({name}), NULL)"
+def finite(name: str, limit: float = math.inf) -> str:
+    """SQL for the column's value, or null if it is NaN or its magnitude reaches the limit."""
+    return f"if(abs(double({name})) < double('{limit}'), double({name}), NULL)"
 
 
 @dataclass(frozen=True)

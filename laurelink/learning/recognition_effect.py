@@ -18,7 +18,7 @@ def slopes(scatter: np.ndarray) -> list[float | None]:
     """Least-squares slopes of the last variable on the others; all None without a unique solution."""
     inputs, response = scatter[:-1, :-1], scatter[:-1, -1]
     scale = np.sqrt(np.diag(inputs))
-    if scale.all():
+    if scale.all() and np.isfinite(scatter).all():
         correlation = inputs / np.outer(scale, scale)
         if np.linalg.eigvalsh(correlation)[0] > _SINGULAR:
             return (np.linalg.solve(correlation, response / scale) / scale).tolist()

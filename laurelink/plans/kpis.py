@@ -14,7 +14,7 @@ from laurelink.analytics.charts import ChartRequest
 from laurelink.analytics.mart import Mart, SourceMart, StarMart, with_artist_id
 from laurelink.integration.awards import CategoryRules, with_decade
 from laurelink.integration.prepared import FOR_ARTISTS, FOR_SONGS, FOR_SOUND, Integration, link_awards
-from laurelink.plans.warehouse import loaded_star, stored_tables
+from laurelink.plans.warehouse import loaded_star, scratch_star, star_and_log
 from laurelink.session import literal_table
 from laurelink.sources.scratch import output_folder
 from laurelink.sources.store import TableStore
@@ -178,13 +178,13 @@ def refresh_dashboard_charts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, filters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Evaluate every chart of the three dashboards under the viewer's filters."""
-    return dashboards.refresh(*stored_tables(spark, data_dir, warehouse_dir), filters)
+    return dashboards.refresh(*star_and_log(spark, data_dir, warehouse_dir), filters)
 
 
 def export_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Export every KPI and the recognition statistics as CSV, from one state of the star tables."""
-    tables, _ = stored_tables(spark, data_dir, warehouse_dir)
-    counts = export.export_kpis(tables, TableStore(output_folder(spark, output_dir) / "kpis"))
+    star = loaded_star(spark, warehouse_dir) if warehouse_dir else scratch_star(spark, data_dir)
+    counts = export.export_kpis(star, TableStore(output_folder(spark, output_dir) / "kpis"))
     return literal_table(spark, counts.items(), "export_name string, row_count bigint")

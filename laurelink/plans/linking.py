@@ -36,11 +36,9 @@ def _matches_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     """Both staged, as the search for similar names reads them repeatedly."""
     index, attempts = concurrently(
         spark,
-        {
-            "index": lambda: stage(_index(spark, data_dir)),
-            "attempts": lambda: stage(matching.award_attempts(_awards(spark, data_dir))),
-        },
-    ).values()
+        lambda: stage(_index(spark, data_dir)),
+        lambda: stage(matching.award_attempts(_awards(spark, data_dir))),
+    )
     return stage(matching.resolve_awards(attempts, index)), index
 
 

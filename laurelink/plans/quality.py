@@ -1,9 +1,8 @@
-"""Jobs that judge the quality of the data and of the matching."""
+"""Jobs that check the quality of the data and of the matching."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laurelink.integration import metrics
 from laurelink.integration.awards import award_artists
@@ -17,13 +16,14 @@ from laurelink.integration.prepared import (
     catalogue_index,
     link_awards,
 )
-from laurelink.integration.tracks import LISTING_ID, catalogue_artists
+from laurelink.integration.tracks import LISTING_ID
 from laurelink.quality import audit, gates, regression, rules
 from laurelink.quality.checks import unexpected_rows
 from laurelink.quality.deliveries import file_verdicts
 from laurelink.quality.gates import Gate
 from laurelink.session import literal_table
 from laurelink.sources.catalogue_files import file_contracts, typed_records
+from laurelink.sources.csv_files import read_csv_text
 from laurelink.sources.deliveries import delivered_lines
 from laurelink.sources.files import file_report
 from laurelink.sources.scratch import output_folder, stage
@@ -52,9 +52,8 @@ def gate_raw_awards(spark: SparkSession, data_dir: str, output_dir: str | None =
 def gate_prepared_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate the checks on the prepared tracks."""
     sources = Sources.read(spark, data_dir)
-    return _results(
-        gates.prepared_tracks(stage(Integration(sources, FOR_SOUND).tracks), sources.genre_families), output_dir
-    )
+    tracks = stage(Integration(sources, FOR_SOUND).tracks)
+    return _results(gates.prepared_tracks(tracks, sources.genre_families), output_dir)
 
 
 def gate_prepared_awards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,15 +139,14 @@ def sample_match_audit(
     """Draw a reproducible sample of matches per method and write it as a sheet to be judged by hand."""
     integration = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
     sample = stage(audit.sample_matches(integration.award_artists, size, seed))
-    sampled_songs = integration.performers.join(F.broadcast(sample), "artist_key", "left_semi")
-    matched_names = catalogue_artists(sampled_songs).selectExpr("artist_key", "display_name AS matched_artist")
-    sheet = sample.join(matched_names, "artist_key").select(*sample.columns[:-1], "matched_artist", "label")
-    one_file = sheet.repartition(1).sortWithinPartitions("match_method", "sample_no")
-    TableStore(output_folder(spark, output_dir) / "audit").publish("sheet", one_file, "csv")
+    sheet = audit.audit_sheet(sample, integration.performers)
+    TableStore(output_folder(spark, output_dir) / "audit").publish("sheet", sheet, "csv")
     return sample
 
 
-def score_match_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the precision of each match method from the judged sheets."""
-    precision = audit.match_precision(read_table(spark, data_dir, "match_audits"))
-    return file_report(precision, output_folder(spark, output_dir), "match_precision")
+def score_match_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sheet_csv: str | None = None
+) -> DataFrame:
+    """Estimate the precision of each match method from the stored audits, or from a filled-in ``sheet_csv``."""
+    audits = read_csv_text(spark, sheet_csv) if sheet_csv else read_table(spark, data_dir, "match_audits")
+    return file_report(audit.match_precision(audits), output_folder(spark, output_dir), "match_precision")

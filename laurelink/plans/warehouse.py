@@ -29,12 +29,17 @@ def loaded_star(spark: SparkSession, warehouse_dir: str) -> Star:
     return Warehouse(Folder(spark, warehouse_dir)).star()
 
 
-def stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> tuple[Star, DataFrame]:
-    """The star tables and log of a loaded warehouse or, without one, a scratch star built from the sources."""
+def scratch_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star tables as a load would write them, without constraints or a warehouse."""
+    return StarBuilder(_integration(spark, data_dir)).star().staged()
+
+
+def star_and_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> tuple[Star, DataFrame]:
+    """The star tables and log of a loaded warehouse or, without one, a scratch star and the given log."""
     if warehouse_dir:
         tables = Warehouse(Folder(spark, warehouse_dir)).tables()
         return Star(**{name: tables[name] for name in star.STAR_TABLES}), tables[LOG_TABLE]
-    return StarBuilder(_integration(spark, data_dir)).star().staged(), read_table(spark, data_dir, "batch_log")
+    return scratch_star(spark, data_dir), read_table(spark, data_dir, "batch_log")
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, output: Folder) -> Warehouse:
@@ -54,11 +59,9 @@ def small_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = CategoryRules.from_table(sources.category_rules).classify(sources.awards.select("category").distinct())
     genres, categories = concurrently(
         spark,
-        {
-            "genres": lambda: star.dim_genre(tracks.explode_performers(listings)),
-            "categories": lambda: star.dim_award_category(labels),
-        },
-    ).values()
+        lambda: star.dim_genre(tracks.explode_performers(listings)),
+        lambda: star.dim_award_category(labels),
+    )
     years = star.dim_year(with_decade(sources.awards))
     members = [
         categories.selectExpr(
@@ -123,14 +126,13 @@ def view_award(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
 def warehouse_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the layer, grain and row count of every warehouse table."""
-    tables, log = stored_tables(spark, data_dir, warehouse_dir)
+    tables, log = star_and_log(spark, data_dir, warehouse_dir)
     return inventory({**tables.tables(), LOG_TABLE: log})
 
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that would break each constraint of the warehouse, without loading it."""
-    tables, _ = stored_tables(spark, data_dir)
-    return constraints.star_violations(tables)
+    return constraints.star_violations(scratch_star(spark, data_dir))
 
 
 def load_star_schema(
@@ -140,12 +142,10 @@ def load_star_schema(
     integration = _integration(spark, data_dir)
     warehouse, tables, metrics = concurrently(
         spark,
-        {
-            "warehouse": lambda: open_warehouse(spark, data_dir, output_folder(spark, output_dir)),
-            "star": lambda: StarBuilder(integration, batch_id).star(),
-            "metrics": lambda: integration_metrics(integration).first().asDict(),
-        },
-    ).values()
+        lambda: open_warehouse(spark, data_dir, output_folder(spark, output_dir)),
+        lambda: StarBuilder(integration, batch_id).star(),
+        lambda: integration_metrics(integration).first().asDict(),
+    )
     try:
         load = warehouse.load(tables, batch_id, metrics)
         before, after, committed = load.rows_before, load.rows_after, True
@@ -182,15 +182,13 @@ def reconcile_warehouse(
     It quotes the exported statistics and the match audit, where ``output_dir`` holds them.
     """
     output = output_folder(spark, output_dir)
-    tables, log = stored_tables(spark, data_dir, warehouse_dir)
+    tables, log = star_and_log(spark, data_dir, warehouse_dir)
     exports = TableStore(output / "kpis").snapshot()
     figures, kpi_mean = concurrently(
         spark,
-        {
-            "figures": lambda: reconciliation.measure(tables, read_table(spark, data_dir, "genre_families")),
-            "kpi": lambda: reconciliation.published_mean(tables, exports),
-        },
-    ).values()
+        lambda: reconciliation.measure(tables, read_table(spark, data_dir, "genre_families")),
+        lambda: reconciliation.published_mean(tables, exports),
+    )
     findings = reconciliation.judge(figures, log)
     further = reconciliation.judge_further(figures, kpi_mean, golden_counts or {})
     report = reconciliation.report(findings + further, exports, output.latest_report("match_precision"))

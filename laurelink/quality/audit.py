@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from laurelink.functions.numbers import rounded_ratio
 from laurelink.functions.text import trim_space
 from laurelink.integration.matching import AWARD_ID
+from laurelink.integration.tracks import catalogue_artists
 from laurelink.operators.groups import top_per_group
 
 AUDITED_METHODS = ("exact", "split", "workers", "nominee")
@@ -38,6 +39,14 @@ def sample_matches(award_artists: DataFrame, size: int = 40, seed: int = 42) ->
     )
 
 
+def audit_sheet(sample: DataFrame, performers: DataFrame) -> DataFrame:
+    """A result of ``sample_matches`` as one ordered file, with each matched artist's name before the label."""
+    sampled = performers.join(F.broadcast(sample), "artist_key", "left_semi")
+    shown = catalogue_artists(sampled).selectExpr("artist_key", "display_name AS matched_artist")
+    sheet = sample.join(shown, "artist_key").select(*sample.drop("label").columns, "matched_artist", "label")
+    return sheet.repartition(1).sortWithinPartitions("match_method", "sample_no")
+
+
 def is_correct(label: Column) -> Column:
     """True for 'y' and false for 'n', in any case and padding; null for anything else."""
     verdict = F.lower(trim_space(label))

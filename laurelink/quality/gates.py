@@ -88,7 +88,7 @@ class Gate:
 
 def run_all(gates: Iterable[Gate], evidence: Folder) -> list[Verdict]:
     """Run gates side by side, each whatever the others find."""
-    return list(concurrently(evidence.spark, {gate.stage: partial(gate.run, evidence) for gate in gates}).values())
+    return concurrently(evidence.spark, *[partial(gate.run, evidence) for gate in gates])
 
 
 def enforce(verdicts: Iterable[Verdict]) -> None:

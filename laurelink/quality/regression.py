@@ -33,12 +33,12 @@ def _judged(rates: DataFrame, is_current: bool) -> DataFrame:
 
 
 def logged_regressions(log: DataFrame) -> DataFrame:
-    """Judge every committed batch against the one committed just before it."""
+    """Compare every committed batch with the one committed just before it."""
     return _judged(with_previous(_with_logged_rate(committed(log)), COMMIT_ORDER, "rate", "previous_rate"), False)
 
 
 def current_regression(metrics: DataFrame, log: DataFrame, batch_id: str) -> DataFrame:
-    """Judge the ``match_rate_pct`` of a run against the last committed batch."""
+    """Compare the ``match_rate_pct`` of a run with the last committed batch."""
     previous = _with_logged_rate(last_committed(log)).first() or Row(rate=None)
     rates = metrics.select(
         F.lit(batch_id).alias("batch_id"),

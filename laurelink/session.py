@@ -1,8 +1,9 @@
 """Session set-up and small helpers for working with a session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
@@ -35,16 +35,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
+def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster.
 
     Every job runs to its end; the first failure, in the given order, is then raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
-        }
-    return {name: future.result() for name, future in futures.items()}
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]
+
+
+def map_concurrently(spark: SparkSession, job: Callable[[str], Result], names: Collection[str]) -> dict[str, Result]:
+    """``job(name)`` for every name, run ``concurrently``."""
+    return dict(zip(names, concurrently(spark, *[partial(job, name) for name in names]), strict=True))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -4,11 +4,10 @@ import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurelink.session import concurrently
+from laurelink.session import map_concurrently
 from laurelink.sources.files import Folder, NewFolder, unique_name
 
 _application_roots: dict[str, str] = {}
@@ -72,4 +71,4 @@ def stage(rows: DataFrame) -> DataFrame:
 def stage_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """``stage`` several tables side by side."""
     spark = next(iter(tables.values())).sparkSession
-    return concurrently(spark, {name: partial(stage, rows) for name, rows in tables.items()})
+    return map_concurrently(spark, lambda name: stage(tables[name]), tables)

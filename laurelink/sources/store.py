@@ -10,13 +10,12 @@ interrupted run wrote is never seen, and nothing that was published is changed o
 
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from laurelink.session import concurrently
+from laurelink.session import map_concurrently
 from laurelink.sources.csv_files import read_csv, write_csv
 from laurelink.sources.files import Folder, NewFolder
 
@@ -80,8 +79,7 @@ class Change:
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
         """``replace`` several tables side by side."""
-        writes = {name: partial(self.replace, name, rows, file_format) for name, rows in tables.items()}
-        return concurrently(self.folder.spark, writes)
+        return map_concurrently(self.folder.spark, lambda name: self.replace(name, tables[name], file_format), tables)
 
     def append(self, name: str, rows: DataFrame, superseded: Collection[str] = ()) -> DataFrame:
         """Add rows to a table as a new part, in place of any ``superseded`` parts, and return them as read back."""

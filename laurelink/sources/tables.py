@@ -129,4 +129,4 @@ class Sources:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Sources":
         names = ("track_listings", "award_records", "genre_families", "category_rules")
-        return cls(*concurrently(spark, {name: partial(read_table, spark, data_dir, name) for name in names}).values())
+        return cls(*concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names]))

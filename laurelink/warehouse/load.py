@@ -109,20 +109,17 @@ class Warehouse:
         written = change.replace_all(star.tables())
         summary = {"batch_id": batch_id, "started_at": started_at}
         try:
-            found = concurrently(
+            _, before, after = concurrently(
                 spark,
-                {
-                    "constraints": lambda: require_none(star_violations(Star(**written))),
-                    "before": lambda: _row_counts(_tables(change.base)),
-                    "after": lambda: _row_counts(written),
-                },
+                lambda: require_none(star_violations(Star(**written))),
+                lambda: _row_counts(_tables(change.base)),
+                lambda: _row_counts(written),
             )
         except ConstraintError as error:
             change.discard()
             self.root.add_report("loads", {**summary, "committed": False, "reason": str(error)})
             raise
 
-        before, after = found["before"], found["after"]
         counts = [json.dumps({name: rows[name] for name in STAR_TABLES}) for rows in (before, after)]
         origin, times = (spark.sparkContext.appName, change.folder.name), (started_at, datetime.now(UTC))
         entry = (batch_id, *origin, "replace", *counts, batch_log.SUCCESS, *times, json.dumps(dict(metrics)))

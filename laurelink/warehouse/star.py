@@ -13,7 +13,7 @@ from laurelink.integration.tracks import LISTING_ID, catalogue_artists
 from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
 from laurelink.operators.ordering import number_rows
-from laurelink.session import concurrently
+from laurelink.session import concurrently, map_concurrently
 from laurelink.sources.scratch import stage_all
 from laurelink.sources.tables import AUDIO_FEATURES
 
@@ -25,8 +25,6 @@ AWARD_KEY = f"{AWARD_ID} AS award_sk"
 TRACK_FLAGS = ("is_recognized", "is_recognized_strict", "is_zero_popularity", "is_primary_song")
 AWARD_FLAGS = ("winner_flag", "is_matched", "is_matched_strict", "is_song_confirmed")
 
-_SURROGATES = {"artist_key": "artist_sk", "track_genre": "genre_sk", "category": "category_sk"}
-
 
 @dataclass(frozen=True)
 class Star:
@@ -75,23 +73,24 @@ class StarBuilder:
     def __init__(self, integrated: Integration | Prepared, batch_id: str = DEFAULT_BATCH_ID):
         self._integrated, self._batch_id = integrated, batch_id
         performers, awards = integrated.performers, integrated.linked_awards
-        self._members = concurrently(
+        self.artist_keys, self.dim_genre, self.dim_award_category = concurrently(
             performers.sparkSession,
-            {
-                "artist_key": lambda: artist_keys(performers, awards),
-                "track_genre": lambda: dim_genre(performers),
-                "category": lambda: dim_award_category(awards),
-            },
+            lambda: artist_keys(performers, awards),
+            lambda: dim_genre(performers),
+            lambda: dim_award_category(awards),
         )
-        self.artist_keys, self.dim_genre, self.dim_award_category = self._members.values()
         self.dim_year = dim_year(awards)
+        self._surrogates = {
+            "artist_key": self.artist_keys,
+            "track_genre": self.dim_genre.select("track_genre", "genre_sk"),
+            "category": self.dim_award_category.select("category", "category_sk"),
+        }
 
     def star(self) -> Star:
-        described = {name: partial(getattr, self, name) for name in STAR_TABLES}
-        return Star(**concurrently(self.dim_year.sparkSession, described))
+        return Star(**map_concurrently(self.dim_year.sparkSession, partial(getattr, self), STAR_TABLES))
 
     def _resolved(self, rows: DataFrame, row_id: str, *keys: str) -> DataFrame:
-        surrogates = {key: self._members[key].select(key, _SURROGATES[key]) for key in keys}
+        surrogates = {key: self._surrogates[key] for key in keys}
         return lookup(rows, surrogates, [row_id], costly_rows=True).withColumn("batch_id", F.lit(self._batch_id))
 
     def unresolved_keys(self, rows: DataFrame, *keys: str) -> DataFrame:
@@ -99,7 +98,7 @@ class StarBuilder:
         return union_all(
             rows.groupBy(key)
             .count()
-            .join(self._members[key], key, "left_anti")
+            .join(self._surrogates[key], key, "left_anti")
             .selectExpr(
                 f"'{key}' AS key_column",
                 f"nvl(sum(count) FILTER (WHERE {key} IS NULL), 0) AS rows_without_value",

@@ -158,6 +158,16 @@ def test_audit_sample_is_drawn_from_the_bridge_reproducibly(spark, shuffling_spa
     assert sorted(row.matched_artist for row in sheet) == sorted(data.shown_names[row["artist_key"]] for row in sample)
 
 
+def test_a_filled_sheet_is_scored(spark, tmp_path, output):
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text("match_method,workers,label\n" + 'exact,"a\nb",y\nexact,,N\nsplit,,Y\nsplit,,y\nsplit,,\n' * 20)
+    scores = {row[0]: row[1:6] for row in quality.score_match_audit(spark, "unused", output.path, str(sheet)).collect()}
+    assert scores["exact"] == (40, 20, 0.5, 0.352, 0.648)
+    assert scores["split"] == (40, 40, 1, 0.9124, 1)
+    assert scores["nominee"] == (0, 0, 0, 0, 0)
+    assert len(output.latest_report("match_precision")) == 5
+
+
 def test_dashboard_filters_reach_the_charts_that_have_their_column(spark, data_dir, model):
     data = model("awkward")
     found = kpis.refresh_dashboard_charts(

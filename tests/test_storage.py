@@ -54,7 +54,7 @@ def test_the_later_of_two_writers_is_refused(spark, output):
 def test_a_scope_removes_its_own_scratch_only(spark):
     outside = stage(spark.range(3))
     with scratch_scope(spark):
-        inside = concurrently(spark, {"job": lambda: stage(spark.range(3))})["job"].inputFiles()
+        inside = concurrently(spark, lambda: stage(spark.range(3)))[0].inputFiles()
     assert not any(_local(file).exists() for file in inside)
     assert outside.count() == 3
     assert _local(outside.inputFiles()[0]).is_relative_to(_local(shared_folder(spark).path))
