@@ -1,5 +1,6 @@
 """The table store, scratch space and the file and database readers."""
 
+import random
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -7,7 +8,7 @@ import pytest
 
 from laurelink.errors import SourceContractError
 from laurelink.plans import catalogue, extracts, warehouse
-from laurelink.session import concurrently
+from laurelink.session import concurrently, literal_table
 from laurelink.sources.deliveries import read_delivered_files
 from laurelink.sources.extracts import (
     REQUIRED_LISTING_COLUMNS,
@@ -74,6 +75,13 @@ def test_an_oversized_dictionary_is_refused(spark):
         dictionary_rows(spark.range(MAX_DICTIONARY_ROWS + 1), "rules")
 
 
+def test_any_text_survives_csv(spark, output):
+    draw, parts = random.Random(1), [*'",\n\r\\ a#\t\x00\ufeff', "\r\n", "null"]
+    rows = [(n, *["".join(draw.choices(parts, k=draw.randint(0, 4))) or None for _ in range(2)]) for n in range(5000)]
+    stored = TableStore(output).publish("texts", literal_table(spark, rows, "n int, a string, b string"), "csv")
+    assert sorted(stored.collect()) == rows
+
+
 @pytest.mark.parametrize("index", ["", "Unnamed: 0", "source_row_index", None])
 def test_catalogue_csv_keeps_values_and_row_order(spark, tmp_path, index):
     rows = [listing("a", "N/A", track_name=' say "x",\ny\\'), listing("b", None, popularity=150), listing("c", "NULL")]
