@@ -47,25 +47,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The ``distance`` from each reachable ``node`` to its nearest source, and the least such ``source``.
-
-    ``edges`` has ``node``, ``neighbour`` and a non-negative ``length``; ``sources`` has ``node``.
-    Nodes that improved pass their result on until none improves, however many steps that takes.
-    """
-    reached = stage(sources.selectExpr("node", "0 AS distance", "node AS source", "true AS improved"))
-    while not (frontier := reached.where("improved")).isEmpty():
-        offers = (
-            lookup(edges, {"node": frontier}, spread_by=["neighbour"])
-            .where("improved")
-            .selectExpr("neighbour AS node", "distance + length AS distance", "source", "improved")
-        )
-        best = F.min(F.struct("distance", "source", "improved")).alias("best")
-        known = reached.withColumn("improved", F.lit(False))
-        reached = stage(known.unionByName(offers).groupBy("node").agg(best).select("node", "best.*"))
-    return reached.drop("improved")
-
-
 class GroupGraph:
     """The graph in which two members are neighbours if they share a group.
 
@@ -106,22 +87,25 @@ class GroupGraph:
         return union_all(gains).groupBy("member").agg(F.sum("gain").alias("neighbours"))
 
     def distances(self, sources: DataFrame) -> DataFrame:
-        """``distance`` and nearest ``source`` of each ``member`` that the members in ``sources`` reach.
+        """The ``distance`` of each reachable ``member`` from the nearest of ``sources``, and the least such ``source``.
 
-        A large group becomes a hub that costs one step to enter and none to leave.
+        A breadth-first search that goes on until a ring is empty. The neighbours of a ring lie in
+        the ring before it, in itself or in the next, so a step never needs all visited members.
         """
-        member, hub = "concat('member ', member)", "concat('hub ', group_id)"
-        edges = union_all(
-            [
-                self._pairs.selectExpr(f"{member} AS node", "concat('member ', neighbour) AS neighbour", "1 AS length"),
-                self._large.selectExpr(
-                    f"stack(2, {member}, {hub}, 1, {hub}, {member}, 0) AS (node, neighbour, length)"
-                ),
-            ]
-        )
-        name_start = len("member ") + 1
-        return (
-            nearest_sources(edges, sources.selectExpr(f"{member} AS node"))
-            .where("startswith(node, 'member ')")
-            .selectExpr(f"substr(node, {name_start}) AS member", "distance", f"substr(source, {name_start}) AS source")
-        )
+        rings = [stage(sources.selectExpr("member", "0 AS distance", "member AS source"))]
+        while not rings[-1].isEmpty():
+            visited = [ring.select("member") for ring in rings[-2:]]
+            reached = (
+                union_all([self._neighbours(rings[-1].drop("distance")), *visited])
+                .groupBy("member")
+                .agg(F.min("source").alias("source"), F.expr("every(source IS NOT NULL) AS is_new"))
+            )
+            rings.append(stage(reached.where("is_new").selectExpr("member", f"{len(rings)} AS distance", "source")))
+        return union_all(rings)
+
+    def _neighbours(self, ring: DataFrame) -> DataFrame:
+        """Pass each member's ``source`` on; a large group is entered once, with the least source of its members."""
+        direct = lookup(self._pairs, {"member": ring}, ["neighbour"]).dropna()
+        entered = lookup(self._large, {"member": ring}, ["group_id"]).dropna()
+        through_groups = self._large.join(entered.groupBy("group_id").agg(F.min("source").alias("source")), "group_id")
+        return direct.selectExpr("neighbour AS member", "source").union(through_groups.select("member", "source"))

@@ -64,7 +64,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
     """For each key a test for its frequent values, all found in one pass. Taking a rare value for hot does no harm."""
     hashes = ["xxhash64({})".format(", ".join(f"string({name})" for name in key)) for key in keys]
     hashed = rows.selectExpr(*[f"{key_hash} AS hash_{place}" for place, key_hash in enumerate(hashes)])
-    frequent = hashed.freqItems(hashed.columns, HOT_SHARE).first()
+    # Every task ends in one summary, and a single task merges them all.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
+    frequent = hashed.coalesce(tasks).freqItems(hashed.columns, HOT_SHARE).first()
     return {
         key: F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in values)})" if values else "false")
         for key, key_hash, values in zip(keys, hashes, frequent, strict=True)

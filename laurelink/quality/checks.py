@@ -34,6 +34,7 @@ class Check(ABC):
     required_pct: float = 100
     where: str = "true"
     dimension: str = "validity"
+    affects: Sequence[str] = ()
 
     @property
     @abstractmethod

@@ -69,7 +69,7 @@ class Gate:
                 "rule": check.rule,
                 "applies_where": check.where,
                 "required_pct": check.required_pct,
-                "affects": rules.affected_questions(check),
+                "affects": check.affects,
                 "unexpected_sample": samples[check.check_id],
             }
             for check, result in zip(self.checks, verdict.results, strict=True)

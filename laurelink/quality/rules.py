@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from laurelink.functions.names import BLOCKED_NAMES
 from laurelink.integration.awards import RECOGNITION_TIERS
@@ -31,90 +32,87 @@ RowBand = tuple[int, int | None]
 FULL_CATALOGUE_ROWS = (100_000, 10_000_000)
 ANY_ROWS = (1, None)
 
-# The rules that each analytical question relies on; a check's rule is its id up to an underscore.
-QUESTION_RULES = {
-    "popularity": "S1 S2 S3 S4 S7 G5 G10 G11 G12 G13 G14 P1 P2 P3 P5 P9 P10 P11 P12 P13 P14 P15".split(),
-    "genres": "S1 S2 S6 S7 G5 G6 G8 G11 G12 G13 G14 P2 P5 P9 P11 P14 P16 P17".split(),
-    "decades": "S1 S2 S5 S7 G1 G3 G5 G6 G12 G13 G14 P4 P6 P8 P11".split(),
-    "rankings": "G1 G2 G3 G4 G6 G7 G9 G12 G13 G14 P6 P7".split(),
-}
+# The analytical questions. A check ``affects`` those whose answers are in doubt when it fails.
+POPULARITY, GENRES, DECADES, RANKINGS = ("popularity",), ("genres",), ("decades",), ("rankings",)
+COMPARISONS = POPULARITY + GENRES + DECADES
+EVERYTHING = COMPARISONS + RANKINGS
 
 _GATED_FEATURES = ("danceability", "energy", "valence")
 
 LISTING_CHECKS: tuple[RowCheck, ...] = (
-    NotNull("S1", "track_id"),
-    NotNull("S2", "artists", required_pct=99.9),
-    Between("S3", "popularity", 0, 100),
-    Between("S4", "duration_ms", 1, MAX_PLAUSIBLE_DURATION_MS, required_pct=99, severity=WARNING),
-    *(Between(f"S5_{feature}", feature, 0, 1) for feature in _GATED_FEATURES),
-    NotNull("S6", "track_genre", required_pct=99.9),
+    NotNull("S1", "track_id", affects=COMPARISONS),
+    NotNull("S2", "artists", required_pct=99.9, affects=COMPARISONS),
+    Between("S3", "popularity", 0, 100, affects=POPULARITY),
+    Between("S4", "duration_ms", 1, MAX_PLAUSIBLE_DURATION_MS, required_pct=99, severity=WARNING, affects=POPULARITY),
+    *(Between(f"S5_{feature}", feature, 0, 1, affects=DECADES) for feature in _GATED_FEATURES),
+    NotNull("S6", "track_genre", required_pct=99.9, affects=GENRES),
 )
 
 
-def affected_questions(check: Check) -> list[str]:
-    """The analytical questions whose answers are in doubt when the check fails."""
-    return [question for question, ids in QUESTION_RULES.items() if check.check_id.partition("_")[0] in ids]
-
-
 def _past_year(check_id: str) -> Between:
-    return Between(check_id, "year", FIRST_AWARD_YEAR, datetime.now(UTC).year)
+    return Between(check_id, "year", FIRST_AWARD_YEAR, datetime.now(UTC).year, affects=DECADES + RANKINGS)
 
 
 def raw_catalogue() -> list[Check]:
-    return [*LISTING_CHECKS, ColumnsAre("S7", CATALOGUE_EXTRACT)]
+    return [*LISTING_CHECKS, ColumnsAre("S7", CATALOGUE_EXTRACT, affects=COMPARISONS)]
 
 
 def raw_awards() -> list[Check]:
     return [
-        NotNull("G1_null", "year"),
+        NotNull("G1_null", "year", affects=DECADES + RANKINGS),
         _past_year("G1_range"),
-        NotNull("G2", "category"),
-        InSet("G3", "winner", ("True", "False")),
-        NotNull("G4", "nominee", required_pct=99.5, severity=WARNING),
-        NotNull("G5", "artist", required_pct=60, severity=WARNING),
+        NotNull("G2", "category", affects=RANKINGS),
+        InSet("G3", "winner", ("True", "False"), affects=DECADES + RANKINGS),
+        NotNull("G4", "nominee", required_pct=99.5, severity=WARNING, affects=RANKINGS),
+        NotNull("G5", "artist", required_pct=60, severity=WARNING, affects=COMPARISONS),
     ]
 
 
 def prepared_tracks(genre_families: Sequence[str]) -> list[Check]:
     return [
-        NotNull("P1", "track_id"),
-        NotNull("P2", "artist_key"),
-        Between("P3", "popularity", 0, 100),
-        *(Between(f"P4_{feature}", feature, 0, 1) for feature in _GATED_FEATURES),
-        InSet("P5", "is_recognized", (0, 1)),
-        InSet("G8", "genre_family", genre_families, dimension="completeness"),
-        RarelySet("P13", "is_zero_popularity", required_pct=80, severity=WARNING),
-        Unique("G10", SONG_GRAIN, where="is_primary_song = 1"),
+        NotNull("P1", "track_id", affects=POPULARITY),
+        NotNull("P2", "artist_key", affects=POPULARITY + GENRES),
+        Between("P3", "popularity", 0, 100, affects=POPULARITY),
+        *(Between(f"P4_{feature}", feature, 0, 1, affects=DECADES) for feature in _GATED_FEATURES),
+        InSet("P5", "is_recognized", (0, 1), affects=POPULARITY + GENRES),
+        InSet("G8", "genre_family", genre_families, dimension="completeness", affects=GENRES),
+        RarelySet("P13", "is_zero_popularity", required_pct=80, severity=WARNING, affects=POPULARITY),
+        Unique("G10", SONG_GRAIN, where="is_primary_song = 1", affects=POPULARITY),
     ]
 
 
-def prepared_awards(category_families: Sequence[str]) -> list[Check]:
+def prepared_awards(families: Sequence[str]) -> list[Check]:
+    tier_rule = {"dimension": "consistency", "affects": EVERYTHING}
     return [
         _past_year("P6"),
-        NotNull("P7", "category"),
-        InSet("P8", "winner_flag", (0, 1)),
-        NotNull("P9", "artist_key", required_pct=60, severity=WARNING),
-        InSet("G6", "match_method", MATCH_METHODS),
-        InSet("G7", "artist_source", ARTIST_SOURCES),
-        NotNull("G9_null", "category_family"),
-        InSet("G9_set", "category_family", category_families, required_pct=90, dimension="completeness"),
-        InSet("G13", "recognition_tier", RECOGNITION_TIERS),
-        InSet("G14_unmatched", "recognition_tier", ("none",), where="match_method = 'none'", dimension="consistency"),
-        NotInSet("G14_matched", "recognition_tier", ("none",), where="match_method <> 'none'", dimension="consistency"),
+        NotNull("P7", "category", affects=RANKINGS),
+        InSet("P8", "winner_flag", (0, 1), affects=DECADES),
+        NotNull("P9", "artist_key", required_pct=60, severity=WARNING, affects=POPULARITY + GENRES),
+        InSet("G6", "match_method", MATCH_METHODS, affects=GENRES + DECADES + RANKINGS),
+        InSet("G7", "artist_source", ARTIST_SOURCES, affects=RANKINGS),
+        NotNull("G9_null", "category_family", affects=RANKINGS),
+        InSet("G9_set", "category_family", families, required_pct=90, dimension="completeness", affects=RANKINGS),
+        InSet("G13", "recognition_tier", RECOGNITION_TIERS, affects=EVERYTHING),
+        InSet("G14_unmatched", "recognition_tier", ("none",), where="match_method = 'none'", **tier_rule),
+        NotInSet("G14_matched", "recognition_tier", ("none",), where="match_method <> 'none'", **tier_rule),
     ]
 
 
 def prepared_bridge() -> list[Check]:
-    return [Unique("G11", ("award_bk", "artist_key")), NotInSet("G12", "artist_key", BLOCKED_NAMES)]
+    return [
+        Unique("G11", ("award_bk", "artist_key"), affects=POPULARITY + GENRES),
+        NotInSet("G12", "artist_key", BLOCKED_NAMES, affects=EVERYTHING),
+    ]
 
 
 def integration_metrics(track_rows: RowBand = FULL_CATALOGUE_ROWS) -> list[Between]:
+    watched = partial(Between, severity=WARNING, dimension="consistency")
     return [
-        Between("P10", "duplicate_grain_rows", 0, 0, dimension="uniqueness"),
-        Between("P11", "match_rate_pct", 25, 100, severity=WARNING, dimension="consistency"),
-        Between("P12", "track_rows", *track_rows, dimension="completeness"),
-        Between("P14", "match_rate_pct", MIN_MATCH_RATE_PCT, 100, severity=WARNING, dimension="consistency"),
-        Between("P15", "song_confirmation_rate_pct", 0, 100, severity=INFO, dimension="consistency"),
-        Between("P16", "genre_tie_share_pct", 0, 15, severity=WARNING, dimension="consistency"),
-        Between("P17", "tier_c_share_pct", 0, 17.1, severity=WARNING),
+        Between("P10", "duplicate_grain_rows", 0, 0, dimension="uniqueness", affects=POPULARITY),
+        watched("P11", "match_rate_pct", 25, 100, affects=COMPARISONS),
+        Between("P12", "track_rows", *track_rows, dimension="completeness", affects=POPULARITY),
+        watched("P14", "match_rate_pct", MIN_MATCH_RATE_PCT, 100, affects=POPULARITY + GENRES),
+        watched("P15", "song_confirmation_rate_pct", 0, 100, severity=INFO, affects=POPULARITY),
+        watched("P16", "genre_tie_share_pct", 0, 15, affects=GENRES),
+        watched("P17", "tier_c_share_pct", 0, 17.1, dimension="validity", affects=GENRES),
     ]

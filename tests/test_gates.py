@@ -21,7 +21,7 @@ def test_the_catalogue_of_checks_is_complete():
         *rules.integration_metrics(),
     ]
     assert len({check.check_id for check in checks}) == len(checks) == 45
-    assert all(rules.affected_questions(check) and check.rule for check in checks)
+    assert all(check.affects and check.rule for check in checks)
 
 
 def test_a_tolerance_is_met_exactly_at_its_share(spark):
