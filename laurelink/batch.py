@@ -6,6 +6,7 @@ batch can always be run again.
 """
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -49,6 +50,7 @@ class Outcome(NamedTuple):
     state: str
     row_count: int | None = None
     error: str | None = None
+    seconds: float | None = None
 
 
 @dataclass(frozen=True)
@@ -90,11 +92,13 @@ class Batch:
         elif any(self._outcomes[need].state != SUCCESS for need in needs):
             outcome = Outcome(name, UPSTREAM_FAILED)
         else:
+            started = time.monotonic()
             try:
                 with scratch_scope(self._output.spark):
                     outcome = Outcome(name, SUCCESS, work())
             except DataError as error:
                 outcome = Outcome(name, FAILED, error=str(error))
+            outcome = outcome._replace(seconds=round(time.monotonic() - started, 3))
         logger.log(logging.ERROR if outcome.error else logging.INFO, "%s: %s", name, outcome.error or outcome.state)
         self._outcomes[name] = outcome
 
@@ -114,7 +118,7 @@ class Batch:
 
     def _validate(self, *stage_gates: Gate) -> int:
         """Run all the gates before enforcing any; return the rows of the first one's table."""
-        verdicts = gates.run_all(stage_gates, self._output / "evidence")
+        verdicts = gates.run_all(stage_gates, self._output / "evidence", self._options.batch_id)
         self.verdicts.update({verdict.stage: verdict for verdict in verdicts})
         gates.enforce(verdicts)
         return verdicts[0].results[0].element_count

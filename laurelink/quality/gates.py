@@ -57,7 +57,7 @@ class Gate:
     checks: Sequence[Check]
     row_id: Sequence[str]
 
-    def run(self, evidence: Folder) -> Verdict:
+    def run(self, evidence: Folder, batch_id: str | None = None) -> Verdict:
         """Evaluate every check and file the evidence. Acting on the verdict is left to ``enforce``."""
         results = {result.check_id: result for result in evaluate(self.rows, self.checks).collect()}
         verdict = Verdict(self.stage, [results[check.check_id] for check in self.checks])
@@ -74,8 +74,15 @@ class Gate:
             }
             for check, result in zip(self.checks, verdict.results, strict=True)
         ]
-        summary = {"stage": self.stage, "evaluated_at": datetime.now(UTC), "max_severity": verdict.max_severity}
-        evidence.add_report(self.stage, {**summary, "blocked": verdict.blocked, "checks": findings})
+        report = {
+            "stage": self.stage,
+            "batch_id": batch_id,
+            "evaluated_at": datetime.now(UTC),
+            "max_severity": verdict.max_severity,
+            "blocked": verdict.blocked,
+            "checks": findings,
+        }
+        evidence.add_report(self.stage, report)
         return verdict
 
     def _samples(self, broken: Sequence[Check]) -> dict[str, list[dict]]:
@@ -86,9 +93,9 @@ class Gate:
         return samples
 
 
-def run_all(gates: Iterable[Gate], evidence: Folder) -> list[Verdict]:
+def run_all(gates: Iterable[Gate], evidence: Folder, batch_id: str | None = None) -> list[Verdict]:
     """Run gates side by side, each whatever the others find."""
-    return concurrently(evidence.spark, *[partial(gate.run, evidence) for gate in gates])
+    return concurrently(evidence.spark, *[partial(gate.run, evidence, batch_id) for gate in gates])
 
 
 def enforce(verdicts: Iterable[Verdict]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from laurelink.functions.numbers import minutes
 from laurelink.operators.ordering import number_rows
 from laurelink.sources.csv_files import read_csv, read_header
-from laurelink.sources.tables import LISTINGS, missing_as_null, require_columns
+from laurelink.sources.tables import AWARDS, LISTINGS, conform, missing_as_null
 
 CATALOGUE_EXTRACT = (*LISTINGS.names, "duration_min")
 REQUIRED_LISTING_COLUMNS = tuple(name for name in LISTINGS.names if name != "source_row_index")
@@ -21,14 +21,13 @@ def with_duration_minutes(listings: DataFrame) -> DataFrame:
 
 
 def catalogue_extract(listings: DataFrame) -> DataFrame:
-    require_columns(listings, LISTINGS.names, "the catalogue")
-    return with_duration_minutes(listings).selectExpr(*CATALOGUE_EXTRACT)
+    return with_duration_minutes(conform(listings, LISTINGS, "the catalogue"))
 
 
 def award_extract(award_records: DataFrame, *provenance: str) -> DataFrame:
     """The nine contract columns, after any ``provenance`` columns, with empty text as null."""
-    require_columns(award_records, (*provenance, *AWARD_EXTRACT), "the award source")
-    return missing_as_null(award_records.select(*provenance, *AWARD_EXTRACT))
+    schema = StructType([AWARDS[name] for name in (*provenance, *AWARD_EXTRACT)])
+    return missing_as_null(conform(award_records, schema, "the award source"))
 
 
 def with_winner_text(extract: DataFrame) -> DataFrame:

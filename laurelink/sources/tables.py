@@ -1,9 +1,9 @@
 """The input tables and their contracts."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -87,11 +87,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def require_columns(table: DataFrame, required: Iterable[str], source: str) -> None:
-    """Fail, naming every required column that the table lacks."""
-    missing = sorted(set(required) - set(table.columns))
-    if missing:
+def conform(table: DataFrame, schema: StructType, source: str) -> DataFrame:
+    """The schema's columns in its order and types. Fails naming every column that the table lacks."""
+    if missing := sorted(set(schema.names) - set(table.columns)):
         raise SourceContractError(f"{source} lacks the required columns {', '.join(missing)}")
+    try:
+        return table.to(schema)
+    except AnalysisException as error:
+        raise SourceContractError(f"{source} has a column of the wrong type: {error.getMessage()}") from error
 
 
 def dictionary_rows(dictionary: DataFrame, source: str) -> list[Row]:

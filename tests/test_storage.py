@@ -127,6 +127,13 @@ def test_missing_columns_are_all_named(spark, data_dir, tmp_path):
         catalogue_extract(read_catalogue_csv(spark, str(tmp_path / "short.csv")))
 
 
+def test_a_source_is_read_with_its_contract_types(spark, data_dir):
+    awards = read_table(spark, data_dir("awkward"), "award_records")
+    assert award_extract(awards.withColumn("year", awards.year.cast("smallint"))).dtypes[0] == ("year", "int")
+    with pytest.raises(SourceContractError, match="wrong type.*year"):
+        award_extract(awards.withColumn("year", awards.title))
+
+
 def test_a_database_is_read_in_ranges_of_its_key():
     session = MagicMock()
     session.read.jdbc.return_value.first.return_value = (5, 900)
