@@ -4,8 +4,9 @@ With ``files_dir``, deliveries are read from the CSV files in that folder instea
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from laurelink.integration.matching import AWARD_ID
+from laurelink.operators.groups import sort_terms
 from laurelink.sources.award_files import award_file_verdicts, import_awards
 from laurelink.sources.catalogue_files import extract_deliveries, file_contracts, typed_records, unreadable
 from laurelink.sources.deliveries import delivered_lines
@@ -51,6 +52,7 @@ def import_award_source(
 
 def extract_awards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the award source's contract columns as an ordered CSV extract and return it as read back."""
-    extract = with_winner_text(award_extract(read_table(spark, data_dir, "award_records")))
-    ordered = extract.orderBy(*map(F.asc_nulls_last, ("year", "category", "nominee")))
+    extract = with_winner_text(award_extract(read_table(spark, data_dir, "award_records"), AWARD_ID))
+    # The row id lets the sort divide a flood of equal awards among its tasks.
+    ordered = extract.orderBy(*sort_terms(["year", "category", "nominee", AWARD_ID])).drop(AWARD_ID)
     return TableStore(output_folder(spark, output_dir) / "award_extract").publish("awards", ordered, "csv")

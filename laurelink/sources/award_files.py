@@ -8,8 +8,8 @@ from laurelink.functions.numbers import total
 from laurelink.functions.text import has_text, null_if_empty, trim_space
 from laurelink.operators.groups import side_by_side
 from laurelink.operators.lookup import lookup
-from laurelink.operators.ordering import number_rows
-from laurelink.sources.deliveries import column_positions, field_at, file_headers, split_records
+from laurelink.operators.ordering import running_total
+from laurelink.sources.deliveries import column_positions, field_at, file_headers, split_records, with_earlier_records
 from laurelink.sources.scratch import stage
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import AWARDS, FIRST_AWARD_YEAR, LAST_AWARD_YEAR
@@ -38,19 +38,27 @@ def _checked_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _file_verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
+def _file_verdicts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each file's number of ``records`` and the ``reason`` to reject it, null if there is none."""
     first_problem = F.expr("min_by(concat('line ', line_no, ': ', problem), line_no) AS reason")
-    problems = records.where("problem IS NOT NULL").groupBy("file_name").agg(first_problem)
+    problems = _checked_records(lines, files).where("problem IS NOT NULL").groupBy("file_name").agg(first_problem)
     return files.join(problems, "file_name", "left").selectExpr(
         "file_name", "records", "if(header IS NULL, 'no readable header', reason) AS reason"
     )
 
 
+def _numbered_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of the files, numbered 1..n by file name and line. Only the list of files is sorted."""
+    offsets = running_total(files.select("file_name", "records"), [], "file_name", "records")
+    records = with_earlier_records(_checked_records(lines, files), lines, files)
+    return lookup(records, {"file_name": offsets.select("file_name", "before")}, ["line_id"]).selectExpr(
+        "before + earlier + 1 AS source_row_number", "file_name", "line_no", *FILE_COLUMNS
+    )
+
+
 def award_file_verdicts(lines: DataFrame) -> DataFrame:
     """What an import would make of each file, without storing anything."""
-    files = stage(file_headers(lines))
-    return _file_verdicts(files, _checked_records(lines, files))
+    return _file_verdicts(lines, stage(file_headers(lines)))
 
 
 def import_awards(lines: DataFrame, store: TableStore) -> DataFrame:
@@ -60,14 +68,10 @@ def import_awards(lines: DataFrame, store: TableStore) -> DataFrame:
     stored rows equal the accepted records; ``reconciliation.json`` holds the counts.
     """
     files = stage(file_headers(lines))
-    records = stage(_checked_records(lines, files))
     change = store.begin()
-    verdicts = change.replace("files", _file_verdicts(files, records))
-
-    rejected = verdicts.where("reason IS NOT NULL").select("file_name", "reason")
-    accepted = lookup(records, {"file_name": rejected}, ["line_id"]).where("reason IS NULL")
-    numbered = number_rows(accepted, ["file_name", "line_no", "line_id"], "source_row_number")
-    stored = change.replace("awards", numbered.select("source_row_number", "file_name", "line_no", *FILE_COLUMNS))
+    verdicts = change.replace("files", _file_verdicts(lines, files))
+    accepted = stage(files.join(verdicts.where("reason IS NULL"), "file_name", "left_semi"))
+    stored = change.replace("awards", _numbered_records(lines, accepted))
 
     counts = side_by_side(
         verdicts.agg(

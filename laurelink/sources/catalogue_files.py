@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from laurelink.functions.csv_fields import typed_field
 from laurelink.functions.evaluation import pinned
 from laurelink.functions.text import has_text
-from laurelink.operators.lookup import lookup
-from laurelink.operators.ordering import running_total
-from laurelink.sources.deliveries import column_positions, field_at, file_headers, split_records
+from laurelink.sources.deliveries import column_positions, field_at, file_headers, split_records, with_earlier_records
 from laurelink.sources.extracts import CATALOGUE_EXTRACT, REQUIRED_LISTING_COLUMNS, with_duration_minutes
 from laurelink.sources.scratch import stage
 from laurelink.sources.store import TableStore
-from laurelink.sources.tables import LISTINGS
+from laurelink.sources.tables import DELIVERED_LINES, LISTINGS
 
 INDEX_COLUMN = "source_row_index"
 
@@ -53,27 +51,14 @@ def typed_records(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     return (
         records.select("*", *typed)
         .withColumn("problem", pinned(F.coalesce("problem", *misfits)))
-        .selectExpr("file_name", "line_no", "line_text", "received_at", "problem", *LISTINGS.names)
+        .selectExpr(*DELIVERED_LINES.names, "problem", *LISTINGS.names)
     )
 
 
-def with_row_index(records: DataFrame, lines: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Where a file has no index column, give each record the number of records before it.
-
-    That follows from the line number, unless the file's line numbers have gaps.
-    """
-    unindexed = contracts.where("accepted AND index_column IS NULL")
-    tables = {"file_name": unindexed.select("file_name", "first_line")}
-    earlier = ["line_no - first_line", INDEX_COLUMN]
-
-    gapped = unindexed.where("last_line - first_line + 1 <> records").selectExpr("file_name", "1L AS one")
-    if not gapped.isEmpty():
-        numbers = lookup(lines.where("line_no > 0").select("file_name", "line_no"), {"file_name": gapped}, ["line_no"])
-        counted = running_total(numbers.where("one = 1").distinct(), ["file_name"], "line_no", "one")
-        tables["file_name", "line_no"] = counted.select("file_name", "line_no", "before")
-        earlier.insert(0, "before")
-    indexed = lookup(records, tables, ["line_no"]).withColumn(INDEX_COLUMN, F.coalesce(*map(F.expr, earlier)))
-    return indexed.selectExpr(*records.columns)
+def _with_row_index(records: DataFrame, lines: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Where a file has no index column, give each record the number of records before it, bad ones included."""
+    counted = with_earlier_records(records, lines, contracts.where("accepted AND index_column IS NULL"))
+    return counted.withColumn(INDEX_COLUMN, F.coalesce("earlier", INDEX_COLUMN))
 
 
 def unreadable(records: DataFrame) -> DataFrame:
@@ -87,7 +72,7 @@ def extract_deliveries(lines: DataFrame, store: TableStore) -> DataFrame:
     """
     contracts = stage(file_contracts(lines))
     records = typed_records(lines, contracts)
-    good = with_duration_minutes(with_row_index(records.where("problem IS NULL"), lines, contracts))
+    good = with_duration_minutes(_with_row_index(records.where("problem IS NULL"), lines, contracts))
     tables = {
         "catalogue": good.selectExpr("file_name", "line_no", *CATALOGUE_EXTRACT),
         "unreadable_records": unreadable(records),

@@ -93,6 +93,22 @@ def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_records(records: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``earlier``, the number of records before each in its file, for the given ``file_headers``; else null.
+
+    It follows from the line number, so the records are not shuffled. Only files whose line
+    numbers have gaps are really counted through.
+    """
+    tables, earlier = {"file_name": files.select("file_name", "first_line")}, F.expr("line_no - first_line")
+    gapped = files.where("last_line - first_line + 1 <> records").selectExpr("file_name", "1L AS one")
+    if not gapped.isEmpty():
+        places = lines.where("line_no > 0").selectExpr("file_name", "struct(line_no, line_id) AS place")
+        counted = lookup(places, {"file_name": gapped}, ["place"]).where("one = 1")
+        tables["line_id"] = running_total(counted, ["file_name"], "place", "one").select("place.line_id", "before")
+        earlier = F.coalesce("before", earlier)
+    return lookup(records, tables, ["line_id"]).select(*records.columns, earlier.alias("earlier"))
+
+
 def field_at(place: int) -> str:
     """SQL for a record's field at the ``place``-th of its file's ``positions``; null if the file lacks it."""
     return f"get(fields, positions[{place}])"

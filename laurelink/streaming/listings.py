@@ -76,7 +76,7 @@ class MergeDeliveries(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         contracts = stage(file_contracts(batch))
-        good = stage(typed_records(batch, contracts).where("problem IS NULL").drop("problem", "line_text"))
+        good = stage(typed_records(batch, contracts).where("problem IS NULL").drop("problem", "line_id", "line_text"))
         verdicts = stage(file_verdicts(contracts, good))
         upsert(change, "verdicts", verdicts)
         admitted = (
