@@ -26,6 +26,10 @@ _WRAPPING = "\"'`."
 
 _WORD_GAP = r"[^\p{L}\p{N}]++"
 
+# Most texts are ASCII words between single spaces. They skip all steps but lower-casing.
+_PLAIN_WORD = "(?![Tt][Hh][Ee](?![^ ]))[A-Za-z0-9]++"
+_PLAIN_TEXT = rf"^{_PLAIN_WORD}(?: {_PLAIN_WORD})*+\z"
+
 
 def _tidy(name: Column) -> Column:
     return F.btrim(collapse_space(name), F.lit(_WRAPPING))
@@ -37,13 +41,13 @@ def _unless_empty(text: Column) -> Column:
 
 def display_name(name: Column) -> Column:
     """The name as it is shown: white space and wrapping quotes tidied, spelling kept."""
-    return once(_tidy(name), _unless_empty)
+    return F.when(name.rlike(_PLAIN_TEXT), name).otherwise(once(_tidy(name), _unless_empty))
 
 
 def artist_key(name: Column) -> Column:
     """The key under which an artist is stored: the display name without accents and case."""
     return once(
-        _tidy(fold(name)),
+        F.when(name.rlike(_PLAIN_TEXT), F.lower(name)).otherwise(_tidy(fold(name))),
         lambda key: F.when(key.contains(VARIOUS_ARTISTS), VARIOUS_ARTISTS).when(key != "", key),
     )
 
@@ -52,7 +56,8 @@ def match_key(text: Column) -> Column:
     """The key on which names and titles are compared: their folded words, '&' as 'and', without 'the'."""
     space = F.lit(" ")
     padded = F.concat(space, F.replace(fold(text), F.lit("&"), F.lit(" and ")), space)
-    return once(F.trim(F.regexp_replace(padded, f"{_WORD_GAP}(?:the{_WORD_GAP})*+", " ")), _unless_empty)
+    words = F.trim(F.regexp_replace(padded, f"{_WORD_GAP}(?:the{_WORD_GAP})*+", " "))
+    return F.when(text.rlike(_PLAIN_TEXT), F.lower(text)).otherwise(once(words, _unless_empty))
 
 
 def is_blocked(key: Column) -> Column:

@@ -51,8 +51,8 @@ def _combining_mark() -> str:
     """A pattern for the characters of non-zero combining class; unlike ``\\p{M}`` it spares vowel signs."""
     points = [point for point in range(sys.maxunicode + 1) if unicodedata.combining(chr(point))]
     runs = [[point for _, point in run] for _, run in groupby(enumerate(points), lambda pair: pair[1] - pair[0])]
-    ranges = "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
-    return rf"(?![\p{{ASCII}}\p{{L}}])[{ranges}]"
+    ranges = "|".join(rf"[\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}]" for run in runs)
+    return rf"(?![\p{{ASCII}}\p{{L}}])(?:{ranges})"
 
 
 def fold(text: Column) -> Column:

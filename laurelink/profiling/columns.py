@@ -113,12 +113,8 @@ def top_values(table: DataFrame) -> DataFrame:
 def numeric_summary(table: DataFrame) -> DataFrame:
     """Count, range, mean, exact median and sample standard deviation of every column, all numeric."""
     numbers = ", ".join(f"double({_value(*column)})" for column in table.dtypes)
-    histogram = (
-        table.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)").dropna().groupBy(
-            "column_no", "value"
-        ).count()
-    )
-    ranked = running_total(histogram, ["column_no"], "value", "count")
+    values = table.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)").dropna()
+    ranked = running_total(values.groupBy("column_no", "value").count(), ["column_no"], "value", "count")
     means = ranked.groupBy("column_no").agg(F.expr("sum(value * count) / sum(count) AS mean"))
     measures = (
         ranked.join(F.broadcast(means), "column_no")
