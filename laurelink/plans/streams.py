@@ -21,7 +21,7 @@ def _store(spark: SparkSession, output_dir: str | None, name: str) -> TableStore
 
 
 def _run(job: StreamJob, landing_dir: str | None, data_dir: str, table: str, unit: str) -> DataFrame:
-    return job.drain(landing_dir) if landing_dir else job.replay(read_table(job.spark, data_dir, table), unit)
+    return job.drain(landing_dir) if landing_dir else job.backfill(read_table(job.spark, data_dir, table), unit)
 
 
 def stream_dedupe_listings(

@@ -31,7 +31,7 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path) if path else shared_folder(spark) / "output" / unique_name()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def _scratch_folder(spark: SparkSession) -> Folder:
     """An unused place in the shared folder, removed when the enclosing scope or else the application ends."""
     root = _scope_root.get()
     if root is None:
@@ -63,7 +63,7 @@ def stage(rows: DataFrame) -> DataFrame:
     prune columns and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark).path
+    path = _scratch_folder(spark).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

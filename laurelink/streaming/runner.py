@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from laurelink.session import literal_table
-from laurelink.sources.scratch import scratch_folder, scratch_scope
+from laurelink.sources.files import unique_name
+from laurelink.sources.scratch import scratch_scope
 from laurelink.sources.store import Change, TableStore
 
 # When a table has this many parts some are merged, which limits the work of its readers.
@@ -101,15 +102,22 @@ class StreamJob(ABC):
             self.apply(batch, change)
         change.commit(stream_batch=number)
 
-    def replay(self, table: DataFrame, unit: str, waves: int = 3) -> DataFrame:
-        """Backfill from a stored table: its rows land in waves, and the stream stops and resumes between them.
+    def backfill(self, table: DataFrame, unit: str, waves: int = 3) -> DataFrame:
+        """Stream a stored table: its rows land in waves, and the stream stops and resumes between them.
 
-        Rows that agree in the column ``unit`` land together.
+        Rows that agree in the column ``unit`` land together. A store is backfilled once; calling
+        this again finishes an interrupted backfill and otherwise changes nothing.
         """
-        folder = scratch_folder(self.spark)
+        folder = self.store.root / "backfill"
         pending, landing = folder / "pending", folder / "landing"
-        table.withColumn("wave", F.pmod(F.xxhash64(unit), F.lit(waves))).write.partitionBy("wave").parquet(pending.path)
-        landing.create()
+        if "pending" not in folder.names():
+            draft = unique_name()
+            in_waves = table.withColumn("wave", F.pmod(F.xxhash64(unit), F.lit(waves)))
+            in_waves.write.partitionBy("wave").parquet((folder / draft).path)
+            landing.create()
+            folder.move(draft, folder, "pending")
+        else:
+            self.start(landing.path).awaitTermination()
         for wave in pending.names():
             pending.move(wave, landing, wave)
             self.start(landing.path).awaitTermination()

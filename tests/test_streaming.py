@@ -1,5 +1,7 @@
 """Streams must give the same tables whatever the batches, stops and repeats."""
 
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +10,7 @@ from laurelink.plans import streams
 from laurelink.sources.store import TableStore
 from laurelink.streaming import runner
 from laurelink.streaming.listings import DedupeListings, RawGate
-from tests.tables import arrow_table, listing
+from tests.tables import arrow_table, listing, write_tables
 
 
 @pytest.fixture
@@ -18,7 +20,8 @@ def land(tmp_path):
     folder.mkdir()
 
     def add(rows, first_id):
-        pq.write_table(arrow_table("track_listings", rows, first_id), folder / f"{first_id}.parquet")
+        pq.write_table(arrow_table("track_listings", rows, first_id), tmp_path / "draft")
+        (tmp_path / "draft").rename(folder / f"{first_id}.parquet")
         return str(folder)
 
     return add
@@ -73,6 +76,28 @@ def test_compaction_leaves_a_large_part_alone(spark, output, monkeypatch):
     assert store.snapshot().read("numbers").count() == 100_006
 
 
+def test_a_backfill_counts_once_and_new_files_follow_it(spark, tmp_path, output, land):
+    folder = write_tables(tmp_path / "tables", track_listings=[listing("a", "Ash")] * 9)
+    for _ in range(2):
+        assert streams.stream_dedupe_listings(spark, folder, output.path).first().copies == 9
+    landing = land([listing("a", "Ash")], 100)
+    assert streams.stream_dedupe_listings(spark, folder, output.path, landing).first().copies == 10
+
+
+def test_a_running_stream_picks_up_new_files(output, land):
+    job = DedupeListings(TableStore(output))
+    query = job.start(land([listing("a", "Ash")], 1), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land([listing("b", "Elm")], 2)
+        deadline = time.monotonic() + 120
+        while job.result().count() < 2 and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().count() == 2
+
+
 def test_a_tolerance_is_judged_on_all_rows_so_far(spark, output, land):
     def duration_check(landing):
         return streams.stream_raw_gate(spark, "unused", output.path, landing).where("check_id = 'S4'").first().success
