@@ -129,6 +129,22 @@ def test_a_damaged_star_is_noticed_and_not_loaded(spark, data_dir, loaded):
     assert ((loaded.root / "data").names(), (loaded.root / "versions").names()) == before
 
 
+def test_an_interrupted_load_never_shows_and_can_be_repeated(loaded, output):
+    star, target = loaded.star(), Warehouse(output)
+    target.load(star, "first", {})
+    before = target.row_counts()
+
+    smaller = replace(star, fact_track_artist=star.fact_track_artist.limit(1))
+    failing = star.bridge_award_artist.withColumn("batch_id", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        target.load(replace(smaller, bridge_award_artist=failing), "second", {})
+    assert Warehouse(output).row_counts() == before
+
+    for _ in range(2):
+        Warehouse(output).load(smaller, "second", {})
+        assert Warehouse(output).row_counts() == before | {"fact_track_artist": 1, "batch_log": 2}
+
+
 def test_a_critical_defect_stops_at_the_raw_gate_with_evidence(spark, tmp_path, output):
     folder = write_tables(
         tmp_path, track_listings=[*LISTINGS, listing("c", "Oak", popularity=150)], award_records=AWARDS

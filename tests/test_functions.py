@@ -13,6 +13,7 @@ from laurelink.functions.text import has_text, trim_space
 from laurelink.session import literal_table
 from tests.model import basics
 
+# Fragments from which the tests make up garbled names and credits.
 NAME_PARTS = [*"aEß .'\"`&_-1İΣé\t 　́ा¨ﬁＺ＆½𝐁가", "the", "The ", "various artists", "́ "]
 CREDIT_PARTS = [
     *"a .,;/&()x\n ́_s",

@@ -1,12 +1,15 @@
 """Every job with an exact result against the brute-force model, and against its SQL where it has one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from laurelink.plans import jobs, sql
+from laurelink.session import map_concurrently
 from tests.compare import assert_same_rows, rows_of
 from tests.model.reports import Model
 from tests.tables import SCHEMAS
@@ -14,6 +17,12 @@ from tests.tables import SCHEMAS
 JOBS, STATEMENTS = jobs(), sql.statements()
 EXACT_JOBS = [name for name in JOBS if hasattr(Model, name) or name in STATEMENTS]
 
+MANUAL = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = {
+    job: [tuple(column.split()) for column in columns.split(",")]
+    for job, columns in re.findall(r"### (\w+).*?```(.*?)```", MANUAL, re.DOTALL)
+}
+
 # Their results are open to chance, design or wording; other test modules check what they promise.
 OPEN_JOBS = {
     "approx_cohort_quartiles",
@@ -46,7 +55,9 @@ def results(request, spark, shuffling_spark, data_dir):
     """The selected jobs' results. On tables this small a job mostly waits, so several run at a time."""
 
     def run(job, dataset, folder):
-        return rows_of(JOBS[job](shuffling_spark if dataset == "awkward" else spark, folder))
+        result = JOBS[job](shuffling_spark if dataset == "awkward" else spark, folder)
+        assert result.dtypes == DOCUMENTED_COLUMNS[job]
+        return rows_of(result)
 
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_result"]
     pool = ThreadPoolExecutor(5)
@@ -67,5 +78,11 @@ def test_result(job, dataset, results, model, data_dir):
         assert_same_rows(actual, _comparable(stated, job))
 
 
-def test_every_job_is_checked():
-    assert set(JOBS) == set(EXACT_JOBS) | OPEN_JOBS
+def test_open_jobs_return_their_columns_even_without_rows(spark, data_dir):
+    folder = data_dir("empty")
+    found = map_concurrently(spark, lambda job: JOBS[job](spark, folder).dtypes, OPEN_JOBS)
+    assert found == {job: DOCUMENTED_COLUMNS[job] for job in OPEN_JOBS}
+
+
+def test_every_job_is_checked_and_documented():
+    assert set(JOBS) == set(EXACT_JOBS) | OPEN_JOBS == set(DOCUMENTED_COLUMNS)
