@@ -8,7 +8,7 @@ batch can always be run again.
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -62,11 +62,25 @@ class BatchOptions:
     track_rows: rules.RowBand = rules.FULL_CATALOGUE_ROWS
 
 
+@dataclass(frozen=True)
+class BatchInputs:
+    """The two sources come as functions, so that failing to read one is the outcome of a task."""
+
+    read_listings: Callable[[], DataFrame]
+    read_awards: Callable[[], DataFrame]
+    genre_families: DataFrame
+    category_rules: DataFrame
+
+    @classmethod
+    def of(cls, sources: Sources) -> "BatchInputs":
+        return cls(lambda: sources.listings, lambda: sources.awards, sources.genre_families, sources.category_rules)
+
+
 class Batch:
     """Writes ``raw``, ``prepared``, ``evidence``, ``kpis`` and ``runs`` below ``output``, and loads the warehouse."""
 
-    def __init__(self, sources: Sources, warehouse: Warehouse, output: Folder, options: BatchOptions):
-        self._sources, self._warehouse, self._output, self._options = sources, warehouse, output, options
+    def __init__(self, inputs: BatchInputs, warehouse: Warehouse, output: Folder, options: BatchOptions):
+        self._inputs, self._warehouse, self._output, self._options = inputs, warehouse, output, options
         self._outcomes: dict[str, Outcome] = {}
         self._raw: dict[str, DataFrame] = {}
         self._transformed: Transformed | None = None
@@ -103,13 +117,13 @@ class Batch:
         self._outcomes[name] = outcome
 
     def _take_in_catalogue(self) -> None:
-        self._task("read_catalogue", lambda: self._read("catalogue", catalogue_extract(self._sources.listings)))
+        self._task("read_catalogue", lambda: self._read("catalogue", catalogue_extract(self._inputs.read_listings())))
         self._task(
             "validate_catalogue", lambda: self._validate(gates.raw_catalogue(self._raw["catalogue"])), "read_catalogue"
         )
 
     def _take_in_awards(self) -> None:
-        self._task("read_awards", lambda: self._read("awards", award_extract(self._sources.awards, AWARD_ID)))
+        self._task("read_awards", lambda: self._read("awards", award_extract(self._inputs.read_awards(), AWARD_ID)))
         self._task("validate_awards", lambda: self._validate(gates.raw_awards(self._raw["awards"])), "read_awards")
 
     def _read(self, source: str, extract: DataFrame) -> int:
@@ -123,9 +137,12 @@ class Batch:
         gates.enforce(verdicts)
         return verdicts[0].results[0].element_count
 
+    def _extracts(self) -> Sources:
+        inputs = self._inputs
+        return Sources(self._raw["catalogue"], self._raw["awards"], inputs.genre_families, inputs.category_rules)
+
     def _transform(self) -> int:
-        extracts = replace(self._sources, listings=self._raw["catalogue"], awards=self._raw["awards"])
-        self._transformed = transform(extracts, TableStore(self._output / "prepared"), self._options.fuzzy)
+        self._transformed = transform(self._extracts(), TableStore(self._output / "prepared"), self._options.fuzzy)
         return self._transformed.report["track_rows"]
 
     def _validate_prepared(self) -> int:
@@ -134,7 +151,8 @@ class Batch:
         (self._output / "evidence").add_report("match_rate", trend.asDict())
         if trend.severity != "pass":
             logger.warning("the match rate is %s after %s in the previous batch", trend.rate, trend.previous_rate)
-        return self._validate(*gates.prepared_gates(self._sources, result.prepared, result.metrics, options.track_rows))
+        stage_gates = gates.prepared_gates(self._extracts(), result.prepared, result.metrics, options.track_rows)
+        return self._validate(*stage_gates)
 
     def _load(self) -> int:
         result, batch_id = self._transformed, self._options.batch_id

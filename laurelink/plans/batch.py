@@ -1,14 +1,17 @@
 """The job that runs a whole batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from laurelink.batch import Batch, BatchOptions
+from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.plans.warehouse import open_warehouse
 from laurelink.quality.rules import ANY_ROWS, RowBand
 from laurelink.session import literal_table
-from laurelink.sources.extracts import read_award_database, read_catalogue_csv
+from laurelink.sources.catalogue_files import read_catalogue_csv
+from laurelink.sources.extracts import read_award_database
 from laurelink.sources.scratch import output_folder
-from laurelink.sources.tables import Sources, read_table
+from laurelink.sources.tables import read_table
 from laurelink.warehouse.star import DEFAULT_BATCH_ID
 
 
@@ -26,19 +29,18 @@ def run_batch(
 ) -> DataFrame:
     """Run the whole batch, from the sources to the exported KPIs, and return the state of each task.
 
-    The catalogue can come from CSV files and the awards from the table ``award_records`` of a
+    The catalogue can come from a CSV file and the awards from the table ``award_records`` of a
     database instead of from ``data_dir``.
     """
-    sources = Sources(
-        read_catalogue_csv(spark, catalogue_csv) if catalogue_csv else read_table(spark, data_dir, "track_listings"),
-        read_award_database(spark, awards_jdbc_url)
-        if awards_jdbc_url
-        else read_table(spark, data_dir, "award_records"),
-        read_table(spark, data_dir, "genre_families"),
-        read_table(spark, data_dir, "category_rules"),
+    table = partial(read_table, spark, data_dir)
+    inputs = BatchInputs(
+        lambda: read_catalogue_csv(spark, catalogue_csv) if catalogue_csv else table("track_listings"),
+        lambda: read_award_database(spark, awards_jdbc_url) if awards_jdbc_url else table("award_records"),
+        table("genre_families"),
+        table("category_rules"),
     )
     output = output_folder(spark, output_dir)
     options = BatchOptions(batch_id, fuzzy, skip_load, skip_kpis, track_rows)
-    outcomes = Batch(sources, open_warehouse(spark, data_dir, output), output, options).run()
+    outcomes = Batch(inputs, open_warehouse(spark, data_dir, output), output, options).run()
     rows = [(outcome.task, outcome.state, outcome.row_count) for outcome in outcomes]
     return literal_table(spark, rows, "task string, state string, row_count bigint")

@@ -1,12 +1,20 @@
 """Delivered catalogue files: their contract, and their records as typed listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laurelink.errors import SourceContractError
 from laurelink.functions.csv_fields import typed_field
 from laurelink.functions.evaluation import pinned
 from laurelink.functions.text import has_text
-from laurelink.sources.deliveries import column_positions, field_at, file_headers, split_records, with_earlier_records
+from laurelink.sources.deliveries import (
+    column_positions,
+    field_at,
+    file_headers,
+    read_delivered_files,
+    split_records,
+    with_earlier_records,
+)
 from laurelink.sources.extracts import CATALOGUE_EXTRACT, REQUIRED_LISTING_COLUMNS, with_duration_minutes
 from laurelink.sources.scratch import stage
 from laurelink.sources.store import TableStore
@@ -82,3 +90,18 @@ def extract_deliveries(lines: DataFrame, store: TableStore) -> DataFrame:
     stored = change.replace_all(tables)
     change.commit()
     return stored["catalogue"]
+
+
+def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a whole catalogue from one CSV file of any size. Nothing may be missing from it or unreadable."""
+    lines = read_delivered_files(spark, path)
+    contracts = stage(file_contracts(lines))
+    files = contracts.take(2)
+    if len(files) != 1:
+        raise SourceContractError(f"{path} must be one file with a header")
+    if missing := files[0].missing_columns:
+        raise SourceContractError(f"{path} lacks the required columns {', '.join(missing)}")
+    records = typed_records(lines, contracts)
+    if bad := unreadable(records).orderBy("line_no").first():
+        raise SourceContractError(f"line {bad.line_no} after the header of {path}: {bad.problem}")
+    return _with_row_index(records, lines, contracts).selectExpr(*LISTINGS.names)

@@ -22,11 +22,6 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) ->
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read files of any layout, every column as text."""
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path, header=header)
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names as written; an unnamed column has the empty name."""
-    return [name or "" for name in read_csv_text(spark, path, header=False).first() or ()]
+    return spark.read.options(**_DIALECT, multiLine=True).csv(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from laurelink.analytics import reconciliation
 from laurelink.analytics.export import KPIS
-from laurelink.batch import Batch, BatchOptions
+from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.errors import ConstraintError, ReconciliationError
 from laurelink.plans import kpis, warehouse
 from laurelink.plans.batch import run_batch
@@ -163,9 +163,8 @@ def test_a_critical_defect_stops_at_the_raw_gate_with_evidence(spark, tmp_path,
 
 def test_a_missing_column_fails_the_read(spark, tmp_path, output):
     sources = Sources.read(spark, write_tables(tmp_path, track_listings=LISTINGS, award_records=AWARDS))
-    outcomes = Batch(
-        replace(sources, awards=sources.awards.drop("winner")), Warehouse(output), output, BatchOptions()
-    ).run()
+    inputs = BatchInputs.of(replace(sources, awards=sources.awards.drop("winner")))
+    outcomes = Batch(inputs, Warehouse(output), output, BatchOptions()).run()
     assert [outcome.state for outcome in outcomes] == ["success", "success", "failed"] + ["upstream_failed"] * 5
     assert "winner" in outcomes[2].error
 

@@ -9,14 +9,9 @@ import pytest
 from laurelink.errors import SourceContractError
 from laurelink.plans import catalogue, extracts, warehouse
 from laurelink.session import concurrently, literal_table
+from laurelink.sources.catalogue_files import read_catalogue_csv
 from laurelink.sources.deliveries import read_delivered_files
-from laurelink.sources.extracts import (
-    REQUIRED_LISTING_COLUMNS,
-    award_extract,
-    catalogue_extract,
-    read_award_database,
-    read_catalogue_csv,
-)
+from laurelink.sources.extracts import REQUIRED_LISTING_COLUMNS, award_extract, read_award_database
 from laurelink.sources.scratch import scratch_scope, shared_folder, stage
 from laurelink.sources.store import ConcurrentCommitError, TableStore
 from laurelink.sources.tables import MAX_DICTIONARY_ROWS, dictionary_rows, read_table
@@ -107,7 +102,11 @@ def test_files_are_cut_into_records_across_splits(spark, tmp_path, line_end):
 
     lines = read_delivered_files(session, str(tmp_path)).collect()
     assert len({line.line_id for line in lines}) == len(lines)
-    expected = [(name, number, text) for name, records in files.items() for number, text in enumerate(records)]
+    expected = [
+        (name, place + "".join(records[:place]).count("\n"), text)
+        for name, records in files.items()
+        for place, text in enumerate(records)
+    ]
     assert sorted((line.file_name, line.line_no, line.line_text) for line in lines) == expected
 
 
@@ -124,7 +123,13 @@ def test_missing_columns_are_all_named(spark, data_dir, tmp_path):
         award_extract(read_table(spark, data_dir("awkward"), "award_records").drop("year", "nominee", "img"))
     (tmp_path / "short.csv").write_text(",".join(REQUIRED_LISTING_COLUMNS[2:]) + "\n")
     with pytest.raises(SourceContractError, match="artists, track_id"):
-        catalogue_extract(read_catalogue_csv(spark, str(tmp_path / "short.csv")))
+        read_catalogue_csv(spark, str(tmp_path / "short.csv"))
+
+
+def test_a_catalogue_with_an_unreadable_record_is_refused(spark, tmp_path):
+    (tmp_path / "catalogue.csv").write_text(",".join(REQUIRED_LISTING_COLUMNS) + "\ntoo,short\n")
+    with pytest.raises(SourceContractError, match="line 1 .* wrong field count"):
+        read_catalogue_csv(spark, str(tmp_path / "catalogue.csv"))
 
 
 def test_a_source_is_read_with_its_contract_types(spark, data_dir):
