@@ -23,10 +23,12 @@ def _counts_and_shares(*kinds: str) -> list[Column]:
 
 
 def overall(awards: DataFrame) -> DataFrame:
+    """One row: the awards matched exactly, matched at all, and naming no artist."""
     return awards.agg(*_counts_and_shares("strict", "matched", "without_artist"))
 
 
 def by_decade(awards: DataFrame) -> DataFrame:
+    """The awards of each decade that are matched at all, and exactly."""
     return awards.groupBy("decade").agg(*_counts_and_shares("matched", "strict"))
 
 
@@ -36,10 +38,12 @@ def _shares_by(awards: DataFrame, *keys: str) -> DataFrame:
 
 
 def by_method(awards: DataFrame) -> DataFrame:
+    """Each match method's awards and their share of all."""
     return _shares_by(awards, "match_method")
 
 
 def by_tier(awards: DataFrame) -> DataFrame:
+    """The awards of each tier and method, and their share of all."""
     return _shares_by(awards, "recognition_tier", "match_method")
 
 

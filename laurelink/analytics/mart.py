@@ -19,6 +19,8 @@ from laurelink.warehouse.star import Star
 
 
 class Mart(Protocol):
+    """The tables that a KPI may read."""
+
     @property
     def awards(self) -> DataFrame:
         """One row per award, with its year, decade, category, family, match and own artist."""

@@ -103,6 +103,7 @@ def artist_means(mart: Mart) -> DataFrame:
 
 
 def by_artist(mart: Mart) -> DataFrame:
+    """``artist_means`` under the artists' keys and names."""
     return (
         artist_means(mart)
         .join(mart.artists, "artist_id")

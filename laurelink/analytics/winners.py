@@ -41,6 +41,7 @@ def by_dominant_genre(mart: Mart) -> DataFrame:
 
 
 def genre_category_heatmap(mart: Mart) -> DataFrame:
+    """Awards per genre family of their artists and family of their category."""
     return _with_genre(mart).groupBy("dominant_genre_family", "category_family").agg(_distinct_awards())
 
 
@@ -82,10 +83,12 @@ def _leaders(mart: Mart, links: DataFrame, ranks: int, *keys: str) -> DataFrame:
 
 
 def top_performers(mart: Mart, ranks: int = 10) -> DataFrame:
+    """The artists on the first ranks by performing awards."""
     return _leaders(mart, mart.award_artists.where(IS_PERFORMING_TIER), ranks)
 
 
 def top_artists_by_tier(mart: Mart, ranks: int = 20) -> DataFrame:
+    """One ranking over all tiers, in which an artist can appear once per tier."""
     return _leaders(mart, mart.award_artists, ranks, "recognition_tier")
 
 

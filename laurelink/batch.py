@@ -55,6 +55,8 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class BatchOptions:
+    """Skipping the load skips the KPIs too. ``track_rows`` is the band that the prepared rows must lie in."""
+
     batch_id: str = DEFAULT_BATCH_ID
     fuzzy: bool = False
     skip_load: bool = False
@@ -87,6 +89,7 @@ class Batch:
         self.verdicts: dict[str, Verdict] = {}
 
     def run(self) -> list[Outcome]:
+        """Run all tasks that can run, file the report of the run and return every outcome."""
         options = self._options
         concurrently(self._output.spark, self._take_in_catalogue, self._take_in_awards)
         self._task("transform", self._transform, "validate_catalogue", "validate_awards")

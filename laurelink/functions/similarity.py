@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 
 def sorted_words(key: Column) -> Column:
+    """The words of a match key in code-point order, so that their written order no longer matters."""
     return F.array_join(F.sort_array(F.split(key, " ")), " ")
 
 

@@ -121,20 +121,24 @@ class Integration:
 
     @cached_property
     def award_artists(self) -> DataFrame:
+        """One row per award and matched artist, with all columns of the award."""
         return awards.award_artists(self.linked_awards)
 
     @cached_property
     def genre_profiles(self) -> DataFrame:
+        """Each artist's dominant genre. Needs ``FOR_SONGS``."""
         return tracks.genre_profiles(tracks.primary_songs(self.performers, "track_genre", "genre_family", "popularity"))
 
     @cached_property
     def tracks(self) -> DataFrame:
+        """The prepared tracks, with the measures that were read. Needs ``FOR_SONGS``."""
         recognized = awards.with_recognition(self.performers, self.award_artists)
         flagged = tracks.with_primary_flag(recognized, tracks.primary_songs(self.performers, *tracks.PERFORMER_ID))
         return flagged.selectExpr(*[name for name in TRACK_COLUMNS if name in flagged.columns])
 
     @cached_property
     def awards(self) -> DataFrame:
+        """The prepared awards and their source texts. Needs ``FOR_SONGS``."""
         confirmed = awards.with_catalogue_evidence(self.linked_awards, self.performers)
         return confirmed.selectExpr(*AWARD_COLUMNS, *AWARD_TEXTS)
 

@@ -42,6 +42,7 @@ def first_listings(listings: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_genre_family(listings: DataFrame, genre_families: DataFrame, default: str | None = OTHER_FAMILY) -> DataFrame:
+    """Add ``genre_family`` from the dictionary; the default stands in for an unknown or missing genre."""
     dictionary = genre_families.selectExpr("genre AS track_genre", "family AS genre_family")
     mapped = lookup(listings, {"track_genre": dictionary}, spread_by=[LISTING_ID])
     return mapped.withColumn("genre_family", F.coalesce("genre_family", F.lit(default)))

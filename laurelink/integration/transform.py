@@ -27,6 +27,8 @@ DECISIONS = {
 
 @dataclass(frozen=True)
 class Transformed:
+    """The stored tables, their one-row ``metrics`` and ``balance``, and the ``report`` for the batch log."""
+
     prepared: Prepared
     metrics: DataFrame
     balance: DataFrame

@@ -40,6 +40,7 @@ class FamilyModel:
 
     @classmethod
     def fit(cls, training: DataFrame, label: str) -> "FamilyModel":
+        """Fit in two passes: one for the fill values, one for the moments of each family."""
         fill_values = list(training.selectExpr(*[f"nvl(avg({finite(name, _ABSURD)}), 0)" for name in FEATURES]).first())
         complete = training.selectExpr(label, *_filled(fill_values)).toDF(label, *FEATURES)
         moments = Moments.within(complete, label, FEATURES)

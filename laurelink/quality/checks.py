@@ -42,6 +42,7 @@ class Check(ABC):
         """The rule in words, for the evidence."""
 
     def tally(self, elements: Column, missing: Column, unexpected: Column) -> Column:
+        """The check's three counts, packed with what is needed to decide it."""
         labels = f"'{self.check_id}' AS check_id, '{self.severity}' AS severity"
         required = f"CAST({self.required_pct} AS decimal(9, 6)) AS required_pct"
         return F.struct(
@@ -69,6 +70,7 @@ class RowCheck(Check):
         return self.is_broken() if self.where == "true" else F.expr(self.where) & self.is_broken()
 
     def count(self) -> Column:
+        """The aggregate that counts this check."""
         return self.tally(
             F.expr(f"count_if({self.where})"),
             F.expr(f"count_if(({self.where}) AND {self.is_skipped()})"),
@@ -78,6 +80,8 @@ class RowCheck(Check):
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
+    """Here nulls are not skipped but unexpected."""
+
     _: KW_ONLY
     dimension: str = "completeness"
 

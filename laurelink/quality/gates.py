@@ -52,6 +52,8 @@ class Verdict:
 
 @dataclass(frozen=True)
 class Gate:
+    """The checks of one stage on its rows; ``row_id`` identifies offending rows in the evidence."""
+
     stage: str
     rows: DataFrame
     checks: Sequence[Check]
@@ -111,6 +113,7 @@ def enforce(verdicts: Iterable[Verdict]) -> None:
 
 
 def verdict_table(spark: SparkSession, verdicts: Iterable[Verdict]) -> DataFrame:
+    """One row per gate: its checks, those that failed, and whether it blocks."""
     rows = [
         (
             verdict.stage,

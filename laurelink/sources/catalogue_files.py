@@ -70,6 +70,7 @@ def _with_row_index(records: DataFrame, lines: DataFrame, contracts: DataFrame)
 
 
 def unreadable(records: DataFrame) -> DataFrame:
+    """The bad ones among ``typed_records``, as they were delivered."""
     return records.where("problem IS NOT NULL").select("file_name", "line_no", "problem", "line_text")
 
 

@@ -19,6 +19,7 @@ def with_duration_minutes(listings: DataFrame) -> DataFrame:
 
 
 def catalogue_extract(listings: DataFrame) -> DataFrame:
+    """The listings in the columns of ``CATALOGUE_EXTRACT``."""
     return with_duration_minutes(conform(listings, LISTINGS, "the catalogue"))
 
 

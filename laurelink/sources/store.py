@@ -111,6 +111,8 @@ class Change:
 
 
 class TableStore:
+    """The tables below a folder. Read them through a ``snapshot``; ``begin`` a change to write them."""
+
     def __init__(self, root: Folder):
         self.root = root
 

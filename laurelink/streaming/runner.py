@@ -92,6 +92,7 @@ class StreamJob(ABC):
         return self._final_result()
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:
+        """Apply a micro-batch in one commit, unless it is committed already."""
         committed = self.store.snapshot().properties.get("stream_batch")
         if committed is not None and number <= committed:
             # A stateful stream only advances its state when the batch is evaluated.

@@ -64,6 +64,7 @@ def _award_violations(star: Star) -> DataFrame:
 
 
 def bridge_violations(bridge: DataFrame, awards: DataFrame, artists: DataFrame) -> DataFrame:
+    """The rows of ``star_violations`` that concern the bridge."""
     targets = {
         "award_sk": _targets(awards, "award_sk", "award_found"),
         "artist_sk": _targets(artists, "artist_sk", "artist_found"),

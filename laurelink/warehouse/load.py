@@ -61,6 +61,8 @@ class Load:
 
 
 class Warehouse:
+    """The star schema and its log below a folder. Readers see all of one load or all of the next."""
+
     def __init__(self, root: Folder):
         self.root = root
         self._store = TableStore(root)

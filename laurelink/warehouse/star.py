@@ -28,6 +28,8 @@ AWARD_FLAGS = ("winner_flag", "is_matched", "is_matched_strict", "is_song_confir
 
 @dataclass(frozen=True)
 class Star:
+    """One state of the seven star tables."""
+
     dim_artist: DataFrame
     dim_genre: DataFrame
     dim_year: DataFrame
@@ -54,6 +56,7 @@ def artist_keys(performers: DataFrame, awards: DataFrame) -> DataFrame:
 
 
 def dim_genre(performers: DataFrame) -> DataFrame:
+    """The genres of the kept listings, with ``genre_sk`` 1..n in their order."""
     genres = performers.select("track_genre", "genre_family").dropna(subset="track_genre").distinct()
     return number_rows(genres, ["track_genre"], "genre_sk").select("genre_sk", *genres.columns)
 
@@ -63,6 +66,7 @@ def dim_year(awards: DataFrame) -> DataFrame:
 
 
 def dim_award_category(awards: DataFrame) -> DataFrame:
+    """The categories as written, with ``category_sk`` 1..n in their order."""
     categories = awards.select("category", "category_clean", "category_family").distinct()
     return number_rows(categories, ["category"], "category_sk").select("category_sk", *categories.columns)
 
