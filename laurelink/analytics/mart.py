@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from laurelink.integration.awards import with_recognition
 from laurelink.integration.prepared import Integration
-from laurelink.integration.tracks import catalogue_artists, primary_songs
+from laurelink.integration.tracks import LISTING_ID, catalogue_artists, primary_songs
 from laurelink.operators.lookup import lookup
 from laurelink.sources.scratch import stage
 from laurelink.warehouse.star import Star
@@ -77,7 +77,11 @@ class SourceMart:
         return profiles.select("artist_id", "dominant_genre", "dominant_genre_family")
 
     def primary_tracks(self, *columns: str) -> DataFrame:
-        return with_artist_id(primary_songs(self.tracks, *columns)).select("artist_id", *columns)
+        performers = self._integration.performers
+        primaries = primary_songs(performers, LISTING_ID, *[name for name in columns if name in performers.columns])
+        if not set(columns) <= set(primaries.columns):
+            primaries = with_recognition(primaries.drop("song_key"), self._integration.award_artists)
+        return with_artist_id(primaries).select("artist_id", *columns)
 
 
 class StarMart:

@@ -88,4 +88,5 @@ def with_recognition(tracks: DataFrame, bridge: DataFrame) -> DataFrame:
             F.count_distinct("award_bk").alias("artist_awards"),
         )
     )
-    return lookup(tracks, {"artist_key": recognition}, [LISTING_ID]).fillna(0, recognition.columns[1:])
+    recognized = lookup(tracks, {"artist_key": recognition}, [LISTING_ID], costly_rows=True)
+    return recognized.fillna(0, recognition.columns[1:])
