@@ -4,14 +4,15 @@ Each comparison is made for four cohorts. Recognition is 'core' (tiers A and B)
 (tier A), and the basis is 'all' songs or 'excl_zero', which leaves out those that nobody plays.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.analytics.mart import Mart
 from laurelink.functions.numbers import round_mean, rounded_ratio
 from laurelink.operators import two_samples
-from laurelink.operators.groups import grand_total
-from laurelink.operators.histograms import cumulate, quantile
+from laurelink.operators.groups import grand_total, union_all
+from laurelink.operators.histograms import quantile
+from laurelink.operators.ordering import running_total
 from laurelink.sources.tables import AUDIO_FEATURES
 
 COHORT = ("recognition", "basis")
@@ -38,46 +39,44 @@ def _mean_popularity(popularity_sum: str, scored: str) -> Column:
     return rounded_ratio(F.expr(popularity_sum), F.expr(scored), 2).alias("mean_popularity")
 
 
-def by_recognition(mart: Mart) -> DataFrame:
-    """Popularity and audio profile of the primary songs of each cohort's two groups.
+def _song_histogram(mart: Mart) -> DataFrame:
+    """Totals of each cohort group's primary songs per popularity; its ``artists`` ride on the row of null.
 
-    The songs are first counted per popularity value; the cohorts are then formed from those counts.
+    The songs are counted first, and the cohorts formed from those few counts.
     """
-    primaries = mart.primary_tracks(*_FLAGS, "is_zero_popularity", "popularity", *AUDIO_FEATURES)
-    totals = {"songs": "count(*)"}
+    flags = (*_FLAGS, "is_zero_popularity")
+    primaries = mart.primary_tracks(*flags, "popularity", *AUDIO_FEATURES)
+    totals = {"songs": "count(*)", "scored": "count(popularity)", "points": "sum(popularity)"}
     for feature in AUDIO_FEATURES:
         totals |= {f"{feature}_sum": f"sum({feature})", f"{feature}_count": f"count({feature})"}
-    counted = primaries.groupBy(*_FLAGS, "is_zero_popularity", "popularity").agg(
-        *[F.expr(f"{total} AS {name}") for name, total in totals.items()]
-    )
-    histogram = (
-        _per_cohort(counted)
-        .repartition(*GROUP)
-        .groupBy(*GROUP, "popularity")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in totals])
-        .withColumn("scored", F.expr("if(popularity IS NULL, 0, songs)"))
-    )
-    centred = cumulate(histogram, GROUP, "popularity", "scored").withColumn(
-        "mean", F.try_divide(F.sum(F.expr("popularity * scored")).over(Window.partitionBy(*GROUP)), "overall")
+    songs = primaries.groupBy(*flags, "popularity").agg(*[F.expr(f"{sql} AS {name}") for name, sql in totals.items()])
+    artists = (
+        primaries.groupBy("artist_id", *_FLAGS)
+        .agg(F.min("is_zero_popularity").alias("is_zero_popularity"))
+        .groupBy(*flags)
+        .agg(F.count("*").alias("artists"))
     )
-    deviation = "if(sum(scored) > 1, sqrt(sum(scored * pow(popularity - mean, 2)) / (sum(scored) - 1)), NULL)"
+    sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in (*totals, "artists")]
+    return _per_cohort(union_all([songs, artists])).groupBy(*GROUP, "popularity").agg(*sums)
+
+
+def by_recognition(mart: Mart) -> DataFrame:
+    """Popularity and audio profile of the primary songs of each cohort's two groups."""
+    histogram = running_total(_song_histogram(mart), GROUP, "popularity", "scored", "points")
+    squares = "sum(scored * pow(popularity - try_divide(points_overall, scored_overall), 2))"
     quartiles = {"p25": 0.25, "median": 0.5, "p75": 0.75}
-    statistics = centred.groupBy(*GROUP).agg(
+    return histogram.groupBy(*GROUP).agg(
         F.sum("songs").alias("n_tracks"),
-        _mean_popularity("sum(popularity * scored)", "sum(scored)"),
-        *[quantile("popularity", fraction).alias(f"{name}_popularity") for name, fraction in quartiles.items()],
-        round_mean(F.expr(deviation), 2).alias("stddev_popularity"),
+        F.sum("artists").alias("n_artists"),
+        _mean_popularity("sum(points)", "sum(scored)"),
+        *[quantile("popularity", share, "scored").alias(f"{name}_popularity") for name, share in quartiles.items()],
+        round_mean(F.expr(f"sqrt(try_divide({squares}, sum(scored) - 1))"), 2).alias("stddev_popularity"),
         *[
             round_mean(F.expr(f"try_divide(sum({feature}_sum), sum({feature}_count))"), 4).alias(f"mean_{feature}")
             for feature in AUDIO_FEATURES
         ],
     )
 
-    artists = primaries.groupBy("artist_id", *_FLAGS).agg(F.min("is_zero_popularity").alias("is_zero_popularity"))
-    artist_counts = _per_cohort(artists).groupBy(*GROUP).agg(F.count("*").alias("n_artists"))
-    measures = statistics.columns[len(GROUP) + 1 :]
-    return statistics.join(artist_counts, list(GROUP)).selectExpr(*GROUP, "n_tracks", "n_artists", *measures)
-
 
 def artist_means(mart: Mart) -> DataFrame:
     """The ``mean_popularity`` and ``primary_tracks`` of each ``artist_id`` in each cohort."""
@@ -152,10 +151,7 @@ def dedupe_impact(mart: Mart) -> DataFrame:
 
 
 def _artist_histogram(mart: Mart) -> DataFrame:
-    """Per cohort, how many recognized and other artists have each mean popularity.
-
-    The means have two decimals, so on a scale of 0 to 100 a cohort has at most 10,001 rows.
-    """
+    """Per cohort, how many recognized and other artists have each mean popularity."""
     return two_samples.joint_histogram(artist_means(mart), COHORT, "mean_popularity", F.col("is_recognized") == 1)
 
 
@@ -178,7 +174,7 @@ def recognition_stats(mart: Mart, resamples: int = 2000, seed: int = 42) -> Data
     histogram = _artist_histogram(mart)
     intervals = two_samples.median_gap_interval(histogram, COHORT, resamples, seed)
     bounds = {bound: round_mean(F.coalesce(bound, "median_gap"), 2) for bound in ("ci_lower", "ci_upper")}
-    return _tested(histogram).join(intervals, list(COHORT)).withColumns(bounds)
+    return _tested(histogram).join(intervals, list(COHORT), "left").withColumns(bounds)
 
 
 def estimated_quartiles(mart: Mart, rank_error: float = 0.001) -> DataFrame:

@@ -1,33 +1,41 @@
-"""Exact order statistics from value counts, which are far smaller than the rows they stand for."""
+"""Exact order statistics from value counts, which are far smaller than the rows they stand for.
+
+Both functions take a histogram that ``ordering.running_total`` has cumulated by its ``weight``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A rank is looked for only among the values of its slice of the group.
+RANK_SLICES = 1024
 
-def cumulate(histogram: DataFrame, keys: Sequence[str], value: str, weight: str, suffix: str = "") -> DataFrame:
-    """Add ``before`` and ``overall`` as ``running_total`` does, for values of a limited domain.
-
-    One task handles a group's distinct values, so this suits scores such as a popularity, and
-    not free measurements.
-    """
-    group = Window.partitionBy(*keys).orderBy(value)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns(
-        {
-            f"before{suffix}": F.sum(weight).over(group) - F.col(weight),
-            f"overall{suffix}": F.sum(weight).over(whole_group),
-        }
-    )
 
-
-def quantile(value: str, fraction: float, suffix: str = "") -> Column:
-    """Aggregate a cumulated histogram to its exact quantile, interpolating between ranks; null if empty."""
-    rank = f"(overall{suffix} - 1) * {fraction}D"
+def quantile(value: str, fraction: float, weight: str) -> Column:
+    """Aggregate a group to its exact quantile, interpolating between ranks; null if the group is empty."""
+    rank = f"({weight}_overall - 1) * {fraction}D"
     lower, upper = (
-        f"double(max({value}) FILTER (WHERE overall{suffix} > 0 AND before{suffix} <= {nearest}({rank})))"
+        f"double(max({value}) FILTER (WHERE {weight} > 0 AND {weight}_before <= {nearest}({rank})))"
         for nearest in ("floor", "ceil")
     )
     share = f"max({rank} % 1)"
     return F.expr(f"if({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})")
+
+
+def values_at(ranks: DataFrame, histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Give each row of ``ranks`` the value that stands at its ``rank``, from 0, among the ``size`` of its group."""
+
+    def slice_of(rank: str, size: str) -> str:
+        return f"({rank}) * {RANK_SLICES} DIV {size}"
+
+    spans = histogram.where(f"{weight} > 0").selectExpr(
+        *keys, value, f"{weight}_before AS low", f"{weight}_before + {weight} - 1 AS high", f"{weight}_overall AS n"
+    )
+    sliced = spans.selectExpr("*", f"explode(sequence({slice_of('low', 'n')}, {slice_of('high', 'n')})) AS slice")
+    return (
+        ranks.withColumn("slice", F.expr(slice_of("rank", "size")))
+        .join(sliced, [*keys, "slice"])
+        .where("rank BETWEEN low AND high")
+        .select(*ranks.columns, value)
+    )

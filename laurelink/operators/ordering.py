@@ -37,24 +37,18 @@ def with_previous(rows: DataFrame, order: Sequence[str], value: str, previous: s
     return numbered.join(shifted, "place", "left").drop("place")
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``overall``, that of the whole group.
+def running_total(rows: DataFrame, keys: Sequence[str], order: str, *weights: str) -> DataFrame:
+    """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_overall``, that over all.
 
-    ``keys`` must not be null and ``order`` must not tie within a group.
+    ``keys`` and ``weights`` must not be null, and ``order`` must not tie within a group.
     """
     placed = stage(rows.repartitionByRange(*keys, order).withColumn("range_no", F.spark_partition_id()))
-    group = Window.partitionBy(*keys)
-    ranges = (
-        placed.groupBy(*keys, "range_no")
-        .agg(F.sum(weight).alias("held"))
-        .select(
-            *keys,
-            "range_no",
-            (F.sum("held").over(group.orderBy("range_no")) - F.col("held")).alias("before"),
-            F.sum("held").over(group).alias("overall"),
-        )
-    )
-    within_range = F.sum(weight).over(Window.partitionBy(*keys, "range_no").orderBy(order)) - F.col(weight)
-    return (
-        placed.join(ranges, [*keys, "range_no"]).withColumn("before", F.col("before") + within_range).drop("range_no")
-    )
+    group, one_range = Window.partitionBy(*keys), Window.partitionBy(*keys, "range_no")
+    offsets, totals = [], {}
+    for weight in weights:
+        held, before = F.sum(weight), f"{weight}_before"
+        offsets.append((F.sum(held).over(group.orderBy("range_no")) - held).alias(before))
+        offsets.append(F.sum(held).over(group).alias(f"{weight}_overall"))
+        totals[before] = F.col(before) + F.sum(weight).over(one_range.orderBy(order)) - F.col(weight)
+    ranges = placed.groupBy(*keys, "range_no").agg(*offsets)
+    return placed.join(ranges, [*keys, "range_no"]).withColumns(totals)

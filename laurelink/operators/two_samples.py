@@ -1,6 +1,5 @@
 """Distribution-free comparison of two samples per group, computed from their joint histogram."""
 
-import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,17 +7,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurelink.operators.histograms import cumulate, quantile
+from laurelink.operators.histograms import quantile, values_at
+from laurelink.operators.ordering import running_total
 
+SAMPLES = ("first", "second")
 SMALLEST_P_VALUE = 1e-300
 
 
 def joint_histogram(rows: DataFrame, keys: Sequence[str], value: str, is_first: Column) -> DataFrame:
-    """Count each ``value`` in the ``first`` and ``second`` sample. Nulls count in neither."""
+    """Count and cumulate each ``value`` in the ``first`` and ``second`` sample. Nulls count in neither."""
     counted = F.col(value).isNotNull()
-    return rows.groupBy(*keys, F.col(value).alias("value")).agg(
+    counts = rows.groupBy(*keys, F.col(value).alias("value")).agg(
         F.count_if(counted & is_first).alias("first"), F.count_if(counted & ~is_first).alias("second")
     )
+    return running_total(counts, keys, "value", *SAMPLES)
 
 
 def _two_sided_p(z: Column) -> Column:
@@ -33,14 +35,12 @@ def rank_test(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     The p-value is the normal approximation with tie and continuity corrections. An empty sample
     has median 0 and gives no effect and p = 1.
     """
-    for sample in ("first", "second"):
-        histogram = cumulate(histogram, keys, "value", sample, f"_{sample}")
     totals = histogram.groupBy(*keys).agg(
         F.sum("first").alias("n_first"),
         F.sum("second").alias("n_second"),
-        F.coalesce(quantile("value", 0.5, "_first"), F.lit(0.0)).alias("median_first"),
-        F.coalesce(quantile("value", 0.5, "_second"), F.lit(0.0)).alias("median_second"),
-        F.expr("sum(first * (before_second + second / 2)) AS u_statistic"),
+        F.coalesce(quantile("value", 0.5, "first"), F.lit(0.0)).alias("median_first"),
+        F.coalesce(quantile("value", 0.5, "second"), F.lit(0.0)).alias("median_second"),
+        F.expr("sum(first * (second_before + second / 2)) AS u_statistic"),
         F.expr("sum(pow(first + second, 3) - (first + second)) AS ties"),
         F.count("value").alias("distinct_values"),
     )
@@ -64,37 +64,44 @@ def rank_test(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _middle_ranks(size: Column, seed: Column, resamples: int) -> Column:
+    """For each resample of a sample of that size, the sample ranks, from 0, of its two middle draws.
+
+    The k-th smallest of n uniform draws follows Beta(k, n - k + 1). Drawing it directly has
+    exactly the distribution of resampling all n values, at a cost that does not grow with n.
+    """
+
+    def draw(n: int, state: int) -> list[list[int]]:
+        random, middle = np.random.default_rng(abs(state)), (n + 1) // 2
+        lower = random.beta(middle, n - middle + 1, resamples)
+        upper = lower if n % 2 else lower + (1 - lower) * random.beta(1, n - middle, resamples)
+        return np.minimum(np.column_stack([lower, upper]) * n, n - 1).astype(np.int64).tolist()
+
+    @F.arrow_udf("array<array<bigint>>")
+    def draws(sizes: pa.Array, seeds: pa.Array) -> pa.Array:
+        samples = zip(sizes.to_pylist(), seeds.to_pylist(), strict=True)
+        return pa.array([draw(n, state) if n else [] for n, state in samples], pa.list_(pa.list_(pa.int64())))
+
+    return draws(size, seed)
+
+
 def median_gap_interval(
     histogram: DataFrame, keys: Sequence[str], resamples: int = 2000, seed: int = 42, confidence: float = 0.95
 ) -> DataFrame:
-    """The percentile bootstrap interval of the gap in medians; null if a sample is empty.
-
-    A resample's median depends only on its middle draws, and the k-th smallest of n uniform
-    draws follows Beta(k, n - k + 1). Drawing those directly and looking them up in the histogram
-    has exactly the distribution of resampling all n values, at a cost that does not grow with n.
-    """
-    tails = [50 * (1 - confidence), 50 * (1 + confidence)]
-
-    def resampled_medians(values: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        size = int(counts.sum())
-        middle = (size + 1) // 2
-        lower = random.beta(middle, size - middle + 1, resamples)
-        upper = lower if size % 2 else lower + (1 - lower) * random.beta(1, size - middle, resamples)
-        places = np.clip(np.ceil(np.stack([lower, upper]) * size), 1, size)
-        return values[np.searchsorted(np.cumsum(counts), places)].mean(axis=0)
-
-    def interval(group: pa.Table) -> pa.Table:
-        label = group.select(list(keys)).slice(0, 1)
-        ordered = group.sort_by("value")
-        values, first, second = (ordered[name].to_numpy() for name in ("value", "first", "second"))
-        bounds = [None, None]
-        if first.any() and second.any():
-            random = np.random.default_rng([seed, zlib.crc32(repr(label.to_pylist()).encode())])
-            gaps = resampled_medians(values, first, random) - resampled_medians(values, second, random)
-            bounds = np.percentile(gaps, tails)
-        for name, bound in zip(("ci_lower", "ci_upper"), bounds, strict=True):
-            label = label.append_column(name, pa.array([bound], pa.float64()))
-        return label
-
-    result = histogram.selectExpr(*keys, "double(NULL) AS ci_lower", "double(NULL) AS ci_upper")
-    return histogram.groupBy(*keys).applyInArrow(interval, result.schema)
+    """The percentile bootstrap interval of the gap in medians, for the groups that have both samples."""
+    cells = ", ".join(f"'{sample}', {sample}, {sample}_before, {sample}_overall" for sample in SAMPLES)
+    samples = histogram.selectExpr(*keys, "value", f"stack(2, {cells}) AS (sample, held, held_before, held_overall)")
+    sample_keys = [*keys, "sample"]
+    drawn = _middle_ranks(F.col("size"), F.xxhash64(F.lit(seed), *sample_keys), resamples)
+    ranks = (
+        samples.groupBy(*sample_keys)
+        .agg(F.sum("held").alias("size"))
+        .select("*", F.posexplode(drawn).alias("resample", "ranks"))
+        .select(*sample_keys, "size", "resample", F.explode("ranks").alias("rank"))
+    )
+    first, second = (F.avg(F.when(F.col("sample") == sample, F.col("value"))) for sample in SAMPLES)
+    middles = values_at(ranks, samples, sample_keys, "value", "held")
+    gaps = middles.groupBy(*keys, "resample").agg((first - second).alias("gap"))
+    tails = {"ci_lower": (1 - confidence) / 2, "ci_upper": (1 + confidence) / 2}
+    bounds = [F.percentile("gap", tail).alias(name) for name, tail in tails.items()]
+    return gaps.dropna(subset="gap").groupBy(*keys).agg(*bounds)

@@ -114,17 +114,17 @@ def numeric_summary(table: DataFrame) -> DataFrame:
     """Count, range, mean, exact median and sample standard deviation of every column, all numeric."""
     numbers = ", ".join(f"double({_value(*column)})" for column in table.dtypes)
     values = table.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)").dropna()
-    ranked = running_total(values.groupBy("column_no", "value").count(), ["column_no"], "value", "count")
-    means = ranked.groupBy("column_no").agg(F.expr("sum(value * count) / sum(count) AS mean"))
+    histogram = values.groupBy("column_no", "value").count().withColumn("amount", F.expr("value * count"))
     measures = (
-        ranked.join(F.broadcast(means), "column_no")
+        running_total(histogram, ["column_no"], "value", "count", "amount")
+        .withColumn("mean", F.expr("amount_overall / count_overall"))
         .groupBy("column_no")
         .agg(
             F.sum("count").alias("n_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.max("mean").alias("mean_value"),
-            quantile("value", 0.5).alias("median_value"),
+            quantile("value", 0.5, "count").alias("median_value"),
             F.expr("sqrt(try_divide(sum(count * pow(value - mean, 2)), sum(count) - 1)) AS stddev_value"),
         )
     )

@@ -51,8 +51,8 @@ def _numbered_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The records of the files, numbered 1..n by file name and line. Only the list of files is sorted."""
     offsets = running_total(files.select("file_name", "records"), [], "file_name", "records")
     records = with_earlier_records(_checked_records(lines, files), lines, files)
-    return lookup(records, {"file_name": offsets.select("file_name", "before")}, ["line_id"]).selectExpr(
-        "before + earlier + 1 AS source_row_number", "file_name", "line_no", *FILE_COLUMNS
+    return lookup(records, {"file_name": offsets.select("file_name", "records_before")}, ["line_id"]).selectExpr(
+        "records_before + earlier + 1 AS source_row_number", "file_name", "line_no", *FILE_COLUMNS
     )
 
 

@@ -71,9 +71,10 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def _continued_lines(lines: DataFrame) -> DataFrame:
     """The ``start`` of each line's record, where that spans several. Lines with an odd quote open and close them."""
     toggles = lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
+    counted = toggles.selectExpr("file_name", "line_no", "1L AS quotes")
     return (
-        running_total(toggles.selectExpr("file_name", "line_no", "1L AS one"), ["file_name"], "line_no", "one")
-        .groupBy("file_name", F.expr("before DIV 2"))
+        running_total(counted, ["file_name"], "line_no", "quotes")
+        .groupBy("file_name", F.expr("quotes_before DIV 2"))
         .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
         .where(f"end - start < {MAX_RECORD_LINES}")
         .selectExpr("file_name", "explode(sequence(start, end)) AS line_no", "start")
@@ -119,12 +120,13 @@ def with_earlier_records(records: DataFrame, lines: DataFrame, files: DataFrame)
     numbers have gaps are really counted through.
     """
     tables, earlier = {"file_name": files.select("file_name", "first_line")}, F.expr("line_no - first_line")
-    gapped = files.where("last_line - first_line + 1 <> records").selectExpr("file_name", "1L AS one")
+    gapped = files.where("last_line - first_line + 1 <> records").selectExpr("file_name", "1L AS tally")
     if not gapped.isEmpty():
         places = lines.where("line_no > 0").selectExpr("file_name", "struct(line_no, line_id) AS place")
-        counted = lookup(places, {"file_name": gapped}, ["place"]).where("one = 1")
-        tables["line_id"] = running_total(counted, ["file_name"], "place", "one").select("place.line_id", "before")
-        earlier = F.coalesce("before", earlier)
+        counted = lookup(places, {"file_name": gapped}, ["place"]).where("tally = 1")
+        numbered = running_total(counted, ["file_name"], "place", "tally")
+        tables["line_id"] = numbered.select("place.line_id", "tally_before")
+        earlier = F.coalesce("tally_before", earlier)
     return lookup(records, tables, ["line_id"]).select(*records.columns, earlier.alias("earlier"))
 
 

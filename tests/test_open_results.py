@@ -55,6 +55,11 @@ def test_bootstrap_interval_matches_plain_resampling(spark, data_dir, model, dat
         assert limits[2] <= row.ci_upper <= limits[3]
 
 
+def test_without_recognized_artists_the_interval_is_the_gap(spark, tmp_path):
+    folder = write_tables(tmp_path, track_listings=[listing("a", "Ash", popularity=7)])
+    assert {row[2:] for row in kpis.bootstrap_median_gap(spark, folder).collect()} == {(0, 1, -7, -7, -7)}
+
+
 def test_recognition_effect_equals_least_squares(spark, data_dir, model, dataset):
     usable = [row for row in model(dataset).primaries if row["popularity"] and None not in map(row.get, TERMS)]
     families = sorted(b.groups(usable, "genre_family"))

@@ -48,10 +48,10 @@ def test_running_totals_give_exact_quantiles(wide_spark):
     rows = [(key, value, count) for key, histogram in counts.items() for value, count in histogram.items()]
     ranked = running_total(literal_table(wide_spark, rows, "key string, value double, n bigint"), ["key"], "value", "n")
 
-    before = [row.before for row in ranked.where("key = 'big'").orderBy("value").collect()]
+    before = [row.n_before for row in ranked.where("key = 'big'").orderBy("value").collect()]
     assert before == [0, *accumulate(count for _, count in sorted(counts["big"].items()))][:-1]
     fractions = [0, 0.25, 0.5, 0.9, 1]
-    for key, *found in ranked.groupBy("key").agg(*[quantile("value", p) for p in fractions]).collect():
+    for key, *found in ranked.groupBy("key").agg(*[quantile("value", p, "n") for p in fractions]).collect():
         assert found == pytest.approx(np.quantile(np.repeat(list(counts[key]), list(counts[key].values())), fractions))
 
 
