@@ -7,9 +7,12 @@ from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
 from laurelink.sources.scratch import stage
 
-# Members of a group up to this size are linked directly; larger groups are never expanded into pairs.
+# Members of a group up to this size are linked directly; larger groups are handled as wholes.
 SMALL_GROUP = 8
 
+# This often a search drops the links it has passed, so that a long tail does not reread the whole graph.
+RINGS_PER_PRUNING = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the two-column ``links`` the least node it is connected to, as ``component``.
@@ -92,20 +95,28 @@ class GroupGraph:
         A breadth-first search that goes on until a ring is empty. The neighbours of a ring lie in
         the ring before it, in itself or in the next, so a step never needs all visited members.
         """
+        pairs, large = self._pairs, self._large
         rings = [stage(sources.selectExpr("member", "0 AS distance", "member AS source"))]
         while not rings[-1].isEmpty():
+            if len(rings) % RINGS_PER_PRUNING == 0:
+                passed = {"member": union_all(rings[-RINGS_PER_PRUNING - 1 : -1])}
+                pairs, large = (
+                    stage(lookup(links, passed, links.columns).where("source IS NULL").select(links.columns))
+                    for links in (pairs, large)
+                )
             visited = [ring.select("member") for ring in rings[-2:]]
             reached = (
-                union_all([self._neighbours(rings[-1].drop("distance")), *visited])
+                union_all([_neighbours(rings[-1].drop("distance"), pairs, large), *visited])
                 .groupBy("member")
                 .agg(F.min("source").alias("source"), F.expr("every(source IS NOT NULL) AS is_new"))
             )
             rings.append(stage(reached.where("is_new").selectExpr("member", f"{len(rings)} AS distance", "source")))
         return union_all(rings)
 
-    def _neighbours(self, ring: DataFrame) -> DataFrame:
-        """Pass each member's ``source`` on; a large group is entered once, with the least source of its members."""
-        direct = lookup(self._pairs, {"member": ring}, ["neighbour"]).dropna()
-        entered = lookup(self._large, {"member": ring}, ["group_id"]).dropna()
-        through_groups = self._large.join(entered.groupBy("group_id").agg(F.min("source").alias("source")), "group_id")
-        return direct.selectExpr("neighbour AS member", "source").union(through_groups.select("member", "source"))
+
+def _neighbours(ring: DataFrame, pairs: DataFrame, large_groups: DataFrame) -> DataFrame:
+    """Pass each member's ``source`` on; a large group is entered once, with the least source of its members."""
+    direct = lookup(pairs, {"member": ring}, ["neighbour"]).dropna()
+    entered = lookup(large_groups, {"member": ring}, ["group_id"]).dropna()
+    through_groups = large_groups.join(entered.groupBy("group_id").agg(F.min("source").alias("source")), "group_id")
+    return direct.selectExpr("neighbour AS member", "source").union(through_groups.select("member", "source"))
