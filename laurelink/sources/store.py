@@ -129,6 +129,13 @@ class TableStore:
     def begin(self) -> Change:
         return Change(self.snapshot())
 
+    def unused_folders(self) -> list[str]:
+        """The paths of changes that the latest version does not use: replaced, interrupted or still being written."""
+        latest = self.snapshot()
+        used = {folder.rpartition("/")[0] for table in latest.tables.values() for folder in table.folders}
+        changes = {f"data/{name}" for name in (self.root / "data").names()}
+        return [(self.root / change).path for change in sorted(changes - used - {latest.properties.get("change")})]
+
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a single table and return it as stored."""
         change = self.begin()

@@ -35,6 +35,7 @@ def test_tables_appear_together_and_old_snapshots_stay_readable(spark, output):
     change.commit()
     assert {name: store.snapshot().read(name).count() for name in ("kept", "a", "b")} == {"kept": 1, "a": 3, "b": 4}
     assert old.read("a").count() == 2
+    assert store.unused_folders() == [(output / old.properties["change"]).path]
 
 
 def test_the_later_of_two_writers_is_refused(spark, output):
@@ -45,6 +46,7 @@ def test_the_later_of_two_writers_is_refused(spark, output):
     with pytest.raises(ConcurrentCommitError):
         slow.commit()
     assert store.snapshot().read("a").count() == 2
+    assert store.unused_folders() == [slow.folder.path]
 
 
 def test_a_scope_removes_its_own_scratch_only(spark):
