@@ -44,6 +44,15 @@ def shuffling_spark(spark):
     return session
 
 
+@pytest.fixture
+def wide_spark(shuffling_spark):
+    """The same with enough partitions to see whether rows spread evenly."""
+    before = shuffling_spark.conf.get("spark.sql.shuffle.partitions")
+    shuffling_spark.conf.set("spark.sql.shuffle.partitions", "12")
+    yield shuffling_spark
+    shuffling_spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory):
     """The folder of a dataset, by its name."""

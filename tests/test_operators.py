@@ -16,14 +16,6 @@ from laurelink.operators.ordering import number_rows, running_total, with_previo
 from laurelink.session import literal_table
 
 
-@pytest.fixture
-def wide_spark(shuffling_spark):
-    before = shuffling_spark.conf.get("spark.sql.shuffle.partitions")
-    shuffling_spark.conf.set("spark.sql.shuffle.partitions", "12")
-    yield shuffling_spark
-    shuffling_spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
 def test_lookup_spreads_hot_and_null_keys_and_loses_no_row(wide_spark):
     rows = wide_spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id) END AS key")
     table = wide_spark.range(20_000).selectExpr("id AS key", "-id AS value")

@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from laurelink.plans import catalogue, kpis, linking, quality
+from laurelink.plans import catalogue, kpis, linking, quality, warehouse
+from tests.tables import award, listing, write_tables
 
 
 @pytest.fixture
@@ -48,3 +51,17 @@ def test_a_dictionary_is_broadcast_only_within_the_threshold(plan, shuffling_spa
     assert "Exchange" not in _operators(plan(catalogue.flag_listings))
     beyond = plan(catalogue.flag_listings, shuffling_spark)
     assert "Broadcast" not in beyond and "salt" in beyond
+
+
+@pytest.mark.parametrize("job", [catalogue.prepare_tracks, warehouse.fact_track_artist, warehouse.fact_award])
+def test_one_song_with_half_of_the_rows_does_not_fill_one_task(wide_spark, tmp_path, job):
+    size = 2400
+    artists = ["Ash" if n % 2 else f"Band {n}" for n in range(size)]
+    folder = write_tables(
+        tmp_path,
+        track_listings=[listing(str(n), artist, track_name="Tune") for n, artist in enumerate(artists)],
+        award_records=[award(artist, nominee="Tune") for artist in artists],
+    )
+    rows = job(wide_spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == size
+    assert max(Counter(row.task for row in rows).values()) < size / 4
