@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from laurelink.sources.scratch import stage
 
 Key = tuple[str, ...]
 
-# A key is salted from this share of the rows on; at most 1 / HOT_SHARE keys are. Lesser skew is
-# left to adaptive execution, which splits oversized partitions of the salted join.
-HOT_SHARE = 0.005
+# At most this many values of a key are salted. The rest hold under 1 / MAX_HOT_KEYS of the rows
+# each, and are left to adaptive execution, which splits oversized partitions of the salted join.
+MAX_HOT_KEYS = 200
 
-# Salts per shuffle partition; several, so that they hash evenly onto the partitions.
+# Salts per partition's worth of rows; several, so that they hash evenly onto the partitions.
 SALTS_PER_PARTITION = 4
 
 
@@ -24,7 +25,7 @@ def lookup(
     """Left-join tables that have at most one row per key, given as ``{key columns: table}``.
 
     A table within the session's broadcast threshold is broadcast. A larger one is joined by
-    shuffle, with the rows of frequent keys, null included, spread over all partitions by
+    shuffle, with the rows of frequent keys, null included, spread over many partitions by
     ``spread_by``: columns that vary within a key, such as a row id. Finding those keys takes a
     pass over the rows, before which ``costly_rows`` are staged.
     """
@@ -38,8 +39,8 @@ def lookup(
     if large:
         if costly_rows and not is_stored(rows):
             rows = stage(rows)
-        for key, is_hot in _hot_keys(rows, list(large)).items():
-            rows = _salted_join(rows, large[key], key, is_hot, spread_by)
+        for key, salts in salt_counts(rows, list(large)).items():
+            rows = salted_join(rows, large[key], key, salts, spread_by)
     for key, table in small.items():
         rows = rows.join(F.broadcast(table), list(key), "left")
     return rows
@@ -60,21 +61,27 @@ def _smallest_form(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     return table if is_stored(table) else stage(table)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
-    """For each key a test for its frequent values, all found in one pass. Taking a rare value for hot does no harm."""
+def salt_counts(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
+    """For each key, the number of salts that a value needs for its share of the rows; all found in one pass."""
     hashes = ["xxhash64({})".format(", ".join(f"string({name})" for name in key)) for key in keys]
     hashed = rows.selectExpr(*[f"{key_hash} AS hash_{place}" for place, key_hash in enumerate(hashes)])
+    partitions = shuffle_partitions(rows.sparkSession)
     # Every task ends in one summary, and a single task merges them all.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
-    frequent = hashed.coalesce(tasks).freqItems(hashed.columns, HOT_SHARE).first()
-    return {
-        key: F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in values)})" if values else "false")
-        for key, key_hash, values in zip(keys, hashes, frequent, strict=True)
-    }
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, key: Key, is_hot: Column, spread_by: Sequence[str]) -> DataFrame:
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, partitions)
+    summaries = [f"approx_top_k({name}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})" for name in hashed.columns]
+    total, *frequent = hashed.coalesce(tasks).selectExpr("count(*)", *summaries).first()
+
+    counts = {}
+    for key, key_hash, values in zip(keys, hashes, frequent, strict=True):
+        needs = {value: ceil(SALTS_PER_PARTITION * partitions * held / total) for value, held in values or ()}
+        hot = {f"{value}L": salts for value, salts in needs.items() if salts > 1}
+        entries = ", ".join(f"{value}, {salts}" for value, salts in hot.items())
+        counts[key] = F.expr(f"if({key_hash} IN ({', '.join(hot)}), map({entries})[{key_hash}], 1)" if hot else "1")
+    return counts
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: Key, salts: Column, spread_by: Sequence[str]) -> DataFrame:
+    """Left-join with the rows of each key value dealt over its ``salts``, and the table's rows copied to them all."""
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*key, "salt"], "left").drop("salt")
