@@ -32,6 +32,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def uri(self) -> str:
+        """The full path, with its file system, as programs other than Spark need it."""
+        system, location = self._locate()
+        return system.makeQualified(location).toString()
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder does not exist."""
         system, location = self._locate()
@@ -65,12 +70,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, document: Any) -> None:
-        """Add a JSON file that readers see whole or not at all. An existing file is never replaced."""
+        self.write_bytes(name, json.dumps(document, indent=2, default=str).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a file that readers see whole or not at all. An existing file is never replaced."""
         draft = f"_{unique_name()}"
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(document, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self, name)

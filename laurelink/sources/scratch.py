@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laurelink.session import map_concurrently
 from laurelink.sources.files import Folder, NewFolder, unique_name
 
-_application_roots: dict[str, str] = {}
+_application_roots: dict[tuple[str, str], str] = {}
 _scope_root: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,21 +27,25 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
-    """Where a job writes: the given path, or else a new folder in the shared one."""
-    return Folder(spark, path) if path else shared_folder(spark) / "output" / unique_name()
+    """Where a job writes: the given path, or else a new folder that lasts as long as the application."""
+    return Folder(spark, path) if path else application_folder(spark) / "output" / unique_name()
 
 
-def _scratch_folder(spark: SparkSession) -> Folder:
+def application_folder(spark: SparkSession) -> Folder:
+    """This application's own part of the shared folder, removed when it ends."""
+    parent = shared_folder(spark) / "scratch"
+    owner = (spark.sparkContext.applicationId, parent.path)
+    if owner not in _application_roots:
+        created = NewFolder(parent)
+        created.remove_on_exit()
+        _application_roots[owner] = created.path
+    return Folder(spark, _application_roots[owner])
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
     """An unused place in the shared folder, removed when the enclosing scope or else the application ends."""
     root = _scope_root.get()
-    if root is None:
-        parent = shared_folder(spark) / "scratch"
-        if parent.path not in _application_roots:
-            created = NewFolder(parent)
-            created.remove_on_exit()
-            _application_roots[parent.path] = created.path
-        root = _application_roots[parent.path]
-    return Folder(spark, root) / unique_name()
+    return (Folder(spark, root) if root else application_folder(spark)) / unique_name()
 
 
 @contextmanager
@@ -63,7 +67,7 @@ def stage(rows: DataFrame) -> DataFrame:
     prune columns and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    path = _scratch_folder(spark).path
+    path = scratch_folder(spark).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
