@@ -10,7 +10,8 @@ from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralTyp
 
 from laurelink.functions.numbers import DECIMAL_NUMBER, INTEGER
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'{_OPENED}"|[^",\r\n]*+'
 _RECORD = rf"^(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
 
 _SPELLINGS = {IntegralType: INTEGER, FractionalType: DECIMAL_NUMBER, BooleanType: r"(?i)^(?:true|false)\z"}
@@ -21,12 +22,21 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quote and line break of a record stands inside a properly quoted field."""
+    return record.rlike(_RECORD)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record's first line leaves a quoted field open. A quote that does not start a field opens none."""
+    return line.rlike(rf'^(?:(?>{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z')
+
+
 def split_record(record: Column) -> Column:
     """The fields of a record, unquoted and untrimmed; null if its quoting is broken."""
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), F.transform(as_written, _unquote)
-    )
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    return F.when(is_plain, F.split(record, ",")).when(is_well_quoted(record), F.transform(as_written, _unquote))
 
 
 def typed_field(field: Column, data_type: DataType) -> Column:

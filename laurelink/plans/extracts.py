@@ -9,6 +9,7 @@ from laurelink.integration.matching import AWARD_ID
 from laurelink.operators.groups import sort_terms
 from laurelink.sources.award_files import award_file_verdicts, import_awards
 from laurelink.sources.catalogue_files import extract_deliveries, file_contracts, typed_records, unreadable
+from laurelink.sources.csv_records import numbered_records
 from laurelink.sources.deliveries import delivered_lines
 from laurelink.sources.extracts import award_extract, with_winner_text
 from laurelink.sources.scratch import output_folder, stage
@@ -16,6 +17,11 @@ from laurelink.sources.store import TableStore
 from laurelink.sources.tables import read_table
 
 
+def cut_csv_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Cut raw CSV files into numbered records, keeping quoted line breaks inside and marking broken quoting."""
+    return numbered_records(spark, files_dir)
+
+
 def check_file_contracts(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Check the header of every delivered catalogue file, naming its missing and surplus columns."""
     return file_contracts(delivered_lines(spark, data_dir, "catalogue_csv", files_dir)).select(

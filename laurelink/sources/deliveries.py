@@ -15,12 +15,9 @@ from laurelink.operators.groups import first_per_group
 from laurelink.operators.lookup import lookup
 from laurelink.operators.ordering import running_total
 from laurelink.operators.sizing import use_all_cores
-from laurelink.sources.scratch import stage
+from laurelink.sources.csv_records import cut_records
 from laurelink.sources.tables import DELIVERED_LINES, read_table
 
-# A quote that is still open after this many lines is taken for a stray one.
-MAX_RECORD_LINES = 10_000
-
 
 def delivered_lines(spark: SparkSession, data_dir: str, table: str, files_dir: str | None) -> DataFrame:
     """The records of the CSV files in ``files_dir`` or, without one, those that the input table holds."""
@@ -28,57 +25,9 @@ def delivered_lines(spark: SparkSession, data_dir: str, table: str, files_dir: s
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Cut CSV files into records, as a table of ``DELIVERED_LINES`` numbered by the line they start on.
-
-    Spark's own reader gives a file with line breaks in its fields to a single task. Here files
-    are split anywhere, and only the lines of records that span several are shuffled. The lines
-    after a quote that never closes stay records of their own; empty lines are skipped.
-    """
-    lines = _numbered_lines(spark, path)
-    marked = lookup(lines, {("file_name", "line_no"): stage(_continued_lines(lines))}, ["line_id"])
-    rejoined = (
-        marked.where("start IS NOT NULL")
-        .groupBy("file_name", "received_at", F.col("start").alias("line_no"))
-        .agg(
-            F.min("line_id").alias("line_id"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n') AS value"),
-        )
-    )
-    return (
-        rejoined.unionByName(marked.where("start IS NULL").select(rejoined.columns))
-        .withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM value)"))
-        .where("line_text <> ''")
-        .select(DELIVERED_LINES.names)
-    )
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each text line's ``value`` and its ``line_no`` in its file: its place in its split plus the earlier splits."""
-    lines = stage(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS split",
-            "_metadata.file_modification_time AS received_at",
-            "monotonically_increasing_id() AS line_id",
-            "value",
-        )
-    )
-    earlier_lines = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY split) - count(*)"
-    shifts = lines.groupBy("file_name", "split").agg(F.expr(f"{earlier_lines} - min(line_id) AS shift"))
-    return lookup(lines, {("file_name", "split"): shifts}, ["line_id"]).withColumn("line_no", F.expr("line_id + shift"))
-
-
-def _continued_lines(lines: DataFrame) -> DataFrame:
-    """The ``start`` of each line's record, where that spans several. Lines with an odd quote open and close them."""
-    toggles = lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
-    counted = toggles.selectExpr("file_name", "line_no", "1L AS quotes")
-    return (
-        running_total(counted, ["file_name"], "line_no", "quotes")
-        .groupBy("file_name", F.expr("quotes_before DIV 2"))
-        .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
-        .where(f"end - start < {MAX_RECORD_LINES}")
-        .selectExpr("file_name", "explode(sequence(start, end)) AS line_no", "start")
-    )
+    """The records of CSV files as ``DELIVERED_LINES``, numbered by the line they start on; empty lines are skipped."""
+    records = cut_records(spark, path).withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
+    return records.where("line_text <> ''").select(DELIVERED_LINES.names)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
