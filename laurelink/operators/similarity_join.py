@@ -10,11 +10,12 @@ many names share, like 'orchestra', does not put them into one bucket.
 
 * For a larger budget the alphabet is first dealt into parts, one of which must get a small
   share of the differences.
-* Texts so long that the alphabet cannot be divided further meet on equal chunks instead.
+* Texts so long that the alphabet cannot be divided further meet on their rarest chunks instead.
 * A bucket that would still yield too many pairs is split again with fresh hash bits, and what
   resists that is compared in blocks. No pair is ever given up.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,13 +30,20 @@ from laurelink.sources.scratch import stage
 
 MIN_THRESHOLD = 80
 MAX_MASK_BITS = 7
-MAX_ALPHABET_PARTS = 4
+MAX_ALPHABET_PARTS = 2
 MAX_SPLITS = 3
 
 # Up to this length the built-in edit distance is a cheap way to rule a pair out.
 SHORT_TEXT = 100
 
+# Long texts are cut so finely that a similar text can lack only this share of the chunks. Two thirds of the
+# margin go into requiring several common chunks, and the rest into not looking up the most frequent ones.
+CHUNKS_AT_RISK_PCT = 80
+
 _LEAST_CHUNKED_BUDGET = MAX_ALPHABET_PARTS * MAX_MASK_BITS
+_COMPARED = ("text", "size", "parity")
+# Long texts count their letters in this many slots. Each left-over character changes one count by one.
+_LETTER_SLOTS = 32
 
 # One bit per letter, set if it occurs an odd number of times. Each left-over character flips one.
 _PARITY = "aggregate(split(text, ''), 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter) % 64))"
@@ -83,7 +91,7 @@ class SimilarityJoin:
 
         longest = described.where(self._budget(F.col("size")) >= _LEAST_CHUNKED_BUDGET)
         if not longest.isEmpty():
-            pairs.append(self._pairs_sharing_a_chunk(longest))
+            pairs.append(self._pairs_sharing_chunks(longest))
         return union_all(pairs)
 
     def _budget(self, size: Column) -> Column:
@@ -116,28 +124,70 @@ class SimilarityJoin:
             .select(*texts.columns, "fan_out")
         )
 
-    def _pairs_sharing_a_chunk(self, texts: DataFrame) -> DataFrame:
-        """Pair very long texts: of ``budget + 1`` chunks of one text, the other holds at least one.
+    def _pairs_sharing_chunks(self, texts: DataFrame) -> DataFrame:
+        """Pair very long texts; a number stands in for each until the pairs are known.
+
+        Each left-over character spoils at most one chunk of the longer text. So of its ``budget + spare``
+        rarest chunks, the other text holds at least ``spare``, each about where it stood.
+        """
+        texts = stage(texts.withColumn("id", F.monotonically_increasing_id()))
+        entries = stage(self._chunk_entries(use_all_cores(texts, "id")))
+        sized = lookup(entries, {"bucket": self._crowded_buckets(entries, may_split=False)}, spread_by=["id"])
+        shift, left_over = "left_place - right_place", self._left_over()
+        unpaired = "aggregate(zip_with(left_letters, right_letters, (a, b) -> abs(a - b)), 0, (sum, n) -> sum + n)"
+        pairs = (
+            _pairs_in_blocks(sized, ("id", "size", "place", "spare", "letters"))
+            .where("(left_size >= right_size) = (left_spare > 0) AND left_spare * right_spare = 0")
+            .where(f"abs({shift}) + abs(left_size - right_size - ({shift})) <= {left_over}")
+            .where(f"{unpaired} <= {left_over}")
+            .groupBy("left_id", "right_id")
+            .agg(F.expr("count(*) >= max(left_spare + right_spare) AS shares_enough"))
+            .where("shares_enough")
+        )
+        originals = {
+            f"{side}_id": texts.selectExpr(*[f"{name} AS {side}_{name}" for name in ("id", *_COMPARED)])
+            for side in ("left", "right")
+        }
+        return lookup(pairs, originals, list(originals), costly_rows=True).drop("shares_enough", *originals)
+
+    def _chunk_entries(self, texts: DataFrame) -> DataFrame:
+        """A text's rarest chunks, for when it is the longer one, and its substrings of that width for when it is not.
 
-        A digest stands in for each text until the pairs are known.
+        A bucket is a chunk, the side of the longer text, that text's band of lengths, and a window of places.
         """
-        width = _LEAST_CHUNKED_BUDGET * self.threshold // (2 * (100 - self.threshold) * (_LEAST_CHUNKED_BUDGET + 1))
-        chunks = {"left": f"(.{{{width}}})", "right": f"(?=(.{{{width}}}))"}
-        digest = "sha2(text, 256)"
-        entries = stage(
-            union_all(
-                texts.where(f"is_{side}")
-                .selectExpr(f"{digest} AS text", "size", "parity", f"regexp_extract_all(text, '{pattern}') AS chunks")
-                .selectExpr("text", "size", "parity", "explode(array_distinct(chunks)) AS bucket", "0 AS fan_out")
-                .withColumns({f"is_{name}": F.lit(name == side) for name in chunks})
-                for side, pattern in chunks.items()
+        loss = 2 * (100 - self.threshold)
+        width, growth = max(CHUNKS_AT_RISK_PCT // loss, 1), (200 - self.threshold) / self.threshold + 1e-9
+        band, budget = f"floor(log({growth}D, size))", f"size * {loss} DIV 100"
+        slots = f"transform(split(text, ''), letter -> ascii(letter) % {_LETTER_SLOTS})"
+        letters = f"transform(sequence(0, {_LETTER_SLOTS - 1}), n -> size(slots) - size(array_remove(slots, n)))"
+        grams = stage(
+            texts.withColumn("slots", F.expr(slots))
+            .selectExpr("id", "size", "is_left", "is_right", "text", f"{letters} AS letters")
+            .selectExpr("*", f"posexplode(regexp_extract_all(text, '(?s)(?=(.{{{width}}}))')) AS (place, chunk)")
+            .drop("text")
+        )
+        counted = lookup(grams.where(f"place % {width} = 0"), {"chunk": grams.groupBy("chunk").count()}, ["id"])
+        as_longer = (
+            counted.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY count, place) AS rarity")
+            .selectExpr("*", f"ceil((size DIV {width} - {budget}) * 2 / 3) AS spare", f"{band} AS band")
+            .where(f"rarity <= {budget} + spare")
+        )
+        as_shorter = grams.selectExpr("*", "0L AS spare", f"explode(array({band}, {band} + 1)) AS band")
+        reach, window = f"if(spare > 0, {budget}, 0)", f"ceil(pow({growth}D, band + 1) * {loss} / 100)"
+        cells = f"sequence((place - {reach}) DIV {window}, (place + {reach}) DIV {window})"
+        return (
+            union_all([as_longer, as_shorter])
+            .selectExpr("*", f"explode({cells}) AS cell")
+            .selectExpr("*", "explode(filter(array(true, false), side -> if(side, is_left, is_right))) AS side")
+            .selectExpr(
+                *("id", "size", "place", "spare", "letters", "side AS is_left", "NOT side AS is_right", "0 AS fan_out"),
+                "xxhash64(chunk, side = (spare > 0), band, cell) AS bucket",
             )
         )
-        sized = lookup(entries, {"bucket": self._crowded_buckets(entries, may_split=False)}, spread_by=["text"])
-        digests = {f"{side}_text": f"{side}_digest" for side in chunks}
-        originals = {key: texts.selectExpr(f"{digest} AS {key}", f"text AS {name}") for name, key in digests.items()}
-        pairs = _pairs_in_blocks(sized).distinct().withColumnsRenamed(digests)
-        return lookup(pairs, originals, list(originals), costly_rows=True).drop(*originals)
+
+    def _left_over(self) -> str:
+        """SQL for the most characters that can be left over between the two texts of a similar pair."""
+        return f"int((left_size + right_size) * {100 - self.threshold} DIV 100)"
 
     def _crowded_buckets(self, entries: DataFrame, may_split: bool) -> DataFrame:
         """The buckets that are cheaper to split again than to compare, or too large for one block."""
@@ -156,7 +206,7 @@ class SimilarityJoin:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Rule pairs out by ever costlier tests, and score those that remain."""
-        left_over = f"int((left_size + right_size) * {100 - self.threshold} DIV 100)"
+        left_over = self._left_over()
         may_be_similar = (
             f"bit_count(left_parity ^ right_parity) <= {left_over} AND abs(left_size - right_size) <= {left_over} "
             f"AND (left_size > {SHORT_TEXT} OR levenshtein(left_text, right_text, {left_over}) >= 0)"
@@ -170,15 +220,15 @@ class SimilarityJoin:
         )
 
 
-def _pairs_in_blocks(entries: DataFrame) -> DataFrame:
-    """Pair the texts of each bucket, laying a large one out as a grid whose cells go to different tasks."""
+def _pairs_in_blocks(entries: DataFrame, columns: Sequence[str] = _COMPARED) -> DataFrame:
+    """Pair the entries of each bucket, laying a large one out as a grid, by the first of their ``columns``."""
     cell = ["bucket", "left_block", "right_block"]
 
     def in_grid(side: str, other: str) -> DataFrame:
         placed = entries.where(f"is_{side}").selectExpr(
             "bucket",
-            *[f"{name} AS {side}_{name}" for name in ("text", "size", "parity")],
-            f"pmod(hash(text), nvl({side}_blocks, 1)) AS {side}_block",
+            *[f"{name} AS {side}_{name}" for name in columns],
+            f"pmod(hash({columns[0]}), nvl({side}_blocks, 1)) AS {side}_block",
             f"explode(sequence(0, nvl({other}_blocks, 1) - 1)) AS {other}_block",
         )
         # The work lies in the pairs, so partitions must not be merged for holding few bytes.

@@ -6,7 +6,7 @@ import pytest
 
 from laurelink.operators.similarity_join import SimilarityJoin
 from laurelink.session import literal_table
-from tests.model.basics import similarity
+from tests.model.basics import similarity, sorted_words
 
 LETTERS = "abcdefghiklmnoprstuvz 가\U00020000"
 
@@ -62,6 +62,14 @@ def test_a_shared_word_does_not_pair_everything(spark):
     assert candidates.where("left_text < right_text").count() < 0.01 * 6000**2 / 2
 
 
+@pytest.mark.parametrize("threshold", [90, 95])
+def test_unrelated_long_credits_give_few_candidates(spark, model, threshold):
+    draw, names = random.Random(3), sorted(model("sf0.01").index)
+    credits = [sorted_words(" ".join(draw.sample(names, draw.randint(10, 30))) + " orchestra") for _ in range(400)]
+    sides = _table(spark, credits).selectExpr("text", "true AS is_left", "true AS is_right")
+    assert SimilarityJoin(threshold).candidates(sides).where("left_text < right_text").distinct().count() < len(credits)
+
+
 def test_a_loose_threshold_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         SimilarityJoin(50)
