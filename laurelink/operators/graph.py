@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurelink.operators.groups import union_all
-from laurelink.operators.lookup import lookup
+from laurelink.operators.groups import top_per_group, union_all
+from laurelink.operators.lookup import Probe, lookup
+from laurelink.operators.sizing import shuffle_partitions
 from laurelink.sources.scratch import stage
 
 # Members of a group up to this size are linked directly; larger groups are handled as wholes.
 SMALL_GROUP = 8
 
+# A circle holds at most this many groups, and one task lists about this many members of a group for those who ask.
+CIRCLE_GROUPS = 8
+BLOCK_MEMBERS = 64
+
 # This often a search drops the links it has passed, so that a long tail does not reread the whole graph.
 RINGS_PER_PRUNING = 16
 
@@ -58,9 +63,9 @@ class GroupGraph:
 
     def __init__(self, groups: DataFrame, small_group: int = SMALL_GROUP):
         groups = stage(groups)
-        self._large = groups.where(F.size("members") > small_group).select(
-            "group_id", F.explode("members").alias("member")
-        )
+        large = groups.withColumn("size", F.size("members")).where(F.col("size") > small_group)
+        self._sizes = large.select("group_id", "size")
+        self._large = large.select("group_id", "size", F.explode("members").alias("member"))
         self._pairs = stage(
             groups.where(F.size("members") <= small_group)
             .select(F.explode("members").alias("member"), "members")
@@ -72,36 +77,63 @@ class GroupGraph:
     def neighbour_counts(self) -> DataFrame:
         """The exact number of distinct ``neighbours`` of each ``member`` that has any.
 
-        Members of the very same large groups form a circle and know the same people through
-        them, so those are listed once per circle instead of once per member.
+        A member's *circle* lists its largest group and the next few of like magnitude. The first
+        counts by its size, and the others are listed once for all members of that circle. Only
+        the lesser groups are listed for each member, who gains those neighbours that the circle lacks.
         """
-        fingerprint = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(seed), "group_id")) for seed in (1, 2)])
-        circles = stage(self._large.groupBy("member").agg(fingerprint.alias("circle")))
-        circle_groups = lookup(self._large, {"member": circles}, ["group_id"]).select("circle", "group_id").distinct()
-        known = circle_groups.join(self._large, "group_id").selectExpr("circle", "member AS neighbour").distinct()
+        ranked = top_per_group(self._large, ["member"], [F.desc("size"), "group_id"], CIRCLE_GROUPS, "rank")
+        alike = "transform(filter(groups, g -> pow(g.size, 2) >= groups[0].size), g -> g.group_id)"
+        circles = stage(
+            ranked.groupBy("member")
+            .agg(F.expr("sort_array(collect_list(struct(rank, group_id, size))) AS groups"))
+            .selectExpr("member", f"{alike} AS circle", "groups[0].size - 1L AS gain")
+        )
+        further = circles.select("circle").distinct().selectExpr("circle", "posexplode(circle) AS (rank, group_id)")
+        shared = self._members_of(further.where("rank > 0").drop("rank")).selectExpr("*", "array(circle[0]) AS counted")
+        circle_gains = self._count_outside(shared, "circle")
 
-        circle_sizes = known.groupBy("circle").agg((F.count("*") - 1).alias("gain"))
-        pairs_in_circles = lookup(self._pairs, {"member": circles}, ["neighbour"]).where("circle IS NOT NULL")
+        own = lookup(self._large, {"member": circles}, ["group_id"]).where("NOT array_contains(circle, group_id)")
+        direct = self._members_of(own.select("member", "group_id")).union(self._pairs).distinct()
+        counted = circles.selectExpr("member", "circle AS counted")
         gains = [
-            circles.join(circle_sizes, "circle").select("member", "gain"),
-            self._pairs.selectExpr("member", "1L AS gain"),
-            pairs_in_circles.join(known, ["circle", "neighbour"], "left_semi").selectExpr("member", "-1L AS gain"),
+            circles,
+            lookup(circles.drop("gain"), {"circle": circle_gains}, ["member"]),
+            self._count_outside(lookup(direct, {"member": counted}, ["neighbour"], costly_rows=True), "member"),
         ]
         return union_all(gains).groupBy("member").agg(F.sum("gain").alias("neighbours"))
 
+    def _members_of(self, asked: DataFrame) -> DataFrame:
+        """Replace ``group_id`` by each distinct ``neighbour`` in that group. A group is listed block by block."""
+        blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
+        listed = self._large.select("group_id", F.pmod(F.xxhash64("member"), blocks), "member")
+        sized = lookup(stage(asked), {"group_id": self._sizes}, asked.columns)
+        spread = sized.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        # The work lies in the output, so partitions must not be merged for holding few bytes.
+        cell = ["group_id", "block"]
+        spread = spread.repartition(shuffle_partitions(asked.sparkSession), *cell).hint("merge")
+        return spread.join(listed.toDF(*cell, "neighbour"), cell).drop(*cell, "size").distinct()
+
+    def _count_outside(self, rows: DataFrame, owner: str) -> DataFrame:
+        """For each owner, as ``gain``, the rows whose ``neighbour`` is in none of their ``counted`` groups."""
+        tests = rows.select(owner, "neighbour", F.explode_outer("counted").alias("group_id"))
+        members = self._large.selectExpr("group_id", "member AS neighbour", "size")
+        tested = lookup(tests, {("group_id", "neighbour"): members}, [owner], costly_rows=True)
+        outside = tested.groupBy(owner, "neighbour").agg(F.count("size").alias("hits")).where("hits = 0")
+        return outside.groupBy(owner).agg(F.count("*").alias("gain"))
+
     def distances(self, sources: DataFrame) -> DataFrame:
         """The ``distance`` of each reachable ``member`` from the nearest of ``sources``, and the least such ``source``.
 
         A breadth-first search that goes on until a ring is empty. The neighbours of a ring lie in
         the ring before it, in itself or in the next, so a step never needs all visited members.
         """
-        pairs, large = self._pairs, self._large
+        pairs, large = Probe(self._pairs), Probe(self._large.drop("size"))
         rings = [stage(sources.selectExpr("member", "0 AS distance", "member AS source"))]
         while not rings[-1].isEmpty():
             if len(rings) % RINGS_PER_PRUNING == 0:
                 passed = {"member": union_all(rings[-RINGS_PER_PRUNING - 1 : -1])}
                 pairs, large = (
-                    stage(lookup(links, passed, links.columns).where("source IS NULL").select(links.columns))
+                    Probe(stage(links.lookup(passed).where("source IS NULL").select(links.rows.columns)))
                     for links in (pairs, large)
                 )
             visited = [ring.select("member") for ring in rings[-2:]]
@@ -114,9 +146,9 @@ class GroupGraph:
         return union_all(rings)
 
 
-def _neighbours(ring: DataFrame, pairs: DataFrame, large_groups: DataFrame) -> DataFrame:
+def _neighbours(ring: DataFrame, pairs: Probe, large_groups: Probe) -> DataFrame:
     """Pass each member's ``source`` on; a large group is entered once, with the least source of its members."""
-    direct = lookup(pairs, {"member": ring}, ["neighbour"]).dropna()
-    entered = lookup(large_groups, {"member": ring}, ["group_id"]).dropna()
-    through_groups = large_groups.join(entered.groupBy("group_id").agg(F.min("source").alias("source")), "group_id")
+    direct = pairs.lookup({"member": ring}).dropna()
+    entered = large_groups.lookup({"member": ring}).dropna().groupBy("group_id").agg(F.min("source").alias("source"))
+    through_groups = large_groups.lookup({"group_id": entered}).dropna()
     return direct.selectExpr("neighbour AS member", "source").union(through_groups.select("member", "source"))

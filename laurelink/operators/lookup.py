@@ -29,21 +29,34 @@ def lookup(
     ``spread_by``: columns that vary within a key, such as a row id. Finding those keys takes a
     pass over the rows, before which ``costly_rows`` are staged.
     """
-    small, large = {}, {}
-    for columns, table in tables.items():
-        key = (columns,) if isinstance(columns, str) else columns
-        if not fits_broadcast(table):
-            table = _smallest_form(table, rows.select(*key).distinct())
-        (small if fits_broadcast(table) else large)[key] = table
-
-    if large:
-        if costly_rows and not is_stored(rows):
-            rows = stage(rows)
-        for key, salts in salt_counts(rows, list(large)).items():
-            rows = salted_join(rows, large[key], key, salts, spread_by)
-    for key, table in small.items():
-        rows = rows.join(F.broadcast(table), list(key), "left")
-    return rows
+    return Probe(rows, spread_by, costly_rows).lookup(tables)
+
+
+class Probe:
+    """Rows for several calls of ``lookup``, whose frequent keys are found only once. By default all columns spread."""
+
+    def __init__(self, rows: DataFrame, spread_by: Sequence[str] = (), costly_rows: bool = False):
+        self.rows, self._spread_by, self._costly_rows = rows, spread_by or rows.columns, costly_rows
+        self._salts: dict[Key, Column] = {}
+
+    def lookup(self, tables: Mapping[str | Key, DataFrame]) -> DataFrame:
+        small, large = {}, {}
+        for columns, table in tables.items():
+            key = (columns,) if isinstance(columns, str) else columns
+            if not fits_broadcast(table):
+                table = _smallest_form(table, self.rows.select(*key).distinct())
+            (small if fits_broadcast(table) else large)[key] = table
+
+        if unexamined := [key for key in large if key not in self._salts]:
+            if self._costly_rows and not is_stored(self.rows):
+                self.rows = stage(self.rows)
+            self._salts |= _salt_counts(self.rows, unexamined)
+        rows = self.rows
+        for key, table in large.items():
+            rows = _salted_join(rows, table, key, self._salts[key], self._spread_by)
+        for key, table in small.items():
+            rows = rows.join(F.broadcast(table), list(key), "left")
+        return rows
 
 
 def common_keys(many: DataFrame, fewer: DataFrame) -> DataFrame:
@@ -61,7 +74,7 @@ def _smallest_form(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     return table if is_stored(table) else stage(table)
 
 
-def salt_counts(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
+def _salt_counts(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
     """For each key, the number of salts that a value needs for its share of the rows; all found in one pass."""
     hashes = ["xxhash64({})".format(", ".join(f"string({name})" for name in key)) for key in keys]
     hashed = rows.selectExpr(*[f"{key_hash} AS hash_{place}" for place, key_hash in enumerate(hashes)])
@@ -80,7 +93,7 @@ def salt_counts(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
     return counts
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Key, salts: Column, spread_by: Sequence[str]) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: Key, salts: Column, spread_by: Sequence[str]) -> DataFrame:
     """Left-join with the rows of each key value dealt over its ``salts``, and the table's rows copied to them all."""
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

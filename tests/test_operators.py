@@ -87,6 +87,24 @@ def test_group_graph_matches_all_pairs(spark, tail):
     assert {row.member: (row.distance, row.source) for row in found} == _nearest_by_search(neighbours, sources)
 
 
+def test_huge_line_ups_are_counted_without_listing_their_pairs(wide_spark, monkeypatch):
+    size, members_of, listed = 1500, GroupGraph._members_of, []
+
+    def watched(graph, asked):
+        listed.append(members_of(graph, asked))
+        return listed[-1]
+
+    monkeypatch.setattr(GroupGraph, "_members_of", watched)
+    crowd = [f"p{n}" for n in range(size)]
+    groups = [crowd, [*crowd[2:], "guest"], *[[person, *[f"{person}-{n}" for n in range(8)]] for person in crowd]]
+    graph = GroupGraph(literal_table(wide_spark, enumerate(groups), "group_id bigint, members array<string>"))
+    counts = dict(graph.neighbour_counts().collect())
+
+    assert [counts[name] for name in ("p0", "p2", "guest", "p2-0")] == [size + 7, size + 8, size - 2, 8]
+    tasks = [row[1] for rows in listed for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) < 11 * size and max(tasks) < 2 * size
+
+
 def _histogram(spark, samples):
     rows = [(key, side == 0, v) for key, sides in samples.items() for side, values in enumerate(sides) for v in values]
     table = literal_table(spark, rows, "key string, is_first boolean, score double")
