@@ -3,10 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurelink.functions.text import has_text
+from laurelink.operators.lookup import lookup
 from laurelink.quality.checks import CRITICAL, evaluate_rows
 from laurelink.quality.rules import LISTING_CHECKS
+from laurelink.sources.catalogue_files import file_contracts, typed_records
+from laurelink.sources.scratch import stage
 
-IS_ADMITTED = "verdict IN ('passed', 'warned')"
+
+def gate_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``file_verdicts``, and the good records with artists of the files that passed or were only warned of."""
+    contracts = stage(file_contracts(lines))
+    good = stage(typed_records(lines, contracts).where("problem IS NULL").drop("problem", "line_id", "line_text"))
+    verdicts = stage(file_verdicts(contracts, good))
+    judged = lookup(good, {"file_name": verdicts.select("file_name", "verdict")}, ["line_no"])
+    admitted = judged.where(F.col("verdict").isin("passed", "warned") & has_text(F.col("artists")))
+    return verdicts, admitted.drop("verdict")
 
 
 def file_verdicts(contracts: DataFrame, good_records: DataFrame) -> DataFrame:

@@ -81,14 +81,17 @@ class Change:
         """``replace`` several tables side by side."""
         return map_concurrently(self.folder.spark, lambda name: self.replace(name, tables[name], file_format), tables)
 
-    def append(self, name: str, rows: DataFrame, superseded: Collection[str] = ()) -> DataFrame:
-        """Add rows to a table as a new part, in place of any ``superseded`` parts, and return them as read back."""
+    def append(
+        self, name: str, rows: DataFrame, superseded: Collection[str] = (), split_by: str | None = None
+    ) -> None:
+        """Add rows to a table in place of its ``superseded`` folders, in one folder or one per value of a column."""
         stored = self._tables.get(name)
         kept = [folder for folder in stored.folders if folder not in superseded] if stored else []
-        written = self.replace(name, rows)
-        added = self._tables[name]
-        self._tables[name] = StoredTable([*kept, *added.folders], added.file_format, added.schema)
-        return written
+        rows.write.parquet((self.folder / name).path, partitionBy=split_by)
+        location = f"data/{self.folder.name}/{name}"
+        added = [f"{location}/{part}" for part in (self.folder / name).names()] if split_by else [location]
+        schema = rows.drop(split_by).schema if split_by else rows.schema
+        self._tables[name] = StoredTable([*kept, *added], "parquet", schema.jsonValue())
 
     def discard(self) -> None:
         """Give the change up instead of committing it, and remove what it wrote."""
@@ -132,7 +135,7 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """The paths of changes that the latest version does not use: replaced, interrupted or still being written."""
         latest = self.snapshot()
-        used = {folder.rpartition("/")[0] for table in latest.tables.values() for folder in table.folders}
+        used = {"/".join(folder.split("/")[:2]) for table in latest.tables.values() for folder in table.folders}
         changes = {f"data/{name}" for name in (self.root / "data").names()}
         return [(self.root / change).path for change in sorted(changes - used - {latest.properties.get("change")})]
 

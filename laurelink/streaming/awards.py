@@ -11,18 +11,18 @@ from laurelink.quality.rules import MIN_MATCH_RATE_PCT
 from laurelink.sources.scratch import stage
 from laurelink.sources.store import Change, TableStore
 from laurelink.sources.tables import AWARDS
-from laurelink.streaming.runner import StreamJob, upsert
+from laurelink.streaming.runner import StreamJob
 
 
 class MatchAwards(StreamJob):
     """Appends every award, with its match and tier, to ``matched_awards``."""
 
-    schema = AWARDS
+    schema, table = AWARDS, "matched_awards"
 
     def __init__(self, store: TableStore, listings: DataFrame, category_rules: DataFrame):
         super().__init__(store)
         self._index = stage(catalogue_index(listings))
-        self._rules = CategoryRules.from_table(category_rules)
+        self._rules = CategoryRules(category_rules)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         matched = linked(match_awards(batch, self._index), batch, self._rules).select(
@@ -35,10 +35,7 @@ class MatchAwards(StreamJob):
             "category_family",
             "recognition_tier",
         )
-        upsert(change, "matched_awards", matched)
-
-    def result(self) -> DataFrame:
-        return self.store.snapshot().read("matched_awards")
+        change.append(self.table, matched)
 
 
 class DailyCoverage(StreamJob):
@@ -48,16 +45,12 @@ class DailyCoverage(StreamJob):
     correct its own day.
     """
 
-    schema = AWARDS
+    schema, table = AWARDS, "days"
 
     def __init__(self, store: TableStore, listings: DataFrame):
         super().__init__(store)
         self._index = stage(catalogue_index(listings))
 
-    @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("event_day").agg(*[F.sum(name).alias(name) for name in rows.columns[1:]])
-
     def apply(self, batch: DataFrame, change: Change) -> None:
         timed = batch.select(
             AWARD_ID, "loaded_at", F.coalesce(parse_instant(F.col("updated_at")), "loaded_at").alias("event_time")
@@ -68,8 +61,8 @@ class DailyCoverage(StreamJob):
             F.expr(f"bigint(unix_micros(loaded_at) - unix_micros(event_time) > {MICROS_PER_DAY}) AS late_rows"),
             F.expr("bigint(match_method <> 'none') AS matched_rows"),
         )
-        upsert(change, "days", counts, self._merge)
-
-    def result(self) -> DataFrame:
-        days = self._merge(self.store.snapshot().read("days"))
-        return days.withColumn("below_minimum", F.expr(f"matched_rows * 100 < award_rows * {MIN_MATCH_RATE_PCT}"))
+        if self.table in change.base.tables:
+            counts = counts.union(change.base.read(self.table).select(counts.columns))
+        days = counts.groupBy("event_day").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+        is_low = F.col("matched_rows") * 100 < F.col("award_rows") * MIN_MATCH_RATE_PCT
+        change.replace(self.table, days.withColumn("below_minimum", is_low))

@@ -3,51 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurelink.functions.text import has_text
-from laurelink.integration.tracks import LISTING_GRAIN, LISTING_ID, credited_listings, first_listings
+from laurelink.integration.deliveries import LISTING_DETAILS, merge_listings, standing_catalogue
+from laurelink.integration.tracks import LISTING_GRAIN, LISTING_ID, credited_listings
 from laurelink.operators.groups import first_per_group
-from laurelink.operators.lookup import lookup
 from laurelink.quality.checks import evaluate_rows
-from laurelink.quality.deliveries import IS_ADMITTED, file_verdicts
+from laurelink.quality.deliveries import gate_files
 from laurelink.quality.rules import LISTING_CHECKS
-from laurelink.sources.catalogue_files import file_contracts, typed_records
-from laurelink.sources.scratch import stage
+from laurelink.session import literal_table
 from laurelink.sources.store import Change, TableStore
 from laurelink.sources.tables import DELIVERED_LINES, LISTINGS, missing_as_null
 from laurelink.streaming.runner import StreamJob, upsert
 
-_DETAILS = tuple(name for name in LISTINGS.names if name not in (LISTING_ID, *LISTING_GRAIN, "artists"))
-
 
 class DedupeListings(StreamJob):
     """Keeps ``listings``: the first source row of each track and genre, even if it arrives last."""
 
-    schema = LISTINGS
+    schema, table = LISTINGS, "listings"
+
+    def __init__(self, store: TableStore):
+        super().__init__(store)
+        if self.table not in store.snapshot().tables:
+            store.publish(self.table, self.prepare(literal_table(self.spark, [], LISTINGS)))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return credited_listings(stream, *LISTING_DETAILS).selectExpr("*", "1L AS copies")
 
     @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
+    def _merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        rows = stored.unionByName(arrived)
         return first_per_group(rows, LISTING_GRAIN, [LISTING_ID], totals={"copies": F.sum("copies")})
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        upsert(change, "listings", credited_listings(batch, *_DETAILS).selectExpr("*", "1L AS copies"), self._merge)
-
-    def result(self) -> DataFrame:
-        return self._merge(self.store.snapshot().read("listings"))
+        upsert(change, self.table, batch, LISTING_GRAIN, self._merge)
 
 
 class RawGate(StreamJob):
     """Keeps ``checks``: the raw catalogue checks over all rows so far. Every batch leaves them as JSON evidence."""
 
-    schema = LISTINGS
+    schema, table = LISTINGS, "checks"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return evaluate_rows(missing_as_null(stream), LISTING_CHECKS)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        change.replace("checks", batch, "json")
-
-    def result(self) -> DataFrame:
-        return self.store.snapshot().read("checks")
+        change.replace(self.table, batch, "json")
 
 
 class MergeDeliveries(StreamJob):
@@ -57,36 +56,15 @@ class MergeDeliveries(StreamJob):
     delivery of a track and genre wins.
     """
 
-    schema = DELIVERED_LINES
+    schema, table = DELIVERED_LINES, "catalogue"
 
     def __init__(self, store: TableStore, listings: DataFrame):
         """A new store starts from the deduplicated ``listings``; a used one goes on as it is."""
         super().__init__(store)
-        if "catalogue" not in store.snapshot().tables:
-            origin = ("timestamp(NULL) AS received_at", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
-            standing = first_listings(listings, *_DETAILS).selectExpr(*LISTINGS.names, *origin, "true AS was_listed")
-            store.publish("catalogue", standing)
-
-    @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        recency = ["received_at", "file_name", -F.col("line_no")]
-        return first_per_group(
-            rows, LISTING_GRAIN, recency, descending=True, totals={"was_listed": F.max("was_listed")}
-        )
+        if self.table not in store.snapshot().tables:
+            store.publish(self.table, standing_catalogue(listings))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        contracts = stage(file_contracts(batch))
-        good = stage(typed_records(batch, contracts).where("problem IS NULL").drop("problem", "line_id", "line_text"))
-        verdicts = stage(file_verdicts(contracts, good))
-        upsert(change, "verdicts", verdicts)
-        admitted = (
-            lookup(good, {"file_name": verdicts.select("file_name", "verdict")}, ["line_no"])
-            .where(F.expr(IS_ADMITTED) & has_text(F.col("artists")))
-            .selectExpr(*good.columns, "false AS was_listed")
-        )
-        upsert(change, "catalogue", admitted, self._merge)
-
-    def result(self) -> DataFrame:
-        outcome = "CASE WHEN file_name IS NULL THEN 'kept' WHEN was_listed THEN 'updated' ELSE 'inserted' END"
-        catalogue = self._merge(self.store.snapshot().read("catalogue"))
-        return catalogue.withColumn("outcome", F.expr(outcome)).drop("was_listed")
+        verdicts, admitted = gate_files(batch)
+        change.append("verdicts", verdicts)
+        upsert(change, self.table, admitted, LISTING_GRAIN, merge_listings)

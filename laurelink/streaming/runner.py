@@ -5,7 +5,7 @@ after a failure is recognized by that number and skipped.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import ClassVar
 
@@ -14,45 +14,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from laurelink.operators.sizing import estimated_bytes
 from laurelink.session import literal_table
 from laurelink.sources.files import unique_name
-from laurelink.sources.scratch import scratch_scope
+from laurelink.sources.scratch import scratch_scope, stage
 from laurelink.sources.store import Change, TableStore
 
-# When a table has this many parts some are merged, which limits the work of its readers.
-MAX_TABLE_PARTS = 16
+# A keyed table has at least this many buckets, and their number doubles whenever they outgrow this size.
+MIN_BUCKETS = 4
+BUCKET_BYTES = 256 << 20
 
 
 def upsert(
-    change: Change, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    change: Change, name: str, rows: DataFrame, key: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Merge rows into a table, at a cost that follows the new rows instead of the table.
+    """Replace a stored table by ``merge(table, rows)``, which must treat each key on its own.
 
-    They are stored as one more part; ``merge``, applied to all parts, gives the table. It must
-    accept its own output and must not care how the rows were divided. By default rows are appended.
+    The table lies in buckets by a hash of its key, and only those that the rows touch are read and rewritten.
     """
-    stored, root, superseded = change.base.tables.get(name), change.base.root, []
-    if stored and len(stored.folders) >= MAX_TABLE_PARTS:
-        superseded = _parts_of_like_size({folder: (root / folder).size() for folder in stored.folders})
-        rows = replace(stored, folders=superseded).read(root).unionByName(rows)
-    change.append(name, merge(rows), superseded)
-
-
-def _parts_of_like_size(sizes: Mapping[str, int]) -> list[str]:
-    """The smallest parts, up to one that outweighs them together; so a large part is seldom rewritten."""
-    chosen, held = [], 0
-    for folder in sorted(sizes, key=sizes.get):
-        if len(chosen) >= 2 and sizes[folder] > held:
-            break
-        chosen.append(folder)
-        held += sizes[folder]
-    return chosen
+    stored, root = change.base.tables[name], change.base.root
+    buckets = max(MIN_BUCKETS, 1 << (estimated_bytes(stored.read(root)) // BUCKET_BYTES).bit_length())
+    bucket = F.concat(F.pmod(F.xxhash64(*key), F.lit(buckets)), F.lit(f"-of-{buckets}"))
+    rows = stage(rows)
+    touched = {label for (label,) in rows.select(bucket).distinct().collect()}
+    outdated = [
+        folder
+        for folder in stored.folders
+        if folder.rpartition("=")[2] in touched or not folder.endswith(f"-of-{buckets}")
+    ]
+    merged = merge(replace(stored, folders=outdated).read(root), rows)
+    change.append(name, merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), outdated, "bucket")
 
 
 class StreamJob(ABC):
     """Reads Parquet files as they land in a folder and maintains tables in a store."""
 
     schema: ClassVar[StructType]
+    table: ClassVar[str]
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -66,9 +64,9 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, change: Change) -> None:
         """Write the effect of one micro-batch."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The maintained table as of the last commit."""
+        """The maintained ``table`` as of the last commit, just as any reader of the store finds it."""
+        return self.store.snapshot().read(self.table)
 
     def start(
         self, landing_dir: str, interval: str | None = None, files_per_batch: int | None = None

@@ -7,20 +7,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from laurelink.plans import streams
+from laurelink.sources.extracts import REQUIRED_LISTING_COLUMNS
 from laurelink.sources.store import TableStore
+from laurelink.sources.tables import read_table
 from laurelink.streaming import runner
-from laurelink.streaming.listings import DedupeListings, RawGate
-from tests.tables import arrow_table, listing, write_tables
+from laurelink.streaming.awards import DailyCoverage, MatchAwards
+from laurelink.streaming.listings import DedupeListings, MergeDeliveries, RawGate
+from tests.tables import arrow_table, award, delivery, listing, write_tables
 
 
 @pytest.fixture
 def land(tmp_path):
-    """Put listings into a landing folder as a new file, and return that folder."""
+    """Put rows into a landing folder as a new file, and return that folder."""
     folder = tmp_path / "landing"
     folder.mkdir()
 
-    def add(rows, first_id):
-        pq.write_table(arrow_table("track_listings", rows, first_id), tmp_path / "draft")
+    def add(rows, first_id, table="track_listings"):
+        pq.write_table(arrow_table(table, rows, first_id), tmp_path / "draft")
         (tmp_path / "draft").rename(folder / f"{first_id}.parquet")
         return str(folder)
 
@@ -41,39 +44,58 @@ def _crashing(job, after_commit):
     return job
 
 
-@pytest.mark.parametrize("after_commit", [False, True])
-@pytest.mark.parametrize(("kind", "counter"), [(DedupeListings, "copies"), (RawGate, "element_count")])
-def test_a_crash_neither_loses_nor_doubles_rows(output, land, kind, counter, after_commit):
-    store = TableStore(output)
-    kind(store).drain(land([listing("a", "Ash")], 10))
-    with pytest.raises(StreamingQueryException, match="connection lost"):
-        _crashing(kind(store), after_commit).drain(land([listing("a", "Ash")] * 2, 20))
-    assert kind(store).drain(land([listing("a", "Ash")] * 4, 30)).first()[counter] == 7
+def _stream_case(spark, folder, kind):
+    """How to open a job, the rows of which ``size`` count in its table, and the SQL that counts them there."""
+    listings, rules = (read_table(spark, folder, name) for name in ("track_listings", "category_rules"))
 
+    def file_of(size):
+        return delivery(f"{size}.csv", REQUIRED_LISTING_COLUMNS, [listing(f"{size} {n}", "Ash") for n in range(size)])
 
-def test_an_earlier_row_arriving_last_wins_across_compactions(output, land, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_TABLE_PARTS", 2)
+    repeated_listing = ("track_listings", lambda size: [listing("a", "Ash")] * size)
+    repeated_award = ("award_records", lambda size: [award("Ash")] * size)
+    return {
+        DedupeListings: ((), *repeated_listing, "if(count(*) = 1, max(copies), NULL)"),
+        RawGate: ((), *repeated_listing, "max(element_count)"),
+        MatchAwards: ((listings, rules), *repeated_award, "count(*)"),
+        DailyCoverage: ((listings,), *repeated_award, "if(count(*) = 1, max(matched_rows), NULL)"),
+        MergeDeliveries: ((listings,), "catalogue_csv", file_of, "count(*) - 1"),
+    }[kind]
+
+
+@pytest.mark.parametrize("kind", [DedupeListings, RawGate, MatchAwards, DailyCoverage, MergeDeliveries])
+def test_a_crash_neither_loses_nor_doubles_stored_rows(spark, tmp_path, output, land, kind):
+    folder, store = write_tables(tmp_path / "tables", track_listings=[listing("a", "Ash")]), TableStore(output)
+    standing, table, rows, counter = _stream_case(spark, folder, kind)
+
+    def stored_count():
+        return store.snapshot().read(kind.table).selectExpr(counter).first()[0]
+
+    kind(store, *standing).drain(land(rows(1), 100, table))
+    for after_commit, expected in ((False, 1), (True, 3)):
+        with pytest.raises(StreamingQueryException, match="connection lost"):
+            _crashing(kind(store, *standing), after_commit).drain(land(rows(2), 200, table))
+        assert stored_count() == expected
+    kind(store, *standing).drain(land(rows(4), 300, table))
+    assert stored_count() == 7
+    assert kind is not MergeDeliveries or store.snapshot().read("verdicts").count() == 3
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(output, land, monkeypatch):
     job = DedupeListings(TableStore(output))
-    for first_id in (50, 40, 30, 20):
-        landing = land([listing("a", f"Band {first_id}")], first_id)
-    job.drain(landing, files_per_batch=1)
-    (row,) = job.drain(land([listing("a", "Earliest")], 1)).collect()
-    assert (row.source_row_index, row.artists, row.copies) == (1, "Earliest", 5)
-    assert len(job.store.snapshot().tables["listings"].folders) <= 2
-
-
-def test_compaction_leaves_a_large_part_alone(spark, output, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_TABLE_PARTS", 3)
-    store = TableStore(output)
-    store.publish("numbers", spark.range(100_000))
-    (large,) = store.snapshot().tables["numbers"].folders
-    for _ in range(6):
-        change = store.begin()
-        runner.upsert(change, "numbers", spark.range(1, numPartitions=1))
-        change.commit()
-    parts = store.snapshot().tables["numbers"].folders
-    assert large in parts and len(parts) <= 3
-    assert store.snapshot().read("numbers").count() == 100_006
+
+    def buckets_after(rows, first_id):
+        job.drain(land(rows, first_id))
+        return set(job.store.snapshot().tables["listings"].folders)
+
+    before = buckets_after([listing(str(n), "Ash") for n in range(100)], 1000)
+    after = buckets_after([listing("7", "Earlier")], 50)
+    assert len(before) == len(after) == len(before & after) + 1 == runner.MIN_BUCKETS
+
+    monkeypatch.setattr(runner, "BUCKET_BYTES", 2000)
+    assert len(buckets_after([listing("7", "Earliest")], 1)) > len(before)
+    stored = {row.track_id: row for row in job.store.snapshot().read("listings").collect()}
+    assert len(stored) == job.result().count() == 100
+    assert (stored["7"].source_row_index, stored["7"].artists, stored["7"].copies) == (1, "Earliest", 3)
 
 
 def test_a_backfill_counts_once_and_new_files_follow_it(spark, tmp_path, output, land):
