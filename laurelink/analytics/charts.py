@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.operators.groups import sort_terms, top_rows
+from laurelink.operators.ordering import number_rows
 
 
 @dataclass(frozen=True)
@@ -16,7 +17,8 @@ class ChartRequest:
 
     ``metrics`` maps result names to SQL aggregates, computed per value of ``columns``; without
     metrics, the ``columns`` of the rows themselves are returned. A filter holds one value or a
-    list of them. A name in ``order`` sorts descending if it starts with '-'.
+    list of them. A name in ``order`` sorts descending if it starts with '-'. Without a
+    ``row_limit``, every row is returned.
     """
 
     dataset: str
@@ -24,7 +26,7 @@ class ChartRequest:
     metrics: Mapping[str, str] = field(default_factory=dict)
     filters: Mapping[str, Any] = field(default_factory=dict)
     order: Sequence[str] = ()
-    row_limit: int = 1000
+    row_limit: int | None = None
 
     def with_filters(self, filters: Mapping[str, Any]) -> "ChartRequest":
         """The request narrowed by further filters; its own take precedence."""
@@ -40,4 +42,6 @@ class ChartRequest:
         else:
             rows = dataset.select(*self.columns)
         order = sort_terms([*self.order, *rows.columns])
+        if self.row_limit is None:
+            return number_rows(rows, order, "row_no").select(F.col("row_no").cast("int"), *rows.columns)
         return top_rows(rows, order, self.row_limit, "row_no").select("row_no", *rows.columns)

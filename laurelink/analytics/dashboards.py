@@ -11,7 +11,8 @@ from laurelink.analytics import coverage, popularity
 from laurelink.analytics.charts import ChartRequest
 from laurelink.analytics.export import KPIS
 from laurelink.analytics.mart import Mart, StarMart
-from laurelink.session import literal_table, map_concurrently
+from laurelink.operators.groups import union_all
+from laurelink.session import map_concurrently
 from laurelink.sources.scratch import stage
 from laurelink.sources.tables import AUDIO_FEATURES
 from laurelink.warehouse.batch_log import recent_batches
@@ -21,8 +22,6 @@ from laurelink.warehouse.star import Star
 # Popularity charts need exactly one cohort, or they would count every song several times.
 DEFAULT_FILTERS = {"recognition": "core", "basis": ["excl_zero"]}
 
-CHART_DATA_SCHEMA = "dashboard string, chart string, dataset string, row_no int, data string"
-
 
 def _artist_popularity_by_genre(mart: Mart) -> DataFrame:
     return popularity.artist_means(mart).join(
@@ -95,7 +94,7 @@ DASHBOARDS = {
             "Awards by category family and decade": ChartRequest(
                 "awards_breakdown", ("decade", "category_family"), _summed("awards")
             ),
-            "Most awarded performers": ChartRequest("kpi_top_performers", _CAREER, row_limit=50),
+            "Most awarded performers": ChartRequest("kpi_top_performers", _CAREER),
         },
     ),
     "questions": Dashboard(
@@ -136,11 +135,9 @@ DASHBOARDS = {
                 "kpi_awards_by_family_decade", ("decade", "category_family", "awards")
             ),
             "Top ten performers": ChartRequest("kpi_top_performers", _CAREER, row_limit=10),
-            "Most awarded in all tiers": ChartRequest(
-                "kpi_top_artists_by_tier", (*_CAREER, "recognition_tier"), row_limit=1500
-            ),
+            "Most awarded in all tiers": ChartRequest("kpi_top_artists_by_tier", (*_CAREER, "recognition_tier")),
             "Most awarded for craft": ChartRequest(
-                "kpi_top_artists_by_tier", _CAREER, filters={"recognition_tier": "C"}, row_limit=250
+                "kpi_top_artists_by_tier", _CAREER, filters={"recognition_tier": "C"}
             ),
         },
     ),
@@ -176,7 +173,7 @@ def with_filter_aliases(dataset: DataFrame) -> DataFrame:
 def refresh(star: Star, log: DataFrame, filters: Mapping[str, Any] | None = None) -> DataFrame:
     """The rows of every chart under the viewer's filters, each as a JSON object in ``data``.
 
-    A dataset is computed once for all charts that read it, and no chart exceeds its row limit.
+    A dataset is computed once for all charts that read it.
     """
     selected = {**DEFAULT_FILTERS, **(filters or {})}
     if unknown := set(selected).difference(*(dashboard.filter_columns for dashboard in DASHBOARDS.values())):
@@ -192,19 +189,18 @@ def refresh(star: Star, log: DataFrame, filters: Mapping[str, Any] | None = None
         for title, request in dashboard.charts.items():
             readers.setdefault(request.dataset, []).append((name, title))
 
-    def chart_rows(source: str) -> list[tuple]:
+    def chart_rows(source: str) -> DataFrame:
         dataset = with_filter_aliases(builders[source](mart))
         if len(readers[source]) > 1:
             dataset = stage(dataset)
-        rows = []
+        charts = []
         for name, title in readers[source]:
             dashboard = DASHBOARDS[name]
             active = set(selected) & set(dashboard.filter_columns) & set(dataset.columns)
             answer = dashboard.charts[title].with_filters({key: selected[key] for key in active}).answer(dataset)
             data = F.to_json(F.struct(*answer.columns[1:]), {"ignoreNullFields": "false"})
-            rows += [(name, title, source, *row) for row in answer.select("row_no", data).collect()]
-        return rows
+            labels = [F.lit(name).alias("dashboard"), F.lit(title).alias("chart"), F.lit(source).alias("dataset")]
+            charts.append(answer.select(*labels, "row_no", data.alias("data")))
+        return union_all(charts)
 
-    spark = log.sparkSession
-    answered = map_concurrently(spark, chart_rows, readers)
-    return literal_table(spark, sorted(row for rows in answered.values() for row in rows), CHART_DATA_SCHEMA)
+    return union_all(map_concurrently(log.sparkSession, chart_rows, readers).values())

@@ -49,16 +49,15 @@ KPIS = {
 def export_kpis(star: Star, store: TableStore) -> dict[str, int]:
     """Replace all exports together and return the rows read back from each.
 
-    An export is one sorted file, or several if it is large. ``summary.json`` beside them lists
-    the location, row count and first rows of each.
+    An export is sorted, and a large one runs on through several files in the order of their names.
+    ``summary.json`` beside them lists the location, row count and first rows of each.
     """
     mart, change = StarMart(star).for_many_readers(), store.begin()
 
     def export(name: str) -> dict[str, Any]:
-        kpi = KPIS[name]
-        files = kpi.compute(mart).hint("rebalance").sortWithinPartitions(*sort_terms(kpi.order))
-        written = change.replace(name, files, "csv")
-        preview = [row.asDict() for row in written.take(PREVIEW_ROWS)]
+        order = sort_terms(KPIS[name].order)
+        written = change.replace(name, KPIS[name].compute(mart).orderBy(*order), "csv")
+        preview = [row.asDict() for row in written.orderBy(*order).take(PREVIEW_ROWS)]
         rows = written.count() if len(preview) == PREVIEW_ROWS else len(preview)
         return {"location": (change.folder / name).path, "row_count": rows, "preview": preview}
 

@@ -7,7 +7,7 @@ could cut elsewhere.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurelink.sources.scratch import stage
@@ -16,8 +16,8 @@ from laurelink.sources.scratch import stage
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
-    """Number the rows 1..n without gaps. ``order`` must not tie."""
+def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
+    """Number the rows 1..n without gaps. Rows that tie in ``order`` follow each other in any order."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = stage(ranges.withColumn(number, F.monotonically_increasing_id()))
     range_no = F.shiftright(number, _ROW_BITS).cast("int")
