@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from laurelink.errors import DataError
 from laurelink.plans import jobs
@@ -15,6 +15,7 @@ logger = logging.getLogger(__name__)
 # Jobs that report a failure in their few rows instead of raising it, and how such a row is told.
 FAILURE_ROWS = {
     "run_batch": "state = 'failed'",
+    "deliveries_to_warehouse": "state = 'failed'",
     "load_star_schema": "NOT committed",
     "check_warehouse_constraints": "violations > 0",
 }
@@ -32,10 +33,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, default=parameter.default, type=json.loads, metavar="JSON")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="laurelink", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -46,16 +47,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Return 0 on success and 1 if the data made the job fail."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
+    """Run one of the ``offered`` jobs, by default those of ``laurelink.plans``; return 1 if the data made it fail."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, save, show = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("laurelink").setLevel(logging.INFO)
 
     spark = build_session()
     try:
-        result = jobs()[name](spark, **options)
+        result = offered[name](spark, **options)
     except DataError as error:
         logger.error("%s", error)
         return 1

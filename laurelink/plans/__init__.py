@@ -8,6 +8,7 @@ below ``spark.checkpoint.dir``.
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +16,14 @@ AREAS = ("batch", "extracts", "catalogue", "linking", "quality", "warehouse", "k
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name: the public functions of these modules that return a DataFrame."""
+    """Every job of the ``AREAS`` by its name."""
+    return jobs_of(*[import_module(f"{__name__}.{area}") for area in AREAS])
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the modules that return a DataFrame."""
     found = {}
-    for module in (import_module(f"{__name__}.{area}") for area in AREAS):
+    for module in modules:
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
             if is_own and member.__annotations__.get("return") is DataFrame:
