@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laurelink.analytics.mart import Mart
 from laurelink.functions.numbers import round_mean, rounded_ratio
 from laurelink.operators import two_samples
-from laurelink.operators.groups import grand_total, union_all
+from laurelink.operators.groups import grand_total
 from laurelink.operators.histograms import quantile
 from laurelink.operators.ordering import running_total
 from laurelink.sources.tables import AUDIO_FEATURES
@@ -42,22 +42,20 @@ def _mean_popularity(popularity_sum: str, scored: str) -> Column:
 def _song_histogram(mart: Mart) -> DataFrame:
     """Totals of each cohort group's primary songs per popularity; its ``artists`` ride on the row of null.
 
-    The songs are counted first, and the cohorts formed from those few counts.
+    One pass counts the songs by popularity and by artist, and the cohorts are formed from those counts.
     """
-    flags = (*_FLAGS, "is_zero_popularity")
-    primaries = mart.primary_tracks(*flags, "popularity", *AUDIO_FEATURES)
+    primaries = mart.primary_tracks(*_FLAGS, "is_zero_popularity", "popularity", *AUDIO_FEATURES)
     totals = {"songs": "count(*)", "scored": "count(popularity)", "points": "sum(popularity)"}
     for feature in AUDIO_FEATURES:
         totals |= {f"{feature}_sum": f"sum({feature})", f"{feature}_count": f"count({feature})"}
-    songs = primaries.groupBy(*flags, "popularity").agg(*[F.expr(f"{sql} AS {name}") for name, sql in totals.items()])
-    artists = (
-        primaries.groupBy("artist_id", *_FLAGS)
-        .agg(F.min("is_zero_popularity").alias("is_zero_popularity"))
-        .groupBy(*flags)
-        .agg(F.count("*").alias("artists"))
+    cuts = ("popularity", "artist_id")
+    counts = primaries.groupingSets([[*_FLAGS, cut] for cut in cuts], *_FLAGS, *cuts).agg(
+        F.min("is_zero_popularity").alias("is_zero_popularity"),
+        F.grouping("popularity").alias("artists"),
+        *[F.expr(f"if(grouping(popularity) = 0, {sql}, NULL) AS {name}") for name, sql in totals.items()],
     )
     sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in (*totals, "artists")]
-    return _per_cohort(union_all([songs, artists])).groupBy(*GROUP, "popularity").agg(*sums)
+    return _per_cohort(counts).groupBy(*GROUP, "popularity").agg(*sums)
 
 
 def by_recognition(mart: Mart) -> DataFrame:

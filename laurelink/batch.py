@@ -55,13 +55,22 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class BatchOptions:
-    """Skipping the load skips the KPIs too. ``track_rows`` is the band that the prepared rows must lie in."""
+    """Skipping the load skips the KPIs too. ``track_rows`` is the band that the prepared rows must lie in.
+
+    ``dag_id`` and ``run_id`` are the caller's names for its schedule and this run, for the log and the evidence.
+    """
 
     batch_id: str = DEFAULT_BATCH_ID
     fuzzy: bool = False
     skip_load: bool = False
     skip_kpis: bool = False
-    track_rows: rules.RowBand = rules.FULL_CATALOGUE_ROWS
+    track_rows: rules.RowBand = rules.ANY_ROWS
+    dag_id: str | None = None
+    run_id: str | None = None
+
+    @property
+    def run_ids(self) -> dict[str, str | None]:
+        return {"batch_id": self.batch_id, "dag_id": self.dag_id, "run_id": self.run_id}
 
 
 @dataclass(frozen=True)
@@ -98,9 +107,7 @@ class Batch:
         self._task("kpis", self._export, "load", skip=options.skip_load or options.skip_kpis)
 
         outcomes = [self._outcomes[task] for task in TASKS]
-        self._output.add_report(
-            "runs", {"batch_id": options.batch_id, "tasks": [entry._asdict() for entry in outcomes]}
-        )
+        self._output.add_report("runs", {**options.run_ids, "tasks": [entry._asdict() for entry in outcomes]})
         return outcomes
 
     def _task(self, name: str, work: Callable[[], int], *needs: str, skip: bool = False) -> None:
@@ -135,7 +142,7 @@ class Batch:
 
     def _validate(self, *stage_gates: Gate) -> int:
         """Run all the gates before enforcing any; return the rows of the first one's table."""
-        verdicts = gates.run_all(stage_gates, self._output / "evidence", self._options.batch_id)
+        verdicts = gates.run_all(stage_gates, self._output / "evidence", **self._options.run_ids)
         self.verdicts.update({verdict.stage: verdict for verdict in verdicts})
         gates.enforce(verdicts)
         return verdicts[0].results[0].element_count
@@ -158,8 +165,8 @@ class Batch:
         return self._validate(*stage_gates)
 
     def _load(self) -> int:
-        result, batch_id = self._transformed, self._options.batch_id
-        load = self._warehouse.load(StarBuilder(result.prepared, batch_id).star(), batch_id, result.report)
+        star = StarBuilder(self._transformed.prepared, self._options.batch_id).star()
+        load = self._warehouse.load(star, metrics=self._transformed.report, **self._options.run_ids)
         return sum(load.rows_after[name] for name in STAR_TABLES)
 
     def _export(self) -> int:

@@ -45,9 +45,9 @@ def clean_category(category: Column) -> Column:
 
 
 def first_matching_family(label: Column, rules: Sequence[tuple[str, str]]) -> Column:
-    """The family of the first ``(family, pattern)`` rule found in the label, ignoring case."""
+    """The family of the first ``(family, pattern)`` rule found in the label, ignoring case; else null."""
     hits = [F.when(label.rlike(f"(?iU){pattern}"), family) for family, pattern in rules]
-    return F.coalesce(*hits, F.lit(OTHER_FAMILY))
+    return F.coalesce(*hits, F.lit(None).cast("string"))
 
 
 def is_craft_category(category: Column, family: Column) -> Column:

@@ -1,7 +1,5 @@
 """The award side: categories, recognition tiers, the bridge to artists and what it says about them."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,54 +9,60 @@ from laurelink.functions.numbers import decade
 from laurelink.integration.matching import AWARD_ID
 from laurelink.integration.tracks import LISTING_ID
 from laurelink.operators.lookup import common_keys, lookup
-from laurelink.sources.tables import dictionary_rows
+from laurelink.sources.scratch import stage
 
 # A: credited performer. B: performer named among the contributors. C: craft award.
 RECOGNITION_TIERS = ("A", "B", "C", "none")
 IS_PERFORMING_TIER = "recognition_tier IN ('A', 'B')"
 
+# This many rules make one expression. More are applied page by page to the distinct labels, which are joined back.
+RULES_PER_PAGE = 256
 
-@dataclass(frozen=True)
-class CategoryRules:
-    """The ``(family, pattern)`` rules that sort award categories, in the order they are tried."""
 
-    rules: tuple[tuple[str, str], ...]
+class CategoryRules:
+    """The rules that sort award categories into families, tried in the order of pass and number."""
 
-    @classmethod
-    def from_table(cls, category_rules: DataFrame) -> "CategoryRules":
-        rows = dictionary_rows(category_rules.orderBy("pass_no", "rule_no"), "category_rules")
-        return cls(tuple((row.family, row.pattern) for row in rows))
+    def __init__(self, category_rules: DataFrame):
+        self._ordered = category_rules.orderBy("pass_no", "rule_no").select("family", "pattern")
+        self._first_page = self._ordered.take(RULES_PER_PAGE)
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``category_clean`` and ``category_family`` to rows with a ``category``."""
-        cleaned = rows.withColumn("category_clean", categories.clean_category(F.col("category")))
-        return cleaned.withColumn(
-            "category_family", categories.first_matching_family(F.col("category_clean"), self.rules)
-        )
+        label = F.col("category_clean")
+        rows = rows.withColumn("category_clean", categories.clean_category(F.col("category")))
+        family = categories.first_matching_family(label, self._first_page)
+        if len(self._first_page) == RULES_PER_PAGE:
+            labels, tried = stage(rows.select(label).distinct().withColumn("found", family)), RULES_PER_PAGE
+            while page := self._ordered.offset(tried).take(RULES_PER_PAGE):
+                family = F.coalesce("found", categories.first_matching_family(label, page))
+                labels, tried = stage(labels.withColumn("found", family)), tried + len(page)
+            rows, family = lookup(rows, {"category_clean": labels}, rows.columns), F.col("found")
+        return rows.withColumn("category_family", F.coalesce(family, F.lit(categories.OTHER_FAMILY))).drop("found")
 
 
 def with_decade(awards: DataFrame) -> DataFrame:
     return awards.withColumn("decade", decade(F.col("year")))
 
 
-def linked(matches: DataFrame, awards: DataFrame, rules: CategoryRules) -> DataFrame:
-    """Put each award's own columns and category family beside its match, and grade the recognition it gives."""
+def linked(matches: DataFrame, awards: DataFrame, rules: CategoryRules | None) -> DataFrame:
+    """Put each award's own columns beside its match; with ``rules``, also its category family and recognition tier."""
     details = awards.select(AWARD_ID, "year", "title", "category", "nominee", "artist", "workers", "winner")
-    tier = (
-        F.when(F.col("match_method") == "none", "none")
-        .when(categories.is_craft_category(F.col("category"), F.col("category_family")), "C")
-        .when(F.col("artist_source") == "workers", "B")
-        .otherwise("A")
-    )
-    return rules.classify(with_decade(matches.join(details, AWARD_ID, "left"))).withColumns(
-        {
-            "award_bk": award_business_key(),
-            "recognition_tier": tier,
-            "winner_flag": F.expr("if(winner, 1, 0)"),
-            "is_matched": F.expr("if(match_method <> 'none', 1, 0)"),
-            "is_matched_strict": F.expr("if(match_method = 'exact', 1, 0)"),
-        }
-    )
+    derived = {
+        "award_bk": award_business_key(),
+        "winner_flag": F.expr("if(winner, 1, 0)"),
+        "is_matched": F.expr("if(match_method <> 'none', 1, 0)"),
+        "is_matched_strict": F.expr("if(match_method = 'exact', 1, 0)"),
+    }
+    rows = with_decade(matches.join(details, AWARD_ID, "left"))
+    if rules:
+        rows = rules.classify(rows)
+        derived["recognition_tier"] = (
+            F.when(F.col("match_method") == "none", "none")
+            .when(categories.is_craft_category(F.col("category"), F.col("category_family")), "C")
+            .when(F.col("artist_source") == "workers", "B")
+            .otherwise("A")
+        )
+    return rows.withColumns(derived)
 
 
 def award_artists(matched: DataFrame) -> DataFrame:
@@ -78,15 +82,10 @@ def with_catalogue_evidence(matched: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def with_recognition(tracks: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Tell for each track row whether its artist won a performing award, and how many."""
-    recognition = (
-        bridge.where(IS_PERFORMING_TIER)
-        .groupBy("artist_key")
-        .agg(
-            F.lit(1).alias("is_recognized"),
-            F.expr("max(if(recognition_tier = 'A', 1, 0)) AS is_recognized_strict"),
-            F.count_distinct("award_bk").alias("artist_awards"),
-        )
-    )
+    """Tell for each track row whether its artist won a performing award and, given ``award_bk``, how many."""
+    measures = ["1 AS is_recognized", "max(if(recognition_tier = 'A', 1, 0)) AS is_recognized_strict"]
+    if "award_bk" in bridge.columns:
+        measures.append("count(DISTINCT award_bk) AS artist_awards")
+    recognition = bridge.where(IS_PERFORMING_TIER).groupBy("artist_key").agg(*map(F.expr, measures))
     recognized = lookup(tracks, {"artist_key": recognition}, [LISTING_ID], costly_rows=True)
     return recognized.fillna(0, recognition.columns[1:])

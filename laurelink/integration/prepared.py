@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from laurelink.integration import awards, matching, tracks
 from laurelink.integration.near_names import with_fuzzy_matches
@@ -67,7 +68,7 @@ def catalogue_index(listings: DataFrame) -> DataFrame:
 def link_awards(sources: Sources) -> DataFrame:
     """``Integration.linked_awards`` as one lazy plan, for jobs that read it a single time."""
     matches = matching.match_awards(sources.awards, catalogue_index(sources.listings))
-    return awards.linked(matches, sources.awards, awards.CategoryRules.from_table(sources.category_rules))
+    return awards.linked(matches, sources.awards, _rules(sources))
 
 
 @dataclass(frozen=True)
@@ -101,15 +102,22 @@ class Integration:
     Text is parsed once, into two staged tables from which all others derive when asked for:
     ``performers`` has one row per kept listing and performer, and ``linked_awards`` has every
     award with its match, category family and recognition tier. Only ``listing_columns`` of the
-    catalogue are read and carried along.
+    catalogue are read and carried along, and the awards' own texts only with ``award_texts``.
+    Without its dictionary, the genre family is null and the category family and tier are absent.
     """
 
-    def __init__(self, sources: Sources, listing_columns: Sequence[str] = FOR_PREPARED_TRACKS, fuzzy: bool = False):
+    def __init__(
+        self,
+        sources: Sources,
+        listing_columns: Sequence[str] = FOR_PREPARED_TRACKS,
+        fuzzy: bool = False,
+        award_texts: bool = True,
+    ):
         self.performers, attempts, rules = concurrently(
             sources.listings.sparkSession,
             lambda: stage(_performers(sources, listing_columns)),
             lambda: use_all_cores(stage(matching.award_attempts(sources.awards)), matching.AWARD_ID),
-            lambda: awards.CategoryRules.from_table(sources.category_rules),
+            lambda: _rules(sources),
         )
         index = matching.name_index(self.performers)
         if fuzzy:
@@ -117,7 +125,8 @@ class Integration:
             matches = with_fuzzy_matches(stage(matching.resolve_awards(attempts, index)), index)
         else:
             matches = matching.resolve_awards(attempts, index)
-        self.linked_awards = stage(awards.linked(matches, sources.awards, rules))
+        linked = awards.linked(matches, sources.awards, rules)
+        self.linked_awards = stage(linked if award_texts else linked.drop("award_bk", *AWARD_TEXTS))
 
     @cached_property
     def award_artists(self) -> DataFrame:
@@ -151,9 +160,16 @@ class Integration:
         return Prepared(**write({"tracks": self.tracks, "awards": self.awards, "bridge": self.bridge}))
 
 
+def _rules(sources: Sources) -> awards.CategoryRules | None:
+    return None if sources.category_rules is None else awards.CategoryRules(sources.category_rules)
+
+
 def _performers(sources: Sources, listing_columns: Sequence[str]) -> DataFrame:
-    listings = tracks.first_listings(sources.listings, *listing_columns)
-    flagged = tracks.with_genre_family(tracks.with_quality_flags(listings), sources.genre_families)
+    listings = tracks.with_quality_flags(tracks.first_listings(sources.listings, *listing_columns))
+    if sources.genre_families is None:
+        listings = listings.withColumn("genre_family", F.lit(None).cast("string"))
+    else:
+        listings = tracks.with_genre_family(listings, sources.genre_families)
     explode = tracks.explode_songs if "track_name" in listing_columns else tracks.explode_performers
-    performers = explode(flagged)
+    performers = explode(listings)
     return performers.selectExpr(*[name for name in performers.columns if name in (*TRACK_COLUMNS, "title_key")])

@@ -14,8 +14,8 @@ FEATURES = (*AUDIO_FEATURES, "liveness", "instrumentalness", "loudness", "tempo"
 # Weight of the identity in the correlation matrix; keeps constant or duplicated features harmless.
 SHRINKAGE = 0.01
 
-# No feature comes near this size; a value that does counts as missing instead of swamping all others.
-_ABSURD = 1e6
+# Features enter nearly in proportion well below this size and by their logarithm above it, so no sum overflows.
+_SCALE = 10_000
 
 # Parameters are cut to this many digits, so the order in which Spark added rows leaves no trace.
 _DIGITS = 9
@@ -25,13 +25,17 @@ def _number(value: float) -> str:
     return f"{value:.{_DIGITS}e}D"
 
 
+def _scaled(name: str) -> str:
+    return f"sign({name}) * log1p(abs({finite(name)}) / {_SCALE})"
+
+
 def _filled(fill_values: list[float]) -> list[str]:
-    return [f"nvl({finite(name, _ABSURD)}, {_number(fill)})" for name, fill in zip(FEATURES, fill_values, strict=True)]
+    return [f"nvl({_scaled(name)}, {_number(fill)})" for name, fill in zip(FEATURES, fill_values, strict=True)]
 
 
 @dataclass(frozen=True)
 class FamilyModel:
-    """One linear score per family. Missing features count as their training mean."""
+    """One linear score per family. Null and non-finite features count as their training mean."""
 
     families: list[str]
     fill_values: list[float]
@@ -41,7 +45,7 @@ class FamilyModel:
     @classmethod
     def fit(cls, training: DataFrame, label: str) -> "FamilyModel":
         """Fit in two passes: one for the fill values, one for the moments of each family."""
-        fill_values = list(training.selectExpr(*[f"nvl(avg({finite(name, _ABSURD)}), 0)" for name in FEATURES]).first())
+        fill_values = list(training.selectExpr(*[f"nvl(avg({_scaled(name)}), 0)" for name in FEATURES]).first())
         complete = training.selectExpr(label, *_filled(fill_values)).toDF(label, *FEATURES)
         moments = Moments.within(complete, label, FEATURES)
 

@@ -1,6 +1,5 @@
 """Means and scatter within groups: all that linear models need to know of the rows."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,12 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurelink.sources.tables import dictionary_rows
 
-
-def finite(name: str, limit: float = math.inf) -> str:
-    """SQL for the column's value, or null if it is NaN or its magnitude reaches the limit."""
-    return f"if(abs(double({name})) < double('{limit}'), double({name}), NULL)"
+def finite(name: str) -> str:
+    """SQL for the column's value, or null if it is NaN or infinite."""
+    return f"if(abs(double({name})) < double('inf'), double({name}), NULL)"
 
 
 @dataclass(frozen=True)
@@ -27,13 +24,13 @@ class Moments:
 
     @classmethod
     def within(cls, rows: DataFrame, group: str, columns: Sequence[str]) -> "Moments":
-        """Measure complete numeric ``columns`` in one pass. The groups are a dictionary's, and so few."""
+        """Measure complete numeric ``columns`` in one pass. The model has parameters for each group."""
         width = len(columns)
         upper = np.triu_indices(width)
         means = ", ".join(f"avg({name})" for name in columns)
         covariances = ", ".join(f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper, strict=True))
         measured = rows.groupBy(group).agg(F.count("*"), F.expr(f"array({means})"), F.expr(f"array({covariances})"))
-        found = sorted(dictionary_rows(measured, group))
+        found = sorted(measured.collect())
 
         sizes = np.array([row[1] for row in found], dtype=np.int64)
         scatter = np.zeros((width, width))

@@ -1,27 +1,42 @@
-"""The job that runs a whole batch."""
+"""The jobs that run a whole batch."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurelink.batch import Batch, BatchInputs, BatchOptions
+from laurelink.batch import SUCCESS, Batch, BatchInputs, BatchOptions
+from laurelink.integration import deliveries
 from laurelink.plans.warehouse import open_warehouse
+from laurelink.quality.deliveries import gate_files
 from laurelink.quality.rules import ANY_ROWS, RowBand
-from laurelink.session import literal_table
+from laurelink.session import concurrently, literal_table
+from laurelink.sources.award_files import import_awards
 from laurelink.sources.catalogue_files import read_catalogue_csv
+from laurelink.sources.deliveries import delivered_lines
 from laurelink.sources.extracts import read_award_database
-from laurelink.sources.scratch import output_folder
+from laurelink.sources.files import Folder
+from laurelink.sources.scratch import output_folder, scratch_scope
+from laurelink.sources.store import TableStore
 from laurelink.sources.tables import read_table
 from laurelink.warehouse.star import DEFAULT_BATCH_ID
 
+_TASK_SCHEMA = "task string, state string, row_count bigint"
+
 
 def run_batch(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_id: str = DEFAULT_BATCH_ID,
+    batch_id: str | None = None,
+    dag_id: str | None = None,
+    run_id: str | None = None,
     catalogue_csv: str | None = None,
+    catalogue_store: str | None = None,
+    awards_store: str | None = None,
     awards_jdbc_url: str | None = None,
+    awards_jdbc_table: str = "award_records",
+    awards_jdbc_properties: Mapping[str, str] | None = None,
     fuzzy: bool = False,
     skip_load: bool = False,
     skip_kpis: bool = False,
@@ -29,18 +44,71 @@ def run_batch(
 ) -> DataFrame:
     """Run the whole batch, from the sources to the exported KPIs, and return the state of each task.
 
-    The catalogue can come from a CSV file and the awards from the table ``award_records`` of a
-    database instead of from ``data_dir``.
+    Instead of from ``data_dir``, the catalogue can come from a CSV file, the awards from a
+    database, and either from the store that an import or a merge of deliveries wrote. The batch
+    id defaults to ``<dag_id>__<run_id>``, or without those to 'manual'.
     """
+    if (catalogue_csv and catalogue_store) or (awards_jdbc_url and awards_store):
+        raise ValueError("name at most one source for the catalogue and one for the awards")
     table = partial(read_table, spark, data_dir)
-    inputs = BatchInputs(
-        lambda: read_catalogue_csv(spark, catalogue_csv) if catalogue_csv else table("track_listings"),
-        lambda: read_award_database(spark, awards_jdbc_url) if awards_jdbc_url else table("award_records"),
-        table("genre_families"),
-        table("category_rules"),
-    )
+
+    def stored(store: str, name: str) -> DataFrame:
+        return TableStore(Folder(spark, store)).snapshot().read(name)
+
+    def read_listings() -> DataFrame:
+        if catalogue_store:
+            return deliveries.renumber_listings(stored(catalogue_store, "catalogue"))
+        return read_catalogue_csv(spark, catalogue_csv) if catalogue_csv else table("track_listings")
+
+    def read_awards() -> DataFrame:
+        if awards_jdbc_url:
+            return read_award_database(spark, awards_jdbc_url, awards_jdbc_table, awards_jdbc_properties)
+        return stored(awards_store, "awards") if awards_store else table("award_records")
+
+    inputs = BatchInputs(read_listings, read_awards, table("genre_families"), table("category_rules"))
     output = output_folder(spark, output_dir)
-    options = BatchOptions(batch_id, fuzzy, skip_load, skip_kpis, track_rows)
+    batch_id = batch_id or "__".join(filter(None, (dag_id, run_id))) or DEFAULT_BATCH_ID
+    options = BatchOptions(batch_id, fuzzy, skip_load, skip_kpis, track_rows, dag_id, run_id)
     outcomes = Batch(inputs, open_warehouse(spark, data_dir, output), output, options).run()
-    rows = [(outcome.task, outcome.state, outcome.row_count) for outcome in outcomes]
-    return literal_table(spark, rows, "task string, state string, row_count bigint")
+    return literal_table(spark, [(entry.task, entry.state, entry.row_count) for entry in outcomes], _TASK_SCHEMA)
+
+
+def deliveries_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    award_files_dir: str | None = None,
+    catalogue_files_dir: str | None = None,
+    dag_id: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Import the delivered awards, merge the delivered listings into the catalogue, and run a batch on both.
+
+    Repeated awards, and listings without a popularity or a known genre, would block the load.
+    They are set aside below ``quarantine``, each with its reason; any other defect stops the batch.
+    """
+    output, table = output_folder(spark, output_dir), partial(read_table, spark, data_dir)
+    awards, catalogue = output / "quarantine" / "awards", output / "quarantine" / "catalogue"
+
+    def take_in_awards() -> dict[str, int]:
+        lines = delivered_lines(spark, data_dir, "award_csv", award_files_dir)
+        imported = import_awards(lines, TableStore(output / "award_source"))
+        set_aside = deliveries.quarantine(deliveries.award_defects(imported), TableStore(awards), "awards")
+        return {"import_awards": imported.count(), "quarantine_awards": set_aside}
+
+    def take_in_listings() -> dict[str, int]:
+        verdicts, admitted = gate_files(delivered_lines(spark, data_dir, "catalogue_csv", catalogue_files_dir))
+        merged = deliveries.merge_listings(deliveries.standing_catalogue(table("track_listings")), admitted)
+        change = TableStore(output / "merged_catalogue").begin()
+        merged = change.replace_all({"catalogue": merged, "verdicts": verdicts})["catalogue"]
+        change.commit()
+        judged = deliveries.listing_defects(merged, table("genre_families"))
+        set_aside = deliveries.quarantine(judged, TableStore(catalogue), "catalogue")
+        return {"merge_catalogue": merged.count(), "quarantine_listings": set_aside}
+
+    with scratch_scope(spark):
+        counts = concurrently(spark, take_in_awards, take_in_listings)
+    intake = [(task, SUCCESS, rows) for side in counts for task, rows in side.items()]
+    sources = {"awards_store": awards.path, "catalogue_store": catalogue.path}
+    batch = run_batch(spark, data_dir, output.path, dag_id=dag_id, run_id=run_id, **sources)
+    return literal_table(spark, [*intake, *batch.collect()], _TASK_SCHEMA)

@@ -18,63 +18,69 @@ from laurelink.plans.warehouse import loaded_star, scratch_star, star_and_log
 from laurelink.session import literal_table
 from laurelink.sources.scratch import output_folder
 from laurelink.sources.store import TableStore
-from laurelink.sources.tables import Sources, read_table
+from laurelink.sources.tables import NAMES_ONLY, WITH_BOTH, WITH_GENRES, WITH_TIERS, Sources, read_table
 
 
-def _mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, columns: Sequence[str] = FOR_SONGS) -> Mart:
+def _mart(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    dictionaries: Sequence[str] = WITH_BOTH,
+    columns: Sequence[str] = FOR_SONGS,
+) -> Mart:
     if warehouse_dir:
         return StarMart(loaded_star(spark, warehouse_dir))
-    return SourceMart(Integration(Sources.read(spark, data_dir), columns))
+    return SourceMart(Integration(Sources.read(spark, data_dir, dictionaries), columns, award_texts=False))
 
 
-def _awards(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+def _awards(spark: SparkSession, data_dir: str, warehouse_dir: str | None, dictionaries: Sequence[str]) -> DataFrame:
     """The mart's awards for a single pass, which spares preparing the catalogue's songs."""
     if warehouse_dir:
         return _mart(spark, data_dir, warehouse_dir).awards
-    return with_artist_id(link_awards(Sources.read(spark, data_dir)))
+    return with_artist_id(link_awards(Sources.read(spark, data_dir, dictionaries)))
 
 
 def kpi_integration_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the awards that reach the catalogue, exactly and by any method, and those naming no artist."""
-    return coverage.overall(_awards(spark, data_dir, warehouse_dir))
+    return coverage.overall(_awards(spark, data_dir, warehouse_dir, NAMES_ONLY))
 
 
 def kpi_coverage_by_method(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Break the awards down by how they were matched."""
-    return coverage.by_method(_awards(spark, data_dir, warehouse_dir))
+    return coverage.by_method(_awards(spark, data_dir, warehouse_dir, NAMES_ONLY))
 
 
 def kpi_coverage_by_tier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Break the awards down by recognition tier and match method."""
-    return coverage.by_tier(_awards(spark, data_dir, warehouse_dir))
+    return coverage.by_tier(_awards(spark, data_dir, warehouse_dir, WITH_TIERS))
 
 
 def kpi_coverage_by_decade(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how the match rate changes over the decades."""
-    return coverage.by_decade(_awards(spark, data_dir, warehouse_dir))
+    return coverage.by_decade(_awards(spark, data_dir, warehouse_dir, NAMES_ONLY))
 
 
 def kpi_awards_per_year(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give the yearly trend of awards, credited artists and match rate."""
-    return coverage.trend(_awards(spark, data_dir, warehouse_dir), "year")
+    return coverage.trend(_awards(spark, data_dir, warehouse_dir, NAMES_ONLY), "year")
 
 
 def kpi_awards_by_family_decade(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how the awards of each decade spread over the category families."""
     if warehouse_dir:
-        return coverage.by_family_and_decade(_awards(spark, data_dir, warehouse_dir))
-    rules = CategoryRules.from_table(read_table(spark, data_dir, "category_rules"))
+        return coverage.by_family_and_decade(_awards(spark, data_dir, warehouse_dir, WITH_TIERS))
+    rules = CategoryRules(read_table(spark, data_dir, "category_rules"))
     return coverage.by_family_and_decade(rules.classify(with_decade(read_table(spark, data_dir, "award_records"))))
 
 
 def kpi_popularity_by_recognition(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare the popularity and sound of songs by recognized artists and by all others."""
-    return popularity.by_recognition(_mart(spark, data_dir, warehouse_dir, FOR_SOUND))
+    return popularity.by_recognition(_mart(spark, data_dir, warehouse_dir, WITH_TIERS, FOR_SOUND))
 
 
 def kpi_artist_popularity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give each artist's mean popularity in each cohort."""
-    return popularity.by_artist(_mart(spark, data_dir, warehouse_dir))
+    return popularity.by_artist(_mart(spark, data_dir, warehouse_dir, WITH_TIERS))
 
 
 def kpi_within_genre_gap(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -84,31 +90,31 @@ def kpi_within_genre_gap(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def kpi_dedupe_impact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how counting each song once changes the mean popularity of both groups."""
-    return popularity.dedupe_impact(_mart(spark, data_dir, warehouse_dir))
+    return popularity.dedupe_impact(_mart(spark, data_dir, warehouse_dir, WITH_TIERS))
 
 
 def recognition_rank_test(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Test whether recognized artists are more popular: medians, Mann-Whitney test and Cliff's delta."""
-    return popularity.rank_test(_mart(spark, data_dir, warehouse_dir))
+    return popularity.rank_test(_mart(spark, data_dir, warehouse_dir, WITH_TIERS))
 
 
 def bootstrap_median_gap(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, resamples: int = 2000, seed: int = 42
 ) -> DataFrame:
     """Give a 95% bootstrap interval for the gap in median popularity between recognized and other artists."""
-    return popularity.recognition_stats(_mart(spark, data_dir, warehouse_dir), resamples, seed).select(
+    return popularity.recognition_stats(_mart(spark, data_dir, warehouse_dir, WITH_TIERS), resamples, seed).select(
         *popularity.COHORT, "n_recognized", "n_other", "median_gap", "ci_lower", "ci_upper"
     )
 
 
 def approx_cohort_quartiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate box plots of artist popularity per cohort."""
-    return popularity.estimated_quartiles(_mart(spark, data_dir, warehouse_dir))
+    return popularity.estimated_quartiles(_mart(spark, data_dir, warehouse_dir, WITH_TIERS))
 
 
 def kpi_awards_by_dominant_genre(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the awards of the artists rooted in each genre family, in total and per 100 artists."""
-    return winners.by_dominant_genre(_mart(spark, data_dir, warehouse_dir))
+    return winners.by_dominant_genre(_mart(spark, data_dir, warehouse_dir, WITH_GENRES))
 
 
 def kpi_genre_category_heatmap(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -118,28 +124,28 @@ def kpi_genre_category_heatmap(spark: SparkSession, data_dir: str, warehouse_dir
 
 def kpi_decade_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Trace award volume, coverage and the sound of the awarded artists over the decades."""
-    return winners.decade_profile(_mart(spark, data_dir, warehouse_dir, FOR_SOUND))
+    return winners.decade_profile(_mart(spark, data_dir, warehouse_dir, NAMES_ONLY, FOR_SOUND))
 
 
 def kpi_top_performers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the catalogue artists by their performing awards, keeping ties."""
-    return winners.top_performers(_mart(spark, data_dir, warehouse_dir, FOR_ARTISTS))
+    return winners.top_performers(_mart(spark, data_dir, warehouse_dir, WITH_TIERS, FOR_ARTISTS))
 
 
 def kpi_top_artists_by_tier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the artists by their awards in each tier, craft awards included."""
-    return winners.top_artists_by_tier(_mart(spark, data_dir, warehouse_dir, FOR_ARTISTS))
+    return winners.top_artists_by_tier(_mart(spark, data_dir, warehouse_dir, WITH_TIERS, FOR_ARTISTS))
 
 
 def top_awarded_missing_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose gaps in the catalogue: the most awarded credits that match none of its artists."""
-    built = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
+    built = Integration(Sources.read(spark, data_dir, NAMES_ONLY), FOR_ARTISTS, award_texts=False)
     return winners.top_missing_artists(built.linked_awards, built.performers)
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the collaborations that separate each artist from a recognized one."""
-    built = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
+    built = Integration(Sources.read(spark, data_dir, WITH_TIERS), FOR_ARTISTS, award_texts=False)
     return collaborations.collaboration_distance(built.performers, built.award_artists)
 
 
@@ -150,14 +156,15 @@ def awards_breakdown(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def warehouse_funnels(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how the row counts change from grain to grain, for awards and for tracks."""
-    return coverage.funnels(_mart(spark, data_dir, warehouse_dir))
+    return coverage.funnels(_mart(spark, data_dir, warehouse_dir, WITH_TIERS))
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compute the reporting ratios of each category family."""
     if warehouse_dir:
-        return coverage.ratio_measures(_awards(spark, data_dir, warehouse_dir))
-    return coverage.ratio_measures(with_artist_id(Integration(Sources.read(spark, data_dir)).awards))
+        return coverage.ratio_measures(_awards(spark, data_dir, warehouse_dir, WITH_TIERS))
+    awards = Integration(Sources.read(spark, data_dir, WITH_TIERS), FOR_SONGS).awards
+    return coverage.ratio_measures(with_artist_id(awards))
 
 
 def dashboard_chart_query(
@@ -170,7 +177,7 @@ def dashboard_chart_query(
     chart = request if isinstance(request, ChartRequest) else ChartRequest(**request)
     if chart.dataset not in dashboards.DATASETS:
         raise ValueError(f"unknown dataset {chart.dataset}; choose from {', '.join(sorted(dashboards.DATASETS))}")
-    dataset = dashboards.DATASETS[chart.dataset](_mart(spark, data_dir, warehouse_dir, FOR_SOUND))
+    dataset = dashboards.DATASETS[chart.dataset](_mart(spark, data_dir, warehouse_dir, WITH_BOTH, FOR_SOUND))
     return chart.answer(dashboards.with_filter_aliases(dataset))
 
 

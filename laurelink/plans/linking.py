@@ -21,7 +21,7 @@ from laurelink.operators.sizing import use_all_cores
 from laurelink.session import concurrently
 from laurelink.sources.scratch import output_folder, stage
 from laurelink.sources.store import TableStore
-from laurelink.sources.tables import Sources, read_table
+from laurelink.sources.tables import NAMES_ONLY, WITH_TIERS, Sources, read_table
 
 
 def _awards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def _matches_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def classify_award_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every award category label and sort it into a family."""
     labels = _awards(spark, data_dir).groupBy("category").agg(F.count("*").alias("award_rows"))
-    rules = awards.CategoryRules.from_table(read_table(spark, data_dir, "category_rules"))
+    rules = awards.CategoryRules(read_table(spark, data_dir, "category_rules"))
     return rules.classify(labels).select("category", "category_clean", "category_family", "award_rows")
 
 
@@ -91,28 +91,28 @@ def propose_match_candidates(
 
 def prepare_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the prepared award table: every award with its match, family, tier and song confirmation."""
-    return Integration(Sources.read(spark, data_dir), FOR_SONGS).awards.select(*AWARD_COLUMNS)
+    return Integration(Sources.read(spark, data_dir, WITH_TIERS), FOR_SONGS).awards.select(*AWARD_COLUMNS)
 
 
 def prepare_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the link between awards and artists, in which every member of a joint credit counts."""
-    return awards.award_artists(link_awards(Sources.read(spark, data_dir))).select(*BRIDGE_COLUMNS)
+    return awards.award_artists(link_awards(Sources.read(spark, data_dir, WITH_TIERS))).select(*BRIDGE_COLUMNS)
 
 
 def display_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the artist keys under which differently written names were merged."""
-    integration = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
+    integration = Integration(Sources.read(spark, data_dir, NAMES_ONLY), FOR_ARTISTS)
     return metrics.name_conflicts(integration.performers, integration.linked_awards)
 
 
 def match_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the awards of every match method and recognition tier, unused ones included."""
-    return metrics.match_distribution(link_awards(Sources.read(spark, data_dir)))
+    return metrics.match_distribution(link_awards(Sources.read(spark, data_dir, WITH_TIERS)))
 
 
 def song_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bound match precision from below by the song awards whose title the artist really recorded."""
-    return metrics.song_confirmation(Integration(Sources.read(spark, data_dir), FOR_SONGS).awards)
+    return metrics.song_confirmation(Integration(Sources.read(spark, data_dir, WITH_TIERS), FOR_SONGS).awards)
 
 
 def integration_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

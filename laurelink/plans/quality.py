@@ -28,7 +28,8 @@ from laurelink.sources.deliveries import delivered_lines
 from laurelink.sources.files import file_report
 from laurelink.sources.scratch import output_folder, stage
 from laurelink.sources.store import TableStore
-from laurelink.sources.tables import Sources, missing_as_null, read_table
+from laurelink.sources.tables import WITH_TIERS, Sources, missing_as_null, read_table
+from laurelink.warehouse.load import live_log
 from laurelink.warehouse.star import DEFAULT_BATCH_ID
 
 STAGES = ("raw_catalogue", "raw_awards", "prepared_tracks", "prepared_awards", "prepared_bridge", "integration_metrics")
@@ -58,13 +59,13 @@ def gate_prepared_tracks(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def gate_prepared_awards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate the checks on the prepared awards."""
-    sources = Sources.read(spark, data_dir)
+    sources = Sources.read(spark, data_dir, WITH_TIERS)
     return _results(gates.prepared_awards(stage(link_awards(sources)), sources.category_rules), output_dir)
 
 
 def gate_prepared_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check that the bridge has a unique grain and holds no placeholder artist."""
-    bridge = award_artists(link_awards(Sources.read(spark, data_dir))).select(*BRIDGE_COLUMNS)
+    bridge = award_artists(link_awards(Sources.read(spark, data_dir, WITH_TIERS))).select(*BRIDGE_COLUMNS)
     return _results(gates.prepared_bridge(stage(bridge)), output_dir)
 
 
@@ -125,9 +126,16 @@ def gate_deliveries(
     return store.publish("verdicts", verdicts, "json").drop("missing_columns", "checks")
 
 
-def match_rate_regression(spark: SparkSession, data_dir: str, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
-    """Warn of a low or sharply fallen match rate, for every committed batch and for the present data."""
-    log = read_table(spark, data_dir, "batch_log")
+def match_rate_regression(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
+) -> DataFrame:
+    """Warn of a low or sharply fallen match rate, for every committed batch and for the present data.
+
+    A loaded warehouse is judged by its log alone.
+    """
+    log = live_log(spark, data_dir, warehouse_dir)
+    if warehouse_dir:
+        return regression.logged_regressions(log)
     index = catalogue_index(read_table(spark, data_dir, "track_listings"))
     rate = match_awards(read_table(spark, data_dir, "award_records"), index).agg(metrics.match_rate_pct())
     return regression.logged_regressions(log).union(regression.current_regression(rate, log, batch_id))
@@ -137,7 +145,7 @@ def sample_match_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 40, seed: int = 42
 ) -> DataFrame:
     """Draw a reproducible sample of matches per method and write it as a sheet to be judged by hand."""
-    integration = Integration(Sources.read(spark, data_dir), FOR_ARTISTS)
+    integration = Integration(Sources.read(spark, data_dir, WITH_TIERS), FOR_ARTISTS)
     sample = stage(audit.sample_matches(integration.award_artists, size, seed))
     sheet = audit.audit_sheet(sample, integration.performers)
     TableStore(output_folder(spark, output_dir) / "audit").publish("sheet", sheet, "csv")

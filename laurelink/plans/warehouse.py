@@ -1,6 +1,8 @@
 """Jobs that build, load and audit the star schema."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,21 +10,27 @@ from laurelink.analytics import reconciliation
 from laurelink.errors import ConstraintError, ReconciliationError
 from laurelink.integration import tracks
 from laurelink.integration.awards import CategoryRules, with_decade
+from laurelink.integration.deliveries import combine_awards, merge_listings, renumber_listings, standing_catalogue
 from laurelink.integration.metrics import integration_metrics
 from laurelink.integration.prepared import FOR_ARTISTS, FOR_SONGS, FOR_SOUND, Integration
 from laurelink.operators.groups import union_all
+from laurelink.quality.deliveries import gate_files
 from laurelink.session import concurrently, literal_table
+from laurelink.sources.award_files import import_awards
 from laurelink.sources.files import Folder, file_report
-from laurelink.sources.scratch import output_folder, stage
+from laurelink.sources.scratch import output_folder, scratch_folder, stage
 from laurelink.sources.store import TableStore
-from laurelink.sources.tables import Sources, read_table
+from laurelink.sources.tables import WITH_BOTH, WITH_GENRES, WITH_TIERS, Sources, read_table
 from laurelink.warehouse import batch_log, constraints, star, views
-from laurelink.warehouse.load import LOG_TABLE, TABLES, Warehouse, inventory
+from laurelink.warehouse.differences import star_differences
+from laurelink.warehouse.load import LOG_TABLE, TABLES, Warehouse, inventory, live_log
 from laurelink.warehouse.star import DEFAULT_BATCH_ID, Star, StarBuilder
 
 
-def _integration(spark: SparkSession, data_dir: str, listing_columns: Sequence[str] = FOR_SOUND) -> Integration:
-    return Integration(Sources.read(spark, data_dir), listing_columns)
+def _integration(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = FOR_SOUND, dictionaries: Sequence[str] = WITH_BOTH
+) -> Integration:
+    return Integration(Sources.read(spark, data_dir, dictionaries), columns)
 
 
 def loaded_star(spark: SparkSession, warehouse_dir: str) -> Star:
@@ -49,34 +57,22 @@ def open_warehouse(spark: SparkSession, data_dir: str, output: Folder) -> Wareho
 
 def dim_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the artist dimension from both sources, with gap-free keys, counts and genre profile."""
-    return StarBuilder(_integration(spark, data_dir, FOR_SONGS)).dim_artist
+    return StarBuilder(_integration(spark, data_dir, FOR_SONGS, WITH_GENRES)).dim_artist
 
 
 def small_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the genre, year and award category dimensions, stacked into one table."""
     sources = Sources.read(spark, data_dir)
     listings = tracks.with_genre_family(tracks.first_listings(sources.listings), sources.genre_families)
-    labels = CategoryRules.from_table(sources.category_rules).classify(sources.awards.select("category").distinct())
+    labels = CategoryRules(sources.category_rules).classify(sources.awards.select("category").distinct())
     genres, categories = concurrently(
         spark,
         lambda: star.dim_genre(tracks.explode_performers(listings)),
         lambda: star.dim_award_category(labels),
     )
     years = star.dim_year(with_decade(sources.awards))
-    members = [
-        categories.selectExpr(
-            "'dim_award_category' AS dimension",
-            "category AS member",
-            "category_sk AS sk",
-            "category_clean AS clean_label",
-            "category_family AS family",
-        ),
-        genres.selectExpr(
-            "'dim_genre' AS dimension", "track_genre AS member", "genre_sk AS sk", "genre_family AS family"
-        ),
-        years.selectExpr("'dim_year' AS dimension", "string(year) AS member", "bigint(year_sk) AS sk", "decade"),
-    ]
-    return union_all(members)
+    tables = {"dim_award_category": categories, "dim_genre": genres, "dim_year": years}
+    return union_all(star.dimension_members(name, table) for name, table in tables.items())
 
 
 def fact_track_artist(
@@ -94,7 +90,7 @@ def fact_award(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
 ) -> DataFrame:
     """Build the award fact with its year, category and artist keys, and report keys that cannot be resolved."""
-    integration = _integration(spark, data_dir, FOR_SONGS)
+    integration = _integration(spark, data_dir, FOR_SONGS, WITH_TIERS)
     builder = StarBuilder(integration, batch_id)
     unresolved = builder.unresolved_keys(integration.linked_awards, "artist_key", "category")
     file_report(unresolved, output_folder(spark, output_dir), "unresolved_award_keys")
@@ -103,7 +99,7 @@ def fact_award(
 
 def bridge_award_artist(spark: SparkSession, data_dir: str, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
     """Build the bridge on surrogate keys; an unresolved key or a repeated pair is an error."""
-    integration = _integration(spark, data_dir, FOR_ARTISTS)
+    integration = _integration(spark, data_dir, FOR_ARTISTS, WITH_TIERS)
     builder = StarBuilder(integration, batch_id)
     bridge, awards = stage(builder.bridge_award_artist), integration.linked_awards.selectExpr(star.AWARD_KEY)
     constraints.require_none(constraints.bridge_violations(bridge, awards, builder.artist_keys))
@@ -121,7 +117,7 @@ def view_award(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     """Offer the award fact with its year, category and artist as the SQL view ``view_award``."""
     if warehouse_dir:
         return views.register(loaded_star(spark, warehouse_dir), views.AWARD_VIEW)
-    return views.register(StarBuilder(_integration(spark, data_dir, FOR_SONGS)), views.AWARD_VIEW)
+    return views.register(StarBuilder(_integration(spark, data_dir, FOR_SONGS, WITH_TIERS)), views.AWARD_VIEW)
 
 
 def warehouse_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -130,21 +126,45 @@ def warehouse_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return inventory({**tables.tables(), LOG_TABLE: log})
 
 
-def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that would break each constraint of the warehouse, without loading it."""
-    return constraints.star_violations(scratch_star(spark, data_dir))
+def check_warehouse_constraints(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the rows that break each constraint in a loaded warehouse, or that would in a load of the sources."""
+    tables = loaded_star(spark, warehouse_dir) if warehouse_dir else scratch_star(spark, data_dir)
+    return constraints.star_violations(tables)
+
+
+def diff_warehouse_states(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show what the delivered files would add to, remove from and change in the star schema, before a load.
+
+    They are compared with a loaded warehouse or, without one, with a load of the sources alone.
+    """
+    sources = Sources.read(spark, data_dir)
+
+    def merged_listings() -> DataFrame:
+        _, admitted = gate_files(read_table(spark, data_dir, "catalogue_csv"))
+        return renumber_listings(merge_listings(standing_catalogue(sources.listings), admitted))
+
+    def all_awards() -> DataFrame:
+        imported = import_awards(read_table(spark, data_dir, "award_csv"), TableStore(scratch_folder(spark)))
+        return combine_awards(sources.awards, imported)
+
+    def new_star() -> Star:
+        listings, awards = concurrently(spark, merged_listings, all_awards)
+        return StarBuilder(Integration(replace(sources, listings=listings, awards=awards), FOR_SOUND)).star().staged()
+
+    old_star = partial(loaded_star, spark, warehouse_dir) if warehouse_dir else partial(scratch_star, spark, data_dir)
+    return star_differences(*concurrently(spark, old_star, new_star))
 
 
 def load_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
 ) -> DataFrame:
     """Replace all star tables and log the batch in one commit; a violated constraint leaves everything as it was."""
-    integration = _integration(spark, data_dir)
+    prepared = _integration(spark, data_dir).prepare()
     warehouse, tables, metrics = concurrently(
         spark,
         lambda: open_warehouse(spark, data_dir, output_folder(spark, output_dir)),
-        lambda: StarBuilder(integration, batch_id).star(),
-        lambda: integration_metrics(integration).first().asDict(),
+        lambda: StarBuilder(prepared, batch_id).star(),
+        lambda: integration_metrics(prepared).first().asDict(),
     )
     try:
         load = warehouse.load(tables, batch_id, metrics)
@@ -163,9 +183,9 @@ def upsert_batch_log(spark: SparkSession, data_dir: str, output_dir: str | None
     return warehouse.merge_attempts(read_table(spark, data_dir, "load_attempts"))
 
 
-def recent_batches(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def recent_batches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, size: int = 5) -> DataFrame:
     """Show the latest loads with their fact and bridge row counts."""
-    return batch_log.recent_batches(read_table(spark, data_dir, "batch_log"), size)
+    return batch_log.recent_batches(live_log(spark, data_dir, warehouse_dir), size)
 
 
 def reconcile_warehouse(

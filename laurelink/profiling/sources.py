@@ -101,7 +101,7 @@ def _coverage(dictionary: str, counts: DataFrame, value: str, is_mapped: str) ->
 def dictionary_coverage(sources: Sources) -> DataFrame:
     """How many distinct genres and categories, and how many rows, the two dictionaries can place."""
     genres = sources.listings.groupBy(F.col("track_genre").alias("genre")).count()
-    labels = CategoryRules.from_table(sources.category_rules).classify(sources.awards.groupBy("category").count())
+    labels = CategoryRules(sources.category_rules).classify(sources.awards.groupBy("category").count())
     by_genre = _coverage("genre", genres.join(sources.genre_families, "genre", "left"), "genre", "family IS NOT NULL")
     by_category = _coverage("category", labels, "category_clean", f"category_family <> '{OTHER_FAMILY}'")
     return by_genre.union(by_category).withColumns(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.operators.groups import top_per_group, top_rows, union_all
+from laurelink.operators.lookup import lookup
 from laurelink.session import literal_table
 
 CRITICAL, WARNING, INFO = "critical", "warning", "info"
@@ -126,6 +127,26 @@ class InSet(RowCheck):
         return ~value.isin(*self.values) if self.values else value.isNotNull()
 
 
+@dataclass(frozen=True)
+class InDictionary(RowCheck):
+    """For rows that come from ``with_dictionary``."""
+
+    _: KW_ONLY
+    dimension: str = "completeness"
+
+    @property
+    def rule(self) -> str:
+        return f"{self.column} is in its dictionary"
+
+    def is_broken(self) -> Column:
+        return F.expr(f"{self.column} IS NOT NULL AND {self.column}_listed IS NULL")
+
+
+def with_dictionary(rows: DataFrame, column: str, values: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Mark the rows whose ``column`` is among the one-column ``values``, which may be any number."""
+    return lookup(rows, {column: values.toDF(column).distinct().withColumn(f"{column}_listed", F.lit(True))}, row_id)
+
+
 @dataclass(frozen=True)
 class NotInSet(RowCheck):
     values: Sequence[str | int]

@@ -15,11 +15,20 @@ from laurelink.integration.matching import AWARD_ID
 from laurelink.integration.prepared import Prepared
 from laurelink.integration.tracks import LISTING_ID, PERFORMER_ID
 from laurelink.quality import rules
-from laurelink.quality.checks import CRITICAL, RESULT_SCHEMA, SEVERITIES, WARNING, Check, evaluate, unexpected_samples
+from laurelink.quality.checks import (
+    CRITICAL,
+    RESULT_SCHEMA,
+    SEVERITIES,
+    WARNING,
+    Check,
+    evaluate,
+    unexpected_samples,
+    with_dictionary,
+)
 from laurelink.session import concurrently, literal_table
 from laurelink.sources.extracts import award_extract, with_duration_minutes, with_winner_text
 from laurelink.sources.files import Folder
-from laurelink.sources.tables import Sources, family_names, missing_as_null
+from laurelink.sources.tables import Sources, missing_as_null
 
 logger = logging.getLogger(__name__)
 
@@ -59,8 +68,8 @@ class Gate:
     checks: Sequence[Check]
     row_id: Sequence[str]
 
-    def run(self, evidence: Folder, batch_id: str | None = None) -> Verdict:
-        """Evaluate every check and file the evidence. Acting on the verdict is left to ``enforce``."""
+    def run(self, evidence: Folder, **run_ids: str | None) -> Verdict:
+        """Evaluate every check and file the evidence with the ``run_ids``. Acting on it is left to ``enforce``."""
         results = {result.check_id: result for result in evaluate(self.rows, self.checks).collect()}
         verdict = Verdict(self.stage, [results[check.check_id] for check in self.checks])
         samples = self._samples([check for check in self.checks if results[check.check_id].unexpected_count])
@@ -78,7 +87,7 @@ class Gate:
         ]
         report = {
             "stage": self.stage,
-            "batch_id": batch_id,
+            **run_ids,
             "evaluated_at": datetime.now(UTC),
             "max_severity": verdict.max_severity,
             "blocked": verdict.blocked,
@@ -95,9 +104,9 @@ class Gate:
         return samples
 
 
-def run_all(gates: Iterable[Gate], evidence: Folder, batch_id: str | None = None) -> list[Verdict]:
+def run_all(gates: Iterable[Gate], evidence: Folder, **run_ids: str | None) -> list[Verdict]:
     """Run gates side by side, each whatever the others find."""
-    return concurrently(evidence.spark, *[partial(gate.run, evidence, batch_id) for gate in gates])
+    return concurrently(evidence.spark, *[partial(gate.run, evidence, **run_ids) for gate in gates])
 
 
 def enforce(verdicts: Iterable[Verdict]) -> None:
@@ -142,13 +151,13 @@ def raw_awards(award_records: DataFrame) -> Gate:
 
 
 def prepared_tracks(tracks: DataFrame, genre_families: DataFrame) -> Gate:
-    checks = rules.prepared_tracks(family_names(genre_families, "genre_families"))
-    return Gate("prepared_tracks", tracks, checks, PERFORMER_ID)
+    rows = with_dictionary(tracks, "genre_family", genre_families.select("family"), PERFORMER_ID)
+    return Gate("prepared_tracks", rows, rules.prepared_tracks(), PERFORMER_ID)
 
 
 def prepared_awards(awards: DataFrame, category_rules: DataFrame) -> Gate:
-    checks = rules.prepared_awards(family_names(category_rules, "category_rules"))
-    return Gate("prepared_awards", missing_as_null(awards), checks, [AWARD_ID])
+    rows = with_dictionary(missing_as_null(awards), "category_family", category_rules.select("family"), [AWARD_ID])
+    return Gate("prepared_awards", rows, rules.prepared_awards(), [AWARD_ID])
 
 
 def prepared_bridge(bridge: DataFrame) -> Gate:

@@ -1,6 +1,5 @@
 """The checks of the six gates. Their ids appear in evidence and alerts, so they never change."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -14,6 +13,7 @@ from laurelink.quality.checks import (
     Between,
     Check,
     ColumnsAre,
+    InDictionary,
     InSet,
     NotInSet,
     NotNull,
@@ -68,20 +68,20 @@ def raw_awards() -> list[Check]:
     ]
 
 
-def prepared_tracks(genre_families: Sequence[str]) -> list[Check]:
+def prepared_tracks() -> list[Check]:
     return [
         NotNull("P1", "track_id", affects=POPULARITY),
         NotNull("P2", "artist_key", affects=POPULARITY + GENRES),
         Between("P3", "popularity", 0, 100, affects=POPULARITY),
         *(Between(f"P4_{feature}", feature, 0, 1, affects=DECADES) for feature in _GATED_FEATURES),
         InSet("P5", "is_recognized", (0, 1), affects=POPULARITY + GENRES),
-        InSet("G8", "genre_family", genre_families, dimension="completeness", affects=GENRES),
+        InDictionary("G8", "genre_family", affects=GENRES),
         RarelySet("P13", "is_zero_popularity", required_pct=80, severity=WARNING, affects=POPULARITY),
         Unique("G10", SONG_GRAIN, where="is_primary_song = 1", affects=POPULARITY),
     ]
 
 
-def prepared_awards(families: Sequence[str]) -> list[Check]:
+def prepared_awards() -> list[Check]:
     tier_rule = {"dimension": "consistency", "affects": EVERYTHING}
     return [
         _past_year("P6"),
@@ -91,7 +91,7 @@ def prepared_awards(families: Sequence[str]) -> list[Check]:
         InSet("G6", "match_method", MATCH_METHODS, affects=GENRES + DECADES + RANKINGS),
         InSet("G7", "artist_source", ARTIST_SOURCES, affects=RANKINGS),
         NotNull("G9_null", "category_family", affects=RANKINGS),
-        InSet("G9_set", "category_family", families, required_pct=90, dimension="completeness", affects=RANKINGS),
+        InDictionary("G9_set", "category_family", required_pct=90, affects=RANKINGS),
         InSet("G13", "recognition_tier", RECOGNITION_TIERS, affects=EVERYTHING),
         InSet("G14_unmatched", "recognition_tier", ("none",), where="match_method = 'none'", **tier_rule),
         NotInSet("G14_matched", "recognition_tier", ("none",), where="match_method <> 'none'", **tier_rule),

@@ -1,10 +1,11 @@
 """The input tables and their contracts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -79,7 +80,11 @@ AUDIO_FEATURES = ("danceability", "energy", "valence", "acousticness", "speechin
 FIRST_AWARD_YEAR = 1958
 LAST_AWARD_YEAR = 2100
 
-MAX_DICTIONARY_ROWS = 2000
+# The dictionaries that a job reads: for genre families, for category families and recognition tiers, both or none.
+WITH_GENRES = ("genre_families",)
+WITH_TIERS = ("category_rules",)
+WITH_BOTH = (*WITH_GENRES, *WITH_TIERS)
+NAMES_ONLY = ()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,18 +102,6 @@ def conform(table: DataFrame, schema: StructType, source: str) -> DataFrame:
         raise SourceContractError(f"{source} has a column of the wrong type: {error.getMessage()}") from error
 
 
-def dictionary_rows(dictionary: DataFrame, source: str) -> list[Row]:
-    """The rows of a dictionary that becomes part of an expression, and so has to be small."""
-    rows = dictionary.limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise SourceContractError(f"{source} holds more than {MAX_DICTIONARY_ROWS} entries")
-    return rows
-
-
-def family_names(dictionary: DataFrame, source: str) -> list[str]:
-    return sorted(row.family for row in dictionary_rows(dictionary.select("family").distinct(), source))
-
-
 def missing_as_null(table: DataFrame) -> DataFrame:
     """Read empty text and NaN as null. No other value changes: 'N/A' is a performer's name."""
     placeholders = {"string": "''", "double": "double('NaN')"}
@@ -122,14 +115,15 @@ def missing_as_null(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """The two raw sources and the two dictionaries that classify them."""
+    """The two raw sources, and those of the dictionaries that a job needs to classify them."""
 
     listings: DataFrame
     awards: DataFrame
-    genre_families: DataFrame
-    category_rules: DataFrame
+    genre_families: DataFrame | None = None
+    category_rules: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Sources":
-        names = ("track_listings", "award_records", "genre_families", "category_rules")
-        return cls(*concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names]))
+    def read(cls, spark: SparkSession, data_dir: str, dictionaries: Sequence[str] = WITH_BOTH) -> "Sources":
+        names = ("track_listings", "award_records", *dictionaries)
+        listings, awards, *more = concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
+        return cls(listings, awards, **dict(zip(dictionaries, more, strict=True)))

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from laurelink.errors import ConstraintError
 from laurelink.operators.groups import union_all
 from laurelink.session import concurrently, literal_table
 from laurelink.sources.files import Folder
 from laurelink.sources.store import Snapshot, TableStore
+from laurelink.sources.tables import read_table
 from laurelink.warehouse import batch_log
 from laurelink.warehouse.constraints import require_none, star_violations
 from laurelink.warehouse.star import STAR_TABLES, Star
@@ -100,11 +101,19 @@ class Warehouse:
         change.commit()
         return batch_log.with_outcome(merged, log, attempts)
 
-    def load(self, star: Star, batch_id: str, metrics: Mapping[str, Any]) -> Load:
+    def load(
+        self,
+        star: Star,
+        batch_id: str,
+        metrics: Mapping[str, Any],
+        dag_id: str | None = None,
+        run_id: str | None = None,
+    ) -> Load:
         """Replace all star tables and log the batch, or raise and change nothing.
 
         The constraints are checked on the written files, before anyone can see them. A load
-        that is interrupted leaves the warehouse as it was and can simply be run again.
+        that is interrupted leaves the warehouse as it was and can simply be run again. Without the
+        caller's ids, the log names the application and the folder of this load.
         """
         spark, started_at = self.root.spark, datetime.now(UTC)
         change = self._store.begin()
@@ -123,10 +132,16 @@ class Warehouse:
             raise
 
         counts = [json.dumps({name: rows[name] for name in STAR_TABLES}) for rows in (before, after)]
-        origin, times = (spark.sparkContext.appName, change.folder.name), (started_at, datetime.now(UTC))
+        origin = (dag_id or spark.sparkContext.appName, run_id or change.folder.name)
+        times = (started_at, datetime.now(UTC))
         entry = (batch_id, *origin, "replace", *counts, batch_log.SUCCESS, *times, json.dumps(dict(metrics)))
         log = batch_log.upsert(self._log(change.base), literal_table(spark, [entry], batch_log.LOG_SCHEMA))
         after[LOG_TABLE] = change.replace(LOG_TABLE, log).count()
         change.commit()
         self.root.add_report("loads", {**summary, "committed": True, "rows_before": before, "rows_after": after})
         return Load(before, after)
+
+
+def live_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """The log of a loaded warehouse or, without one, the given log."""
+    return Warehouse(Folder(spark, warehouse_dir)).log() if warehouse_dir else read_table(spark, data_dir, "batch_log")

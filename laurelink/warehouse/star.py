@@ -13,7 +13,7 @@ from laurelink.integration.tracks import LISTING_ID, catalogue_artists
 from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
 from laurelink.operators.ordering import number_rows
-from laurelink.session import concurrently, map_concurrently
+from laurelink.session import map_concurrently
 from laurelink.sources.scratch import stage_all
 from laurelink.sources.tables import AUDIO_FEATURES
 
@@ -25,6 +25,24 @@ AWARD_KEY = f"{AWARD_ID} AS award_sk"
 TRACK_FLAGS = ("is_recognized", "is_recognized_strict", "is_zero_popularity", "is_primary_song")
 AWARD_FLAGS = ("winner_flag", "is_matched", "is_matched_strict", "is_song_confirmed")
 
+SMALL_DIMENSIONS = {
+    "dim_award_category": (
+        "category AS member",
+        "category_sk AS sk",
+        "category_clean AS clean_label",
+        "category_family AS family",
+    ),
+    "dim_genre": ("track_genre AS member", "genre_sk AS sk", "genre_family AS family"),
+    "dim_year": ("string(year) AS member", "bigint(year_sk) AS sk", "decade"),
+}
+
+# For each business key, the builder's table that numbers it and the name of that number.
+_SURROGATES = {
+    "artist_key": ("artist_keys", "artist_sk"),
+    "track_genre": ("dim_genre", "genre_sk"),
+    "category": ("dim_award_category", "category_sk"),
+}
+
 
 @dataclass(frozen=True)
 class Star:
@@ -71,30 +89,41 @@ def dim_award_category(awards: DataFrame) -> DataFrame:
     return number_rows(categories, ["category"], "category_sk").select("category_sk", *categories.columns)
 
 
+def dimension_members(name: str, dimension: DataFrame) -> DataFrame:
+    """One of the ``SMALL_DIMENSIONS`` under the column names that the three share."""
+    return dimension.selectExpr(f"'{name}' AS dimension", *SMALL_DIMENSIONS[name])
+
+
 class StarBuilder:
-    """Assigns the surrogate keys, then describes each star table when it is asked for."""
+    """Describes each star table when it is asked for, assigning the surrogate keys that it needs."""
 
     def __init__(self, integrated: Integration | Prepared, batch_id: str = DEFAULT_BATCH_ID):
         self._integrated, self._batch_id = integrated, batch_id
-        performers, awards = integrated.performers, integrated.linked_awards
-        self.artist_keys, self.dim_genre, self.dim_award_category = concurrently(
-            performers.sparkSession,
-            lambda: artist_keys(performers, awards),
-            lambda: dim_genre(performers),
-            lambda: dim_award_category(awards),
-        )
-        self.dim_year = dim_year(awards)
-        self._surrogates = {
-            "artist_key": self.artist_keys,
-            "track_genre": self.dim_genre.select("track_genre", "genre_sk"),
-            "category": self.dim_award_category.select("category", "category_sk"),
-        }
+        self.dim_year = dim_year(integrated.linked_awards)
 
     def star(self) -> Star:
-        return Star(**map_concurrently(self.dim_year.sparkSession, partial(getattr, self), STAR_TABLES))
+        build = partial(map_concurrently, self.dim_year.sparkSession, partial(getattr, self))
+        build([table for table, _ in _SURROGATES.values()])
+        return Star(**build(STAR_TABLES))
+
+    @cached_property
+    def artist_keys(self) -> DataFrame:
+        return artist_keys(self._integrated.performers, self._integrated.linked_awards)
+
+    @cached_property
+    def dim_genre(self) -> DataFrame:
+        return dim_genre(self._integrated.performers)
+
+    @cached_property
+    def dim_award_category(self) -> DataFrame:
+        return dim_award_category(self._integrated.linked_awards)
+
+    def _surrogates(self, key: str) -> DataFrame:
+        table, surrogate = _SURROGATES[key]
+        return getattr(self, table).select(key, surrogate)
 
     def _resolved(self, rows: DataFrame, row_id: str, *keys: str) -> DataFrame:
-        surrogates = {key: self._surrogates[key] for key in keys}
+        surrogates = {key: self._surrogates(key) for key in keys}
         return lookup(rows, surrogates, [row_id], costly_rows=True).withColumn("batch_id", F.lit(self._batch_id))
 
     def unresolved_keys(self, rows: DataFrame, *keys: str) -> DataFrame:
@@ -102,7 +131,7 @@ class StarBuilder:
         return union_all(
             rows.groupBy(key)
             .count()
-            .join(self._surrogates[key], key, "left_anti")
+            .join(self._surrogates(key), key, "left_anti")
             .selectExpr(
                 f"'{key}' AS key_column",
                 f"nvl(sum(count) FILTER (WHERE {key} IS NULL), 0) AS rows_without_value",

@@ -9,8 +9,17 @@ from datetime import datetime, timedelta
 from fractions import Fraction
 from functools import cache
 
-from laurelink.functions.credits import ROLE_WORDS
-from laurelink.functions.names import BLOCKED_NAMES
+# The word lists are stated here again, so that a change to those of the library shows.
+ROLE_WORDS = (
+    "songwriter composer producer arranger engineer conductor musician performer vocalist artist writer lyricist "
+    "remixer mixer"
+).split()
+BLOCKED_NAMES = (
+    "various artists,original cast,original broadway cast,soundtrack,various,cast,unknown,traditional,anonymous"
+).split(",")
+GENERIC_REMARKS = "orchestra,ensemble,none,n a,na,tbd".split(",")
+CRAFT_PHRASES = "notes,liner,historical,engineer,package,mastering,arrang,producer of the year,art direction".split(",")
+PERSON_WORDS = "artist producer songwriter composer arranger engineer conductor".split()
 
 ROLES = sorted([*ROLE_WORDS, *(word + "s" for word in ROLE_WORDS)], key=len, reverse=True)
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -143,7 +152,7 @@ def csv_fields(record):
             state, fields = "start", [*fields, ""]
         elif c == '"' and state != "plain":
             state, fields[-1] = "quoted", fields[-1] + (c if state == "closed" else "")
-        elif c == '"' or state == "closed":
+        elif c in '"\r\n' or state == "closed":
             return None
         else:
             state, fields[-1] = "plain", fields[-1] + c

@@ -6,9 +6,8 @@ from functools import cached_property
 
 import pyarrow.parquet as pq
 
-from laurelink.functions.categories import CRAFT_PHRASES, PERSON_WORDS
-from laurelink.functions.credits import GENERIC_REMARKS
 from tests.model import basics as b
+from tests.model.basics import CRAFT_PHRASES, GENERIC_REMARKS, PERSON_WORDS
 
 
 def _mentions(text, phrases):
@@ -24,6 +23,13 @@ class IntegrationModel:
         self.families = {row["genre"]: row["family"] for row in self.table("genre_families")}
         self.rules = sorted(self.table("category_rules"), key=lambda rule: (rule["pass_no"], rule["rule_no"]))
 
+    def with_sources(self, listings, awards):
+        """The model of the same folder with other listings and awards, both numbered anew."""
+        other = type(self)(self.data_dir)
+        other.listings = [row | {"source_row_index": place} for place, row in enumerate(listings)]
+        other.awards = [row | {"source_row_number": place} for place, row in enumerate(awards)]
+        return other
+
     def table(self, name):
         return pq.read_table(f"{self.data_dir}/{name}.parquet").to_pylist()
 

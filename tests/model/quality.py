@@ -8,7 +8,6 @@ from fractions import Fraction
 from functools import cached_property
 from typing import NamedTuple
 
-from laurelink.functions.names import BLOCKED_NAMES
 from laurelink.sources.tables import LISTINGS
 from tests.model import basics as b
 from tests.model.integration import IntegrationModel
@@ -256,7 +255,7 @@ class QualityModel(IntegrationModel):
     def gate_prepared_bridge(self):
         return [
             judge_unique(self.prepare_bridge, "G11", "award_bk", "artist_key"),
-            judge(self.prepare_bridge, "G12", "artist_key", lambda key: key not in BLOCKED_NAMES),
+            judge(self.prepare_bridge, "G12", "artist_key", lambda key: key not in b.BLOCKED_NAMES),
         ]
 
     @cached_property

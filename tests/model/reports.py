@@ -12,6 +12,27 @@ from laurelink.sources.tables import AUDIO_FEATURES, AWARDS, LISTINGS
 from tests.model import basics as b
 from tests.model.quality import QualityModel
 
+_KEY_COLUMNS = ("member", "artist_key", "track_id", "track_genre", "award_bk")
+# Each star table's business key, and the columns in which two states of it may differ.
+_COMPARED_COLUMNS = {
+    "dim_artist": (
+        "artist_key",
+        "in_catalogue award_count track_count dominant_genre dominant_genre_family n_genres genre_tie",
+    ),
+    **dict.fromkeys(("dim_genre", "dim_year", "dim_award_category"), ("member", "clean_label family decade")),
+    "fact_track_artist": (
+        "track_id track_genre artist_key",
+        "popularity danceability energy valence acousticness speechiness song_key is_recognized is_recognized_strict "
+        "is_zero_popularity is_primary_song",
+    ),
+    "fact_award": (
+        "award_bk",
+        "title nominee artist_credit workers winner_flag is_matched is_matched_strict is_song_confirmed match_method "
+        "recognition_tier",
+    ),
+    "bridge_award_artist": ("award_bk artist_key", "artist_position match_method recognition_tier"),
+}
+
 
 def _total(rows, name):
     return sum(b.column(rows, name))
@@ -316,6 +337,50 @@ class Model(QualityModel):
             states[task] = "upstream_failed" if not ready else "failed" if fails else "success"
         return [(task, states[task], size if states[task] == "success" else None) for task, *_, size in tasks]
 
+    @cached_property
+    def first_imported_awards(self):
+        def business_key(row):
+            return "|".join(str(row[name] or "") for name in ("year", "category", "nominee", "artist"))
+
+        return list({business_key(row): row for row in reversed(self.import_award_source)}.values())
+
+    @cached_property
+    def deliveries_to_warehouse(self):
+        merged, imported, awards = self.stream_merge_deliveries, self.import_award_source, self.first_imported_awards
+        listings = [row for row in merged if row["popularity"] is not None and row["track_genre"] in self.families]
+        return [
+            ("import_awards", "success", len(imported)),
+            ("merge_catalogue", "success", len(merged)),
+            ("quarantine_awards", "success", len(imported) - len(awards)),
+            ("quarantine_listings", "success", len(merged) - len(listings)),
+            *self.with_sources(listings, awards).run_batch,
+        ]
+
+    def rows_by_business_key(self, table):
+        key, compared = map(str.split, _COMPARED_COLUMNS[table])
+        if table == "dim_artist":
+            rows = [dict(zip(["sk", *key, "name", *compared], row, strict=True)) for row in self.dim_artist]
+        elif key == ["member"]:
+            members = [row[1:] for row in self.small_dimensions if row[0] == table]
+            rows = [dict(zip([*key, "sk", *compared], row, strict=True)) for row in members]
+        else:
+            rows = getattr(self, table)
+        return b.groups([row | {name: None for name in _KEY_COLUMNS if name not in key} for row in rows], *_KEY_COLUMNS)
+
+    @cached_property
+    def diff_warehouse_states(self):
+        later, found = self.with_sources(self.stream_merge_deliveries, self.awards + self.import_award_source), []
+        for table, (_, names) in _COMPARED_COLUMNS.items():
+            states = self.rows_by_business_key(table), later.rows_by_business_key(table)
+            for key in {*states[0], *states[1]}:
+                old, new = (state.get(key, []) for state in states)
+                compared = sorted(names.split()) if old and new else []
+                changed = [name for name in compared if b.groups(old, name).keys() != b.groups(new, name).keys()]
+                if changed or len(old) != len(new):
+                    change = "changed" if old and new else "removed" if old else "added"
+                    found.append((table, *key, change, len(old), len(new), changed))
+        return found
+
     @cached_property
     def profile_sources(self):
         found = []

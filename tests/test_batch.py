@@ -1,5 +1,6 @@
 """Whole batches: what they store, how they stop, and that they can be run again."""
 
+import csv
 import json
 from dataclasses import replace
 from pathlib import Path
@@ -7,11 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from laurelink.analytics import reconciliation
+from laurelink.analytics import export, reconciliation
 from laurelink.analytics.export import KPIS
 from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.errors import ConstraintError, ReconciliationError
-from laurelink.plans import kpis, warehouse
+from laurelink.plans import batch, extracts, kpis, quality, warehouse
 from laurelink.plans.batch import run_batch
 from laurelink.sources.extracts import REQUIRED_LISTING_COLUMNS
 from laurelink.sources.files import Folder
@@ -20,7 +21,7 @@ from laurelink.sources.tables import Sources, read_table
 from laurelink.warehouse.constraints import star_violations
 from laurelink.warehouse.load import Warehouse
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import award, csv_record, listing, write_tables
+from tests.tables import award, csv_record, delivery, listing, write_tables
 
 DATASET = "sf0.001"
 LISTINGS = [listing("a", "Ash;Elm"), listing("b", "Marguerite Vandersloot", track_genre="horn")]
@@ -66,9 +67,32 @@ def test_reports_read_a_loaded_warehouse(spark, loaded, model, job):
     assert_same_rows(rows_of(job(spark, "unused", loaded.root.path)), getattr(model(DATASET), job.__name__))
 
 
-def test_views_are_available_to_sql(spark, loaded, model):
-    warehouse.view_award(spark, "unused", loaded.root.path)
-    assert_same_rows(rows_of(spark.sql("SELECT * FROM view_award")), model(DATASET).view_award)
+@pytest.mark.parametrize("job", [warehouse.view_award, warehouse.view_track_artist])
+def test_views_are_available_to_sql(spark, loaded, model, job):
+    job(spark, "unused", loaded.root.path)
+    assert_same_rows(rows_of(spark.sql(f"SELECT * FROM {job.__name__}")), getattr(model(DATASET), job.__name__))
+
+
+def test_an_export_of_many_files_keeps_its_order_and_previews_its_start(wide_spark, loaded, output, monkeypatch):
+    name = "kpi_artist_popularity"
+    monkeypatch.setattr(export, "KPIS", {name: KPIS[name]})
+    kpis.export_kpis(wide_spark, "unused", output.path, loaded.root.path)
+    entry = TableStore(output / "kpis").snapshot().report("summary.json")[name]
+    files = sorted(Path(entry["location"]).glob("*.csv"))
+    keys = [row[:3] for file in files for row in list(csv.reader(file.open(newline="")))[1:]]
+    assert len(files) > 5 and keys == sorted(keys)
+    assert [[*row.values()][:3] for row in entry["preview"]] == keys[:5]
+
+
+def test_the_transform_files_its_metrics_and_decisions(finished, model):
+    stored, data = TableStore(finished / "prepared").snapshot(), model(DATASET)
+    metrics, summary = stored.report("integration_metrics.json"), stored.report("summary.json")
+    assert_same_rows([{name: metrics[name] for name in stored.read("metrics").columns}], data.integration_metrics)
+    assert_same_rows(metrics["match_distribution"], data.match_distribution)
+    assert_same_rows([metrics["song_awards"]], data.song_confirmation)
+    assert sum(entry["award_rows"] for entry in metrics["match_rate_by_decade"]) == len(data.awards)
+    assert_same_rows([summary["row_balance"]], data.transform_and_integrate)
+    assert [entry["rows"] == summary["row_balance"][entry["measure"]] for entry in summary["decisions"]] == [True] * 8
 
 
 def test_the_log_records_the_load(spark, loaded, model):
@@ -195,3 +219,50 @@ def test_options_and_a_rerun_that_doubles_nothing(spark, tmp_path, output):
     run(skip_kpis=True, fuzzy=True)
     assert (first["fact_track_artist"], first["batch_log"]) == (3, 1)
     assert stored.row_counts() == first | {"bridge_award_artist": 3, "dim_artist": 3}
+
+
+def test_imports_feed_batches_that_the_audits_find_under_their_run_ids(spark, tmp_path, output):
+    # Both files number their rows from 0, and their listings must still stay apart.
+    files = [delivery(f"{n}.csv", REQUIRED_LISTING_COLUMNS, [row]) for n, row in enumerate(LISTINGS)]
+    award_file = delivery("awards.csv", ("year", "title", "category", "nominee", "artist", "winner"), AWARDS)
+    folder = write_tables(tmp_path, catalogue_csv=files[0] + files[1], award_csv=award_file)
+    extracts.import_award_source(spark, folder, output.path)
+    extracts.extract_catalogue(spark, folder, output.path)
+    stores = {"awards_store": (output / "award_source").path, "catalogue_store": (output / "delivered_catalogue").path}
+    for run_id, fuzzy in (("monday", True), ("tuesday", False)):
+        run_batch(spark, folder, output.path, dag_id="daily", run_id=run_id, fuzzy=fuzzy, skip_kpis=True, **stores)
+
+    stored = (output / "warehouse").path
+    assert warehouse.recent_batches(spark, "unused", stored).drop("status", "started_at").collect() == [
+        (1, "daily__tuesday", "daily", "tuesday", 3, 2, 2),
+        (2, "daily__monday", "daily", "monday", 3, 2, 3),
+    ]
+    trend = quality.match_rate_regression(spark, "unused", stored).select("batch_id", "rate", "severity").collect()
+    assert sorted(trend) == [("daily__monday", 1, "pass"), ("daily__tuesday", 0.5, "warning")]
+    checks = warehouse.check_warehouse_constraints(spark, "unused", stored).collect()
+    assert {row.violations for row in checks} == {0} and min(row.rows_checked for row in checks) == 2
+    assert (output / "evidence").latest_report("raw_awards")["run_id"] == "tuesday"
+    assert warehouse.diff_warehouse_states(spark, folder, stored).isEmpty()
+
+
+def test_the_database_options_reach_its_reader(spark, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(batch, "read_award_database", lambda _, *options: calls.append(options) or spark.range(0))
+    options = {"awards_jdbc_url": "jdbc:example", "awards_jdbc_table": "won", "awards_jdbc_properties": {"ssl": "true"}}
+    run_batch(spark, write_tables(tmp_path), **options)
+    assert calls == [tuple(options.values())]
+
+
+def test_rows_set_aside_carry_their_reason_and_a_rerun_doubles_nothing(spark, tmp_path, output):
+    unfit = [listing("c", "Oak", popularity=None), listing("d", "Oak", track_genre="Riff")]
+    award_file = delivery("awards.csv", ("year", "title", "category", "artist", "winner"), AWARDS + AWARDS[:1])
+    catalogue_files = delivery("good.csv", REQUIRED_LISTING_COLUMNS, unfit) + delivery("bad.csv", ["track_id"], unfit)
+    folder = write_tables(tmp_path, track_listings=LISTINGS, catalogue_csv=catalogue_files, award_csv=award_file)
+    first, second = (batch.deliveries_to_warehouse(spark, folder, output.path).collect() for _ in range(2))
+    assert first == second and {row.state for row in first} == {"success"}
+
+    aside = [TableStore(output / "quarantine" / name).snapshot() for name in ("awards", "catalogue")]
+    reasons = sorted(row.reason for store in aside for row in store.read("quarantined").collect())
+    assert reasons == ["genre not in the dictionary", "no popularity", "repeats award 1"]
+    verdicts = TableStore(output / "merged_catalogue").snapshot().read("verdicts").collect()
+    assert {row.file_name: row.verdict for row in verdicts} == {"good.csv": "passed", "bad.csv": "rejected"}

@@ -15,8 +15,8 @@ def test_the_catalogue_of_checks_is_complete():
     checks = [
         *rules.raw_catalogue(),
         *rules.raw_awards(),
-        *rules.prepared_tracks([]),
-        *rules.prepared_awards([]),
+        *rules.prepared_tracks(),
+        *rules.prepared_awards(),
         *rules.prepared_bridge(),
         *rules.integration_metrics(),
     ]

@@ -22,6 +22,9 @@ DOCUMENTED_COLUMNS = {
     job: [tuple(column.split()) for column in columns.split(",")]
     for job, columns in re.findall(r"### (\w+).*?```(.*?)```", MANUAL, re.DOTALL)
 }
+DOCUMENTED_TABLES = {
+    job: re.findall(r"`(\w+)`", tables) for job, tables in re.findall(r"### (\w+).*?^Reads (.*?)$", MANUAL, re.S | re.M)
+}
 
 # Their results are open to chance, design or wording; other test modules check what they promise.
 OPEN_JOBS = {
@@ -29,6 +32,7 @@ OPEN_JOBS = {
     "approx_source_profile",
     "bootstrap_median_gap",
     "check_award_files",
+    "cut_csv_files",
     "learn_genre_family",
     "learn_match_verdict",
     "learn_recognition_effect",
@@ -51,7 +55,20 @@ def _comparable(rows, job):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, shuffling_spark, data_dir):
+def tables_of(data_dir, tmp_path_factory):
+    """A folder that holds only the tables which the manual says a job reads."""
+
+    def link(job, dataset):
+        folder = tmp_path_factory.mktemp(job)
+        for name in (f"{table}.parquet" for table in DOCUMENTED_TABLES[job]):
+            (folder / name).symlink_to(Path(data_dir(dataset), name))
+        return str(folder)
+
+    return link
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, shuffling_spark, tables_of):
     """The selected jobs' results. On tables this small a job mostly waits, so several run at a time."""
 
     def run(job, dataset, folder):
@@ -61,7 +78,7 @@ def results(request, spark, shuffling_spark, data_dir):
 
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_result"]
     pool = ThreadPoolExecutor(5)
-    yield {(case["job"], case["dataset"]): pool.submit(run, **case, folder=data_dir(case["dataset"])) for case in cases}
+    yield {(case["job"], case["dataset"]): pool.submit(run, **case, folder=tables_of(**case)) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -78,9 +95,9 @@ def test_result(job, dataset, results, model, data_dir):
         assert_same_rows(actual, _comparable(stated, job))
 
 
-def test_open_jobs_return_their_columns_even_without_rows(spark, data_dir):
-    folder = data_dir("empty")
-    found = map_concurrently(spark, lambda job: JOBS[job](spark, folder).dtypes, OPEN_JOBS)
+def test_open_jobs_return_their_columns_even_without_rows(spark, tables_of):
+    folders = {job: tables_of(job, "empty") for job in OPEN_JOBS}
+    found = map_concurrently(spark, lambda job: JOBS[job](spark, folders[job]).dtypes, OPEN_JOBS)
     assert found == {job: DOCUMENTED_COLUMNS[job] for job in OPEN_JOBS}
 
 

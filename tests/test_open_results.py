@@ -1,6 +1,5 @@
 """Jobs whose exact rows are open: estimates within their error, models on withheld rows, samples and reports."""
 
-import json
 import math
 import random
 from collections import Counter
@@ -8,7 +7,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from laurelink.analytics.dashboards import DASHBOARDS
 from laurelink.learning.genre_family import FEATURES
 from laurelink.learning.recognition_effect import TERMS
 from laurelink.plans import extracts, kpis, models, profiles, quality
@@ -112,6 +110,18 @@ def test_genre_model_rivals_the_nearest_mean(spark, shuffling_spark, data_dir, m
     assert found == sorted(models.learn_genre_family(shuffling_spark, data_dir("sf0.01")).collect())
 
 
+def test_huge_features_still_count(spark, tmp_path):
+    tempos = {"riff": 120.0, "horn": 1e300}
+    rows = [
+        listing(f"{prefix}{n}", "Ash", track_genre=genre, tempo=tempo * (1 + n / 10))
+        for genre, tempo in tempos.items()
+        for prefix in ("x", "1")
+        for n in range(5)
+    ]
+    found = models.learn_genre_family(spark, write_tables(tmp_path, track_listings=rows)).collect()
+    assert len(found) == 10 and all(row.predicted_family == row.known_family for row in found)
+
+
 def test_verdict_model_rivals_the_rate_of_like_matches(spark, data_dir, model):
     sheets = [
         row
@@ -173,39 +183,6 @@ def test_a_filled_sheet_is_scored(spark, tmp_path, output):
     assert len(output.latest_report("match_precision")) == 5
 
 
-def test_dashboard_filters_reach_the_charts_that_have_their_column(spark, data_dir, model):
-    data = model("awkward")
-    found = kpis.refresh_dashboard_charts(
-        spark, data_dir("awkward"), filters={"decade": [1990], "genre_family": "Guitar"}
-    )
-    charts = {
-        key: [json.loads(row["data"]) for row in rows]
-        for key, rows in b.groups(rows_of(found), "dashboard", "chart").items()
-    }
-
-    assert set(charts) == {(name, title) for name, dashboard in DASHBOARDS.items() for title in dashboard.charts}
-    assert charts["executive", "Awards loaded"] == [{"award_rows": len(data.awards)}]
-    selected = sum(row[-1] for row in data.awards_breakdown if (row[0], row[2]) == (1990, "Guitar"))
-    assert sum(b.column(charts["executive", "Awards by category family and decade"], "awards")) == selected
-    assert set(b.column(charts["questions", "Genres against categories"], "genre_family")) == {"Guitar"}
-    assert b.groups(charts["questions", "Popularity summary"], "recognition", "basis").keys() == {("core", "excl_zero")}
-    assert b.column(charts["data_quality", "Latest loads"], "recency") == [1, 2, 3, 4, 5]
-
-
-def test_a_chart_request_is_given_by_parameters(spark, data_dir, model):
-    request = {
-        "dataset": "awards_breakdown",
-        "columns": ["decade"],
-        "metrics": {"awards": "sum(awards)"},
-        "filters": {"match_method": "exact"},
-        "order": ["-awards"],
-        "row_limit": 2,
-    }
-    counts = Counter(row["decade"] for row in model("awkward").prepare_awards if row["match_method"] == "exact")
-    found = kpis.dashboard_chart_query(spark, data_dir("awkward"), request=request).collect()
-    assert found == [(place, *entry) for place, entry in enumerate(counts.most_common(2), 1)]
-
-
 def test_unreadable_records_name_their_problem(spark, data_dir, model):
     found = extracts.list_unreadable_records(spark, data_dir("awkward")).collect()
     assert Counter(row.file_name for row in found) == {
