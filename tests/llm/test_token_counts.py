@@ -29,7 +29,7 @@ def assert_counted(table, rows, tokenizer_file):
 
 
 @pytest.mark.parametrize(("name", "leaf_size"), [("byte_bpe_50k", 1), ("byte_bpe_50k", 4), ("word_bpe_49k", 1)])
-def test_counts_after_rounds_of_edits_equal_a_fresh_count(spark, name, leaf_size):
+def test_counts_after_series_of_edits_equal_a_fresh_count(spark, name, leaf_size):
     chance, tokenizer = random.Random(leaf_size), tokenizer_path(f"{name}.json")
 
     def tricky(most):
