@@ -1,8 +1,9 @@
 """Near-duplicate detection: MinHash bands propose, odd sketches verify, and the full sets confirm.
 
-Candidate pairs never become rows. Overlapping band buckets are united into *neighbourhoods*, which
-are cut into *tiles* of bounded size. A tile first compares sketches; only the documents that then
-still have a partner get their texts, and it returns just enough links to connect them.
+Candidate pairs never become rows. The band buckets of a family of near copies are united into one
+*neighbourhood*, and neighbourhoods are cut into *tiles* of bounded size. A tile first compares
+sketches; only the documents that then still have a partner get their texts, and it returns just
+enough links to connect them.
 
 1. A small neighbourhood is a single tile. A crowded one is cut at random in two ways, which
    connects even a huge family of near copies in linear time.
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laurelink.llm.odd_sketches import Similarity
+from laurelink.llm.odd_sketches import Similarity, sketch_distance
 from laurelink.llm.selection import mark_listed
 from laurelink.llm.tasks import Columns, map_groups, map_texts
 from laurelink.llm.texts import id_and_text
@@ -29,9 +30,11 @@ DOCUMENT_WEIGHT = 8 << 10
 # The second pass pairs up parts of this weight. The first pass takes an eighth of it, which compares less.
 PART_WEIGHT = 4 << 20
 
-_SUMMARIES = "doc_id long, weight long, n_shingles long, digest binary, sketch binary, buckets array<long>"
+_SUMMARIES = "doc_id long, weight long, n_shingles long, digest binary, sketch array<long>, buckets array<long>"
 _TILE = ["neighbourhood", "low_part", "high_part"]
-_TILE_ROWS = "neighbourhood long, low_part long, high_part long, part long, doc_id long, component long, sketch binary"
+_TILE_ROWS = (
+    "neighbourhood long, low_part long, high_part long, part long, doc_id long, component long, sketch array<long>"
+)
 
 
 def near_duplicate_groups(
@@ -56,7 +59,7 @@ def near_duplicate_groups(
     originals = sets.where("copies > 1").selectExpr("digest", "doc_id AS original")
     copies = lookup(linkable.select("doc_id", "digest"), {"digest": originals}, ["doc_id"]).select("doc_id", "original")
 
-    members = stage(_neighbourhoods(sets).join(sets.select("doc_id", "weight", "sketch"), "doc_id"))
+    members = stage(_neighbourhoods(sets, similarity))
     sizes = members.groupBy("neighbourhood").agg(F.ceil(8 * F.sum("weight") / part_weight).alias("parts"))
     members = lookup(members, {"neighbourhood": sizes}, ["doc_id"])
     components = connected_components(copies.union(_links(_random_tiles(members), texts, similarity)))
@@ -78,18 +81,27 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return mark_listed(documents, F.col("doc_id"), surplus).where("NOT listed").select("row.*")
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Pairs of ``neighbourhood`` and ``doc_id``, such that each bucket of several documents lies whole in one.
+def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents of each ``neighbourhood``, such that every bucket of several documents lies whole in one.
 
-    A bucket goes to the least hashed id within two steps of it, so the buckets of a family mostly
-    agree, and a document lies in one or two neighbourhoods instead of one for each band.
+    A document's *family* is the least bucket leader whose sketch is close to its own. A bucket whose
+    members are mostly close to its leader joins their least family, so near copies meet once or
+    twice instead of in every band. Any other bucket owes its members to chance or to a common
+    passage; uniting those would only add comparisons, so it is a neighbourhood of its own.
     """
-    entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min(F.xxhash64("doc_id")).alias("least"), F.count("*").alias("size"))
-    entries = lookup(entries, {"bucket": shared.where("size > 1").drop("size")}, ["doc_id"]).dropna()
-    entries = stage(entries.withColumn("least", F.min("least").over(Window.partitionBy("doc_id"))))
-    homes = entries.groupBy("bucket").agg(F.min("least").alias("neighbourhood"))
-    return lookup(entries, {"bucket": homes}, ["doc_id"]).select("neighbourhood", "doc_id").distinct()
+    entries, rank = sets.select("doc_id", F.explode("buckets").alias("bucket")), F.xxhash64("doc_id")
+    entries = lookup(entries, {"bucket": entries.groupBy("bucket").count().where("count > 1")}, ["doc_id"])
+    entries = stage(entries.dropna().drop("count").join(sets.select("doc_id", "weight", "sketch"), "doc_id"))
+
+    leaders = entries.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "sketch")).alias("leader"))
+    is_close = sketch_distance(F.col("sketch"), F.col("leader.sketch")) <= similarity.max_distance
+    family = F.min(F.when(is_close, F.col("leader.rank"))).over(Window.partitionBy("doc_id"))
+    entries = lookup(entries, {"bucket": leaders}, ["doc_id"])
+    entries = stage(entries.withColumn("family", F.when(is_close, family)).drop("leader"))
+
+    homes = entries.groupBy("bucket").agg(F.expr("if(2 * count(family) > count(*), min(family), bucket) AS home"))
+    housed = lookup(entries, {"bucket": homes}, ["doc_id"])
+    return housed.selectExpr("home AS neighbourhood", "doc_id", "weight", "sketch").distinct()
 
 
 def _random_part(parts: str, seed: int = 0) -> Column:

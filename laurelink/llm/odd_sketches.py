@@ -11,7 +11,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from laurelink.llm.tasks import Columns, bounds_of, number_runs
 from laurelink.llm.texts import Words, extend_hashes, mix
@@ -69,13 +72,13 @@ class Similarity:
         return {
             "n_shingles": [len(members) for members in sets],
             "digest": [xxhash.xxh3_128_digest(members) for members in sets],
-            "sketch": [row.tobytes() for row in np.packbits(parities).reshape(len(sets), -1)],
-            "buckets": pa.ListArray.from_arrays(self.bands * np.arange(len(sets) + 1, dtype=np.int32), buckets),
+            "sketch": list(np.packbits(parities).view(np.int64).reshape(len(sets), -1)),
+            "buckets": list(buckets.reshape(len(sets), -1)),
         }
 
     def may_be_similar(self, sketches: pa.ChunkedArray) -> np.ndarray:
         """``[i, j]``: whether sketches i and j are close enough for their texts to be similar."""
-        words = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
+        words = pc.list_flatten(sketches).to_numpy().view(np.uint64).reshape(len(sketches), -1)
         distances = np.zeros((len(words), len(words)), np.uint16)
         for column in words.T:
             distances += np.bitwise_count(column[:, None] ^ column)
@@ -112,6 +115,11 @@ class Similarity:
         return places, bounds_of(counts)
 
 
+def sketch_distance(one: Column, other: Column) -> Column:
+    """The number of bits in which two sketches differ."""
+    return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(SKETCH_BITS // 64))
+
+
 def _distinct_runs(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     runs = (np.sort(values[start:end]) for start, end in pairwise(bounds))
     return [np.concatenate([run[:1], run[1:][run[1:] != run[:-1]]]) for run in runs]

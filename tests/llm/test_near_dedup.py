@@ -8,6 +8,7 @@ import pytest
 from laurelink.llm import jobs, near_dedup
 from laurelink.llm.near_dedup import DOCUMENT_WEIGHT, drop_near_duplicates, near_duplicate_groups
 from laurelink.llm.odd_sketches import SKETCH_BITS, Similarity
+from laurelink.session import literal_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_rows, prose, stated_in_sql, words_of
 
@@ -62,7 +63,7 @@ def test_odd_sketches_estimate_high_similarities():
     for changes in (2, 10, 25):
         pairs = [(text := prose(n, 400), altered(text, changes, chance)) for n in range(40)]
         sketches = similarity.summaries(pa.array([text for pair in pairs for text in pair]))["sketch"]
-        bits = np.array([(int.from_bytes(a) ^ int.from_bytes(b)).bit_count() for a, b in zip(*[iter(sketches)] * 2)])
+        bits = np.unpackbits(np.bitwise_xor(sketches[::2], sketches[1::2]).view(np.uint8), axis=1).sum(axis=1)
         estimates = 1 + SKETCH_BITS * np.log(1 - 2 * bits / SKETCH_BITS) / (4 * 48 * 6)
         exact = [len(shingles(a, 2) & shingles(b, 2)) / len(shingles(a, 2) | shingles(b, 2)) for a, b in pairs]
         assert abs(np.mean(estimates - exact)) < 0.01 and np.std(estimates - exact) < 0.04
@@ -84,6 +85,15 @@ def test_a_large_family_takes_linear_work_in_small_tiles(spark, monkeypatch):
     assert sum(tile_sizes) < 3 * len(rows) and max(tile_sizes) < 120
 
 
+def test_only_the_buckets_of_a_family_are_united(spark):
+    chance = random.Random(2)
+    strangers = [(n, [chance.getrandbits(63) for _ in range(8)], [n % 10, 10 + n // 10]) for n in range(100)]
+    family = [(n, [n] * 8, [20, 21, 22 + n % 2]) for n in range(100, 130)]
+    sets = literal_table(spark, strangers + family, "doc_id long, sketch array<long>, buckets array<long>")
+    found = near_dedup._neighbourhoods(sets.selectExpr("*", "1 AS weight"), Similarity())
+    assert sorted(row["count"] for row in found.groupBy("neighbourhood").count().collect()) == [10] * 20 + [30]
+
+
 def test_one_document_of_each_group_stays_unchanged(spark):
     text = prose(0, 300)
     table = documents(spark, [(5, text), (3, text + " more"), (9, text), (4, None), (6, None), (None, text)])
