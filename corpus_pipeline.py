@@ -2,6 +2,11 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. The two filters learn from the labelled documents of that folder, whatever they are given to judge.
+
+All stages but the last return rows unchanged, with any further columns, and an empty table stays
+empty. A null text counts as empty, and so fails the rules; a long one is judged and packed whole.
+Repeated rows share their verdicts until exact deduplication leaves one of them. A row without an
+id loses against an identical text that has one, and is never taken for a near duplicate.
 """
 
 from pyspark.sql import DataFrame, SparkSession

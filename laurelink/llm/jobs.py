@@ -85,7 +85,10 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents with identical texts, and keep the greatest id of each group."""
+    """Group the documents with identical texts, and keep the greatest id of each group.
+
+    If that id is repeated, all its rows in the group are marked as kept.
+    """
     groups = DigestIndex.of(read_table(spark, data_dir, "documents").select("doc_id", "text")).groups()
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return groups.select("doc_id", "keep_id", "group_size", kept, F.lower(F.hex("digest")).alias("text_sha256"))
