@@ -23,8 +23,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
     Of several rows with one id, the greatest text is taken.
     """
     texts = id_and_text(documents)
-    present = quality_labels(labels).join(texts.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    present = stage(quality_labels(labels).join(texts.select("doc_id").distinct(), "doc_id"))
+    # Only about twice as many lots as needed reach the one task that takes the lowest.
+    lot, share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52), (2 * size + 100) / max(present.count(), 1)
+    chosen = present.where(lot < share).orderBy(lot, "doc_id").limit(size)
     return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good").agg(F.max("text").alias("text"))
 
 
