@@ -11,7 +11,7 @@ from laurelink.integration.matching import MATCH_METHODS
 from laurelink.integration.prepared import Integration, Prepared
 from laurelink.integration.tracks import LISTING_GRAIN
 from laurelink.operators.groups import side_by_side
-from laurelink.sources.tables import missing_as_null
+from laurelink.sources.tables import Sources, missing_as_null
 
 
 def _share(part: str, whole: str = "true") -> Column:
@@ -107,11 +107,13 @@ def integration_metrics(prepared: Integration | Prepared) -> DataFrame:
     )
 
 
-def row_balance(listings: DataFrame, award_records: DataFrame, prepared: Prepared) -> DataFrame:
-    """One row that accounts for every source row, counted on the written tables."""
+def row_balance(sources: Sources, nameless_listings: DataFrame, prepared: Prepared) -> DataFrame:
+    """One row that accounts for every source row, counted on the written tables. The listings are not shuffled."""
+    uncredited = F.count_if(~has_text(F.col("artists"))).alias("dropped_missing_artist")
     return side_by_side(
-        dropped_listings(listings),
-        award_records.selectExpr("count(*) AS raw_awards"),
+        sources.listings.agg(F.count("*").alias("raw_listings"), uncredited),
+        nameless_listings.selectExpr("count(*) AS dropped_no_name"),
+        sources.awards.selectExpr("count(*) AS raw_awards"),
         prepared.tracks.selectExpr(
             "count(*) AS track_rows",
             "count_if(artist_position = 1) AS prepared_listings",
@@ -129,8 +131,8 @@ def row_balance(listings: DataFrame, award_records: DataFrame, prepared: Prepare
         "raw_listings",
         "raw_awards",
         "dropped_missing_artist",
-        "dropped_duplicate_grain",
-        "raw_listings - dropped_missing_artist - dropped_duplicate_grain - prepared_listings AS dropped_no_name",
+        "raw_listings - dropped_missing_artist - dropped_no_name - prepared_listings AS dropped_duplicate_grain",
+        "dropped_no_name",
         "track_rows",
         "primary_rows",
         "recognized_rows",

@@ -113,12 +113,13 @@ class Integration:
         fuzzy: bool = False,
         award_texts: bool = True,
     ):
-        self.performers, attempts, rules = concurrently(
+        exploded, attempts, rules = concurrently(
             sources.listings.sparkSession,
             lambda: stage(_performers(sources, listing_columns)),
             lambda: use_all_cores(stage(matching.award_attempts(sources.awards)), matching.AWARD_ID),
             lambda: _rules(sources),
         )
+        self.performers, self.nameless_listings = exploded.where("artist_total > 0"), exploded.where("artist_total = 0")
         index = matching.name_index(self.performers)
         if fuzzy:
             index = stage(index)
@@ -171,5 +172,5 @@ def _performers(sources: Sources, listing_columns: Sequence[str]) -> DataFrame:
     else:
         listings = tracks.with_genre_family(listings, sources.genre_families)
     explode = tracks.explode_songs if "track_name" in listing_columns else tracks.explode_performers
-    performers = explode(listings)
+    performers = explode(listings, keep_nameless=True)
     return performers.selectExpr(*[name for name in performers.columns if name in (*TRACK_COLUMNS, "title_key")])

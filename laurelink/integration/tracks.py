@@ -55,8 +55,12 @@ def with_quality_flags(listings: DataFrame) -> DataFrame:
     return listings.selectExpr("*", *flags)
 
 
-def explode_performers(listings: DataFrame) -> DataFrame:
-    """One row per name in ``artists``. Names without substance are dropped before the rest are numbered."""
+def explode_performers(listings: DataFrame, keep_nameless: bool = False) -> DataFrame:
+    """One row per name in ``artists``. Names without substance are dropped before the rest are numbered.
+
+    With ``keep_nameless``, a listing that is left without any gives one row with an ``artist_total`` of 0.
+    """
+    explode = "posexplode_outer" if keep_nameless else "posexplode"
     written = F.transform(
         F.split("artists", ";"),
         lambda name: F.struct(
@@ -68,14 +72,15 @@ def explode_performers(listings: DataFrame) -> DataFrame:
     return (
         listings.select(*carried, usable.alias("names"))
         .selectExpr(*carried, "size(names) AS artist_total", "names")
-        .selectExpr(*carried, "artist_total", "posexplode(names) AS (offset, name)")
+        .selectExpr(*carried, "artist_total", f"{explode}(names) AS (offset, name)")
         .selectExpr(*carried, "offset + 1 AS artist_position", "artist_total", "name.*")
     )
 
 
-def explode_songs(listings: DataFrame) -> DataFrame:
+def explode_songs(listings: DataFrame, keep_nameless: bool = False) -> DataFrame:
     """``explode_performers`` plus the keys under which reissues of a song meet."""
-    performers = explode_performers(listings.withColumn("title_key", names.match_key(F.col("track_name"))))
+    titled = listings.withColumn("title_key", names.match_key(F.col("track_name")))
+    performers = explode_performers(titled, keep_nameless)
     sides = (F.col("title_key"), names.match_key(F.col("display_name")))
     song_key = F.concat_ws("|", *[F.coalesce(side, F.lit("")) for side in sides])
     return performers.drop("track_name").withColumn("song_key", song_key)

@@ -46,9 +46,10 @@ def transform(sources: Sources, store: TableStore, fuzzy: bool = False) -> Trans
     """
     spark = store.root.spark
     change = store.begin()
-    prepared = Integration(sources, fuzzy=fuzzy).prepare(change.replace_all)
+    integration = Integration(sources, fuzzy=fuzzy)
+    prepared = integration.prepare(change.replace_all)
 
-    balance = metrics.row_balance(sources.listings, sources.awards, prepared)
+    balance = metrics.row_balance(sources, integration.nameless_listings, prepared)
     by_decade = prepared.awards.groupBy("decade").agg(
         F.count("*").alias("award_rows"), F.sum("is_matched").alias("matched_rows"), metrics.match_rate_pct()
     )

@@ -21,9 +21,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def is_stored(table: DataFrame) -> bool:
-    """Whether reading the table computes nothing; it may redistribute the rows."""
+    """Whether reading the table computes nothing; it may filter or redistribute the rows."""
     plan = _optimized_plan(table)
-    if plan.nodeName().startswith("Repartition"):
+    if plan.nodeName().startswith(("Filter", "Repartition")):
         plan = plan.child()
     return plan.children().isEmpty()
 
