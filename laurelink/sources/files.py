@@ -45,11 +45,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The bytes of all files below the folder."""
-        system, location = self._locate()
-        return system.getContentSummary(location).getLength()
-
     def create(self) -> None:
         system, location = self._locate()
         system.mkdirs(location)
