@@ -31,6 +31,7 @@ DOCUMENT_WEIGHT = 8 << 10
 PART_WEIGHT = 4 << 20
 
 _SUMMARIES = "doc_id long, weight long, n_shingles long, digest binary, sketch array<long>, buckets array<long>"
+_MEMBER = ["doc_id", "weight", "sketch"]
 _TILE = ["neighbourhood", "low_part", "high_part"]
 _TILE_ROWS = (
     "neighbourhood long, low_part long, high_part long, part long, doc_id long, component long, sketch array<long>"
@@ -69,7 +70,7 @@ def near_duplicate_groups(
     if not crowded.isEmpty():
         late_links = stage(_links(_remaining_tiles(crowded, part_weight), texts, similarity))
         if not late_links.isEmpty():
-            components = connected_components(components.union(late_links))
+            components = _merged(components, connected_components(late_links))
 
     found = summaries.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -84,24 +85,30 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents of each ``neighbourhood``, such that every bucket of several documents lies whole in one.
 
-    A document's *family* is the least bucket leader whose sketch is close to its own. A bucket whose
-    members are mostly close to its leader joins their least family, so near copies meet once or
-    twice instead of in every band. Any other bucket owes its members to chance or to a common
-    passage; uniting those would only add comparisons, so it is a neighbourhood of its own.
+    The least id leads a bucket, and a document's *family* is the least of its leaders that are close
+    to it by sketch. A bucket whose members are mostly close to its leader joins their least family,
+    so near copies meet once or twice instead of in every band. Any other bucket owes its members to
+    chance or to a common passage, and stays alone: uniting those would only add comparisons.
     """
-    entries, rank = sets.select("doc_id", F.explode("buckets").alias("bucket")), F.xxhash64("doc_id")
-    entries = lookup(entries, {"bucket": entries.groupBy("bucket").count().where("count > 1")}, ["doc_id"])
-    entries = stage(entries.dropna().drop("count").join(sets.select("doc_id", "weight", "sketch"), "doc_id"))
+    entries, described = sets.select("doc_id", F.explode("buckets").alias("bucket")), sets.select(_MEMBER)
+    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n > 1")
+    leaders = shared.join(described, "doc_id").selectExpr("bucket", "doc_id AS leader", "sketch AS lead")
 
-    leaders = entries.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "sketch")).alias("leader"))
-    is_close = sketch_distance(F.col("sketch"), F.col("leader.sketch")) <= similarity.max_distance
-    family = F.min(F.when(is_close, F.col("leader.rank"))).over(Window.partitionBy("doc_id"))
-    entries = lookup(entries, {"bucket": leaders}, ["doc_id"])
-    entries = stage(entries.withColumn("family", F.when(is_close, family)).drop("leader"))
+    is_close = sketch_distance(F.col("sketch"), F.col("lead")) <= similarity.max_distance
+    family = F.min(F.when(is_close, F.col("leader"))).over(Window.partitionBy("doc_id"))
+    entries = lookup(entries, {"bucket": leaders}, ["doc_id"]).where("leader IS NOT NULL").join(described, "doc_id")
+    entries = stage(entries.select("bucket", *_MEMBER, F.when(is_close, family).alias("family")))
 
     homes = entries.groupBy("bucket").agg(F.expr("if(2 * count(family) > count(*), min(family), bucket) AS home"))
     housed = lookup(entries, {"bucket": homes}, ["doc_id"])
-    return housed.selectExpr("home AS neighbourhood", "doc_id", "weight", "sketch").distinct()
+    return housed.selectExpr("home AS neighbourhood", *_MEMBER).distinct()
+
+
+def _merged(components: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Follow each node's component to the one that it has merged into."""
+    renamed = lookup(components, {"component": mergers.toDF("component", "merged")}, ["node"])
+    followers = renamed.where("node <> component").selectExpr("node", "coalesce(merged, component) AS component")
+    return followers.union(mergers)
 
 
 def _random_part(parts: str, seed: int = 0) -> Column:
