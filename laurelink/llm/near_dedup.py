@@ -23,6 +23,7 @@ from laurelink.llm.texts import id_and_text
 from laurelink.operators.graph import connected_components
 from laurelink.operators.groups import first_per_group
 from laurelink.operators.lookup import lookup
+from laurelink.operators.sizing import shuffle_partitions
 from laurelink.sources.scratch import stage
 
 # A document weighs its bytes and this many more, so a part is bounded in its text and in its documents.
@@ -146,7 +147,9 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         kept = tile.filter(_candidates(tile, similarity).any(axis=1))
         return {name: kept[name] for name in names}
 
-    screened = stage(map_groups(tiles.select(names), _TILE, screen, _TILE_ROWS))
+    # The work lies in the comparisons, so partitions must not be merged for holding few bytes.
+    spread = tiles.select(names).repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+    screened = stage(map_groups(spread, _TILE, screen, _TILE_ROWS))
     wanted = mark_listed(texts, F.col("doc_id"), screened.select("doc_id")).where("listed").select("row.*")
     filled = lookup(screened, {"doc_id": stage(wanted.distinct())}, _TILE)
     return map_groups(filled, _TILE, lambda tile: _connect(tile, similarity), "component long, other long")
