@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelink.llm.selection import labelled_sample
-from laurelink.llm.tasks import Columns, bounds_of, map_texts, number_runs, ship_library
+from laurelink.llm.tasks import Columns, bounds_of, map_texts, number_runs, prepare_workers
 from laurelink.llm.texts import utf8_bytes, whole_text
 
 FILTER_BYTES = 4
@@ -203,7 +203,7 @@ def _descend(network: ByteNetwork, batches: Iterator[tuple[np.ndarray, ...]], tr
 
 def quality_score(spark: SparkSession, network: ByteNetwork) -> Column:
     """The probability that a row's ``text`` is good. A null or empty text is scored as one chunk of padding."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ class PieceCodec:
     def __init__(self, model_content: bytes):
         self.model = model = PieceModel(model_content)
         self._word_starts = model.word_starts().ravel()
-        self._cache = WordCache(lambda words: [model.piece_ids(pieces) for pieces in self.segment(words)])
+        self._cache = WordCache(lambda words: map(model.piece_ids, self.segment(words)))
         # Every ending of a piece, and whether it is a piece itself.
         self._endings = {piece[start:]: False for piece in model.ids for start in range(1, len(piece))}
         self._endings |= dict.fromkeys(model.ids, True)

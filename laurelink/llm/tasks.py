@@ -24,13 +24,18 @@ Columns = dict[str, Any]
 
 # Text is worked on in slices of about this size, which bounds a task's arrays whatever Spark's batch size is.
 SLICE_BYTES = 4 << 20
+# A batch is held several times over outside the executor's heap, which Spark's default of 64 MB makes costly.
+BATCH_BYTES = 7 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 _worker_tools: dict[str, Any] = {}
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, also on those that join later."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on all executors, and keep Arrow batches small unless the session sets their size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parent.parent
     if context.applicationId in _supplied_applications or not package.is_dir():
         return
@@ -48,9 +53,16 @@ def map_batches(
     rows: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``task`` on the batches of each partition."""
-    ship_library(rows.sparkSession)
-    fields = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(made, schema=fields) for made in task(batches)), schema)
+    prepare_workers(rows.sparkSession)
+    fields, step = _arrow_schema(schema), uuid4().hex
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _enter_step(step)
+        for made in task(batches):
+            yield pa.record_batch(made, schema=fields)
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -68,7 +80,7 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], convert: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run ``convert`` on the rows of each key. A group is held in memory, so the caller must bound its size."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(convert(group), schema=fields), schema)
 
@@ -77,7 +89,7 @@ def map_cogroups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], convert: Callable[..., Columns], schema: str
 ) -> DataFrame:
     """Like ``map_groups``, for the rows that two tables have of each key."""
-    ship_library(left.sparkSession)
+    prepare_workers(left.sparkSession)
     fields = _arrow_schema(schema)
     both = left.groupBy(*keys).cogroup(right.groupBy(*keys))
     return both.applyInArrow(lambda one, other: pa.table(convert(one, other), schema=fields), schema)
@@ -88,17 +100,28 @@ def _arrow_schema(schema: str) -> pa.Schema:
 
 
 def once_per_worker(build: Callable[[], Tool]) -> Callable[[], Tool]:
-    """A getter for something costly to build, which a Python worker keeps until it is asked for another such thing."""
+    """A getter for something costly to build, which a Python worker keeps while it runs tasks of the same step."""
     return partial(_worker_tool, uuid4().hex, build)
 
 
 def _worker_tool(name: str, build: Callable[[], Tool]) -> Tool:
     if name not in _worker_tools:
-        _worker_tools.clear()
         _worker_tools[name] = build()
     return _worker_tools[name]
 
 
+def _enter_step(name: str) -> None:
+    """Workers outlive their jobs, so drop what an earlier step left in this one.
+
+    Arrow is moved to the allocator of NumPy and the tokenizers, so that each can reuse what the others free.
+    """
+    if name not in _worker_tools:
+        _worker_tools.clear()
+        _worker_tools[name] = None
+        pa.default_memory_pool().release_unused()
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def even_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into runs of about equal size, none of which exceeds ``limit`` by more than its last row."""
     bounds = bounds_of(sizes)

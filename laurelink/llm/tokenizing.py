@@ -6,7 +6,8 @@ cut where a pre-token is certain to end, and each distinct part goes through the
 
 import os
 import string
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -41,29 +42,48 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
 
 
 class WordCache:
-    """Encodes many words by encoding the new, distinct ones. When full, it keeps the half that it met first."""
+    """Encodes many words by encoding the new, distinct ones. When full, it keeps the half that it met first.
 
-    def __init__(self, encode_distinct: Callable[[Sequence[str]], list[list[int]]], max_bytes: int = CACHE_BYTES):
+    Words and ids lie end to end in buffers that grow in place, at about 35 bytes for each word.
+    """
+
+    def __init__(self, encode_distinct: Callable[[Sequence[str]], Iterable[list[int]]], max_bytes: int = CACHE_BYTES):
         self._encode_distinct, self._max_bytes = encode_distinct, max_bytes
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.int32()))
+        self._letters, self._word_bounds = array("B"), array("i", [0])
+        self._ids, self._id_bounds = array("i"), array("i", [0])
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and each word's bounds among them."""
         coded = words.dictionary_encode()
-        wanted = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-
-        new_words = coded.dictionary.filter(places < 0)
-        new_ids = pa.array(self._encode_distinct(new_words.to_numpy(zero_copy_only=False).tolist()), self._ids.type)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-
-        ids = self._ids.take(places).take(coded.indices)
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
+        places = self._places(coded.dictionary)
+        new_words = coded.dictionary.filter(places < 0).to_numpy(zero_copy_only=False).tolist()
+        places[places < 0] = len(self._word_bounds) - 1 + np.arange(len(new_words))
+        for word, ids in zip(new_words, self._encode_distinct(new_words), strict=True):
+            self._letters.frombytes(word.encode())
+            self._word_bounds.append(len(self._letters))
+            self._ids.fromlist(ids)
+            self._id_bounds.append(len(self._ids))
+
+        found = pa.ListArray.from_arrays(np.asarray(self._id_bounds), np.asarray(self._ids)).take(places)
+        self._make_room()
+        found = found.take(coded.indices)
+        return found.values.to_numpy(), found.offsets.to_numpy()
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words stands in the cache; -1 if nowhere."""
+        buffers = map(pa.py_buffer, (self._word_bounds, self._letters))
+        known = pa.StringArray.from_buffers(len(self._word_bounds) - 1, *buffers)
+        wanted = pc.index_in(known, words.cast(pa.string()))
+        places = np.full(len(words), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        return places
+
+    def _make_room(self) -> None:
+        buffers = (self._letters, self._word_bounds, self._ids, self._id_bounds)
+        while self._letters and sum(len(buffer) * buffer.itemsize for buffer in buffers) > self._max_bytes:
+            for values, bounds in (buffers[:2], buffers[2:]):
+                del bounds[(len(bounds) + 1) // 2 :]
+                del values[bounds[-1] :]
 
 
 def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -81,7 +101,7 @@ def _word_cache(definition: str) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cache = WordCache(lambda words: [tokenizer.encode(word, add_special_tokens=False).ids for word in words])
+    cache = WordCache(lambda words: (tokenizer.encode(word, add_special_tokens=False).ids for word in words))
     probe = _PROBE + " a  ".join(token.content for token in tokenizer.get_added_tokens_decoder().values()) + " a"
     ids, _ = cache.encode(pre_tokens(pa.array([probe]))[0])
     if ids.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:

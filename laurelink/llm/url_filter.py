@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laurelink.llm.tasks import ship_library
+from laurelink.llm.tasks import prepare_workers
 from laurelink.operators.lookup import lookup
 from laurelink.sources.scratch import stage
 
@@ -124,7 +124,7 @@ def _branches(steps: DataFrame, templates: Templates) -> DataFrame:
     grades = grades.agg(*sums, F.min("segment").alias("first"), F.count("*").alias("segments"))
     pool = F.struct(F.array("grade").alias("grades"), "labelled", "bad", "first", "segments")
     nodes = grades.groupBy("host", "template").agg(F.collect_list(pool).alias("pools"))
-    ship_library(steps.sparkSession)
+    prepare_workers(steps.sparkSession)
 
     @F.arrow_udf("map<int, string>")
     def merge(siblings: pa.Array) -> pa.Array:
