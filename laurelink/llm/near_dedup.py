@@ -7,16 +7,21 @@ enough links to connect them.
 
 1. A small neighbourhood is a single tile. A crowded one is cut at random in two ways, which
    connects even a huge family of near copies in linear time.
-2. What a crowded neighbourhood then holds outside its main component is compared with all of it,
-   so no link that could join two components is left out.
+2. If many documents then remain outside its main component, they share a passage rather than being
+   copies. Such a *crowd* is regrouped by its rarest shingles, which parts all that cannot be similar.
+3. What is still outside the main component of a neighbourhood is compared with the rest of it, so
+   no link that could join two components is left out.
 """
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurelink.llm.odd_sketches import Similarity, sketch_distance
+from laurelink.llm.rare_shingles import rare_buckets
 from laurelink.llm.selection import mark_listed
 from laurelink.llm.tasks import Columns, map_groups, map_texts
 from laurelink.llm.texts import id_and_text
@@ -28,8 +33,10 @@ from laurelink.sources.scratch import stage
 
 # A document weighs its bytes and this many more, so a part is bounded in its text and in its documents.
 DOCUMENT_WEIGHT = 8 << 10
-# The second pass pairs up parts of this weight. The first pass takes an eighth of it, which compares less.
+# The last pass pairs up parts of this weight. The first pass takes an eighth of it, which compares less.
 PART_WEIGHT = 4 << 20
+# With more parts than this outside the main component, regrouping is cheaper than pairing them. Both find all links.
+CROWD_PARTS = 4
 
 _SUMMARIES = "doc_id long, weight long, n_shingles long, digest binary, sketch array<long>, buckets array<long>"
 _MEMBER = ["doc_id", "weight", "sketch"]
@@ -61,7 +68,8 @@ def near_duplicate_groups(
     originals = sets.where("copies > 1").selectExpr("digest", "doc_id AS original")
     copies = lookup(linkable.select("doc_id", "digest"), {"digest": originals}, ["doc_id"]).select("doc_id", "original")
 
-    members = stage(_neighbourhoods(sets, similarity))
+    bands = sets.select("doc_id", F.explode("buckets").alias("bucket"), F.lit(True).alias("anchor"))
+    members = stage(_neighbourhoods(bands, sets, similarity))
     sizes = members.groupBy("neighbourhood").agg(F.ceil(8 * F.sum("weight") / part_weight).alias("parts"))
     members = lookup(members, {"neighbourhood": sizes}, ["doc_id"])
     components = connected_components(copies.union(_links(_random_tiles(members), texts, similarity)))
@@ -69,6 +77,7 @@ def near_duplicate_groups(
     crowded = members.where("parts > 1").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     crowded = stage(crowded.withColumn("component", F.coalesce("component", "doc_id")))
     if not crowded.isEmpty():
+        crowded = _regroup_crowds(crowded, texts, similarity, CROWD_PARTS * part_weight)
         late_links = stage(_links(_remaining_tiles(crowded, part_weight), texts, similarity))
         if not late_links.isEmpty():
             components = _merged(components, connected_components(late_links))
@@ -83,26 +92,58 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return mark_listed(documents, F.col("doc_id"), surplus).where("NOT listed").select("row.*")
 
 
-def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents of each ``neighbourhood``, such that every bucket of several documents lies whole in one.
+def _neighbourhoods(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents of each ``neighbourhood``, such that every bucket of several ``entries`` lies whole in one.
 
     The least id leads a bucket, and a document's *family* is the least of its leaders that are close
     to it by sketch. A bucket whose members are mostly close to its leader joins their least family,
     so near copies meet once or twice instead of in every band. Any other bucket owes its members to
     chance or to a common passage, and stays alone: uniting those would only add comparisons.
+    A document is an ``anchor`` of a neighbourhood if it is one in any of its buckets there.
     """
-    entries, described = sets.select("doc_id", F.explode("buckets").alias("bucket")), sets.select(_MEMBER)
+    described = sets.select(_MEMBER)
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n > 1")
     leaders = shared.join(described, "doc_id").selectExpr("bucket", "doc_id AS leader", "sketch AS lead")
 
     is_close = sketch_distance(F.col("sketch"), F.col("lead")) <= similarity.max_distance
     family = F.min(F.when(is_close, F.col("leader"))).over(Window.partitionBy("doc_id"))
     entries = lookup(entries, {"bucket": leaders}, ["doc_id"]).where("leader IS NOT NULL").join(described, "doc_id")
-    entries = stage(entries.select("bucket", *_MEMBER, F.when(is_close, family).alias("family")))
+    entries = stage(entries.select("bucket", "anchor", *_MEMBER, F.when(is_close, family).alias("family")))
 
     homes = entries.groupBy("bucket").agg(F.expr("if(2 * count(family) > count(*), min(family), bucket) AS home"))
     housed = lookup(entries, {"bucket": homes}, ["doc_id"])
-    return housed.selectExpr("home AS neighbourhood", *_MEMBER).distinct()
+    return housed.groupBy(F.col("home").alias("neighbourhood"), *_MEMBER).agg(F.max("anchor").alias("anchor"))
+
+
+def _main_components(members: DataFrame) -> DataFrame:
+    """Of each neighbourhood: its heaviest component as ``main``, and the weight of all members and all anchors."""
+    weights = [F.sum("weight").alias("weight"), F.expr("sum(if(anchor, weight, 0)) AS anchors")]
+    components = members.groupBy("neighbourhood", "component").agg(*weights)
+    return components.groupBy("neighbourhood").agg(
+        F.max(F.struct("weight", "anchors", "component")).alias("main"),
+        F.sum("weight").alias("all_weight"),
+        F.sum("anchors").alias("all_anchors"),
+    )
+
+
+def _regroup_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity, crowd_weight: int) -> DataFrame:
+    """Replace the neighbourhoods with over ``crowd_weight`` outside their main component by those of rare shingles."""
+    crowds = _main_components(members).where(F.col("all_weight") - F.col("main.weight") > crowd_weight)
+    if crowds.isEmpty():
+        return members
+    marked = lookup(members, {"neighbourhood": crowds.selectExpr("neighbourhood", "true AS in_crowd")}, ["doc_id"])
+    crowd = stage(marked.where("in_crowd").select(*_MEMBER, "component").distinct())
+    components = crowd.select("doc_id", "component").distinct()
+
+    entries = stage(rare_buckets(_texts_of(crowd, texts), similarity).join(components, "doc_id"))
+    buckets = entries.groupBy("bucket").agg(F.expr("any(anchor) AND min(component) < max(component) AS is_open"))
+    entries = lookup(entries.drop("component"), {"bucket": buckets.where("is_open")}, ["doc_id"])
+    regrouped = _neighbourhoods(stage(entries.where("is_open")), crowd, similarity).join(components, "doc_id")
+    return stage(marked.where("in_crowd IS NULL").select(regrouped.columns).union(regrouped))
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return mark_listed(texts, F.col("doc_id"), members.select("doc_id")).where("listed").select("row.*").distinct()
 
 
 def _merged(components: DataFrame, mergers: DataFrame) -> DataFrame:
@@ -112,7 +153,7 @@ def _merged(components: DataFrame, mergers: DataFrame) -> DataFrame:
     return followers.union(mergers)
 
 
-def _random_part(parts: str, seed: int = 0) -> Column:
+def _random_part(parts: Column | str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), parts)
 
 
@@ -124,18 +165,32 @@ def _random_tiles(members: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, part_weight: int) -> DataFrame:
-    """Number the parts outside the main component first, and pair each of them with itself and all later parts."""
-    components = members.groupBy("neighbourhood", "component").agg(F.sum("weight").alias("weight"))
-    layouts = components.groupBy("neighbourhood").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("main"),
-        F.ceil(F.max("weight") / part_weight).alias("main_parts"),
-        F.ceil((F.sum("weight") - F.max("weight")) / part_weight).alias("other_parts"),
+    """Pair the parts of each neighbourhood, unless both are of its main component or neither holds anchors.
+
+    Parts are of four kinds: main anchors, other anchors, other members and main members. Numbered
+    in this order, the partners of each kind form one range.
+    """
+    main, main_anchors = F.col("main.weight"), F.col("main.anchors")
+    other_anchors = F.col("all_anchors") - main_anchors
+    weights = (main_anchors, other_anchors, F.col("all_weight") - main - other_anchors, main - main_anchors)
+    bounds = F.array(F.lit(0), *accumulate(F.ceil(weight / part_weight) for weight in weights)).alias("bounds")
+    layouts = _main_components(members).select("neighbourhood", F.col("main.component").alias("main"), bounds)
+
+    def parts(first_kind: int, last_kind: int) -> Column:
+        return F.struct(F.col("bounds")[first_kind].alias("start"), F.col("bounds")[last_kind + 1].alias("end"))
+
+    def role(kind: int, *partner_kinds: int) -> Column:
+        return F.struct(parts(kind, kind).alias("own"), parts(*partner_kinds).alias("partners"))
+
+    is_main, is_anchor = F.col("component") == F.col("main"), F.col("anchor")
+    roles = F.when(is_anchor & is_main, role(0, 1, 2)).when(is_anchor, role(1, 0, 3)).when(~is_main, role(2, 0, 1))
+    tiles = (
+        lookup(members, {"neighbourhood": layouts}, ["doc_id"])
+        .select("*", F.inline(F.array(roles.otherwise(role(3, 1, 1)))))
+        .where("partners.start < partners.end")
+        .withColumn("part", F.col("own.start") + _random_part(F.expr("own.end - own.start")))
+        .withColumn("partner", F.expr("explode(sequence(partners.start, partners.end - 1))"))
     )
-    unsettled = lookup(members, {"neighbourhood": layouts}, ["doc_id"]).where("other_parts > 0")
-    is_main, other_parts = F.col("component") == F.col("main"), F.col("other_parts")
-    part = F.when(is_main, other_parts + _random_part("main_parts")).otherwise(_random_part("other_parts"))
-    partners = F.sequence(F.lit(0), other_parts + F.when(is_main, 0).otherwise(F.col("main_parts")) - 1)
-    tiles = unsettled.withColumn("part", part).withColumn("partner", F.explode(partners))
     return tiles.withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
 
 
@@ -150,8 +205,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     # The work lies in the comparisons, so partitions must not be merged for holding few bytes.
     spread = tiles.select(names).repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
     screened = stage(map_groups(spread, _TILE, screen, _TILE_ROWS))
-    wanted = mark_listed(texts, F.col("doc_id"), screened.select("doc_id")).where("listed").select("row.*")
-    filled = lookup(screened, {"doc_id": stage(wanted.distinct())}, _TILE)
+    filled = lookup(screened, {"doc_id": stage(_texts_of(screened, texts))}, _TILE)
     return map_groups(filled, _TILE, lambda tile: _connect(tile, similarity), "component long, other long")
 
 

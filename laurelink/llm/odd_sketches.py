@@ -56,13 +56,16 @@ class Similarity:
             odds = agreement * odds + (1 - agreement) * flip(flip(odds))
         return int(np.flatnonzero(np.cumsum(odds[::-1])[::-1] > self.sketch_miss_rate)[-1])
 
-    def summaries(self, texts: pa.Array) -> Columns:
-        """Of each text's shingle set: its size, a digest, the odd sketch, and the bucket it has in each band."""
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles as sorted 64-bit hashes."""
         words = Words.of(texts)
         places, bounds = self._shingles(words)
         word_hashes = np.append(words.hashes(), np.uint64(0))
-        sets = _distinct_runs(mix(reduce(extend_hashes, (word_hashes[ids] for ids in places))), bounds)
+        return _distinct_runs(mix(reduce(extend_hashes, (word_hashes[ids] for ids in places))), bounds)
 
+    def summaries(self, texts: pa.Array) -> Columns:
+        """Of each text's shingle set: its size, a digest, the odd sketch, and the bucket it has in each band."""
+        sets = self.hashed_sets(texts)
         numbers = np.arange(1, self.bands * self.band_samples + 1, dtype=np.uint64)
         multipliers = mix(numbers).astype(np.uint32)[:, None] | 1
         samples = mix(numbers << 32 | np.array([_min_hashes(members, multipliers) for members in sets]))

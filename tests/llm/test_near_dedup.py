@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,8 @@ import pytest
 from laurelink.llm import jobs, near_dedup
 from laurelink.llm.near_dedup import DOCUMENT_WEIGHT, drop_near_duplicates, near_duplicate_groups
 from laurelink.llm.odd_sketches import SKETCH_BITS, Similarity
+from laurelink.llm.rare_shingles import rare_buckets
+from laurelink.llm.texts import id_and_text
 from laurelink.session import literal_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_rows, prose, stated_in_sql, words_of
@@ -71,26 +74,67 @@ def test_odd_sketches_estimate_high_similarities():
     assert similarity.miss_rate < 1e-6
 
 
-def test_a_large_family_takes_linear_work_in_small_tiles(spark, monkeypatch):
-    chance, links, tile_sizes = random.Random(1), near_dedup._links, []
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of documents in every tile that gets compared."""
+    links, sizes = near_dedup._links, []
 
     def watched(tiles, *more):
-        tile_sizes.extend(row["count"] for row in tiles.groupBy(near_dedup._TILE).count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy(near_dedup._TILE).count().collect())
         return links(tiles, *more)
 
     monkeypatch.setattr(near_dedup, "_links", watched)
+    return sizes
+
+
+def test_a_large_family_takes_linear_work_in_small_tiles(spark, tile_sizes):
+    chance = random.Random(1)
     rows = [(n, altered(prose("family", 120), 2, chance)) for n in range(3000)]
     found = near_duplicate_groups(documents(spark, rows), Similarity(2))
     assert found.where("component_id = 0").count() == len(rows)
     assert sum(tile_sizes) < 3 * len(rows) and max(tile_sizes) < 120
 
 
+def test_a_crowd_around_one_passage_takes_linear_work_and_loses_no_link(spark, tile_sizes):
+    # The bare passage has 100 shingles. It alone is similar to others: to those that add at most 25.
+    passage = " ".join(f"w{n}" for n in range(104))
+    added = {0: 0} | {n: 20 + n % 10 for n in range(1, 3000)}
+    rows = [(n, " ".join([passage, *(f"{n}-{k}" for k in range(words))])) for n, words in added.items()]
+    found = near_duplicate_groups(documents(spark, rows), part_weight=80 * DOCUMENT_WEIGHT)
+    assert_same_rows(rows_of(found), [(n, 100 + words, 0 if words <= 25 else n) for n, words in added.items()])
+    assert sum(tile_sizes) < 5 * len(rows)
+
+
+def test_similar_texts_share_a_rare_bucket_with_an_anchor(spark):
+    chance = random.Random(3)
+    texts = [" ".join(chance.sample("abcdefghijklmnopqr", chance.randint(0, 18))) for _ in range(300)]
+    buckets, anchored = defaultdict(set), defaultdict(set)
+    for row in rare_buckets(id_and_text(documents(spark, list(enumerate(texts)))), Similarity(1)).collect():
+        buckets[row.doc_id].add(row.bucket)
+        anchored[row.doc_id] |= {row.bucket} if row.anchor else set()
+    pairs = combinations([(n, shingles(text, 1)) for n, text in enumerate(texts) if text], 2)
+    similar = [(one, other) for (one, a), (other, b) in pairs if 100 * len(a & b) >= 80 * len(a | b)]
+    assert similar and all(anchored[one] & buckets[other] or anchored[other] & buckets[one] for one, other in similar)
+
+
+def test_the_last_tiles_hold_just_the_pairs_that_are_due(spark):
+    rows = [(7, n, 1, 0 if n < 30 else n, n % 3 == 0) for n in range(50)]
+    members = literal_table(spark, rows, "neighbourhood long, doc_id long, weight long, component long, anchor boolean")
+    met = [
+        sorted((one.doc_id, other.doc_id))
+        for one, other in combinations(near_dedup._remaining_tiles(members, 4).collect(), 2)
+        if (one.part, one.partner) == (other.partner, other.part)
+    ]
+    assert sorted(met) == [[a, b] for a, b in combinations(range(50), 2) if b >= 30 and 0 in (a % 3, b % 3)]
+
+
 def test_only_the_buckets_of_a_family_are_united(spark):
     chance = random.Random(2)
     strangers = [(n, [chance.getrandbits(63) for _ in range(8)], [n % 10, 10 + n // 10]) for n in range(100)]
     family = [(n, [n] * 8, [20, 21, 22 + n % 2]) for n in range(100, 130)]
     sets = literal_table(spark, strangers + family, "doc_id long, sketch array<long>, buckets array<long>")
-    found = near_dedup._neighbourhoods(sets.selectExpr("*", "1 AS weight"), Similarity())
+    entries = sets.selectExpr("doc_id", "explode(buckets) AS bucket", "true AS anchor")
+    found = near_dedup._neighbourhoods(entries, sets.selectExpr("*", "1 AS weight"), Similarity())
     assert sorted(row["count"] for row in found.groupBy("neighbourhood").count().collect()) == [10] * 20 + [30]
 
 
