@@ -23,6 +23,7 @@ from laurelink.llm.tasks import SLICE_BYTES, Columns, map_batches
 from laurelink.llm.warc_format import (
     MAX_RECORD_BYTES,
     ArchiveReader,
+    InvalidRecord,
     Record,
     dictionary_frame,
     digest_label,
@@ -34,6 +35,8 @@ from laurelink.sources.files import Folder, NewFolder
 from laurelink.sources.scratch import stage
 
 SUFFIX = ".warc.zst"
+# One task decodes about this many bytes of an archive.
+SPLIT_BYTES = 128 << 20
 # Extension fields that tie a record, and the response that it revisits, to the rows they came from.
 PAGE_FIELD, ORIGINAL_PAGE_FIELD = "Page-ID", "Refers-To-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -76,22 +79,43 @@ def write_archives(
     return folder
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """One row per record of the ``.warc.zst`` files at ``path``; each file is streamed by one task.
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """One row per record of the ``.warc.zst`` files at ``path``.
 
     ``archive`` and ``offset`` locate the record's frame. ``headers`` and ``http_headers`` are maps
     with lower-case keys, and ``payload`` is as stored. A frame that is broken, or whose record is
     invalid or too large, gives a row with only its place and the ``error``; reading then goes on.
+
+    A file beyond ``split_bytes`` is decoded by several tasks. Its splits are found by hopping from
+    frame to frame, since a search for the magic number could end in a payload that is itself an archive.
     """
 
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for file, reader in _readers(batches, max_record_bytes):
+            for start, stop in reader.splits(split_bytes):
+                yield {"path": [file["path"]], "start": [start], "stop": [stop]}
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for archive in (archive for batch in batches for archive in batch["path"].to_pylist()):
-            system, location = _locate(archive)
-            with system.open_input_file(location) as stream:
-                yield from _record_batches(archive, ArchiveReader(stream, max_record_bytes))
+        for split, reader in _readers(batches, max_record_bytes):
+            yield from _record_batches(split["path"], reader.read(split["start"], split["stop"]))
 
     files = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(path)
-    return map_batches(files.select("path"), read, _RECORDS)
+    splits = files.where(F.col("length") <= split_bytes).selectExpr("path", "0L AS start", "length AS stop")
+    large = files.where(F.col("length") > split_bytes).select("path")
+    if not large.isEmpty():
+        pieces = stage(map_batches(large, cut, "path string, start long, stop long"))
+        splits = splits.union(pieces.repartition(pieces.count()))
+    return map_batches(splits, read, _RECORDS)
+
+
+def _readers(batches: Iterable[pa.RecordBatch], max_record_bytes: int) -> Iterator[tuple[dict, ArchiveReader]]:
+    """Each row with a reader of the file at its ``path``, which stays open until the next row is asked for."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        system, location = _locate(row["path"])
+        with system.open_input_file(location) as stream:
+            yield row, ArchiveReader(stream, max_record_bytes)
 
 
 def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
@@ -169,8 +193,7 @@ def _write_archive(folder: str, dictionary: bytes | None, records: Iterable[byte
     return name
 
 
-def _record_batches(archive: str, reader: ArchiveReader) -> Iterator[Columns]:
-    entries = iter(reader)
+def _record_batches(archive: str, entries: Iterator[tuple[int, Record | InvalidRecord]]) -> Iterator[Columns]:
     while True:
         rows, held = [], 0
         while held < SLICE_BYTES and (entry := next(entries, None)):

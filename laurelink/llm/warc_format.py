@@ -8,6 +8,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -25,6 +26,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 20
 # Frames are decoded in steps of this many bytes, so that one that unpacks to too much is noticed in time.
 _STEP_BYTES = 2048
+# From RFC 8878: the longest frame header, the flag of a checksum in it, and the block that repeats one stored byte.
+_MAX_HEADER_BYTES, _HAS_CHECKSUM, _RLE_BLOCK = 18, 0x04, 1
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)", re.DOTALL)
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 
@@ -114,11 +117,27 @@ class ArchiveReader:
         self._stream, self._max_record_bytes = stream, max_record_bytes
         self._buffer, self._buffer_start = b"", 0
         self._decompressor = zstandard.ZstdDecompressor()
+        self._size = stream.seek(0, 2)
 
     def __iter__(self) -> Iterator[tuple[int, Record | InvalidRecord]]:
-        """Each frame's offset with its record or its fault. After a broken frame, reading resumes at the next."""
-        start = 0
-        while magic := self._peek(start, 4):
+        return self.read(0, self._size)
+
+    def splits(self, split_bytes: int) -> Iterator[tuple[int, int]]:
+        """Ranges of whole frames, of about ``split_bytes`` each. Only the lengths of frames and blocks are read."""
+        start = place = 0
+        while place < self._size:
+            place = self._frame_end(place) or self._next_frame(place + 1)
+            if place - start >= split_bytes or place >= self._size:
+                yield start, place
+                start = place
+
+    def read(self, start: int, stop: int) -> Iterator[tuple[int, Record | InvalidRecord]]:
+        """The offset and the record or fault of each frame in a split. A broken frame is left for the next one."""
+        if start and self._peek(0, 4) == DICTIONARY_MAGIC:
+            # A broken dictionary is reported by the first split alone.
+            with suppress(InvalidRecord, zstandard.ZstdError):
+                self._load_dictionary(self._skip(0))
+        while start < stop and (magic := self._peek(start, 4)):
             end = None
             try:
                 if magic in SKIPPABLE_MAGICS:
@@ -140,10 +159,31 @@ class ArchiveReader:
 
     def _skip(self, start: int) -> int:
         end = start + 8 + int.from_bytes(self._peek(start, 8)[4:], "little")
-        if end > self._stream.seek(0, 2):
+        if end > self._size:
             raise InvalidRecord("truncated skippable frame")
         return end
 
+    def _frame_end(self, start: int) -> int | None:
+        """Where a frame says that it ends, if another frame or the end of the archive is there."""
+        try:
+            end = self._skip(start) if self._peek(start, 4) in SKIPPABLE_MAGICS else self._skip_blocks(start)
+        except (InvalidRecord, zstandard.ZstdError):
+            return None
+        return end if self._peek(end, 4) in (FRAME_MAGIC, b"", *SKIPPABLE_MAGICS) else None
+
+    def _skip_blocks(self, start: int) -> int:
+        header = self._peek(start, _MAX_HEADER_BYTES)
+        if not header.startswith(FRAME_MAGIC):
+            raise InvalidRecord("no frame")
+        place, is_last = start + zstandard.frame_header_size(header), False
+        while not is_last:
+            block = int.from_bytes(self._peek(place, 3), "little")
+            is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
+            place += 3 + (1 if kind == _RLE_BLOCK else size) + (4 if is_last and header[4] & _HAS_CHECKSUM else 0)
+            if place > self._size:
+                raise InvalidRecord("truncated frame")
+        return place
+
     def _load_dictionary(self, end: int) -> None:
         content = self._decode(8)[0] if self._peek(8, 4) == FRAME_MAGIC else self._peek(8, end - 8)
         self._decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))

@@ -1,4 +1,5 @@
 import io
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -6,7 +7,7 @@ import zstandard
 
 from laurelink.llm import jobs
 from laurelink.llm.warc import read_archives, write_archives
-from laurelink.llm.warc_format import DICTIONARY_MAGIC, ArchiveReader, Record, digest_label
+from laurelink.llm.warc_format import DICTIONARY_MAGIC, ArchiveReader, Record, digest_label, format_record
 from laurelink.session import literal_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import odd_rows, prose, stated_in_sql
@@ -28,7 +29,13 @@ def skippable(magic, content):
 
 
 def outcomes(archive, **options):
-    found = ArchiveReader(io.BytesIO(archive), **options)
+    """What an archive holds. Reading it in the smallest splits must give the same."""
+
+    def reader():
+        return ArchiveReader(io.BytesIO(archive), **options)
+
+    found = list(reader())
+    assert repr([entry for split in reader().splits(1) for entry in reader().read(*split)]) == repr(found)
     return [entry.payload if isinstance(entry, Record) else str(entry) for _, entry in found]
 
 
@@ -46,6 +53,7 @@ def test_the_dictionary_is_loaded_from_the_leading_frame(packed):
     assert [offset for offset, _ in entries] == [len(lead), len(lead + record + note)]
     assert {(entry.payload, entry.headers["note"]) for _, entry in entries} == {(b"hello", "one two")}
     assert "ictionary" in outcomes(record)[0]
+    assert outcomes(lead + record + note + record) == [b"hello"] * 2
 
 
 @pytest.mark.parametrize(
@@ -75,6 +83,23 @@ def test_truncated_and_empty_archives():
     assert outcomes(frame(RECORD) + frame(RECORD)[:30]) == [b"hello", "truncated frame"]
     assert outcomes(skippable(DICTIONARY_MAGIC, bytes(50))[:20]) == ["truncated skippable frame"]
     assert outcomes(b"") == []
+    assert all(len(outcomes(frame(RECORD) + frame(RECORD)[:size])) == 2 for size in range(1, len(frame(RECORD))))
+
+
+def test_no_split_begins_in_a_payload_that_holds_an_archive():
+    noise = random.Random(0).randbytes(600_000)
+    payload = noise[:300_000] + frame(RECORD) + noise[300_000:] + bytes(400_000)
+    record = frame(format_record({"WARC-Type": "metadata", "WARC-Record-ID": "<a>", "WARC-Date": "2024"}, payload))
+    assert frame(RECORD) in record
+    assert outcomes(record + zstandard.compress(RECORD) + record) == [payload, b"hello", payload]
+
+
+def test_a_large_archive_is_decoded_by_many_tasks(spark, tmp_path):
+    folder = write_archives(pages(spark, [(n, None, prose(n, 99)) for n in range(300)]).coalesce(1), str(tmp_path))
+    (archive,) = tmp_path.rglob("*.warc.zst")
+    in_splits = read_archives(spark, folder, split_bytes=archive.stat().st_size // 10)
+    assert in_splits.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert in_splits.orderBy("offset").collect() == read_archives(spark, folder).collect()
 
 
 @pytest.mark.parametrize("min_bytes", [0, 4, None])
