@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from laurelink.llm.tasks import Columns, bounds_of, map_groups, map_texts, number_runs
 from laurelink.llm.texts import id_and_valid_text
 from laurelink.llm.tokenizing import load_encoder, pre_tokens
+from laurelink.operators.lookup import lookup
 from laurelink.sources.scratch import stage
 
 # Pieces are packed in random groups of about this many. Each fills thousands of sequences and leaves one part-filled.
@@ -101,8 +102,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its gapless ``offset`` there.
 
     Other columns are carried along, and only the lengths go to the packing tasks. Equally long
-    pieces are placed in the order of ``doc_id`` and ``piece``. No pieces give no rows; a length
-    that is null or outside 1..capacity is refused.
+    pieces are placed in the order of ``doc_id`` and ``piece``. Any share of the rows may have one id,
+    or none. No pieces give no rows; a length that is null or outside 1..capacity is refused.
     """
     rows = stage(pieces.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
     sizes = rows.select("row_id", "row.doc_id", "row.piece", "row.length")
@@ -116,12 +117,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES
         numbers, offsets = np.array(best_fit(group["length"].to_pylist(), capacity)).T
         return {"row_id": group["row_id"], "sequence_id": group["group"].to_numpy() << 32 | numbers, "offset": offsets}
 
-    group = F.pmod(F.xxhash64(F.coalesce("doc_id", "row_id"), "piece"), F.lit(max(1, ceil(count / pieces_per_group))))
-    places = map_groups(sizes.withColumn("group", group), ["group"], pack, "row_id long, sequence_id long, offset long")
+    grouped = _in_groups(sizes, max(1, ceil(count / pieces_per_group)), 2 * pieces_per_group)
+    places = map_groups(grouped, ["group"], pack, "row_id long, sequence_id long, offset long")
     carried = [F.col("row")[name].alias(name) for name in pieces.columns if name not in ("sequence_id", "offset")]
     return rows.join(places, "row_id").select(*carried, "sequence_id", "offset")
 
 
+def _in_groups(sizes: DataFrame, groups: int, max_size: int) -> DataFrame:
+    """Add a ``group`` that follows from the piece alone. One that a repeated id overfills spills into the next."""
+    dealt = sizes.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    overfull = stage(dealt.groupBy("group").agg(F.ceil(F.count("*") / max_size).alias("parts")).where("parts > 1"))
+    if overfull.isEmpty():
+        return dealt
+    part = F.pmod(F.xxhash64("row_id"), F.coalesce("parts", F.lit(1)))
+    return lookup(dealt, {"group": overfull}, ["row_id"]).withColumn("group", (F.col("group") + part) % groups)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for an attention mask."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
