@@ -17,6 +17,7 @@ from laurelink.llm.quality_classifier import ACCEPTED_FROM, fit_classifier, qual
 from laurelink.llm.quality_rules import BASE_RULES, learn_quality_rules, text_statistics
 from laurelink.llm.selection import quality_labels
 from laurelink.llm.sentence_pieces import encode_texts
+from laurelink.llm.token_counts import apply_edits, count_tokens
 from laurelink.llm.tokenizing import tokenizer_path
 from laurelink.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_parts
 from laurelink.llm.warc import ORIGINAL_PAGE_FIELD, PAGE_FIELD, read_archives, write_archives
@@ -25,6 +26,7 @@ from laurelink.sources.scratch import output_folder, stage
 from laurelink.sources.tables import read_table
 
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 4096, 1
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 URL_RULES = (
@@ -78,6 +80,25 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(labelled, F.col("good"), URL_RULES)
 
 
+def count_document_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    edits_path: str | None = None,
+    counts_path: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Count the tokens of every document, after the edits in the Parquet table at ``edits_path`` if one is given.
+
+    ``counts_path`` names a saved result of this job to go on from; only the edited regions are then encoded.
+    """
+    tokenizer = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
+    if counts_path:
+        counted = spark.read.parquet(counts_path)
+    else:
+        counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    return apply_edits(counted, spark.read.parquet(edits_path), tokenizer) if edits_path else counted
+
+
 def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under an n-gram model of the corpus. A seventh of them are held out of its training."""
     scores = score_documents(read_table(spark, data_dir, "documents"), training=~_in_fold(2, 7))

@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from laurelink.cli import main
+from laurelink.llm import jobs
 from laurelink.llm.token_counts import apply_edits, count_tokens
 from laurelink.llm.tokenizing import tokenizer_path
+from laurelink.plans import jobs_of
 from laurelink.session import literal_table
 from laurelink.sources.scratch import stage
 from tests.compare import assert_same_rows, rows_of
@@ -75,3 +78,16 @@ def test_only_the_surroundings_of_an_edit_are_encoded_again(spark):
     touched, untouched = edited.orderBy("doc_id").collect()
     assert 0 < touched.encoded_chars < 1000 and touched.token_change == touched.n_tokens - before.n_tokens
     assert (untouched.encoded_chars, untouched.token_change) == (0, 0)
+
+
+def test_the_job_goes_on_from_its_saved_counts_without_the_documents(spark, tmp_path):
+    def run(**folders):
+        options = [f"--{name.replace('_', '-')}={tmp_path / folder}" for name, folder in folders.items()]
+        assert main(["count_document_tokens", *options], jobs_of(jobs)) == 0
+        return spark.read.parquet(str(tmp_path / folders["save"]))
+
+    documents(spark, [(1, "one two three"), (2, None)]).write.parquet(str(tmp_path / "in" / "documents.parquet"))
+    edits(spark, [(1, 0, 4, 3, "and a half,")]).write.parquet(str(tmp_path / "edits"))
+    assert_counted(run(data_dir="in", save="first"), [(1, "one two three"), (2, None)], TOKENIZER)
+    second = run(data_dir="absent", counts_path="first", edits_path="edits", save="second")
+    assert_counted(second, [(1, "one and a half, three"), (2, None)], TOKENIZER)
