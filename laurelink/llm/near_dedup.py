@@ -5,8 +5,8 @@ Candidate pairs never become rows. The band buckets of a family of near copies a
 sketches; only the documents that then still have a partner get their texts, and it returns just
 enough links to connect them.
 
-1. A small neighbourhood is a single tile. A crowded one is cut at random in two ways, which
-   connects even a huge family of near copies in linear time.
+1. A small neighbourhood is a single tile. A crowded one is cut at random in two ways into *trial*
+   tiles, which confirm only likely pairs. That connects even a huge family of near copies in linear time.
 2. If many documents then remain outside its main component, they share a passage rather than being
    copies. Such a *crowd* is regrouped by its rarest shingles, which parts all that cannot be similar.
 3. What is still outside the main component of a neighbourhood is compared with the rest of it, so
@@ -42,7 +42,8 @@ _SUMMARIES = "doc_id long, weight long, n_shingles long, digest binary, sketch a
 _MEMBER = ["doc_id", "weight", "sketch"]
 _TILE = ["neighbourhood", "low_part", "high_part"]
 _TILE_ROWS = (
-    "neighbourhood long, low_part long, high_part long, part long, doc_id long, component long, sketch array<long>"
+    "neighbourhood long, low_part long, high_part long, is_trial boolean, "
+    "part long, doc_id long, component long, sketch array<long>"
 )
 
 
@@ -160,7 +161,7 @@ def _random_part(parts: Column | str, seed: int = 0) -> Column:
 def _random_tiles(members: DataFrame) -> DataFrame:
     one, another = _random_part("parts", 1), F.col("parts") + _random_part("parts", 2)
     parts = F.when(F.col("parts") > 1, F.array(one, another)).otherwise(F.array(one))
-    tiles = members.withColumn("part", F.explode(parts))
+    tiles = members.withColumn("part", F.explode(parts)).withColumn("is_trial", F.col("parts") > 1)
     return tiles.withColumns({"low_part": F.col("part"), "high_part": F.col("part"), "component": F.col("doc_id")})
 
 
@@ -188,6 +189,7 @@ def _remaining_tiles(members: DataFrame, part_weight: int) -> DataFrame:
         lookup(members, {"neighbourhood": layouts}, ["doc_id"])
         .select("*", F.inline(F.array(roles.otherwise(role(3, 1, 1)))))
         .where("partners.start < partners.end")
+        .withColumn("is_trial", F.lit(False))
         .withColumn("part", F.col("own.start") + _random_part(F.expr("own.end - own.start")))
         .withColumn("partner", F.expr("explode(sequence(partners.start, partners.end - 1))"))
     )
@@ -213,7 +215,8 @@ def _candidates(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     """``[i, j]``: whether this tile has to settle the pair, and its sketches let it pass."""
     component, part = tile["component"].to_numpy(), tile["part"].to_numpy()
     is_due = (part[:, None] != part) | (tile["low_part"][0] == tile["high_part"][0])
-    return is_due & (component[:, None] != component) & similarity.may_be_similar(tile["sketch"])
+    is_close = similarity.may_be_similar(tile["sketch"], only_likely=tile["is_trial"][0].as_py())
+    return is_due & (component[:, None] != component) & is_close
 
 
 def _connect(tile: pa.Table, similarity: Similarity) -> Columns:

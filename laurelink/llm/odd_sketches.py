@@ -46,6 +46,14 @@ class Similarity:
     @cached_property
     def max_distance(self) -> int:
         """The most bits in which the sketches of a similar pair differ, but for ``sketch_miss_rate`` of such pairs."""
+        return self._distance_exceeded_by(self.sketch_miss_rate)
+
+    @cached_property
+    def likely_distance(self) -> int:
+        """Up to this many differing bits, two sketches estimate that their texts are similar."""
+        return self._distance_exceeded_by(0.5)
+
+    def _distance_exceeded_by(self, share: float) -> int:
         set_share = np.arange(SKETCH_BITS + 1) / SKETCH_BITS
 
         def flip(odds: np.ndarray) -> np.ndarray:
@@ -54,7 +62,7 @@ class Similarity:
         odds, agreement = (set_share == 0).astype(float), self.percent / 100
         for _ in range(self.bands * self.band_samples):
             odds = agreement * odds + (1 - agreement) * flip(flip(odds))
-        return int(np.flatnonzero(np.cumsum(odds[::-1])[::-1] > self.sketch_miss_rate)[-1])
+        return int(np.flatnonzero(np.cumsum(odds[::-1])[::-1] > share)[-1])
 
     def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes."""
@@ -79,13 +87,13 @@ class Similarity:
             "buckets": list(buckets.reshape(len(sets), -1)),
         }
 
-    def may_be_similar(self, sketches: pa.ChunkedArray) -> np.ndarray:
+    def may_be_similar(self, sketches: pa.ChunkedArray, only_likely: bool = False) -> np.ndarray:
         """``[i, j]``: whether sketches i and j are close enough for their texts to be similar."""
         words = pc.list_flatten(sketches).to_numpy().view(np.uint64).reshape(len(sketches), -1)
         distances = np.zeros((len(words), len(words)), np.uint16)
         for column in words.T:
             distances += np.bitwise_count(column[:, None] ^ column)
-        return distances <= self.max_distance
+        return distances <= (self.likely_distance if only_likely else self.max_distance)
 
     def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's shingles as small numbers that, unlike hashes, are equal only for equal shingles."""
