@@ -13,6 +13,8 @@ from laurelink.functions.numbers import DECIMAL_NUMBER, INTEGER
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'{_OPENED}"|[^",\r\n]*+'
 _RECORD = rf"^(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
+# While a file is being cut, a line may still end in the carriage return of a CRLF.
+_CLOSED = rf'{_OPENED}"(?=,|\r?\z)'
 
 _SPELLINGS = {IntegralType: INTEGER, FractionalType: DECIMAL_NUMBER, BooleanType: r"(?i)^(?:true|false)\z"}
 
@@ -27,9 +29,24 @@ def is_well_quoted(record: Column) -> Column:
     return record.rlike(_RECORD)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a record's first line leaves a quoted field open. A quote that does not start a field opens none."""
-    return line.rlike(rf'^(?:(?>{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z')
+def has_stray_quote(record: Column) -> Column:
+    """Whether a field that is not properly quoted holds a quote."""
+    return ~record.rlike(rf'^(?>{_CLOSED}|[^",]*+)(?:,(?>{_CLOSED}|[^",]*+))*+\r?\z')
+
+
+def has_lone_quote(line: Column) -> Column:
+    """Whether a quote is left over when doubled ones are set aside. Only then can a line open or close a field."""
+    return line.contains('"') & F.replace(line, F.lit('""')).contains('"')
+
+
+def leaves_field_open(line: Column) -> Column:
+    """Whether a record's first line ends within a field that starts with a quote."""
+    return line.rlike(rf"^(?:(?!{_OPENED}\z)(?>{_CLOSED}|[^,]*+),)*+{_OPENED}\z")
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a field that is open before the line is closed in it, right before a comma or the line's end."""
+    return F.concat(F.lit('"'), line).rlike(f"^{_CLOSED}")
 
 
 def split_record(record: Column) -> Column:

@@ -1,10 +1,12 @@
 """Jobs that bring source data in.
 
-With ``files_dir``, deliveries are read from the CSV files in that folder instead of from their table.
+With ``files_dir``, deliveries are read from the CSV files below that folder instead of from their
+table. A file is then named by its path below the folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laurelink.functions.csv_fields import has_stray_quote
 from laurelink.integration.matching import AWARD_ID
 from laurelink.operators.groups import sort_terms
 from laurelink.sources.award_files import award_file_verdicts, import_awards
@@ -12,6 +14,7 @@ from laurelink.sources.catalogue_files import extract_deliveries, file_contracts
 from laurelink.sources.csv_records import numbered_records
 from laurelink.sources.deliveries import delivered_lines
 from laurelink.sources.extracts import award_extract, with_winner_text
+from laurelink.sources.file_tree import FileTree
 from laurelink.sources.scratch import output_folder, stage
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import read_table
@@ -19,7 +22,9 @@ from laurelink.sources.tables import read_table
 
 def cut_csv_files(spark: SparkSession, files_dir: str) -> DataFrame:
     """Cut raw CSV files into numbered records, keeping quoted line breaks inside and marking broken quoting."""
-    return numbered_records(spark, files_dir)
+    tree = FileTree(spark, files_dir)
+    records = numbered_records(tree.lines(), tree.file_name()).select("file_name", "line_no", "first_line", "line_text")
+    return records.withColumn("broken_quoting", has_stray_quote(records.line_text))
 
 
 def check_file_contracts(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Gating delivered catalogue files one by one, so that a bad file does not hold up the good ones."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +9,37 @@ from laurelink.functions.text import has_text
 from laurelink.operators.lookup import lookup
 from laurelink.quality.checks import CRITICAL, evaluate_rows
 from laurelink.quality.rules import LISTING_CHECKS
-from laurelink.sources.catalogue_files import file_contracts, typed_records
+from laurelink.sources.catalogue_files import file_contracts, parse_once
 from laurelink.sources.scratch import stage
 
+ADMITTED = ("passed", "warned")
+
+
+@dataclass(frozen=True)
+class GatedFiles:
+    """The ``file_contracts``, ``typed_records`` and ``file_verdicts`` of some files, each computed once."""
+
+    contracts: DataFrame
+    records: DataFrame
+    verdicts: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "GatedFiles":
+        contracts = stage(file_contracts(lines))
+        records = parse_once(lines, contracts)
+        return cls(contracts, records, stage(file_verdicts(contracts, records.where("problem IS NULL"))))
+
+    def admitted(self) -> DataFrame:
+        """The good records of the files that passed or were only warned of."""
+        good = self.records.where("problem IS NULL").drop("problem", "line_text")
+        judged = lookup(good, {"file_name": self.verdicts.select("file_name", "verdict")}, ["line_no"])
+        return judged.where(F.col("verdict").isin(*ADMITTED)).drop("verdict")
+
 
 def gate_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``file_verdicts``, and the good records with artists of the files that passed or were only warned of."""
-    contracts = stage(file_contracts(lines))
-    good = stage(typed_records(lines, contracts).where("problem IS NULL").drop("problem", "line_id", "line_text"))
-    verdicts = stage(file_verdicts(contracts, good))
-    judged = lookup(good, {"file_name": verdicts.select("file_name", "verdict")}, ["line_no"])
-    admitted = judged.where(F.col("verdict").isin("passed", "warned") & has_text(F.col("artists")))
-    return verdicts, admitted.drop("verdict")
+    """The ``file_verdicts``, and the admitted records that name artists."""
+    files = GatedFiles.of(lines)
+    return files.verdicts, files.admitted().where(has_text(F.col("artists"))).drop("line_id")
 
 
 def file_verdicts(contracts: DataFrame, good_records: DataFrame) -> DataFrame:

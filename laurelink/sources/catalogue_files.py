@@ -63,6 +63,17 @@ def typed_records(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(lines: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The ``typed_records``, staged for several readers. Only the bad ones keep their text."""
+    return stage(typed_records(lines, contracts).withColumn("line_text", F.expr("nvl2(problem, line_text, NULL)")))
+
+
+def raw_extract(good_records: DataFrame, lines: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Good ones among the ``typed_records`` of these lines, with their origin and the contract columns."""
+    listings = with_duration_minutes(_with_row_index(good_records, lines, contracts))
+    return listings.selectExpr("file_name", "line_no", *CATALOGUE_EXTRACT)
+
+
 def _with_row_index(records: DataFrame, lines: DataFrame, contracts: DataFrame) -> DataFrame:
     """Where a file has no index column, give each record the number of records before it, bad ones included."""
     counted = with_earlier_records(records, lines, contracts.where("accepted AND index_column IS NULL"))
@@ -80,10 +91,9 @@ def extract_deliveries(lines: DataFrame, store: TableStore) -> DataFrame:
     No record vanishes: the others are stored as ``unreadable_records`` or belong to ``refused_files``.
     """
     contracts = stage(file_contracts(lines))
-    records = typed_records(lines, contracts)
-    good = with_duration_minutes(_with_row_index(records.where("problem IS NULL"), lines, contracts))
+    records = parse_once(lines, contracts)
     tables = {
-        "catalogue": good.selectExpr("file_name", "line_no", *CATALOGUE_EXTRACT),
+        "catalogue": raw_extract(records.where("problem IS NULL"), lines, contracts),
         "unreadable_records": unreadable(records),
         "refused_files": contracts.where("NOT accepted").select("file_name", "missing_columns", "records"),
     }
@@ -99,10 +109,10 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     contracts = stage(file_contracts(lines))
     files = contracts.take(2)
     if len(files) != 1:
-        raise SourceContractError(f"{path} must be one file with a header")
+        raise SourceContractError(f"{path} must be one file")
     if missing := files[0].missing_columns:
         raise SourceContractError(f"{path} lacks the required columns {', '.join(missing)}")
-    records = typed_records(lines, contracts)
+    records = parse_once(lines, contracts)
     if bad := unreadable(records).orderBy("line_no").first():
         raise SourceContractError(f"line {bad.line_no} after the header of {path}: {bad.problem}")
     return _with_row_index(records, lines, contracts).selectExpr(*LISTINGS.names)

@@ -1,28 +1,32 @@
 """Cutting CSV files of any size into records.
 
 Spark's own reader gives a file with line breaks in its fields to a single task. Here files are
-split anywhere. A line either keeps, flips or fixes the state of being inside a quoted field; these
-effects are composed within each split and then across the splits of a file.
+split anywhere. Only lines with a lone quote matter: each may close the field that the one before
+it left open, and may leave one open itself. What a line does in either case is composed within
+each split and then across the splits of a file, which tells every line where its record starts.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laurelink.functions.csv_fields import ends_inside_quotes, is_well_quoted
+from laurelink.functions.csv_fields import closes_field, has_lone_quote, leaves_field_open
 from laurelink.operators.lookup import lookup
 from laurelink.operators.ordering import running_total
 from laurelink.sources.scratch import stage
 
 _SPLIT = ("file_name", "split")
+_IN_SPLIT = "OVER (PARTITION BY file_name, split ORDER BY line_no)"
+_IN_FILE = "OVER (PARTITION BY file_name ORDER BY split)"
 
 
-def cut_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record's ``line_text``, as it stands before its line feed, and as ``line_no`` the lines before it.
+def cut_records(scan: DataFrame, file_name: Column) -> DataFrame:
+    """The records of a text scan: ``line_text`` as it stands before its line feed, and ``line_no`` lines before it.
 
-    A quote opens a field only at that field's start, and only a line feed outside quoted fields
-    ends a record, however long. A quote that never closes spoils just its own line.
+    A quote opens a field only at that field's start, and only if it is closed right before a comma
+    or a line end. So a stray quote, or one that never closes, spoils just its own line. Only a line
+    feed outside quoted fields ends a record, however long.
     """
-    lines = _numbered_lines(spark, path)
+    lines = _numbered_lines(scan, file_name)
     marked = lookup(lines, {("file_name", "line_no"): stage(_continued_lines(lines))}, ["line_id"])
     rejoined = (
         marked.where("start IS NOT NULL")
@@ -32,78 +36,79 @@ def cut_records(spark: SparkSession, path: str) -> DataFrame:
             F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text"),
         )
     )
-    return rejoined.unionByName(marked.where("start IS NULL").select(rejoined.columns))
+    return stage(rejoined.unionByName(marked.where("start IS NULL").select(rejoined.columns)))
 
 
-def numbered_records(spark: SparkSession, path: str) -> DataFrame:
+def numbered_records(scan: DataFrame, file_name: Column) -> DataFrame:
     """``cut_records`` with ``line_no`` counting each file's records from 0, and ``first_line`` its lines from 1."""
-    records = cut_records(spark, path).selectExpr("file_name", "line_no + 1 AS first_line", "line_text", "1L AS tally")
-    return running_total(records, ["file_name"], "first_line", "tally").select(
-        "file_name",
-        F.col("tally_before").alias("line_no"),
-        "first_line",
-        "line_text",
-        (~is_well_quoted(F.expr(r"trim(TRAILING '\r' FROM line_text)"))).alias("broken_quoting"),
-    )
+    records = cut_records(scan, file_name)
+    counted = running_total(records.withColumn("tally", F.lit(1)), ["file_name"], "line_no", "tally")
+    numbers = {"line_no": F.col("tally_before"), "first_line": F.col("line_no") + 1}
+    return counted.withColumns(numbers).select(*records.columns, "first_line")
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(scan: DataFrame, file_name: Column) -> DataFrame:
     """Each text line and its ``line_no`` in its file: its place in its split plus the earlier splits."""
     lines = stage(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS split",
-            "_metadata.file_modification_time AS received_at",
-            "monotonically_increasing_id() AS line_id",
-            "value AS line_text",
+        scan.select(
+            file_name,
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line_text"),
         )
     )
-    earlier_lines = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY split) - count(*)"
-    shifts = lines.groupBy(*_SPLIT).agg(F.expr(f"{earlier_lines} - min(line_id) AS shift"))
-    return lookup(lines, {_SPLIT: shifts}, ["line_id"]).withColumn("line_no", F.expr("line_id + shift"))
+    shifts = lines.groupBy(*_SPLIT).agg(F.expr(f"sum(count(*)) {_IN_FILE} - count(*) - min(line_id) AS shift"))
+    return lookup(lines, {_SPLIT: stage(shifts)}, ["line_id"]).withColumn("line_no", F.expr("line_id + shift"))
 
 
 def _continued_lines(lines: DataFrame) -> DataFrame:
-    """The ``start`` of each line's record, where that spans several. The lines that change the state pair up."""
+    """The ``start`` of each line's record, where that spans several."""
+    in_split = stage(_traced_within_splits(lines))
+    ends = [F.max_by(name, "line_no").alias(name) for name in ("if_shut", "if_open", "start_if_shut", "start_if_open")]
+    own_start = "if(begins_open, start_if_open, start_if_shut)"
+    splits = (
+        _composed(in_split.groupBy(*_SPLIT).agg(*ends), ("file_name",), "split")
+        .withColumn("begins_open", F.expr(f"lag(if_shut, 1, false) {_IN_FILE}"))
+        .withColumn("last_start", F.expr(f"max({own_start}) {_IN_FILE}"))
+        .selectExpr(*_SPLIT, "begins_open", f"lag(last_start) {_IN_FILE} AS earlier_start")
+    )
     return (
-        running_total(_state_changes(lines).withColumn("changes", F.lit(1)), ["file_name"], "line_no", "changes")
-        .groupBy("file_name", F.expr("changes_before DIV 2"))
-        .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
-        .selectExpr("file_name", "explode(sequence(start, end)) AS line_no", "start")
+        lookup(in_split, {_SPLIT: splits}, ["line_no"])
+        .withColumn("start", F.expr(f"nvl({own_start}, earlier_start)"))
+        .where("start < line_no")
+        .groupBy("file_name", "start")
+        .agg(F.expr("explode(sequence(start, max(line_no))) AS line_no"))
     )
 
 
-def _state_changes(lines: DataFrame) -> DataFrame:
-    """The lines that start outside a quoted field and end inside one, or the other way round."""
+def _traced_within_splits(lines: DataFrame) -> DataFrame:
+    """For each line with a lone quote: whether it leaves a field open, and the line on which its record starts.
+
+    Both are given for the case that no field is open where its split begins, and for the case that
+    one is. A start before the split is null.
+    """
     text = F.col("line_text")
-    effects = lines.where(text.contains('"')).select(
-        *_SPLIT,
-        "line_no",
-        ends_inside_quotes(text).alias("from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("from_inside"),
-    )
-    in_split = stage(_composed(effects, _SPLIT, "line_no"))
-    splits = in_split.groupBy(*_SPLIT).agg(*[F.max_by(name, "line_no").alias(name) for name in effects.columns[-2:]])
-    starts = _composed(splits, ("file_name",), "split").selectExpr(
-        *_SPLIT, "lag(from_outside, 1, false) OVER (PARTITION BY file_name ORDER BY split) AS starts_inside"
-    )
-    before = "nvl(lag(inside) OVER (PARTITION BY file_name, split ORDER BY line_no), starts_inside)"
-    return (
-        lookup(in_split, {_SPLIT: starts}, ["line_no"])
-        .withColumn("inside", F.expr("if(starts_inside, from_inside, from_outside)"))
-        .withColumn("is_change", F.expr(f"inside <> {before}"))
-        .where("is_change")
-        .select("file_name", "line_no")
+    effects = (
+        lines.where(has_lone_quote(text))
+        .withColumns({"closes": closes_field(text), "if_shut": leaves_field_open(text)})
+        .withColumn("if_open", F.when(F.col("closes"), leaves_field_open(F.concat(F.lit('"'), text))))
+        .selectExpr(*_SPLIT, "line_no", "closes", "if_shut", "nvl(if_open, if_shut) AS if_open")
     )
+    traced = _composed(effects, _SPLIT, "line_no")
+    for case, at_first in (("if_shut", "false"), ("if_open", "true")):
+        traced = traced.withColumn("continues", F.expr(f"closes AND lag({case}, 1, {at_first}) {_IN_SPLIT}"))
+        traced = traced.withColumn(f"start_{case}", F.expr(f"max(if(continues, NULL, line_no)) {_IN_SPLIT}"))
+    return traced.drop("closes", "continues")
 
 
 def _composed(steps: DataFrame, keys: tuple[str, ...], order: str) -> DataFrame:
-    """Turn where each step ends, ``from_outside`` and ``from_inside``, into where all steps up to it end.
+    """Turn whether each step leaves a field open, ``if_shut`` and ``if_open``, into whether all steps up to it do.
 
     That is the state which the last fixing step left, or else the one at the start, flipped as often as since then.
     """
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flipped = F.expr("count_if(from_outside AND NOT from_inside)").over(so_far) % 2 == 1
-    fixed = F.last(F.expr("if(from_outside = from_inside, from_outside <> flipped, NULL)"), True).over(so_far)
-    ends = ("nvl(fixed, false) <> flipped AS from_outside", "nvl(fixed, true) <> flipped AS from_inside")
-    return steps.withColumn("flipped", flipped).withColumn("fixed", fixed).selectExpr(*keys, order, *ends)
+    flipped = F.expr("count_if(if_shut AND NOT if_open)").over(so_far) % 2 == 1
+    fixed = F.last(F.expr("if(if_shut = if_open, if_shut <> flipped, NULL)"), True).over(so_far)
+    ends = {"if_shut": F.expr("nvl(fixed, false) <> flipped"), "if_open": F.expr("nvl(fixed, true) <> flipped")}
+    return steps.withColumn("flipped", flipped).withColumn("fixed", fixed).withColumns(ends).drop("flipped", "fixed")

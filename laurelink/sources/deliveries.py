@@ -15,7 +15,9 @@ from laurelink.operators.groups import first_per_group
 from laurelink.operators.lookup import lookup
 from laurelink.operators.ordering import running_total
 from laurelink.operators.sizing import use_all_cores
-from laurelink.sources.csv_records import cut_records
+from laurelink.sources.csv_records import cut_records, numbered_records
+from laurelink.sources.file_tree import FileTree
+from laurelink.sources.scratch import stage
 from laurelink.sources.tables import DELIVERED_LINES, read_table
 
 
@@ -25,9 +27,31 @@ def delivered_lines(spark: SparkSession, data_dir: str, table: str, files_dir: s
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of CSV files as ``DELIVERED_LINES``, numbered by the line they start on; empty lines are skipped."""
-    records = cut_records(spark, path).withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
-    return records.where("line_text <> ''").select(DELIVERED_LINES.names)
+    """The records of a ``FileTree`` as ``DELIVERED_LINES``, numbered by the line they start on.
+
+    Empty lines are skipped. An empty file has a single line without text, so that it gets its verdict too.
+    """
+    tree = FileTree(spark, path)
+    scan = tree.lines()
+    records = _without_line_ends(cut_records(scan, tree.file_name())).where("line_text <> ''")
+    return _with_headerless_files(records, tree.listing(scan))
+
+
+def read_landed_files(tree: FileTree, names: Sequence[str]) -> DataFrame:
+    """Like ``read_delivered_files``, for the named files. Records are numbered without gaps, empty ones included."""
+    scan = tree.lines(names)
+    records = stage(_without_line_ends(numbered_records(scan, tree.file_name())))
+    return _with_headerless_files(records, tree.listing(scan))
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    return records.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)")).select(DELIVERED_LINES.names)
+
+
+def _with_headerless_files(records: DataFrame, listing: DataFrame) -> DataFrame:
+    headerless = listing.join(records.where("line_no = 0"), "file_name", "left_anti")
+    stand_ins = headerless.selectExpr("file_name", "0L AS line_no", "xxhash64(file_name) | (1L << 63) AS line_id")
+    return records.unionByName(stand_ins, allowMissingColumns=True)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

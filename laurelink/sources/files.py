@@ -37,6 +37,24 @@ class Folder:
         system, location = self._locate()
         return system.makeQualified(location).toString()
 
+    def exists(self) -> bool:
+        system, location = self._locate()
+        return system.exists(location)
+
+    def is_folder(self) -> bool:
+        system, location = self._locate()
+        return system.getFileStatus(location).isDirectory()
+
+    def depth(self) -> int:
+        """The number of names in the full path."""
+        system, location = self._locate()
+        return system.makeQualified(location).depth()
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        system, location = self._locate()
+        return system.getContentSummary(location).getLength()
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder does not exist."""
         system, location = self._locate()
@@ -94,8 +112,8 @@ class Folder:
 class NewFolder(Folder):
     """A folder that this object creates below ``parent``, and so the only kind that can be removed."""
 
-    def __init__(self, parent: Folder):
-        self.name = unique_name()
+    def __init__(self, parent: Folder, suffix: str = ""):
+        self.name = unique_name() + suffix
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
         self.create()
 

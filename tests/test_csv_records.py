@@ -7,7 +7,6 @@ import pytest
 from laurelink.plans import extracts, quality
 from laurelink.sources.deliveries import read_delivered_files
 from laurelink.sources.extracts import REQUIRED_LISTING_COLUMNS
-from tests.model.basics import csv_fields
 from tests.tables import csv_record, listing
 
 
@@ -17,19 +16,28 @@ def _with_splits_of(spark, size):
     return session
 
 
+def _end_of_quoted_field(text, start):
+    """Where the quoted field at this place ends, or None if no properly closed one starts there."""
+    if text[start] != '"':
+        return None
+    place = text.find('"', start + 1)
+    while place > 0 and text[place + 1] == '"':
+        place = text.find('"', place + 2)
+    return place + 1 if place > 0 and text.startswith((",", "\n", "\r\n"), place + 1) else None
+
+
 def plain_records(text):
-    """The records of a text that ends in a line feed, read character by character."""
-    records, state = [""], "start"
-    for letter in text:
-        if state == "quoted":
-            state = "closed" if letter == '"' else state
-        else:
-            state = "start" if letter in ",\n" else "quoted" if letter == '"' and state != "plain" else "plain"
-        if letter == "\n" and state != "quoted":
-            records.append("")
-        else:
-            records[-1] += letter
-    return records[:-1] + records[-1].split("\n")[:-1]
+    """Each record of a text that ends in a line feed, and whether it has a stray quote; read field by field."""
+    records, start, place, is_broken = [], 0, 0, False
+    while place < len(text):
+        place = _end_of_quoted_field(text, place) or place
+        while text[place] not in ",\n":
+            is_broken, place = is_broken or text[place] == '"', place + 1
+        if text[place] == "\n":
+            records.append((text[start:place], is_broken))
+            start, is_broken = place + 1, False
+        place += 1
+    return records
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -54,16 +62,32 @@ def test_files_are_cut_into_records_across_splits(spark, tmp_path, line_end):
 
 def test_any_quoting_is_cut_as_by_one_reader(spark, tmp_path):
     draw, expected = random.Random(6), []
-    for name in "abcd":
-        text = "".join(draw.choices(['"', '"', '""', ",", "\n", "\n", "x", '",x,"'], k=500)) + "\n"
-        (tmp_path / name).write_text(text)
+    for quiet, name in enumerate("abcdefgh"):
+        parts = ['"', '"', '""', ",", "\n", "\n", "\r", '",x,"', ',"', '"\n', *["x", "x\n"] * quiet**2]
+        text = "".join(draw.choices(parts, k=400)) + "\n"
+        (tmp_path / name).write_bytes(text.encode())
         first_line = 1
-        for number, record in enumerate(plain_records(text)):
-            expected.append((name, number, first_line, record, csv_fields(record) is None))
+        for number, (record, is_broken) in enumerate(plain_records(text)):
+            expected.append((name, number, first_line, record, is_broken))
             first_line += record.count("\n") + 1
     assert sorted(extracts.cut_csv_files(_with_splits_of(spark, 70), str(tmp_path)).collect()) == expected
 
 
+def test_a_quote_opens_a_field_only_if_it_is_properly_closed(spark, tmp_path):
+    records = {
+        "1,a\rb": False,
+        '2,"closed by no later line': True,
+        "3,plain": False,
+        '4,"two\nlines","and ""three""\n\nmore"': False,
+        '5,"closed" too early,"x\ny"': True,
+        '6,"never closed': True,
+        "7,last": False,
+    }
+    (tmp_path / "file.csv").write_bytes("\n".join(records).encode())
+    found = sorted(extracts.cut_csv_files(spark, str(tmp_path)).collect())
+    assert [(row.line_text, row.broken_quoting) for row in found] == list(records.items())
+
+
 def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
     stray = '12" Mix'
     files = {
