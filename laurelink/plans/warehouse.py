@@ -156,9 +156,16 @@ def diff_warehouse_states(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def load_star_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = DEFAULT_BATCH_ID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str = DEFAULT_BATCH_ID,
+    keep_loads: int | None = None,
 ) -> DataFrame:
-    """Replace all star tables and log the batch in one commit; a violated constraint leaves everything as it was."""
+    """Replace all star tables and log the batch in one commit; a violated constraint leaves everything as it was.
+
+    With ``keep_loads``, older loads are then freed as by ``clean_warehouse``.
+    """
     prepared = _integration(spark, data_dir).prepare()
     warehouse, tables, metrics = concurrently(
         spark,
@@ -172,11 +179,28 @@ def load_star_schema(
     except ConstraintError:
         before = after = warehouse.row_counts()
         committed = False
+    if keep_loads is not None:
+        warehouse.free(keep_loads)
     rows = [(name, layer, before[name], after[name], committed) for name, (layer, _) in TABLES.items()]
     schema = "table_name string, layer string, rows_before bigint, rows_after bigint, committed boolean"
     return literal_table(spark, rows, schema)
 
 
+def clean_warehouse(spark: SparkSession, warehouse_dir: str, keep_loads: int = 1) -> DataFrame:
+    """Free replaced and abandoned loads, sparing the last committed ones and any that is still being written.
+
+    Every stored folder is listed with its state and size. Only what this application wrote is deleted;
+    a folder that is 'replaced' or 'abandoned' but not ``freed`` is safe for an administrator to remove.
+    """
+    warehouse = Warehouse(Folder(spark, warehouse_dir))
+    if not warehouse.root.exists():
+        raise FileNotFoundError(f"{warehouse_dir} does not exist")
+    holdings = warehouse.holdings(keep_loads)
+    warehouse.free(keep_loads)
+    rows = [(*holding, not Folder(spark, holding.folder).exists()) for holding in holdings]
+    return literal_table(spark, rows, "folder string, state string, size_bytes bigint, freed boolean")
+
+
 def upsert_batch_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the reports of committed loads into the stored batch log, one row per batch."""
     warehouse = open_warehouse(spark, data_dir, output_folder(spark, output_dir))

@@ -2,13 +2,16 @@
 
 Files have no transactions, so tables are written to a new folder and then published by one
 small manifest, which appears atomically. Readers follow the latest manifest only: what an
-interrupted run wrote is never seen, and nothing that was published is changed or deleted::
+interrupted run wrote is never seen, and nothing that was published is changed. Replaced copies
+stay until a ``retention`` frees them::
 
     <root>/data/<change>/<table>/part-*
     <root>/versions/0000000001.json
 """
 
-from collections.abc import Collection, Mapping
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -42,7 +45,7 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One committed state of a store. It stays readable whatever is committed later."""
+    """One committed state of a store. It stays readable whatever is committed later, until it is freed."""
 
     root: Folder
     version: int = 0
@@ -59,12 +62,57 @@ class Snapshot:
         return (self.root / self.properties["change"]).read_json(name)
 
 
+class ChangeFolder(NewFolder):
+    """The folder that this application made for a change, and the ``parts`` it wrote there: tables or their buckets."""
+
+    def __init__(self, base: Snapshot):
+        super().__init__(base.root / "data", f"-after-{base.version}")
+        self.location = f"data/{self.name}"
+        self.parts: set[str] = set()
+        self._siblings = _own_changes[_owner(base.root)]
+        self._siblings.add(self)
+
+    def note(self, *parts: str) -> list[str]:
+        """Remember written parts, and return where they lie in the store."""
+        self.parts.update(parts)
+        return [f"{self.location}/{part}" for part in parts]
+
+    def free(self, needed: Collection[str], spare_reports: bool) -> None:
+        """Remove the parts that are not among the ``needed`` folders of the store, and with the last one all else."""
+        unneeded = {part for part in self.parts if f"{self.location}/{part}" not in needed}
+        if unneeded == self.parts and not spare_reports:
+            self.remove()
+            return
+        for part in unneeded:
+            system, location = self._locate(part)
+            system.delete(location, True)
+            self.parts.remove(part)
+
+    def remove(self) -> None:
+        super().remove()
+        self._siblings.discard(self)
+
+
+_own_changes: dict[tuple[str, str], set[ChangeFolder]] = defaultdict(set)
+
+
+def _owner(root: Folder) -> tuple[str, str]:
+    return root.spark.sparkContext.applicationId, root.uri()
+
+
+def base_version(name: str) -> int | None:
+    """The version that the change in a folder of this name builds on; None for any other name."""
+    found = re.fullmatch(r"\d{8}T\d{12}-[0-9a-f]{12}-after-(\d+)", name)
+    return int(found[1]) if found else None
+
+
 class Change:
-    """Tables that are being written and that become visible together on ``commit``."""
+    """Tables that are being written and that become visible together, with any ``properties``, on ``commit``."""
 
     def __init__(self, base: Snapshot):
         self.base = base
-        self.folder = NewFolder(base.root / "data")
+        self.folder = ChangeFolder(base)
+        self.properties = dict(base.properties)
         self._tables = dict(base.tables)
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
@@ -74,7 +122,7 @@ class Change:
             write_csv(rows, path)
         else:
             rows.write.format(file_format).save(path)
-        self._tables[name] = StoredTable([f"data/{self.folder.name}/{name}"], file_format, rows.schema.jsonValue())
+        self._tables[name] = StoredTable(self.folder.note(name), file_format, rows.schema.jsonValue())
         return self._tables[name].read(self.base.root)
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
@@ -88,10 +136,9 @@ class Change:
         stored = self._tables.get(name)
         kept = [folder for folder in stored.folders if folder not in superseded] if stored else []
         rows.write.parquet((self.folder / name).path, partitionBy=split_by)
-        location = f"data/{self.folder.name}/{name}"
-        added = [f"{location}/{part}" for part in (self.folder / name).names()] if split_by else [location]
+        added = [f"{name}/{part}" for part in (self.folder / name).names()] if split_by else [name]
         schema = rows.drop(split_by).schema if split_by else rows.schema
-        self._tables[name] = StoredTable([*kept, *added], "parquet", schema.jsonValue())
+        self._tables[name] = StoredTable([*kept, *self.folder.note(*added)], "parquet", schema.jsonValue())
 
     def discard(self) -> None:
         """Give the change up instead of committing it, and remove what it wrote."""
@@ -100,7 +147,7 @@ class Change:
     def commit(self, **properties: Any) -> Snapshot:
         """Publish the written tables; the others and earlier properties carry over."""
         root = self.base.root
-        properties = {**self.base.properties, **properties, "change": f"data/{self.folder.name}"}
+        properties = {**self.properties, **properties, "change": self.folder.location}
         snapshot = Snapshot(root, self.base.version + 1, self._tables, properties)
         manifest = {
             "tables": {name: asdict(table) for name, table in snapshot.tables.items()},
@@ -119,25 +166,25 @@ class TableStore:
     def __init__(self, root: Folder):
         self.root = root
 
-    def snapshot(self) -> Snapshot:
-        """The latest committed state; an empty one for a new store."""
-        versions = self.root / "versions"
-        names = versions.names()
-        if not names:
-            return Snapshot(self.root)
-        manifest = versions.read_json(names[-1])
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The state after a commit, by default after the latest; an empty one for a new store."""
+        if version is None:
+            return next(self.history(), Snapshot(self.root))
+        manifest = (self.root / "versions").read_json(f"{version:010d}.json")
         tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-        return Snapshot(self.root, int(names[-1].removesuffix(".json")), tables, manifest["properties"])
+        return Snapshot(self.root, version, tables, manifest["properties"])
+
+    def history(self) -> Iterator[Snapshot]:
+        """The committed states from the latest backwards, each read only when it is asked for."""
+        for name in reversed((self.root / "versions").names()):
+            yield self.snapshot(int(name.removesuffix(".json")))
 
     def begin(self) -> Change:
         return Change(self.snapshot())
 
-    def unused_folders(self) -> list[str]:
-        """The paths of changes that the latest version does not use: replaced, interrupted or still being written."""
-        latest = self.snapshot()
-        used = {"/".join(folder.split("/")[:2]) for table in latest.tables.values() for folder in table.folders}
-        changes = {f"data/{name}" for name in (self.root / "data").names()}
-        return [(self.root / change).path for change in sorted(changes - used - {latest.properties.get("change")})]
+    def own_changes(self) -> list[ChangeFolder]:
+        """The folders that this application has made in the store and not yet removed, oldest first."""
+        return sorted(_own_changes[_owner(self.root)], key=lambda folder: folder.name)
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a single table and return it as stored."""

@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from laurelink.errors import ConstraintError
 from laurelink.operators.groups import union_all
 from laurelink.session import concurrently, literal_table
 from laurelink.sources.files import Folder
-from laurelink.sources.store import Snapshot, TableStore
+from laurelink.sources.retention import Holding, Retention
+from laurelink.sources.store import Change, Snapshot, TableStore
 from laurelink.sources.tables import read_table
 from laurelink.warehouse import batch_log
 from laurelink.warehouse.constraints import require_none, star_violations
@@ -61,6 +63,16 @@ class Load:
     rows_after: dict[str, int]
 
 
+@dataclass(frozen=True)
+class WrittenLoad:
+    """Star tables that are stored and have passed their constraints, but that no reader sees yet."""
+
+    change: Change
+    batch_id: str
+    started_at: datetime
+    counts: Load
+
+
 class Warehouse:
     """The star schema and its log below a folder. Readers see all of one load or all of the next."""
 
@@ -85,6 +97,9 @@ class Warehouse:
     def log(self) -> DataFrame:
         return self._log(self._store.snapshot())
 
+    def version(self) -> int:
+        return self._store.snapshot().version
+
     def row_counts(self) -> dict[str, int]:
         return _row_counts(self.tables())
 
@@ -101,45 +116,70 @@ class Warehouse:
         change.commit()
         return batch_log.with_outcome(merged, log, attempts)
 
-    def load(
-        self,
-        star: Star,
-        batch_id: str,
-        metrics: Mapping[str, Any],
-        dag_id: str | None = None,
-        run_id: str | None = None,
-    ) -> Load:
-        """Replace all star tables and log the batch, or raise and change nothing.
+    def load(self, star: Star, batch_id: str, metrics: Mapping[str, Any], **origin: str | None) -> Load:
+        """Replace all star tables and log the batch, or raise and change nothing: ``write``, then ``commit``.
 
-        The constraints are checked on the written files, before anyone can see them. A load
-        that is interrupted leaves the warehouse as it was and can simply be run again. Without the
-        caller's ids, the log names the application and the folder of this load.
+        A load that is interrupted leaves the warehouse as it was and can simply be run again.
         """
-        spark, started_at = self.root.spark, datetime.now(UTC)
-        change = self._store.begin()
+        return self.commit(self.write(star, batch_id), metrics, **origin)
+
+    def write(self, star: Star, batch_id: str) -> WrittenLoad:
+        """Write the star tables aside and check the constraints on the written files."""
+        started_at, change = datetime.now(UTC), self._store.begin()
         written = change.replace_all(star.tables())
-        summary = {"batch_id": batch_id, "started_at": started_at}
         try:
             _, before, after = concurrently(
-                spark,
+                self.root.spark,
                 lambda: require_none(star_violations(Star(**written))),
                 lambda: _row_counts(_tables(change.base)),
                 lambda: _row_counts(written),
             )
         except ConstraintError as error:
             change.discard()
-            self.root.add_report("loads", {**summary, "committed": False, "reason": str(error)})
+            summary = {"batch_id": batch_id, "started_at": started_at, "committed": False, "reason": str(error)}
+            self.root.add_report("loads", summary)
             raise
+        return WrittenLoad(change, batch_id, started_at, Load(before, after))
+
+    def commit(
+        self,
+        written: WrittenLoad,
+        metrics: Mapping[str, Any],
+        dag_id: str | None = None,
+        run_id: str | None = None,
+        token: str | None = None,
+    ) -> Load:
+        """Publish written tables together with their log row. ``find_load`` later knows the commit by its ``token``.
 
+        Without the caller's ids, the log names the application and the folder of this load.
+        """
+        spark, change = self.root.spark, written.change
+        before, after = written.counts.rows_before, written.counts.rows_after
         counts = [json.dumps({name: rows[name] for name in STAR_TABLES}) for rows in (before, after)]
         origin = (dag_id or spark.sparkContext.appName, run_id or change.folder.name)
-        times = (started_at, datetime.now(UTC))
-        entry = (batch_id, *origin, "replace", *counts, batch_log.SUCCESS, *times, json.dumps(dict(metrics)))
+        times = (written.started_at, datetime.now(UTC))
+        entry = (written.batch_id, *origin, "replace", *counts, batch_log.SUCCESS, *times, json.dumps(dict(metrics)))
         log = batch_log.upsert(self._log(change.base), literal_table(spark, [entry], batch_log.LOG_SCHEMA))
-        after[LOG_TABLE] = change.replace(LOG_TABLE, log).count()
-        change.commit()
-        self.root.add_report("loads", {**summary, "committed": True, "rows_before": before, "rows_after": after})
-        return Load(before, after)
+        load = Load(before, after | {LOG_TABLE: change.replace(LOG_TABLE, log).count()})
+        change.commit(load=asdict(load), load_token=token)
+        summary = {"batch_id": written.batch_id, "started_at": written.started_at, "committed": True}
+        self.root.add_report("loads", summary | asdict(load))
+        return load
+
+    def find_load(self, token: str, after_version: int = 0) -> Load | None:
+        """The load that was committed with this token, even if it has been replaced since."""
+        for snapshot in takewhile(lambda snapshot: snapshot.version > after_version, self._store.history()):
+            if snapshot.properties.get("load_token") == token:
+                return Load(**snapshot.properties["load"])
+        return None
+
+    def free(self, keep_loads: int) -> None:
+        """Delete what this application wrote for any but the last committed loads and a running one."""
+        Retention(keep_loads, STAR_TABLES).free(self._store)
+
+    def holdings(self, keep_loads: int) -> list[Holding]:
+        """All stored folders, and whether the last committed loads or a running one need them."""
+        return Retention(keep_loads, STAR_TABLES).holdings(self._store)
 
 
 def live_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:

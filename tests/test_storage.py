@@ -11,6 +11,7 @@ from laurelink.plans import catalogue, extracts, warehouse
 from laurelink.session import concurrently, literal_table
 from laurelink.sources.catalogue_files import read_catalogue_csv
 from laurelink.sources.extracts import REQUIRED_LISTING_COLUMNS, award_extract, read_award_database
+from laurelink.sources.retention import Retention
 from laurelink.sources.scratch import scratch_scope, shared_folder, stage
 from laurelink.sources.store import ConcurrentCommitError, TableStore
 from laurelink.sources.tables import read_table
@@ -23,6 +24,10 @@ def _local(uri):
     return Path(uri.removeprefix("file:"))
 
 
+def _unneeded(store):
+    return [holding[:2] for holding in Retention(1).holdings(store) if holding.state != "kept"]
+
+
 def test_tables_appear_together_and_old_snapshots_stay_readable(spark, output):
     store = TableStore(output)
     store.publish("kept", spark.range(1))
@@ -34,7 +39,7 @@ def test_tables_appear_together_and_old_snapshots_stay_readable(spark, output):
     change.commit()
     assert {name: store.snapshot().read(name).count() for name in ("kept", "a", "b")} == {"kept": 1, "a": 3, "b": 4}
     assert old.read("a").count() == 2
-    assert store.unused_folders() == [(output / old.properties["change"]).path]
+    assert _unneeded(store) == [((output / old.properties["change"] / "a").path, "replaced")]
 
 
 def test_the_later_of_two_writers_is_refused(spark, output):
@@ -45,7 +50,7 @@ def test_the_later_of_two_writers_is_refused(spark, output):
     with pytest.raises(ConcurrentCommitError):
         slow.commit()
     assert store.snapshot().read("a").count() == 2
-    assert store.unused_folders() == [slow.folder.path]
+    assert _unneeded(store) == [(slow.folder.path, "abandoned")]
 
 
 def test_a_scope_removes_its_own_scratch_only(spark):
