@@ -1,7 +1,8 @@
 """Streaming jobs, run until their input is drained.
 
 With ``landing_dir`` a job takes in the Parquet files that have landed there since its last run
-on the same ``output_dir``. Without it, the job backfills from the stored table.
+on the same ``output_dir``, and with ``files_dir`` the raw CSV files. Without either, it backfills
+from the stored table. With ``keep_versions`` it frees the copies that its micro-batches replace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from laurelink.sources.scratch import output_folder
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import read_table
 from laurelink.streaming.awards import DailyCoverage, MatchAwards
+from laurelink.streaming.landing import IngestCatalogueFiles, MergeCatalogueFiles
 from laurelink.streaming.listings import DedupeListings, MergeDeliveries, RawGate
 from laurelink.streaming.runner import StreamJob
 
@@ -25,10 +27,14 @@ def _run(job: StreamJob, landing_dir: str | None, data_dir: str, table: str, uni
 
 
 def stream_dedupe_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep the deduplicated listings current while raw ones arrive in any order."""
-    job = DedupeListings(_store(spark, output_dir, "listings"))
+    job = DedupeListings(_store(spark, output_dir, "listings")).keeping(keep_versions)
     return _run(job, landing_dir, data_dir, "track_listings", LISTING_ID).select(
         LISTING_ID, *LISTING_GRAIN, "artists", "track_name", "popularity", "copies"
     )
@@ -51,18 +57,45 @@ def stream_match_awards(
 
 
 def stream_daily_coverage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Watch award volume and match rate per day of update, counting late arrivals on their own day."""
     job = DailyCoverage(_store(spark, output_dir, "daily_coverage"), read_table(spark, data_dir, "track_listings"))
-    return _run(job, landing_dir, data_dir, "award_records", AWARD_ID)
+    return _run(job.keeping(keep_versions), landing_dir, data_dir, "award_records", AWARD_ID)
 
 
 def stream_merge_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    files_dir: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Gate catalogue files as they arrive and merge the good ones into the standing catalogue."""
-    job = MergeDeliveries(_store(spark, output_dir, "catalogue"), read_table(spark, data_dir, "track_listings"))
-    return _run(job, landing_dir, data_dir, "catalogue_csv", "file_name").select(
+    if landing_dir and files_dir:
+        raise ValueError("name either a folder of Parquet files or one of CSV files")
+    kind = MergeCatalogueFiles if files_dir else MergeDeliveries
+    job = kind(_store(spark, output_dir, "catalogue"), read_table(spark, data_dir, "track_listings"))
+    return _run(job.keeping(keep_versions), files_dir or landing_dir, data_dir, "catalogue_csv", "file_name").select(
         *LISTING_GRAIN, "artists", "album_name", "track_name", "popularity", "duration_ms", "file_name", "outcome"
     )
+
+
+def ingest_catalogue_files(
+    spark: SparkSession, files_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Add the catalogue files that have landed in a folder tree to the raw extract, each exactly once.
+
+    Every file gets a stored verdict under its path, an empty upload too. The result lists all records
+    stored so far with the findings on their files, and one row for each file that gave none.
+    """
+    job = IngestCatalogueFiles(_store(spark, output_dir, "raw_catalogue"))
+    return job.drain(files_dir, files_per_batch).selectExpr(
+        *("file_name AS path", "line_no", "verdict", "missing_columns", "bad_records", LISTING_ID, "track_id"),
+        *("artists", "album_name", "track_name", "track_genre", "popularity", "energy", "valence"),
+    )

@@ -7,7 +7,7 @@ after a failure is recognized by that number and skipped.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from laurelink.operators.sizing import estimated_bytes
 from laurelink.session import literal_table
 from laurelink.sources.files import unique_name
+from laurelink.sources.retention import Retention
 from laurelink.sources.scratch import scratch_scope, stage
 from laurelink.sources.store import Change, TableStore
 
@@ -24,6 +25,9 @@ from laurelink.sources.store import Change, TableStore
 MIN_BUCKETS = 4
 BUCKET_BYTES = 256 << 20
 
+# By default, Spark passes over a file that was last modified a week before the newest one it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def upsert(
     change: Change, name: str, rows: DataFrame, key: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -55,6 +59,17 @@ class StreamJob(ABC):
     def __init__(self, store: TableStore):
         self.store = store
         self.spark = store.root.spark
+        self._retention: Retention | None = None
+
+    def keeping(self, versions: int | None) -> Self:
+        """After each micro-batch, free the copies that only older versions need. By default all are kept."""
+        self._retention = None if versions is None else Retention(versions)
+        return self
+
+    def arrivals(self, landing_dir: str, **options: object) -> DataFrame:
+        """The stream of what lands in the folder, read with these options of Spark's file source."""
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options)
+        return reader.parquet(landing_dir)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """What is computed on the stream itself. An aggregation here keeps its state in the checkpoint."""
@@ -72,11 +87,9 @@ class StreamJob(ABC):
         self, landing_dir: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Resume where the store left off: every ``interval``, or else until what has landed is drained."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return (
-            self.prepare(reader.parquet(landing_dir))
+            self.prepare(self.arrivals(landing_dir, **_ANY_AGE, **limit))
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.store.root / "checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
@@ -100,6 +113,8 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             self.apply(batch, change)
         change.commit(stream_batch=number)
+        if self._retention:
+            self._retention.free(self.store)
 
     def backfill(self, table: DataFrame, unit: str, waves: int = 3) -> DataFrame:
         """Stream a stored table: its rows land in waves, and the stream stops and resumes between them.

@@ -30,7 +30,7 @@ def land(tmp_path):
     return add
 
 
-def _crashing(job, after_commit):
+def crashing(job, after_commit):
     commit = job.commit_batch
 
     def crash(batch, number):
@@ -73,7 +73,7 @@ def test_a_crash_neither_loses_nor_doubles_stored_rows(spark, tmp_path, output,
     kind(store, *standing).drain(land(rows(1), 100, table))
     for after_commit, expected in ((False, 1), (True, 3)):
         with pytest.raises(StreamingQueryException, match="connection lost"):
-            _crashing(kind(store, *standing), after_commit).drain(land(rows(2), 200, table))
+            crashing(kind(store, *standing), after_commit).drain(land(rows(2), 200, table))
         assert stored_count() == expected
     kind(store, *standing).drain(land(rows(4), 300, table))
     assert stored_count() == 7
