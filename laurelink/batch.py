@@ -1,22 +1,25 @@
 """One batch from end to end: extract, gate, integrate, gate again, load and report.
 
-Bad data fails its task and holds back the tasks that need it. Any other failure is raised, for
-whatever started the batch to retry: each task publishes its output whole or not at all, so a
-batch can always be run again.
+Every task reads what the tasks before it have stored, and publishes its own output whole or not
+at all. Its tries are noted in a journal, so a run can be resumed at the task where it failed.
+A failed task holds back the tasks that need it. Bad data is reported as an outcome; any other
+failure is raised as well, once all that can run has run.
 """
 
 import logging
-import time
 from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass
+from time import sleep
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from laurelink.analytics.export import export_kpis
 from laurelink.errors import DataError
 from laurelink.integration.matching import AWARD_ID
-from laurelink.integration.transform import Transformed, transform
+from laurelink.integration.prepared import Prepared
+from laurelink.integration.transform import METRICS_REPORT, transform
+from laurelink.journal import FAILED, NO_RETRIES, SUCCESS, Journal, RetryPolicy, Try
 from laurelink.quality import gates, rules
 from laurelink.quality.gates import Gate, Verdict
 from laurelink.quality.regression import current_regression
@@ -24,25 +27,29 @@ from laurelink.session import concurrently
 from laurelink.sources.extracts import award_extract, catalogue_extract
 from laurelink.sources.files import Folder
 from laurelink.sources.scratch import scratch_scope
-from laurelink.sources.store import TableStore
+from laurelink.sources.store import Snapshot, TableStore
 from laurelink.sources.tables import Sources
 from laurelink.warehouse.load import Warehouse
-from laurelink.warehouse.star import DEFAULT_BATCH_ID, STAR_TABLES, StarBuilder
+from laurelink.warehouse.star import DEFAULT_BATCH_ID, STAR_TABLES, Star, StarBuilder
 
 logger = logging.getLogger(__name__)
 
-SUCCESS, FAILED, UPSTREAM_FAILED, SKIPPED = "success", "failed", "upstream_failed", "skipped"
+UPSTREAM_FAILED, SKIPPED = "upstream_failed", "skipped"
 
-TASKS = (
-    "read_catalogue",
-    "validate_catalogue",
-    "read_awards",
-    "validate_awards",
-    "transform",
-    "validate_prepared",
-    "load",
-    "kpis",
-)
+# Every task, with those that it needs.
+TASKS = {
+    "read_catalogue": (),
+    "validate_catalogue": ("read_catalogue",),
+    "read_awards": (),
+    "validate_awards": ("read_awards",),
+    "transform": ("validate_catalogue", "validate_awards"),
+    "validate_prepared": ("transform",),
+    "load": ("validate_prepared",),
+    "kpis": ("load",),
+}
+
+# The table stores through which tasks hand their output on.
+_STORES = {"read_catalogue": "raw/catalogue", "read_awards": "raw/awards", "transform": "prepared", "kpis": "kpis"}
 
 
 class Outcome(NamedTuple):
@@ -58,6 +65,7 @@ class BatchOptions:
     """Skipping the load skips the KPIs too. ``track_rows`` is the band that the prepared rows must lie in.
 
     ``dag_id`` and ``run_id`` are the caller's names for its schedule and this run, for the log and the evidence.
+    With ``keep_loads``, the load frees what this application wrote for older ones.
     """
 
     batch_id: str = DEFAULT_BATCH_ID
@@ -67,6 +75,7 @@ class BatchOptions:
     track_rows: rules.RowBand = rules.ANY_ROWS
     dag_id: str | None = None
     run_id: str | None = None
+    keep_loads: int | None = None
 
     @property
     def run_ids(self) -> dict[str, str | None]:
@@ -87,58 +96,116 @@ class BatchInputs:
         return cls(lambda: sources.listings, lambda: sources.awards, sources.genre_families, sources.category_rules)
 
 
+def new_journal(output: Folder, warehouse: Warehouse, options: BatchOptions, **settings: Any) -> Journal:
+    """The journal of a new run, with all that it takes to resume it."""
+    start = {"options": asdict(options), "warehouse_version": warehouse.version()}
+    return Journal.start(output, options.batch_id, start | settings)
+
+
 class Batch:
-    """Writes ``raw``, ``prepared``, ``evidence``, ``kpis`` and ``runs`` below ``output``, and loads the warehouse."""
+    """Writes ``raw``, ``prepared``, ``evidence``, ``kpis`` and ``runs`` below ``output``, and loads the warehouse.
+
+    With the ``journal`` of an earlier run it goes on where that stopped. ``work`` holds what each
+    task does, as a function that returns its row count.
+    """
 
-    def __init__(self, inputs: BatchInputs, warehouse: Warehouse, output: Folder, options: BatchOptions):
+    def __init__(
+        self,
+        inputs: BatchInputs,
+        warehouse: Warehouse,
+        output: Folder,
+        options: BatchOptions,
+        journal: Journal | None = None,
+    ):
         self._inputs, self._warehouse, self._output, self._options = inputs, warehouse, output, options
-        self._outcomes: dict[str, Outcome] = {}
-        self._raw: dict[str, DataFrame] = {}
-        self._transformed: Transformed | None = None
+        self.journal = journal or new_journal(output, warehouse, options)
         self.verdicts: dict[str, Verdict] = {}
+        self.outcomes: dict[str, Outcome] = {}
+        self._failures: dict[str, Exception] = {}
+        self.work: dict[str, Callable[[], int]] = {
+            "read_catalogue": lambda: self._read("catalogue", catalogue_extract(inputs.read_listings())),
+            "validate_catalogue": lambda: self._validate(gates.raw_catalogue(self._raw("catalogue"))),
+            "read_awards": lambda: self._read("awards", award_extract(inputs.read_awards(), AWARD_ID)),
+            "validate_awards": lambda: self._validate(gates.raw_awards(self._raw("awards"))),
+            "transform": self._transform,
+            "validate_prepared": self._validate_prepared,
+            "load": self._load,
+            "kpis": self._export,
+        }
+
+    def run(self, policy: RetryPolicy = NO_RETRIES) -> list[Outcome]:
+        """Run all tasks that can run and have not yet succeeded, file a report and return every outcome."""
+        if unknown := sorted(set(policy.tries) - set(TASKS)):
+            raise ValueError(f"the batch has no task {', '.join(unknown)}")
+
+        def in_turn(*tasks: str) -> None:
+            for task in tasks:
+                self.outcomes[task] = self._settle(task, policy)
+
+        concurrently(
+            self._output.spark,
+            lambda: in_turn("read_catalogue", "validate_catalogue"),
+            lambda: in_turn("read_awards", "validate_awards"),
+        )
+        in_turn("transform", "validate_prepared", "load", "kpis")
 
-    def run(self) -> list[Outcome]:
-        """Run all tasks that can run, file the report of the run and return every outcome."""
-        options = self._options
-        concurrently(self._output.spark, self._take_in_catalogue, self._take_in_awards)
-        self._task("transform", self._transform, "validate_catalogue", "validate_awards")
-        self._task("validate_prepared", self._validate_prepared, "transform")
-        self._task("load", self._load, "validate_prepared", skip=options.skip_load)
-        self._task("kpis", self._export, "load", skip=options.skip_load or options.skip_kpis)
-
-        outcomes = [self._outcomes[task] for task in TASKS]
-        self._output.add_report("runs", {**options.run_ids, "tasks": [entry._asdict() for entry in outcomes]})
+        outcomes = [self.outcomes[task] for task in TASKS]
+        self._output.add_report("runs", {**self._options.run_ids, "tasks": [entry._asdict() for entry in outcomes]})
+        for outcome in outcomes:
+            if outcome.state == FAILED and not isinstance(self._failures[outcome.task], DataError):
+                raise self._failures[outcome.task]
         return outcomes
 
-    def _task(self, name: str, work: Callable[[], int], *needs: str, skip: bool = False) -> None:
-        if skip:
-            outcome = Outcome(name, SKIPPED)
-        elif any(self._outcomes[need].state != SUCCESS for need in needs):
-            outcome = Outcome(name, UPSTREAM_FAILED)
-        else:
-            started = time.monotonic()
-            try:
-                with scratch_scope(self._output.spark):
-                    outcome = Outcome(name, SUCCESS, work())
-            except DataError as error:
-                outcome = Outcome(name, FAILED, error=str(error))
-            outcome = outcome._replace(seconds=round(time.monotonic() - started, 3))
-        logger.log(logging.ERROR if outcome.error else logging.INFO, "%s: %s", name, outcome.error or outcome.state)
-        self._outcomes[name] = outcome
-
-    def _take_in_catalogue(self) -> None:
-        self._task("read_catalogue", lambda: self._read("catalogue", catalogue_extract(self._inputs.read_listings())))
-        self._task(
-            "validate_catalogue", lambda: self._validate(gates.raw_catalogue(self._raw["catalogue"])), "read_catalogue"
-        )
+    def star(self) -> Star:
+        """The tables that the load is to write."""
+        return StarBuilder(self._prepared(), self._options.batch_id).star()
 
-    def _take_in_awards(self) -> None:
-        self._task("read_awards", lambda: self._read("awards", award_extract(self._inputs.read_awards(), AWARD_ID)))
-        self._task("validate_awards", lambda: self._validate(gates.raw_awards(self._raw["awards"])), "read_awards")
+    def _settle(self, task: str, policy: RetryPolicy) -> Outcome:
+        options = self._options
+        if (task in ("load", "kpis") and options.skip_load) or (task == "kpis" and options.skip_kpis):
+            return Outcome(task, SKIPPED)
+        if any(self.outcomes[need].state != SUCCESS for need in TASKS[task]):
+            return Outcome(task, UPSTREAM_FAILED)
+        for wait in policy.waits(task):
+            if not self.journal.success(task):
+                sleep(wait)
+                ended = self._try(task)
+                level = logging.ERROR if ended.error else logging.INFO
+                logger.log(level, "%s, try %d: %s", task, ended.number, ended.error or ended.state)
+        last = self.journal.tries(task)[-1]
+        seconds = round((last.finished_at - last.started_at).total_seconds(), 3)
+        return Outcome(task, last.state, last.row_count, last.error, seconds)
+
+    def _try(self, task: str) -> Try:
+        begun = self.journal.begin(task)
+        try:
+            with scratch_scope(self._output.spark):
+                rows = self.work[task]()
+        except Exception as error:
+            self._failures[task] = error
+            return self.journal.end(begun, FAILED, error=str(error) or type(error).__name__)
+        version = self._store(task).snapshot().version if task in _STORES else None
+        return self.journal.end(begun, SUCCESS, row_count=rows, version=version)
+
+    def _store(self, task: str) -> TableStore:
+        return TableStore(self._output / _STORES[task])
+
+    def _stored(self, task: str) -> Snapshot:
+        """What a task of this run published, whatever other runs have published there since."""
+        return self._store(task).snapshot(self.journal.success(task).version)
+
+    def _raw(self, source: str) -> DataFrame:
+        return self._stored(f"read_{source}").read(source)
+
+    def _extracts(self) -> Sources:
+        inputs = self._inputs
+        return Sources(self._raw("catalogue"), self._raw("awards"), inputs.genre_families, inputs.category_rules)
+
+    def _prepared(self) -> Prepared:
+        return Prepared(*map(self._stored("transform").read, ("tracks", "awards", "bridge")))
 
     def _read(self, source: str, extract: DataFrame) -> int:
-        self._raw[source] = TableStore(self._output / "raw" / source).publish(source, extract)
-        return self._raw[source].count()
+        return self._store(f"read_{source}").publish(source, extract).count()
 
     def _validate(self, *stage_gates: Gate) -> int:
         """Run all the gates before enforcing any; return the rows of the first one's table."""
@@ -147,27 +214,27 @@ class Batch:
         gates.enforce(verdicts)
         return verdicts[0].results[0].element_count
 
-    def _extracts(self) -> Sources:
-        inputs = self._inputs
-        return Sources(self._raw["catalogue"], self._raw["awards"], inputs.genre_families, inputs.category_rules)
-
     def _transform(self) -> int:
-        self._transformed = transform(self._extracts(), TableStore(self._output / "prepared"), self._options.fuzzy)
-        return self._transformed.report["track_rows"]
+        return transform(self._extracts(), self._store("transform"), self._options.fuzzy).report["track_rows"]
 
     def _validate_prepared(self) -> int:
-        result, options = self._transformed, self._options
-        trend = current_regression(result.metrics, self._warehouse.log(), options.batch_id).first()
+        metrics, options = self._stored("transform").read("metrics"), self._options
+        trend = current_regression(metrics, self._warehouse.log(), options.batch_id).first()
         (self._output / "evidence").add_report("match_rate", trend.asDict())
         if trend.severity != "pass":
             logger.warning("the match rate is %s after %s in the previous batch", trend.rate, trend.previous_rate)
-        stage_gates = gates.prepared_gates(self._extracts(), result.prepared, result.metrics, options.track_rows)
-        return self._validate(*stage_gates)
+        return self._validate(*gates.prepared_gates(self._extracts(), self._prepared(), metrics, options.track_rows))
 
     def _load(self) -> int:
-        star = StarBuilder(self._transformed.prepared, self._options.batch_id).star()
-        load = self._warehouse.load(star, metrics=self._transformed.report, **self._options.run_ids)
+        """An earlier try may have died between its commit and its entry in the journal; that load then stands."""
+        warehouse, options, token = self._warehouse, self._options, self.journal.name
+        load = warehouse.find_load(token, self.journal.settings["warehouse_version"])
+        if load is None:
+            metrics = self._stored("transform").report(METRICS_REPORT)
+            load = warehouse.load(self.star(), metrics=metrics, token=token, **options.run_ids)
+        if options.keep_loads is not None:
+            warehouse.free(options.keep_loads)
         return sum(load.rows_after[name] for name in STAR_TABLES)
 
     def _export(self) -> int:
-        return sum(export_kpis(self._warehouse.star(), TableStore(self._output / "kpis")).values())
+        return sum(export_kpis(self._warehouse.star(), self._store("kpis")).values())

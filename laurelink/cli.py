@@ -15,6 +15,7 @@ logger = logging.getLogger(__name__)
 # Jobs that report a failure in their few rows instead of raising it, and how such a row is told.
 FAILURE_ROWS = {
     "run_batch": "state = 'failed'",
+    "resume_batch": "state = 'failed'",
     "deliveries_to_warehouse": "state = 'failed'",
     "load_star_schema": "NOT committed",
     "check_warehouse_constraints": "violations > 0",

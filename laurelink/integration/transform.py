@@ -13,6 +13,8 @@ from laurelink.session import concurrently, literal_table
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import Sources
 
+METRICS_REPORT = "integration_metrics.json"
+
 DECISIONS = {
     "dropped_missing_artist": "listings without artists cannot be linked and are dropped",
     "dropped_duplicate_grain": "of repeated listings of a track in a genre, the first source row is kept",
@@ -71,7 +73,7 @@ def transform(sources: Sources, store: TableStore, fuzzy: bool = False) -> Trans
         "match_rate_by_decade": decades,
         "song_awards": songs.asDict(),
     }
-    change.folder.write_json("integration_metrics.json", report)
+    change.folder.write_json(METRICS_REPORT, report)
     decisions = [{"decision": text, "measure": name, "rows": counts[name]} for name, text in DECISIONS.items()]
     change.folder.write_json("summary.json", {"decisions": decisions, "row_balance": counts.asDict()})
     change.commit()

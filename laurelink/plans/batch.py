@@ -1,12 +1,22 @@
 """The jobs that run a whole batch."""
 
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurelink.batch import SUCCESS, Batch, BatchInputs, BatchOptions
+from laurelink.batch import Batch, BatchInputs, BatchOptions, Outcome, new_journal
 from laurelink.integration import deliveries
+from laurelink.journal import (
+    FIRST_WAIT_SECONDS,
+    LONGEST_WAIT_SECONDS,
+    SUCCESS,
+    TRIES,
+    TRY_SCHEMA,
+    Journal,
+    RetryPolicy,
+)
 from laurelink.plans.warehouse import open_warehouse
 from laurelink.quality.deliveries import gate_files
 from laurelink.quality.rules import ANY_ROWS, RowBand
@@ -19,11 +29,61 @@ from laurelink.sources.files import Folder
 from laurelink.sources.scratch import output_folder, scratch_scope
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import read_table
+from laurelink.warehouse.load import Warehouse
 from laurelink.warehouse.star import DEFAULT_BATCH_ID
 
 _TASK_SCHEMA = "task string, state string, row_count bigint"
 
 
+@dataclass(frozen=True)
+class BatchSources:
+    """Where a run reads, as its journal keeps it: without a database's address and properties, which may be secret."""
+
+    data_dir: str
+    catalogue_csv: str | None = None
+    catalogue_store: str | None = None
+    awards_store: str | None = None
+    awards_jdbc_table: str | None = None
+
+    def inputs(self, spark: SparkSession, jdbc_url: str | None, properties: Mapping[str, str] | None) -> BatchInputs:
+        table = partial(read_table, spark, self.data_dir)
+
+        def stored(store: str, name: str) -> DataFrame:
+            return TableStore(Folder(spark, store)).snapshot().read(name)
+
+        def read_listings() -> DataFrame:
+            if self.catalogue_store:
+                return deliveries.renumber_listings(stored(self.catalogue_store, "catalogue"))
+            return read_catalogue_csv(spark, self.catalogue_csv) if self.catalogue_csv else table("track_listings")
+
+        def read_awards() -> DataFrame:
+            if self.awards_jdbc_table is None:
+                return stored(self.awards_store, "awards") if self.awards_store else table("award_records")
+            if not jdbc_url:
+                raise ValueError("this run reads its awards from a database; give its address again")
+            return read_award_database(spark, jdbc_url, self.awards_jdbc_table, properties)
+
+        return BatchInputs(read_listings, read_awards, table("genre_families"), table("category_rules"))
+
+
+def register_run(output: Folder, sources: BatchSources, options: BatchOptions) -> None:
+    """Store what a new run is to do, as the latest run of its batch."""
+    new_journal(output, open_warehouse(output.spark, sources.data_dir, output), options, sources=asdict(sources))
+
+
+def open_run(
+    output: Folder, batch_id: str, jdbc_url: str | None = None, jdbc_properties: Mapping[str, str] | None = None
+) -> Batch:
+    """The latest run of a batch, from what is stored below ``output``."""
+    journal = Journal.latest(output, batch_id)
+    inputs = BatchSources(**journal.settings["sources"]).inputs(output.spark, jdbc_url, jdbc_properties)
+    return Batch(inputs, Warehouse(output / "warehouse"), output, BatchOptions(**journal.settings["options"]), journal)
+
+
+def _task_states(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
+    return literal_table(spark, [(entry.task, entry.state, entry.row_count) for entry in outcomes], _TASK_SCHEMA)
+
+
 def run_batch(
     spark: SparkSession,
     data_dir: str,
@@ -41,36 +101,53 @@ def run_batch(
     skip_load: bool = False,
     skip_kpis: bool = False,
     track_rows: RowBand = ANY_ROWS,
+    keep_loads: int | None = None,
+    retry: bool = False,
+    tries: Mapping[str, int] | None = None,
+    first_wait: float = FIRST_WAIT_SECONDS,
+    longest_wait: float = LONGEST_WAIT_SECONDS,
 ) -> DataFrame:
     """Run the whole batch, from the sources to the exported KPIs, and return the state of each task.
 
     Instead of from ``data_dir``, the catalogue can come from a CSV file, the awards from a
     database, and either from the store that an import or a merge of deliveries wrote. The batch
-    id defaults to ``<dag_id>__<run_id>``, or without those to 'manual'.
+    id defaults to ``<dag_id>__<run_id>``, or without those to 'manual'. With ``retry``, failed
+    tasks are tried again as by ``resume_batch``.
     """
     if (catalogue_csv and catalogue_store) or (awards_jdbc_url and awards_store):
         raise ValueError("name at most one source for the catalogue and one for the awards")
-    table = partial(read_table, spark, data_dir)
+    output = output_folder(spark, output_dir)
+    batch_id = batch_id or "__".join(filter(None, (dag_id, run_id))) or DEFAULT_BATCH_ID
+    paths = [path and Folder(spark, path).uri() for path in (data_dir, catalogue_csv, catalogue_store, awards_store)]
+    options = BatchOptions(batch_id, fuzzy, skip_load, skip_kpis, track_rows, dag_id, run_id, keep_loads)
+    register_run(output, BatchSources(*paths, awards_jdbc_table if awards_jdbc_url else None), options)
+    policy = RetryPolicy({**(TRIES if retry else {}), **(tries or {})}, first_wait, longest_wait)
+    return _task_states(spark, open_run(output, batch_id, awards_jdbc_url, awards_jdbc_properties).run(policy))
 
-    def stored(store: str, name: str) -> DataFrame:
-        return TableStore(Folder(spark, store)).snapshot().read(name)
 
-    def read_listings() -> DataFrame:
-        if catalogue_store:
-            return deliveries.renumber_listings(stored(catalogue_store, "catalogue"))
-        return read_catalogue_csv(spark, catalogue_csv) if catalogue_csv else table("track_listings")
+def resume_batch(
+    spark: SparkSession,
+    output_dir: str,
+    batch_id: str = DEFAULT_BATCH_ID,
+    awards_jdbc_url: str | None = None,
+    awards_jdbc_properties: Mapping[str, str] | None = None,
+    tries: Mapping[str, int] | None = None,
+    first_wait: float = FIRST_WAIT_SECONDS,
+    longest_wait: float = LONGEST_WAIT_SECONDS,
+) -> DataFrame:
+    """Finish the last run of a batch, with its sources and options, without repeating a task that has succeeded.
 
-    def read_awards() -> DataFrame:
-        if awards_jdbc_url:
-            return read_award_database(spark, awards_jdbc_url, awards_jdbc_table, awards_jdbc_properties)
-        return stored(awards_store, "awards") if awards_store else table("award_records")
+    The reads and the load get three tries, the KPIs two and the others one, unless ``tries`` gives a task
+    another number. The seconds between tries double from ``first_wait`` up to ``longest_wait``.
+    """
+    run = open_run(Folder(spark, output_dir), batch_id, awards_jdbc_url, awards_jdbc_properties)
+    return _task_states(spark, run.run(RetryPolicy({**TRIES, **(tries or {})}, first_wait, longest_wait)))
 
-    inputs = BatchInputs(read_listings, read_awards, table("genre_families"), table("category_rules"))
-    output = output_folder(spark, output_dir)
-    batch_id = batch_id or "__".join(filter(None, (dag_id, run_id))) or DEFAULT_BATCH_ID
-    options = BatchOptions(batch_id, fuzzy, skip_load, skip_kpis, track_rows, dag_id, run_id)
-    outcomes = Batch(inputs, open_warehouse(spark, data_dir, output), output, options).run()
-    return literal_table(spark, [(entry.task, entry.state, entry.row_count) for entry in outcomes], _TASK_SCHEMA)
+
+def list_batch_tries(spark: SparkSession, output_dir: str, batch_id: str = DEFAULT_BATCH_ID) -> DataFrame:
+    """List every try of the last run of a batch, with its times, state and error."""
+    tries = Journal.latest(Folder(spark, output_dir), batch_id).tries()
+    return literal_table(spark, sorted(tries, key=lambda entry: entry.started_at), TRY_SCHEMA)
 
 
 def deliveries_to_warehouse(

@@ -32,7 +32,9 @@ OPEN_JOBS = {
     "approx_source_profile",
     "bootstrap_median_gap",
     "check_award_files",
+    "clean_warehouse",
     "cut_csv_files",
+    "ingest_catalogue_files",
     "learn_genre_family",
     "learn_match_verdict",
     "learn_recognition_effect",
@@ -41,6 +43,8 @@ OPEN_JOBS = {
     "sample_match_audit",
     "warehouse_inventory",
 }
+# These need an earlier run, and are tested with one.
+JOBS_ON_RUNS = {"list_batch_tries", "resume_batch"}
 
 
 def _comparable(rows, job):
@@ -102,4 +106,4 @@ def test_open_jobs_return_their_columns_even_without_rows(spark, tables_of):
 
 
 def test_every_job_is_checked_and_documented():
-    assert set(JOBS) == set(EXACT_JOBS) | OPEN_JOBS == set(DOCUMENTED_COLUMNS)
+    assert set(JOBS) == set(EXACT_JOBS) | OPEN_JOBS | JOBS_ON_RUNS == set(DOCUMENTED_COLUMNS)
