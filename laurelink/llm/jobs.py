@@ -1,15 +1,19 @@
 """The runnable corpus jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
-They read ``documents`` (doc_id, text), ``labels`` (doc_id, quality) and ``pages`` (page_id, url, html).
+They read ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelink.functions.evaluation import once
+from laurelink.llm.conversation_repair import repair_conversations
 from laurelink.llm.decision_lists import first_match
 from laurelink.llm.exact_dedup import DigestIndex
 from laurelink.llm.language_model import score_documents
+from laurelink.llm.lexical_search import search
+from laurelink.llm.line_dedup import drop_shared_lines
 from laurelink.llm.near_dedup import near_duplicate_groups
 from laurelink.llm.odd_sketches import Similarity
 from laurelink.llm.packing import cut_pieces, pack_pieces
@@ -137,6 +141,23 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def repair_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cheapest edits after which user and assistant take turns in every conversation."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).edits()
+
+
+def search_documents(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+    """Rank the documents for every benchmark item by BM25, to show where the items may have leaked."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), size)
+
+
+def find_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines that each document loses to earlier ones. What remains is given by its SHA-256."""
+    return drop_shared_lines(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_lines", "bigint(size(dropped)) AS n_dropped", "sha2(text, 256) AS kept_sha256"
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
