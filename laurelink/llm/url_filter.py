@@ -1,6 +1,6 @@
 """Judging pages by their address: by explicit rules first, else by the labels of pages with similar paths.
 
-The paths of each host form a tree, which is turned into *templates* level by level. Numbers, long
+The paths of each host form a tree, which is turned into *templates* from fork to fork. Numbers, long
 ids and rare segments become the wildcard ``*``, and sibling branches whose labels do not differ
 significantly are merged, so that sparse labels add up. A template is rejected if its labelled
 pages are, after smoothing, nearly all bad. All steps are aggregations, so a host may be of any size.
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.llm.tasks import prepare_workers
+from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
 from laurelink.sources.scratch import stage
 
@@ -28,6 +29,7 @@ _VARIABLE_PART = r"[0-9a-fA-F-]{16,}|[0-9]+"
 _GRADES = 20
 _WILDCARD_GRADE = -1
 _COUNTS = ("pages", "labelled", "bad")
+_LEVEL = ("node", "level")
 
 
 class UrlRule(NamedTuple):
@@ -53,7 +55,6 @@ class Templates:
     prior_bad: float = 1.0
     prior_good: float = 2.0
     purity: float = 0.75
-    max_depth: int = 8
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -69,9 +70,9 @@ def judge_urls(
 
     The result has ``page_id``, ``host``, ``path``, the longest fitting ``rule`` or null, the
     ``verdict``, and the page's ``template`` with its ``bad_share``. Of equally long rules, the one
-    listed first wins. What lies deeper than ``max_depth`` counts as one last segment. Pages without
+    listed first wins. A path of any depth is followed to its end. Pages without
     a host form a host of their own, and a template without labels is allowed. Every row counts,
-    also one whose id is null or repeated. An empty table gives no rows.
+    also one whose id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     located = pages.select("page_id", *url_parts(F.col("url").cast("string")), good.cast("boolean").alias("good"))
     shape = F.regexp_replace(F.btrim(F.regexp_replace("path", "/+", "/"), F.lit("/")), _VARIABLE_PART, WILDCARD)
@@ -101,29 +102,46 @@ def _longest_fit(rules: Sequence[UrlRule]) -> Column:
 
 
 def _assign_templates(shapes: DataFrame, templates: Templates) -> DataFrame:
-    """Walk all paths down their trees together; after each level, ``template`` names the node that a path is at."""
-    segments = F.array_remove(F.split("shape", "/", templates.max_depth), "")
-    shapes = stage(shapes.withColumn("template", F.lit("")))
-    for level in range(shapes.select(F.max(F.size(segments))).first()[0] or 0):
-        steps = shapes.withColumn("segment", F.get(segments, level))
-        branches = _branches(steps.where("segment IS NOT NULL"), templates)
-        steps = lookup(steps, {("host", "template", "segment"): branches}, ["shape"])
-        shapes = stage(steps.withColumn("template", F.concat_ws("/", "template", "branch")).select(shapes.columns))
-    return shapes
+    """Walk all paths down their trees together, until none has a ``rest`` below the node that ``template`` names."""
+    start = {"template": F.lit(""), "rest": F.array_remove(F.split("shape", "/"), "")}
+    legs = [stage(shapes.withColumns(start).withColumn("path_no", F.monotonically_increasing_id()))]
+    while not (walking := legs[-1].where("size(rest) > 0")).isEmpty():
+        legs.append(stage(_past_next_fork(walking, templates)))
+    return union_all(legs).where("size(rest) = 0")
+
+
+def _past_next_fork(paths: DataFrame, templates: Templates) -> DataFrame:
+    """Move every path on through an unbranched run of any length, and into its branch at the fork that ends it.
+
+    All levels below a node are judged at once, as if no fork lay above them. That holds up to the first one.
+    """
+    node = F.unhex(F.sha2(F.concat("host", "template"), 256)).alias("node")
+    steps = paths.select("path_no", *_COUNTS, node, "rest").select("*", F.posexplode("rest").alias("level", "segment"))
+    branches = stage(_branches(steps, templates))
+    levels = branches.groupBy(*_LEVEL).agg((F.min("branch") < F.max("branch")).alias("forks"))
+    forks = levels.where("forks").groupBy("node").agg(F.min("level").alias("fork"))
+    walked = (
+        lookup(steps.drop("rest"), {(*_LEVEL, "segment"): branches, "node": forks}, ["path_no"])
+        .where("fork IS NULL OR level <= fork")
+        .groupBy("path_no")
+        .agg(F.expr("sort_array(collect_list(struct(level, branch))).branch AS walked"))
+    )
+    template, rest = F.concat_ws("/", "template", "walked"), F.slice("rest", F.size("walked") + 1, F.size("rest"))
+    return paths.join(walked, "path_no").withColumns({"template": template, "rest": rest}).drop("walked")
 
 
 def _branches(steps: DataFrame, templates: Templates) -> DataFrame:
-    """The ``branch`` that each ``segment`` below each node belongs to."""
+    """The ``branch`` that each ``segment`` at each level below a node belongs to."""
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     is_variable = (F.col("pages") < templates.min_pages) | (F.col("segment") == WILDCARD)
     grade = F.when(is_variable, _WILDCARD_GRADE).when(
         F.col("labelled") >= templates.min_labels, F.round(_GRADES * F.try_divide("bad", "labelled")).cast("int")
     )
-    children = stage(steps.groupBy("host", "template", "segment").agg(*sums).withColumn("grade", grade))
-    grades = children.where("grade IS NOT NULL").groupBy("host", "template", "grade")
+    children = stage(steps.groupBy(*_LEVEL, "segment").agg(*sums).withColumn("grade", grade))
+    grades = children.where("grade IS NOT NULL").groupBy(*_LEVEL, "grade")
     grades = grades.agg(*sums, F.min("segment").alias("first"), F.count("*").alias("segments"))
     pool = F.struct(F.array("grade").alias("grades"), "labelled", "bad", "first", "segments")
-    nodes = grades.groupBy("host", "template").agg(F.collect_list(pool).alias("pools"))
+    nodes = grades.groupBy(*_LEVEL).agg(F.collect_list(pool).alias("pools"))
     prepare_workers(steps.sparkSession)
 
     @F.arrow_udf("map<int, string>")
@@ -132,9 +150,9 @@ def _branches(steps: DataFrame, templates: Templates) -> DataFrame:
         names = [[(grade, pool.name) for pool in pools for grade in pool.grades] for pools in merged]
         return pa.array(names, pa.map_(pa.int32(), pa.string()))
 
-    names = nodes.select("host", "template", F.explode(merge("pools")).alias("grade", "merged"))
-    named = lookup(children, {("host", "template", "grade"): names}, ["segment"])
-    return named.select("host", "template", "segment", F.coalesce("merged", "segment").alias("branch"))
+    names = nodes.select(*_LEVEL, F.explode(merge("pools")).alias("grade", "merged"))
+    named = lookup(children, {(*_LEVEL, "grade"): names}, ["segment"])
+    return named.select(*_LEVEL, "segment", F.coalesce("merged", "segment").alias("branch"))
 
 
 class _Pool(NamedTuple):

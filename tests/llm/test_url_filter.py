@@ -1,10 +1,12 @@
 import random
 import re
+from collections import defaultdict
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from laurelink.llm import jobs
-from laurelink.llm.url_filter import Templates, UrlRule, judge_urls
+from laurelink.llm import jobs, url_filter
+from laurelink.llm.url_filter import UrlRule, judge_urls
 from laurelink.session import literal_table
 from laurelink.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
@@ -37,7 +39,7 @@ def test_odd_addresses_get_the_longest_rule(spark):
     ]
     rows = [*enumerate(urls), (0, urls[0]), (None, urls[8])]
     unlabelled = pages(spark, [(*row, None) for row in rows])
-    judged = judge_urls(unlabelled, F.col("label"), jobs.URL_RULES, Templates(max_depth=2))
+    judged = judge_urls(unlabelled, F.col("label"), jobs.URL_RULES)
     assert_same_rows(ruled(judged), [plain_rule(*row) for row in rows])
     assert judged.where("rule IS NULL AND verdict <> 'allow'").isEmpty()
     assert judge_urls(pages(spark, []), F.col("label"), []).count() == 0
@@ -70,6 +72,94 @@ def test_templates_carry_labels_over_to_unlabelled_pages(shuffling_spark):
     assert_same_rows(rows_of(judged.select("page_id", "template", "verdict")), expected)
 
 
-def test_the_job_applies_its_rules(spark, data_dir):
-    urls = read_table(spark, data_dir("sf0.01"), "pages").select("page_id", "url").collect()
-    assert_same_rows(ruled(jobs.filter_urls(spark, data_dir("sf0.01"))), [plain_rule(*row) for row in urls])
+def tally(pages_below):
+    marks = [label for _, _, label in pages_below if label is not None]
+    return len(marks), marks.count(False)
+
+
+def chi_square(one, other):
+    (n, bad), (m, other_bad) = tally(one), tally(other)
+    spread = n * m * (bad + other_bad) * (n + m - bad - other_bad)
+    return (n + m) * (bad * (m - other_bad) - other_bad * (n - bad)) ** 2 / spread if spread else 0
+
+
+def plain_branches(below, depth):
+    """The pages of each branch at a depth, by the branch's name."""
+    children, pools = defaultdict(list), defaultdict(list)
+    for page in below:
+        children[page[1][depth]].append(page)
+    for segment, own in children.items():
+        labelled, bad = tally(own)
+        is_variable = len(own) < 5 or segment == "*"
+        pools[-1 if is_variable else segment if labelled < 5 else int(20 * bad / labelled + 0.5)] += own
+    groups = [([key], own) for key, own in pools.items()]
+    ranked = [group for group in groups if tally(group[1])[0] >= 5]
+    ranked.sort(key=lambda group: (tally(group[1])[1] / tally(group[1])[0], group[0]))
+    while (scores := [chi_square(one[1], other[1]) for one, other in pairwise(ranked)]) and min(scores) < 6.63:
+        at = scores.index(min(scores))
+        ranked[at : at + 2] = [(ranked[at][0] + ranked[at + 1][0], ranked[at][1] + ranked[at + 1][1])]
+    named = {}
+    for keys, own in ranked + [group for group in groups if tally(group[1])[0] < 5]:
+        first, *others = sorted({page[1][depth] for page in own})
+        named["*" if -1 in keys else f"{{{first},+{len(others)}}}" if others else first] = own
+    return named
+
+
+def plain_tree(rows):
+    """Each page's id, verdict, template and bad share, from one tree per host that is walked segment by segment."""
+    hosts, found = defaultdict(list), []
+    for page_id, url, label in rows:
+        _, host, path, _, verdict = plain_rule(page_id, url)
+        shape = re.sub(r"[0-9a-fA-F-]{16,}|[0-9]+", "*", path)
+        hosts[host].append(((page_id, verdict), [segment for segment in shape.split("/") if segment], label))
+    nodes = [(below, 0, "") for below in hosts.values()]
+    for below, depth, template in nodes:
+        ending = [page for page in below if len(page[1]) == depth]
+        share = (tally(ending)[1] + 1) / (tally(ending)[0] + 3)
+        judged = "block" if share >= 0.75 else "allow"
+        found += [(page_id, verdict or judged, template or "/", share) for (page_id, verdict), *_ in ending]
+        branches = plain_branches([page for page in below if len(page[1]) > depth], depth)
+        nodes += [(own, depth + 1, f"{template}/{name}") for name, own in branches.items()]
+    return found
+
+
+def learned(judged):
+    return rows_of(judged.select("page_id", "verdict", "template", "bad_share"))
+
+
+def test_templates_equal_those_of_a_plain_tree(spark):
+    chance, rows = random.Random(1), []
+    for page_id in range(6000):
+        names = ["news", "shop", "tag", "x", "y", str(page_id), "".join(chance.choices(SYLLABLES, k=2))]
+        segments = chance.choices(names, [9, 6, 4, 2, 1, 3, 2], k=chance.randint(0, 4))
+        bad_share = random.Random(str(segments[:2])).choice([0, 0.1, 0.5, 0.8, 1])
+        label = chance.random() >= bad_share if chance.random() < 0.6 else None
+        rows.append((page_id, f"http://{chance.choice('aab')}.test/{'/'.join(segments)}", label))
+    expected = plain_tree(rows)
+    assert_same_rows(learned(judge_urls(pages(spark, rows), F.col("label"), [])), expected)
+    assert 500 < sum(row[1] == "block" for row in expected) and any("{" in row[2] for row in expected)
+
+
+def test_a_fork_is_found_at_any_depth_in_as_few_steps(spark, monkeypatch):
+    rows, steps, step = [], [], url_filter._past_next_fork
+    monkeypatch.setattr(url_filter, "_past_next_fork", lambda *arguments: steps.append(1) or step(*arguments))
+    for depth in (0, 7, 49):
+        for section, label in (("spam", False), ("news", True)):
+            urls = [f"http://depth{depth}.test/{'run/' * depth}{section}/{n}" for n in range(100)]
+            rows += [(page_id, url, label) for page_id, url in enumerate(urls, len(rows))]
+    rows += [(-n, f"http://depth49.test/{'run/' * n}", None) for n in range(1, 49)]
+    found = learned(judge_urls(pages(spark, rows), F.col("label"), []))
+    assert_same_rows(found, plain_tree(rows))
+    assert {row["page_id"] for row in found if row["verdict"] == "block"} == {n for n, url, _ in rows if "spam" in url}
+    assert len(steps) == 2
+
+
+def test_the_job_applies_its_rules_and_its_tree(spark, data_dir):
+    folder = data_dir("sf0.01")
+    urls = read_table(spark, folder, "pages").select("page_id", "url").collect()
+    judged = jobs.filter_urls(spark, folder)
+    assert_same_rows(ruled(judged), [plain_rule(*row) for row in urls])
+    good = {row.doc_id: row.quality == 1 for row in read_table(spark, folder, "labels").collect()}
+    numbers = [re.findall("[0-9]+", plain_rule(*row)[2]) for row in urls]
+    rows = [(*row, good.get(int(found[-1])) if found else None) for row, found in zip(urls, numbers, strict=True)]
+    assert_same_rows(learned(judged), plain_tree(rows))
