@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelink.llm.selection import labelled_sample
-from laurelink.llm.tasks import Columns, bounds_of, map_texts, number_runs, prepare_workers
+from laurelink.llm.tasks import Columns, map_texts, number_runs, prepare_workers
 from laurelink.llm.texts import utf8_bytes, whole_text
+from laurelink.sources.scratch import stage
 
 FILTER_BYTES = 4
 CHUNK_BYTES = 63
@@ -34,10 +35,12 @@ _CHUNKS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class Training:
-    """How a network is fitted. It sees at most ``max_documents * chunks_per_document`` chunks (33 MB by default)."""
+    """How a network is fitted: on at most ``max_documents`` labelled documents, whatever their length.
+
+    Each step draws ``batch_documents`` of them and ``batch_chunks`` chunks of each; 15 MB in all by default.
+    """
 
     max_documents: int = 16_384
-    chunks_per_document: int = 32
     filters: int = 32
     hidden_units: int = 32
     steps: int = 600
@@ -47,13 +50,17 @@ class Training:
     seed: int = 0
 
 
+def _chunk_counts(sizes: np.ndarray) -> np.ndarray:
+    return -(-np.maximum(sizes - CHUNK_BYTES, 0) // CHUNK_STRIDE) + 1
+
+
 class _Chunks:
     """The chunks that cover some texts. The last one of a text ends where the text does."""
 
     def __init__(self, texts: pa.Array):
         self._data, self._bounds = utf8_bytes(texts)
         self._last_starts = np.maximum(np.diff(self._bounds) - CHUNK_BYTES, 0)
-        self.counts = -(-self._last_starts // CHUNK_STRIDE) + 1
+        self.counts = _chunk_counts(np.diff(self._bounds))
 
     def take(self, texts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """One row of bytes for each pair of a text and a chunk number."""
@@ -147,24 +154,13 @@ def _pooled_halves(tables: list[np.ndarray], chunks: np.ndarray) -> np.ndarray:
 def fit_classifier(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ByteNetwork:
     """Fit a network to a bounded sample of the documents that ``labels`` (``doc_id``, ``quality``) marks 1 or 0.
 
-    The executors draw chunks evenly from the whole of each sampled text. The result does not
-    depend on the order or partitioning of the rows. Without any labelled document, every text
-    scores 0.5; with one kind of label only, every text gets that label.
+    The result does not depend on the order or partitioning of the rows. Without any labelled
+    document, every text scores 0.5; with one kind of label only, every text gets that label.
     """
-
-    def draw_chunks(rows: pa.RecordBatch) -> Columns:
-        chunks = _Chunks(rows["text"])
-        drawn = np.minimum(chunks.counts, training.chunks_per_document)
-        owners, numbers = number_runs(drawn)
-        content = chunks.take(owners, (2 * numbers + 1) * chunks.counts[owners] // (2 * drawn[owners]))
-        return {"good": rows["good"], "chunks": [part.tobytes() for part in np.split(content, np.cumsum(drawn)[:-1])]}
-
-    sample = labelled_sample(documents, labels, training.max_documents)
-    examples = sorted(map_texts(sample, draw_chunks, "good boolean, chunks binary").collect())
     random = np.random.default_rng(training.seed)
     network = _untrained(training, random)
-    if examples:
-        _descend(network, _batches(examples, training, random), training)
+    sample = stage(labelled_sample(documents, labels, training.max_documents))
+    _descend(network, training_batches(sample, training, random), training)
     return network
 
 
@@ -179,15 +175,32 @@ def _untrained(training: Training, random: np.random.Generator) -> ByteNetwork:
     return ByteNetwork(*[values.astype(np.float32) for values in weights])
 
 
-def _batches(examples: list, training: Training, random: np.random.Generator) -> Iterator[tuple[np.ndarray, ...]]:
-    """Random chunks of random documents, with the documents' labels."""
-    labels = np.array([example.good for example in examples], np.float32)
-    chunks = np.frombuffer(b"".join(example.chunks for example in examples), np.uint8).reshape(-1, CHUNK_BYTES)
-    bounds = bounds_of(np.array([len(example.chunks) // CHUNK_BYTES for example in examples]))
-    for _ in range(training.steps):
-        chosen = random.integers(len(examples), size=training.batch_documents)
-        rows = random.integers(bounds[chosen, None], bounds[chosen + 1, None], (len(chosen), training.batch_chunks))
-        yield chunks[rows], labels[chosen]
+def training_batches(
+    sample: DataFrame, training: Training, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each step, random chunks of random documents of a ``labelled_sample``, and the documents' labels.
+
+    All places are drawn beforehand, over the whole of each text, and the executors fetch just those.
+    """
+    examples = sorted(sample.select("doc_id", "good", F.octet_length("text")).collect())
+    if not examples:
+        return
+    ids, labels, sizes = np.array(examples, np.int64).T
+    chosen = random.integers(len(ids), size=(training.steps, training.batch_documents))
+    owners = np.repeat(chosen, training.batch_chunks).astype(np.int32)
+    numbers = random.integers(_chunk_counts(sizes)[owners]).astype(np.int32)
+
+    def fetch(rows: pa.RecordBatch) -> Columns:
+        row_of = np.full(len(ids), -1)
+        row_of[np.searchsorted(ids, rows["doc_id"].to_numpy())] = np.arange(len(rows))
+        draws = np.flatnonzero(row_of[owners] >= 0).astype(np.int32)
+        content = _Chunks(rows["text"]).take(row_of[owners[draws]], numbers[draws])
+        return {"draws": [draws.tobytes()], "content": [content.tobytes()]}
+
+    chunks = np.empty((len(owners), CHUNK_BYTES), np.uint8)
+    for draws, content in map_texts(sample, fetch, "draws binary, content binary").collect():
+        chunks[np.frombuffer(draws, np.int32)] = np.frombuffer(content, np.uint8).reshape(-1, CHUNK_BYTES)
+    yield from zip(chunks.reshape(*chosen.shape, -1, CHUNK_BYTES), labels[chosen].astype(np.float32), strict=True)
 
 
 def _descend(network: ByteNetwork, batches: Iterator[tuple[np.ndarray, ...]], training: Training) -> None:
@@ -213,5 +226,8 @@ def quality_score(spark: SparkSession, network: ByteNetwork) -> Column:
 
 
 def keep_good(documents: DataFrame, network: ByteNetwork, accepted_from: float = ACCEPTED_FROM) -> DataFrame:
-    """The rows that score at least ``accepted_from``, unchanged. Each row, repeated or not, is judged by its text."""
+    """The rows that score at least ``accepted_from``, with all their columns; none for an empty table.
+
+    Each row, repeated or not, is judged by its whole text alone.
+    """
     return documents.where(quality_score(documents.sparkSession, network) >= accepted_from)

@@ -14,6 +14,7 @@ from laurelink.llm.quality_classifier import (
     fit_classifier,
     keep_good,
     quality_score,
+    training_batches,
 )
 from laurelink.llm.selection import labelled_sample
 from laurelink.sources.tables import read_table
@@ -79,6 +80,19 @@ def test_training_does_not_depend_on_order_or_odd_labels(spark):
     assert all(map(np.array_equal, fitted, again))
 
 
+def test_every_chunk_of_a_long_text_can_reach_the_network(spark):
+    texts = {0: prose("long", 6000), 1: "short"}
+    sample = labelled_sample(documents(spark, texts.items()), labels(spark, [(0, 0), (1, 1)]), 2)
+    seen = {0: set(), 1: set()}
+    for chunks, good in training_batches(sample, Training(steps=200), np.random.default_rng(0)):
+        for own, label in zip(chunks, good, strict=True):
+            seen[label].update(chunk.tobytes() for chunk in own)
+    content = texts[0].encode()
+    starts = [*range(0, len(content) - CHUNK_BYTES, CHUNK_STRIDE), len(content) - CHUNK_BYTES]
+    assert len(starts) > 500 and seen[0] == {content[start : start + CHUNK_BYTES] for start in starts}
+    assert seen[1] == {b"short".ljust(CHUNK_BYTES, b"\xff")}
+
+
 def test_the_sample_is_bounded_and_a_bad_label_outweighs_a_good_one(spark):
     table, marks = documents(spark, odd_rows()), labels(spark, [(n, 1) for n in range(100)] + [(3, 0)])
     assert labelled_sample(table, marks, 4).count() == 4
