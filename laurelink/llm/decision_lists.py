@@ -20,6 +20,8 @@ from laurelink.sources.scratch import stage
 # Thresholds are sought between bins that widen geometrically from this width at zero.
 _FINEST_BIN = 1e-4
 _BINS_PER_DOUBLING = 16
+# The uncovered examples are written anew this often, so that a long list does not make every step slower.
+_RULES_PER_REWRITE = 8
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,6 @@ class Covering:
 
     min_precision: float = 0.9
     min_support: int = 3
-    max_conditions: int = 4
-    max_rules: int = 32
 
 
 def first_match(rules: Sequence[Rule]) -> Column:
@@ -66,19 +66,18 @@ def learn_rules(
 
     Unlabelled examples are ignored, and without bad ones nothing is added. Examples with equal
     statistics fall into the same fold. Of equally good conditions, the one in the widest gap wins,
-    then that on the statistic named first.
+    then that on the statistic named first. Learning ends only when no rule is good enough: neither
+    the rules nor their conditions are limited in number.
     """
     labelled = examples.where(F.col("good").isNotNull() & first_match(given).isNull())
-    labelled = stage(labelled.select(*statistics, "good", (F.pmod(F.xxhash64(*statistics), 3) > 0).alias("growing")))
-    learned: list[Rule] = []
-    while len(learned) < covering.max_rules:
-        uncovered = labelled.where(first_match(learned).isNull())
-        grown = _grow(uncovered.where("growing"), statistics, covering.max_conditions)
-        rule = grown and _prune(grown, uncovered, covering)
-        if not rule:
-            break
-        learned.append(rule)
-    return [*given, *learned]
+    uncovered = stage(labelled.select(*statistics, "good", (F.pmod(F.xxhash64(*statistics), 3) > 0).alias("growing")))
+    rules = list(given)
+    while (grown := _grow(uncovered.where("growing"), statistics)) and (rule := _prune(grown, uncovered, covering)):
+        rules.append(rule)
+        uncovered = uncovered.where(~_covers(rule))
+        if len(rules) % _RULES_PER_REWRITE == 0:
+            uncovered = stage(uncovered)
+    return rules
 
 
 def _finite(statistic: str) -> Column:
@@ -90,17 +89,16 @@ def _covers(rule: Rule) -> Column:
     return reduce(and_, [condition.column() for condition in rule], F.lit(True))
 
 
-def _grow(examples: DataFrame, statistics: Sequence[str], max_conditions: int) -> Rule:
+def _grow(examples: DataFrame, statistics: Sequence[str]) -> Rule:
     """Add the most gainful condition until no good example is covered or none gains anything."""
     rule: Rule = ()
-    while len(rule) < max_conditions:
+    while True:
         best = max(_splits(examples.where(_covers(rule)), statistics), key=attrgetter("gain", "gap"), default=None)
         if best is None or best.gain <= 0:
-            break
+            return rule
         rule += (best.condition,)
         if best.is_pure:
-            break
-    return rule
+            return rule
 
 
 @dataclass(frozen=True)

@@ -35,6 +35,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     - ``n_repeat_words``: words in a run of three that occurs more than once in the text
 
     Rows are measured one by one without a shuffle, so null and repeated ids are just passed on.
+    A text of any length is measured whole, other columns are ignored, and an empty table gives no rows.
     """
     return _measured(documents, F.col("doc_id").cast("long")).select(F.col("carried").alias("doc_id"), "statistics.*")
 
@@ -46,7 +47,7 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame, covering: Cove
 
 
 def keep_passing(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that no rule rejects, unchanged."""
+    """The rows that no rule rejects, with all their columns whatever these are called; none for an empty table."""
     measured = _measured(documents, F.struct("*")).select("carried", "statistics.*")
     return measured.where(first_match(rules).isNull()).select("carried.*")
 

@@ -2,6 +2,8 @@ import math
 import random
 import unicodedata
 from collections import Counter
+from dataclasses import astuple
+from itertools import pairwise
 
 from laurelink.llm import jobs
 from laurelink.llm.decision_lists import Condition, first_match, learn_rules
@@ -57,6 +59,75 @@ def test_planted_conjunctions_are_recovered_despite_noise(spark):
     assert sum(map(len, rules)) <= 9
 
 
+def plain_cover(rule, rows):
+    return [row for row in rows if all(row[name] > at if above else row[name] < at for name, above, at in rule)]
+
+
+def plain_grow(rows, statistics):
+    """Add the condition with the best FOIL gain, trying every threshold between two values of every statistic."""
+    rule = []
+    while any(row.good for row in rows):
+        options, bad_share = [], sum(not row.good for row in rows) / len(rows)
+        for name in statistics:
+            for low, high in pairwise(sorted({row[name] for row in rows})):
+                for condition in ((name, above, (low + high) / 2) for above in (True, False)):
+                    covered = plain_cover([condition], rows)
+                    if bad := sum(not row.good for row in covered):
+                        gain = bad * math.log2(bad / len(covered) / bad_share)
+                        options.append((gain, (high - low) / (high + low), condition, covered))
+        gain, _, condition, rows = max(options, key=lambda option: option[:2], default=(0, 0, None, []))
+        if gain <= 0:
+            break
+        rule.append(condition)
+    return rule
+
+
+def plain_covering(rows, statistics):
+    rules = []
+    while rule := plain_grow([row for row in rows if row.growing], statistics):
+        worthy = []
+        for size in range(1, len(rule) + 1):
+            covered = plain_cover(rule[:size], rows)
+            held = [not row.good for row in covered if not row.growing]
+            bad = sum(not row.good for row in covered)
+            if held and bad >= 3 and min(sum(held) / len(held), bad / len(covered)) >= 0.9:
+                worthy.append((-sum(held) / len(held), size))
+        if not worthy:
+            break
+        rules.append(rule[: min(worthy)[1]])
+        rows = [row for row in rows if not plain_cover(rules[-1], [row])]
+    return rules
+
+
+def test_the_rules_equal_those_of_a_plain_learner(spark):
+    chance, rows = random.Random(5), []
+    for _ in range(2500):
+        x, y, z = (chance.randint(1, 9) for _ in range(3))
+        is_bad = x > 8 or (y < 3 and z > 5) or (x < 4 and 4 < y < 8 and z < 5)
+        rows.append((x, y, z, is_bad == (chance.random() < 0.02)))
+    table = literal_table(spark, rows, "x int, y int, z int, good boolean")
+    folded = table.selectExpr("*", "pmod(xxhash64(x, y, z), 3) > 0 AS growing").collect()
+
+    def effects(rules):
+        """A threshold may lie anywhere in its gap, so each condition is told by what it leaves of the growing fold."""
+        growing = [row for row in folded if row.growing]
+        return [[(*rule[n][:2], len(plain_cover(rule[: n + 1], growing))) for n in range(len(rule))] for rule in rules]
+
+    found = [[astuple(condition) for condition in rule] for rule in learn_rules(table, ["x", "y", "z"])]
+    assert len(found) >= 3 and effects(found) == effects(plain_covering(folded, "xyz"))
+
+
+def test_a_long_list_and_a_long_rule_are_learned_whole(spark):
+    names = [f"sign_{n}" for n in range(40)]
+    signs = [f"if(id % 80 = {n}, 1 + id / 1e6, 0) AS {name}" for n, name in enumerate(names)]
+    table = spark.range(2400, numPartitions=1).selectExpr(*signs, "id % 80 >= 40 AS good")
+    assert set(learn_rules(table, names)) == {(Condition(name, True, 0.5),) for name in names}
+
+    corners = [(*[(n >> bit & 1) + n / 1e12 for bit in range(6)], n % 64 < 63) for n in range(64 * 24)]
+    table = literal_table(spark, corners, "".join(f"{name} double, " for name in "abcdef") + "good boolean")
+    assert [len(rule) for rule in learn_rules(table.coalesce(1), "abcdef")] == [6]
+
+
 def test_nothing_is_learned_from_noise_or_without_bad_examples(spark):
     assert learn_rules(examples(spark, lambda x, y, z: False, noise=0.2), ["x", "y", "z"]) == []
     assert learn_rules(examples(spark, lambda x, y, z: False), ["x", "y", "z"]) == []
