@@ -4,6 +4,8 @@ They read ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``pages``
 ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text).
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from laurelink.llm.quality_classifier import ACCEPTED_FROM, fit_classifier, qual
 from laurelink.llm.quality_rules import BASE_RULES, learn_quality_rules, text_statistics
 from laurelink.llm.selection import quality_labels
 from laurelink.llm.sentence_pieces import encode_texts
-from laurelink.llm.token_counts import apply_edits, count_tokens
+from laurelink.llm.token_counts import apply_edits, count_through_edits, count_tokens
 from laurelink.llm.tokenizing import tokenizer_path
 from laurelink.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_parts
 from laurelink.llm.warc import ORIGINAL_PAGE_FIELD, PAGE_FIELD, read_archives, write_archives
@@ -96,11 +98,10 @@ def count_document_tokens(
     ``counts_path`` names a saved result of this job to go on from; only the edited regions are then encoded.
     """
     tokenizer = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
-    if counts_path:
-        counted = spark.read.parquet(counts_path)
-    else:
-        counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
-    return apply_edits(counted, spark.read.parquet(edits_path), tokenizer) if edits_path else counted
+    rows = spark.read.parquet(counts_path) if counts_path else read_table(spark, data_dir, "documents")
+    if not edits_path:
+        return rows if counts_path else count_tokens(rows, tokenizer)
+    return (apply_edits if counts_path else count_through_edits)(rows, spark.read.parquet(edits_path), tokenizer)
 
 
 def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +126,19 @@ def encode_sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: st
     return encoded.withColumn("n_pieces", F.size("ids").cast("long"))
 
 
-def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages, storing equal payloads once, and list what the archives hold. A bad record fails the job."""
+def archive_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_record_bytes: int | None = None
+) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and list what the archives hold.
+
+    A bad record fails the job, and so does one beyond ``max_record_bytes``. By default none is too large.
+    """
     folder = write_archives(read_table(spark, data_dir, "pages"), (output_folder(spark, output_dir) / "warc").path)
     headers = F.when(F.col("error").isNull(), F.col("headers")).otherwise(F.raise_error(F.col("error")))
     is_stored = headers["warc-type"] == "response"
     stated_size = F.col("http_headers")["content-length"].cast("long")
     stated_digest = F.substring_index(headers["warc-payload-digest"], ":", -1)
-    return read_archives(spark, folder).select(
+    return read_archives(spark, folder, max_record_bytes or sys.maxsize).select(
         headers[PAGE_FIELD.lower()].cast("long").alias("page_id"),
         F.when(is_stored, F.length("payload")).otherwise(stated_size).alias("payload_bytes"),
         F.when(is_stored, once(F.sha1("payload"), _base32)).otherwise(stated_digest).alias("payload_digest"),

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurelink.llm.selection import mark_listed
 from laurelink.llm.tasks import SLICE_BYTES, Columns, bounds_of, map_batches, map_texts, number_runs
 from laurelink.llm.texts import id_and_valid_text
 from laurelink.llm.tokenizing import CUT_CONTEXT, WordCache, load_encoder, pre_tokens
@@ -28,13 +29,17 @@ _SUM = np.dtype("<i4")
 
 
 class TokenTree:
-    """A text and its segment tree: node n has the children 2n and 2n + 1, and unused leaves are empty."""
+    """A text and its segment tree: node n has the children 2n and 2n + 1, and unused leaves are empty.
+
+    An edited leaf is *stale* and holds its own text. The whole text is put together only on ``refresh``.
+    """
 
     def __init__(self, text: str, sums: np.ndarray):
         self.text, self.sums = text, sums
         self._tokens_at_first = self.tokens
         self._encoded_chars = 0
-        self._stale: set[int] = set()
+        self._stale: dict[int, str] = {}
+        self._unedited = sums.copy()
 
     @property
     def tokens(self) -> int:
@@ -42,25 +47,25 @@ class TokenTree:
 
     def replace(self, start: int, end: int, replacement: str) -> None:
         """Replace a range of the text. The leaves whose content or borders this may change merge into a stale one."""
-        start, end = (min(max(place, 0), len(self.text)) for place in (start, end))
+        size = int(self.sums[1, _CHARS])
+        start, end = (min(max(place, 0), size) for place in (start, end))
         first = self._leaf_at(max(start - 1 - CUT_CONTEXT, 0))
-        last = self._leaf_at(min(end + CUT_CONTEXT - 1, len(self.text) - 1))
+        last = self._leaf_at(min(end + CUT_CONTEXT - 1, size - 1))
+        region, offset = "".join(map(self._text_of, range(first, last + 1))), _start_of(first, self.sums)
         for leaf in range(first + 1, last + 1):
             self._add(first, self.sums[leaf].copy())
             self._add(leaf, -self.sums[leaf])
-            self._stale.discard(leaf)
+            self._stale.pop(leaf, None)
         self._add(first, np.array([len(replacement) - (end - start), 0]))
-        self._stale.add(first)
-        self.text = self.text[:start] + replacement + self.text[end:]
+        self._stale[first] = region[: start - offset] + replacement + region[end - offset :]
 
     def stale_regions(self) -> list[str]:
         """The texts of the stale leaves, from left to right."""
-        starts = [(self._start_of(leaf), leaf) for leaf in sorted(self._stale)]
-        return [self.text[start : start + self.sums[leaf, _CHARS]] for start, leaf in starts]
+        return [self._stale[leaf] for leaf in sorted(self._stale)]
 
     def refresh(self, measured: Iterator[np.ndarray]) -> None:
         """Take the new leaves of each stale region from ``measured``. The tree is laid out anew if one has no room."""
-        crowded = {}
+        self.text, crowded = self._edited_text(), {}
         for leaf in sorted(self._stale):
             leaves = next(measured)
             self._encoded_chars += int(self.sums[leaf, _CHARS])
@@ -75,7 +80,7 @@ class TokenTree:
                 runs += [self.sums[rest:leaf], leaves]
                 rest = leaf + 1
             self.sums = tree_over(np.concatenate([*runs, self.sums[rest:]]))
-        self._stale.clear()
+        self._stale, self._unedited = {}, self.sums.copy()
 
     def columns(self) -> tuple:
         return self.text, self.sums.tobytes(), self.tokens, self.tokens - self._tokens_at_first, self._encoded_chars
@@ -89,8 +94,20 @@ class TokenTree:
                 node += 1
         return node
 
-    def _start_of(self, leaf: int) -> int:
-        return int(self.sums[[node - 1 for node in _path(leaf)[:-1] if node & 1], _CHARS].sum())
+    def _text_of(self, leaf: int) -> str:
+        if leaf in self._stale:
+            return self._stale[leaf]
+        start = _start_of(leaf, self._unedited)
+        return self.text[start : start + self.sums[leaf, _CHARS]]
+
+    def _edited_text(self) -> str:
+        """The stale leaves, each after the unedited stretch that ends where it once began."""
+        parts, done = [], 0
+        for leaf, region in sorted(self._stale.items()):
+            start, old_start = _start_of(leaf, self.sums), _start_of(leaf, self._unedited)
+            parts += [self.text[old_start - (start - done) : old_start], region]
+            done = start + len(region)
+        return "".join([*parts, self.text[len(self.text) - (self.sums[1, _CHARS] - done) :]])
 
     def _add(self, leaf: int, change: np.ndarray) -> None:
         self.sums[_path(leaf)] += change
@@ -100,6 +117,10 @@ def _path(leaf: int) -> list[int]:
     return [leaf >> height for height in range(leaf.bit_length())]
 
 
+def _start_of(leaf: int, sums: np.ndarray) -> int:
+    return sum(sums.item(node - 1, _CHARS) for node in _path(leaf)[:-1] if node & 1)
+
+
 def tree_over(leaves: np.ndarray) -> np.ndarray:
     """The sums of all nodes over leaves given as rows of characters and tokens."""
     leaves = leaves[leaves[:, _CHARS] > 0]
@@ -127,7 +148,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | Path, leaf_size: in
     """Count the tokens of every row, and keep what ``apply_edits`` needs; the result can be stored as any table.
 
     Its columns are ``doc_id``, ``text``, ``tree`` and ``n_tokens``, and for the latest step the
-    ``token_change`` and the ``encoded_chars`` it took. A null or empty text has no tokens.
+    ``token_change`` and the ``encoded_chars`` it took. A null or empty text has no tokens, and a long
+    one is counted whole. Other columns are ignored, and an empty table gives no rows.
     """
     encoder = load_encoder(tokenizer_file)
 
@@ -157,7 +179,43 @@ def apply_edits(
     Ranges are clipped to the text, a null length is 0 and a null replacement is empty. An edit
     without a start or a known document does nothing; a repeated one applies twice. Rows that share
     an id all get its edits. Edits stream through the tasks, so a document may have any number.
+
+    Rows without an edit are passed on by the JVM, and are not shuffled as long as ``mark_listed`` can
+    broadcast the edited ids. Either table may be empty, and other columns are ignored.
     """
+    edited, unedited = _by_having_edits(counted, edits)
+    return _follow_edits(edited, edits, tokenizer_file, leaf_size).union(_unchanged(unedited))
+
+
+def count_through_edits(
+    documents: DataFrame, edits: DataFrame, tokenizer_file: str | Path, leaf_size: int = PRE_TOKENS_PER_LEAF
+) -> DataFrame:
+    """``apply_edits`` after ``count_tokens``, for documents whose counts are not stored. Each is encoded whole once."""
+    edited, unedited = (count_tokens(rows, tokenizer_file, leaf_size) for rows in _by_having_edits(documents, edits))
+    return _follow_edits(edited, edits, tokenizer_file, leaf_size).union(_unchanged(unedited))
+
+
+def edit_effects(edited: DataFrame) -> DataFrame:
+    """Each row's tokens before and after its latest edits, and how much of it had to be encoded again."""
+    return edited.selectExpr(
+        "doc_id",
+        "n_tokens - token_change AS n_tokens",
+        "n_tokens AS n_tokens_edited",
+        "bigint(length(text)) AS n_chars_edited",
+        "encoded_chars AS reencoded_chars",
+    )
+
+
+def _by_having_edits(rows: DataFrame, edits: DataFrame) -> list[DataFrame]:
+    marked = mark_listed(rows, F.col("doc_id").cast("long"), edits.select(F.col("doc_id").cast("long")))
+    return [marked.where(condition).select("row.*") for condition in ("listed", "NOT listed")]
+
+
+def _unchanged(counted: DataFrame) -> DataFrame:
+    return counted.selectExpr("doc_id", "text", "tree", "n_tokens", "0L AS token_change", "0L AS encoded_chars")
+
+
+def _follow_edits(counted: DataFrame, edits: DataFrame, tokenizer_file: str | Path, leaf_size: int) -> DataFrame:
     encoder = load_encoder(tokenizer_file)
 
     def settle(edited: list[tuple[int, TokenTree]]) -> Columns:

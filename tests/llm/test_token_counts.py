@@ -1,12 +1,13 @@
 import random
+import re
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from laurelink.cli import main
-from laurelink.llm import jobs
-from laurelink.llm.token_counts import apply_edits, count_tokens
+from laurelink.llm import jobs, token_counts
+from laurelink.llm.token_counts import apply_edits, count_through_edits, count_tokens, edit_effects
 from laurelink.llm.tokenizing import tokenizer_path
 from laurelink.plans import jobs_of
 from laurelink.session import literal_table
@@ -80,6 +81,23 @@ def test_only_the_surroundings_of_an_edit_are_encoded_again(spark):
     assert (untouched.encoded_chars, untouched.token_change) == (0, 0)
 
 
+def test_one_edit_sends_no_other_text_to_python_or_through_an_exchange(spark, monkeypatch):
+    counted = stage(count_tokens(documents(spark, [(n, prose(n, 30)) for n in range(50)]), TOKENIZER))
+    sent, map_batches = [], token_counts.map_batches
+    monkeypatch.setattr(token_counts, "map_batches", lambda rows, *more: sent.append(rows) or map_batches(rows, *more))
+    edited = apply_edits(counted, edits(spark, [(7, 0, 3, 1, "x")]), TOKENIZER)
+    assert edited.count() == 50 and [row.doc_id for rows in sent for row in rows.collect()] == [7, 7]
+    plan = edited._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall("MapInArrow|Exchange hashpartitioning|BroadcastHashJoin", plan)
+    assert steps == ["MapInArrow", "Exchange hashpartitioning", "BroadcastHashJoin", "BroadcastHashJoin"]
+
+
+def test_documents_are_counted_before_and_after_their_edits(spark):
+    table = documents(spark, [(1, "one two three"), (2, "one two"), (None, None)])
+    effects = edit_effects(count_through_edits(table, edits(spark, [(1, 0, 3, 4, "")]), TOKENIZER))
+    assert_same_rows(rows_of(effects), [(1, 3, 2, 9, 9), (2, 2, 2, 7, 0), (None, 0, 0, 0, 0)])
+
+
 def test_the_job_goes_on_from_its_saved_counts_without_the_documents(spark, tmp_path):
     def run(**folders):
         options = [f"--{name.replace('_', '-')}={tmp_path / folder}" for name, folder in folders.items()]
