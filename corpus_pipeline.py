@@ -10,6 +10,7 @@ id loses against an identical text that has one, and is never taken for a near d
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from laurelink.llm.exact_dedup import DigestIndex
 from laurelink.llm.jobs import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS
@@ -19,6 +20,8 @@ from laurelink.llm.quality_classifier import fit_classifier, keep_good
 from laurelink.llm.quality_rules import keep_passing, learn_quality_rules, text_statistics
 from laurelink.llm.selection import labelled_sample
 from laurelink.llm.tokenizing import tokenizer_path
+from laurelink.operators.sizing import estimated_bytes
+from laurelink.sources.files import unique_name
 from laurelink.sources.scratch import output_folder, scratch_scope
 from laurelink.sources.tables import read_table
 
@@ -69,11 +72,23 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is written as Parquet to a folder named after its stage, and the next stage reads
     it from there. What a stage needed on the way is removed as soon as its result is written.
+
+    A mark in ``finished`` then names the result's folder, and a further run in the same ``output_dir``
+    goes on after the last mark. An interrupted stage is done again in a new folder; what it had
+    written is never read. A folder that was begun on other input is refused.
     """
     docs, output = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    sizes = [estimated_bytes(table) for table in (docs, read_table(spark, sf_dir, "labels"))]
+    source, marks = {"folder": sf_dir.rstrip("/"), "bytes": sizes}, output / "finished"
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet((output / name).path)
-        docs = spark.read.schema(result.schema).parquet((output / name).path)
+        if f"{name}.json" not in marks.names():
+            folder = f"{name}-{unique_name()}" if name in output.names() else name
+            with scratch_scope(spark):
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet((output / folder).path)
+            marks.write_json(f"{name}.json", {"folder": folder, "source": source, "schema": result.schema.jsonValue()})
+        mark = marks.read_json(f"{name}.json")
+        if mark["source"] != source:
+            raise ValueError(f"{output.path} was begun on other input: {mark['source']}")
+        docs = spark.read.schema(StructType.fromJson(mark["schema"])).parquet((output / mark["folder"]).path)
     return docs
