@@ -9,10 +9,13 @@ enough links to connect them.
    connects even a huge family of near copies in linear time.
 2. If many documents then remain outside its main component, they share a passage rather than being
    copies. Such a *crowd* is regrouped by its rarest shingles, which parts all that cannot be similar.
-3. What is still outside the main component of a neighbourhood is compared with the rest of it, so
+3. A crowd without rare shingles stays *dense*. It is parted by ``fresh_bands``: across tasks where
+   that moves less than pairing its parts would, and within each tile.
+4. What is still outside the main component of a neighbourhood is compared with the rest of it, so
    no link that could join two components is left out.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -20,15 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laurelink.llm.fresh_bands import PILOT_TEXTS, SIGNATURE_BYTES, Bands, BandSearch, as_matrix, signatures
 from laurelink.llm.odd_sketches import Similarity, sketch_distance
 from laurelink.llm.rare_shingles import rare_buckets
 from laurelink.llm.selection import mark_listed
-from laurelink.llm.tasks import Columns, map_groups, map_texts
+from laurelink.llm.tasks import SLICE_BYTES, Columns, even_slices, map_batches, map_groups, map_texts
 from laurelink.llm.texts import id_and_text
 from laurelink.operators.graph import connected_components
 from laurelink.operators.groups import first_per_group
 from laurelink.operators.lookup import lookup
-from laurelink.operators.sizing import shuffle_partitions
+from laurelink.operators.sizing import shuffle_partitions, use_all_cores
 from laurelink.sources.scratch import stage
 
 # A document weighs its bytes and this many more, so a part is bounded in its text and in its documents.
@@ -37,8 +41,13 @@ DOCUMENT_WEIGHT = 8 << 10
 PART_WEIGHT = 4 << 20
 # With more parts than this outside the main component, regrouping is cheaper than pairing them. Both find all links.
 CROWD_PARTS = 4
+# The parts of a dense crowd are this many times as heavy, since their tiles do not look at every pair.
+DENSE_PART_FACTOR = 6
 
 _SUMMARIES = "doc_id long, weight long, n_shingles long, digest binary, sketch array<long>, buckets array<long>"
+_LINKS = "component long, other long"
+_SIGNED = "component long, text string, samples binary, sketch binary"
+_ENTRIES_AT_ONCE = 1 << 18
 _MEMBER = ["doc_id", "weight", "sketch"]
 _TILE = ["neighbourhood", "low_part", "high_part"]
 _TILE_ROWS = (
@@ -54,7 +63,8 @@ def near_duplicate_groups(
     Words are lower-cased from A to Z. A text with fewer words than a shingle is one shingle; one
     without words, or null, has none and is linked with nothing. Rows that share an id are one
     document, linked through any of their texts. A row without an id is linked with nothing and
-    has no component. An empty table gives no rows.
+    has no component. A text of any length is read whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = id_and_text(documents)
 
@@ -72,13 +82,15 @@ def near_duplicate_groups(
     members = stage(_neighbourhoods(bands, sets, similarity))
     sizes = members.groupBy("neighbourhood").agg(F.ceil(8 * F.sum("weight") / part_weight).alias("parts"))
     members = lookup(members, {"neighbourhood": sizes}, ["doc_id"])
-    components = connected_components(copies.union(_links(_random_tiles(members), texts, similarity)))
+    screened, crowded = _screen(_random_tiles(members), similarity), members.where("parts > 1")
+    # The whole corpus is searched only this once, for all texts that a later step may want.
+    texts = stage(_texts_of(screened.select("doc_id").union(crowded.select("doc_id")), texts))
+    components = connected_components(copies.union(_links(screened, texts, similarity)))
 
-    crowded = members.where("parts > 1").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    crowded = crowded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     crowded = stage(crowded.withColumn("component", F.coalesce("component", "doc_id")))
     if not crowded.isEmpty():
-        crowded = _regroup_crowds(crowded, texts, similarity, CROWD_PARTS * part_weight)
-        late_links = stage(_links(_remaining_tiles(crowded, part_weight), texts, similarity))
+        late_links = stage(_late_links(crowded, texts, similarity, part_weight))
         if not late_links.isEmpty():
             components = _merged(components, connected_components(late_links))
 
@@ -142,6 +154,56 @@ def _regroup_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity
     return stage(marked.where("in_crowd IS NULL").select(regrouped.columns).union(regrouped))
 
 
+def _late_links(members: DataFrame, texts: DataFrame, similarity: Similarity, part_weight: int) -> DataFrame:
+    """The links that the random tiles of crowded neighbourhoods have left to find."""
+    members = _regroup_crowds(members, texts, similarity, CROWD_PARTS * part_weight)
+    open_weight = F.least(F.col("all_weight") - F.col("main.weight"), "all_anchors")
+    dense = _main_components(members).select("neighbourhood", (open_weight > part_weight).alias("dense"))
+    dense = stage(dense.where("dense"))
+    marked = lookup(members, {"neighbourhood": dense}, ["doc_id"])
+    screened = _screen(_remaining_tiles(marked.where("dense IS NULL"), part_weight), similarity)
+    links = _links(screened, texts, similarity)
+    if dense.isEmpty():
+        return links
+    crowd = texts.join(marked.where("dense").select("doc_id", "component").distinct(), "doc_id")
+    return links.union(_dense_links(stage(crowd), similarity, DENSE_PART_FACTOR * part_weight))
+
+
+def _dense_links(crowd: DataFrame, similarity: Similarity, part_weight: int) -> DataFrame:
+    """Links that connect the ``component`` of every ``text`` with those of all similar ones."""
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for rows in (batch[part] for part in even_slices(batch["weight"].to_numpy(), SLICE_BYTES)):
+                yield {"component": rows["component"], "text": rows["text"], **signatures(similarity, rows["text"])}
+
+    weighed = use_all_cores(crowd, "doc_id").withColumn("weight", F.octet_length("text") + DOCUMENT_WEIGHT)
+    row = {"doc_id": F.monotonically_increasing_id(), "weight": F.octet_length("text") + SIGNATURE_BYTES}
+    signed = stage(map_batches(weighed, sign, _SIGNED).withColumns(row))
+    buckets = stage(_fresh_buckets(signed, similarity, part_weight)).withColumn("anchor", F.lit(True))
+    tiles = stage(_remaining_tiles(buckets, part_weight).select(*_TILE, "part", "doc_id"))
+    return _in_tiles(tiles.join(signed, "doc_id"), lambda tile: BandSearch(tile, similarity).links(), _LINKS)
+
+
+def _fresh_buckets(signed: DataFrame, similarity: Similarity, part_weight: int) -> DataFrame:
+    """Each text's bucket, as its ``neighbourhood``, in the bands with which it travels to the fewest tiles."""
+    size, weight = signed.select(F.count("*"), F.sum("weight")).first()
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    pilot = signed.where(lot < 2 * PILOT_TEXTS).orderBy(lot).limit(PILOT_TEXTS).select("samples").toArrow()
+    bands = Bands.cheapest(as_matrix(pilot[0].combine_chunks()), weight / part_weight, similarity)
+
+    def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            by_sample, step = as_matrix(batch["samples"]).T.copy(), _ENTRIES_AT_ONCE // len(batch) + 1
+            for start in range(0, bands.number, step):
+                keys = bands.keys(by_sample, start, start + step)
+                members = {name: np.tile(batch[name], len(keys)) for name in ("doc_id", "component", "weight")}
+                yield {"neighbourhood": ((start + np.arange(len(keys))[:, None]) << 32 | keys).ravel(), **members}
+
+    rows = signed.select("doc_id", "component", F.col("weight").cast("long"), "samples")
+    return map_batches(rows, enter, "neighbourhood long, doc_id long, component long, weight long")
+
+
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     return mark_listed(texts, F.col("doc_id"), members.select("doc_id")).where("listed").select("row.*").distinct()
 
@@ -194,19 +256,26 @@ def _remaining_tiles(members: DataFrame, part_weight: int) -> DataFrame:
     return tiles.withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
 
 
-def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components that connect all similar documents of each tile."""
+def _in_tiles(tiles: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    # The work lies in the comparisons, so partitions must not be merged for holding few bytes.
+    return map_groups(tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE), _TILE, work, schema)
+
+
+def _screen(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of each tile whose sketch is close to that of a partner."""
     names = [field.split()[0] for field in _TILE_ROWS.split(",")]
 
     def screen(tile: pa.Table) -> Columns:
         kept = tile.filter(_candidates(tile, similarity).any(axis=1))
         return {name: kept[name] for name in names}
 
-    # The work lies in the comparisons, so partitions must not be merged for holding few bytes.
-    spread = tiles.select(names).repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
-    screened = stage(map_groups(spread, _TILE, screen, _TILE_ROWS))
-    filled = lookup(screened, {"doc_id": stage(_texts_of(screened, texts))}, _TILE)
-    return map_groups(filled, _TILE, lambda tile: _connect(tile, similarity), "component long, other long")
+    return stage(_in_tiles(tiles.select(names), screen, _TILE_ROWS))
+
+
+def _links(screened: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between components that connect all similar documents of each tile."""
+    filled = lookup(screened, {"doc_id": texts}, _TILE)
+    return map_groups(filled, _TILE, lambda tile: _connect(tile, similarity), _LINKS)
 
 
 def _candidates(tile: pa.Table, similarity: Similarity) -> np.ndarray:

@@ -6,7 +6,7 @@ similarity almost as well as all samples would (Mitzenmacher, Pagh and Pham, WWW
 """
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -37,24 +37,21 @@ class Similarity:
     bands: int = 48
     band_samples: int = 6
     sketch_miss_rate: float = 1e-8
+    fresh_miss_rate: float = 2e-7
+
+    @property
+    def samples(self) -> int:
+        return self.bands * self.band_samples
 
     @property
     def miss_rate(self) -> float:
-        """The most likely that a similar pair can be to get lost in the bands or the sketches."""
-        return (1 - (self.percent / 100) ** self.band_samples) ** self.bands + self.sketch_miss_rate
+        """The most likely that a similar pair can be to get lost. In a dense crowd it is banded afresh up to twice."""
+        in_bands = (1 - (self.percent / 100) ** self.band_samples) ** self.bands
+        return in_bands + 2 * self.sketch_miss_rate + 2 * self.fresh_miss_rate
 
-    @cached_property
+    @property
     def max_distance(self) -> int:
-        """The most bits in which the sketches of a similar pair differ, but for ``sketch_miss_rate`` of such pairs."""
-        set_share = np.arange(SKETCH_BITS + 1) / SKETCH_BITS
-
-        def flip(odds: np.ndarray) -> np.ndarray:
-            return np.roll(odds * (1 - set_share), 1) + np.roll(odds * set_share, -1)
-
-        odds, agreement = (set_share == 0).astype(float), self.percent / 100
-        for _ in range(self.bands * self.band_samples):
-            odds = agreement * odds + (1 - agreement) * flip(flip(odds))
-        return int(np.flatnonzero(np.cumsum(odds[::-1])[::-1] > self.sketch_miss_rate)[-1])
+        return sketch_bound(self.samples, SKETCH_BITS, self)
 
     def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes."""
@@ -66,16 +63,12 @@ class Similarity:
     def summaries(self, texts: pa.Array) -> Columns:
         """Of each text's shingle set: its size, a digest, the odd sketch, and the bucket it has in each band."""
         sets = self.hashed_sets(texts)
-        numbers = np.arange(1, self.bands * self.band_samples + 1, dtype=np.uint64)
-        multipliers = mix(numbers).astype(np.uint32)[:, None] | 1
-        samples = mix(numbers << 32 | np.array([_min_hashes(members, multipliers) for members in sets]))
-        bits = (samples % SKETCH_BITS).astype(np.intp) + SKETCH_BITS * np.arange(len(sets))[:, None]
-        parities = np.bincount(bits.ravel(), minlength=SKETCH_BITS * len(sets)).astype(np.uint8) & 1
+        samples = min_hash_samples(sets, self.samples)
         buckets = reduce(extend_hashes, samples.reshape(-1, self.band_samples).T).view(np.int64)
         return {
             "n_shingles": [len(members) for members in sets],
             "digest": [xxhash.xxh3_128_digest(members) for members in sets],
-            "sketch": list(np.packbits(parities).view(np.int64).reshape(len(sets), -1)),
+            "sketch": list(odd_sketches(samples, SKETCH_BITS)),
             "buckets": list(buckets.reshape(len(sets), -1)),
         }
 
@@ -118,6 +111,34 @@ class Similarity:
         return places, bounds_of(counts)
 
 
+def min_hash_samples(sets: list[np.ndarray], count: int, skipped: int = 0) -> np.ndarray:
+    """``[set, sample]``: a hash of the least member under each of ``count`` permutations after the ``skipped`` ones."""
+    numbers = np.arange(skipped + 1, skipped + count + 1, dtype=np.uint64)
+    multipliers = mix(numbers).astype(np.uint32)[:, None] | 1
+    return mix(numbers << 32 | np.array([_min_hashes(members, multipliers) for members in sets]))
+
+
+def odd_sketches(samples: np.ndarray, bits: int) -> np.ndarray:
+    """``[set, word]``: the parity of the number of samples that fall on each bit."""
+    places = (samples % bits).astype(np.intp) + bits * np.arange(len(samples))[:, None]
+    parities = np.bincount(places.ravel(), minlength=bits * len(samples)).astype(np.uint8) & 1
+    return np.packbits(parities).view(np.int64).reshape(len(samples), -1)
+
+
+@cache
+def sketch_bound(samples: int, bits: int, similarity: Similarity) -> int:
+    """The most bits in which the sketches of a similar pair differ, but for ``sketch_miss_rate`` of such pairs."""
+    set_share = np.arange(bits + 1) / bits
+
+    def flip(odds: np.ndarray) -> np.ndarray:
+        return np.roll(odds * (1 - set_share), 1) + np.roll(odds * set_share, -1)
+
+    odds, agreement = (set_share == 0).astype(float), similarity.percent / 100
+    for _ in range(samples):
+        odds = agreement * odds + (1 - agreement) * flip(flip(odds))
+    return int(np.flatnonzero(np.cumsum(odds[::-1])[::-1] > similarity.sketch_miss_rate)[-1])
+
+
 def sketch_distance(one: Column, other: Column) -> Column:
     """The number of bits in which two sketches differ."""
     return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(SKETCH_BITS // 64))

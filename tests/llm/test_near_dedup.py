@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 
 from laurelink.llm import jobs, near_dedup
+from laurelink.llm.fresh_bands import Bands, BandSearch, signatures
 from laurelink.llm.near_dedup import DOCUMENT_WEIGHT, drop_near_duplicates, near_duplicate_groups
 from laurelink.llm.odd_sketches import SKETCH_BITS, Similarity
 from laurelink.llm.rare_shingles import rare_buckets
 from laurelink.llm.texts import id_and_text
 from laurelink.session import literal_table
+from laurelink.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_rows, prose, stated_in_sql, words_of
 
@@ -77,13 +79,13 @@ def test_odd_sketches_estimate_high_similarities():
 @pytest.fixture
 def tile_sizes(monkeypatch):
     """The number of documents in every tile that gets compared."""
-    links, sizes = near_dedup._links, []
+    screen, sizes = near_dedup._screen, []
 
     def watched(tiles, *more):
         sizes.extend(row["count"] for row in tiles.groupBy(near_dedup._TILE).count().collect())
-        return links(tiles, *more)
+        return screen(tiles, *more)
 
-    monkeypatch.setattr(near_dedup, "_links", watched)
+    monkeypatch.setattr(near_dedup, "_screen", watched)
     return sizes
 
 
@@ -105,6 +107,38 @@ def test_a_crowd_around_one_passage_takes_linear_work_and_loses_no_link(spark, t
     assert sum(tile_sizes) < 5 * len(rows)
 
 
+def number_tables(count, chance, planted=0):
+    """Texts of few distinct words, any two of which share about 66% of their pairs; then altered copies near 80%."""
+    tables = [chance.choices(range(20), k=640) for _ in range(count)]
+    for _ in range(planted):
+        changed = chance.randint(150, 330)
+        tables.append(chance.choice(tables)[changed:] + chance.choices(range(20), k=changed))
+    return [" ".join(map(str, table)) for table in tables]
+
+
+@pytest.mark.parametrize("across_tasks", [False, True])
+def test_a_crowd_without_rare_shingles_loses_no_link(spark, tile_sizes, monkeypatch, across_tasks):
+    if across_tasks:
+        monkeypatch.setattr(Bands, "cheapest", lambda *_: Bands(number=16, length=2))
+    rows = list(enumerate(number_tables(300, random.Random(4), planted=150)))
+    found = near_duplicate_groups(documents(spark, rows), Similarity(2), part_weight=20 * DOCUMENT_WEIGHT)
+    expected = all_pairs_groups(rows, 2)
+    assert_same_rows(rows_of(found), expected)
+    assert 30 < sum(doc_id != component for doc_id, _, component in expected) < 150
+    assert sum(tile_sizes) < 20 * len(rows)
+
+
+def test_fresh_bands_compare_ever_fewer_of_all_pairs():
+    def compared(count):
+        texts, none = pa.array(number_tables(count, random.Random(count))), np.zeros(count, int)
+        places = {"component": np.arange(count), "part": none, "low_part": none, "high_part": none}
+        search = BandSearch(pa.table({"text": texts, **places, **signatures(Similarity(2), texts)}), Similarity(2))
+        assert len(search.links()["other"]) == 0
+        return search.compared
+
+    assert compared(8000) < 8**1.6 * compared(1000)
+
+
 def test_similar_texts_share_a_rare_bucket_with_an_anchor(spark):
     chance = random.Random(3)
     texts = [" ".join(chance.sample("abcdefghijklmnopqr", chance.randint(0, 18))) for _ in range(300)]
@@ -145,6 +179,9 @@ def test_one_document_of_each_group_stays_unchanged(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_the_job_agrees_with_its_sql(spark, data_dir):
+def test_the_job_agrees_with_its_sql_and_with_all_pairs(spark, data_dir):
     folder = data_dir("sf0.01")
-    assert_same_rows(rows_of(jobs.find_near_duplicates(spark, folder)), stated_in_sql("near_duplicates", folder))
+    found = rows_of(jobs.find_near_duplicates(spark, folder))
+    assert_same_rows(found, stated_in_sql("near_duplicates", folder))
+    groups = all_pairs_groups(read_table(spark, folder, "documents").select("doc_id", "text").collect(), 2)
+    assert_same_rows(found, [(*row, row[0] == row[2]) for row in groups])
