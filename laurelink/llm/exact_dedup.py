@@ -36,13 +36,15 @@ def sha256(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """The live ``documents``, and one row of ``shards`` for each filter. Changes return a new index.
+    """The live ``documents``, their ids with their ``digests``, and one row of ``shards`` for each filter.
 
-    Texts are equal if they are identical; null equals empty. Every row counts, also one whose id
-    is null or repeated. Both tables are ordinary ones and can be stored for a later run.
+    Texts of any length are equal if they are identical; null equals empty. Every row counts, also
+    one whose id is null or repeated, and keeps its other columns. All three tables are ordinary
+    ones and can be stored for a later run. Changes return a new index, and hash no stored text again.
     """
 
     documents: DataFrame
+    digests: DataFrame
     shards: DataFrame
     shard_count: int
     digest: Callable[[Column], Column] = sha256
@@ -52,28 +54,37 @@ class DigestIndex:
         """Index a table, which may be empty. ``digest`` turns a text into 32 bytes."""
         spark = documents.sparkSession
         shard_count = max(4 * shuffle_partitions(spark), ceil(documents.count() / DOCUMENTS_PER_SHARD))
-        index = cls(documents, literal_table(spark, [], _SHARDS), shard_count, digest)
-        return replace(index, shards=index._visit_shards(index._digests(documents), _insert, _SHARDS))
+        no_shards = literal_table(spark, [], _SHARDS)
+        index = cls(documents, stage(_digests(documents, digest)), no_shards, shard_count, digest)
+        return replace(index, shards=index._visit_shards(index.digests, _insert, _SHARDS))
 
     def insert(self, documents: DataFrame) -> "DigestIndex":
         """Add rows, without reading the texts that are indexed already."""
         live = self.documents.unionByName(documents, allowMissingColumns=True)
         if live.count() > 2 * DOCUMENTS_PER_SHARD * self.shard_count:
             return DigestIndex.of(live, self.digest)
-        return replace(self, documents=live, shards=self._visit_shards(self._digests(documents), _insert, _SHARDS))
+        added = stage(_digests(documents, self.digest))
+        shards = self._visit_shards(added, _insert, _SHARDS)
+        return replace(self, documents=live, digests=self.digests.union(added), shards=shards)
 
     def delete(self, ids: DataFrame) -> "DigestIndex":
         """Remove the rows with these values of ``doc_id``. A digest leaves its filter with the last row that has it."""
-        marked = mark_listed(self.documents, F.col("doc_id"), ids.select("doc_id"))
-        leaving, staying = (marked.where(condition).select("row.*") for condition in ("listed", "NOT listed"))
-        dead = self._digests(leaving).distinct().join(self._digests(staying).distinct(), "digest", "left_anti")
-        return replace(self, documents=staying, shards=self._visit_shards(dead, _delete, _SHARDS))
+        documents, digests = (
+            mark_listed(table, F.col("doc_id"), ids.select("doc_id")) for table in (self.documents, self.digests)
+        )
+        leaving, staying = (digests.where(condition).select("row.*") for condition in ("listed", "NOT listed"))
+        still_held = _sharing(staying, F.col("digest"), leaving).select("digest").distinct()
+        dead = leaving.select("digest").distinct().join(still_held, "digest", "left_anti")
+        live = documents.where("NOT listed").select("row.*")
+        return replace(self, documents=live, digests=staying, shards=self._visit_shards(dead, _delete, _SHARDS))
 
     def unseen(self, documents: DataFrame) -> DataFrame:
         """The rows of another table whose text no live document has."""
         filters = replace(self, shards=self.shards.select("shard", "slots"))
-        hits = filters._visit_shards(self._digests(documents), _probe, "hits array<binary>")
-        stored = self._mark_hits(self.documents, hits).where("hit").select("digest", "text").distinct()
+        hits = filters._visit_shards(_digests(documents, self.digest), _probe, "hits array<binary>")
+        holders = _sharing(self.digests, F.col("digest"), _hits(hits))
+        stored = id_and_text(_sharing(self.documents, F.col("doc_id").cast("long"), holders))
+        stored = stage(stored.select(self.digest(F.col("text")).alias("digest"), "text").distinct())
         marked = self._mark_hits(documents, hits)
         compared = lookup(marked.where("hit"), {("digest", "text"): stored.withColumn("seen", F.lit(True))}, ["doc_id"])
         return marked.where("NOT hit").select("row.*").union(compared.where("seen IS NULL").select("row.*"))
@@ -97,22 +108,32 @@ class DigestIndex:
         best = first_per_group(marked.where("hit"), ["digest", "text"], order, descending=True, columns=["row"])
         return marked.where("NOT hit").select("row.*").union(best.select("row.*"))
 
-    def _digests(self, documents: DataFrame) -> DataFrame:
-        return id_and_text(documents).select(self.digest(F.col("text")).alias("digest"))
-
     def _visit_shards(self, digests: DataFrame, visit: Callable[..., Columns], schema: str) -> DataFrame:
         """Run ``visit`` on each shard's share of the digests and its row."""
-        offers = map_batches(digests, _at_most_twice, "digest binary")
+        offers = map_batches(digests.select("digest"), _at_most_twice, "digest binary")
         offers = offers.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(self.shard_count)))
         return stage(map_cogroups(offers, self.shards, ["shard"], visit, schema))
 
     def _mark_hits(self, documents: DataFrame, shards: DataFrame) -> DataFrame:
-        hits = shards.select(F.explode("hits").alias("digest")).select(F.xxhash64("digest"))
+        hits = _hits(shards).select(F.xxhash64("digest"))
         marked = mark_listed(documents, F.xxhash64(self.digest(whole_text())), hits)
         content = id_and_text(marked.select("row.doc_id", "row.text", "row", "listed"), F.col("row"), F.col("listed"))
         return content.withColumn("digest", self.digest(F.col("text"))).withColumnRenamed("listed", "hit")
 
 
+def _digests(documents: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    return id_and_text(documents).select("doc_id", digest(F.col("text")).alias("digest"))
+
+
+def _hits(shards: DataFrame) -> DataFrame:
+    return shards.select(F.explode("hits").alias("digest"))
+
+
+def _sharing(rows: DataFrame, value: Column, others: DataFrame) -> DataFrame:
+    """The rows whose value, null included, one of the others has too. A hash collision may add a few."""
+    return mark_listed(rows, F.xxhash64(value), others.select(F.xxhash64(value))).where("listed").select("row.*")
+
+
 def _at_most_twice(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """Thin out a frequent digest before the shuffle; a second offer is enough for a hit."""
     for batch in batches:

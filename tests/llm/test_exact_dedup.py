@@ -1,4 +1,5 @@
 import hashlib
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from laurelink.llm import exact_dedup, jobs, selection
 from laurelink.llm.cuckoo import CuckooFilter
 from laurelink.llm.exact_dedup import DigestIndex, sha256
+from laurelink.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_rows, stated_in_sql
 
@@ -65,6 +67,15 @@ def test_insertions_and_deletions_keep_the_index_right(spark, digest):
     assert stored == index.groups().select("digest").distinct().count()
 
 
+def test_a_deletion_or_a_probe_hashes_no_unrelated_text(spark):
+    def guarded(text):
+        return F.when(text == "unrelated", F.raise_error("hashed again")).otherwise(sha256(text))
+
+    index = DigestIndex.of(documents(spark, [(1, "gone"), (2, "unrelated"), (None, "known")]))
+    index = replace(index, digest=guarded).delete(documents(spark, [(1, "")]))
+    assert [row.text for row in index.unseen(documents(spark, [(5, "gone"), (6, "known")])).collect()] == ["gone"]
+
+
 def test_an_outgrown_index_gets_more_shards(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "DOCUMENTS_PER_SHARD", 1)
     empty, rows = DigestIndex.of(documents(spark, [])), [(n, str(n % 90)) for n in range(100)]
@@ -74,6 +85,10 @@ def test_an_outgrown_index_gets_more_shards(spark, monkeypatch):
     assert_same_rows(rows_of(grown.groups().drop("digest")), plain_groups(rows))
 
 
-def test_the_job_agrees_with_its_sql(spark, data_dir):
+def test_the_job_agrees_with_its_sql_and_with_plain_grouping(spark, data_dir):
     folder = data_dir("sf0.01")
-    assert_same_rows(rows_of(jobs.find_exact_duplicates(spark, folder)), stated_in_sql("exact_duplicates", folder))
+    found = rows_of(jobs.find_exact_duplicates(spark, folder))
+    assert_same_rows(found, stated_in_sql("exact_duplicates", folder))
+    rows = read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    digests = {doc_id: hashlib.sha256((text or "").encode()).hexdigest() for doc_id, text in rows}
+    assert_same_rows(found, [(n, keep_id, size, n == keep_id, digests[n]) for n, size, keep_id in plain_groups(rows)])
