@@ -42,7 +42,8 @@ def score_documents(
     - ``base_score``: the log10 probability under the add-one unigram model, (c + 1) / (N + V + 1)
     - ``score``: the log10 probability under the n-gram model
 
-    Without training rows both scores are 0. An empty table gives no rows.
+    Without training rows both scores are 0. A text of any length is scored whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = id_and_text(documents, F.coalesce(training, F.lit(False)).alias("training"))
     blocks = stage(map_texts(texts, _encode, _BLOCKS, block_bytes).withColumn("block", F.monotonically_increasing_id()))

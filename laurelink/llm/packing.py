@@ -75,7 +75,8 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int,
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the tokens before it), ``length``
     and ``ids``. A null or empty text gives one piece that holds ``end_id`` alone. Every row is a
-    document of its own, even if its id is null or repeated.
+    document of its own, even if its id is null or repeated. Other columns are ignored, and an
+    empty table gives no rows.
     """
     encoder = load_encoder(tokenizer_file)
 
@@ -101,6 +102,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int,
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its gapless ``offset`` there.
 
+    Columns of these two names are replaced, so pieces can be packed again.
     Other columns are carried along, and only the lengths go to the packing tasks. Equally long
     pieces are placed in the order of ``doc_id`` and ``piece``. Any share of the rows may have one id,
     or none. No pieces give no rows; a length that is null or outside 1..capacity is refused.
@@ -134,7 +136,10 @@ def _in_groups(sizes: DataFrame, groups: int, max_size: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for an attention mask."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for an attention mask.
+
+    Other columns are ignored, and no pieces give no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

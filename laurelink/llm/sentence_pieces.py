@@ -108,6 +108,7 @@ def encode_texts(documents: DataFrame, model_file: str | Path) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, and whether they are ``lossless``: decode to the very text.
 
     A null or empty text has no ids. Null and repeated values of ``doc_id`` are passed on as they are.
+    A text of any length is encoded whole, other columns are ignored, and an empty table gives no rows.
     """
     codec = _load_codec(model_file)
 
@@ -124,7 +125,8 @@ def decode_texts(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     """``doc_id`` and ``text`` for every row of ``doc_id`` and ``ids``.
 
     Null or no ids give the empty text. An id that is null or outside the vocabulary reads as the
-    unknown piece, and each byte that is not part of a UTF-8 character as U+FFFD.
+    unknown piece, and each byte that is not part of a UTF-8 character as U+FFFD. A list of any
+    length is decoded whole, other columns are ignored, and an empty table gives no rows.
     """
     codec = _load_codec(model_file)
 

@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from laurelink.sources.tables import read_table
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, junk, labels, odd_rows, prose
 
 
@@ -36,3 +37,30 @@ def test_odd_and_empty_tables_without_labels(spark, tmp_path, rows):
     _, kept = run(spark, tmp_path, rows, [])
     assert len(kept[0]) == len(rows)
     assert set(kept[4]) == set(kept[3]) == ({8, 10, 11, 12, 13, 14, 16, 2**62, None} if rows else set())
+
+
+def test_a_failed_run_resumes_at_its_stage_and_ends_like_a_clean_one(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n % 20, 150) + " and more" * (n // 30)) for n in range(40)] + [(40, "short")]
+    clean, _ = run(spark, tmp_path, rows, [])
+    calls, output = [], str(tmp_path / "resumed")
+
+    def watched(name, stage):
+        def call(*arguments):
+            calls.append(name)
+            if calls[3:] == ["near_dedup"]:
+                return arguments[1].where("if(doc_id = 39, raise_error('executor lost'), true)")
+            return stage(*arguments)
+
+        return name, call
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="executor lost"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    for _ in range(2):
+        assert_same_rows(rows_of(corpus_pipeline.run(spark, str(tmp_path), output)), rows_of(clean))
+    assert calls == [*names[:4], *names[3:]] and clean.count() == 20
+
+    documents(spark, [(41, "new")]).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, str(tmp_path), output)

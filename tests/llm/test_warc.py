@@ -1,3 +1,5 @@
+import base64
+import hashlib
 import io
 import random
 from datetime import UTC, datetime
@@ -133,8 +135,18 @@ def test_no_pages_or_too_few_for_a_dictionary(spark, tmp_path):
     assert read_archives(spark, write_archives(pages(spark, [(1, None, "x")]), str(tmp_path))).first().payload == b"x"
 
 
-def test_the_job_agrees_with_its_sql(spark, data_dir, tmp_path):
+def test_the_job_agrees_with_its_sql_and_with_plain_grouping(spark, data_dir, tmp_path):
     given = spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet")
     copies = given.selectExpr("-1 - page_id AS page_id", "url", "if(page_id % 5 > 0, html, NULL) AS html").limit(40)
     given.union(copies).toPandas().to_parquet(tmp_path / "pages.parquet")
-    assert_same_rows(rows_of(jobs.archive_pages(spark, str(tmp_path))), stated_in_sql("archived_pages", tmp_path))
+    found = rows_of(jobs.archive_pages(spark, str(tmp_path)))
+    assert_same_rows(found, stated_in_sql("archived_pages", tmp_path))
+
+    payloads = sorted((row.page_id, (row.html or "").encode()) for row in given.union(copies).collect())
+    originals, expected = {payload: page_id for page_id, payload in payloads}, []
+    for page_id, payload in payloads:
+        kind = ("response", None) if page_id == originals[payload] else ("revisit", originals[payload])
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    assert_same_rows(found, expected)
+    with pytest.raises(Exception, match="record exceeds 100 bytes"):
+        jobs.archive_pages(spark, str(tmp_path), max_record_bytes=100).collect()
