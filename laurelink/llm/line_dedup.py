@@ -2,7 +2,7 @@
 
 A first pass runs the hashes of all lines through a ``RepeatFilter``. In a second, only the lines
 that it suspects are shuffled, and compared by their content. So neither a false alarm nor a hash
-collision removes a line, and a document without suspects goes straight to the result.
+collision removes a line, and a document without suspects is not shuffled for the verdicts.
 """
 
 from typing import NamedTuple
@@ -11,13 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurelink.functions.evaluation import once
 from laurelink.llm.repeat_filter import RepeatFilter, bit_masks, holds
-from laurelink.llm.tasks import Columns, map_texts, number_runs
-from laurelink.llm.texts import id_and_valid_text
+from laurelink.llm.tasks import Columns, bounds_of, map_texts, number_runs
+from laurelink.llm.texts import id_and_text
 from laurelink.operators.lookup import lookup
 from laurelink.sources.scratch import stage
 
@@ -70,30 +69,37 @@ def drop_shared_lines(
         hashes, firsts, places = np.unique(lines.hashes(), return_index=True, return_inverse=True)
         return {"hash": np.append(hashes, hashes[np.unique(places[lines.owners != lines.owners[firsts][places]])])}
 
-    texts = id_and_valid_text(documents)
+    texts = id_and_text(documents)
     repeats = RepeatFilter.of(map_texts(texts.select("text"), offers, "hash long"))
     marked = _with_suspects(texts, repeats, min_chars, max_filter_bytes)
-    suspected = stage(marked.where("size(suspects) > 0").withColumn("row_no", F.monotonically_increasing_id()))
+    marked = stage(marked.withColumn("row_no", F.monotonically_increasing_id()))
+    suspected = marked.where("size(suspects) > 0")
     judged = suspected.join(_confirmed_repeats(suspected), "row_no", "left")
     judged = judged.unionByName(marked.where("size(suspects) = 0"), allowMissingColumns=True)
+    rows = judged.select("doc_id", "text", F.coalesce("dropped", F.array()).alias("dropped"))
+    return map_texts(rows, _without_dropped, "doc_id long, text string, n_lines long, dropped array<int>")
 
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    return judged.select(
-        "doc_id",
-        F.nvl2("dropped", once(F.split("text", "\n"), remaining), "text").alias("text"),
-        F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
-        F.coalesce("dropped", F.array()).alias("dropped"),
-    )
+def _places(lines: pa.Array, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For lists of line numbers: the text of each such line, and its place among the lines of all texts."""
+    owners, _ = number_runs(numbers.value_lengths().to_numpy())
+    return owners, lines.offsets.to_numpy()[owners] + numbers.flatten().to_numpy()
+
+
+def _without_dropped(rows: pa.RecordBatch) -> Columns:
+    lines = pc.split_pattern(rows["text"], "\n")
+    stays = np.ones(len(lines.values), bool)
+    stays[_places(lines, rows["dropped"])[1]] = False
+    bounds = bounds_of(stays)[lines.offsets.to_numpy()].astype(np.int32)
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines.values.filter(stays)), "\n")
+    return {"doc_id": rows["doc_id"], "text": texts, "n_lines": lines.value_lengths(), "dropped": rows["dropped"]}
 
 
 def _with_suspects(texts: DataFrame, repeats: RepeatFilter, min_chars: int, max_filter_bytes: int) -> DataFrame:
     """Add the numbers of each text's lines that the filter ``suspects``."""
     words = repeats.folded(max_filter_bytes)
     if words is None:
-        return stage(_with_joined_suspects(texts, repeats, min_chars))
+        return _with_joined_suspects(texts, repeats, min_chars)
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
     @F.arrow_udf("array<int>")
@@ -103,8 +109,7 @@ def _with_suspects(texts: DataFrame, repeats: RepeatFilter, min_chars: int, max_
         bounds = np.searchsorted(lines.owners[is_held], np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), lines.numbers[is_held])
 
-    # The optimizer would otherwise repeat the call for a filter on its result.
-    return texts.withColumn("suspects", suspects.asNondeterministic()("text"))
+    return texts.withColumn("suspects", suspects("text"))
 
 
 def _with_joined_suspects(texts: DataFrame, repeats: RepeatFilter, min_chars: int) -> DataFrame:
@@ -128,11 +133,11 @@ def _confirmed_repeats(suspected: DataFrame) -> DataFrame:
 
     def suspect_lines(rows: pa.RecordBatch) -> Columns:
         lines, numbers = pc.split_pattern(rows["text"], "\n"), rows["suspects"].flatten()
-        owners, _ = number_runs(rows["suspects"].value_lengths().to_numpy())
-        keys = _keys(lines.flatten().take(lines.offsets.to_numpy()[owners] + numbers.to_numpy()))
+        owners, places = _places(lines, rows["suspects"])
+        keys = _keys(lines.values.take(places)).cast(pa.binary())
         return {name: rows[name].take(owners) for name in ("row_no", "doc_id")} | {"line_no": numbers, "key": keys}
 
-    lines = stage(map_texts(suspected, suspect_lines, "row_no long, doc_id long, line_no int, key string"))
+    lines = stage(map_texts(suspected, suspect_lines, "row_no long, doc_id long, line_no int, key binary"))
     holders = lines.groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.expr("any(doc_id IS NULL) AS lacks_id")
     )
