@@ -7,8 +7,9 @@ from laurelink.functions import categories, names
 from laurelink.functions.credits import award_business_key
 from laurelink.functions.numbers import decade
 from laurelink.integration.matching import AWARD_ID
-from laurelink.integration.tracks import LISTING_ID
+from laurelink.integration.tracks import LISTING_ID, PERFORMER_ID, with_primary_flag
 from laurelink.operators.lookup import common_keys, lookup
+from laurelink.operators.sizing import fits_broadcast
 from laurelink.sources.scratch import stage
 
 # A: credited performer. B: performer named among the contributors. C: craft award.
@@ -83,9 +84,30 @@ def with_catalogue_evidence(matched: DataFrame, songs: DataFrame) -> DataFrame:
 
 def with_recognition(tracks: DataFrame, bridge: DataFrame) -> DataFrame:
     """Tell for each track row whether its artist won a performing award and, given ``award_bk``, how many."""
+    recognition = _recognized_artists(bridge)
+    recognized = lookup(tracks, {"artist_key": recognition}, [LISTING_ID], costly_rows=True)
+    return recognized.fillna(0, recognition.columns[1:])
+
+
+def with_track_flags(performers: DataFrame, primaries: DataFrame, bridge: DataFrame) -> DataFrame:
+    """``with_primary_flag`` and ``with_recognition`` together, in a single shuffle of the whole rows.
+
+    If the recognized artists are too many to broadcast, only the ids of the rows travel to them. The
+    answers come back under those ids, by which the primary flag has partitioned the rows already.
+    """
+    recognition, flagged = _recognized_artists(bridge), with_primary_flag(performers, primaries)
+    if not fits_broadcast(recognition):
+        recognition = stage(recognition)
+    if fits_broadcast(recognition):
+        flagged = flagged.join(F.broadcast(recognition), "artist_key", "left")
+    else:
+        answers = lookup(performers.select(*PERFORMER_ID, "artist_key"), {"artist_key": recognition}, [LISTING_ID])
+        flagged = flagged.join(answers.where("is_recognized = 1").drop("artist_key"), list(PERFORMER_ID), "left")
+    return flagged.fillna(0, recognition.columns[1:])
+
+
+def _recognized_artists(bridge: DataFrame) -> DataFrame:
     measures = ["1 AS is_recognized", "max(if(recognition_tier = 'A', 1, 0)) AS is_recognized_strict"]
     if "award_bk" in bridge.columns:
         measures.append("count(DISTINCT award_bk) AS artist_awards")
-    recognition = bridge.where(IS_PERFORMING_TIER).groupBy("artist_key").agg(*map(F.expr, measures))
-    recognized = lookup(tracks, {"artist_key": recognition}, [LISTING_ID], costly_rows=True)
-    return recognized.fillna(0, recognition.columns[1:])
+    return bridge.where(IS_PERFORMING_TIER).groupBy("artist_key").agg(*map(F.expr, measures))

@@ -142,8 +142,8 @@ class Integration:
     @cached_property
     def tracks(self) -> DataFrame:
         """The prepared tracks, with the measures that were read. Needs ``FOR_SONGS``."""
-        recognized = awards.with_recognition(self.performers, self.award_artists)
-        flagged = tracks.with_primary_flag(recognized, tracks.primary_songs(self.performers, *tracks.PERFORMER_ID))
+        primaries = tracks.primary_songs(self.performers, *tracks.PERFORMER_ID)
+        flagged = awards.with_track_flags(self.performers, primaries, self.award_artists)
         return flagged.selectExpr(*[name for name in TRACK_COLUMNS if name in flagged.columns])
 
     @cached_property

@@ -23,6 +23,13 @@ def _operators(text):
     return re.findall(r"^[ :+-]*(\w+)", text, re.MULTILINE)
 
 
+def shuffled_columns(rows):
+    """The column names that enter each shuffle of the plan."""
+    text = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_matching_needs_no_python_and_no_nested_loop(plan):
     assert not re.search("Python|Cartesian|NestedLoop", plan(linking.match_awards))
 
@@ -53,6 +60,11 @@ def test_a_dictionary_is_broadcast_only_within_the_threshold(plan, shuffling_spa
     assert "Broadcast" not in beyond and "salt" in beyond
 
 
+def test_whole_track_rows_are_shuffled_once_without_any_broadcast(shuffling_spark, data_dir):
+    tracks = catalogue.prepare_tracks(shuffling_spark, data_dir("sf0.001"))
+    assert sum("danceability" in columns for columns in shuffled_columns(tracks)) == 1
+
+
 @pytest.mark.parametrize("job", [catalogue.prepare_tracks, warehouse.fact_track_artist, warehouse.fact_award])
 def test_one_song_with_half_of_the_rows_does_not_fill_one_task(wide_spark, tmp_path, job):
     size = 2400
