@@ -5,11 +5,14 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from laurelink.analytics import coverage, popularity, winners
 from laurelink.analytics.mart import Mart, StarMart
 from laurelink.operators.groups import sort_terms
 from laurelink.session import map_concurrently
+from laurelink.sources.csv_files import read_csv
+from laurelink.sources.files import Folder
 from laurelink.sources.store import TableStore
 from laurelink.warehouse.star import Star
 
@@ -55,9 +58,8 @@ def export_kpis(star: Star, store: TableStore) -> dict[str, int]:
     mart, change = StarMart(star).for_many_readers(), store.begin()
 
     def export(name: str) -> dict[str, Any]:
-        order = sort_terms(KPIS[name].order)
-        written = change.replace(name, KPIS[name].compute(mart).orderBy(*order), "csv")
-        preview = [row.asDict() for row in written.orderBy(*order).take(PREVIEW_ROWS)]
+        written = change.replace(name, KPIS[name].compute(mart).orderBy(*sort_terms(KPIS[name].order)), "csv")
+        preview = first_rows(change.folder / name, written.schema)
         rows = written.count() if len(preview) == PREVIEW_ROWS else len(preview)
         return {"location": (change.folder / name).path, "row_count": rows, "preview": preview}
 
@@ -65,3 +67,13 @@ def export_kpis(star: Star, store: TableStore) -> dict[str, int]:
     change.folder.write_json("summary.json", summary)
     change.commit()
     return {name: entry["row_count"] for name, entry in summary.items()}
+
+
+def first_rows(export: Folder, schema: StructType, size: int = PREVIEW_ROWS) -> list[dict[str, Any]]:
+    """The rows with which an export begins. The rest of it is not read."""
+    rows = []
+    for part in sorted(name for name in export.names() if name.startswith("part-")):
+        rows += read_csv(export.spark, (export / part).path, schema).take(size - len(rows))
+        if len(rows) == size:
+            break
+    return [row.asDict() for row in rows]
