@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from laurelink.functions.csv_fields import closes_field, has_lone_quote, leaves_field_open
 from laurelink.operators.lookup import lookup
 from laurelink.operators.ordering import running_total
+from laurelink.operators.sizing import fits_broadcast
+from laurelink.operators.sparse_lookup import sparse_lookup
+from laurelink.session import concurrently
 from laurelink.sources.scratch import stage
 
 _SPLIT = ("file_name", "split")
-_IN_SPLIT = "OVER (PARTITION BY file_name, split ORDER BY line_no)"
+_RECORD = ("file_name", "received_at", "line_no", "line_id", "line_text")
+_IN_SPLIT = "OVER (PARTITION BY file_name, split ORDER BY line_id)"
 _IN_FILE = "OVER (PARTITION BY file_name ORDER BY split)"
 
 
@@ -24,10 +28,17 @@ def cut_records(scan: DataFrame, file_name: Column) -> DataFrame:
 
     A quote opens a field only at that field's start, and only if it is closed right before a comma
     or a line end. So a stray quote, or one that never closes, spoils just its own line. Only a line
-    feed outside quoted fields ends a record, however long.
+    feed outside quoted fields ends a record, however long. Records of one line stay out of the
+    shuffle that rejoins the others, as far as ``sparse_lookup`` can tell them apart.
     """
-    lines = _numbered_lines(scan, file_name)
-    marked = lookup(lines, {("file_name", "line_no"): stage(_continued_lines(lines))}, ["line_id"])
+    scanned = stage(_scanned_lines(scan, file_name))
+    shifts, traced = concurrently(
+        scan.sparkSession, lambda: stage(_shifts(scanned)), lambda: stage(_traced_within_splits(scanned))
+    )
+    lines = lookup(scanned, {_SPLIT: shifts}, ["line_id"]).withColumn("line_no", F.expr("line_id + shift"))
+    if not fits_broadcast(shifts):
+        lines = stage(lines)
+    marked = sparse_lookup(lines, ("file_name", "line_no"), _continued_lines(traced, shifts), ["line_id"])
     rejoined = (
         marked.where("start IS NOT NULL")
         .groupBy("file_name", "received_at", F.col("start").alias("line_no"))
@@ -36,7 +47,7 @@ def cut_records(scan: DataFrame, file_name: Column) -> DataFrame:
             F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text"),
         )
     )
-    return stage(rejoined.unionByName(marked.where("start IS NULL").select(rejoined.columns)))
+    return stage(rejoined.unionByName(marked.where("start IS NULL").selectExpr(*_RECORD)))
 
 
 def numbered_records(scan: DataFrame, file_name: Column) -> DataFrame:
@@ -47,24 +58,28 @@ def numbered_records(scan: DataFrame, file_name: Column) -> DataFrame:
     return counted.withColumns(numbers).select(*records.columns, "first_line")
 
 
-def _numbered_lines(scan: DataFrame, file_name: Column) -> DataFrame:
-    """Each text line and its ``line_no`` in its file: its place in its split plus the earlier splits."""
-    lines = stage(
-        scan.select(
-            file_name,
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line_text"),
-        )
+def _scanned_lines(scan: DataFrame, file_name: Column) -> DataFrame:
+    """Each text line, with a ``line_id`` that counts on by one within its split."""
+    return scan.select(
+        file_name,
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line_text"),
     )
-    shifts = lines.groupBy(*_SPLIT).agg(F.expr(f"sum(count(*)) {_IN_FILE} - count(*) - min(line_id) AS shift"))
-    return lookup(lines, {_SPLIT: stage(shifts)}, ["line_id"]).withColumn("line_no", F.expr("line_id + shift"))
 
 
-def _continued_lines(lines: DataFrame) -> DataFrame:
+def _shifts(lines: DataFrame) -> DataFrame:
+    """For each split, the ``shift`` from the id of a line to its number in the file."""
+    return lines.groupBy(*_SPLIT).agg(F.expr(f"sum(count(*)) {_IN_FILE} - count(*) - min(line_id) AS shift"))
+
+
+def _continued_lines(traced: DataFrame, shifts: DataFrame) -> DataFrame:
     """The ``start`` of each line's record, where that spans several."""
-    in_split = stage(_traced_within_splits(lines))
+    starts = [f"{name} + shift AS {name}" for name in ("start_if_shut", "start_if_open")]
+    in_split = lookup(traced, {_SPLIT: shifts}, ["line_id"]).selectExpr(
+        *_SPLIT, "line_id + shift AS line_no", "if_shut", "if_open", *starts
+    )
     ends = [F.max_by(name, "line_no").alias(name) for name in ("if_shut", "if_open", "start_if_shut", "start_if_open")]
     own_start = "if(begins_open, start_if_open, start_if_shut)"
     splits = (
@@ -74,7 +89,7 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
         .selectExpr(*_SPLIT, "begins_open", f"lag(last_start) {_IN_FILE} AS earlier_start")
     )
     return (
-        lookup(in_split, {_SPLIT: splits}, ["line_no"])
+        lookup(in_split, {_SPLIT: stage(splits)}, ["line_no"])
         .withColumn("start", F.expr(f"nvl({own_start}, earlier_start)"))
         .where("start < line_no")
         .groupBy("file_name", "start")
@@ -83,7 +98,7 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
 
 
 def _traced_within_splits(lines: DataFrame) -> DataFrame:
-    """For each line with a lone quote: whether it leaves a field open, and the line on which its record starts.
+    """For each line with a lone quote: whether it leaves a field open, and the ``line_id`` that starts its record.
 
     Both are given for the case that no field is open where its split begins, and for the case that
     one is. A start before the split is null.
@@ -93,12 +108,12 @@ def _traced_within_splits(lines: DataFrame) -> DataFrame:
         lines.where(has_lone_quote(text))
         .withColumns({"closes": closes_field(text), "if_shut": leaves_field_open(text)})
         .withColumn("if_open", F.when(F.col("closes"), leaves_field_open(F.concat(F.lit('"'), text))))
-        .selectExpr(*_SPLIT, "line_no", "closes", "if_shut", "nvl(if_open, if_shut) AS if_open")
+        .selectExpr(*_SPLIT, "line_id", "closes", "if_shut", "nvl(if_open, if_shut) AS if_open")
     )
-    traced = _composed(effects, _SPLIT, "line_no")
+    traced = _composed(effects, _SPLIT, "line_id")
     for case, at_first in (("if_shut", "false"), ("if_open", "true")):
         traced = traced.withColumn("continues", F.expr(f"closes AND lag({case}, 1, {at_first}) {_IN_SPLIT}"))
-        traced = traced.withColumn(f"start_{case}", F.expr(f"max(if(continues, NULL, line_no)) {_IN_SPLIT}"))
+        traced = traced.withColumn(f"start_{case}", F.expr(f"max(if(continues, NULL, line_id)) {_IN_SPLIT}"))
     return traced.drop("closes", "continues")
 
 

@@ -5,8 +5,10 @@ import random
 import pytest
 
 from laurelink.plans import extracts, quality
+from laurelink.sources.csv_records import cut_records
 from laurelink.sources.deliveries import read_delivered_files
 from laurelink.sources.extracts import REQUIRED_LISTING_COLUMNS
+from laurelink.sources.file_tree import FileTree
 from tests.tables import csv_record, listing
 
 
@@ -105,3 +107,11 @@ def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
     verdicts = quality.gate_deliveries(_with_splits_of(spark, 50_000), "unused", files_dir=str(tmp_path)).collect()
     counts = {row.file_name: (row.good_records, row.bad_records) for row in verdicts}
     assert [counts[name] for name in files] == [(999, 1), (11_998, 2), (11_998, 2), (3, 0)]
+
+
+def test_records_are_rejoined_when_their_lines_are_too_many_to_broadcast(shuffling_spark, tmp_path):
+    records = [csv_record([n, "three\n\nlines" if n % 10 == 3 else "one line"]) for n in range(300)]
+    (tmp_path / "notes.csv").write_text("\n".join(records) + "\n")
+    tree = FileTree(shuffling_spark, str(tmp_path))
+    cut = cut_records(tree.lines(), tree.file_name()).select("line_no", "line_text")
+    assert sorted(cut.collect()) == [(n + "".join(records[:n]).count("\n"), text) for n, text in enumerate(records)]
