@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.llm.texts import id_and_text
-from laurelink.operators.lookup import lookup
+from laurelink.operators.sparse_lookup import sparse_lookup
 from laurelink.sources.scratch import stage
 
-# Up to this many 64-bit keys are broadcast, which takes some 50 MB; more are joined by a salted shuffle.
+# Up to this many 64-bit keys are broadcast, which takes some 50 MB; more are joined by ``sparse_lookup``.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -32,10 +32,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
 
 def mark_listed(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """Each row as the struct ``row``, and whether its ``key`` is ``listed`` in a one-column table of integers."""
-    keys = stage(keys.toDF("key").distinct().withColumn("listed", F.lit(True)))
-    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"), F.xxhash64("doc_id").alias("spread"))
+    keys = stage(keys.toDF("key").select(F.col("key").cast("long")).distinct().withColumn("listed", F.lit(True)))
+    keyed = rows.select(F.struct("*").alias("row"), key.cast("long").alias("key"), F.xxhash64("doc_id").alias("spread"))
     if keys.count() <= MAX_BROADCAST_KEYS:
         marked = keyed.join(F.broadcast(keys), "key", "left")
     else:
-        marked = lookup(keyed, {"key": keys}, spread_by=["spread"])
+        marked = sparse_lookup(keyed, ("key",), keys, spread_by=["spread"])
     return marked.select("row", F.col("listed").isNotNull().alias("listed"))
