@@ -1,8 +1,9 @@
 """Removing the lines that several documents share, except from the first of them.
 
 A first pass runs the hashes of all lines through a ``RepeatFilter``. In a second, only the lines
-that it suspects are shuffled, and compared by their content. So neither a false alarm nor a hash
-collision removes a line, and a document without suspects is not shuffled for the verdicts.
+that it suspects are shuffled, and compared by their content. So neither a false alarm nor two lines
+of one hash remove anything. A third pass cuts the confirmed lines out. No copy of the texts is
+stored, and those that lose no line are not shuffled where ``sparse_lookup`` can rule them out.
 """
 
 from typing import NamedTuple
@@ -18,12 +19,16 @@ from laurelink.llm.repeat_filter import RepeatFilter, bit_masks, holds
 from laurelink.llm.tasks import Columns, bounds_of, map_texts, number_runs
 from laurelink.llm.texts import id_and_text
 from laurelink.operators.lookup import lookup
+from laurelink.operators.sparse_lookup import sparse_lookup
 from laurelink.sources.scratch import stage
 
 MIN_CHARS = 10
 # A filter up to this size, for some 20 million repeated lines, is broadcast. The hashes are joined to a larger one.
 MAX_FILTER_BYTES = 64 << 20
 
+_ORIGIN = ("holder", "text_hash")
+_SUSPECTS = "holder long, text_hash long, doc_id long, line_no int, key binary"
+
 
 class _Lines(NamedTuple):
     """The lines of some texts whose keys are long enough: the text of each, its number there, and its key."""
@@ -69,17 +74,24 @@ def drop_shared_lines(
         hashes, firsts, places = np.unique(lines.hashes(), return_index=True, return_inverse=True)
         return {"hash": np.append(hashes, hashes[np.unique(places[lines.owners != lines.owners[firsts][places]])])}
 
-    texts = id_and_text(documents)
+    texts = _with_origin(id_and_text(documents))
     repeats = RepeatFilter.of(map_texts(texts.select("text"), offers, "hash long"))
-    marked = _with_suspects(texts, repeats, min_chars, max_filter_bytes)
-    marked = stage(marked.withColumn("row_no", F.monotonically_increasing_id()))
-    suspected = marked.where("size(suspects) > 0")
-    judged = suspected.join(_confirmed_repeats(suspected), "row_no", "left")
-    judged = judged.unionByName(marked.where("size(suspects) = 0"), allowMissingColumns=True)
+    suspects = stage(_suspects(texts, repeats, min_chars, max_filter_bytes))
+    judged = sparse_lookup(texts, _ORIGIN, _confirmed_repeats(suspects), ["doc_id"])
     rows = judged.select("doc_id", "text", F.coalesce("dropped", F.array()).alias("dropped"))
     return map_texts(rows, _without_dropped, "doc_id long, text string, n_lines long, dropped array<int>")
 
 
+def _with_origin(texts: DataFrame) -> DataFrame:
+    """Add what leads from a line back to its row: the id and a hash of the text, or without an id two hashes."""
+    holder = F.coalesce("doc_id", F.xxhash64(F.lit(0), "text"))
+    return texts.withColumns({"holder": holder, "text_hash": F.xxhash64("doc_id", "text")})
+
+
+def _origins(rows: pa.RecordBatch, owners: np.ndarray) -> Columns:
+    return {name: rows[name].take(owners) for name in rows.column_names if name in (*_ORIGIN, "doc_id")}
+
+
 def _places(lines: pa.Array, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For lists of line numbers: the text of each such line, and its place among the lines of all texts."""
     owners, _ = number_runs(numbers.value_lengths().to_numpy())
@@ -95,52 +107,48 @@ def _without_dropped(rows: pa.RecordBatch) -> Columns:
     return {"doc_id": rows["doc_id"], "text": texts, "n_lines": lines.value_lengths(), "dropped": rows["dropped"]}
 
 
-def _with_suspects(texts: DataFrame, repeats: RepeatFilter, min_chars: int, max_filter_bytes: int) -> DataFrame:
-    """Add the numbers of each text's lines that the filter ``suspects``."""
+def _suspects(texts: DataFrame, repeats: RepeatFilter, min_chars: int, max_filter_bytes: int) -> DataFrame:
+    """The origin, number and key of every line that the filter may have seen twice."""
     words = repeats.folded(max_filter_bytes)
     if words is None:
-        return _with_joined_suspects(texts, repeats, min_chars)
+        return _joined_suspects(texts, repeats, min_chars)
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
-    @F.arrow_udf("array<int>")
-    def suspects(texts: pa.Array) -> pa.Array:
-        lines = _Lines.of(texts, min_chars)
+    def probe(rows: pa.RecordBatch) -> Columns:
+        lines = _Lines.of(rows["text"], min_chars)
         is_held = holds(shared.value, lines.hashes())
-        bounds = np.searchsorted(lines.owners[is_held], np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), lines.numbers[is_held])
+        keys = lines.keys.filter(is_held).cast(pa.binary())
+        return _origins(rows, lines.owners[is_held]) | {"line_no": lines.numbers[is_held], "key": keys}
 
-    return texts.withColumn("suspects", suspects("text"))
+    return map_texts(texts, probe, _SUSPECTS)
 
 
-def _with_joined_suspects(texts: DataFrame, repeats: RepeatFilter, min_chars: int) -> DataFrame:
-    """The suspects find their way back by the text's digest, on which alone they depend."""
+def _joined_suspects(texts: DataFrame, repeats: RepeatFilter, min_chars: int) -> DataFrame:
+    """The hashes travel to the filter, and the keys of those that it holds are then fetched from their texts."""
 
     def probes(rows: pa.RecordBatch) -> Columns:
         lines = _Lines.of(rows["text"], min_chars)
         hashes = lines.hashes()
-        origins = {"digest": rows["digest"].take(lines.owners), "line_no": lines.numbers}
-        return {**origins, "hash": hashes, "mask": bit_masks(hashes)}
+        return _origins(rows, lines.owners) | {"line_no": lines.numbers, "hash": hashes, "mask": bit_masks(hashes)}
 
-    keyed = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    found = repeats.suspects(map_texts(keyed, probes, "digest binary, line_no int, hash long, mask long"))
-    per_text = found.groupBy("digest").agg(F.collect_set("line_no").alias("suspects"))
-    marked = lookup(keyed, {"digest": per_text}, ["doc_id"])
-    return marked.select("doc_id", "text", F.coalesce("suspects", F.array()).alias("suspects"))
-
-
-def _confirmed_repeats(suspected: DataFrame) -> DataFrame:
-    """For each ``row_no`` that has any, the lines to be ``dropped``: those whose key an earlier document has too."""
-
-    def suspect_lines(rows: pa.RecordBatch) -> Columns:
-        lines, numbers = pc.split_pattern(rows["text"], "\n"), rows["suspects"].flatten()
+    def fetch(rows: pa.RecordBatch) -> Columns:
+        lines = pc.split_pattern(rows["text"], "\n")
         owners, places = _places(lines, rows["suspects"])
         keys = _keys(lines.values.take(places)).cast(pa.binary())
-        return {name: rows[name].take(owners) for name in ("row_no", "doc_id")} | {"line_no": numbers, "key": keys}
+        return _origins(rows, owners) | {"line_no": rows["suspects"].flatten(), "key": keys}
+
+    hashed = map_texts(texts.drop("doc_id"), probes, "holder long, text_hash long, line_no int, hash long, mask long")
+    per_text = repeats.suspects(hashed).groupBy(*_ORIGIN).agg(F.collect_set("line_no").alias("suspects"))
+    suspected = sparse_lookup(texts, _ORIGIN, per_text, ["doc_id"]).where("suspects IS NOT NULL")
+    return map_texts(suspected, fetch, _SUSPECTS)
+
 
-    lines = stage(map_texts(suspected, suspect_lines, "row_no long, doc_id long, line_no int, key binary"))
-    holders = lines.groupBy("key").agg(
+def _confirmed_repeats(suspects: DataFrame) -> DataFrame:
+    """For each origin that has any, the lines to be ``dropped``: those whose key an earlier document has too."""
+    holders = suspects.groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.expr("any(doc_id IS NULL) AS lacks_id")
     )
     shared = holders.where("first_id < last_id OR lacks_id").select("key", "first_id")
-    later = lookup(lines, {"key": shared}, ["row_no"]).where("first_id IS NOT NULL AND NOT doc_id <=> first_id")
-    return later.groupBy("row_no").agg(F.sort_array(F.collect_list("line_no")).alias("dropped"))
+    later = lookup(suspects, {"key": shared}, ["text_hash", "line_no"])
+    later = later.where("first_id IS NOT NULL AND NOT doc_id <=> first_id")
+    return later.groupBy(*_ORIGIN).agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))

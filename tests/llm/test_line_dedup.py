@@ -7,6 +7,7 @@ from laurelink.llm import jobs, repeat_filter
 from laurelink.llm.line_dedup import MAX_FILTER_BYTES, drop_shared_lines
 from laurelink.llm.repeat_filter import RepeatFilter, holds
 from laurelink.session import literal_table
+from laurelink.sources.scratch import stage
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_rows, prose, stated_in_sql
 
@@ -46,6 +47,18 @@ def test_a_filter_that_suspects_everything_changes_nothing(spark, monkeypatch):
     assert_same_rows(rows_of(drop_shared_lines(documents(spark, sample_rows()))), plain_dedup(sample_rows()))
 
 
+def test_rows_of_one_id_or_none_each_lose_their_own_lines(spark):
+    shared = "A line that they all have"
+    texts = [f"{shared}\nstays", f"stays\n{shared}", "stays\ntoo"]
+    rows = [(-1, shared), *[(doc_id, text) for doc_id in (-1, 0, 0, None, None) for text in texts]]
+    assert_same_rows(rows_of(drop_shared_lines(documents(spark, rows))), plain_dedup(rows))
+
+
+def test_the_texts_are_cut_where_they_lie_and_no_copy_is_stored(spark):
+    table = stage(documents(spark, sample_rows()))
+    assert set(table.inputFiles()) <= set(drop_shared_lines(table).inputFiles())
+
+
 def test_the_filter_holds_every_repeat_and_few_other_hashes(spark):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 300_000)
     offered = literal_table(spark, zip([*hashes.tolist(), *hashes[:10_000].tolist()]), "hash long")
