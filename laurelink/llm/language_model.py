@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.llm.backoff_automaton import BackoffAutomaton, NGrams, Smoothing
-from laurelink.llm.tallies import BLOCKS_PER_SUM, corpus_totals, pack_numbers, read_totals, unpack_numbers
+from laurelink.llm.tallies import BLOCKS_PER_SUM, corpus_totals, pack_numbers, read_totals, tasks_for, unpack_numbers
 from laurelink.llm.tasks import Columns, bounds_of, map_cogroups, map_texts
 from laurelink.llm.texts import Words, id_and_text
 from laurelink.sources.scratch import stage
@@ -69,7 +69,8 @@ def score_documents(
         }
 
     totals = corpus_totals(blocks, block_count, tally, blocks_per_sum)
-    scores = stage(map_cogroups(blocks, totals, ["block"], score, _SCORES))
+    by_block = [rows.repartition(tasks_for(rows.sparkSession, block_count), "block") for rows in (blocks, totals)]
+    scores = stage(map_cogroups(*by_block, ["block"], score, _SCORES))
     # Each of a word's c occurrences in training has added 1 / c to ``types``, so they sum to the distinct words.
     distinct_words = round(scores.where("training").selectExpr("coalesce(sum(types), 0)").first()[0])
     base_score = F.col("log_counts") - F.col("n_tokens") * log10(training_tokens + distinct_words + 1)

@@ -13,7 +13,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laurelink.llm.tasks import Columns, map_batches, map_cogroups, map_groups
@@ -21,6 +21,7 @@ from laurelink.operators.sizing import shuffle_partitions
 from laurelink.sources.scratch import stage
 
 BLOCKS_PER_SUM = 4096
+BLOCKS_PER_TASK = 16
 
 _CELLS = "prefix long, block long, keys binary, counts binary"
 _ANSWERS = "prefix long, block long, totals binary"
@@ -35,6 +36,11 @@ def unpack_numbers(packed: bytes, width: int = 8) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(width, -1).T.copy().view(f"<u{width}").ravel()
 
 
+def tasks_for(spark: SparkSession, block_count: int) -> int:
+    """Enough partitions that a task's share does not grow with the corpus, however few the session asks for."""
+    return max(shuffle_partitions(spark), ceil(block_count / BLOCKS_PER_TASK))
+
+
 def corpus_totals(
     blocks: DataFrame,
     block_count: int,
@@ -53,16 +59,17 @@ def corpus_totals(
             for row, block in enumerate(batch["block"].to_pylist()):
                 yield _cells(block, *tally(batch[row : row + 1]), bits)
 
-    return _answer(map_batches(blocks, ask, _CELLS), block_count, bits, blocks_per_sum)
+    tasks = tasks_for(blocks.sparkSession, block_count)
+    return _answer(map_batches(blocks, ask, _CELLS), block_count, bits, blocks_per_sum, tasks)
 
 
 def read_totals(answers: pa.Table) -> np.ndarray:
     return np.concatenate([unpack_numbers(totals) for totals in answers.sort_by("prefix")["totals"].to_pylist()])
 
 
-def _answer(cells: DataFrame, block_count: int, bits: int, blocks_per_sum: int) -> DataFrame:
+def _answer(cells: DataFrame, block_count: int, bits: int, blocks_per_sum: int, tasks: int) -> DataFrame:
     if block_count <= blocks_per_sum:
-        return map_groups(cells, ["prefix"], lambda group: _Sum(group).answers(), _ANSWERS)
+        return map_groups(cells.repartition(tasks, "prefix"), ["prefix"], lambda group: _Sum(group).answers(), _ANSWERS)
 
     sums = ceil(block_count / blocks_per_sum)
     more_bits = _bits_for(min(sums, blocks_per_sum))
@@ -75,9 +82,11 @@ def _answer(cells: DataFrame, block_count: int, bits: int, blocks_per_sum: int)
     def pass_down(group: pa.Table, answers: pa.Table) -> Columns:
         return _Sum(group).answers(read_totals(answers))
 
-    above = _answer(map_groups(cells, ["range", "sum"], pass_up, _CELLS), sums, bits + more_bits, blocks_per_sum)
+    key = ["range", "sum"]
+    cells = cells.repartition(tasks, *key)
+    above = _answer(map_groups(cells, key, pass_up, _CELLS), sums, bits + more_bits, blocks_per_sum, tasks)
     above = above.withColumns({"sum": F.col("block"), "range": F.shiftright("prefix", more_bits)})
-    return map_cogroups(cells, above, ["range", "sum"], pass_down, _ANSWERS)
+    return map_cogroups(cells, above.repartition(tasks, *key), key, pass_down, _ANSWERS)
 
 
 def _bits_for(cells: int) -> int:

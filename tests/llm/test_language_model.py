@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from laurelink.llm import jobs
 from laurelink.llm.backoff_automaton import Smoothing
 from laurelink.llm.language_model import score_documents
+from laurelink.operators.sizing import shuffle_partitions
 from laurelink.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_rows, words_of
@@ -59,6 +60,12 @@ def test_traversal_equals_the_recursive_definition(spark, order, blocks_per_sum)
     assert_same_rows(rows_of(scored), [(doc_id, trains[doc_id], *model.scores(text)) for doc_id, text in rows])
 
 
+def test_many_blocks_are_scored_by_more_tasks_than_the_session_asks_for(spark):
+    rows = [(n, "a b c d e f") for n in range(300)]
+    scored = score_documents(documents(spark, rows), F.lit(True), block_bytes=1)
+    assert scored.count() == len(rows) and len(scored.inputFiles()) > 2 * shuffle_partitions(spark)
+
+
 @pytest.mark.parametrize("history", [(), (END,), ("a", "b"), ("g", "g"), ("unseen", "a")])
 def test_the_smoothing_gives_distributions(history):
     model = PlainModel([text for _, text in repetitive_rows()], Smoothing(3))
