@@ -202,7 +202,8 @@ class Batch:
         return Sources(self._raw("catalogue"), self._raw("awards"), inputs.genre_families, inputs.category_rules)
 
     def _prepared(self) -> Prepared:
-        return Prepared(*map(self._stored("transform").read, ("tracks", "awards", "bridge")))
+        stored = self._stored("transform")
+        return Prepared(stored.read_by("tracks", "artist_key"), stored.read("awards"), stored.read("bridge"))
 
     def _read(self, source: str, extract: DataFrame) -> int:
         return self._store(f"read_{source}").publish(source, extract).count()

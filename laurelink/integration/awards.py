@@ -7,9 +7,11 @@ from laurelink.functions import categories, names
 from laurelink.functions.credits import award_business_key
 from laurelink.functions.numbers import decade
 from laurelink.integration.matching import AWARD_ID
-from laurelink.integration.tracks import LISTING_ID, PERFORMER_ID, with_primary_flag
+from laurelink.integration.tracks import LISTING_ID, flag_primary_songs, title_of
 from laurelink.operators.lookup import common_keys, lookup
+from laurelink.operators.repeats import split_shared
 from laurelink.operators.sizing import fits_broadcast
+from laurelink.sources.buckets import Bucketed
 from laurelink.sources.scratch import stage
 
 # A: credited performer. B: performer named among the contributors. C: craft award.
@@ -72,12 +74,15 @@ def award_artists(matched: DataFrame) -> DataFrame:
     return members.withColumn("artist_position", F.col("offset") + 1).drop("matched_keys", "offset")
 
 
-def with_catalogue_evidence(matched: DataFrame, songs: DataFrame) -> DataFrame:
+def with_catalogue_evidence(matched: DataFrame, songs: Bucketed) -> DataFrame:
     """Add ``track_count``, the artist's listings, and ``is_song_confirmed``: the nominee is one of them."""
-    listings = songs.groupBy("artist_key").agg(F.count_distinct(LISTING_ID).alias("track_count"))
+    track_count = F.count_distinct(LISTING_ID).alias("track_count")
+    listings = songs.map(lambda rows: rows.groupBy("artist_key").agg(track_count)).rows
     titled = matched.withColumn("title_key", F.when(F.col("is_matched") == 1, names.match_key(F.col("nominee"))))
     song = ["artist_key", "title_key"]
-    confirmed = common_keys(songs.select(song), titled.select(song))
+    nominated = titled.select(song).dropna()
+    suspects, _ = split_shared(songs.rows.select("artist_key", title_of("song_key")), song, nominated)
+    confirmed = common_keys(suspects, nominated)
     tables = {"artist_key": listings, tuple(song): confirmed.withColumn("is_song_confirmed", F.lit(1))}
     return lookup(titled, tables, [AWARD_ID]).fillna(0, ["track_count", "is_song_confirmed"]).drop("title_key")
 
@@ -89,21 +94,12 @@ def with_recognition(tracks: DataFrame, bridge: DataFrame) -> DataFrame:
     return recognized.fillna(0, recognition.columns[1:])
 
 
-def with_track_flags(performers: DataFrame, primaries: DataFrame, bridge: DataFrame) -> DataFrame:
-    """``with_primary_flag`` and ``with_recognition`` together, in a single shuffle of the whole rows.
-
-    If the recognized artists are too many to broadcast, only the ids of the rows travel to them. The
-    answers come back under those ids, by which the primary flag has partitioned the rows already.
-    """
-    recognition, flagged = _recognized_artists(bridge), with_primary_flag(performers, primaries)
+def with_track_flags(performers: Bucketed, bridge: DataFrame) -> Bucketed:
+    """The primary flag and the columns of ``with_recognition``, for rows that lie by artist and stay there."""
+    recognition = _recognized_artists(bridge)
     if not fits_broadcast(recognition):
         recognition = stage(recognition)
-    if fits_broadcast(recognition):
-        flagged = flagged.join(F.broadcast(recognition), "artist_key", "left")
-    else:
-        answers = lookup(performers.select(*PERFORMER_ID, "artist_key"), {"artist_key": recognition}, [LISTING_ID])
-        flagged = flagged.join(answers.where("is_recognized = 1").drop("artist_key"), list(PERFORMER_ID), "left")
-    return flagged.fillna(0, recognition.columns[1:])
+    return flag_primary_songs(performers).lookup(recognition).map(lambda rows: rows.fillna(0, recognition.columns[1:]))
 
 
 def _recognized_artists(bridge: DataFrame) -> DataFrame:

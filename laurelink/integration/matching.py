@@ -13,7 +13,7 @@ from laurelink.functions.categories import is_person_category
 from laurelink.functions.numbers import flag
 from laurelink.functions.text import has_text
 from laurelink.operators.lookup import lookup
-from laurelink.operators.sizing import use_all_cores
+from laurelink.operators.sizing import fills_all_cores, use_all_cores
 
 AWARD_ID = "source_row_number"
 MATCH_METHODS = ("exact", "split", "workers", "nominee", "fuzzy", "none")
@@ -120,7 +120,9 @@ def _chosen_credits(parsed: DataFrame) -> DataFrame:
 
 def award_attempts(awards: DataFrame) -> DataFrame:
     """The ``credit_attempts`` of every award: all of the matching that needs no catalogue."""
-    texts = use_all_cores(awards.select(AWARD_ID, "category", "nominee", "artist", "workers"), AWARD_ID)
+    texts = awards.select(AWARD_ID, "category", "nominee", "artist", "workers")
+    if not fills_all_cores(awards):
+        texts = use_all_cores(texts, AWARD_ID)
     return credit_attempts(_chosen_credits(parse_credits(texts)), AWARD_ID, "artist_source", "is_aggregate_credit")
 
 

@@ -72,7 +72,7 @@ def match_distribution(awards: DataFrame) -> DataFrame:
 def integration_metrics(prepared: Integration | Prepared) -> DataFrame:
     """The one-row record that the metrics gate judges and the batch log keeps."""
     tracks, awards = prepared.performers, prepared.linked_awards
-    grains = tracks.groupBy(*LISTING_GRAIN, "artist_key").count()
+    grains = prepared.performers_by_artist.map(lambda rows: rows.groupBy(*LISTING_GRAIN, "artist_key").count()).rows
     return side_by_side(
         grains.agg(total("count").alias("track_rows"), total(F.col("count") - 1).alias("duplicate_grain_rows")),
         tracks.agg(_share("is_zero_popularity = 1").alias("zero_popularity_share_pct")),
@@ -119,8 +119,8 @@ def row_balance(sources: Sources, nameless_listings: DataFrame, prepared: Prepar
             "count_if(artist_position = 1) AS prepared_listings",
             "count_if(is_primary_song = 1) AS primary_rows",
             "count_if(is_recognized = 1) AS recognized_rows",
-            "count(DISTINCT artist_key) AS catalogue_artists",
         ),
+        prepared.tracks_by_artist.keys.selectExpr("count(*) AS catalogue_artists"),
         prepared.awards.selectExpr(
             "count(*) AS award_rows",
             "count_if(winner_flag = 1) AS winner_rows",

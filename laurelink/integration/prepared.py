@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from laurelink.integration import awards, matching, tracks
 from laurelink.integration.near_names import with_fuzzy_matches
-from laurelink.operators.sizing import use_all_cores
+from laurelink.operators.sizing import fills_all_cores, use_all_cores
 from laurelink.session import concurrently
-from laurelink.sources.scratch import stage, stage_all
+from laurelink.sources.buckets import Bucketed, Layout
+from laurelink.sources.scratch import scratch_folder, stage, stage_all
 from laurelink.sources.tables import AUDIO_FEATURES, Sources
 
 TRACK_COLUMNS = (
@@ -75,10 +76,18 @@ def link_awards(sources: Sources) -> DataFrame:
 class Prepared:
     """The written result of an ``Integration``, offering the same tables to gates, metrics and the warehouse."""
 
-    tracks: DataFrame
+    tracks_by_artist: Bucketed
     awards: DataFrame
     bridge: DataFrame
 
+    @property
+    def tracks(self) -> DataFrame:
+        return self.tracks_by_artist.rows
+
+    @property
+    def performers_by_artist(self) -> Bucketed:
+        return self.tracks_by_artist
+
     @property
     def performers(self) -> DataFrame:
         return self.tracks
@@ -93,7 +102,7 @@ class Prepared:
 
     @cached_property
     def genre_profiles(self) -> DataFrame:
-        return tracks.genre_profiles(self.tracks.where("is_primary_song = 1"))
+        return self.tracks_by_artist.where("is_primary_song = 1").map(tracks.genre_profiles).rows
 
 
 class Integration:
@@ -104,6 +113,8 @@ class Integration:
     award with its match, category family and recognition tier. Only ``listing_columns`` of the
     catalogue are read and carried along, and the awards' own texts only with ``award_texts``.
     Without its dictionary, the genre family is null and the category family and tier are absent.
+
+    The performers lie in buckets by artist, so the work on an artist's rows needs no shuffle.
     """
 
     def __init__(
@@ -115,19 +126,23 @@ class Integration:
     ):
         exploded, attempts, rules = concurrently(
             sources.listings.sparkSession,
-            lambda: stage(_performers(sources, listing_columns)),
-            lambda: use_all_cores(stage(matching.award_attempts(sources.awards)), matching.AWARD_ID),
+            lambda: _stage_performers(sources, listing_columns),
+            lambda: stage(matching.award_attempts(sources.awards), compact=True),
             lambda: _rules(sources),
         )
-        self.performers, self.nameless_listings = exploded.where("artist_total > 0"), exploded.where("artist_total = 0")
-        index = matching.name_index(self.performers)
+        if not fills_all_cores(attempts):
+            attempts = use_all_cores(attempts, matching.AWARD_ID)
+        self.performers_by_artist = exploded.where("artist_total > 0")
+        self.performers = self.performers_by_artist.rows
+        self.nameless_listings = exploded.rows.where("artist_total = 0")
+        index = matching.name_index(self.performers_by_artist.keys)
         if fuzzy:
             index = stage(index)
             matches = with_fuzzy_matches(stage(matching.resolve_awards(attempts, index)), index)
         else:
             matches = matching.resolve_awards(attempts, index)
         linked = awards.linked(matches, sources.awards, rules)
-        self.linked_awards = stage(linked if award_texts else linked.drop("award_bk", *AWARD_TEXTS))
+        self.linked_awards = stage(linked if award_texts else linked.drop("award_bk", *AWARD_TEXTS), compact=True)
 
     @cached_property
     def award_artists(self) -> DataFrame:
@@ -137,40 +152,61 @@ class Integration:
     @cached_property
     def genre_profiles(self) -> DataFrame:
         """Each artist's dominant genre. Needs ``FOR_SONGS``."""
-        return tracks.genre_profiles(tracks.primary_songs(self.performers, "track_genre", "genre_family", "popularity"))
+        columns = ("track_genre", "genre_family", "popularity")
+        primaries = self.performers_by_artist.map(lambda rows: tracks.primary_songs(rows, *columns))
+        return primaries.map(tracks.genre_profiles).rows
 
     @cached_property
-    def tracks(self) -> DataFrame:
+    def tracks_by_artist(self) -> Bucketed:
         """The prepared tracks, with the measures that were read. Needs ``FOR_SONGS``."""
-        primaries = tracks.primary_songs(self.performers, *tracks.PERFORMER_ID)
-        flagged = awards.with_track_flags(self.performers, primaries, self.award_artists)
-        return flagged.selectExpr(*[name for name in TRACK_COLUMNS if name in flagged.columns])
+        flagged = awards.with_track_flags(self.performers_by_artist, self.award_artists)
+        return flagged.map(lambda rows: rows.selectExpr(*[name for name in TRACK_COLUMNS if name in rows.columns]))
+
+    @property
+    def tracks(self) -> DataFrame:
+        return self.tracks_by_artist.rows
 
     @cached_property
     def awards(self) -> DataFrame:
         """The prepared awards and their source texts. Needs ``FOR_SONGS``."""
-        confirmed = awards.with_catalogue_evidence(self.linked_awards, self.performers)
+        confirmed = awards.with_catalogue_evidence(self.linked_awards, self.performers_by_artist)
         return confirmed.selectExpr(*AWARD_COLUMNS, *AWARD_TEXTS)
 
     @cached_property
     def bridge(self) -> DataFrame:
         return self.award_artists.select(*BRIDGE_COLUMNS)
 
-    def prepare(self, write: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] = stage_all) -> Prepared:
+    def prepare(self, write: Callable[[dict], dict] = stage_all) -> Prepared:
         """Write the three prepared tables, by default to scratch."""
-        return Prepared(**write({"tracks": self.tracks, "awards": self.awards, "bridge": self.bridge}))
+        written = write({"tracks": self.tracks_by_artist, "awards": self.awards, "bridge": self.bridge})
+        return Prepared(written["tracks"], written["awards"], written["bridge"])
 
 
 def _rules(sources: Sources) -> awards.CategoryRules | None:
     return None if sources.category_rules is None else awards.CategoryRules(sources.category_rules)
 
 
+def _stage_performers(sources: Sources, listing_columns: Sequence[str]) -> Bucketed:
+    spark = sources.listings.sparkSession
+    performers, layout = concurrently(
+        spark,
+        lambda: _performers(sources, listing_columns),
+        lambda: Layout.of(sources.listings, "artist_key", lambda rows: tracks.explode_performers(rows, True)),
+    )
+    dealt = layout.deal(performers, spread_by=tracks.LISTING_ID)
+    if "track_name" not in listing_columns:
+        return layout.write(dealt, scratch_folder(spark))
+    # The song key repeats two other columns, so it is made last. It begins with the title key and stands in for it.
+    return layout.write(tracks.with_song_key(dealt).drop("title_key"), scratch_folder(spark), "song_key", "track_id")
+
+
 def _performers(sources: Sources, listing_columns: Sequence[str]) -> DataFrame:
     listings = tracks.with_quality_flags(tracks.first_listings(sources.listings, *listing_columns))
     if sources.genre_families is None:
         listings = listings.withColumn("genre_family", F.lit(None).cast("string"))
     else:
         listings = tracks.with_genre_family(listings, sources.genre_families)
-    explode = tracks.explode_songs if "track_name" in listing_columns else tracks.explode_performers
-    performers = explode(listings, keep_nameless=True)
+    if "track_name" in listing_columns:
+        listings = tracks.with_title_key(listings)
+    performers = tracks.explode_performers(listings, keep_nameless=True)
     return performers.selectExpr(*[name for name in performers.columns if name in (*TRACK_COLUMNS, "title_key")])

@@ -3,7 +3,7 @@
 No step repairs a source value. Doubtful ones are flagged and left to the quality gates.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurelink.functions import names
@@ -11,6 +11,8 @@ from laurelink.functions.categories import OTHER_FAMILY
 from laurelink.functions.text import has_text
 from laurelink.operators.groups import first_per_group, nulls_last
 from laurelink.operators.lookup import lookup
+from laurelink.operators.repeats import split_repeated
+from laurelink.sources.buckets import Bucketed
 from laurelink.sources.tables import missing_as_null
 
 LISTING_ID = "source_row_index"
@@ -37,8 +39,9 @@ def credited_listings(listings: DataFrame, *columns: str) -> DataFrame:
 
 def first_listings(listings: DataFrame, *columns: str) -> DataFrame:
     """The first credited listing of each track and genre; ``copies`` counts the rows it stands for."""
-    credited = credited_listings(listings, *columns)
-    return first_per_group(credited, LISTING_GRAIN, [LISTING_ID], totals={"copies": F.count("*")})
+    repeated, single = split_repeated(credited_listings(listings, *columns), LISTING_GRAIN)
+    firsts = first_per_group(repeated, LISTING_GRAIN, [LISTING_ID], totals={"copies": F.count("*")})
+    return firsts.unionByName(single.selectExpr("*", "1L AS copies"))
 
 
 def with_genre_family(listings: DataFrame, genre_families: DataFrame, default: str | None = OTHER_FAMILY) -> DataFrame:
@@ -79,17 +82,31 @@ def explode_performers(listings: DataFrame, keep_nameless: bool = False) -> Data
 
 def explode_songs(listings: DataFrame, keep_nameless: bool = False) -> DataFrame:
     """``explode_performers`` plus the keys under which reissues of a song meet."""
-    titled = listings.withColumn("title_key", names.match_key(F.col("track_name")))
-    performers = explode_performers(titled, keep_nameless)
+    return with_song_key(explode_performers(with_title_key(listings), keep_nameless))
+
+
+def with_title_key(listings: DataFrame) -> DataFrame:
+    """Replace the ``track_name`` by its match key."""
+    return listings.withColumn("title_key", names.match_key(F.col("track_name"))).drop("track_name")
+
+
+def with_song_key(performers: DataFrame) -> DataFrame:
     sides = (F.col("title_key"), names.match_key(F.col("display_name")))
-    song_key = F.concat_ws("|", *[F.coalesce(side, F.lit("")) for side in sides])
-    return performers.drop("track_name").withColumn("song_key", song_key)
+    return performers.withColumn("song_key", F.concat_ws("|", *[F.coalesce(side, F.lit("")) for side in sides]))
+
+
+def title_of(song_key: str) -> Column:
+    """The ``title_key`` that went into a song key."""
+    return F.nullif(F.substring_index(song_key, "|", 1), F.lit("")).alias("title_key")
+
+
+def _song_order() -> list[Column | str]:
+    return [*nulls_last(-F.col("popularity").cast("long"), *map(F.col, LISTING_GRAIN)), "artist_position"]
 
 
 def primary_songs(songs: DataFrame, *columns: str) -> DataFrame:
     """The one row that represents each song of each artist: the most popular, then the least track and genre."""
-    order = nulls_last(-F.col("popularity").cast("long"), *map(F.col, LISTING_GRAIN))
-    return first_per_group(songs, SONG_GRAIN, [*order, "artist_position"], columns=columns)
+    return first_per_group(songs, SONG_GRAIN, _song_order(), columns=columns)
 
 
 def with_primary_flag(songs: DataFrame, primaries: DataFrame) -> DataFrame:
@@ -98,6 +115,15 @@ def with_primary_flag(songs: DataFrame, primaries: DataFrame) -> DataFrame:
     return marked.fillna(0, "is_primary_song")
 
 
+def flag_primary_songs(songs: Bucketed) -> Bucketed:
+    """``with_primary_flag`` for songs that lie by artist. Only the rows of frequent artists are shuffled."""
+    place = F.row_number().over(Window.partitionBy("artist_key", "song_key").orderBy(*_song_order()))
+    return songs.map(
+        lambda rows: rows.withColumn("is_primary_song", (place == 1).cast("int")),
+        lambda rows: with_primary_flag(rows, primary_songs(rows, *PERFORMER_ID)),
+    )
+
+
 def genre_profiles(primaries: DataFrame) -> DataFrame:
     """Each artist's dominant genre: that of most primary songs, then the more popular, then the least."""
     votes = (

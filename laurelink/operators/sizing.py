@@ -32,6 +32,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
+def fills_all_cores(table: DataFrame) -> bool:
+    """Whether a large table lies in so many files that reading it gives every core a share."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return is_stored(table) and not fits_broadcast(table) and len(table.inputFiles()) >= cores
+
+
 def use_all_cores(table: DataFrame, *row_id: str) -> DataFrame:
     """Spread a table over all cores if it is too small to come in that many partitions by itself.
 

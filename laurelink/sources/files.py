@@ -12,6 +12,9 @@ from laurelink.session import literal_table
 
 logger = logging.getLogger(__name__)
 
+# Writer options for large tables: Zstandard, and the delta encodings for ids and sorted texts.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def unique_name() -> str:
     """A folder name that no other run uses and that sorts by time."""

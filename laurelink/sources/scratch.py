@@ -8,7 +8,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from laurelink.session import map_concurrently
-from laurelink.sources.files import Folder, NewFolder, unique_name
+from laurelink.sources.buckets import Bucketed
+from laurelink.sources.files import COMPACT_PARQUET, Folder, NewFolder, unique_name
 
 _application_roots: dict[tuple[str, str], str] = {}
 _scope_root: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -60,19 +61,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Write rows once, as Parquet, for several readers.
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage, lets each reader
-    prune columns and tells the optimizer its true size.
+    prune columns and tells the optimizer its true size. A ``compact`` copy trades some CPU for disk.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark).path
-    rows.write.parquet(path)
+    rows.write.options(**(COMPACT_PARQUET if compact else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """``stage`` several tables side by side."""
-    spark = next(iter(tables.values())).sparkSession
-    return map_concurrently(spark, lambda name: stage(tables[name]), tables)
+def stage_all(tables: Mapping[str, DataFrame | Bucketed]) -> dict[str, DataFrame | Bucketed]:
+    """``stage`` several tables side by side, compactly. Those in buckets stay so."""
+    first = next(iter(tables.values()))
+    spark = (first.rows if isinstance(first, Bucketed) else first).sparkSession
+
+    def write(name: str) -> DataFrame | Bucketed:
+        table = tables[name]
+        return table.write(scratch_folder(spark)) if isinstance(table, Bucketed) else stage(table, compact=True)
+
+    return map_concurrently(spark, write, tables)

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from laurelink.session import map_concurrently
+from laurelink.sources.buckets import Bucketed, Layout
 from laurelink.sources.csv_files import read_csv, write_csv
-from laurelink.sources.files import Folder, NewFolder
+from laurelink.sources.files import COMPACT_PARQUET, Folder, NewFolder
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -34,6 +35,7 @@ class StoredTable:
     folders: list[str]
     file_format: str
     schema: dict[str, Any]
+    layout: dict[str, Any] | None = None
 
     def read(self, root: Folder) -> DataFrame:
         paths = [(root / folder).path for folder in self.folders]
@@ -57,6 +59,13 @@ class Snapshot:
             raise KeyError(f"{self.root.path} holds no table {name!r}")
         return self.tables[name].read(self.root)
 
+    def read_by(self, name: str, key: str) -> Bucketed:
+        """A table in its buckets. If it was not stored in buckets of this key, work by the key shuffles its rows."""
+        rows, stored = self.read(name), self.tables[name]
+        if not stored.layout or stored.layout["key"] != key:
+            return Bucketed(Layout(key, buckets=1), rows, rows)
+        return Layout(**stored.layout).read(self.root / stored.folders[0].rpartition("/")[0], rows.schema)
+
     def report(self, name: str) -> Any:
         """A JSON file that was written with the tables of this commit."""
         return (self.root / self.properties["change"]).read_json(name)
@@ -121,13 +130,25 @@ class Change:
         if file_format == "csv":
             write_csv(rows, path)
         else:
-            rows.write.format(file_format).save(path)
+            rows.write.save(path, file_format, **(COMPACT_PARQUET if file_format == "parquet" else {}))
         self._tables[name] = StoredTable(self.folder.note(name), file_format, rows.schema.jsonValue())
         return self._tables[name].read(self.base.root)
 
-    def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> dict[str, DataFrame]:
-        """``replace`` several tables side by side."""
-        return map_concurrently(self.folder.spark, lambda name: self.replace(name, tables[name], file_format), tables)
+    def replace_all(
+        self, tables: Mapping[str, DataFrame | Bucketed], file_format: str = "parquet"
+    ) -> dict[str, DataFrame | Bucketed]:
+        """``replace`` several tables side by side. Those in buckets stay so, as Parquet."""
+
+        def write(name: str) -> DataFrame | Bucketed:
+            table = tables[name]
+            if not isinstance(table, Bucketed):
+                return self.replace(name, table, file_format)
+            stored = table.write(self.folder / name)
+            folders = self.folder.note(*[f"{name}/{part}" for part in table.layout.parts])
+            self._tables[name] = StoredTable(folders, "parquet", table.rows.schema.jsonValue(), asdict(table.layout))
+            return stored
+
+        return map_concurrently(self.folder.spark, write, tables)
 
     def append(
         self, name: str, rows: DataFrame, superseded: Collection[str] = (), split_by: str | None = None
@@ -135,7 +156,7 @@ class Change:
         """Add rows to a table in place of its ``superseded`` folders, in one folder or one per value of a column."""
         stored = self._tables.get(name)
         kept = [folder for folder in stored.folders if folder not in superseded] if stored else []
-        rows.write.parquet((self.folder / name).path, partitionBy=split_by)
+        rows.write.options(**COMPACT_PARQUET).parquet((self.folder / name).path, partitionBy=split_by)
         added = [f"{name}/{part}" for part in (self.folder / name).names()] if split_by else [name]
         schema = rows.drop(split_by).schema if split_by else rows.schema
         self._tables[name] = StoredTable([*kept, *self.folder.note(*added)], "parquet", schema.jsonValue())

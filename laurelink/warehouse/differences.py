@@ -1,10 +1,15 @@
 """Comparing two states of the star schema by business key, since surrogate keys shift from load to load."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
+from laurelink.operators.repeats import key_hash, split_by_hashes
+from laurelink.operators.sizing import fits_broadcast
 from laurelink.session import map_concurrently
 from laurelink.sources.scratch import stage
 from laurelink.warehouse.star import Star, dimension_members
@@ -20,6 +25,9 @@ BUSINESS_KEYS = {
     "bridge_award_artist": ("award_bk", "artist_key"),
 }
 
+# The large tables, with the part of the business key that they hold themselves.
+_OWN_KEYS = {"dim_artist": ("artist_key",), "fact_track_artist": ("track_id",), "fact_award": ("award_bk",)}
+
 # Besides the surrogate keys, these may differ between two loads of the same data.
 _INCIDENTAL = ("sk", "source_row_number", "batch_id", "display_name")
 
@@ -28,7 +36,8 @@ def star_differences(old: Star, new: Star) -> DataFrame:
     """One row for each table and business key that is 'added', 'removed' or 'changed'; other key columns are null."""
 
     def differences(name: str) -> DataFrame:
-        found = table_differences(_by_business_key(old, name), _by_business_key(new, name), BUSINESS_KEYS[name])
+        tables = [_by_business_key(star, name) for star in _without_equal_keys((old, new), name)]
+        found = table_differences(*tables, BUSINESS_KEYS[name])
         keys = [key if key in BUSINESS_KEYS[name] else f"string(NULL) AS {key}" for key in KEY_COLUMNS]
         return found.selectExpr(f"'{name}' AS table_name", *keys, "change", "old_rows", "new_rows", "changed_columns")
 
@@ -44,7 +53,8 @@ def table_differences(old: DataFrame, new: DataFrame, key: tuple[str, ...]) -> D
     compared = [name for name in old.columns if name not in key]
     sides = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
     counts = (F.expr("count_if(is_old) AS old_rows"), F.expr("count_if(NOT is_old) AS new_rows"))
-    rows = stage(sides.groupBy(*key, *compared).agg(*counts)).withColumn("business_key", F.struct(*key))
+    rows = stage(sides.groupBy(*key, *compared).agg(*counts), compact=True)
+    rows = rows.withColumn("business_key", F.struct(*key))
 
     sums, one_sided = [F.sum(name).alias(name) for name in ("old_rows", "new_rows")], "(old_rows = 0 OR new_rows = 0)"
     keys = rows.groupBy("business_key").agg(F.expr(f"any({one_sided}) AS has_other_rows"), *sums)
@@ -71,6 +81,36 @@ def table_differences(old: DataFrame, new: DataFrame, key: tuple[str, ...]) -> D
     )
 
 
+def _without_equal_keys(states: Sequence[Star], name: str) -> Sequence[Star]:
+    """Both states, with a large table cut down to the keys whose rows do not have the same 64-bit digests in both."""
+    tables = [getattr(star, name) for star in states]
+    if name not in _OWN_KEYS or all(map(fits_broadcast, tables)):
+        return states
+    old, new = (_digests(star, name) for star in states)
+    sides = old.withColumn("side", F.lit(1)).union(new.withColumn("side", F.lit(-1)))
+    unequal = sides.groupBy("key_hash", "digest").agg(F.sum("side").alias("surplus")).where("surplus <> 0")
+    hashes = stage(unequal.select("key_hash"))
+    suspects = [stage(split_by_hashes(table, _OWN_KEYS[name], hashes)[0], compact=True) for table in tables]
+    return [replace(star, **{name: table}) for star, table in zip(states, suspects, strict=True)]
+
+
+def _digest(*columns: str) -> Column:
+    """A hash skips nulls, so it is told where they stand."""
+    return F.xxhash64(*[term for name in columns for term in (F.isnull(name), name)]).alias("digest")
+
+
+def _digests(star: Star, name: str) -> DataFrame:
+    """Each row's ``key_hash``, and a ``digest`` of its business key and all that is compared."""
+    rows, hashed = getattr(star, name), key_hash(_OWN_KEYS[name])
+    values = _lasting(rows).columns
+    if name != "fact_track_artist":
+        return rows.select(hashed, _digest(*values))
+    rows = lookup(rows, {"genre_sk": star.dim_genre.select("genre_sk", "track_genre")}, ["track_id"])
+    narrow = rows.select(hashed, "artist_sk", _digest("track_genre", *values))
+    named = lookup(narrow, {"artist_sk": star.dim_artist.select("artist_sk", "artist_key")}, ["digest"])
+    return named.select("key_hash", _digest("digest", "artist_key"))
+
+
 def _by_business_key(star: Star, name: str) -> DataFrame:
     """A star table with its business key and the columns that are compared."""
     rows, artists = getattr(star, name), star.dim_artist.select("artist_sk", "artist_key")
@@ -82,4 +122,8 @@ def _by_business_key(star: Star, name: str) -> DataFrame:
         rows = lookup(rows, {"artist_sk": artists, "award_sk": awards}, ["award_sk", "artist_sk"])
     elif BUSINESS_KEYS[name] == ("member",):
         rows = dimension_members(name, rows)
+    return _lasting(rows)
+
+
+def _lasting(rows: DataFrame) -> DataFrame:
     return rows.drop(*_INCIDENTAL, *[column for column in rows.columns if column.endswith("_sk")])
