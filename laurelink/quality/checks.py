@@ -1,6 +1,7 @@
 """Declarative checks on a table.
 
-All checks on single rows are counted in one pass; each uniqueness check adds one aggregation.
+All checks on single rows are counted in one pass; each uniqueness check adds one aggregation,
+of the keys whose hash repeats.
 """
 
 from abc import ABC, abstractmethod
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from laurelink.operators.groups import top_per_group, top_rows, union_all
 from laurelink.operators.lookup import lookup
+from laurelink.operators.repeats import split_repeated
 from laurelink.session import literal_table
 
 CRITICAL, WARNING, INFO = "critical", "warning", "info"
@@ -184,7 +186,9 @@ class Unique(Check):
         return f"({', '.join(self.columns)}) is unique"
 
     def key_counts(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.where).groupBy(*self.columns).count()
+        """Each key with its ``count``."""
+        repeated, single = split_repeated(rows.where(self.where).select(*self.columns), self.columns)
+        return repeated.groupBy(*self.columns).count().union(single.selectExpr("*", "1L AS count"))
 
     def count(self, rows: DataFrame) -> DataFrame:
         elements, repeated = F.expr("nvl(sum(count), 0)"), F.expr("nvl(sum(count) FILTER (WHERE count > 1), 0)")

@@ -27,23 +27,31 @@ def _violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _track_violations(star: Star) -> DataFrame:
-    targets = {
-        "artist_sk": _targets(star.dim_artist, "artist_sk", "artist_found"),
-        "genre_sk": _targets(star.dim_genre, "genre_sk", "genre_found"),
-    }
-    rows = lookup(star.fact_track_artist, targets, ["track_id", "genre_sk"]).withColumn(
-        "flags", _are_binary(TRACK_FLAGS)
+def _dangling(name: str, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The violations of a required foreign key. Rows are counted per key first, so only the counts are joined."""
+    counts = rows.groupBy(key).count().join(_targets(table, key, "found"), key, "left")
+    return counts.selectExpr(
+        f"'{name}' AS constraint_name",
+        "nvl(sum(count), 0) AS rows_checked",
+        "nvl(sum(count) FILTER (WHERE found IS NULL), 0) AS violations",
     )
+
+
+def _track_violations(star: Star) -> DataFrame:
+    rows = star.fact_track_artist
     checks = [
         NotNull("track_id_filled", "track_id"),
         NotNull("popularity_filled", "popularity"),
-        NotNull("track_artist_reference", "artist_found"),
-        NotNull("track_genre_reference", "genre_found"),
         InSet("track_flags", "flags", [True]),
+        Unique("track_grain_unique", ("track_id", "genre_sk", "artist_sk")),
     ]
-    grain = Unique("track_grain_unique", ("track_id", "genre_sk", "artist_sk"))
-    return _violations(rows, checks).union(_violations(star.fact_track_artist, [grain]))
+    return union_all(
+        [
+            _violations(rows.withColumn("flags", _are_binary(TRACK_FLAGS)), checks),
+            _dangling("track_artist_reference", rows, star.dim_artist, "artist_sk"),
+            _dangling("track_genre_reference", rows, star.dim_genre, "genre_sk"),
+        ]
+    )
 
 
 def _award_violations(star: Star) -> DataFrame:
