@@ -108,7 +108,7 @@ class StarBuilder:
 
     @cached_property
     def artist_keys(self) -> DataFrame:
-        return artist_keys(self._integrated.performers, self._integrated.linked_awards)
+        return artist_keys(self._integrated.performers_by_artist.keys, self._integrated.linked_awards)
 
     @cached_property
     def dim_genre(self) -> DataFrame:
@@ -149,7 +149,7 @@ class StarBuilder:
         credit = F.min_by("artist", F.struct(~has_text(F.col("artist")), "artist")).alias("credit")
         artists = self.artist_keys
         for attributes in (
-            catalogue_artists(tables.performers),
+            tables.performers_by_artist.map(catalogue_artists).rows,
             tables.linked_awards.where("artist <> ''").groupBy("artist_key").agg(credit),
             tables.award_artists.groupBy("artist_key").agg(F.count_distinct("year", "category").alias("award_count")),
             tables.genre_profiles,
@@ -171,7 +171,8 @@ class StarBuilder:
     @cached_property
     def fact_track_artist(self) -> DataFrame:
         """One row per listing and performer. Rows that break the grain stay, for the constraints to refuse."""
-        return self._resolved(self._integrated.tracks, LISTING_ID, "artist_key", "track_genre").selectExpr(
+        tracks = self._integrated.tracks_by_artist.lookup(self._surrogates("artist_key")).rows
+        return self._resolved(tracks, LISTING_ID, "track_genre").selectExpr(
             "track_id", "artist_sk", "genre_sk", "popularity", *AUDIO_FEATURES, "song_key", *TRACK_FLAGS, "batch_id"
         )
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laurelink.plans import catalogue, kpis, linking, quality, warehouse
+from tests.shuffles import collect_counting_moves
 from tests.tables import award, listing, write_tables
 
 
@@ -65,6 +66,16 @@ def test_whole_track_rows_are_shuffled_once_without_any_broadcast(shuffling_spar
     assert sum("danceability" in columns for columns in shuffled_columns(tracks)) == 1
 
 
+def test_track_facts_get_their_artist_keys_in_place(shuffling_spark, tmp_path):
+    session = shuffling_spark.newSession()
+    # Enough for the one genre, but not for the artists.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    folder = write_tables(tmp_path, track_listings=[listing(str(n), f"Band {n:04d}") for n in range(3000)])
+    rows, moved = collect_counting_moves(warehouse.fact_track_artist(session, folder), "danceability")
+    assert sorted((row.artist_sk, row.track_id) for row in rows) == [(n + 1, str(n)) for n in range(3000)]
+    assert moved == 0
+
+
 @pytest.mark.parametrize("job", [catalogue.prepare_tracks, warehouse.fact_track_artist, warehouse.fact_award])
 def test_one_song_with_half_of_the_rows_does_not_fill_one_task(wide_spark, tmp_path, job):
     size = 2400
