@@ -8,7 +8,8 @@ from laurelink.integration.matching import AWARD_ID
 from laurelink.integration.tracks import LISTING_GRAIN, LISTING_ID, first_listings, with_genre_family
 from laurelink.operators.groups import first_per_group
 from laurelink.operators.lookup import lookup
-from laurelink.operators.ordering import number_rows
+from laurelink.operators.ordering import number_by_id, number_rows
+from laurelink.operators.repeats import split_shared
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import LISTINGS
 
@@ -33,10 +34,22 @@ def merge_listings(catalogue: DataFrame, delivered: DataFrame) -> DataFrame:
     return newest.withColumn("outcome", outcome).select(catalogue.columns)
 
 
+def updated_catalogue(listings: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``merge_listings`` into the ``standing_catalogue``. Listings that no delivery names are not shuffled."""
+    named, others = split_shared(standing_catalogue(listings), LISTING_GRAIN, delivered)
+    return merge_listings(named, delivered).unionByName(others)
+
+
 def renumber_listings(listings: DataFrame) -> DataFrame:
     """Give listings of several files, whose row indexes may repeat or be missing, new ones in the order of origin."""
-    origin = [name for name in ("file_name", "line_no", LISTING_ID) if name in listings.columns]
-    return number_rows(listings, origin, "place").withColumn(LISTING_ID, F.col("place") - 1).drop("place")
+    origin = [name for name in ("file_name", "line_no") if name in listings.columns]
+    is_standing = F.expr(" AND ".join(["true", *[f"{name} IS NULL" for name in origin]]))
+    standing = listings.where(is_standing)
+    delivered = number_rows(listings.where(~is_standing), [*origin, LISTING_ID], "place")
+    numbered = number_by_id(standing, LISTING_ID, "place").unionByName(
+        delivered.withColumn("place", F.col("place") + standing.count())
+    )
+    return numbered.withColumn(LISTING_ID, F.col("place") - 1).drop("place")
 
 
 def combine_awards(register: DataFrame, imported: DataFrame) -> DataFrame:

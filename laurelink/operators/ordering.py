@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laurelink.operators.sizing import fits_broadcast
 from laurelink.sources.scratch import stage
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
 
+# A bitmap of ids is broadcast up to this many 64-bit words: 48 MB with their places and counts.
+MAX_ID_WORDS = 1 << 21
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
     """Number the rows 1..n without gaps. Rows that tie in ``order`` follow each other in any order."""
@@ -30,6 +34,25 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) ->
     return placed.withColumn(number, F.col(number) + F.expr(f"array({', '.join(shifts)})")[range_no])
 
 
+def number_by_id(rows: DataFrame, row_id: str, number: str) -> DataFrame:
+    """``number_rows`` by an integer column, for wide rows that are cheap to read.
+
+    A row's number is that of the ids up to its own, which a bitmap tells it in place. Ids that
+    repeat, are null or lie too far apart for a bitmap are sorted instead.
+    """
+    if fits_broadcast(rows):
+        return number_rows(rows, [row_id], number)
+    placed, bit = rows.withColumn("id_word", F.shiftright(row_id, 6)), f"int({row_id} & 63)"
+    totals = (F.expr(f"bit_or(shiftleft(1L, {bit})) AS id_bits"), F.expr("count(*) AS ids"))
+    words = stage(placed.groupBy("id_word").agg(*totals))
+    size, are_distinct = words.selectExpr("count(*)", "every(bit_count(id_bits) <=> ids)").first()
+    if size > MAX_ID_WORDS or not are_distinct:
+        return number_rows(rows, [row_id], number)
+    bitmap = stage(running_total(words, [], "id_word", "ids").select("id_word", "id_bits", "ids_before"))
+    place = f"ids_before + bit_count(shiftleft(id_bits, 63 - {bit})) AS {number}"
+    return placed.join(F.broadcast(bitmap), "id_word", "left").select(*rows.columns, F.expr(place))
+
+
 def with_previous(rows: DataFrame, order: Sequence[str], value: str, previous: str) -> DataFrame:
     """Give each row the ``value`` of the row before it; null for the first."""
     numbered = number_rows(rows, order, "place")

@@ -175,7 +175,7 @@ def deliveries_to_warehouse(
 
     def take_in_listings() -> dict[str, int]:
         verdicts, admitted = gate_files(delivered_lines(spark, data_dir, "catalogue_csv", catalogue_files_dir))
-        merged = deliveries.merge_listings(deliveries.standing_catalogue(table("track_listings")), admitted)
+        merged = deliveries.updated_catalogue(table("track_listings"), admitted)
         change = TableStore(output / "merged_catalogue").begin()
         merged = change.replace_all({"catalogue": merged, "verdicts": verdicts})["catalogue"]
         change.commit()

@@ -10,7 +10,7 @@ from laurelink.analytics import reconciliation
 from laurelink.errors import ConstraintError, ReconciliationError
 from laurelink.integration import tracks
 from laurelink.integration.awards import CategoryRules, with_decade
-from laurelink.integration.deliveries import combine_awards, merge_listings, renumber_listings, standing_catalogue
+from laurelink.integration.deliveries import combine_awards, renumber_listings, updated_catalogue
 from laurelink.integration.metrics import integration_metrics
 from laurelink.integration.prepared import FOR_ARTISTS, FOR_SONGS, FOR_SOUND, Integration
 from laurelink.operators.groups import union_all
@@ -141,7 +141,7 @@ def diff_warehouse_states(spark: SparkSession, data_dir: str, warehouse_dir: str
 
     def merged_listings() -> DataFrame:
         _, admitted = gate_files(read_table(spark, data_dir, "catalogue_csv"))
-        return renumber_listings(merge_listings(standing_catalogue(sources.listings), admitted))
+        return renumber_listings(stage(updated_catalogue(sources.listings, admitted), compact=True))
 
     def all_awards() -> DataFrame:
         imported = import_awards(read_table(spark, data_dir, "award_csv"), TableStore(scratch_folder(spark)))
