@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from laurelink.operators.repeats import split_shared
 from laurelink.operators.sizing import estimated_bytes
 from laurelink.session import literal_table
 from laurelink.sources.files import unique_name
@@ -35,6 +36,7 @@ def upsert(
     """Replace a stored table by ``merge(table, rows)``, which must treat each key on its own.
 
     The table lies in buckets by a hash of its key, and only those that the rows touch are read and rewritten.
+    In those, the rows of other keys are copied as they are, and shuffled only when the number of buckets changes.
     """
     stored, root = change.base.tables[name], change.base.root
     buckets = max(MIN_BUCKETS, 1 << (estimated_bytes(stored.read(root)) // BUCKET_BYTES).bit_length())
@@ -46,8 +48,13 @@ def upsert(
         for folder in stored.folders
         if folder.rpartition("=")[2] in touched or not folder.endswith(f"-of-{buckets}")
     ]
-    merged = merge(replace(stored, folders=outdated).read(root), rows)
-    change.append(name, merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), outdated, "bucket")
+    named, others = split_shared(replace(stored, folders=outdated).read(root), key, rows)
+    merged, others = (part.withColumn("bucket", bucket) for part in (merge(named, rows), others))
+    if all(folder.endswith(f"-of-{buckets}") for folder in outdated):
+        placed = merged.hint("rebalance", "bucket").unionByName(others)
+    else:
+        placed = merged.unionByName(others).hint("rebalance", "bucket")
+    change.append(name, placed, outdated, "bucket")
 
 
 class StreamJob(ABC):

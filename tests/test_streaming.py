@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from laurelink.plans import streams
 from laurelink.sources.extracts import REQUIRED_LISTING_COLUMNS
+from laurelink.sources.files import Folder
 from laurelink.sources.store import TableStore
 from laurelink.sources.tables import read_table
 from laurelink.streaming import runner
@@ -98,6 +99,24 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(output, land, monkeypatc
     assert (stored["7"].source_row_index, stored["7"].artists, stored["7"].copies) == (1, "Earliest", 3)
 
 
+def test_an_upsert_merges_only_the_keys_that_arrive(shuffling_spark, tmp_path):
+    store, merged = TableStore(Folder(shuffling_spark, str(tmp_path))), []
+    counts = shuffling_spark.range(1000).selectExpr("nullif(id, 0) AS id", "1L AS seen")
+    store.publish("counts", counts)
+
+    def add(stored, arrived):
+        merged.append(stored.count())
+        return stored.union(arrived).groupBy("id").sum("seen").toDF("id", "seen")
+
+    for _ in range(2):
+        change = store.begin()
+        runner.upsert(change, "counts", counts.where("id IS NULL OR id < 20"), ["id"], add)
+        change.commit()
+    expected = [(n or None, 3 if n < 20 else 1) for n in range(1000)]
+    assert store.snapshot().read("counts").orderBy("id").collect() == expected
+    assert max(merged) < 100
+
+
 def test_a_backfill_counts_once_and_new_files_follow_it(spark, tmp_path, output, land):
     folder = write_tables(tmp_path / "tables", track_listings=[listing("a", "Ash")] * 9)
     for _ in range(2):
