@@ -25,6 +25,7 @@ from laurelink.functions.evaluation import pinned
 from laurelink.functions.similarity import similarity
 from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
+from laurelink.operators.repeats import split_shared
 from laurelink.operators.sizing import shuffle_partitions, use_all_cores
 from laurelink.sources.scratch import stage
 
@@ -79,9 +80,10 @@ class SimilarityJoin:
     def candidates(self, texts: DataFrame) -> DataFrame:
         """The pairs that share a bucket, of distinct texts marked ``is_left`` and ``is_right``."""
         described = texts.selectExpr("*", "bigint(length(text)) AS size", f"{_PARITY} AS parity", "0L AS bucket")
+        described = stage(described)
         pairs, unsettled = [], described
         for split in range(MAX_SPLITS + 1):
-            entries = stage(self._mask_entries(use_all_cores(unsettled, "text", "bucket"), seed=split))
+            entries = self._entries_that_may_pair(unsettled, seed=split)
             crowded = stage(self._crowded_buckets(entries, may_split=split < MAX_SPLITS))
             sized = lookup(entries, {"bucket": crowded}, spread_by=["text"])
             pairs.append(_pairs_in_blocks(sized.where("split_again IS NOT TRUE")))
@@ -102,6 +104,18 @@ class SimilarityJoin:
         """Into how many parts the alphabet is dealt for pairs whose shorter text has this size."""
         return (self._budget(size) / MAX_MASK_BITS).cast("int") + 1
 
+    def _entries_that_may_pair(self, texts: DataFrame, seed: int) -> DataFrame:
+        """The staged ``_mask_entries``. Those in a bucket without any left text are dropped where they are made."""
+
+        def entries(side: str) -> DataFrame:
+            return self._mask_entries(use_all_cores(texts.where(side), "text", "bucket"), seed)
+
+        lefts = stage(entries("is_left"))
+        if texts.where("NOT is_left").isEmpty():
+            return lefts
+        rights, _ = split_shared(entries("NOT is_left"), ["bucket"], lefts)
+        return lefts.union(stage(rights))
+
     def _mask_entries(self, texts: DataFrame, seed: int) -> DataFrame:
         """Divide each text's bucket by what every mask leaves of the text; ``fan_out`` counts its new buckets."""
         size, parts, part, mask = map(F.col, ("size", "parts", "part", "mask"))

@@ -70,6 +70,20 @@ def test_unrelated_long_credits_give_few_candidates(spark, model, threshold):
     assert SimilarityJoin(threshold).candidates(sides).where("left_text < right_text").distinct().count() < len(credits)
 
 
+def test_entries_that_meet_no_left_text_are_not_kept(shuffling_spark, monkeypatch):
+    texts, sizes, count_buckets = _families([20] * 100, 4), [], SimilarityJoin._crowded_buckets
+
+    def counting(join, entries, may_split):
+        sizes.append(entries.count())
+        return count_buckets(join, entries, may_split)
+
+    monkeypatch.setattr(SimilarityJoin, "_crowded_buckets", counting)
+    left = texts[::100]
+    found = SimilarityJoin(90).between(_table(shuffling_spark, left), _table(shuffling_spark, texts)).collect()
+    assert sorted(found) == _all_pairs(left, texts, 90)
+    assert sizes[0] < 2 * len(texts)
+
+
 def test_a_loose_threshold_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         SimilarityJoin(50)
