@@ -8,7 +8,7 @@ from laurelink.functions.credits import award_business_key
 from laurelink.functions.numbers import decade
 from laurelink.integration.matching import AWARD_ID
 from laurelink.integration.tracks import LISTING_ID, flag_primary_songs, title_of
-from laurelink.operators.lookup import common_keys, lookup
+from laurelink.operators.lookup import common_keys, lookup, lookup_by_id
 from laurelink.operators.repeats import split_shared
 from laurelink.operators.sizing import fits_broadcast
 from laurelink.sources.buckets import Bucketed
@@ -83,8 +83,9 @@ def with_catalogue_evidence(matched: DataFrame, songs: Bucketed) -> DataFrame:
     nominated = titled.select(song).dropna()
     suspects, _ = split_shared(songs.rows.select("artist_key", title_of("song_key")), song, nominated)
     confirmed = common_keys(suspects, nominated)
-    tables = {"artist_key": listings, tuple(song): confirmed.withColumn("is_song_confirmed", F.lit(1))}
-    return lookup(titled, tables, [AWARD_ID]).fillna(0, ["track_count", "is_song_confirmed"]).drop("title_key")
+    awarded, _ = split_shared(listings, ["artist_key"], matched)
+    tables = {"artist_key": awarded, tuple(song): confirmed.withColumn("is_song_confirmed", F.lit(1))}
+    return lookup_by_id(titled, tables, AWARD_ID).fillna(0, ["track_count", "is_song_confirmed"]).drop("title_key")
 
 
 def with_recognition(tracks: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from laurelink.integration import awards, matching, tracks
 from laurelink.integration.near_names import with_fuzzy_matches
-from laurelink.operators.sizing import fills_all_cores, use_all_cores
+from laurelink.operators.sizing import fills_all_cores, fits_broadcast, shuffle_partitions, use_all_cores
 from laurelink.session import concurrently
 from laurelink.sources.buckets import Bucketed, Layout
 from laurelink.sources.scratch import scratch_folder, stage, stage_all
@@ -115,6 +115,7 @@ class Integration:
     Without its dictionary, the genre family is null and the category family and tier are absent.
 
     The performers lie in buckets by artist, so the work on an artist's rows needs no shuffle.
+    Many awards lie in buckets by their id, so their texts stay in place while their keys are looked up.
     """
 
     def __init__(
@@ -142,7 +143,13 @@ class Integration:
         else:
             matches = matching.resolve_awards(attempts, index)
         linked = awards.linked(matches, sources.awards, rules)
-        self.linked_awards = stage(linked if award_texts else linked.drop("award_bk", *AWARD_TEXTS), compact=True)
+        if award_texts and not fits_broadcast(sources.awards):
+            # The matching leaves the awards in these very partitions, so each bucket gets one file.
+            self._award_layout = Layout(matching.AWARD_ID, shuffle_partitions(linked.sparkSession))
+            self.linked_awards = self._award_layout.write(linked, scratch_folder(linked.sparkSession)).ordinary
+        else:
+            self._award_layout = None
+            self.linked_awards = stage(linked if award_texts else linked.drop("award_bk", *AWARD_TEXTS), compact=True)
 
     @cached_property
     def award_artists(self) -> DataFrame:

@@ -32,6 +32,25 @@ def lookup(
     return Probe(rows, spread_by, costly_rows).lookup(tables)
 
 
+def lookup_by_id(
+    rows: DataFrame, tables: Mapping[str | Key, DataFrame], row_id: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` for wide rows that lie in buckets by ``row_id``: their keys travel, and what those find comes back.
+
+    ``keys`` are the same rows where their ids and keys are cheaper to read. If an id repeats or
+    is null, the rows themselves are shuffled.
+    """
+    keys = rows if keys is None else keys
+    small, large = _by_size(tables, keys)
+    if large and not keys.groupBy(row_id).count().where(f"count > 1 OR {row_id} IS NULL").isEmpty():
+        return Probe(rows, [row_id], costly_rows=True).join(small, large)
+    for key, table in large.items():
+        found = Probe(keys.select(row_id, *key).dropna(), [row_id]).join({}, {key: table})
+        values = [name for name in table.columns if name not in key]
+        rows = rows.join(found.select(row_id, *values).dropna("all", subset=values), row_id, "left")
+    return Probe(rows).join(small, {})
+
+
 class Probe:
     """Rows for several calls of ``lookup``, whose frequent keys are found only once. By default all columns spread."""
 
@@ -40,13 +59,10 @@ class Probe:
         self._salts: dict[Key, Column] = {}
 
     def lookup(self, tables: Mapping[str | Key, DataFrame]) -> DataFrame:
-        small, large = {}, {}
-        for columns, table in tables.items():
-            key = (columns,) if isinstance(columns, str) else columns
-            if not fits_broadcast(table):
-                table = _smallest_form(table, self.rows.select(*key).distinct())
-            (small if fits_broadcast(table) else large)[key] = table
+        return self.join(*_by_size(tables, self.rows))
 
+    def join(self, small: Mapping[Key, DataFrame], large: Mapping[Key, DataFrame]) -> DataFrame:
+        """Left-join the ``large`` tables by shuffle and the ``small`` ones by broadcast."""
         if unexamined := [key for key in large if key not in self._salts]:
             if self._costly_rows and not is_stored(self.rows):
                 self.rows = stage(self.rows)
@@ -67,6 +83,19 @@ def common_keys(many: DataFrame, fewer: DataFrame) -> DataFrame:
     return many.distinct().join(wanted, key)
 
 
+def _by_size(
+    tables: Mapping[str | Key, DataFrame], rows: DataFrame
+) -> tuple[dict[Key, DataFrame], dict[Key, DataFrame]]:
+    """The tables that can be broadcast to the rows, and the others."""
+    small, large = {}, {}
+    for columns, table in tables.items():
+        key = (columns,) if isinstance(columns, str) else columns
+        if not fits_broadcast(table):
+            table = _smallest_form(table, rows.select(*key).distinct())
+        (small if fits_broadcast(table) else large)[key] = table
+    return small, large
+
+
 def _smallest_form(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     """A table that looks too large, cut down to the wanted keys if those are few, and with its true size known."""
     if fits_broadcast(wanted_keys):

@@ -1,5 +1,10 @@
 """Counting the rows that a query moves."""
 
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql.classic.dataframe import DataFrame
+
 
 def _operators(plan):
     yield plan
@@ -22,3 +27,16 @@ def collect_counting_moves(table, column):
         if operator.nodeName() == "Exchange" and f"{column}:" in operator.schema().catalogString()
     )
     return rows, moved
+
+
+@contextmanager
+def written_tables():
+    """The tables that are written inside the block."""
+    tables, writer = [], DataFrame.write.fget
+
+    def write(table):
+        tables.append(table)
+        return writer(table)
+
+    with patch.object(DataFrame, "write", property(write)):
+        yield tables
