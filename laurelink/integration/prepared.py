@@ -185,8 +185,11 @@ class Integration:
 
     def prepare(self, write: Callable[[dict], dict] = stage_all) -> Prepared:
         """Write the three prepared tables, by default to scratch."""
-        written = write({"tracks": self.tracks_by_artist, "awards": self.awards, "bridge": self.bridge})
-        return Prepared(written["tracks"], written["awards"], written["bridge"])
+        layout = self._award_layout
+        by_id = Bucketed(layout, self.awards, self.awards) if layout else self.awards
+        written = write({"tracks": self.tracks_by_artist, "awards": by_id, "bridge": self.bridge})
+        stored_awards = written["awards"].ordinary if layout else written["awards"]
+        return Prepared(written["tracks"], stored_awards, written["bridge"])
 
 
 def _rules(sources: Sources) -> awards.CategoryRules | None:

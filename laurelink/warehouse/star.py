@@ -11,7 +11,7 @@ from laurelink.integration.matching import AWARD_ID
 from laurelink.integration.prepared import Integration, Prepared
 from laurelink.integration.tracks import LISTING_ID, catalogue_artists
 from laurelink.operators.groups import union_all
-from laurelink.operators.lookup import lookup
+from laurelink.operators.lookup import lookup, lookup_by_id
 from laurelink.operators.ordering import number_rows
 from laurelink.session import map_concurrently
 from laurelink.sources.scratch import stage_all
@@ -179,7 +179,9 @@ class StarBuilder:
     @cached_property
     def fact_award(self) -> DataFrame:
         """One row per award, matched or not."""
-        return self._resolved(self._integrated.awards, AWARD_ID, "artist_key", "category").selectExpr(
+        tables, surrogates = self._integrated, {key: self._surrogates(key) for key in ("artist_key", "category")}
+        resolved = lookup_by_id(tables.awards, surrogates, AWARD_ID, keys=tables.linked_awards)
+        return resolved.withColumn("batch_id", F.lit(self._batch_id)).selectExpr(
             AWARD_ID,
             AWARD_KEY,
             "award_bk",

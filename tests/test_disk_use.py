@@ -8,6 +8,7 @@ from laurelink.integration.prepared import FOR_SOUND, Integration
 from laurelink.operators.lookup import lookup_by_id
 from laurelink.session import literal_table
 from laurelink.sources.tables import Sources
+from laurelink.warehouse.star import StarBuilder
 from tests.shuffles import collect_counting_moves, written_tables
 from tests.tables import award, listing, write_tables
 
@@ -38,6 +39,11 @@ def integration(shuffling_spark, folder):
     return Integration(Sources.read(shuffling_spark, folder), FOR_SOUND)
 
 
+@pytest.fixture(scope="module")
+def prepared(integration):
+    return integration.prepare()
+
+
 def test_awards_get_their_catalogue_evidence_in_place(integration):
     with written_tables() as written:
         rows, moved = collect_counting_moves(integration.awards, "workers")
@@ -53,3 +59,10 @@ def test_a_lookup_by_id_is_exact_whatever_the_ids(shuffling_spark, ids):
     table = literal_table(shuffling_spark, [("ash", 1, None), ("elm", 2, 3)], "name string, low int, high int")
     found = lookup_by_id(rows, {"name": table}, "id").select("id", "name", "low", "high").collect()
     assert Counter(found) == Counter(zip(ids, keys, (1, 2, None, None), (None, 3, None, None), strict=True))
+
+
+def test_award_facts_get_their_keys_in_place(prepared):
+    rows, moved = collect_counting_moves(StarBuilder(prepared).fact_award, "workers")
+    keys = sorted((row.artist_sk, row.category_sk, row.nominee) for row in rows)
+    assert keys == [(n + 1, 1, f"Song {n}") for n in range(WINNERS)]
+    assert moved == 0
