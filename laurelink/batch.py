@@ -203,7 +203,8 @@ class Batch:
 
     def _prepared(self) -> Prepared:
         stored = self._stored("transform")
-        return Prepared(stored.read_by("tracks", "artist_key"), stored.read("awards"), stored.read("bridge"))
+        tracks, awards = stored.read_by("tracks", "artist_key"), stored.read_by("awards", AWARD_ID)
+        return Prepared(tracks, awards.ordinary, stored.read("bridge"))
 
     def _read(self, source: str, extract: DataFrame) -> int:
         return self._store(f"read_{source}").publish(source, extract).count()

@@ -4,10 +4,13 @@ from collections import Counter
 
 import pytest
 
+from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.integration.prepared import FOR_SOUND, Integration
 from laurelink.operators.lookup import lookup_by_id
 from laurelink.session import literal_table
+from laurelink.sources.files import Folder
 from laurelink.sources.tables import Sources
+from laurelink.warehouse.load import Warehouse
 from laurelink.warehouse.star import StarBuilder
 from tests.shuffles import collect_counting_moves, written_tables
 from tests.tables import award, listing, write_tables
@@ -66,3 +69,12 @@ def test_award_facts_get_their_keys_in_place(prepared):
     keys = sorted((row.artist_sk, row.category_sk, row.nominee) for row in rows)
     assert keys == [(n + 1, 1, f"Song {n}") for n in range(WINNERS)]
     assert moved == 0
+
+
+def test_a_batch_finds_its_stored_awards_in_their_buckets(shuffling_spark, folder, tmp_path):
+    output, inputs = Folder(shuffling_spark, str(tmp_path)), BatchInputs.of(Sources.read(shuffling_spark, folder))
+    batch = Batch(inputs, Warehouse(output / "warehouse"), output, BatchOptions(skip_load=True))
+    batch.run()
+    rows, moved = collect_counting_moves(batch.star().fact_award, "workers")
+    assert sorted((row.artist_sk, row.nominee) for row in rows) == [(n + 1, f"Song {n}") for n in range(WINNERS)]
+    assert moved == 0
