@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laurelink.errors import ConstraintError
 from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup
-from laurelink.quality.checks import Between, Check, InSet, NotInSet, NotNull, Unique, evaluate
+from laurelink.quality.checks import Between, Check, InSet, NotNull, Unique, evaluate
 from laurelink.sources.tables import FIRST_AWARD_YEAR, LAST_AWARD_YEAR
 from laurelink.warehouse.star import AWARD_FLAGS, TRACK_FLAGS, Star
 
@@ -27,13 +27,15 @@ def _violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _dangling(name: str, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The violations of a required foreign key. Rows are counted per key first, so only the counts are joined."""
+def _reference_violations(
+    name: str, rows: DataFrame, table: DataFrame, key: str, offends: str = "found IS NULL"
+) -> DataFrame:
+    """Judge rows by whether their key is ``found`` in the table. They are counted per key, and the counts joined."""
     counts = rows.groupBy(key).count().join(_targets(table, key, "found"), key, "left")
     return counts.selectExpr(
         f"'{name}' AS constraint_name",
         "nvl(sum(count), 0) AS rows_checked",
-        "nvl(sum(count) FILTER (WHERE found IS NULL), 0) AS violations",
+        f"nvl(sum(count) FILTER (WHERE {offends}), 0) AS violations",
     )
 
 
@@ -48,27 +50,27 @@ def _track_violations(star: Star) -> DataFrame:
     return union_all(
         [
             _violations(rows.withColumn("flags", _are_binary(TRACK_FLAGS)), checks),
-            _dangling("track_artist_reference", rows, star.dim_artist, "artist_sk"),
-            _dangling("track_genre_reference", rows, star.dim_genre, "genre_sk"),
+            _reference_violations("track_artist_reference", rows, star.dim_artist, "artist_sk"),
+            _reference_violations("track_genre_reference", rows, star.dim_genre, "genre_sk"),
         ]
     )
 
 
 def _award_violations(star: Star) -> DataFrame:
-    targets = {
-        "artist_sk": _targets(star.dim_artist, "artist_sk", "artist_found"),
-        "category_sk": star.dim_award_category.select("category_sk", "category"),
-    }
-    rows = lookup(star.fact_award, targets, ["award_sk"]).withColumns(
-        {"flags": _are_binary(AWARD_FLAGS), "artist_found": F.expr("artist_found OR artist_sk IS NULL")}
-    )
+    rows, unnamed = star.fact_award, star.dim_award_category.where("category = ''")
     checks = [
         Between("award_year_range", "year_sk", FIRST_AWARD_YEAR, LAST_AWARD_YEAR),
-        NotInSet("award_category_filled", "category", [""]),
-        NotNull("award_artist_reference", "artist_found"),
         InSet("award_flags", "flags", [True]),
+        Unique("award_bk_unique", ["award_bk"]),
     ]
-    return _violations(rows, checks).union(_violations(star.fact_award, [Unique("award_bk_unique", ["award_bk"])]))
+    is_stranger = "found IS NULL AND artist_sk IS NOT NULL"
+    return union_all(
+        [
+            _violations(rows.withColumn("flags", _are_binary(AWARD_FLAGS)), checks),
+            _reference_violations("award_category_filled", rows, unnamed, "category_sk", offends="found"),
+            _reference_violations("award_artist_reference", rows, star.dim_artist, "artist_sk", offends=is_stranger),
+        ]
+    )
 
 
 def bridge_violations(bridge: DataFrame, awards: DataFrame, artists: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The steps from the sources to the reports move and copy only the rows and columns that they must."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.integration.prepared import FOR_SOUND, Integration
@@ -10,6 +12,7 @@ from laurelink.operators.lookup import lookup_by_id
 from laurelink.session import literal_table
 from laurelink.sources.files import Folder
 from laurelink.sources.tables import Sources
+from laurelink.warehouse.constraints import star_violations
 from laurelink.warehouse.load import Warehouse
 from laurelink.warehouse.star import StarBuilder
 from tests.shuffles import collect_counting_moves, written_tables
@@ -47,6 +50,11 @@ def prepared(integration):
     return integration.prepare()
 
 
+@pytest.fixture(scope="module")
+def star(prepared):
+    return StarBuilder(prepared).star().staged()
+
+
 def test_awards_get_their_catalogue_evidence_in_place(integration):
     with written_tables() as written:
         rows, moved = collect_counting_moves(integration.awards, "workers")
@@ -78,3 +86,16 @@ def test_a_batch_finds_its_stored_awards_in_their_buckets(shuffling_spark, folde
     rows, moved = collect_counting_moves(batch.star().fact_award, "workers")
     assert sorted((row.artist_sk, row.nominee) for row in rows) == [(n + 1, f"Song {n}") for n in range(WINNERS)]
     assert moved == 0
+
+
+def test_award_references_are_checked_in_place(star):
+    strays = F.expr("CASE artist_sk WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE artist_sk END")
+    spoiled = replace(
+        star,
+        fact_award=star.fact_award.withColumn("artist_sk", strays),
+        dim_award_category=star.dim_award_category.withColumn("category", F.lit("")),
+    )
+    rows, moved = collect_counting_moves(star_violations(spoiled), "winner_flag")
+    broken = [("award_artist_reference", WINNERS, 1), ("award_category_filled", WINNERS, WINNERS)]
+    assert sorted(row for row in rows if row.violations) == broken
+    assert (len(rows), moved) == (14, 0)
