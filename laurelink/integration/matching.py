@@ -13,26 +13,31 @@ from laurelink.functions.categories import is_person_category
 from laurelink.functions.numbers import flag
 from laurelink.functions.text import has_text
 from laurelink.operators.lookup import lookup
+from laurelink.operators.repeats import split_shared
 from laurelink.operators.sizing import fills_all_cores, use_all_cores
+from laurelink.sources.buckets import Bucketed
 
 AWARD_ID = "source_row_number"
 MATCH_METHODS = ("exact", "split", "workers", "nominee", "fuzzy", "none")
 ARTIST_SOURCES = ("credit", "workers", "nominee", "none")
 
 
-def matchable_keys(artists: DataFrame) -> DataFrame:
+def matchable_keys(artists: DataFrame | Bucketed) -> DataFrame:
     """The distinct ``artist_key`` values that can be matched, with their ``match_key``."""
-    keyed = artists.select("artist_key").distinct().withColumn("match_key", names.match_key(F.col("artist_key")))
+    keys = artists.keys if isinstance(artists, Bucketed) else artists.select("artist_key").distinct()
+    keyed = keys.withColumn("match_key", names.match_key(F.col("artist_key")))
     return keyed.where(names.is_matchable(F.col("match_key")))
 
 
-def name_index(performers: DataFrame) -> DataFrame:
-    """The catalogue artist behind each match key: the least of the ``n_keys`` keys that share it."""
-    return (
-        matchable_keys(performers)
-        .groupBy("match_key")
-        .agg(F.min("artist_key").alias("artist_key"), F.count("*").alias("n_keys"))
-    )
+def name_index(performers: DataFrame | Bucketed, attempts: DataFrame | None = None) -> DataFrame:
+    """The catalogue artist behind each match key: the least of the ``n_keys`` keys that share it.
+
+    Given all the ``attempts`` that will be looked up, match keys that none of them has may be left out.
+    """
+    keys = matchable_keys(performers)
+    if attempts is not None:
+        keys, _ = split_shared(keys, ["match_key"], attempts)
+    return keys.groupBy("match_key").agg(F.min("artist_key").alias("artist_key"), F.count("*").alias("n_keys"))
 
 
 def parse_credits(awards: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ class Integration:
         self.performers_by_artist = exploded.where("artist_total > 0")
         self.performers = self.performers_by_artist.rows
         self.nameless_listings = exploded.rows.where("artist_total = 0")
-        index = matching.name_index(self.performers_by_artist.keys)
+        index = matching.name_index(self.performers_by_artist, None if fuzzy else attempts)
         if fuzzy:
             index = stage(index)
             matches = with_fuzzy_matches(stage(matching.resolve_awards(attempts, index)), index)

@@ -99,3 +99,11 @@ def test_award_references_are_checked_in_place(star):
     broken = [("award_artist_reference", WINNERS, 1), ("award_category_filled", WINNERS, WINNERS)]
     assert sorted(row for row in rows if row.violations) == broken
     assert (len(rows), moved) == (14, 0)
+
+
+def test_only_credited_names_enter_the_index(shuffling_spark, folder):
+    with written_tables() as written:
+        linked = Integration(Sources.read(shuffling_spark, folder), FOR_SOUND).linked_awards
+    assert sorted(row.matched_keys for row in linked.collect()) == [[f"band {n:04d}"] for n in range(WINNERS)]
+    (index,) = [table for table in written if table.columns == ["match_key", "artist_key"]]
+    assert index.count() < BANDS / 10
