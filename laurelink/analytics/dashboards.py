@@ -24,9 +24,7 @@ DEFAULT_FILTERS = {"recognition": "core", "basis": ["excl_zero"]}
 
 
 def _artist_popularity_by_genre(mart: Mart) -> DataFrame:
-    return popularity.artist_means(mart).join(
-        mart.genre_profiles.withColumnRenamed("dominant_genre", "genre"), "artist_id"
-    )
+    return popularity.artist_means(mart, mart.genre_profiles.withColumnRenamed("dominant_genre", "genre"))
 
 
 DATASETS: dict[str, Callable[[Mart], DataFrame]] = {

@@ -45,14 +45,20 @@ def _song_histogram(mart: Mart) -> DataFrame:
     One pass counts the songs by popularity and by artist, and the cohorts are formed from those counts.
     """
     primaries = mart.primary_tracks(*_FLAGS, "is_zero_popularity", "popularity", *AUDIO_FEATURES)
-    totals = {"songs": "count(*)", "scored": "count(popularity)", "points": "sum(popularity)"}
+    totals = {"songs": "count_if(artists = 0)", "scored": "count(popularity)", "points": "sum(popularity)"}
     for feature in AUDIO_FEATURES:
         totals |= {f"{feature}_sum": f"sum({feature})", f"{feature}_count": f"count({feature})"}
-    cuts = ("popularity", "artist_id")
-    counts = primaries.groupingSets([[*_FLAGS, cut] for cut in cuts], *_FLAGS, *cuts).agg(
+    # The rows by artist are the many, so they carry no measures into the shuffle.
+    cuts = primaries.selectExpr("*", "explode(array(0, 1)) AS artists").selectExpr(
+        *_FLAGS,
+        "is_zero_popularity",
+        "artists",
+        "if(artists = 1, artist_id, NULL) AS artist_id",
+        *[f"if(artists = 0, {name}, NULL) AS {name}" for name in ("popularity", *AUDIO_FEATURES)],
+    )
+    counts = cuts.groupBy(*_FLAGS, "artists", "popularity", "artist_id").agg(
         F.min("is_zero_popularity").alias("is_zero_popularity"),
-        F.grouping("popularity").alias("artists"),
-        *[F.expr(f"if(grouping(popularity) = 0, {sql}, NULL) AS {name}") for name, sql in totals.items()],
+        *[F.expr(f"{sql} AS {name}") for name, sql in totals.items()],
     )
     sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in (*totals, "artists")]
     return _per_cohort(counts).groupBy(*GROUP, "popularity").agg(*sums)
@@ -76,8 +82,11 @@ def by_recognition(mart: Mart) -> DataFrame:
     )
 
 
-def artist_means(mart: Mart) -> DataFrame:
-    """The ``mean_popularity`` and ``primary_tracks`` of each ``artist_id`` in each cohort."""
+def artist_means(mart: Mart, attributes: DataFrame | None = None) -> DataFrame:
+    """The ``mean_popularity`` and ``primary_tracks`` of each ``artist_id`` in each cohort.
+
+    With ``attributes``, the artists in that table and its columns, joined while an artist is still one row.
+    """
     artists = (
         mart.primary_tracks(*_FLAGS, "is_zero_popularity", "popularity")
         .groupBy("artist_id", *_FLAGS)
@@ -88,10 +97,13 @@ def artist_means(mart: Mart) -> DataFrame:
             F.sum("is_zero_popularity").alias("zeros"),
         )
     )
+    carried = ["artist_id"]
+    if attributes is not None:
+        artists, carried = artists.join(attributes, "artist_id"), attributes.columns
     per_basis = artists.selectExpr("*", "stack(2, 'all', 0L, 'excl_zero', zeros) AS (basis, left_out)")
     means = per_basis.where("songs > left_out").select(
         "basis",
-        "artist_id",
+        *carried,
         *_FLAGS,
         _mean_popularity("popularity_sum", "scored - left_out"),
         F.expr("songs - left_out AS primary_tracks"),
@@ -101,10 +113,8 @@ def artist_means(mart: Mart) -> DataFrame:
 
 def by_artist(mart: Mart) -> DataFrame:
     """``artist_means`` under the artists' keys and names."""
-    return (
-        artist_means(mart)
-        .join(mart.artists, "artist_id")
-        .select(*COHORT, "artist_key", "display_name", "is_recognized", "mean_popularity", "primary_tracks")
+    return artist_means(mart, mart.artists).select(
+        *COHORT, "artist_key", "display_name", "is_recognized", "mean_popularity", "primary_tracks"
     )
 
 

@@ -6,6 +6,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from laurelink.analytics import popularity
+from laurelink.analytics.mart import StarMart
 from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.integration.prepared import FOR_SOUND, Integration
 from laurelink.operators.lookup import lookup_by_id
@@ -107,3 +109,10 @@ def test_only_credited_names_enter_the_index(shuffling_spark, folder):
     assert sorted(row.matched_keys for row in linked.collect()) == [[f"band {n:04d}"] for n in range(WINNERS)]
     (index,) = [table for table in written if table.columns == ["match_key", "artist_key"]]
     assert index.count() < BANDS / 10
+
+
+def test_artists_are_named_before_they_are_copied_into_their_cohorts(star):
+    rows, moved = collect_counting_moves(popularity.by_artist(StarMart(star)), "basis")
+    assert sorted(row.display_name for row in rows) == [f"Band {n // 4:04d}" for n in range(4 * BANDS)]
+    assert sum(row.is_recognized for row in rows) == 4 * WINNERS
+    assert moved == 0
