@@ -11,6 +11,7 @@ from laurelink.analytics.export import KPIS
 from laurelink.analytics.mart import StarMart
 from laurelink.functions import names
 from laurelink.functions.numbers import rounded_ratio
+from laurelink.operators.repeats import split_repeated
 from laurelink.session import concurrently
 from laurelink.sources.store import Snapshot
 from laurelink.warehouse import batch_log
@@ -44,6 +45,12 @@ def _fraction(part: str, whole: str = "true") -> str:
     return f"nvl(try_divide(count_if({part}), count_if({whole})), 0)"
 
 
+def _repeated_primaries(star: Star) -> DataFrame:
+    song = ["song_key", "artist_sk"]
+    suspects, _ = split_repeated(star.fact_track_artist.where("is_primary_song = 1").select(song), song)
+    return suspects.groupBy(song).count().selectExpr("count_if(count > 1) AS repeated_primaries")
+
+
 def _blocked_artists(star: Star) -> DataFrame:
     recognized = star.fact_track_artist.where("is_recognized = 1").select("artist_sk")
     honoured = star.bridge_award_artist.select("artist_sk").union(recognized).distinct()
@@ -85,10 +92,7 @@ def measure(star: Star, genre_families: DataFrame) -> dict[str, Any]:
             F.expr(f"{_fraction('is_zero_popularity = 1')} AS zero_popularity"),
             rounded_ratio(F.sum(recognized_popularity), F.count(recognized_popularity), 2).alias("recognized_mean"),
         ),
-        tracks.where("is_primary_song = 1")
-        .groupBy("song_key", "artist_sk")
-        .count()
-        .selectExpr("count_if(count > 1) AS repeated_primaries"),
+        _repeated_primaries(star),
         _blocked_artists(star),
         _count_drift(star),
         star.dim_artist.selectExpr(f"{_fraction('genre_tie', 'n_genres > 0')} AS genre_ties"),

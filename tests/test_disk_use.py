@@ -6,14 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from laurelink.analytics import popularity
+from laurelink.analytics import popularity, reconciliation
 from laurelink.analytics.mart import StarMart
 from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.integration.prepared import FOR_SOUND, Integration
 from laurelink.operators.lookup import lookup_by_id
 from laurelink.session import literal_table
 from laurelink.sources.files import Folder
-from laurelink.sources.tables import Sources
+from laurelink.sources.tables import Sources, read_table
 from laurelink.warehouse.constraints import star_violations
 from laurelink.warehouse.load import Warehouse
 from laurelink.warehouse.star import StarBuilder
@@ -116,3 +116,19 @@ def test_artists_are_named_before_they_are_copied_into_their_cohorts(star):
     assert sorted(row.display_name for row in rows) == [f"Band {n // 4:04d}" for n in range(4 * BANDS)]
     assert sum(row.is_recognized for row in rows) == 4 * WINNERS
     assert moved == 0
+
+
+def test_the_audit_shuffles_only_songs_that_may_repeat(star, folder, monkeypatch):
+    tracks = star.fact_track_artist
+    spoiled = replace(star, fact_track_artist=tracks.union(tracks.where("track_id IN ('7', '8')")))
+    moves = []
+
+    def first(table):
+        rows, moved = collect_counting_moves(table, "song_key")
+        moves.append(moved)
+        return rows[0]
+
+    monkeypatch.setattr(type(tracks), "first", first)
+    figures = reconciliation.measure(spoiled, read_table(tracks.sparkSession, folder, "genre_families"))
+    assert figures["repeated_primaries"] == 2
+    assert 0 < sum(moves) < BANDS / 10
