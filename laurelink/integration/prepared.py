@@ -101,8 +101,12 @@ class Prepared:
         return self.bridge.join(self.awards.select(matching.AWARD_ID, "year", "category"), matching.AWARD_ID)
 
     @cached_property
+    def genre_profiles_by_artist(self) -> Bucketed:
+        return self.tracks_by_artist.where("is_primary_song = 1").map(tracks.genre_profiles)
+
+    @property
     def genre_profiles(self) -> DataFrame:
-        return self.tracks_by_artist.where("is_primary_song = 1").map(tracks.genre_profiles).rows
+        return self.genre_profiles_by_artist.rows
 
 
 class Integration:
@@ -157,11 +161,15 @@ class Integration:
         return awards.award_artists(self.linked_awards)
 
     @cached_property
-    def genre_profiles(self) -> DataFrame:
+    def genre_profiles_by_artist(self) -> Bucketed:
         """Each artist's dominant genre. Needs ``FOR_SONGS``."""
         columns = ("track_genre", "genre_family", "popularity")
         primaries = self.performers_by_artist.map(lambda rows: tracks.primary_songs(rows, *columns))
-        return primaries.map(tracks.genre_profiles).rows
+        return primaries.map(tracks.genre_profiles)
+
+    @property
+    def genre_profiles(self) -> DataFrame:
+        return self.genre_profiles_by_artist.rows
 
     @cached_property
     def tracks_by_artist(self) -> Bucketed:

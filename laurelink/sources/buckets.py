@@ -80,6 +80,12 @@ class Layout:
         place = F.when(self.is_frequent, F.concat_ws("#", self.key, portion)).otherwise(F.col(self.key))
         return rows.repartition(self.buckets, place)
 
+    def split(self, rows: DataFrame) -> "Bucketed":
+        """Part rows that are cheap to read like a table of this layout, for a ``join`` with one."""
+        if not self.portions:
+            return Bucketed(self, rows, rows)
+        return Bucketed(self, rows, rows.where(~self.is_frequent), rows.where(self.is_frequent))
+
     def write(self, dealt: DataFrame, folder: Folder, *order: str) -> "Bucketed":
         """Store rows that come from ``deal``, each key's in the given order, and return them as read back."""
         writer = dealt.withColumn("frequent", self.is_frequent).write.partitionBy("frequent")
@@ -137,6 +143,13 @@ class Bucketed:
         key, few = self.layout.key, F.broadcast(table.where(self.layout.is_frequent))
         return self.map(lambda rows: rows.join(table, key, "left"), lambda rows: rows.join(few, key, "left"))
 
+    def join(self, table: "Bucketed") -> "Bucketed":
+        """Left-join a table of the same layout that has at most one row per key. Its buckets stay where they are."""
+        key = self.layout.key
+        return self.map(
+            lambda rows: rows.join(table.ordinary, key, "left"), lambda rows: rows.join(table.frequent, key, "left")
+        )
+
     def write(self, folder: Folder) -> "Bucketed":
         """Store both parts as they lie, and return them as read back."""
         writer = self.ordinary.write.bucketBy(self.layout.buckets, self.layout.key)

@@ -14,7 +14,7 @@ from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup, lookup_by_id
 from laurelink.operators.ordering import number_rows
 from laurelink.session import map_concurrently
-from laurelink.sources.scratch import stage_all
+from laurelink.sources.scratch import stage, stage_all
 from laurelink.sources.tables import AUDIO_FEATURES
 
 DEFAULT_BATCH_ID = "manual"
@@ -147,15 +147,16 @@ class StarBuilder:
         """The attributes of every artist. The catalogue's spelling of a name beats that of an award credit."""
         tables = self._integrated
         credit = F.min_by("artist", F.struct(~has_text(F.col("artist")), "artist")).alias("credit")
-        artists = self.artist_keys
-        for attributes in (
-            tables.performers_by_artist.map(catalogue_artists).rows,
-            tables.linked_awards.where("artist <> ''").groupBy("artist_key").agg(credit),
-            tables.award_artists.groupBy("artist_key").agg(F.count_distinct("year", "category").alias("award_count")),
-            tables.genre_profiles,
-        ):
-            artists = artists.join(attributes, "artist_key", "left")
-        return artists.selectExpr(
+        credits = tables.linked_awards.where("artist <> ''").groupBy("artist_key").agg(credit)
+        wins = tables.award_artists.groupBy("artist_key").agg(F.count_distinct("year", "category").alias("award_count"))
+        performers = tables.performers_by_artist
+        artists = (
+            performers.layout.split(self.artist_keys)
+            .join(performers.map(catalogue_artists))
+            .join(tables.genre_profiles_by_artist)
+            .lookup(stage(credits.join(wins, "artist_key", "full")))
+        )
+        return artists.rows.selectExpr(
             "artist_sk",
             "artist_key",
             "coalesce(display_name, credit, artist_key) AS display_name",

@@ -132,3 +132,14 @@ def test_the_audit_shuffles_only_songs_that_may_repeat(star, folder, monkeypatch
     figures = reconciliation.measure(spoiled, read_table(tracks.sparkSession, folder, "genre_families"))
     assert figures["repeated_primaries"] == 2
     assert 0 < sum(moves) < BANDS / 10
+
+
+def test_the_artist_dimension_is_assembled_where_the_tracks_lie(shuffling_spark, tmp_path):
+    listings = [listing(str(n), f"Band {n:04d}" if n < 600 else "Yew") for n in range(900)]
+    folder = write_tables(tmp_path, track_listings=listings, award_records=[award("Yew"), award("Zelkova")])
+    builder = StarBuilder(Integration(Sources.read(shuffling_spark, folder), FOR_SOUND))
+    rows, moved = collect_counting_moves(builder.dim_artist, "dominant_genre")
+    found = [(row.display_name, row.award_count, row.track_count, row.dominant_genre) for row in sorted(rows)]
+    bands = [(f"Band {n:04d}", 0, 1, "riff") for n in range(600)]
+    assert found == [*bands, ("Yew", 1, 300, "riff"), ("Zelkova", 0, 0, None)]
+    assert moved == 0
