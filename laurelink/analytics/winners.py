@@ -10,6 +10,7 @@ from laurelink.functions.numbers import report_pct, round_mean
 from laurelink.integration.awards import IS_PERFORMING_TIER
 from laurelink.operators.groups import grand_total, top_ranks
 from laurelink.operators.lookup import lookup
+from laurelink.operators.repeats import split_shared
 from laurelink.sources.scratch import stage
 
 PROFILE_FEATURES = ("energy", "valence", "danceability", "acousticness")
@@ -47,11 +48,8 @@ def genre_category_heatmap(mart: Mart) -> DataFrame:
 
 def decade_profile(mart: Mart) -> DataFrame:
     """Each decade's coverage and the sound of its awarded artists, every artist weighing the same."""
-    sound = (
-        mart.primary_tracks(*PROFILE_FEATURES)
-        .groupBy("artist_id")
-        .agg(*[F.avg(feature).alias(feature) for feature in PROFILE_FEATURES])
-    )
+    songs, _ = split_shared(mart.primary_tracks(*PROFILE_FEATURES), ["artist_id"], mart.award_artists)
+    sound = songs.groupBy("artist_id").agg(*[F.avg(feature).alias(feature) for feature in PROFILE_FEATURES])
     profiles = (
         mart.award_artists.select("decade", "artist_id")
         .distinct()

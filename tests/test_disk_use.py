@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from laurelink.analytics import popularity, reconciliation
+from laurelink.analytics import popularity, reconciliation, winners
 from laurelink.analytics.mart import StarMart
 from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.integration.prepared import FOR_SOUND, Integration
@@ -143,3 +143,9 @@ def test_the_artist_dimension_is_assembled_where_the_tracks_lie(shuffling_spark,
     bands = [(f"Band {n:04d}", 0, 1, "riff") for n in range(600)]
     assert found == [*bands, ("Yew", 1, 300, "riff"), ("Zelkova", 0, 0, None)]
     assert moved == 0
+
+
+def test_the_decade_charts_average_only_awarded_artists(star):
+    rows, moved = collect_counting_moves(winners.decade_profile(StarMart(star).for_many_readers()), "artist_id")
+    assert [(row.decade, row.mean_energy) for row in rows] == [(1990, 0.5)]
+    assert moved < BANDS / 5
