@@ -166,13 +166,13 @@ def load_star_schema(
 
     With ``keep_loads``, older loads are then freed as by ``clean_warehouse``.
     """
-    prepared = _integration(spark, data_dir).prepare()
-    warehouse, tables, metrics = concurrently(
+    integration = _integration(spark, data_dir)
+    warehouse, tables = concurrently(
         spark,
         lambda: open_warehouse(spark, data_dir, output_folder(spark, output_dir)),
-        lambda: StarBuilder(prepared, batch_id).star(),
-        lambda: integration_metrics(prepared).first().asDict(),
+        lambda: StarBuilder(integration, batch_id).star(),
     )
+    metrics = integration_metrics(integration).first().asDict()
     try:
         load = warehouse.load(tables, batch_id, metrics)
         before, after, committed = load.rows_before, load.rows_after, True

@@ -11,6 +11,7 @@ from laurelink.analytics.mart import StarMart
 from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.integration.prepared import FOR_SOUND, Integration
 from laurelink.operators.lookup import lookup_by_id
+from laurelink.plans import warehouse
 from laurelink.session import literal_table
 from laurelink.sources.files import Folder
 from laurelink.sources.tables import Sources, read_table
@@ -149,3 +150,10 @@ def test_the_decade_charts_average_only_awarded_artists(star):
     rows, moved = collect_counting_moves(winners.decade_profile(StarMart(star).for_many_readers()), "artist_id")
     assert [(row.decade, row.mean_energy) for row in rows] == [(1990, 0.5)]
     assert moved < BANDS / 5
+
+
+def test_a_load_writes_the_tracks_once_parsed_and_once_as_facts(session, folder):
+    with written_tables() as written:
+        loaded = {row.table_name: row.rows_after for row in warehouse.load_star_schema(session, folder).collect()}
+    assert (loaded["fact_track_artist"], loaded["fact_award"]) == (BANDS, WINNERS)
+    assert sum("danceability" in table.columns for table in written) == 2
