@@ -172,10 +172,14 @@ class StarBuilder:
     @cached_property
     def fact_track_artist(self) -> DataFrame:
         """One row per listing and performer. Rows that break the grain stay, for the constraints to refuse."""
-        tracks = self._integrated.tracks_by_artist.lookup(self._surrogates("artist_key")).rows
-        return self._resolved(tracks, LISTING_ID, "track_genre").selectExpr(
-            "track_id", "artist_sk", "genre_sk", "popularity", *AUDIO_FEATURES, "song_key", *TRACK_FLAGS, "batch_id"
-        )
+        return self.track_facts_with(self._surrogates("artist_key")).drop("artist_key")
+
+    def track_facts_with(self, artists: DataFrame) -> DataFrame:
+        """The track facts with the columns of a stored table that has both keys of every artist. Only it moves."""
+        tracks = self._integrated.tracks_by_artist.map(lambda rows: rows.drop("display_name")).lookup(artists).rows
+        facts = ("track_id", "artist_sk", "genre_sk", "popularity", *AUDIO_FEATURES, "song_key", *TRACK_FLAGS)
+        attributes = [name for name in artists.columns if name != "artist_sk"]
+        return self._resolved(tracks, LISTING_ID, "track_genre").selectExpr(*facts, "batch_id", *attributes)
 
     @cached_property
     def fact_award(self) -> DataFrame:

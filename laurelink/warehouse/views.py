@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurelink.operators.lookup import lookup
+from laurelink.sources.scratch import stage
 from laurelink.sources.tables import AUDIO_FEATURES
 from laurelink.warehouse.star import AWARD_FLAGS, TRACK_FLAGS, Star, StarBuilder
 
@@ -14,10 +15,13 @@ NO_ARTIST = "Unmatched / No Artist"
 
 def track_view(star: Star | StarBuilder) -> DataFrame:
     """The track facts that have a genre, with their genre and artist."""
-    dimensions = {
-        "genre_sk": star.dim_genre, "artist_sk": star.dim_artist.select("artist_sk", "artist_key", "display_name")
-    }
-    flat = lookup(star.fact_track_artist, dimensions, ["track_id", "genre_sk"], costly_rows=True)
+    artists, dimensions = star.dim_artist.select("artist_sk", "artist_key", "display_name"), {}
+    if isinstance(star, StarBuilder):
+        # Facts that are still being built lie by artist, and take the names along with the key.
+        facts = star.track_facts_with(stage(artists))
+    else:
+        facts, dimensions = star.fact_track_artist, {"artist_sk": artists}
+    flat = lookup(facts, {"genre_sk": star.dim_genre, **dimensions}, ["track_id", "genre_sk"], costly_rows=True)
     return flat.dropna(subset="genre_sk").selectExpr(
         "track_id",
         "artist_sk",

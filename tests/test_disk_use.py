@@ -157,3 +157,12 @@ def test_a_load_writes_the_tracks_once_parsed_and_once_as_facts(session, folder)
         loaded = {row.table_name: row.rows_after for row in warehouse.load_star_schema(session, folder).collect()}
     assert (loaded["fact_track_artist"], loaded["fact_award"]) == (BANDS, WINNERS)
     assert sum("danceability" in table.columns for table in written) == 2
+
+
+def test_the_track_view_gets_its_artists_in_place(session, folder):
+    with written_tables() as written:
+        rows, moved = collect_counting_moves(warehouse.view_track_artist(session, folder), "danceability")
+    found = sorted((row.artist_sk, row.track_id, row.display_name, row.genre_family) for row in rows)
+    assert found == [(n + 1, str(n), f"Band {n:04d}", "Guitar") for n in range(BANDS)]
+    assert moved == 0
+    assert sum("danceability" in table.columns for table in written) == 1
