@@ -81,7 +81,7 @@ def fact_track_artist(
     """Build the track fact with its artist and genre keys, and report keys that cannot be resolved."""
     integration = _integration(spark, data_dir)
     builder = StarBuilder(integration, batch_id)
-    unresolved = builder.unresolved_keys(integration.performers, "artist_key", "track_genre")
+    unresolved = builder.unresolved_keys(integration.performers_by_artist, "artist_key", "track_genre")
     file_report(unresolved, output_folder(spark, output_dir), "unresolved_track_keys")
     return builder.fact_track_artist
 

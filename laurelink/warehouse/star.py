@@ -14,6 +14,7 @@ from laurelink.operators.groups import union_all
 from laurelink.operators.lookup import lookup, lookup_by_id
 from laurelink.operators.ordering import number_rows
 from laurelink.session import map_concurrently
+from laurelink.sources.buckets import Bucketed
 from laurelink.sources.scratch import stage, stage_all
 from laurelink.sources.tables import AUDIO_FEATURES
 
@@ -126,13 +127,20 @@ class StarBuilder:
         surrogates = {key: self._surrogates(key) for key in keys}
         return lookup(rows, surrogates, [row_id], costly_rows=True).withColumn("batch_id", F.lit(self._batch_id))
 
-    def unresolved_keys(self, rows: DataFrame, *keys: str) -> DataFrame:
+    def _unresolved_counts(self, rows: DataFrame | Bucketed, key: str) -> DataFrame:
+        """The ``count`` of each value that the key's dimension lacks. Rows that lie by the key are counted in place."""
+        surrogates = self._surrogates(key)
+        if not isinstance(rows, Bucketed):
+            return rows.groupBy(key).count().join(surrogates, key, "left_anti")
+        if rows.layout.key != key:
+            return self._unresolved_counts(rows.rows, key)
+        counts = rows.map(lambda part: part.groupBy(key).count()).lookup(surrogates).rows
+        return counts.where(F.isnull(_SURROGATES[key][1]))
+
+    def unresolved_keys(self, rows: DataFrame | Bucketed, *keys: str) -> DataFrame:
         """Per key column: the rows without a value, and the rows and members that its dimension lacks."""
         return union_all(
-            rows.groupBy(key)
-            .count()
-            .join(self._surrogates(key), key, "left_anti")
-            .selectExpr(
+            self._unresolved_counts(rows, key).selectExpr(
                 f"'{key}' AS key_column",
                 f"nvl(sum(count) FILTER (WHERE {key} IS NULL), 0) AS rows_without_value",
                 f"nvl(sum(count) FILTER (WHERE {key} IS NOT NULL), 0) AS unresolved_rows",

@@ -166,3 +166,12 @@ def test_the_track_view_gets_its_artists_in_place(session, folder):
     assert found == [(n + 1, str(n), f"Band {n:04d}", "Guitar") for n in range(BANDS)]
     assert moved == 0
     assert sum("danceability" in table.columns for table in written) == 1
+
+
+def test_unresolved_artists_are_counted_in_place(integration):
+    builder = StarBuilder(integration)
+    builder.artist_keys = builder.artist_keys.where("artist_sk > 2")
+    report = builder.unresolved_keys(integration.performers_by_artist, "artist_key", "track_genre")
+    rows, moved = collect_counting_moves(report, "count")
+    assert sorted(rows) == [("artist_key", 0, 2, 2, "band 0000"), ("track_genre", 0, 0, 0, None)]
+    assert moved < BANDS / 10
