@@ -1,7 +1,7 @@
 """Declarative checks on a table.
 
 All checks on single rows are counted in one pass; each uniqueness check adds one aggregation,
-of the keys whose hash repeats.
+of the keys whose hash repeats or, if the rows lie in buckets by a part of the key, within those.
 """
 
 from abc import ABC, abstractmethod
@@ -15,6 +15,7 @@ from laurelink.operators.groups import top_per_group, top_rows, union_all
 from laurelink.operators.lookup import lookup
 from laurelink.operators.repeats import split_repeated
 from laurelink.session import literal_table
+from laurelink.sources.buckets import Bucketed
 
 CRITICAL, WARNING, INFO = "critical", "warning", "info"
 SEVERITIES = (CRITICAL, WARNING, INFO)
@@ -185,14 +186,17 @@ class Unique(Check):
     def rule(self) -> str:
         return f"({', '.join(self.columns)}) is unique"
 
-    def key_counts(self, rows: DataFrame) -> DataFrame:
+    def key_counts(self, rows: DataFrame, bucketed: Bucketed | None = None) -> DataFrame:
         """Each key with its ``count``."""
+        if bucketed and bucketed.layout.key in self.columns:
+            return bucketed.where(self.where).map(lambda part: part.groupBy(*self.columns).count()).rows
         repeated, single = split_repeated(rows.where(self.where).select(*self.columns), self.columns)
         return repeated.groupBy(*self.columns).count().union(single.selectExpr("*", "1L AS count"))
 
-    def count(self, rows: DataFrame) -> DataFrame:
+    def count(self, rows: DataFrame, bucketed: Bucketed | None = None) -> DataFrame:
         elements, repeated = F.expr("nvl(sum(count), 0)"), F.expr("nvl(sum(count) FILTER (WHERE count > 1), 0)")
-        return self.key_counts(rows).agg(F.array(self.tally(elements, F.expr("0L"), repeated)).alias("tallies"))
+        tallies = F.array(self.tally(elements, F.expr("0L"), repeated))
+        return self.key_counts(rows, bucketed).agg(tallies.alias("tallies"))
 
 
 @dataclass(frozen=True)
@@ -230,11 +234,11 @@ def evaluate_rows(rows: DataFrame, checks: Sequence[RowCheck], by: Sequence[str]
     return _judged(rows.groupBy(*by).agg(F.array(*[check.count() for check in checks]).alias("tallies")), by)
 
 
-def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row of ``RESULT_SCHEMA`` per check."""
+def evaluate(rows: DataFrame, checks: Sequence[Check], bucketed: Bucketed | None = None) -> DataFrame:
+    """One row of ``RESULT_SCHEMA`` per check. ``bucketed`` are the same rows, if they are stored in buckets."""
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
     results = [evaluate_rows(rows, row_checks)] if row_checks else []
-    results += [_judged(check.count(rows)) for check in checks if isinstance(check, Unique)]
+    results += [_judged(check.count(rows, bucketed)) for check in checks if isinstance(check, Unique)]
     results += [check.result(rows) for check in checks if isinstance(check, ColumnsAre)]
     return union_all(results)
 

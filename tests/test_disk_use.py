@@ -12,6 +12,7 @@ from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.integration.prepared import FOR_SOUND, Integration
 from laurelink.operators.lookup import lookup_by_id
 from laurelink.plans import warehouse
+from laurelink.quality import checks
 from laurelink.session import literal_table
 from laurelink.sources.files import Folder
 from laurelink.sources.tables import Sources, read_table
@@ -175,3 +176,12 @@ def test_unresolved_artists_are_counted_in_place(integration):
     rows, moved = collect_counting_moves(report, "count")
     assert sorted(rows) == [("artist_key", 0, 2, 2, "band 0000"), ("track_genre", 0, 0, 0, None)]
     assert moved < BANDS / 10
+
+
+@pytest.mark.parametrize(("column", "repeated"), [("artist_key", 0), ("popularity", BANDS)])
+def test_a_key_is_checked_within_buckets_only_if_it_holds_theirs(prepared, column, repeated):
+    unique = checks.Unique("grain", ["track_genre", column], where="is_primary_song = 1")
+    results = checks.evaluate(prepared.tracks, [unique], prepared.tracks_by_artist)
+    (result,), moved = collect_counting_moves(results, "track_genre")
+    assert (result.element_count, result.unexpected_count) == (BANDS, repeated)
+    assert (moved == 0) == (column == "artist_key")
