@@ -1,6 +1,6 @@
 """Measures of how sound and how complete the integration is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurelink.functions.categories import is_song_category
@@ -10,7 +10,9 @@ from laurelink.integration.awards import RECOGNITION_TIERS
 from laurelink.integration.matching import MATCH_METHODS
 from laurelink.integration.prepared import Integration, Prepared
 from laurelink.integration.tracks import LISTING_GRAIN
-from laurelink.operators.groups import side_by_side
+from laurelink.operators.groups import side_by_side, union_all
+from laurelink.operators.repeats import split_shared
+from laurelink.sources.buckets import Bucketed
 from laurelink.sources.tables import Sources, missing_as_null
 
 
@@ -33,13 +35,21 @@ def dropped_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def name_conflicts(performers: DataFrame, awards: DataFrame) -> DataFrame:
-    """The artist keys under which differently written names of either source were merged."""
-    spellings = performers.selectExpr("artist_key", "display_name AS name").unionByName(
-        awards.selectExpr("artist_key", "artist AS name").where("artist_key IS NOT NULL AND name <> ''")
-    )
+def name_conflicts(performers: Bucketed, awards: DataFrame) -> DataFrame:
+    """The artist keys under which differently written names of either source were merged.
+
+    An artist with one spelling and no credit cannot be among them, and is not shuffled.
+    """
+    credits = awards.selectExpr("artist_key", "artist AS name").where("artist_key IS NOT NULL AND name <> ''")
+    listed = performers.map(lambda rows: rows.selectExpr("artist_key", "display_name AS name").distinct())
+    marked = listed.map(
+        lambda rows: rows.withColumn("is_sole", F.count("*").over(Window.partitionBy("artist_key")) == 1),
+        lambda rows: rows.withColumn("is_sole", F.lit(False)),
+    ).rows
+    credited, _ = split_shared(listed.ordinary, ["artist_key"], credits)
     return (
-        spellings.distinct()
+        union_all([marked.where("NOT is_sole").drop("is_sole"), credited, credits])
+        .distinct()
         .groupBy("artist_key")
         .agg(F.count("*").alias("n_names"), F.min("name").alias("least_name"), F.max("name").alias("greatest_name"))
         .where("n_names > 1")
@@ -86,7 +96,7 @@ def integration_metrics(prepared: Integration | Prepared) -> DataFrame:
             _share("recognition_tier = 'C'", "is_matched = 1").alias("tier_c_share_pct"),
         ),
         prepared.bridge.selectExpr("count(DISTINCT artist_key) AS matched_artist_keys"),
-        name_conflicts(tracks, awards).selectExpr("count(*) AS name_conflicts"),
+        name_conflicts(prepared.performers_by_artist, awards).selectExpr("count(*) AS name_conflicts"),
         prepared.genre_profiles.agg(_share("genre_tie").alias("genre_tie_share_pct")),
         song_confirmation(prepared.awards).selectExpr("confirmation_rate_pct AS song_confirmation_rate_pct"),
     ).select(

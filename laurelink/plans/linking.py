@@ -102,7 +102,7 @@ def prepare_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def display_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the artist keys under which differently written names were merged."""
     integration = Integration(Sources.read(spark, data_dir, NAMES_ONLY), FOR_ARTISTS)
-    return metrics.name_conflicts(integration.performers, integration.linked_awards)
+    return metrics.name_conflicts(integration.performers_by_artist, integration.linked_awards)
 
 
 def match_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from laurelink.analytics.mart import StarMart
 from laurelink.batch import Batch, BatchInputs, BatchOptions
 from laurelink.integration.prepared import FOR_SOUND, Integration
 from laurelink.operators.lookup import lookup_by_id
-from laurelink.plans import warehouse
+from laurelink.plans import linking, warehouse
 from laurelink.quality import checks
 from laurelink.session import literal_table
 from laurelink.sources.files import Folder
@@ -185,3 +185,15 @@ def test_a_key_is_checked_within_buckets_only_if_it_holds_theirs(prepared, colum
     (result,), moved = collect_counting_moves(results, "track_genre")
     assert (result.element_count, result.unexpected_count) == (BANDS, repeated)
     assert (moved == 0) == (column == "artist_key")
+
+
+def test_only_names_that_may_conflict_are_shuffled(shuffling_spark, tmp_path):
+    names = [*[f"Band {n}" for n in range(BANDS)], "BAND 1", "YEW", *["Yew"] * 500]
+    folder = write_tables(
+        tmp_path,
+        track_listings=[listing(str(n), name) for n, name in enumerate(names)],
+        award_records=[award(name) for name in ("BAND 2", "Band 3", "Oak", "OAK")],
+    )
+    rows, moved = collect_counting_moves(linking.display_name_conflicts(shuffling_spark, folder), "artist_key")
+    assert sorted(rows) == [(name.lower(), 2, name.upper(), name) for name in ("Band 1", "Band 2", "Oak", "Yew")]
+    assert moved < BANDS / 10
